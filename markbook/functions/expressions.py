@@ -1,0 +1,45 @@
+"""Glue between SQL expression text and the DataFrame API."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+ROWS_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
+
+def named(**expressions: str) -> list[Column]:
+    """One column per keyword, for `select`, `groupBy` or `agg`."""
+    return [F.expr(f"{sql} AS {name}") for name, sql in expressions.items()]
+
+
+def over(partition: Iterable[str], order: Iterable[str] = (), frame: str = "") -> str:
+    """The OVER clause of a window function."""
+    clauses = {"PARTITION BY": ", ".join(partition), "ORDER BY": ", ".join(order)}
+    spec = " ".join(f"{keyword} {columns}" for keyword, columns in clauses.items() if columns)
+    return f"OVER ({spec} {frame})"
+
+
+def struct(columns: Iterable[str]) -> str:
+    """The columns as one value, which compares field by field."""
+    return f"struct({', '.join(columns)})"
+
+
+def one_of(column: str, words: Iterable[str]) -> str:
+    """True if the column is exactly one of the given plain words; null for null."""
+    return f"({column} IN ({', '.join(map(repr, words))}))"
+
+
+def all_present(columns: Iterable[str]) -> str:
+    """True if none of the columns is null."""
+    return "(" + " AND ".join(f"{column} IS NOT NULL" for column in columns) + ")"
+
+
+def first_true(otherwise: str | None = None, **conditions: str) -> str:
+    """The name of the first condition that holds, or else `otherwise`."""
+    branches = " ".join(f"WHEN {condition} THEN '{label}'" for label, condition in conditions.items())
+    return f"CASE {branches} ELSE {repr(otherwise) if otherwise else 'NULL'} END"

@@ -1,0 +1,170 @@
+"""Watches on the stream of delivered grade lines.
+
+Their state lives in warehouse tables and is merged with DataFrame operations. Per-key state
+functions would send every line of a dominant id or code through one task.
+"""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from markbook.functions.dates import utc_date
+from markbook.functions.expressions import named, struct
+from markbook.operators.ordered import with_previous
+from markbook.schemas import GRADE_FEED, STUDENT_FEED, Columns
+from markbook.scratch import materialize
+from markbook.sources.feeds import typed
+from markbook.streaming.sink import WarehouseSink
+from markbook.warehouse.store import Update
+
+LATE_AFTER_DAYS = 30
+RESEND_WINDOW = timedelta(hours=720)
+
+_LINE_COUNTS = ("line_count", "malformed_lines", "late_lines")
+_RESEND_MICROS = RESEND_WINDOW // timedelta(microseconds=1)
+
+DELIVERY_FILES: Columns = {
+    "window_date": "date",
+    "school_code": "string",
+    "file_id": "bigint",
+    **dict.fromkeys(_LINE_COUNTS, "bigint"),
+}
+DELIVERY_WINDOWS: Columns = {
+    "window_date": "date",
+    "school_code": "string",
+    "line_count": "bigint",
+    "file_count": "bigint",
+    "malformed_lines": "bigint",
+    "late_lines": "bigint",
+}
+LATEST_DELIVERIES: Columns = {
+    "grade_id": "bigint",
+    "received_at": "timestamp",
+    "line_id": "bigint",
+    "file_id": "bigint",
+    "grade_value": "double",
+    "deliveries": "bigint",
+}
+RESENT_GRADES: Columns = {
+    "line_id": "bigint",
+    "grade_id": "bigint",
+    "previous_line_id": "bigint",
+    "same_file": "boolean",
+    "grade_changed": "boolean",
+}
+HELD_GRADES: Columns = {"line_id": "bigint", "file_id": "bigint", **GRADE_FEED.fields}
+ANNOUNCED_STUDENTS: Columns = {"student_code": "string", "snapshot_date": "date"}
+
+
+def start_delivery_windows(sink: WarehouseSink, grade_lines: DataFrame) -> StreamingQuery:
+    """Keep `delivery_windows` current: lines, files, malformed lines and late results per UTC day and school.
+
+    A window shows from its first line on and never closes, so a delayed file still counts.
+    """
+    with sink.warehouse.update() as update:
+        update.create("delivery_files", DELIVERY_FILES, staging=True)
+        update.create("delivery_windows", DELIVERY_WINDOWS)
+    return sink.start("delivery_windows", grade_lines, _update_windows)
+
+
+def start_resend_watch(sink: WarehouseSink, grade_lines: DataFrame) -> StreamingQuery:
+    """Append to `resent_grades` each line whose id was last delivered within `RESEND_WINDOW`.
+
+    Batches must come in order of `received_at`. Ids are forgotten once the window has passed.
+    """
+    with sink.warehouse.update() as update:
+        update.create("latest_deliveries", LATEST_DELIVERIES, staging=True)
+        update.create("resent_grades", RESENT_GRADES)
+    return sink.start("resent_grades", grade_lines, _find_resends)
+
+
+def start_pending_grades(sink: WarehouseSink, grade_lines: DataFrame, student_lines: DataFrame) -> StreamingQuery:
+    """Hold grades of unregistered students in `waiting_grades`, and move them to `released_grades`.
+
+    A grade is released once a snapshot dated on or before its exam lists the student, whichever of
+    the two arrives first. Nothing expires.
+    """
+    with sink.warehouse.update() as update:
+        update.create("announced_students", ANNOUNCED_STUDENTS, staging=True)
+        update.create("waiting_grades", HELD_GRADES, staging=True)
+        update.create("released_grades", HELD_GRADES)
+    arrivals = grade_lines.selectExpr("*", "true AS is_grade").unionByName(
+        student_lines.selectExpr("*", "false AS is_grade"), allowMissingColumns=True
+    )
+    return sink.start("pending_grades", arrivals, _hold_and_release)
+
+
+def _update_windows(update: Update, batch: DataFrame) -> None:
+    """Store the batch's counts per file, then total the days from its earliest on anew."""
+    tallies = (
+        typed(batch, GRADE_FEED)
+        .select("*", *named(window_date=utc_date("received_at")))
+        .groupBy("window_date", "school_code", "file_id")
+        .agg(
+            *named(
+                line_count="count(*)",
+                malformed_lines="count_if(NOT well_formed)",
+                late_lines=f"count_if(well_formed AND datediff(window_date, exam_date) > {LATE_AFTER_DAYS})",
+            )
+        )
+    )
+    first_day = update.append_and_measure("delivery_files", tallies, day="unix_date(min(window_date))")["day"]
+    if first_day is None:
+        return
+    touched = f"window_date >= date_from_unix_date({first_day})"
+    recounted = (
+        update.table("delivery_files")
+        .where(touched)
+        .groupBy("window_date", "school_code")
+        .agg(*named(file_count="count(DISTINCT file_id)", **{name: f"sum({name})" for name in _LINE_COUNTS}))
+    )
+    update.replace("delivery_windows", update.table("delivery_windows").where(f"NOT {touched}").unionByName(recounted))
+
+
+def _find_resends(update: Update, batch: DataFrame) -> None:
+    """Remember each id's last delivery, and put in order only the few ids that have several."""
+    delivery = ["received_at", "line_id", "file_id", "grade_value"]
+    remembered = update.table("latest_deliveries").select("grade_id", *delivery)
+    if (newest := update.marks.get("latest delivery")) is not None:
+        remembered = remembered.where(f"received_at >= timestamp_micros({newest - _RESEND_MICROS})")
+    lines = remembered.union(typed(batch, GRADE_FEED).select("grade_id", *delivery).dropna())
+
+    latest = lines.groupBy("grade_id").agg(*named(latest=f"max({struct(delivery)})", deliveries="count(*)"))
+    measured = update.replace("latest_deliveries", latest.select("*", "latest.*"), newest="unix_micros(max(received_at))")
+    update.marks["latest delivery"] = measured["newest"]
+
+    repeated = lines.join(update.table("latest_deliveries").where("deliveries > 1"), "grade_id", "left_semi")
+    minute = "floor(unix_seconds(received_at) / 60)"
+    findings = (
+        with_previous(repeated, ["grade_id"], ["received_at", "line_id"], struct(delivery), "previous", [minute])
+        .where(f"unix_micros(received_at) - unix_micros(previous.received_at) <= {_RESEND_MICROS}")
+        .select(
+            "*",
+            *named(
+                previous_line_id="previous.line_id",
+                same_file="file_id = previous.file_id",
+                grade_changed="grade_value != previous.grade_value",
+            ),
+        )
+    )
+    update.append("resent_grades", findings)
+
+
+def _hold_and_release(update: Update, batch: DataFrame) -> None:
+    listed = typed(batch.where("NOT is_grade"), STUDENT_FEED).where("well_formed").select(*ANNOUNCED_STUDENTS)
+    announced = update.table("announced_students").union(listed)
+    update.replace("announced_students", announced.groupBy("student_code").agg(*named(snapshot_date="min(snapshot_date)")))
+
+    unregistered = batch.where("is_grade").join(update.table("dim_student").where("is_current"), "student_code", "left_anti")
+    held = materialize(
+        update.table("waiting_grades")
+        .union(typed(unregistered, GRADE_FEED).where("well_formed").select(*HELD_GRADES))
+        .join(update.table("announced_students"), "student_code", "left")
+        .select("*", *named(is_released="coalesce(snapshot_date <= exam_date, false)")),
+        "held-grades",
+    )
+    update.append("released_grades", held.where("is_released"))
+    update.replace("waiting_grades", held.where("NOT is_released"))
