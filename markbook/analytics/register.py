@@ -36,7 +36,7 @@ def register_on(students: DataFrame, day: date) -> DataFrame:
 
 def profiles_on_exam_date(grade_lines: DataFrame, students: DataFrame) -> DataFrame:
     """Each delivered grade with its student's version on the exam date. Lines without one are left out."""
-    exams = typed(grade_lines, GRADE_FEED).select("line_id", "student_code", "exam_date")
+    exams = typed(grade_lines, GRADE_FEED, "exam_date").select("line_id", "student_code", "exam_date")
     return as_of_join(exams, students, ["student_code"], "exam_date", ["student_sk", *TRACKED, "is_current"])
 
 
@@ -98,7 +98,8 @@ def headcounts(students: DataFrame, years: Years = DEFAULT_YEARS) -> DataFrame:
 
 def sightings(student_lines: DataFrame) -> DataFrame:
     """The distinct pairs of `student_code` and `snapshot_date`, whatever else is wrong with the lines."""
-    return typed(student_lines, STUDENT_FEED).select("student_code", "snapshot_date").dropna().distinct()
+    fields = ("student_code", "snapshot_date")
+    return typed(student_lines, STUDENT_FEED, *fields).where("well_formed").select(*fields).distinct()
 
 
 def turnover(student_lines: DataFrame) -> DataFrame:

@@ -68,5 +68,5 @@ def dominant_codes(grade_lines: DataFrame, share: float = DOMINANT_SHARE) -> Dat
 
 def possibly_stored(grade_lines: DataFrame, facts: DataFrame) -> DataFrame:
     """Each line with an integer id, and `maybe_stored`: true for all stored ids and very few others."""
-    ids = typed(grade_lines, GRADE_FEED).select("line_id", "grade_id").where("grade_id IS NOT NULL")
+    ids = typed(grade_lines, GRADE_FEED, "grade_id").where("well_formed").select("line_id", "grade_id")
     return BloomTable.build(facts, "grade_id").screen(ids, "grade_id", "maybe_stored")

@@ -1,25 +1,29 @@
 """The whole load in one call: calendar, schools, courses, students, then grades.
 
-Each step commits its rows together with a note that it is done. Running the same load again,
-after a crash or a deliberate stop, therefore continues where it ended and repeats nothing.
+The dimensions do not depend on each other, so they load side by side. Each step's rows are
+committed together with a note that it is done. Running the same load again, after a crash or a
+deliberate stop, therefore continues where it ended and repeats nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import SparkSession
 
 from markbook.loading.loaders import LOADERS, StepReport, load_calendar, load_grades
 from markbook.operators.slices import even_slices
 from markbook.schemas import COURSE_FEED, GRADE_FEED, SCHOOL_FEED, STAR, STUDENT_FEED, Feed
+from markbook.session import concurrently
 from markbook.sources.calendar import DEFAULT_YEARS, Years
 from markbook.sources.deliveries import find_feeds, fingerprint, read_delivery
 from markbook.sources.feeds import Delivery
 from markbook.warehouse.store import Update, Warehouse
 
+Step = Callable[[Update], StepReport]
+
 
 class LoadStopped(Exception):
     """The load was told to stop. Finished steps are stored; the step under way is not."""
@@ -73,10 +77,11 @@ class _Run:
         with self._warehouse.update() as update:
             for name, columns in STAR.items():
                 update.create(name, columns)
-        reports = [self._once("calendar", partial(load_calendar, years=self._options.years))]
+        dimension_steps: dict[str, Step] = {"calendar": partial(load_calendar, years=self._options.years)}
         for feed in (SCHOOL_FEED, COURSE_FEED, STUDENT_FEED):
             if feed.label in self._paths:
-                reports.append(self._once(feed.label, partial(self._load_dimension, feed)))
+                dimension_steps[feed.label] = partial(self._load_dimension, feed)
+        reports = self._commit_once(dimension_steps)
         if GRADE_FEED.label in self._paths:
             reports.append(self._load_grades())
         return reports
@@ -85,28 +90,32 @@ class _Run:
         return LOADERS[feed.label](update, self._delivery(feed))
 
     def _load_grades(self) -> StepReport:
-        delivery = self._delivery(GRADE_FEED)
+        delivery = cache(partial(self._delivery, GRADE_FEED))
         with self._warehouse.update() as update:
             progress = update.marks[self._mark]
             if "grade batches" not in progress:
-                progress["grade batches"] = even_slices(delivery.lines, "file_id", self._options.grade_batches)
-        reports = [
-            self._once(f"grades where {files}", partial(load_grades, delivery=delivery.only_files(files)))
-            for files in progress["grade batches"]
-        ]
+                progress["grade batches"] = even_slices(delivery().lines, "file_id", self._options.grade_batches)
+
+        def load_batch(files: str, update: Update) -> StepReport:
+            return load_grades(update, delivery().only_files(files))
+
+        reports = []
+        for files in progress["grade batches"]:
+            reports += self._commit_once({f"grades where {files}": partial(load_batch, files)})
         steps, *counts = zip(*reports, strict=True)
         return StepReport(steps[0], *map(sum, counts))
 
     def _delivery(self, feed: Feed) -> Delivery:
         return read_delivery(self._warehouse.spark, self._paths[feed.label], feed, self._options.multiline)
 
-    def _once(self, name: str, step: Callable[[Update], StepReport]) -> StepReport:
-        """Run a step unless storage says that it is done; either way, return its report."""
+    def _commit_once(self, steps: dict[str, Step]) -> list[StepReport]:
+        """Run side by side the steps that storage does not list as done, and return the reports of all."""
         with self._warehouse.update() as update:
             progress = update.marks.setdefault(self._mark, {})
-            if name not in progress:
-                report = step(update)
+            pending = [name for name in steps if name not in progress]
+            reports = concurrently(update.spark, [partial(steps[name], update) for name in pending])
+            for name, report in zip(pending, reports, strict=True):
                 if self._options.should_stop and self._options.should_stop(report):
                     raise LoadStopped(f"Stopped before committing {name}")
                 progress[name] = report._asdict()
-        return StepReport(**progress[name])
+        return [StepReport(**progress[name]) for name in steps]

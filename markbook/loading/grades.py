@@ -18,7 +18,7 @@ from markbook.loading.verdicts import Outcome, accepted_lines, judge_files
 from markbook.operators.intervals import as_of_join
 from markbook.operators.keys import absent_rows
 from markbook.schemas import EXAM_TYPES, FACT_GRADES, GRADE_FEED, LOAD_ORDER
-from markbook.sources.feeds import Delivery, typed, typed_grades
+from markbook.sources.feeds import Delivery, typed, typed_grades, vetted_grades
 
 NATURAL_KEYS = ("student_code", "course_code", "school_code", "exam_date")
 RESOLVED = all_present(("student_sk", "course_sk", "school_sk", "exam_date_sk"))
@@ -59,29 +59,25 @@ def new_facts(stored: DataFrame, dimensions: Dimensions, delivery: Delivery) ->
 
     Per grade id that is not stored, the first line that resolves wins.
     """
-    lines = typed_grades(delivery.lines)
-    verdicts = judge_files(_fault_tallies(lines, dimensions), delivery)
+    verdicts = judge_files(_fault_tallies(typed_grades(delivery.lines), dimensions), delivery)
+    lines = vetted_grades(accepted_lines(delivery.lines, verdicts))
     columns = [column for column in FACT_GRADES if column != "loaded_at"]
-    resolved = resolve_keys(accepted_lines(lines, verdicts), dimensions, "inner").select(*columns, *LOAD_ORDER)
+    resolved = resolve_keys(lines, dimensions, "inner").select(*columns, *LOAD_ORDER)
     return Outcome(absent_rows(resolved, stored, "grade_id", LOAD_ORDER), verdicts)
 
 
 def file_report(grade_lines: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Per file: how many lines are malformed, unresolved and illegal, and whether a load accepts it."""
-    # Malformed lines shrink to a row per file here, so their null keys cannot skew the lookups.
-    lines = typed_grades(grade_lines)
-    malformed = lines.where("NOT well_formed").groupBy("file_id", "well_formed").agg(*named(copies="count(*)"))
-    others = lines.where("well_formed").select("file_id", "well_formed", *NATURAL_KEYS, *named(legal=LEGAL, copies="1L"))
+    lines = typed_grades(grade_lines).select("file_id", "well_formed", *NATURAL_KEYS, *named(legal=LEGAL))
     return (
-        resolve_keys(others, dimensions, "left")
-        .unionByName(malformed, allowMissingColumns=True)
+        resolve_keys(lines, dimensions, "left")
         .groupBy("file_id")
         .agg(
             *named(
-                line_count="sum(copies)",
-                malformed_lines="sum(if(well_formed, 0, copies))",
+                line_count="count(*)",
+                malformed_lines="count_if(NOT well_formed)",
                 unresolved_lines=f"count_if(well_formed AND NOT {RESOLVED})",
-                illegal_lines=f"count_if({RESOLVED} AND NOT legal)",
+                illegal_lines=f"count_if(well_formed AND {RESOLVED} AND NOT legal)",
             )
         )
         .withColumn("accepted", F.expr("malformed_lines = 0 AND illegal_lines = 0"))

@@ -8,8 +8,8 @@ Whether a file is refused depends on which earlier files were. Instead of a job
 pass judges all files at once against the verdicts of the pass before. A verdict is final once
 all earlier ones are, so the passes reach the one sequential answer, usually in two or three.
 
-Passes never see single lines. A key's lines are cut into segments, one per file and block of
-line ids, and each segment is summarised once. That also keeps a dominant key out of any one task.
+A key's lines are cut into segments, one per file and block of line ids, and only a summary of
+each segment meets the key's other segments. That keeps a dominant key out of any one task.
 """
 
 from __future__ import annotations
@@ -47,99 +47,100 @@ def apply_snapshots(
     they held. `files` has a row per `file_id` with a `rejection` that is null unless the file is
     already ruled out. The history comes back with the flags `was_opened` and `was_closed`.
     """
-    lines = lines.join(files.where("rejection IS NOT NULL"), "file_id", "left_anti")
-    candidates = materialize(_candidate_lines(lines, versioning), "snapshot-candidates")
-    current = history.where("is_current").select(
-        versioning.natural_key, *named(_closing_state=struct(versioning.tracked), _last_change="valid_from")
-    )
-    # A stored version acts as a segment of a file that is always accepted and, being null, sorts first.
-    segments = candidates.where("_is_head").unionByName(current, allowMissingColumns=True)
-
-    verdicts = _settle_verdicts(segments, files, versioning)
-    opening_heads = _replay(segments, verdicts, versioning).where("_opens").select(*lines.columns)
-    opened = materialize(
-        opening_heads.union(candidates.where("NOT _is_head").select(*lines.columns)).join(
-            verdicts.where("rejection IS NOT NULL"), "file_id", "left_anti"
-        ),
-        "opened-versions",
-    )
+    candidates = _candidates(history, _without_refused(lines, files), versioning).persist()
+    try:
+        opened, verdicts = _settle(candidates, lines.columns, files, versioning)
+    finally:
+        candidates.unpersist()
     columns = [*history.columns, "was_opened", "was_closed"]
     stored_versions = _close_superseded(history, opened, versioning).select(*columns)
     return stored_versions.union(_as_versions(opened, history, versioning).select(*columns)), verdicts
 
 
-def _candidate_lines(lines: DataFrame, versioning: Versioning) -> DataFrame:
-    """The lines that may open a version: the head of each segment, and the changes within it.
+def _candidates(history: DataFrame, lines: DataFrame, versioning: Versioning) -> DataFrame:
+    """The lines that may open a version, laid out so that a pass needs no shuffle.
 
-    A change opens a version whenever its file is accepted; a head only if it differs from what
-    came before. Each head carries the summary of its segment.
+    They are the head of each segment and the changes within it. A change opens a version whenever
+    its file is accepted, so it can stay in the `_scope` of its segment. Heads carry the summary of
+    their segment and meet in the null scope, behind the stored version, which has a null file.
     """
-    segment = [versioning.natural_key, "file_id", "_segment"]
-    in_order, earlier, whole = (over(segment, ["line_id"], frame) for frame in ("", EARLIER_ROWS, ALL_ROWS))
-    change_day = "if(_is_change, valid_from, NULL)"
+    key = versioning.natural_key
+    in_order, whole = (over([key, "_segment"], ["line_id"], frame) for frame in ("", ALL_ROWS))
+    change_day = "if(_before IS NULL, NULL, valid_from)"
+    summary = {
+        "_closing_state": f"last(_state) {whole}",
+        "_first_change": f"min({change_day}) {whole}",
+        "_last_change": f"max({change_day}) {whole}",
+    }
+    stored = history.where("is_current").select(
+        key, *named(_closing_state=struct(versioning.tracked), _last_change="valid_from")
+    )
     return (
-        lines.select("*", *named(_segment=block_of("line_id"), _state=struct(versioning.tracked)))
+        lines.select("*", *named(_segment=struct(["file_id", block_of("line_id")]), _state=struct(versioning.tracked)))
         .withColumn("_before", F.expr(f"lag(_state) {in_order}"))
-        .select("*", *named(_is_head="_before IS NULL", _is_change="coalesce(_before != _state, false)"))
-        .withColumn("_steps_back", F.expr(f"{change_day} < max({change_day}) {earlier}"))
-        .where("_is_head OR _is_change")
+        .where("NOT (_before <=> _state)")
         .select(
-            "*",
-            *named(
-                _closing_state=f"last(_state) {whole}",
-                _first_change=f"min({change_day}) {whole}",
-                _last_change=f"max({change_day}) {whole}",
-                _backdated_inside=f"bool_or(_steps_back) {whole}",
-                _illegal_inside=f"bool_or(_is_change AND NOT {versioning.may_open}) {whole}",
-            ),
+            *lines.columns,
+            *named(_scope="if(_before IS NULL, NULL, _segment)"),
+            *named(**{name: f"if(_before IS NULL, {value}, NULL)" for name, value in summary.items()}),
         )
-        .drop("_before", "_is_change", "_steps_back")
+        .unionByName(stored, allowMissingColumns=True)
+        .repartition(key, "_scope")
+        .sortWithinPartitions(key, "_scope", *LOAD_ORDER)
     )
 
 
-def _replay(segments: DataFrame, verdicts: DataFrame, versioning: Versioning) -> DataFrame:
-    """Tell for each segment whether its head `_opens` a version, and `_since` when the one before holds.
+def _settle(
+    candidates: DataFrame, columns: Sequence[str], files: DataFrame, versioning: Versioning
+) -> tuple[DataFrame, DataFrame]:
+    """Judge all files until none changes sides; return the lines that then open versions, and the verdicts."""
+    fault = first_true(backdated_change="any(_backdated)", illegal_value=f"any(_opens AND NOT {versioning.may_open})")
+    verdicts = files.withColumn("_ruled_out", F.expr("rejection"))
+    while True:
+        replayed = _replay(candidates, verdicts, versioning).where("_opens OR _backdated")
+        events = materialize(replayed.select(*columns, "_opens", "_backdated"), "snapshot-events")
+        faults = events.groupBy("file_id").agg(*named(_fault=fault))
+        revised = verdicts.join(faults, "file_id", "left").withColumns(
+            {
+                "rejection": F.expr("coalesce(_ruled_out, _fault)"),
+                "_turned": F.expr("(coalesce(_ruled_out, _fault) IS NULL) != (rejection IS NULL)"),
+            }
+        )
+        verdicts, measured = materialize_and_measure(revised.drop("_fault"), "file-verdicts", turned="count_if(_turned)")
+        if not measured["turned"]:
+            return _without_refused(events.where("_opens"), verdicts).select(*columns), verdicts.select(*files.columns)
+
+
+def _replay(candidates: DataFrame, verdicts: DataFrame, versioning: Versioning) -> DataFrame:
+    """Tell for each candidate whether it `_opens` a version, and whether it or its segment is `_backdated`.
 
-    A segment sees the earlier segments of its own file and of the files that `verdicts` accepts.
+    A line sees the earlier lines of its own file and of the files that `verdicts` accepts.
     """
-    key, order = [versioning.natural_key], ["file_id", "_segment"]
-    in_order, earlier = over(key, order), over(key, order, EARLIER_ROWS)
-    earlier_in_file = over([*key, "file_id"], ["_segment"], EARLIER_ROWS)
+    in_order, earlier = (over([versioning.natural_key, "_scope"], LOAD_ORDER, frame) for frame in ("", EARLIER_ROWS))
     state_before = (
         f"if(lag(file_id) {in_order} = file_id, lag(_closing_state) {in_order}, "
         f"last(if(_refused, NULL, _closing_state), true) {earlier})"
     )
-    latest_start = "coalesce(_last_change, if(_opens, valid_from, NULL))"
-    since = f"greatest(max(if(_refused, NULL, {latest_start})) {earlier}, max({latest_start}) {earlier_in_file})"
+    start = "coalesce(_last_change, if(_opens, valid_from, NULL))"
+    in_last_file = f"(max(struct(file_id, {start} AS start)) {earlier})"
+    current_since = (
+        f"greatest(max(if(_refused, NULL, {start})) {earlier}, "
+        f"if({in_last_file}.file_id = file_id, {in_last_file}.start, NULL))"
+    )
     refused = verdicts.where("rejection IS NOT NULL").selectExpr("file_id", "true AS _refused")
     return (
-        segments.join(refused, "file_id", "left")
-        .withColumn("_opens", F.expr(f"NOT (_state <=> {state_before})"))
-        .withColumn("_since", F.expr(since))
+        candidates.join(refused, "file_id", "left")
+        .withColumn("_opens", F.expr(f"_scope IS NOT NULL OR NOT ({struct(versioning.tracked)} <=> {state_before})"))
+        .withColumn("_since", F.expr(current_since))
         .where("file_id IS NOT NULL")
+        .withColumn(
+            "_backdated", F.expr("if(_opens, valid_from < _since OR _first_change < valid_from, _first_change < _since)")
+        )
     )
 
 
-def _settle_verdicts(segments: DataFrame, files: DataFrame, versioning: Versioning) -> DataFrame:
-    """Judge all files again and again until no file changes sides."""
-    backdated = (
-        "_backdated_inside OR (_opens AND valid_from < _since) OR _first_change < if(_opens, valid_from, _since)"
-    )
-    illegal = f"_illegal_inside OR (_opens AND NOT {versioning.may_open})"
-    fault = first_true(backdated_change=f"bool_or({backdated})", illegal_value=f"bool_or({illegal})")
-    verdicts = files
-    while True:
-        judged = _replay(segments, verdicts, versioning).groupBy("file_id").agg(*named(_fault=fault, _judged="true"))
-        revised = verdicts.join(judged, "file_id", "left").withColumns(
-            {
-                "rejection": F.expr("if(_judged, _fault, rejection)"),
-                "_turned": F.expr("_judged AND (_fault IS NULL) != (rejection IS NULL)"),
-            }
-        )
-        revised, measured = materialize_and_measure(revised, "snapshot-verdicts", turned="count_if(_turned)")
-        verdicts = revised.select(*files.columns)
-        if not measured["turned"]:
-            return verdicts
+def _without_refused(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
+    return lines.join(verdicts.where("rejection IS NOT NULL"), "file_id", "left_anti")
 
 
 def _close_superseded(history: DataFrame, opened: DataFrame, versioning: Versioning) -> DataFrame:

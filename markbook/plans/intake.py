@@ -66,4 +66,5 @@ def unresolved_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = copy_of_star(spark, data_dir)
     with warehouse.update() as update:
         quarantine_unresolved(update, read_table(spark, data_dir, "grade_feed"))
-    return typed(warehouse.table("quarantined_lines"), GRADE_FEED).select("line_id", "file_id", "grade_id", *REASONS)
+    quarantined = typed(warehouse.table("quarantined_lines"), GRADE_FEED, "grade_id")
+    return quarantined.select("line_id", "file_id", "grade_id", *REASONS)

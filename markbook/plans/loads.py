@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import suppress
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +18,12 @@ from markbook.loading import loaders
 from markbook.loading.dimensions import merge_courses, merge_schools, merge_students
 from markbook.loading.full_load import LoadOptions, LoadStopped, bootstrap, load_all
 from markbook.loading.grades import Dimensions, new_facts
+from markbook.loading.verdicts import Outcome
 from markbook.plans.sandbox import STORED_TABLES, copy_of, copy_of_star, csv_delivery, registered
 from markbook.plans.shapes import as_double, fact_listing, version_listing
-from markbook.schemas import COURSE_FEED, FEEDS, GRADE_FEED, SCHOOL_FEED, STAR, STUDENT_FEED, Feed, ddl
+from markbook.schemas import COURSE_FEED, GRADE_FEED, SCHOOL_FEED, STAR, STUDENT_FEED, Feed, ddl
 from markbook.scratch import materialize, new_folder
+from markbook.session import concurrently
 from markbook.sources.calendar import calendar
 from markbook.sources.feeds import Delivery
 from markbook.sources.tables import read_table, table_path
@@ -103,8 +106,9 @@ def reload_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = copy_of_star(spark, data_dir)
     first = _append_grades(warehouse, data_dir).withColumn("load_pass", F.lit(1))
-    for feed in (SCHOOL_FEED, COURSE_FEED, STUDENT_FEED):
-        _load(warehouse, data_dir, feed)
+    with warehouse.update() as update:
+        feeds = (SCHOOL_FEED, COURSE_FEED, STUDENT_FEED)
+        concurrently(spark, [partial(loaders.LOADERS[f.label], update, _delivery(spark, data_dir, f)) for f in feeds])
     second = _append_grades(warehouse, data_dir).withColumn("load_pass", F.lit(2))
     if repeated := _load(warehouse, data_dir, GRADE_FEED).rows_inserted:
         raise RuntimeError(f"Repeating the load inserted {repeated} facts")
@@ -161,17 +165,24 @@ def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def feeds_to_school_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the schools straight from the feeds, by the rules of a full load but without a warehouse."""
     empty = {name: spark.createDataFrame([], ddl(columns)).limit(0) for name, columns in STAR.items()}
-    schools, courses, students, grades = (Delivery(read_table(spark, data_dir, feed.table)) for feed in FEEDS)
-    dimensions = Dimensions(
-        calendar(spark),
-        materialize(merge_schools(empty["dim_school"], schools).rows, "schools"),
-        materialize(merge_courses(empty["dim_course"], courses).rows, "courses"),
-        materialize(merge_students(empty["dim_student"], students).rows, "students"),
-    )
-    facts = new_facts(empty["fact_grades"], dimensions, grades).rows
+
+    def build(table: str, merge: Callable[[DataFrame, Delivery], Outcome], feed: Feed) -> DataFrame:
+        return materialize(merge(empty[table], _delivery(spark, data_dir, feed)).rows, table)
+
+    builds = [
+        partial(build, "dim_school", merge_schools, SCHOOL_FEED),
+        partial(build, "dim_course", merge_courses, COURSE_FEED),
+        partial(build, "dim_student", merge_students, STUDENT_FEED),
+    ]
+    dimensions = Dimensions(calendar(spark), *concurrently(spark, builds))
+    facts = new_facts(empty["fact_grades"], dimensions, _delivery(spark, data_dir, GRADE_FEED)).rows
     return run_report(SCHOOL_RANKING, fact_grades=facts, dim_school=dimensions.dim_school)
 
 
+def _delivery(spark: SparkSession, data_dir: str, feed: Feed) -> Delivery:
+    return Delivery(read_table(spark, data_dir, feed.table))
+
+
 def _load(warehouse: Warehouse, data_dir: str, feed: Feed) -> loaders.StepReport:
     return loaders.load_files(warehouse, feed, table_path(data_dir, feed.table))
 

@@ -88,8 +88,8 @@ def readability(delivery: Delivery, feed: Feed) -> DataFrame:
 def banded_grades(grade_lines: DataFrame) -> DataFrame:
     """For each line with a numeric grade: what would be stored, its letter, and whether it is on the scale."""
     return (
-        typed_grades(grade_lines)
-        .where("raw_grade IS NOT NULL")
+        typed_grades(grade_lines, "grade_value")
+        .where("well_formed")
         .selectExpr(
             "line_id",
             "raw_grade",

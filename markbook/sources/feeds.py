@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from markbook.functions.expressions import all_present
+from markbook.functions.expressions import all_present, struct
 from markbook.functions.grades import letter, passes, stored_grade
 from markbook.functions.parsing import parse
 from markbook.schemas import GRADE_FEED, Feed
@@ -30,27 +30,46 @@ class Delivery:
         return Delivery(self.lines.where(condition), None if self.files is None else self.files.where(condition))
 
 
-def typed(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Parse the feed's fields in place, null where that fails, and add the flag `well_formed`."""
-    parsed = {name: F.expr(parse(name, kind)) for name, kind in feed.fields.items() if kind != "string"}
-    return lines.withColumns(parsed).withColumn("well_formed", F.expr(all_present(feed.fields)))
+def typed(lines: DataFrame, feed: Feed, *only: str) -> DataFrame:
+    """Parse the feed's fields, or `only` some, in place. `well_formed` tells whether none of them is null."""
+    fields = {name: feed.fields[name] for name in only or feed.fields}
+    parsed = _evaluated_once(lines, {name: parse(name, kind) for name, kind in fields.items() if kind != "string"})
+    return parsed.withColumn("well_formed", F.expr(all_present(fields)))
 
 
-def typed_grades(lines: DataFrame) -> DataFrame:
-    """Typed grade lines with the values that a fact stores.
+def typed_grades(lines: DataFrame, *only: str) -> DataFrame:
+    """Like `typed`, with the values that a fact stores.
 
     `grade_value` is rounded to one decimal. `raw_grade` is the number as delivered, from which
     `grade_letter` and `is_passing` derive.
     """
-    parsed = typed(lines.selectExpr("*", "grade_value AS grade_text"), GRADE_FEED)
-    return (
-        parsed.withColumnRenamed("grade_value", "raw_grade")
-        .withColumns(
-            {
-                "grade_value": F.expr(stored_grade("grade_text", "raw_grade")),
-                "grade_letter": F.expr(letter("raw_grade")),
-                "is_passing": F.expr(passes("raw_grade")),
-            }
-        )
-        .drop("grade_text")
-    )
+    return _graded(typed(lines.selectExpr("*", "grade_value AS grade_text"), GRADE_FEED, *only))
+
+
+def vetted_grades(lines: DataFrame) -> DataFrame:
+    """`typed_grades` for lines that are known to be well-formed, without the cost of checking again."""
+    casts = {name: F.expr(f"try_cast({name} AS {kind})") for name, kind in GRADE_FEED.fields.items()}
+    return _graded(lines.withColumns({"grade_text": F.expr("grade_value"), **casts}))
+
+
+def _graded(lines: DataFrame) -> DataFrame:
+    values = {
+        "raw_grade": "grade_value",
+        "grade_value": stored_grade("grade_text", "grade_value"),
+        "grade_letter": letter("grade_value"),
+        "is_passing": passes("grade_value"),
+    }
+    return lines.withColumns({name: F.expr(sql) for name, sql in values.items()}).drop("grade_text")
+
+
+def _evaluated_once(lines: DataFrame, replacements: dict[str, str]) -> DataFrame:
+    """Replace columns through a one-row generator.
+
+    Spark copies a projection's expressions into every filter that it pushes past them, which would
+    run each pattern two or three times per line. It pushes no such filter past a generator.
+    """
+    if not replacements:
+        return lines
+    names = {f"_new_{name}": name for name in replacements}
+    generator = f"inline(array({struct(replacements.values())})) AS ({', '.join(names)})"
+    return lines.selectExpr("*", generator).drop(*replacements).withColumnsRenamed(names)

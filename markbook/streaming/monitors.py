@@ -130,7 +130,8 @@ def _find_resends(update: Update, batch: DataFrame) -> None:
     remembered = update.table("latest_deliveries").select("grade_id", *delivery)
     if (newest := update.marks.get("latest delivery")) is not None:
         remembered = remembered.where(f"received_at >= timestamp_micros({newest - _RESEND_MICROS})")
-    lines = remembered.union(typed(batch, GRADE_FEED).select("grade_id", *delivery).dropna())
+    arrived = typed(batch, GRADE_FEED, "grade_id", "grade_value").where("well_formed")
+    lines = remembered.union(arrived.select("grade_id", *delivery))
 
     latest = lines.groupBy("grade_id").agg(*named(latest=f"max({struct(delivery)})", deliveries="count(*)"))
     measured = update.replace("latest_deliveries", latest.select("*", "latest.*"), newest="unix_micros(max(received_at))")
