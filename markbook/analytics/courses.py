@@ -6,77 +6,74 @@ number of exams. Percentiles and ranks are read off such counts instead of sorti
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from markbook.functions.dates import academic_year, start_year, term
-from markbook.functions.expressions import ROWS_SO_FAR, named, over
+from markbook.functions.dates import academic_year, term
 from markbook.functions.grades import LETTERS, PASS_MARK
-from markbook.functions.measures import TENTHS, TOTALS, cross_difference, mean_grade, sample_variance, scatter
+from markbook.functions.measures import TOTALS, grade_tenths, mean_grade, sample_variance, scatter, wide_product
 from markbook.operators.co_moments import pairwise_correlations
-from markbook.operators.totals import student_totals, totals
+from markbook.operators.totals import student_totals, totals, with_first_year
 from markbook.scratch import materialize
 
+QUARTILES = {"min_grade": 0.0, "lower_quartile": 0.25, "median_grade": 0.5, "upper_quartile": 0.75, "max_grade": 1.0}
+SITTING = ("school_sk", "course_sk", "exam_date_sk", "exam_type")
+
 
 def letters_by_term(facts: DataFrame, courses: DataFrame) -> DataFrame:
     """How often each stored letter was given, per course and academic term."""
-    letters = {f"count_{letter.lower()}": f"count_if(grade_letter = '{letter}')" for letter in LETTERS}
+    letters = {f"count_{letter.lower()}": F.count_if(F.col("grade_letter") == letter) for letter in LETTERS}
     return (
-        facts.groupBy("course_sk", *named(first_year=start_year("exam_date_sk"), term=term("exam_date_sk")))
-        .agg(*named(exam_count="count(*)", **letters))
+        with_first_year(facts)
+        .groupBy("course_sk", "first_year", term("exam_date_sk").alias("term"))
+        .agg(F.count("*").alias("exam_count"), *(count.alias(name) for name, count in letters.items()))
         .join(courses, "course_sk")
-        .select("course_code", *named(academic_year=academic_year("first_year")), "term", "exam_count", *letters)
+        .withColumn("academic_year", academic_year(F.col("first_year")))
+        .select("course_code", "academic_year", "term", "exam_count", *letters)
     )
 
 
 def grade_quartiles(facts: DataFrame, courses: DataFrame) -> DataFrame:
     """Exact extremes and interpolated quartiles per course and exam type."""
-    shares = {"min_grade": 0, "lower_quartile": 0.25, "median_grade": 0.5, "upper_quartile": 0.75, "max_grade": 1}
-    quantiles = f"percentile({TENTHS}, array({', '.join(f'{share}D' for share in shares.values())}), count)"
+    quartiles = [(F.col("quartiles")[index] / 10).alias(name) for index, name in enumerate(QUARTILES)]
     return (
-        facts.groupBy("course_sk", "exam_type", "grade_value")
+        facts.groupBy("course_sk", "exam_type", grade_tenths().alias("tenths"))
         .count()
         .groupBy("course_sk", "exam_type")
-        .agg(*named(exam_count="sum(count)", quantiles=quantiles))
-        .join(courses, "course_sk")
-        .select(
-            "course_code",
-            "exam_type",
-            "exam_count",
-            *named(**{name: f"quantiles[{index}] / 10" for index, name in enumerate(shares)}),
+        .agg(
+            F.sum("count").alias("exam_count"),
+            F.percentile("tenths", list(QUARTILES.values()), F.col("count")).alias("quartiles"),
         )
+        .join(courses, "course_sk")
+        .select("course_code", "exam_type", "exam_count", *quartiles)
     )
 
 
 def standard_scores(facts: DataFrame) -> DataFrame:
-    """Each fact's percentile rank and T-score among the facts of its course and academic year."""
-    peers = ["course_sk", "first_year"]
-    exams = facts.select("grade_id", "course_sk", "grade_value", *named(first_year=start_year("exam_date_sk")))
-    deviation = f"double({TENTHS} * exam_count - tenths) / (10 * exam_count)"
-    scale = (
-        exams.groupBy(*peers, "grade_value")
+    """Each fact's percentile rank and T-score among the facts of its course and academic year.
+
+    The scores are worked out once per course, year and grade, and the facts look them up.
+    """
+    level = ["course_sk", "first_year", "grade"]
+    exams = with_first_year(facts).withColumn("grade", grade_tenths())
+    peers = Window.partitionBy("course_sk", "first_year")
+    grade, equals, peer_count = F.col("grade"), F.col("count"), F.col("exam_count")
+    at_or_below = F.sum(equals).over(peers.orderBy("grade"))
+    above_mean = (grade * peer_count - F.col("tenths")) / (peer_count * 10)
+    peer_totals = {"exam_count": equals, "tenths": equals * grade, "squares": equals * grade * grade}
+    scores = (
+        exams.groupBy(*level)
         .count()
+        .withColumns({name: F.sum(part).over(peers) for name, part in peer_totals.items()})
         .select(
-            "*",
-            *named(
-                up_to=f"sum(count) {over(peers, ['grade_value'], ROWS_SO_FAR)}",
-                exam_count=f"sum(count) {over(peers)}",
-                tenths=f"sum(count * {TENTHS}) {over(peers)}",
-                squares=f"sum(count * {TENTHS} * {TENTHS}) {over(peers)}",
-            ),
-        )
-        .select(
-            *peers,
-            "grade_value",
-            *named(
-                academic_year=academic_year("first_year"),
-                peer_count="exam_count",
-                percentile_rank="50 * (2 * up_to - count) / exam_count",
-                t_score=f"50 + 10 * try_divide({deviation}, sqrt({sample_variance()}))",
-            ),
+            *level,
+            academic_year(F.col("first_year")).alias("academic_year"),
+            peer_count.alias("peer_count"),
+            ((at_or_below * 2 - equals) * 50 / peer_count).alias("percentile_rank"),
+            (F.try_divide(above_mean, F.sqrt(sample_variance())) * 10 + 50).alias("t_score"),
         )
     )
-    return exams.join(materialize(scale, "grade-scale"), [*peers, "grade_value"]).select(
+    return exams.join(materialize(scores, "standard-scores"), level).select(
         "grade_id", "course_sk", "academic_year", "grade_value", "peer_count", "percentile_rank", "t_score"
     )
 
@@ -87,32 +84,25 @@ def outlying_sittings(facts: DataFrame, min_exams: int = 3, z_limit: float = 3)
     The rest of the course is the course's totals less the sitting's, so no fact is paired with another.
     """
     first_attempts = facts.where("attempt_number = 1")
-    sitting = ["school_sk", "course_sk", "exam_date_sk", "exam_type"]
-    whole_courses = totals(first_attempts, "course_sk").toDF("course_sk", *(f"course_{total}" for total in TOTALS))
-    # z * z = lead * lead * (m - 1) / (n * m * scatter), with integers only, so a z of exactly 3 is not flagged.
-    signal = "lead * lead * (others_exam_count - 1)"
-    noise = "others_scatter * exam_count * others_exam_count"
+    whole_courses = totals(first_attempts, "course_sk").select("course_sk", F.struct(*TOTALS).alias("course"))
+    # The squared z-score is signal / noise. Both are whole numbers, so a z of exactly 3 is not flagged.
+    lead = (wide_product("tenths", "others_exam_count") - wide_product("others_tenths", "exam_count")).cast("double")
+    signal = F.col("lead") * F.col("lead") * (F.col("others_exam_count") - 1)
+    noise = scatter("others_") * F.col("exam_count") * F.col("others_exam_count")
     return (
-        totals(first_attempts, *sitting)
-        .where(f"exam_count >= {min_exams}")
+        totals(first_attempts, *SITTING)
+        .where(F.col("exam_count") >= min_exams)
         .join(materialize(whole_courses, "course-totals"), "course_sk")
-        .select("*", *named(**{f"others_{total}": f"course_{total} - {total}" for total in TOTALS}))
-        .select(
-            "*",
-            *named(
-                lead=f"double({cross_difference('tenths', 'others_exam_count', 'others_tenths', 'exam_count')})",
-                others_scatter=f"double({scatter('others_tenths', 'others_squares', 'others_exam_count')})",
-            ),
-        )
-        .where(f"others_scatter > 0 AND {signal} > {z_limit**2}D * {noise}")
+        .withColumns({f"others_{total}": F.col("course")[total] - F.col(total) for total in TOTALS})
+        .withColumn("lead", lead)
+        .withColumn("z_squared", F.try_divide(signal, noise))
+        .where(F.col("z_squared") > z_limit**2)
         .select(
-            *sitting,
+            *SITTING,
             "exam_count",
-            *named(
-                sitting_avg=mean_grade(),
-                others_avg=mean_grade("others_tenths", "others_exam_count"),
-                z_score=f"sign(lead) * sqrt({signal} / ({noise}))",
-            ),
+            mean_grade().alias("sitting_avg"),
+            mean_grade("others_").alias("others_avg"),
+            (F.signum("lead") * F.sqrt("z_squared")).alias("z_score"),
         )
     )
 
@@ -120,24 +110,25 @@ def outlying_sittings(facts: DataFrame, min_exams: int = 3, z_limit: float = 3)
 def course_correlations(facts: DataFrame, students: DataFrame, courses: DataFrame, min_students: int = 10) -> DataFrame:
     """For two courses that enough students both sat: the correlation of those students' mean grades."""
     # Marks are centred on the pass mark, which keeps the sums of squares small and precise.
+    mark = F.struct("course_sk", (mean_grade() - PASS_MARK).alias("mark"))
+    # A student's list is no longer than the catalogue of courses.
     marks = (
         student_totals(facts, students, "course_sk")
         .groupBy("student_code")
-        .agg(*named(marks=f"collect_list(struct(course_sk, {mean_grade()} - {PASS_MARK} AS mark))"))
-        .select(*named(items="marks.course_sk", values="marks.mark"))
+        .agg(F.collect_list(mark).alias("marks"))
+        .selectExpr("marks.course_sk AS items", "marks.mark AS values")
     )
-    pairs = pairwise_correlations(marks).where(f"row_count >= {min_students}")
-    for side in "ab":
-        codes = courses.selectExpr(f"course_sk AS item_{side}", f"course_code AS code_{side}")
-        described = F.expr(f"struct(code_{side} AS code, mean_{side} + {PASS_MARK} AS mean)")
-        pairs = pairs.join(codes, f"item_{side}").withColumn(side, described)
+    pairs = pairwise_correlations(marks).where(F.col("row_count") >= min_students)
+    for side in ("a", "b"):
+        codes = courses.select(F.col("course_sk").alias(f"item_{side}"), F.col("course_code").alias("code"))
+        described = F.struct("code", (F.col(f"mean_{side}") + PASS_MARK).alias("mean"))
+        pairs = pairs.join(codes, f"item_{side}").withColumn(side, described).drop("code")
+    first, second = F.least("a", "b"), F.greatest("a", "b")
     return pairs.select(
-        *named(
-            course_a="least(a, b).code",
-            course_b="greatest(a, b).code",
-            student_count="row_count",
-            avg_a="least(a, b).mean",
-            avg_b="greatest(a, b).mean",
-        ),
+        first["code"].alias("course_a"),
+        second["code"].alias("course_b"),
+        F.col("row_count").alias("student_count"),
+        first["mean"].alias("avg_a"),
+        second["mean"].alias("avg_b"),
         "correlation",
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from markbook.functions.expressions import named
+from markbook.functions.students import comparable_name
 from markbook.operators.components import connected_components
 from markbook.operators.near_match import one_edit_apart
 from markbook.scratch import materialize
@@ -18,27 +18,27 @@ from markbook.scratch import materialize
 SAME_PERSON = ("birth_date", "gender")
 SPELLING = [*SAME_PERSON, "name"]
 
-# The matches of one spelling's registrations are listed in shares of about this many registrations.
-_CODES_PER_SHARE = 256
+_CODES_PER_SALT = 256
 
 
 def matching_pairs(students: DataFrame) -> DataFrame:
-    """Every matching pair of codes once, with the `name_distance`, 0 or 1."""
+    """Every matching pair of codes once, with the `name_distance`, 0 or 1.
+
+    The codes of a spelling with many copies are salted, so that many tasks list its pairs.
+    """
     registrations = _registrations(students)
-    spellings = _spellings(registrations).withColumn("shares", F.expr(f"int(ceil(codes / {_CODES_PER_SHARE}))"))
+    spellings = _spellings(registrations).withColumn("salts", F.ceil(F.col("codes") / _CODES_PER_SALT).cast("int"))
     identical = spellings.where("codes > 1").selectExpr("spelling AS id_a", "spelling AS id_b", "0 AS name_distance")
     matches = identical.union(_similar(spellings).withColumn("name_distance", F.lit(1)))
 
     members = registrations.join(spellings, SPELLING)
-    first = members.selectExpr(
-        "spelling AS id_a", "pmod(hash(student_code), shares) AS share", "student_code AS one", "birth_date"
-    )
-    second = members.selectExpr("spelling AS id_b", "student_code AS other")
+    ones = members.selectExpr("spelling AS id_a", "pmod(hash(student_code), salts) AS salt", "student_code AS one")
+    others = members.selectExpr("spelling AS id_b", "student_code AS other", "birth_date")
     return (
-        matches.join(spellings.selectExpr("spelling AS id_a", "shares"), "id_a")
-        .join(second, "id_b")
-        .withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
-        .join(first, ["id_a", "share"])
+        matches.join(spellings.selectExpr("spelling AS id_a", "salts"), "id_a")
+        .join(others, "id_b")
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+        .join(ones, ["id_a", "salt"])
         .where("name_distance = 1 OR one < other")
         .selectExpr("least(one, other) AS code_a", "greatest(one, other) AS code_b", "birth_date", "name_distance")
     )
@@ -48,9 +48,9 @@ def matching_groups(students: DataFrame) -> DataFrame:
     """Each code that matches another, with the smallest code and the size of its chain of matches."""
     registrations = _registrations(students)
     spellings = _spellings(registrations)
-    roots = connected_components(_similar(spellings)).toDF("spelling", "root")
-    grouped = spellings.join(roots, "spelling", "left").withColumn("master_code", F.expr("coalesce(root, spelling)"))
-    sizes = grouped.groupBy("master_code").agg(*named(group_size="sum(codes)")).where("group_size > 1")
+    roots = connected_components(_similar(spellings)).withColumnRenamed("node", "spelling")
+    grouped = spellings.join(roots, "spelling", "left").withColumn("master_code", F.coalesce("root", "spelling"))
+    sizes = grouped.groupBy("master_code").agg(F.sum("codes").alias("group_size")).where("group_size > 1")
     return (
         grouped.join(materialize(sizes, "group-sizes"), "master_code")
         .join(registrations, SPELLING)
@@ -59,14 +59,13 @@ def matching_groups(students: DataFrame) -> DataFrame:
 
 
 def _registrations(students: DataFrame) -> DataFrame:
-    name = "concat(lower(trim(first_name)), ' ', lower(trim(last_name)))"
-    return students.where("is_current").select("student_code", *SAME_PERSON, *named(name=name))
+    return students.where("is_current").select("student_code", *SAME_PERSON, comparable_name().alias("name"))
 
 
 def _spellings(registrations: DataFrame) -> DataFrame:
-    """One row per spelling, identified by its smallest code."""
-    spellings = registrations.groupBy(*SPELLING).agg(*named(spelling="min(student_code)", codes="count(*)"))
-    return materialize(spellings, "spellings")
+    """One row per `spelling`, identified by the smallest of its `codes`."""
+    by_spelling = registrations.groupBy(*SPELLING)
+    return materialize(by_spelling.agg(F.min("student_code").alias("spelling"), F.count("*").alias("codes")), "names")
 
 
 def _similar(spellings: DataFrame) -> DataFrame:

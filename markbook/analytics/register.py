@@ -4,60 +4,60 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from markbook.functions.expressions import first_true, named, over, struct
+from markbook.functions.conditions import first_true
 from markbook.functions.measures import rounded_ratio
-from markbook.functions.students import FULL_NAME
+from markbook.functions.students import full_name
 from markbook.operators.intervals import as_of_join, covers
 from markbook.operators.keys import absent_rows, assign_keys
 from markbook.operators.ordered import with_previous
 from markbook.schemas import GRADE_FEED, LOAD_ORDER, STUDENT_FEED, TRACKED
 from markbook.scratch import materialize
 from markbook.sources.calendar import DEFAULT_YEARS, Years
-from markbook.sources.feeds import typed
+from markbook.sources.feeds import well_formed_lines
+
+# What the tracked columns are called in the names of derived ones.
+_SHORT_NAMES = dict(zip(TRACKED, ("city", "hours", "education"), strict=True))
 
 
 def current_register(students: DataFrame) -> DataFrame:
     """Each student's open version, with the tracked values that held on the day before it began."""
-    current = students.where("is_current").selectExpr(
-        "student_sk", "student_code", f"{FULL_NAME} AS full_name", "gender", "birth_date", *TRACKED, "valid_from"
+    current = students.where("is_current").select(
+        "student_sk", "student_code", full_name().alias("full_name"), "gender", "birth_date", *TRACKED, "valid_from"
     )
-    replaced = ["city AS previous_city", "study_hours_per_week AS previous_hours", "parent_education AS previous_education"]
-    return as_of_join(current, students.where("NOT is_current"), ["student_code"], "valid_from - 1", replaced, "left")
+    replaced = [F.col(column).alias(f"previous_{short}") for column, short in _SHORT_NAMES.items()]
+    day_before = F.date_sub("valid_from", 1)
+    return as_of_join(current, students.where("NOT is_current"), ["student_code"], day_before, replaced, "left")
 
 
 def register_on(students: DataFrame, day: date) -> DataFrame:
     """The register as it stood on a day, in the layout of a snapshot file."""
-    dated = students.withColumn("snapshot_date", F.expr(f"DATE '{day.isoformat()}'"))
-    return dated.where(covers("snapshot_date")).select(*STUDENT_FEED.fields)
+    return students.where(covers(F.lit(day))).withColumn("snapshot_date", F.lit(day)).select(*STUDENT_FEED.fields)
 
 
 def profiles_on_exam_date(grade_lines: DataFrame, students: DataFrame) -> DataFrame:
     """Each delivered grade with its student's version on the exam date. Lines without one are left out."""
-    exams = typed(grade_lines, GRADE_FEED, "exam_date").select("line_id", "student_code", "exam_date")
-    return as_of_join(exams, students, ["student_code"], "exam_date", ["student_sk", *TRACKED, "is_current"])
+    exams = well_formed_lines(grade_lines, GRADE_FEED, "exam_date").select("line_id", "student_code", "exam_date")
+    return as_of_join(exams, students, ["student_code"], F.col("exam_date"), ["student_sk", *TRACKED, "is_current"])
 
 
 def pending_changes(student_lines: DataFrame, students: DataFrame) -> DataFrame:
     """Each well-formed line as new, changed or unchanged against the line or stored version before it."""
-    lines = typed(student_lines, STUDENT_FEED).where("well_formed")
-    observations = lines.selectExpr("student_code", "true AS is_line", *LOAD_ORDER, *TRACKED).union(
-        students.where("is_current").selectExpr("student_code", "false", "0L", "0L", *TRACKED)
-    )
-    flags = dict(zip(("city_changed", "hours_changed", "education_changed"), TRACKED, strict=True))
+    stored = students.where("is_current").selectExpr("student_code", *TRACKED, "false", "0L", "0L")
+    lines = well_formed_lines(student_lines, STUDENT_FEED)
+    observations = lines.selectExpr("student_code", *TRACKED, "true AS is_line", *LOAD_ORDER).union(stored)
+    tracked, earlier = F.struct(*TRACKED), F.col("earlier")
+    change_type = first_true({"new": earlier.isNull(), "changed": earlier != tracked}, "unchanged")
+    differences = [
+        F.coalesce(F.col(column) != earlier[column], F.lit(False)).alias(f"{short}_changed")
+        for column, short in _SHORT_NAMES.items()
+    ]
     return (
-        with_previous(observations, ["student_code"], ["is_line", *LOAD_ORDER], struct(TRACKED), "earlier")
+        with_previous(observations, ["student_code"], ["is_line", *LOAD_ORDER], tracked, "earlier")
         .where("is_line")
-        .select(
-            "line_id",
-            "student_code",
-            *named(
-                change_type=first_true("unchanged", new="earlier IS NULL", changed=f"earlier != {struct(TRACKED)}"),
-                **{flag: f"coalesce({column} != earlier.{column}, false)" for flag, column in flags.items()},
-            ),
-        )
+        .select("line_id", "student_code", change_type.alias("change_type"), *differences)
     )
 
 
@@ -76,52 +76,56 @@ def headcounts(students: DataFrame, years: Years = DEFAULT_YEARS) -> DataFrame:
     """
     month_count = 12 * (years.last - years.first + 1)
 
-    def next_census(day: str) -> str:
-        months = f"(year({day}) - {years.first}) * 12 + month({day}) - int(day({day}) = 1)"
-        return f"least(greatest({months}, 0), {month_count})"
+    def next_census(day: str) -> Column:
+        """The number of the first census on or after a day, counted from 0."""
+        months = (F.year(day) - years.first) * 12 + F.month(day) - (F.dayofmonth(day) == 1).cast("int")
+        return F.least(F.greatest(months, F.lit(0)), F.lit(month_count))
 
     return (
-        students.groupBy("city", *named(since=next_census("valid_from"), until=next_census("valid_to")))
-        .agg(*named(versions="count(*)", female="count_if(gender = 'F')", hours="sum(study_hours_per_week)"))
+        students.groupBy("city", next_census("valid_from").alias("since"), next_census("valid_to").alias("until"))
+        .agg(
+            F.count("*").alias("versions"),
+            F.count_if(F.col("gender") == "F").alias("female"),
+            F.sum("study_hours_per_week").alias("hours"),
+        )
         .where("since < until")
-        .withColumn("month", F.expr("explode(sequence(since, until - 1))"))
-        .groupBy(*named(census_date=f"add_months(make_date({years.first}, 1, 1), month)"), "city")
+        .withColumn("census", F.explode(F.sequence("since", F.col("until") - 1)))
+        .groupBy(F.add_months(F.lit(years.first_day), "census").alias("census_date"), "city")
         .agg(
-            *named(
-                student_count="sum(versions)",
-                female_count="sum(female)",
-                avg_study_hours=rounded_ratio("sum(hours)", "sum(versions)", 2),
-            )
+            F.sum("versions").alias("student_count"),
+            F.sum("female").alias("female_count"),
+            rounded_ratio(F.sum("hours"), F.sum("versions"), 2).alias("avg_study_hours"),
         )
     )
 
 
 def sightings(student_lines: DataFrame) -> DataFrame:
-    """The distinct pairs of `student_code` and `snapshot_date`, whatever else is wrong with the lines."""
+    """The `student_code` and `snapshot_date` of the lines that have both, whatever else is wrong with them."""
     fields = ("student_code", "snapshot_date")
-    return typed(student_lines, STUDENT_FEED, *fields).where("well_formed").select(*fields).distinct()
+    return well_formed_lines(student_lines, STUDENT_FEED, *fields).select(*fields)
 
 
 def turnover(student_lines: DataFrame) -> DataFrame:
     """Per snapshot date: how many students stayed, joined, returned and vanished since the one before."""
-    last_seen = f"lag(snapshot_date) {over(['student_code'], ['snapshot_date'])}"
-    # Those who stayed, if any did, are the ones whose last sighting is the most recent.
+    last_seen = F.lag("snapshot_date").over(Window.partitionBy("student_code").orderBy("snapshot_date"))
     snapshots = (
         sightings(student_lines)
-        .select("snapshot_date", *named(last_seen=last_seen))
+        .distinct()
+        .withColumn("last_seen", last_seen)
         .groupBy("snapshot_date", "last_seen")
         .count()
         .groupBy("snapshot_date")
         .agg(
-            *named(
-                listed="sum(count)", joined="sum(if(last_seen IS NULL, count, 0))", recent="max(struct(last_seen, count))"
-            )
+            F.sum("count").alias("listed"),
+            F.sum(F.when(F.isnull("last_seen"), F.col("count")).otherwise(0)).alias("joined"),
+            # Those who stayed, if any did, are the ones whose last sighting is the most recent.
+            F.max(F.struct("last_seen", "count")).alias("recent"),
         )
     )
-    # One row per calendar day at most, so this window needs no partitioning.
-    before = f"lag(struct(snapshot_date, listed)) {over([], ['snapshot_date'])}"
+    # There is one row per calendar day at most, so this window needs no partitioning.
+    before = F.lag(F.struct("snapshot_date", "listed")).over(Window.orderBy("snapshot_date"))
     return (
-        snapshots.withColumn("before", F.expr(before))
+        snapshots.withColumn("before", before)
         .withColumn("stayed", F.expr("if(recent.last_seen = before.snapshot_date, recent.count, 0)"))
         .selectExpr(
             "snapshot_date",

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from markbook.analytics.standard_reports import MIN_RANKED_EXAMS, TOP_STUDENT_COUNT
-from markbook.functions.dates import academic_year, key_to_date, start_year
-from markbook.functions.expressions import EARLIER_ROWS, first_true, named, over
-from markbook.functions.measures import MERGED_TOTALS, RESULTS, TOTALS, avg_grade, sample_variance
-from markbook.operators.ordered import top_per_key
-from markbook.operators.totals import student_totals, totals, with_student_code
+from markbook.functions.conditions import first_true
+from markbook.functions.dates import academic_year, key_to_date
+from markbook.functions.measures import TOTALS, avg_grade, headline_results, merged_totals, sample_variance
+from markbook.operators.ordered import earlier_rows, top_per_key
+from markbook.operators.totals import student_totals, totals, with_first_year, with_student_code
 from markbook.schemas import GENDERS
 from markbook.scratch import materialize
 
@@ -21,56 +21,52 @@ def top_students(
     """Each school's best students by their exams at that school, across all their versions."""
     candidates = (
         student_totals(facts, students, "school_sk")
-        .where(f"exam_count >= {MIN_RANKED_EXAMS}")
-        .select("school_sk", "student_code", "exam_count", *named(avg_grade=avg_grade()))
+        .where(F.col("exam_count") >= MIN_RANKED_EXAMS)
+        .withColumn("avg_grade", avg_grade())
     )
-    best = top_per_key(candidates, ["school_sk"], ["avg_grade DESC", "student_code"], places, "place")
+    best = top_per_key(candidates, ["school_sk"], [F.desc("avg_grade"), "student_code"], places, "place")
     return best.join(schools, "school_sk").select("school_code", "student_code", "place", "exam_count", "avg_grade")
 
 
 def regional_results(facts: DataFrame, students: DataFrame, schools: DataFrame) -> DataFrame:
     """Results and exact student counts per school, city and region, and in total."""
-    level = first_true(
-        "school", total="grouping(region) = 1", region="grouping(city) = 1", city="grouping(school_code) = 1"
-    )
+    rolled_up = {"total": "region", "region": "city", "city": "school_code"}
+    level = first_true({name: F.grouping(column) == 1 for name, column in rolled_up.items()}, "school")
     return (
         with_student_code(totals(facts, "student_sk", "school_sk"), students)
         .join(schools, "school_sk")
         .rollup("region", "city", "school_code")
-        .agg(*named(level=level, student_count="count(DISTINCT student_code)", **MERGED_TOTALS))
-        .select("level", "region", "city", "school_code", "exam_count", "student_count", *named(**RESULTS))
+        .agg(level.alias("level"), F.count_distinct("student_code").alias("student_count"), *merged_totals())
+        .select("level", "region", "city", "school_code", "exam_count", "student_count", *headline_results())
     )
 
 
 def regional_gender_gap(facts: DataFrame, students: DataFrame, courses: DataFrame, schools: DataFrame) -> DataFrame:
     """The difference between female and male mean grades, and its standard error, per region and subject."""
-    per_gender = {
-        f"{gender.lower()}_{total}": f"coalesce(sum({total}) FILTER (WHERE gender = '{gender}'), 0)"
+    totals_per_gender = [
+        F.sum(F.when(F.col("gender") == gender, F.col(total)).otherwise(0)).alias(f"{gender.lower()}_{total}")
         for gender in GENDERS
         for total in TOTALS
-    }
-    f_error, m_error = (
-        f"try_divide({sample_variance(f'{g}_tenths', f'{g}_squares', f'{g}_exam_count')}, {g}_exam_count)" for g in "fm"
+    ]
+    squared_error = F.try_divide(sample_variance("f_"), "f_exam_count") + F.try_divide(
+        sample_variance("m_"), "m_exam_count"
     )
-    f_avg, m_avg = (avg_grade(f"{g}_tenths", f"{g}_exam_count") for g in "fm")
     return (
-        totals(facts, "student_sk", "course_sk", "school_sk")
-        .join(courses, "course_sk")
+        totals(facts.join(courses, "course_sk"), "student_sk", "school_sk", "subject_area")
         .join(schools, "school_sk")
         .join(students.select("student_sk", "gender"), "student_sk")
         .groupBy("region", "subject_area")
-        .agg(*named(**per_gender))
-        .select(
+        .agg(*totals_per_gender)
+        .withColumns({"f_avg": avg_grade("f_"), "m_avg": avg_grade("m_"), "std_error": F.sqrt(squared_error)})
+        .selectExpr(
             "region",
             "subject_area",
-            *named(
-                f_count="f_exam_count",
-                m_count="m_exam_count",
-                f_avg=f_avg,
-                m_avg=m_avg,
-                gap=f"round({f_avg} - {m_avg}, 2)",
-                std_error=f"sqrt({f_error} + {m_error})",
-            ),
+            "f_exam_count AS f_count",
+            "m_exam_count AS m_count",
+            "f_avg",
+            "m_avg",
+            "round(f_avg - m_avg, 2) AS gap",
+            "std_error",
         )
     )
 
@@ -82,42 +78,44 @@ def year_over_year(facts: DataFrame, schools: DataFrame) -> DataFrame:
     and year, so no task sorts all schools of a region.
     """
     years = materialize(
-        totals(facts, "school_sk", first_year=start_year("exam_date_sk"))
+        totals(with_first_year(facts), "school_sk", "first_year")
         .join(schools, "school_sk")
-        .select("school_code", "first_year", "region", "exam_count", *named(avg_grade=avg_grade())),
+        .select("school_code", "first_year", "region", "exam_count", avg_grade().alias("avg_grade")),
         "school-years",
     )
-    better = f"sum(count) {over(['region', 'first_year'], ['avg_grade DESC'], EARLIER_ROWS)}"
-    grade_level = ["region", "first_year", "avg_grade"]
-    ranks = years.groupBy(*grade_level).count().select(*grade_level, *named(region_rank=f"int(coalesce({better}, 0) + 1)"))
+    level = ["region", "first_year", "avg_grade"]
+    better_schools = F.sum("count").over(earlier_rows(["region", "first_year"], [F.desc("avg_grade")]))
+    ranks = years.groupBy(*level).count().withColumn("region_rank", (F.zeroifnull(better_schools) + 1).cast("int"))
 
-    by_year = over(["school_code"], ["first_year"])
+    by_year = Window.partitionBy("school_code").orderBy("first_year")
 
-    def year_before(column: str) -> str:
-        return f"if(lag(first_year) {by_year} = first_year - 1, lag({column}) {by_year}, NULL)"
+    def year_before(column: str) -> Column:
+        return F.when(F.lag("first_year").over(by_year) == F.col("first_year") - 1, F.lag(column).over(by_year))
 
-    return years.join(ranks, grade_level).selectExpr(
+    return years.join(ranks, level).select(
         "school_code",
-        f"{academic_year('first_year')} AS academic_year",
+        academic_year(F.col("first_year")).alias("academic_year"),
         "region",
         "exam_count",
         "avg_grade",
         "region_rank",
-        f"round(avg_grade - {year_before('avg_grade')}, 2) AS grade_change",
-        f"{year_before('region_rank')} - region_rank AS places_gained",
+        F.round(F.col("avg_grade") - year_before("avg_grade"), 2).alias("grade_change"),
+        (year_before("region_rank") - F.col("region_rank")).alias("places_gained"),
     )
 
 
 def rolling_results(facts: DataFrame, schools: DataFrame, days: int = 30) -> DataFrame:
-    """For each day on which a school had exams, its results over that day and the ones before."""
-    window = over(["school_sk"], ["unix_date(exam_date)"], f"RANGE BETWEEN {days - 1} PRECEDING AND CURRENT ROW")
-    moving = {name: f"{merged} {window}" for name, merged in MERGED_TOTALS.items()}
+    """For each day on which a school had exams, its results over that day and the ones before.
+
+    The window moves over daily totals, so it sees one row per school and day at most.
+    """
+    window = Window.partitionBy("school_sk").orderBy(F.unix_date("exam_date")).rangeBetween(1 - days, 0)
     return (
         totals(facts, "school_sk", "exam_date_sk")
-        .withColumn("exam_date", F.expr(key_to_date("exam_date_sk")))
-        .select("school_sk", "exam_date", *named(day_exams="exam_count", **moving))
+        .withColumns({"exam_date": key_to_date("exam_date_sk"), "day_exams": F.col("exam_count")})
+        .withColumns({total: F.sum(total).over(window) for total in TOTALS})
         .join(schools, "school_sk")
-        .select("school_code", "exam_date", "day_exams", *named(window_exams="exam_count", **RESULTS))
+        .select("school_code", "exam_date", "day_exams", F.col("exam_count").alias("window_exams"), *headline_results())
     )
 
 
@@ -126,9 +124,8 @@ def remarking_sample(facts: DataFrame, schools: DataFrame, size: int = 25, salt:
 
     Anyone can repeat the draw, and it does not depend on row order or on other schools.
     """
-    ticket = F.sha2(F.concat(F.lit(salt), F.expr("string(grade_id)")), 256)
-    tickets = facts.select("grade_id", "school_sk", "exam_date_sk", "grade_value", ticket.alias("ticket"))
-    weights = facts.groupBy("school_sk").agg(*named(weight=f"count(*) / least(count(*), {size})"))
+    tickets = facts.withColumn("ticket", F.sha2(F.concat(F.lit(salt), F.col("grade_id").cast("string")), 256))
+    weights = facts.groupBy("school_sk").agg(F.greatest(F.count("*") / size, F.lit(1.0)).alias("weight"))
     return (
         top_per_key(tickets, ["school_sk"], ["ticket", "grade_id"], size, "draw_no")
         .join(weights, "school_sk")

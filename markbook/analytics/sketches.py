@@ -3,70 +3,74 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from markbook.functions.dates import SECONDS_PER_DAY, academic_year, key_to_date, start_year
-from markbook.functions.expressions import first_true, named
+from markbook.functions.conditions import first_true
+from markbook.functions.dates import SECONDS_PER_DAY, academic_year, key_to_date
 from markbook.operators.bloom import BloomTable
 from markbook.operators.frequent import frequent_values
+from markbook.operators.totals import with_first_year
 from markbook.schemas import GRADE_FEED
-from markbook.sources.feeds import typed
+from markbook.sources.feeds import well_formed_lines
 
 # 2 ** 14 HyperLogLog registers give a standard error of 0.8%.
 HLL_BITS = 14
 # Quantiles are off by at most one rank in this many.
 QUANTILE_ACCURACY = 2_000
+DELAY_QUANTILES = {"p50_delay": 0.5, "p90_delay": 0.9, "p99_delay": 0.99}
 DOMINANT_SHARE = 0.003
 
 
 def distinct_students(facts: DataFrame, students: DataFrame, courses: DataFrame, schools: DataFrame) -> DataFrame:
     """Estimated students with exams per academic year, region and subject area; totals merge the sketches."""
     # Codes are hashed because the sketch would skip an empty string.
-    people = students.selectExpr("student_sk", "xxhash64(student_code) AS person")
+    people = students.select("student_sk", F.xxhash64("student_code").alias("person"))
     groups = ["first_year", "region", "subject_area"]
-    level = first_true("subject", year="grouping(region) = 1", region="grouping(subject_area) = 1")
+    level = first_true({"year": F.grouping("region") == 1, "region": F.grouping("subject_area") == 1}, "subject")
     return (
-        facts.select("student_sk", "course_sk", "school_sk", *named(first_year=start_year("exam_date_sk")))
+        with_first_year(facts)
         .join(courses, "course_sk")
         .groupBy("student_sk", "school_sk", "first_year", "subject_area")
         .count()
         .join(schools, "school_sk")
         .join(people, "student_sk")
         .groupBy(*groups)
-        .agg(*named(exams="sum(count)", sketch=f"hll_sketch_agg(person, {HLL_BITS})"))
+        .agg(F.sum("count").alias("exams"), F.hll_sketch_agg("person", HLL_BITS).alias("sketch"))
         .groupingSets([groups, groups[:2], groups[:1]], *groups)
-        .agg(*named(level=level, exam_count="sum(exams)", student_estimate="hll_sketch_estimate(hll_union_agg(sketch))"))
-        .select("level", *named(academic_year=academic_year("first_year")), *groups[1:], "exam_count", "student_estimate")
+        .agg(
+            level.alias("level"),
+            F.sum("exams").alias("exam_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("student_estimate"),
+        )
+        .withColumn("academic_year", academic_year(F.col("first_year")))
+        .select("level", "academic_year", "region", "subject_area", "exam_count", "student_estimate")
     )
 
 
 def load_delays(facts: DataFrame, schools: DataFrame) -> DataFrame:
     """Per region: exact extremes and estimated quantiles of the seconds from an exam day's start to its load."""
-    delay = f"unix_seconds(loaded_at) - {SECONDS_PER_DAY}L * unix_date({key_to_date('exam_date_sk')})"
-    quantiles = f"approx_percentile(delay, array(0.5D, 0.9D, 0.99D), {QUANTILE_ACCURACY})"
+    exam_day_start = F.unix_date(key_to_date("exam_date_sk")).cast("bigint") * SECONDS_PER_DAY
+    quantiles = F.percentile_approx("delay", list(DELAY_QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        facts.select("school_sk", *named(delay=delay))
+        facts.withColumn("delay", F.unix_seconds("loaded_at") - exam_day_start)
         .join(schools, "school_sk")
         .groupBy("region")
         .agg(
-            *named(
-                exam_count="count(*)",
-                min_delay="min(delay)",
-                p50_delay=f"{quantiles}[0]",
-                p90_delay=f"{quantiles}[1]",
-                p99_delay=f"{quantiles}[2]",
-                max_delay="max(delay)",
-            )
+            F.count("*").alias("exam_count"),
+            F.min("delay").alias("min_delay"),
+            *(quantiles[index].alias(name) for index, name in enumerate(DELAY_QUANTILES)),
+            F.max("delay").alias("max_delay"),
         )
     )
 
 
 def dominant_codes(grade_lines: DataFrame, share: float = DOMINANT_SHARE) -> DataFrame:
-    """The student, course and school codes that are on more than `share` of the lines."""
+    """The student, course and school codes that are on more than about `share` of the lines."""
     frequent = frequent_values(grade_lines, ["student_code", "course_code", "school_code"], share)
     return frequent.toDF("field_name", "code", "line_estimate", "total_lines")
 
 
 def possibly_stored(grade_lines: DataFrame, facts: DataFrame) -> DataFrame:
     """Each line with an integer id, and `maybe_stored`: true for all stored ids and very few others."""
-    ids = typed(grade_lines, GRADE_FEED, "grade_id").where("well_formed").select("line_id", "grade_id")
+    ids = well_formed_lines(grade_lines, GRADE_FEED, "grade_id").select("line_id", "grade_id")
     return BloomTable.build(facts, "grade_id").screen(ids, "grade_id", "maybe_stored")

@@ -3,93 +3,100 @@
 They are Spark SQL, because the catalog stores views as text: the same statement runs over
 DataFrames here and over the warehouse's tables in a published view. Facts are summed per
 surrogate key before any dimension is joined, so the joins see one row per key, not per exam.
+As in `functions.measures`, all sums are integers and each measure is rounded once, half up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 
-from markbook.functions.dates import key_to_month, key_to_year
-from markbook.functions.measures import MERGED_TOTALS, RESULTS, TOTALS, avg_grade, stddev_grade
-from markbook.functions.students import FULL_NAME, study_bucket
-
 # A ranking lists this many students, of those with at least this many exams.
 TOP_STUDENT_COUNT = 20
 MIN_RANKED_EXAMS = 3
 
-
-def _select_list(expressions: Mapping[str, str]) -> str:
-    return ", ".join(f"{sql} AS {name}" for name, sql in expressions.items())
+_AVG_GRADE = "(20 * sum(tenths) + sum(exams)) DIV (2 * sum(exams)) / 100 AS avg_grade"
+_PASS_RATE = "(2000 * sum(passes) + sum(exams)) DIV (2 * sum(exams)) / 10 AS pass_rate_pct"
 
 
 def _totals_by(keys: str) -> str:
-    return f"(SELECT {keys}, {_select_list(TOTALS)} FROM {{fact_grades}} GROUP BY ALL)"
-
+    return f"""(
+    SELECT {keys}, count(*) AS exams, sum(grade) AS tenths, sum(grade * grade) AS squares,
+           count_if(is_passing) AS passes
+    FROM (SELECT *, bigint(rint(double(grade_value) * 10)) AS grade FROM {{fact_grades}})
+    GROUP BY {keys}
+)"""
 
-_MERGED = _select_list(MERGED_TOTALS)
-_RESULTS = _select_list(RESULTS)
 
 SCHOOL_RANKING = f"""
-WITH schools AS (
-    SELECT school_name, school_type, city, {_MERGED}
-    FROM {_totals_by("school_sk")} JOIN {{dim_school}} USING (school_sk)
-    GROUP BY ALL
-)
-SELECT school_name, school_type, city, exam_count, {_RESULTS}
-FROM schools
+SELECT school_name, school_type, city, sum(exams) AS exam_count, {_AVG_GRADE}, {_PASS_RATE}
+FROM {_totals_by("school_sk")}
+JOIN {{dim_school}} USING (school_sk)
+GROUP BY school_name, school_type, city
 ORDER BY avg_grade DESC, school_name, school_type, city
 """
 
+# The integer square root counts whole half-hundredths of a point, so a rounding tie is decided exactly.
 SUBJECT_SPREAD = f"""
 WITH subjects AS (
-    SELECT subject_area, {_MERGED}
-    FROM {_totals_by("course_sk")} JOIN {{dim_course}} USING (course_sk)
-    GROUP BY ALL
+    SELECT subject_area, sum(exams) AS exam_count, {_AVG_GRADE},
+           CAST(sum(exams) AS DECIMAL(19)) AS n, CAST(sum(tenths) AS DECIMAL(19)) AS total, sum(squares) AS squared
+    FROM {_totals_by("course_sk")}
+    JOIN {{dim_course}} USING (course_sk)
+    GROUP BY subject_area
 )
-SELECT subject_area, exam_count, {avg_grade()} AS avg_grade, {stddev_grade()} AS stddev_grade
+SELECT subject_area, exam_count, avg_grade,
+       (floor(sqrt(400 * (n * squared - total * total) DIV nullifzero(n * (n - 1)))) + 1) DIV 2 / 100 AS stddev_grade
 FROM subjects
 ORDER BY avg_grade DESC, subject_area
 """
 
 # This report and the next count only exams on a version that is still current.
 TOP_STUDENTS = f"""
-SELECT student_code, {FULL_NAME} AS full_name, gender, exam_count, {_RESULTS}
-FROM {_totals_by("student_sk")} JOIN {{dim_student}} USING (student_sk)
+WITH results AS (
+    SELECT student_sk, sum(exams) AS exam_count, {_AVG_GRADE}, {_PASS_RATE}
+    FROM {_totals_by("student_sk")}
+    GROUP BY student_sk
+)
+SELECT student_code, concat(first_name, ' ', last_name) AS full_name, gender, exam_count, avg_grade, pass_rate_pct
+FROM results
+JOIN {{dim_student}} USING (student_sk)
 WHERE is_current AND exam_count >= {MIN_RANKED_EXAMS}
 ORDER BY avg_grade DESC, student_code
 LIMIT {TOP_STUDENT_COUNT}
 """
 
 GENDER_GAP = f"""
-WITH pairs AS (
-    SELECT subject_area, gender, {_MERGED}
-    FROM {_totals_by("student_sk, course_sk")}
-    JOIN {{dim_student}} USING (student_sk)
-    JOIN {{dim_course}} USING (course_sk)
-    WHERE is_current
-    GROUP BY ALL
-)
-SELECT subject_area, gender, exam_count, {avg_grade()} AS avg_grade
-FROM pairs
+SELECT subject_area, gender, sum(exams) AS exam_count, {_AVG_GRADE}
+FROM {_totals_by("student_sk, course_sk")}
+JOIN {{dim_student}} USING (student_sk)
+JOIN {{dim_course}} USING (course_sk)
+WHERE is_current
+GROUP BY subject_area, gender
 ORDER BY subject_area, gender
 """
 
+# The most weekly study hours in each bucket; anything higher falls in the open bucket.
+STUDY_BUCKETS = {"0-2 h/wk": 2, "3-5 h/wk": 5, "6-10 h/wk": 10}
+OPEN_STUDY_BUCKET = "10+ h/wk"
+
+_BUCKETS = " ".join(f"WHEN study_hours_per_week <= {most} THEN '{label}'" for label, most in STUDY_BUCKETS.items())
+
 STUDY_HOURS = f"""
-WITH buckets AS (
-    SELECT {study_bucket("study_hours_per_week")} AS study_bucket, max(study_hours_per_week) AS most_hours, {_MERGED}
-    FROM {_totals_by("student_sk")} JOIN {{dim_student}} USING (student_sk)
-    GROUP BY ALL
-)
-SELECT study_bucket, exam_count, {_RESULTS}
-FROM buckets
-ORDER BY most_hours
+SELECT CASE {_BUCKETS} ELSE '{OPEN_STUDY_BUCKET}' END AS study_bucket,
+       sum(exams) AS exam_count, {_AVG_GRADE}, {_PASS_RATE}
+FROM {_totals_by("student_sk")}
+JOIN {{dim_student}} USING (student_sk)
+GROUP BY study_bucket
+ORDER BY max(study_hours_per_week)
 """
 
 MONTHLY_TREND = f"""
-SELECT year, month, date_format(make_date(2000, month, 1), 'MMMM') AS month_name, exam_count, {avg_grade()} AS avg_grade
-FROM {_totals_by(f"{key_to_year('exam_date_sk')} AS year, {key_to_month('exam_date_sk')} AS month")}
+SELECT year, month, date_format(make_date(2000, month, 1), 'MMMM') AS month_name, sum(exams) AS exam_count, {_AVG_GRADE}
+FROM (
+    SELECT *, smallint(exam_date_sk DIV 10000) AS year, smallint(exam_date_sk DIV 100 % 100) AS month
+    FROM {_totals_by("exam_date_sk")}
+)
+GROUP BY year, month
 ORDER BY year, month
 """
 
@@ -99,7 +106,7 @@ WITH spans AS (
     SELECT student_code, count(*) AS version_count, min(valid_from) AS first_seen,
            string(max(valid_to)) AS last_seen, any(is_current) AS has_current_row
     FROM {dim_student}
-    GROUP BY ALL
+    GROUP BY student_code
 )
 SELECT * FROM spans WHERE version_count > 1
 ORDER BY version_count DESC, student_code

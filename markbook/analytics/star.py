@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from markbook.functions.dates import academic_year, is_weekend, key_to_date, key_to_year, start_year
-from markbook.functions.expressions import named
-from markbook.functions.measures import RESULTS
-from markbook.functions.students import FULL_NAME
+from markbook.functions.dates import academic_year, is_weekend, key_to_date, key_to_year, key_to_year_month, start_year
+from markbook.functions.measures import grade_tenths, headline_results
+from markbook.functions.students import full_name
 from markbook.operators.totals import totals
 from markbook.schemas import DIM_DATE
 from markbook.sources.calendar import DEFAULT_YEARS, Years, calendar
@@ -15,21 +15,21 @@ from markbook.sources.calendar import DEFAULT_YEARS, Years, calendar
 
 def wide_facts(facts: DataFrame, students: DataFrame, courses: DataFrame, schools: DataFrame) -> DataFrame:
     """One row per fact with the attributes of its day, student version, course and school."""
-    exam_date = key_to_date("exam_date_sk")
-    # The student join is the one that may shuffle, so it comes while the rows are still narrow.
+    # The student join is the one most likely to shuffle, so it comes while the rows are still narrow.
     return (
         facts.join(students, "student_sk")
         .join(schools.drop("city"), "school_sk")
         .join(courses, "course_sk")
-        .selectExpr(
+        .withColumn("exam_date", key_to_date("exam_date_sk"))
+        .select(
             "grade_id",
-            f"{exam_date} AS exam_date",
-            f"{academic_year(start_year('exam_date_sk'))} AS academic_year",
-            f"{is_weekend(exam_date)} AS is_weekend",
+            "exam_date",
+            academic_year(start_year("exam_date_sk")).alias("academic_year"),
+            is_weekend("exam_date").alias("is_weekend"),
             "student_code",
-            f"{FULL_NAME} AS full_name",
+            full_name().alias("full_name"),
             "gender",
-            "city AS student_city",
+            F.col("city").alias("student_city"),
             "study_hours_per_week",
             "parent_education",
             "is_current",
@@ -51,11 +51,29 @@ def wide_facts(facts: DataFrame, students: DataFrame, courses: DataFrame, school
 
 def daily_results(facts: DataFrame) -> DataFrame:
     """Every day of the years that the facts span, with its calendar attributes and its results, if any."""
-    days = totals(facts, date_sk="exam_date_sk")
-    first, last = facts.selectExpr(key_to_year("min(exam_date_sk)"), key_to_year("max(exam_date_sk)")).first()
+    first, last = facts.select(key_to_year(F.min("exam_date_sk")), key_to_year(F.max("exam_date_sk"))).first()
     years = DEFAULT_YEARS if first is None else Years(first, last)
     return (
         calendar(facts.sparkSession, years)
-        .join(days, "date_sk", "left")
-        .select(*DIM_DATE, *named(exam_count="coalesce(exam_count, 0)", **RESULTS))
+        .join(totals(facts, F.col("exam_date_sk").alias("date_sk")), "date_sk", "left")
+        .select(*DIM_DATE, F.zeroifnull("exam_count").alias("exam_count"), *headline_results())
     )
+
+
+def control_totals(facts: DataFrame, students: DataFrame, schools: DataFrame) -> DataFrame:
+    """Counts and sums per school and month, by which two copies of a star can be reconciled.
+
+    They do not depend on the values of surrogate keys, and a doubled fact shows as a repeated id.
+    """
+    months = (
+        facts.join(students.select("student_sk", "is_current"), "student_sk")
+        .groupBy("school_sk", key_to_year_month("exam_date_sk").alias("exam_month"))
+        .agg(
+            F.count("*").alias("fact_count"),
+            F.count_distinct("grade_id").alias("distinct_grade_ids"),
+            (F.sum(grade_tenths()) / 10).alias("grade_sum"),
+            F.count_distinct("student_sk").alias("student_versions"),
+            F.count_if("is_current").alias("on_current_version"),
+        )
+    )
+    return schools.select("school_sk", "school_code").join(months, "school_sk").drop("school_sk")

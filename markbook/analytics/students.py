@@ -2,36 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from markbook.functions.dates import academic_year, date_key, key_to_date, start_year
-from markbook.functions.expressions import named, over, struct
 from markbook.functions.grades import PASS_MARK
-from markbook.functions.measures import MERGED_TOTALS, avg_grade, mean_grade, percentage
-from markbook.operators.intervals import NOT_EMPTY, as_of_join
+from markbook.functions.measures import avg_grade, mean_grade, merged_totals, percentage
+from markbook.operators.intervals import as_of_join, covers_any_day
 from markbook.operators.ordered import last_per_key
-from markbook.operators.runs import run_pieces
-from markbook.operators.totals import student_totals, totals, with_student_code
+from markbook.operators.runs import RUN, label_runs
+from markbook.operators.totals import student_totals, totals, with_first_year, with_student_code
 
 _AFTER_ALL_DATE_KEYS = 100_000_000
 
 
 def transcripts(facts: DataFrame, students: DataFrame, courses: DataFrame) -> DataFrame:
     """Per student and academic year: courses, credits, and the mean course mark weighted by credit hours."""
-    credits = courses.selectExpr("course_sk", "bigint(greatest(credit_hours, 0)) AS credits")
+    hours = F.greatest("credit_hours", F.lit(0))
+    passed = F.col("tenths") >= F.col("exam_count") * (PASS_MARK * 10)
     return (
-        student_totals(facts, students, "course_sk", first_year=start_year("exam_date_sk"))
-        .join(credits, "course_sk")
-        .groupBy("student_code", *named(academic_year=academic_year("first_year")))
+        student_totals(with_first_year(facts), students, "course_sk", "first_year")
+        .join(courses, "course_sk")
+        .groupBy("student_code", academic_year(F.col("first_year")).alias("academic_year"))
         .agg(
-            *named(
-                exam_count="sum(exam_count)",
-                course_count="count(*)",
-                credits_taken="sum(credits)",
-                credits_earned=f"sum(if(tenths >= {PASS_MARK * 10} * exam_count, credits, 0))",
-                weighted_grade=f"try_divide(sum(credits * {mean_grade()}), sum(credits))",
-            )
+            F.sum("exam_count").alias("exam_count"),
+            F.count("*").alias("course_count"),
+            F.sum(hours).alias("credits_taken"),
+            F.sum(F.when(passed, hours).otherwise(0)).alias("credits_earned"),
+            F.try_divide(F.sum(hours * mean_grade()), F.sum(hours)).alias("weighted_grade"),
         )
     )
 
@@ -39,96 +37,102 @@ def transcripts(facts: DataFrame, students: DataFrame, courses: DataFrame) -> Da
 def retakes(facts: DataFrame, students: DataFrame) -> DataFrame:
     """Each retake beside the latest attempt numbered one lower, in the same course and exam type.
 
-    An attempt is the latest of its kind until the next one is sat, so this is an as-of join. Keeping
+    An attempt is the latest of its series until the next one is sat, so this is an as-of join. Keeping
     one attempt per day bounds the work for a code that many candidates share.
     """
     exams = with_student_code(facts, students)
-    series = ["student_code", "course_sk", "exam_type", "follows"]
-    resits = exams.where("attempt_number > 1").withColumn("follows", F.expr("smallint(attempt_number - 1)"))
-    attempts = exams.selectExpr(
-        *series[:-1], "attempt_number AS follows", "exam_date_sk AS valid_from", "grade_id", "grade_value", "is_passing"
-    )
-    latest = last_per_key(attempts, [*series, "valid_from"], ["grade_id"]).withColumn(
-        "valid_to", F.expr(f"lead(valid_from, 1, {_AFTER_ALL_DATE_KEYS}) {over(series, ['valid_from'])}")
+    series = ["student_code", "course_sk", "exam_type", "earlier_attempt"]
+    resits = exams.where("attempt_number > 1").withColumn("earlier_attempt", F.col("attempt_number") - 1)
+    attempts = exams.withColumn("earlier_attempt", F.col("attempt_number").cast("int"))
+
+    by_day = Window.partitionBy(*series).orderBy("exam_date_sk")
+    latest = last_per_key(attempts, [*series, "exam_date_sk"], ["grade_id"]).withColumns(
+        {"valid_from": F.col("exam_date_sk"), "valid_to": F.lead("exam_date_sk", 1, _AFTER_ALL_DATE_KEYS).over(by_day)}
     )
-    previous = f"{struct(['grade_id', 'grade_value', 'is_passing', 'valid_from'])} AS previous"
-    return as_of_join(resits, latest, series, "exam_date_sk", [previous], "left").select(
+    attempt = F.struct("grade_id", "grade_value", "is_passing", "exam_date_sk").alias("previous")
+    previous = F.col("previous")
+    return as_of_join(resits, latest, series, F.col("exam_date_sk"), [attempt], "left").select(
         "grade_id",
         "student_code",
         "attempt_number",
         "grade_value",
-        *named(
-            previous_grade_id="previous.grade_id",
-            previous_grade="previous.grade_value",
-            days_between=f"datediff({key_to_date('exam_date_sk')}, {key_to_date('previous.valid_from')})",
-            gain="grade_value - previous.grade_value",
-            recovered="if(previous IS NULL, NULL, is_passing AND NOT previous.is_passing)",
-        ),
+        previous["grade_id"].alias("previous_grade_id"),
+        previous["grade_value"].alias("previous_grade"),
+        F.datediff(key_to_date("exam_date_sk"), key_to_date(previous["exam_date_sk"])).alias("days_between"),
+        (F.col("grade_value") - previous["grade_value"]).alias("gain"),
+        F.when(previous.isNotNull(), F.col("is_passing") & ~previous["is_passing"]).alias("recovered"),
     )
 
 
 def streaks_of_fails(facts: DataFrame, students: DataFrame, min_length: int = 3) -> DataFrame:
     """Each unbroken run of failed exams, in order of date and id, and whether it still lasts."""
-    exams = with_student_code(facts.select("student_sk", "exam_date_sk", "grade_id", "course_sk", "is_passing"), students)
+    exams = with_student_code(facts, students)
+    failed = ~F.col("is_passing")
     return (
-        run_pieces(exams, ["student_code"], ["exam_date_sk", "grade_id"], "NOT is_passing", ["course_sk"])
-        .groupBy("student_code", "run_scope", "run_start")
+        label_runs(exams, ["student_code"], ["exam_date_sk", "grade_id"], ends_run="is_passing", keep=["course_sk"])
+        .groupBy("student_code", *RUN)
         .agg(
-            *named(
-                first_grade_id="min(struct(exam_date_sk, first_id)).first_id",
-                first_date=key_to_date("min(exam_date_sk)"),
-                last_date=key_to_date("max(exam_date_sk)"),
-                exam_count="sum(row_count)",
-                course_count="bigint(array_size(collect_set(course_sk)))",
-                is_ongoing="any(reaches_end)",
-            )
+            F.min(F.struct("exam_date_sk", "first_id")).alias("first"),
+            F.max(F.when(failed, F.col("exam_date_sk"))).alias("last_day"),
+            F.sum(F.when(failed, F.col("row_count"))).alias("exam_count"),
+            # The set is no larger than the catalogue of courses.
+            F.array_size(F.collect_set(F.when(failed, F.col("course_sk")))).cast("bigint").alias("course_count"),
+            F.bool_and(failed).alias("is_ongoing"),
+        )
+        .where(F.col("exam_count") >= min_length)
+        .select(
+            "student_code",
+            F.col("first.first_id").alias("first_grade_id"),
+            key_to_date("first.exam_date_sk").alias("first_date"),
+            key_to_date("last_day").alias("last_date"),
+            "exam_count",
+            "course_count",
+            "is_ongoing",
         )
-        .where(f"exam_count >= {min_length}")
-        .drop("run_scope", "run_start")
     )
 
 
 def cohorts(facts: DataFrame, students: DataFrame) -> DataFrame:
     """Per year of entry and later academic year: how many of the cohort sat exams, and their mean grade."""
-    entries = students.groupBy("student_code").agg(*named(entry_year=start_year(date_key("min(valid_from)"))))
-    sizes = entries.groupBy("entry_year").agg(*named(cohort_size="count(*)"))
+    entries = students.groupBy("student_code").agg(start_year(date_key(F.min("valid_from"))).alias("entry_year"))
+    sizes = entries.groupBy("entry_year").agg(F.count("*").alias("cohort_size"))
     return (
-        student_totals(facts, students, first_year=start_year("exam_date_sk"))
+        student_totals(with_first_year(facts), students, "first_year")
         .join(entries, "student_code")
         .groupBy("entry_year", "first_year")
-        .agg(*named(active_students="count(*)", **MERGED_TOTALS))
+        .agg(F.count("*").alias("active_students"), *merged_totals())
         .join(sizes, "entry_year")
-        .selectExpr(
-            f"{academic_year('entry_year')} AS cohort",
-            f"{academic_year('first_year')} AS academic_year",
+        .select(
+            academic_year(F.col("entry_year")).alias("cohort"),
+            academic_year(F.col("first_year")).alias("academic_year"),
             "cohort_size",
             "active_students",
-            f"{percentage('active_students', 'cohort_size')} AS active_pct",
+            percentage(F.col("active_students"), F.col("cohort_size")).alias("active_pct"),
             "exam_count",
-            f"{avg_grade()} AS avg_grade",
+            avg_grade().alias("avg_grade"),
         )
     )
 
 
 def change_effects(facts: DataFrame, students: DataFrame) -> DataFrame:
-    """For each move or change in study hours: the results on the version before it and on the one after."""
-    version = struct(["city", "study_hours_per_week", "exam_count", "avg_grade"])
-    results = totals(facts, "student_sk").select("student_sk", "exam_count", *named(avg_grade=avg_grade()))
+    """For each move or change in study hours: the results on the version before it and on the one after.
+
+    Empty versions are left out, so the window sees one version per student and day at most.
+    """
+    version = F.struct("city", "study_hours_per_week", "exam_count", "avg_grade")
     return (
-        students.where(NOT_EMPTY)
-        .join(results, "student_sk", "left")
-        .withColumn("earlier", F.expr(f"lag({version}) {over(['student_code'], ['valid_from'])}"))
-        .select(
+        students.where(covers_any_day())
+        .join(totals(facts, "student_sk").withColumn("avg_grade", avg_grade()), "student_sk", "left")
+        .withColumn("earlier", F.lag(version).over(Window.partitionBy("student_code").orderBy("valid_from")))
+        .selectExpr(
             "student_code",
-            *named(
-                change_date="valid_from",
-                moved="city != earlier.city",
-                hours_change="int(study_hours_per_week) - earlier.study_hours_per_week",
-                exams_before="coalesce(earlier.exam_count, 0)",
-                exams_after="coalesce(exam_count, 0)",
-                avg_before="earlier.avg_grade",
-                avg_after="avg_grade",
-            ),
+            "valid_from AS change_date",
+            "city != earlier.city AS moved",
+            "int(study_hours_per_week) - earlier.study_hours_per_week AS hours_change",
+            "coalesce(earlier.exam_count, 0) AS exams_before",
+            "coalesce(exam_count, 0) AS exams_after",
+            "earlier.avg_grade AS avg_before",
+            "avg_grade AS avg_after",
         )
         .where("moved OR hours_change != 0")
     )

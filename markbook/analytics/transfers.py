@@ -6,30 +6,30 @@ of main school between two consecutive years.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from markbook.functions.dates import academic_year, start_year
-from markbook.functions.expressions import named, over
+from markbook.functions.dates import academic_year
 from markbook.functions.measures import percentage
 from markbook.operators.communities import communities
 from markbook.operators.page_rank import page_rank
-from markbook.operators.totals import student_totals
+from markbook.operators.totals import student_totals, with_first_year
 from markbook.scratch import materialize
 
 
 def transfer_flows(facts: DataFrame, students: DataFrame, schools: DataFrame) -> DataFrame:
     """Transfers per pair of schools and year of arrival, and their share of the students at the first."""
     paths = materialize(_yearly_paths(facts, students, schools), "yearly-paths")
-    enrolled = paths.groupBy("source", "first_year").agg(*named(enrolled="sum(student_count)"))
+    enrolled = paths.groupBy("source", "first_year").agg(F.sum("student_count").alias("enrolled"))
     return (
         paths.where("source != target")
         .join(enrolled, ["source", "first_year"])
-        .selectExpr(
-            "source.school_code AS from_school",
-            "target.school_code AS to_school",
-            f"{academic_year('first_year + 1')} AS academic_year",
+        .select(
+            F.col("source.school_code").alias("from_school"),
+            F.col("target.school_code").alias("to_school"),
+            academic_year(F.col("first_year") + 1).alias("academic_year"),
             "student_count",
-            f"{percentage('student_count', 'enrolled')} AS share_pct",
+            percentage(F.col("student_count"), F.col("enrolled")).alias("share_pct"),
         )
     )
 
@@ -39,14 +39,16 @@ def drawing_power(facts: DataFrame, students: DataFrame, schools: DataFrame) ->
     links = _transfer_links(facts, students, schools)
     nodes = schools.selectExpr("school_sk AS node", "school_code")
     traffic = (
-        links.selectExpr("stack(2, target, weight, 0L, source, 0L, weight) AS (node, arrived, departed)")
+        links.selectExpr("target AS node", "weight AS arrived", "0L AS departed")
+        .union(links.selectExpr("source", "0L", "weight"))
         .groupBy("node")
-        .agg(*named(arrived="sum(arrived)", departed="sum(departed)"))
+        .agg(F.sum("arrived").alias("transfers_in"), F.sum("departed").alias("transfers_out"))
     )
     return (
         nodes.join(page_rank(nodes, links), "node")
         .join(traffic, "node", "left")
-        .select("school_code", *named(transfers_in="coalesce(arrived, 0)", transfers_out="coalesce(departed, 0)"), "score")
+        .fillna(0, ["transfers_in", "transfers_out"])
+        .select("school_code", "transfers_in", "transfers_out", "score")
     )
 
 
@@ -68,29 +70,29 @@ def catchment_areas(facts: DataFrame, students: DataFrame, schools: DataFrame) -
         members.unionByName(flows, allowMissingColumns=True)
         .groupBy("community")
         .agg(
-            *named(
-                catchment="min(school_code)",
-                school_count="count(school_code)",
-                transfer_count="coalesce(sum(weight), 0)",
-                internal_transfers="coalesce(sum(contained), 0)",
-            )
+            F.min("school_code").alias("catchment"),
+            F.count("school_code").alias("school_count"),
+            F.zeroifnull(F.sum("weight")).alias("transfer_count"),
+            F.zeroifnull(F.sum("contained")).alias("internal_transfers"),
         )
-        .select("*", *named(internal_pct=percentage("internal_transfers", "transfer_count")))
+        .withColumn("internal_pct", percentage(F.col("internal_transfers"), F.col("transfer_count")))
     )
     return members.join(materialize(areas, "catchment-areas"), "community").drop("community", "node")
 
 
 def _yearly_paths(facts: DataFrame, students: DataFrame, schools: DataFrame) -> DataFrame:
     """Students per year, main school (`source`) and main school a year later (`target`, null if none)."""
-    by_year = over(["student_code"], ["first_year"])
+    main_school = F.min_by(F.struct("school_code", "school_sk"), F.struct(-F.col("exam_count"), "school_code"))
+    by_year = Window.partitionBy("student_code").orderBy("first_year")
+    stays_on = F.lead("first_year").over(by_year) == F.col("first_year") + 1
     return (
-        student_totals(facts, students, "school_sk", first_year=start_year("exam_date_sk"))
+        student_totals(with_first_year(facts), students, "school_sk", "first_year")
         .join(schools, "school_sk")
         .groupBy("student_code", "first_year")
-        .agg(*named(source="min_by(struct(school_code, school_sk), struct(-exam_count, school_code))"))
-        .select("*", *named(target=f"if(lead(first_year) {by_year} = first_year + 1, lead(source) {by_year}, NULL)"))
+        .agg(main_school.alias("source"))
+        .withColumn("target", F.when(stays_on, F.lead("source").over(by_year)))
         .groupBy("first_year", "source", "target")
-        .agg(*named(student_count="count(*)"))
+        .agg(F.count("*").alias("student_count"))
     )
 
 
@@ -100,6 +102,6 @@ def _transfer_links(facts: DataFrame, students: DataFrame, schools: DataFrame) -
         .selectExpr("source.school_sk AS source", "target.school_sk AS target", "student_count")
         .where("source != target")
         .groupBy("source", "target")
-        .agg(*named(weight="sum(student_count)"))
+        .agg(F.sum("student_count").alias("weight"))
     )
     return materialize(links, "transfer-links")

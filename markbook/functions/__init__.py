@@ -1,5 +1 @@
-"""Scalar building blocks.
-
-They return Spark SQL text rather than `Column` objects, so that one definition serves both the
-DataFrame jobs and the views stored in the catalog. All of them run inside the JVM.
-"""
+"""Column expressions: grades, dates, strict parsing and exact statistics. All of them run inside the JVM."""

@@ -1,4 +1,4 @@
-"""Fields of one CSV record.
+"""The fields of a CSV record.
 
 Commas separate fields. A field that starts with a double quote runs to its closing quote, and a
 doubled quote inside it stands for one; anywhere else a quote is plain text. Spark's CSV reader
@@ -7,29 +7,31 @@ repairs bad quoting silently and binds a whole folder by one header, so it canno
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from markbook.functions.parsing import matches
 
 # Possessive quantifiers keep matching linear, and off the stack, for fields of any length.
-QUOTED_TEXT = r'(?:[^"]++|"")*+'
-FIELD = rf'(?:"{QUOTED_TEXT}"|(?!")[^,]*+)'
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf'(?:{_QUOTED}|(?!")[^,]*+)'
+_FIELD_IN_FILE = rf"(?:{_QUOTED})?+[^,\r\n]*+"
 
 
-def split_fields(record: str) -> str:
+def split_fields(record: Column) -> Column:
     """The record's fields, still quoted; null if a quoted field is unclosed or followed by text."""
-    return (
-        f"""CASE WHEN NOT contains({record}, '"') THEN split({record}, ',') """
-        f"WHEN {matches(record, f'{FIELD}(?:,{FIELD})*+')} "
-        f"THEN regexp_extract_all(concat({record}, ','), r'({FIELD}),', 1) END"
-    )
+    plain_fields = F.split(record, ",")
+    quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
+    well_quoted = matches(record, f"{_FIELD}(?:,{_FIELD})*+")
+    return F.when(~record.contains('"'), plain_fields).when(well_quoted, quoted_fields)
 
 
-def unquote(field: str) -> str:
-    """The text that a well-formed field stands for."""
-    inside = f"substring({field}, 2, length({field}) - 2)"
-    return f"""if(startswith({field}, '"'), replace({inside}, '""', '"'), {field})"""
+def unquote(field: Column) -> Column:
+    """The text that a well-quoted field stands for."""
+    inside = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def split_records(content: str) -> str:
-    """The records of a whole file, where a quoted field may hold line breaks."""
-    field = rf'(?:"{QUOTED_TEXT}")?+[^,\r\n]*+'
-    return rf"regexp_extract_all({content}, r'({field}(?:,{field})*+)(?:\r\n|\r|\n|\z)', 1)"
+def split_records(content: Column) -> Column:
+    """The records of a whole file, in which a quoted field may hold line breaks."""
+    return F.regexp_extract_all(content, F.lit(rf"({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)(?:\r\n|\r|\n|\z)"))

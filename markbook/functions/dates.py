@@ -1,77 +1,86 @@
-"""Date keys, academic years and terms. Nothing here depends on the session's time zone."""
+"""Date keys, academic years and terms. Nothing here depends on the session's time zone.
+
+A date key is a day written as the integer yyyyMMdd. Its parts follow by arithmetic, so reports
+group by month or academic year without joining the calendar.
+"""
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
+from datetime import date
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # The end of a version that is still open.
-OPEN_END = "DATE '9999-12-31'"
+OPEN_END = date(9999, 12, 31)
+
+# The academic year begins in September, and its second term ends with March.
+FIRST_ACADEMIC_MONTH = 9
+LAST_WINTER_TERM_MONTH = 3
 
-ACADEMIC_YEAR_FIRST_MONTH = 9
 SECONDS_PER_DAY = 86_400
 
 
-def date_key(day: str) -> str:
-    """The day as the integer yyyyMMdd."""
-    return f"(year({day}) * 10000 + month({day}) * 100 + day({day}))"
+def date_key(day: Column | str) -> Column:
+    """The key of a day."""
+    return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
-def key_to_date(key: str) -> str:
-    """The day that a valid yyyyMMdd key names."""
-    return f"make_date({key_to_year(key)}, {key_to_month(key)}, {key} % 100)"
+def key_to_date(key: Column | str) -> Column:
+    """The day that a valid key names."""
+    return F.make_date(key_to_year(key), key_to_month(key), F.pmod(key, 100))
 
 
-def key_to_year(key: str) -> str:
-    """The calendar year of a date key."""
-    return f"smallint({key} DIV 10000)"
+def key_to_year(key: Column | str) -> Column:
+    """The calendar year of a key."""
+    return _quotient(key, 10_000).cast("smallint")
 
 
-def key_to_month(key: str) -> str:
-    """The month of a date key, 1 to 12."""
-    return f"smallint({key} DIV 100 % 100)"
+def key_to_month(key: Column | str) -> Column:
+    """The month of a key, 1 to 12."""
+    return (_quotient(key, 100) % 100).cast("smallint")
 
 
-def key_to_year_month(key: str) -> str:
-    """The integer yyyyMM of a date key."""
-    return f"int({key} DIV 100)"
+def key_to_year_month(key: Column | str) -> Column:
+    """The integer yyyyMM of a key."""
+    return _quotient(key, 100).cast("int")
 
 
-def start_year(key: str) -> str:
-    """The calendar year in which the academic year of a date key began."""
-    return f"int(({key} - {ACADEMIC_YEAR_FIRST_MONTH * 100}) DIV 10000)"
+def start_year(key: Column | str) -> Column:
+    """The calendar year in which the academic year of a key began."""
+    return _quotient(key_to_year_month(key) - FIRST_ACADEMIC_MONTH, 100).cast("int")
 
 
-def academic_year(first_year: str) -> str:
+def academic_year(first_year: Column) -> Column:
     """The label of the academic year that begins in `first_year`, such as 2024-2025."""
-    return f"concat(string({first_year}), '-', string({first_year} + 1))"
+    return F.concat(first_year.cast("string"), F.lit("-"), (first_year + 1).cast("string"))
 
 
-def term(key: str) -> str:
+def term(key: Column | str) -> Column:
     """1 for September to December, 2 for January to March, 3 for April to August."""
     month = key_to_month(key)
-    return f"CASE WHEN {month} >= {ACADEMIC_YEAR_FIRST_MONTH} THEN 1 WHEN {month} <= 3 THEN 2 ELSE 3 END"
+    return F.when(month >= FIRST_ACADEMIC_MONTH, 1).when(month <= LAST_WINTER_TERM_MONTH, 2).otherwise(3)
+
 
+def iso_weekday(day: Column | str) -> Column:
+    """1 for Monday to 7 for Sunday."""
+    return F.weekday(day) + 1
 
-def is_weekend(day: str) -> str:
+
+def is_weekend(day: Column | str) -> Column:
     """Whether the day is a Saturday or a Sunday."""
-    return f"(weekday({day}) >= 5)"
+    return iso_weekday(day) >= 6
 
 
-def monday_week(day: str) -> str:
+def monday_week(day: Column | str) -> Column:
     """The number of Mondays in the year up to the day, 0 to 53. This is not the ISO week."""
-    return f"((dayofyear({day}) + 6 - weekday({day})) DIV 7)"
+    return _quotient(F.dayofyear(day) + 6 - F.weekday(day), 7)
 
 
-def utc_date(instant: str) -> str:
+def utc_date(instant: Column | str) -> Column:
     """The UTC day of a timestamp."""
-    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / {SECONDS_PER_DAY})))"
-
-
-def epoch_micros(moment: datetime) -> int:
-    """Microseconds since 1970 of a time-zone-aware moment."""
-    return (moment - datetime(1970, 1, 1, tzinfo=UTC)) // timedelta(microseconds=1)
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
-def timestamp_literal(moment: datetime) -> str:
-    """A time-zone-aware moment as a constant."""
-    return f"timestamp_micros({epoch_micros(moment)})"
+def _quotient(number: Column | str, divisor: int) -> Column:
+    return F.call_function("div", number, F.lit(divisor))

@@ -6,7 +6,11 @@ So 9.96 is stored as 10.0, yet it is an F and does not pass.
 
 from __future__ import annotations
 
-from markbook.functions.expressions import first_true
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from markbook.functions.conditions import first_true
+from markbook.schemas import FACT_GRADES
 
 # The scale, the pass mark, and the lowest grade that earns each letter.
 LOWEST_GRADE = 0
@@ -18,28 +22,26 @@ FAILING_LETTER = "F"
 LETTERS = (*LETTER_FLOORS, FAILING_LETTER)
 
 
-def letter(raw_grade: str) -> str:
+def letter(raw_grade: Column) -> Column:
     """The letter for an unrounded grade."""
-    return first_true(FAILING_LETTER, **{name: f"{raw_grade} >= {floor}" for name, floor in LETTER_FLOORS.items()})
+    return first_true({name: raw_grade >= floor for name, floor in LETTER_FLOORS.items()}, FAILING_LETTER)
 
 
-def passes(raw_grade: str) -> str:
+def passes(raw_grade: Column) -> Column:
     """Whether an unrounded grade passes."""
-    return f"({raw_grade} >= {PASS_MARK})"
+    return raw_grade >= PASS_MARK
 
 
-def stored_grade(text: str, raw_grade: str) -> str:
+def stored_grade(text: Column, raw_grade: Column) -> Column:
     """The written grade rounded to one decimal, halves away from zero; null from 1000 on.
 
     Rounding reads the digits, because 12.35 has no exact double. The parsed `raw_grade` keeps
     extreme exponents such as 1e-999999999 away from the decimal cast.
     """
-    return (
-        f"CASE WHEN abs({raw_grade}) < 0.01D THEN CAST(0 AS DECIMAL(4, 1)) "
-        f"WHEN abs({raw_grade}) < 1000 THEN try_cast({text} AS DECIMAL(4, 1)) END"
-    )
+    magnitude = F.abs(raw_grade)
+    return F.when(magnitude < 0.01, "0").when(magnitude < 1000, text).try_cast(FACT_GRADES["grade_value"])
 
 
-def on_scale(grade: str) -> str:
+def on_scale(grade: Column) -> Column:
     """Whether a stored grade lies on the scale; null for null."""
-    return f"({grade} >= {LOWEST_GRADE} AND {grade} <= {HIGHEST_GRADE})"
+    return grade.between(LOWEST_GRADE, HIGHEST_GRADE)

@@ -1,73 +1,81 @@
 """Exact statistics from additive totals.
 
-Every result measure derives from four integers per group: the number of exams, the sum of their
-grades in tenths, the sum of the squared tenths, and the number of passes. Totals can be merged
-in any order without error, and each measure is rounded exactly once. `round(avg(...))` would
-round twice, since Spark's decimal average is itself rounded, and turn 96 of 101 into 95.1%.
+Every measure derives from four integers per group: `exam_count`, the sum of the grades in
+`tenths`, the sum of their `squares`, and the number of `passes`. Totals can be merged in any
+order without error, and each measure is rounded exactly once. `round(avg(...))` would round
+twice, since Spark's decimal average is itself rounded, and turn 96 of 101 into 95.1%.
+
+Where a row holds several sets of totals, `prefix` picks one, such as `f_` for `f_tenths`.
 """
 
 from __future__ import annotations
 
-TENTHS = "bigint(grade_value * 10)"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-# The totals of a group of facts.
-TOTALS = {
-    "exam_count": "count(*)",
-    "tenths": f"sum({TENTHS})",
-    "squares": f"sum({TENTHS} * {TENTHS})",
-    "passes": "count_if(is_passing)",
-}
-# The totals of a group of rows that hold totals.
-MERGED_TOTALS = {name: f"sum({name})" for name in TOTALS}
+TOTALS = ("exam_count", "tenths", "squares", "passes")
 
 
-def rounded_ratio(numerator: str, denominator: str, places: int) -> str:
-    """An integer over a count, rounded with halves away from zero; null if the count is 0."""
-    scale = 10**places
-    half = f"if({numerator} < 0, -1, 1) * ({denominator})"
-    return f"(double((({numerator}) * {2 * scale}L + {half}) DIV nullif(2L * ({denominator}), 0)) / {scale})"
+def grade_tenths() -> Column:
+    """A fact's `grade_value` as a whole number of tenths."""
+    return F.rint(F.col("grade_value").cast("double") * 10).cast("bigint")
 
 
-def mean_grade(tenths: str = "tenths", count: str = "exam_count") -> str:
-    """The unrounded mean grade."""
-    return f"try_divide({tenths}, 10 * ({count}))"
+def fact_totals() -> list[Column]:
+    """The aggregates that reduce a group of facts to its totals."""
+    tenths = grade_tenths()
+    return [
+        F.count("*").alias("exam_count"),
+        F.sum(tenths).alias("tenths"),
+        F.sum(tenths * tenths).alias("squares"),
+        F.count_if("is_passing").alias("passes"),
+    ]
 
 
-def avg_grade(tenths: str = "tenths", count: str = "exam_count") -> str:
-    """The mean grade to two decimals."""
-    return rounded_ratio(tenths, f"10 * ({count})", 2)
+def merged_totals() -> list[Column]:
+    """The aggregates that add up the totals of several groups."""
+    return [F.sum(total).alias(total) for total in TOTALS]
+
+
+def rounded_ratio(numerator: Column, count: Column, places: int) -> Column:
+    """An integer over a count, rounded with halves away from zero; null if the count is 0."""
+    scale = 10**places
+    half = F.when(numerator < 0, -count).otherwise(count)
+    return F.call_function("div", numerator * (2 * scale) + half, F.nullifzero(count * 2)) / scale
 
 
-def percentage(part: str, whole: str) -> str:
+def percentage(part: Column, whole: Column) -> Column:
     """A share in percent, to one decimal."""
-    return rounded_ratio(f"100 * ({part})", whole, 1)
+    return rounded_ratio(part * 100, whole, 1)
 
 
-def cross_difference(a: str, b: str, c: str, d: str) -> str:
-    """a * b - c * d for integers, exact although the products outgrow 64 bits."""
-    a, b, c, d = (f"CAST({factor} AS DECIMAL(19, 0))" for factor in (a, b, c, d))
-    return f"({a} * {b} - {c} * {d})"
+def mean_grade(prefix: str = "") -> Column:
+    """The unrounded mean grade; null without exams."""
+    return F.try_divide(f"{prefix}tenths", F.col(f"{prefix}exam_count") * 10)
 
 
-def scatter(tenths: str = "tenths", squares: str = "squares", count: str = "exam_count") -> str:
-    """The count times the summed squared deviations, in tenths; exactly 0 if all grades are equal."""
-    return cross_difference(count, squares, tenths, tenths)
+def avg_grade(prefix: str = "") -> Column:
+    """The mean grade to two decimals; null without exams."""
+    return rounded_ratio(F.col(f"{prefix}tenths"), F.col(f"{prefix}exam_count") * 10, 2)
 
 
-def sample_variance(tenths: str = "tenths", squares: str = "squares", count: str = "exam_count") -> str:
-    """The unrounded sample variance of the grades; null for fewer than two."""
-    return f"try_divide(double({scatter(tenths, squares, count)}), 100D * ({count}) * ({count} - 1))"
+def headline_results() -> list[Column]:
+    """The columns `avg_grade` and `pass_rate_pct`."""
+    return [avg_grade().alias("avg_grade"), percentage(F.col("passes"), F.col("exam_count")).alias("pass_rate_pct")]
 
 
-def stddev_grade(tenths: str = "tenths", squares: str = "squares", count: str = "exam_count") -> str:
-    """The sample standard deviation to two decimals; null for a single grade.
+def wide_product(a: str, b: str) -> Column:
+    """The product of two bigint columns as a decimal, which stays exact beyond 64 bits."""
+    return F.col(a).cast("decimal(19,0)") * F.col(b).cast("decimal(19,0)")
 
-    The integer square root counts whole half-hundredths, so a tie is decided exactly.
-    """
-    pairs = f"nullif(CAST({count} AS DECIMAL(19, 0)) * ({count} - 1), 0)"
-    halves = f"floor(sqrt({scatter(tenths, squares, count)} * 400 DIV {pairs}))"
-    return f"(double(({halves} + 1) DIV 2) / 100)"
+
+def scatter(prefix: str = "") -> Column:
+    """The count times the summed squared deviations, in tenths; exactly 0 if all grades are equal."""
+    count, tenths, squares = f"{prefix}exam_count", f"{prefix}tenths", f"{prefix}squares"
+    return (wide_product(count, squares) - wide_product(tenths, tenths)).cast("double")
 
 
-# The two headline measures, from a row of totals.
-RESULTS = {"avg_grade": avg_grade(), "pass_rate_pct": percentage("passes", "exam_count")}
+def sample_variance(prefix: str = "") -> Column:
+    """The unrounded sample variance of the grades; null for fewer than two."""
+    count = F.col(f"{prefix}exam_count")
+    return F.try_divide(scatter(prefix), count * 100.0 * (count - 1))

@@ -1,11 +1,16 @@
-"""Strict parsing of feed text.
+"""Strict formats for feed text.
 
 Spark's casts alone are too lenient: they take `2026-1` for a date and `NaN` or `12d` for a
-number. So the text must match a pattern first, and the cast only checks the range.
+number. So the text must match a pattern first, and the cast only has to check the range.
 """
 
 from __future__ import annotations
 
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # The formats of typed fields. Integers and numbers may have spaces around them; dates may not.
 INTEGER_FORMAT = r" *[+-]?[0-9]+ *"
 NUMBER_FORMAT = r" *[+-]?(?:[0-9]++[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)? *"
@@ -14,17 +19,15 @@ DATE_FORMAT = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _FORMATS = {"smallint": INTEGER_FORMAT, "bigint": INTEGER_FORMAT, "double": NUMBER_FORMAT, "date": DATE_FORMAT}
 
 
-def matches(text: str, pattern: str) -> str:
-    """True if the whole text matches. Unlike `$`, `\\z` does not pass over a final line break."""
-    return rf"({text} RLIKE r'\A(?:{pattern})\z')"
+def matches(text: Column, pattern: str) -> Column:
+    """Whether the whole text matches, a final line break included."""
+    return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def parse(text: str, kind: str) -> str:
-    """The text as a value of the SQL type `kind`, or null if it is not in that type's format."""
+def is_valid(text: Column, kind: str) -> Column:
+    """Whether the text is present and spells a value of the SQL type `kind`. Never null."""
     if kind == "string":
-        return text
-    value = f"try_cast({text} AS {kind})"
-    valid = matches(text, _FORMATS[kind])
-    if kind == "double":
-        valid += f" AND abs({value}) < double('inf')"
-    return f"CASE WHEN {valid} THEN {value} END"
+        return text.isNotNull()
+    value = text.try_cast(kind)
+    fits = F.abs(value) < math.inf if kind == "double" else value.isNotNull()
+    return text.isNotNull() & matches(text, _FORMATS[kind]) & fits

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-# The most weekly study hours in each bucket; anything higher falls in the open bucket.
-STUDY_BUCKETS = {"0-2 h/wk": 2, "3-5 h/wk": 5, "6-10 h/wk": 10}
-OPEN_STUDY_BUCKET = "10+ h/wk"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-FULL_NAME = "concat(first_name, ' ', last_name)"
 
+def full_name() -> Column:
+    """First and last name as they are stored, with one space between."""
+    return F.concat("first_name", F.lit(" "), "last_name")
 
-def study_bucket(hours: str) -> str:
-    """The label of the bucket that holds the given weekly hours."""
-    branches = " ".join(f"WHEN {hours} <= {most} THEN '{label}'" for label, most in STUDY_BUCKETS.items())
-    return f"CASE {branches} ELSE '{OPEN_STUDY_BUCKET}' END"
+
+def comparable_name() -> Column:
+    """The full name with both parts trimmed and in lower case. Accents stay."""
+    return F.concat(F.lower(F.trim("first_name")), F.lit(" "), F.lower(F.trim("last_name")))

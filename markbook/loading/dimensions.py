@@ -2,37 +2,35 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from markbook.functions.expressions import one_of
-from markbook.loading.verdicts import Outcome, accepted_lines, screen_files
+from markbook.loading.verdicts import Outcome, screen_files
 from markbook.operators.type1 import upsert
 from markbook.operators.type2 import Versioning, apply_snapshots
-from markbook.schemas import COURSE_FEED, GENDERS, LOAD_ORDER, SCHOOL_FEED, SCHOOL_TYPES, STUDENT_FEED, TRACKED
+from markbook.quality.rules import is_legal
+from markbook.schemas import COURSE_FEED, LOAD_ORDER, SCHOOL_FEED, STUDENT_FEED, TRACKED
 from markbook.sources.feeds import Delivery, typed
 
-STUDENT_VERSIONING = Versioning("student_code", "student_sk", TRACKED, may_open=one_of("gender", GENDERS))
-
 
-def screen_schools(delivery: Delivery, now: str) -> Outcome:
-    """The lines of the accepted school files, stamped `now`."""
-    lines = typed(delivery.lines, SCHOOL_FEED).withColumn("updated_at", F.expr(now))
-    verdicts = screen_files(lines, delivery, legal=one_of("school_type", SCHOOL_TYPES))
-    return Outcome(accepted_lines(lines, verdicts), verdicts)
+def screen_schools(delivery: Delivery, now: datetime) -> Outcome:
+    """The lines of the accepted school files, with `now` as their `updated_at`."""
+    lines = typed(delivery.lines, SCHOOL_FEED).withColumn("updated_at", F.lit(now))
+    return screen_files(lines, delivery, is_legal("school_type"))
 
 
-def merge_schools(stored: DataFrame, delivery: Delivery, now: str = "current_timestamp()") -> Outcome:
+def merge_schools(stored: DataFrame, delivery: Delivery, now: datetime) -> Outcome:
     """`dim_school` after the delivery, with each row's `load_action`. Touched rows are stamped `now`."""
     lines, verdicts = screen_schools(delivery, now)
     return Outcome(upsert(stored, lines, "school_code", "school_sk", LOAD_ORDER), verdicts)
 
 
-def merge_courses(stored: DataFrame, delivery: Delivery, now: str = "current_timestamp()") -> Outcome:
+def merge_courses(stored: DataFrame, delivery: Delivery, now: datetime) -> Outcome:
     """`dim_course` after the delivery, with each row's `load_action`. Touched rows are stamped `now`."""
-    lines = typed(delivery.lines, COURSE_FEED).withColumn("updated_at", F.expr(now))
-    verdicts = screen_files(lines, delivery)
-    return Outcome(upsert(stored, accepted_lines(lines, verdicts), "course_code", "course_sk", LOAD_ORDER), verdicts)
+    lines, verdicts = screen_files(typed(delivery.lines, COURSE_FEED).withColumn("updated_at", F.lit(now)), delivery)
+    return Outcome(upsert(stored, lines, "course_code", "course_sk", LOAD_ORDER), verdicts)
 
 
 def merge_students(stored: DataFrame, delivery: Delivery) -> Outcome:
@@ -41,6 +39,9 @@ def merge_students(stored: DataFrame, delivery: Delivery) -> Outcome:
     Names, gender and birth date never open a version, but a new version takes them from its line.
     A student who is missing from a snapshot stays current.
     """
-    lines = typed(delivery.lines, STUDENT_FEED)
+    lines, screened = screen_files(typed(delivery.lines, STUDENT_FEED), delivery)
     snapshots = lines.select(*LOAD_ORDER, *STUDENT_FEED.fields).withColumnRenamed("snapshot_date", "valid_from")
-    return Outcome(*apply_snapshots(stored, snapshots, screen_files(lines, delivery), STUDENT_VERSIONING))
+    versioning = Versioning("student_code", "student_sk", TRACKED, may_open=is_legal("gender"))
+    history, refused = apply_snapshots(stored, snapshots, versioning)
+    verdicts = screened.join(refused, "file_id", "left").withColumn("rejection", F.coalesce("rejection", "fault"))
+    return Outcome(history, verdicts)

@@ -1,4 +1,4 @@
-"""The whole load in one call: calendar, schools, courses, students, then grades.
+"""The whole load in one call: calendar, schools, courses and students, then grades.
 
 The dimensions do not depend on each other, so they load side by side. Each step's rows are
 committed together with a note that it is done. Running the same load again, after a crash or a
@@ -7,15 +7,17 @@ deliberate stop, therefore continues where it ended and repeats nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cache, partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from markbook.loading.loaders import LOADERS, StepReport, load_calendar, load_grades
-from markbook.operators.slices import even_slices
-from markbook.schemas import COURSE_FEED, GRADE_FEED, SCHOOL_FEED, STAR, STUDENT_FEED, Feed
+from markbook.operators.slices import even_cuts, in_slice
+from markbook.schemas import DIMENSION_FEEDS, GRADE_FEED, STAR, Feed
+from markbook.scratch import temporary_scratch
 from markbook.session import concurrently
 from markbook.sources.calendar import DEFAULT_YEARS, Years
 from markbook.sources.deliveries import find_feeds, fingerprint, read_delivery
@@ -49,66 +51,78 @@ class LoadOptions:
     should_stop: Callable[[StepReport], bool] | None = None
 
 
-def load_all(spark: SparkSession, source: str, location: str, options: LoadOptions = LoadOptions()) -> list[StepReport]:
-    """Load the feeds found in the folder `source`, Parquet or CSV, into the warehouse at `location`."""
-    return _Run(Warehouse(spark, location), find_feeds(spark, source), options).finish()
+DEFAULT_OPTIONS = LoadOptions()
+
+
+def load_all(
+    spark: SparkSession, source: str, location: str, options: LoadOptions = DEFAULT_OPTIONS
+) -> list[StepReport]:
+    """Load the feeds found in the folder `source`, Parquet or CSV, into the warehouse at `location`.
+
+    Returns a report per table, which covers the whole load even if it took several attempts.
+    """
+    return _Attempt(Warehouse(spark, location), find_feeds(spark, source), options).run()
 
 
 def bootstrap(
-    spark: SparkSession, source: str, location: str, options: LoadOptions = LoadOptions()
+    spark: SparkSession, source: str, location: str, options: LoadOptions = DEFAULT_OPTIONS
 ) -> list[StepReport]:
     """Like `load_all`, but from empty tables, whatever the warehouse held."""
     warehouse = Warehouse(spark, location)
-    run = _Run(warehouse, find_feeds(spark, source), options)
+    # The feeds are found first, so that a mistyped source does not empty the warehouse.
+    attempt = _Attempt(warehouse, find_feeds(spark, source), options)
     warehouse.reset()
-    return run.finish()
+    return attempt.run()
 
 
-class _Run:
+class _Attempt:
     """One attempt at a load."""
 
-    def __init__(self, warehouse: Warehouse, paths: dict[str, str], options: LoadOptions) -> None:
+    def __init__(self, warehouse: Warehouse, paths: Mapping[str, str], options: LoadOptions) -> None:
         self._warehouse = warehouse
         self._paths = paths
         self._options = options
         self._mark = f"load {options.load_id or fingerprint(warehouse.spark, list(paths.values()))}"
 
-    def finish(self) -> list[StepReport]:
+    def run(self) -> list[StepReport]:
         with self._warehouse.update() as update:
             for name, columns in STAR.items():
                 update.create(name, columns)
-        dimension_steps: dict[str, Step] = {"calendar": partial(load_calendar, years=self._options.years)}
-        for feed in (SCHOOL_FEED, COURSE_FEED, STUDENT_FEED):
-            if feed.label in self._paths:
-                dimension_steps[feed.label] = partial(self._load_dimension, feed)
-        reports = self._commit_once(dimension_steps)
-        if GRADE_FEED.label in self._paths:
-            reports.append(self._load_grades())
+        with temporary_scratch(self._warehouse.spark):
+            reports = self._load_dimensions()
+            if GRADE_FEED.label in self._paths:
+                reports.append(self._load_grades())
         return reports
 
-    def _load_dimension(self, feed: Feed, update: Update) -> StepReport:
-        return LOADERS[feed.label](update, self._delivery(feed))
+    def _load_dimensions(self) -> list[StepReport]:
+        def load(feed: Feed, update: Update) -> StepReport:
+            return LOADERS[feed.label](update, self._delivery(feed))
+
+        steps = {feed.label: partial(load, feed) for feed in DIMENSION_FEEDS if feed.label in self._paths}
+        return self._commit_once({"calendar": partial(load_calendar, years=self._options.years), **steps})
 
     def _load_grades(self) -> StepReport:
+        """Load the files in ranges of `file_id`. The cuts are stored, so a restart makes the same batches."""
         delivery = cache(partial(self._delivery, GRADE_FEED))
         with self._warehouse.update() as update:
             progress = update.marks[self._mark]
-            if "grade batches" not in progress:
-                progress["grade batches"] = even_slices(delivery().lines, "file_id", self._options.grade_batches)
+            if "grade cuts" not in progress:
+                progress["grade cuts"] = even_cuts(delivery().lines, F.col("file_id"), self._options.grade_batches)
+        cuts = progress["grade cuts"]
 
-        def load_batch(files: str, update: Update) -> StepReport:
-            return load_grades(update, delivery().only_files(files))
+        def load(batch: int, update: Update) -> StepReport:
+            return load_grades(update, delivery().only_files(in_slice(F.col("file_id"), cuts, batch)))
 
         reports = []
-        for files in progress["grade batches"]:
-            reports += self._commit_once({f"grades where {files}": partial(load_batch, files)})
+        for batch in range(len(cuts) + 1):
+            reports += self._commit_once({f"grade batch {batch}": partial(load, batch)})
         steps, *counts = zip(*reports, strict=True)
         return StepReport(steps[0], *map(sum, counts))
 
     def _delivery(self, feed: Feed) -> Delivery:
         return read_delivery(self._warehouse.spark, self._paths[feed.label], feed, self._options.multiline)
 
-    def _commit_once(self, steps: dict[str, Step]) -> list[StepReport]:
+    def _commit_once(self, steps: Mapping[str, Step]) -> list[StepReport]:
         """Run side by side the steps that storage does not list as done, and return the reports of all."""
         with self._warehouse.update() as update:
             progress = update.marks.setdefault(self._mark, {})

@@ -7,78 +7,54 @@ on a line that resolves, while a malformed line always does.
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from markbook.functions.expressions import all_present, named, one_of, struct
-from markbook.functions.grades import on_scale
+from markbook.functions.conditions import all_present
+from markbook.loading.lookups import FOREIGN_KEYS, NATURAL_KEYS, Dimensions
 from markbook.loading.verdicts import Outcome, accepted_lines, judge_files
-from markbook.operators.intervals import as_of_join
 from markbook.operators.keys import absent_rows
-from markbook.schemas import EXAM_TYPES, FACT_GRADES, GRADE_FEED, LOAD_ORDER
-from markbook.sources.feeds import Delivery, typed, typed_grades, vetted_grades
-
-NATURAL_KEYS = ("student_code", "course_code", "school_code", "exam_date")
-RESOLVED = all_present(("student_sk", "course_sk", "school_sk", "exam_date_sk"))
-LEGAL = f"coalesce({one_of('exam_type', EXAM_TYPES)} AND attempt_number >= 1 AND {on_scale('grade_value')}, false)"
-
-# Why a well-formed line may fail to resolve.
-REASONS = {
-    "unknown_student": "is_registered IS NULL",
-    "no_valid_version": "is_registered IS NOT NULL AND student_sk IS NULL",
-    "unknown_course": "course_sk IS NULL",
-    "unknown_school": "school_sk IS NULL",
-    "outside_calendar": "exam_date_sk IS NULL",
-}
-
-
-class Dimensions(NamedTuple):
-    """The four tables that grades resolve against."""
-
-    dim_date: DataFrame
-    dim_school: DataFrame
-    dim_course: DataFrame
-    dim_student: DataFrame
-
-
-def resolve_keys(lines: DataFrame, dimensions: Dimensions, how: str) -> DataFrame:
-    """Add the four surrogate keys. An `inner` lookup drops unresolved lines; a `left` one leaves nulls."""
-    days = dimensions.dim_date.selectExpr("full_date AS exam_date", "date_sk AS exam_date_sk")
-    keyed = (
-        lines.join(days, "exam_date", how)
-        .join(dimensions.dim_course.select("course_code", "course_sk"), "course_code", how)
-        .join(dimensions.dim_school.select("school_code", "school_sk"), "school_code", how)
-    )
-    return as_of_join(keyed, dimensions.dim_student, ["student_code"], "exam_date", ["student_sk"], how)
+from markbook.quality.rules import is_legal
+from markbook.schemas import FACT_GRADES, GRADE_FEED, LOAD_ORDER
+from markbook.scratch import materialize_and_measure
+from markbook.sources.feeds import Delivery, typed_grades, well_formed_lines
+
+# The flags that tell why a well-formed line does not resolve.
+REASONS = ("unknown_student", "no_valid_version", "unknown_course", "unknown_school", "outside_calendar")
 
 
 def new_facts(stored: DataFrame, dimensions: Dimensions, delivery: Delivery) -> Outcome:
     """The facts to append, each with the `file_id` and `line_id` it came from but no `loaded_at`.
 
-    Per grade id that is not stored, the first line that resolves wins.
+    Per grade id that is not stored, the first line that resolves wins. The delivery is read twice:
+    once to judge its files, which shuffles next to nothing, and once to load the accepted ones. Of
+    the stored ids, only those within the delivery's range are read.
     """
-    verdicts = judge_files(_fault_tallies(typed_grades(delivery.lines), dimensions), delivery)
-    lines = vetted_grades(accepted_lines(delivery.lines, verdicts))
+    lines = typed_grades(delivery.lines)
+    verdicts, ids = materialize_and_measure(
+        judge_files(_tally_files(lines, dimensions), delivery),
+        "file-verdicts",
+        lowest=F.min("lowest_id"),
+        highest=F.max("highest_id"),
+    )
     columns = [column for column in FACT_GRADES if column != "loaded_at"]
-    resolved = resolve_keys(lines, dimensions, "inner").select(*columns, *LOAD_ORDER)
-    return Outcome(absent_rows(resolved, stored, "grade_id", LOAD_ORDER), verdicts)
+    resolved = dimensions.resolve(accepted_lines(lines, verdicts), "inner").select(*columns, *LOAD_ORDER)
+    rivals = stored.where(F.col("grade_id").between(ids["lowest"], ids["highest"]))
+    return Outcome(absent_rows(resolved, rivals, "grade_id", LOAD_ORDER), verdicts)
 
 
 def file_report(grade_lines: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Per file: how many lines are malformed, unresolved and illegal, and whether a load accepts it."""
-    lines = typed_grades(grade_lines).select("file_id", "well_formed", *NATURAL_KEYS, *named(legal=LEGAL))
+    lines = typed_grades(grade_lines).select("file_id", "well_formed", *NATURAL_KEYS, _is_illegal().alias("illegal"))
+    well_formed, resolves = F.col("well_formed"), all_present(FOREIGN_KEYS)
     return (
-        resolve_keys(lines, dimensions, "left")
+        dimensions.resolve(lines, "left")
         .groupBy("file_id")
         .agg(
-            *named(
-                line_count="count(*)",
-                malformed_lines="count_if(NOT well_formed)",
-                unresolved_lines=f"count_if(well_formed AND NOT {RESOLVED})",
-                illegal_lines=f"count_if(well_formed AND {RESOLVED} AND NOT legal)",
-            )
+            F.count("*").alias("line_count"),
+            F.count_if(~well_formed).alias("malformed_lines"),
+            F.count_if(well_formed & ~resolves).alias("unresolved_lines"),
+            F.count_if(well_formed & resolves & F.col("illegal")).alias("illegal_lines"),
         )
         .withColumn("accepted", F.expr("malformed_lines = 0 AND illegal_lines = 0"))
     )
@@ -86,33 +62,48 @@ def file_report(grade_lines: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 def unresolved_lines(grade_lines: DataFrame, dimensions: Dimensions) -> DataFrame:
     """The well-formed lines that a load would drop, as delivered, with a flag for each of `REASONS`."""
-    lines = typed(grade_lines.withColumn("delivered", F.expr(struct(GRADE_FEED.fields))), GRADE_FEED)
+    lines = well_formed_lines(grade_lines.withColumn("delivered", F.struct(*GRADE_FEED.fields)), GRADE_FEED)
     # Each stored code has exactly one current version.
     registered = dimensions.dim_student.where("is_current").selectExpr("student_code", "true AS is_registered")
     return (
-        resolve_keys(lines.where("well_formed"), dimensions, "left")
-        .where(f"NOT {RESOLVED}")
+        dimensions.resolve(lines, "left")
+        .where(~all_present(FOREIGN_KEYS))
         .join(registered, "student_code", "left")
-        .select("line_id", "file_id", "delivered.*", *named(**REASONS))
+        .selectExpr(
+            "line_id",
+            "file_id",
+            "delivered.*",
+            "is_registered IS NULL AS unknown_student",
+            "is_registered IS NOT NULL AND student_sk IS NULL AS no_valid_version",
+            "course_sk IS NULL AS unknown_course",
+            "school_sk IS NULL AS unknown_school",
+            "exam_date_sk IS NULL AS outside_calendar",
+        )
     )
 
 
-def _fault_tallies(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Count each file's faults. Only the few lines with illegal values need to be resolved for that."""
-    suspect = f"if(well_formed AND NOT {LEGAL}, {struct(NATURAL_KEYS)}, NULL)"
-    groups = (
-        lines.groupBy("file_id", *named(suspect=suspect))
-        .agg(*named(line_count="count(*)", malformed_lines="count_if(NOT well_formed)"))
-        .select("file_id", "suspect.*", "line_count", "malformed_lines")
+def _is_illegal() -> Column:
+    """Whether a line breaks a rule of the fact table. So does a grade too large to be stored, which is null."""
+    return ~F.coalesce(is_legal(*GRADE_FEED.fields), F.lit(False))
+
+
+def _tally_files(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Each file's faults and range of ids. Only the few lines with illegal values are resolved for that."""
+    suspect = F.when(F.col("well_formed") & _is_illegal(), F.struct(*NATURAL_KEYS))
+    groups = lines.groupBy("file_id", suspect.alias("suspect")).agg(
+        F.count("*").alias("line_count"),
+        F.count_if(~F.col("well_formed")).alias("malformed_lines"),
+        F.min("grade_id").alias("lowest_id"),
+        F.max("grade_id").alias("highest_id"),
     )
     return (
-        resolve_keys(groups, dimensions, "left")
+        dimensions.resolve(groups.select("*", "suspect.*"), "left")
         .groupBy("file_id")
         .agg(
-            *named(
-                line_count="sum(line_count)",
-                malformed_lines="sum(malformed_lines)",
-                illegal_lines=f"sum(if({RESOLVED}, line_count, 0))",
-            )
+            F.sum("line_count").alias("line_count"),
+            F.sum("malformed_lines").alias("malformed_lines"),
+            F.sum(F.when(all_present(FOREIGN_KEYS), F.col("line_count"))).alias("illegal_lines"),
+            F.min("lowest_id").alias("lowest_id"),
+            F.max("highest_id").alias("highest_id"),
         )
     )

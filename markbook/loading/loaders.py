@@ -7,18 +7,20 @@ committed together.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from markbook.functions.expressions import named
 from markbook.loading.dimensions import merge_courses, merge_schools, merge_students
-from markbook.loading.grades import Dimensions, new_facts
+from markbook.loading.grades import new_facts
+from markbook.loading.lookups import Dimensions
 from markbook.loading.verdicts import Outcome
-from markbook.schemas import COURSE_FEED, GRADE_FEED, SCHOOL_FEED, STAR, STUDENT_FEED, Columns, Feed
-from markbook.scratch import materialize
+from markbook.schemas import COURSE_FEED, DIM_DATE, GRADE_FEED, SCHOOL_FEED, STUDENT_FEED, Columns, Feed
+from markbook.scratch import materialize, temporary_scratch
+from markbook.session import concurrently
 from markbook.sources.calendar import DEFAULT_YEARS, Years, calendar
 from markbook.sources.deliveries import read_delivery
 from markbook.sources.feeds import Delivery
@@ -36,8 +38,6 @@ LOAD_LOG: Columns = {
 }
 GRADE_ORIGINS: Columns = {"grade_id": "bigint", "file_id": "bigint", "line_id": "bigint", "loaded_at": "timestamp"}
 
-_INSERTED = "count_if(load_action = 'inserted')"
-
 
 class StepReport(NamedTuple):
     """What a load did to the table named in `step`. `rows_offered` counts the lines of accepted files."""
@@ -52,7 +52,7 @@ class StepReport(NamedTuple):
 
 def load_calendar(update: Update, years: Years = DEFAULT_YEARS) -> StepReport:
     """Add the days of the given years that `dim_date` does not hold yet."""
-    update.create("dim_date", STAR["dim_date"])
+    update.create("dim_date", DIM_DATE)
     missing = calendar(update.spark, years).join(update.table("dim_date"), "date_sk", "left_anti")
     return StepReport("dim_date", rows_offered=years.day_count, rows_inserted=update.append("dim_date", missing))
 
@@ -60,20 +60,19 @@ def load_calendar(update: Update, years: Years = DEFAULT_YEARS) -> StepReport:
 def load_schools(update: Update, delivery: Delivery) -> StepReport:
     """Upsert school files into `dim_school`."""
     outcome = merge_schools(update.table("dim_school"), delivery, update.now)
-    return _store_dimension(update, "dim_school", SCHOOL_FEED, outcome, rows_inserted=_INSERTED)
+    return _store_dimension(update, "dim_school", SCHOOL_FEED, outcome, inserted=F.col("load_action") == "inserted")
 
 
 def load_courses(update: Update, delivery: Delivery) -> StepReport:
     """Upsert course files into `dim_course`."""
     outcome = merge_courses(update.table("dim_course"), delivery, update.now)
-    return _store_dimension(update, "dim_course", COURSE_FEED, outcome, rows_inserted=_INSERTED)
+    return _store_dimension(update, "dim_course", COURSE_FEED, outcome, inserted=F.col("load_action") == "inserted")
 
 
 def load_students(update: Update, delivery: Delivery) -> StepReport:
     """Apply snapshot files to the history in `dim_student`."""
     outcome = merge_students(update.table("dim_student"), delivery)
-    counts = {"rows_inserted": "count_if(was_opened)", "rows_closed": "count_if(was_closed)"}
-    return _store_dimension(update, "dim_student", STUDENT_FEED, outcome, **counts)
+    return _store_dimension(update, "dim_student", STUDENT_FEED, outcome, F.col("was_opened"), F.col("was_closed"))
 
 
 def load_grades(update: Update, delivery: Delivery, keep_origins: bool = False) -> StepReport:
@@ -81,14 +80,16 @@ def load_grades(update: Update, delivery: Delivery, keep_origins: bool = False)
 
     With `keep_origins`, the table `grade_origins` records the file and line of each new fact.
     """
-    outcome = new_facts(update.table("fact_grades"), dimensions_of(update), delivery)
-    facts = outcome.rows.withColumn("loaded_at", F.expr(update.now))
+    facts, verdicts = new_facts(update.table("fact_grades"), dimensions_of(update), delivery)
+    facts = facts.withColumn("loaded_at", F.lit(update.now))
     if keep_origins:
         facts = materialize(facts, "new-facts")
         update.create("grade_origins", GRADE_ORIGINS, staging=True)
         update.append("grade_origins", facts)
-    inserted = update.append("fact_grades", facts)
-    return StepReport("fact_grades", rows_inserted=inserted, **log_verdicts(update, GRADE_FEED, outcome.verdicts))
+    inserted, file_counts = concurrently(
+        update.spark, [lambda: update.append("fact_grades", facts), lambda: log_verdicts(update, GRADE_FEED, verdicts)]
+    )
+    return StepReport("fact_grades", rows_inserted=inserted, **file_counts)
 
 
 LOADERS: dict[str, Callable[[Update, Delivery], StepReport]] = {
@@ -101,7 +102,7 @@ LOADERS: dict[str, Callable[[Update, Delivery], StepReport]] = {
 
 def load_files(warehouse: Warehouse, feed: Feed, path: str, multiline: bool = False) -> StepReport:
     """Load one feed from a headered CSV file, a folder or glob of them, or a Parquet table of lines."""
-    with warehouse.update() as update:
+    with temporary_scratch(warehouse.spark), warehouse.update() as update:
         return LOADERS[feed.label](update, read_delivery(warehouse.spark, path, feed, multiline))
 
 
@@ -113,12 +114,13 @@ def dimensions_of(snapshot: Snapshot) -> Dimensions:
 def log_verdicts(update: Update, feed: Feed, verdicts: DataFrame) -> dict[str, int]:
     """Name every file and its verdict in `load_log`, and return the file counts of a `StepReport`."""
     update.create("load_log", LOAD_LOG, staging=True)
+    accepted = F.isnull("rejection")
     counts = update.append_and_measure(
         "load_log",
-        verdicts.select("*", *named(feed=repr(feed.label), logged_at=update.now)),
-        files_loaded="count_if(rejection IS NULL)",
-        files_rejected="count(rejection)",
-        rows_offered="coalesce(sum(if(rejection IS NULL, line_count, 0)), 0)",
+        verdicts.withColumns({"feed": F.lit(feed.label), "logged_at": F.lit(update.now)}),
+        files_loaded=F.count_if(accepted),
+        files_rejected=F.count("rejection"),
+        rows_offered=F.zeroifnull(F.sum(F.when(accepted, F.col("line_count")))),
     )
     file_count = counts.pop("row_count")
     if counts["files_rejected"]:
@@ -131,12 +133,18 @@ def rejected_files(warehouse: Warehouse) -> DataFrame:
     return warehouse.table("load_log").where("rejection IS NOT NULL")
 
 
-def reports_frame(spark: SparkSession, reports: Iterable[StepReport]) -> DataFrame:
+def reports_frame(spark: SparkSession, reports: Sequence[StepReport]) -> DataFrame:
     """Step reports as rows."""
-    rows = ", ".join(f"('{step}', {', '.join(f'{count}L' for count in counts)})" for step, *counts in reports)
-    return spark.sql(f"VALUES {rows}").toDF(*StepReport._fields)
+    return spark.createDataFrame(pa.Table.from_pylist([report._asdict() for report in reports]))
 
 
-def _store_dimension(update: Update, table: str, feed: Feed, outcome: Outcome, **counts: str) -> StepReport:
-    measured = update.replace(table, outcome.rows, **counts)
-    return StepReport(table, **{name: measured[name] for name in counts}, **log_verdicts(update, feed, outcome.verdicts))
+def _store_dimension(
+    update: Update, table: str, feed: Feed, outcome: Outcome, inserted: Column, closed: Column | None = None
+) -> StepReport:
+    """Replace a dimension and log the verdicts, counting the rows that are flagged `inserted` and `closed`."""
+    counts = {"inserted": F.count_if(inserted), "closed": F.count_if(F.lit(False) if closed is None else closed)}
+    rows, file_counts = concurrently(
+        update.spark,
+        [lambda: update.replace(table, outcome.rows, **counts), lambda: log_verdicts(update, feed, outcome.verdicts)],
+    )
+    return StepReport(table, rows_inserted=rows["inserted"], rows_closed=rows["closed"], **file_counts)

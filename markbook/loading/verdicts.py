@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from markbook.functions.expressions import first_true, named
+from markbook.functions.conditions import first_true
 from markbook.scratch import materialize
 from markbook.sources.feeds import Delivery
 
@@ -18,27 +19,29 @@ class Outcome(NamedTuple):
     verdicts: DataFrame
 
 
-def screen_files(typed_lines: DataFrame, delivery: Delivery, legal: str = "true") -> DataFrame:
-    """Reject each file with a malformed line or a line that fails the condition `legal`."""
+def screen_files(typed_lines: DataFrame, delivery: Delivery, legal: Column | None = None) -> Outcome:
+    """Reject each file with a malformed line or a line that is not `legal`, and keep the lines of the others."""
     tallies = typed_lines.groupBy("file_id").agg(
-        *named(
-            line_count="count(*)", malformed_lines="count_if(NOT well_formed)", illegal_lines=f"count_if(NOT {legal})"
-        )
+        F.count("*").alias("line_count"),
+        F.count_if(~F.col("well_formed")).alias("malformed_lines"),
+        F.count_if(F.lit(False) if legal is None else ~legal).alias("illegal_lines"),
     )
-    return judge_files(tallies, delivery)
+    verdicts = materialize(judge_files(tallies, delivery), "file-verdicts")
+    return Outcome(accepted_lines(typed_lines, verdicts), verdicts)
 
 
 def judge_files(tallies: DataFrame, delivery: Delivery) -> DataFrame:
-    """Verdicts from each file's `line_count`, `malformed_lines` and `illegal_lines`."""
+    """Add the verdict to each file's `line_count`, `malformed_lines` and `illegal_lines`."""
     if delivery.files is None:
-        files = tallies.select("*", *named(file_name="string(NULL)", bad_header="false"))
+        files = tallies.withColumns({"file_name": F.lit(None).cast("string"), "bad_header": F.lit(False)})
     else:
         files = delivery.files.join(tallies, "file_id", "left")
-    rejection = first_true(
-        bad_header="bad_header", malformed_line="malformed_lines > 0", illegal_value="illegal_lines > 0"
-    )
-    verdicts = files.select("file_id", "file_name", *named(line_count="coalesce(line_count, 0)", rejection=rejection))
-    return materialize(verdicts, "file-verdicts")
+    reasons = {
+        "bad_header": F.col("bad_header"),
+        "malformed_line": F.col("malformed_lines") > 0,
+        "illegal_value": F.col("illegal_lines") > 0,
+    }
+    return files.withColumns({"line_count": F.zeroifnull("line_count"), "rejection": first_true(reasons)})
 
 
 def accepted_lines(lines: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from markbook.functions.dates import OPEN_END
-from markbook.functions.expressions import named, one_of, over, struct
 from markbook.operators.ordered import last_per_key
 from markbook.quality.constraints import require_sound_history
-from markbook.schemas import DIM_STUDENT, GENDERS, LOAD_ORDER, STUDENT_FEED, TRACKED, Columns
+from markbook.quality.rules import is_legal
+from markbook.schemas import DIM_STUDENT, LOAD_ORDER, STUDENT_FEED, TRACKED, Columns
 from markbook.scratch import materialize
-from markbook.sources.feeds import typed
+from markbook.sources.feeds import well_formed_lines
 from markbook.warehouse.store import Update
 
 # No fact points at these versions, so they have no surrogate key.
@@ -25,18 +25,19 @@ def rebuilt_history(students: DataFrame, student_lines: DataFrame) -> DataFrame:
     leaves one row per student and day, which bounds the windows below.
     """
     delivered = (
-        typed(student_lines, STUDENT_FEED)
-        .where(f"well_formed AND {one_of('gender', GENDERS)}")
+        well_formed_lines(student_lines, STUDENT_FEED)
+        .where(is_legal("gender"))
         .withColumnRenamed("snapshot_date", "valid_from")
     )
     observations = students.drop("valid_to", "is_current").unionByName(delivered, allowMissingColumns=True)
-    by_date = over(["student_code"], ["valid_from"])
+    by_date = Window.partitionBy("student_code").orderBy("valid_from")
+    tracked = F.struct(*TRACKED)
     return (
         last_per_key(observations, ["student_code", "valid_from"], [*LOAD_ORDER, "student_sk"])
-        .withColumn("unchanged", F.expr(f"{struct(TRACKED)} <=> lag({struct(TRACKED)}) {by_date}"))
+        .withColumn("unchanged", tracked.eqNullSafe(F.lag(tracked).over(by_date)))
         .where("NOT unchanged")
-        .withColumn("next_start", F.expr(f"lead(valid_from) {by_date}"))
-        .select("*", *named(valid_to=f"coalesce(next_start, {OPEN_END})", is_current="next_start IS NULL"))
+        .withColumn("next_start", F.lead("valid_from").over(by_date))
+        .withColumns({"valid_to": F.coalesce("next_start", F.lit(OPEN_END)), "is_current": F.isnull("next_start")})
         .select(*BACKFILLED_HISTORY)
     )
 
@@ -44,6 +45,6 @@ def rebuilt_history(students: DataFrame, student_lines: DataFrame) -> DataFrame:
 def backfill_history(update: Update, student_lines: DataFrame) -> int:
     """Check the rebuilt history, store it as `backfilled_students` beside `dim_student`, and count it."""
     versions = materialize(rebuilt_history(update.table("dim_student"), student_lines), "rebuilt-history")
-    require_sound_history(versions.withColumn("student_sk", F.expr("bigint(NULL)")))
+    require_sound_history(versions.withColumn("student_sk", F.lit(None).cast("bigint")))
     update.create("backfilled_students", BACKFILLED_HISTORY)
     return update.replace("backfilled_students", versions)["row_count"]

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from markbook.functions.expressions import all_present, first_true
-from markbook.loading.grades import REASONS, Dimensions, unresolved_lines
+from markbook.functions.conditions import all_present, first_true
+from markbook.loading.grades import REASONS, unresolved_lines
 from markbook.loading.loaders import dimensions_of
+from markbook.loading.lookups import FOREIGN_KEYS, Dimensions
 from markbook.operators.ordered import mark_first
-from markbook.quality.audit import VALUE_RULES
-from markbook.quality.constraints import dimension_keys
+from markbook.quality.rules import is_legal
 from markbook.schemas import FACT_GRADES, GRADE_FEED, Columns
 from markbook.scratch import materialize
 from markbook.warehouse.store import Update
@@ -29,16 +29,16 @@ def quarantine_unresolved(update: Update, grade_lines: DataFrame) -> int:
     """Add the lines that a load would drop to `quarantined_lines`, as delivered, and count them."""
     update.create("quarantined_lines", QUARANTINED_LINES, staging=True)
     lines = unresolved_lines(grade_lines, dimensions_of(update))
-    return update.append("quarantined_lines", lines.withColumn("quarantined_at", F.expr(update.now)))
+    return update.append("quarantined_lines", lines.withColumn("quarantined_at", F.lit(update.now)))
 
 
 def promote_staged(update: Update, staged: DataFrame) -> DataFrame:
     """Append the valid, unseen staged facts, add the rest to `quarantined_facts`, and return all outcomes."""
     judged = materialize(staged_outcomes(staged, update.table("fact_grades"), dimensions_of(update)), "staged-outcomes")
-    update.append("fact_grades", judged.where("outcome = 'inserted'"))
+    inserted = F.col("outcome") == "inserted"
+    update.append("fact_grades", judged.where(inserted))
     update.create("quarantined_facts", QUARANTINED_FACTS, staging=True)
-    refused = judged.where("outcome != 'inserted'").withColumn("quarantined_at", F.expr(update.now))
-    update.append("quarantined_facts", refused)
+    update.append("quarantined_facts", judged.where(~inserted).withColumn("quarantined_at", F.lit(update.now)))
     return judged
 
 
@@ -47,16 +47,16 @@ def staged_outcomes(staged: DataFrame, stored: DataFrame, dimensions: Dimensions
 
     Among the faultless rows of one id, the earliest loaded is inserted; ties go by the other columns.
     """
-    foreign_keys = dimension_keys(dimensions)
     rows = staged
-    for key, values in {**foreign_keys, "grade_id": stored.select("grade_id")}.items():
+    for key, values in {**dimensions.key_values(), "grade_id": stored.select("grade_id")}.items():
         rows = rows.join(values.withColumn(f"found_{key}", F.lit(True)), key, "left")
-    fault = first_true(
-        null_value=f"NOT {all_present(FACT_GRADES)}",
-        illegal_value=f"NOT ({' AND '.join(VALUE_RULES['fact_grades'].values())})",
-        unknown_key=f"NOT {all_present(f'found_{key}' for key in foreign_keys)}",
-        already_stored="found_grade_id",
-    )
+    faults = {
+        "null_value": ~all_present(FACT_GRADES),
+        "illegal_value": ~is_legal(*FACT_GRADES),
+        "unknown_key": ~all_present(f"found_{key}" for key in FOREIGN_KEYS),
+        "already_stored": F.col("found_grade_id"),
+    }
+    checked = rows.select(*FACT_GRADES, first_true(faults).alias("fault"))
     order = ["loaded_at", *(column for column in FACT_GRADES if column not in ("grade_id", "loaded_at"))]
-    marked = mark_first(rows.selectExpr(*FACT_GRADES, f"{fault} AS fault"), ["grade_id", "fault"], order, "is_first")
-    return marked.selectExpr(*FACT_GRADES, "coalesce(fault, if(is_first, 'inserted', 'duplicate')) AS outcome")
+    outcome = F.coalesce("fault", F.when(F.col("is_first"), "inserted").otherwise("duplicate"))
+    return mark_first(checked, ["grade_id", "fault"], order, "is_first").select(*FACT_GRADES, outcome.alias("outcome"))

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from markbook.functions.dates import key_to_date
-from markbook.functions.expressions import named
-from markbook.functions.grades import on_scale
 from markbook.operators.intervals import as_of_join, covers
 from markbook.operators.ordered import last_per_key
+from markbook.quality.rules import is_legal
 from markbook.schemas import LOAD_ORDER
 from markbook.scratch import materialize
 from markbook.sources.feeds import typed_grades
@@ -17,41 +17,58 @@ from markbook.warehouse.store import Update
 
 def stale_facts(facts: DataFrame, students: DataFrame) -> DataFrame:
     """Facts on a version that does not cover their exam date, with the version that does, if any."""
+    exam_date = F.col("exam_date")
     stale = (
-        facts.select("grade_id", "student_sk", *named(exam_date=key_to_date("exam_date_sk")))
+        facts.select("grade_id", "student_sk", key_to_date("exam_date_sk").alias("exam_date"))
         .join(students, "student_sk")
-        .where(f"NOT {covers('exam_date')}")
+        .where(~covers(exam_date))
         .selectExpr("grade_id", "student_code", "exam_date", "student_sk AS old_student_sk")
     )
-    return as_of_join(stale, students, ["student_code"], "exam_date", ["student_sk AS new_student_sk"], "left")
+    new_key = F.col("student_sk").alias("new_student_sk")
+    return as_of_join(stale, students, ["student_code"], exam_date, [new_key], "left")
 
 
 def repoint_facts(update: Update) -> DataFrame:
     """Point stale facts at the version valid on their exam date, and return all that were stale."""
     stale = materialize(stale_facts(*update.tables("fact_grades", "dim_student")), "stale-facts")
-    repairable = stale.where("new_student_sk IS NOT NULL")
-    update.patch("fact_grades", repairable.selectExpr("grade_id", "new_student_sk AS student_sk"), "grade_id")
+    repairs = stale.where("new_student_sk IS NOT NULL").selectExpr("grade_id", "new_student_sk AS student_sk")
+    update.patch("fact_grades", repairs, "grade_id")
     return stale
 
 
 def grade_corrections(facts: DataFrame, grade_lines: DataFrame) -> DataFrame:
-    """Stored facts whose grade, letter or pass flag differs from the last valid line with their id."""
-    valid = typed_grades(grade_lines).where(f"well_formed AND {on_scale('grade_value')}")
-    remarks = valid.select(
-        "grade_id", *LOAD_ORDER, *named(new_grade="grade_value", new_letter="grade_letter", new_passing="is_passing")
+    """Stored facts whose grade, letter or pass flag differs from the last valid line with their id.
+
+    Most lines bring new ids, above all stored ones. They are passed over before any format check or shuffle.
+    """
+    highest_stored = facts.select(F.max("grade_id")).first()[0]
+    remarks = (
+        typed_grades(grade_lines)
+        .where((F.col("grade_id") <= highest_stored) & F.col("well_formed") & is_legal("grade_value"))
+        .withColumnsRenamed({"grade_value": "new_grade", "grade_letter": "new_letter", "is_passing": "new_passing"})
     )
-    stored = facts.select("grade_id", *named(old_grade="grade_value", old_letter="grade_letter", old_passing="is_passing"))
     return (
         last_per_key(remarks, ["grade_id"], LOAD_ORDER)
-        .join(stored, "grade_id")
-        .where("old_grade != new_grade OR old_letter != new_letter OR old_passing != new_passing")
-        .select("grade_id", "line_id", "old_grade", "new_grade", "old_letter", "new_letter", "old_passing", "new_passing")
+        .join(facts, "grade_id")
+        .where("grade_value != new_grade OR grade_letter != new_letter OR is_passing != new_passing")
+        .selectExpr(
+            "grade_id",
+            "line_id",
+            "grade_value AS old_grade",
+            "new_grade",
+            "grade_letter AS old_letter",
+            "new_letter",
+            "is_passing AS old_passing",
+            "new_passing",
+        )
     )
 
 
 def merge_corrections(update: Update, grade_lines: DataFrame) -> DataFrame:
     """Overwrite re-marked grades in the stored facts, and return the old and new values."""
     corrections = materialize(grade_corrections(update.table("fact_grades"), grade_lines), "corrections")
-    values = named(grade_value="new_grade", grade_letter="new_letter", is_passing="new_passing")
-    update.patch("fact_grades", corrections.select("grade_id", *values), "grade_id")
+    changes = corrections.selectExpr(
+        "grade_id", "new_grade AS grade_value", "new_letter AS grade_letter", "new_passing AS is_passing"
+    )
+    update.patch("fact_grades", changes, "grade_id")
     return corrections

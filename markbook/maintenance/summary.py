@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from markbook.functions.dates import epoch_micros, key_to_year_month
-from markbook.functions.expressions import named
-from markbook.functions.measures import MERGED_TOTALS, RESULTS, TOTALS
+from markbook.functions.dates import key_to_year_month
+from markbook.functions.measures import TOTALS, fact_totals, headline_results, merged_totals
 from markbook.schemas import Columns
 from markbook.warehouse.store import Update
 
@@ -18,7 +18,10 @@ SCHOOL_SUMMARY: Columns = {
     **dict.fromkeys(TOTALS, "bigint"),
     "added_exams": "bigint",
 }
+
+# The mark that holds the first load time, in microseconds since 1970, that the summary does not cover.
 _REACH = "school_summary reaches"
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 def refresh_summary(update: Update, before: datetime | None = None) -> int:
@@ -29,23 +32,19 @@ def refresh_summary(update: Update, before: datetime | None = None) -> int:
     need `rebuild_summary`.
     """
     update.create("school_summary", SCHOOL_SUMMARY)
-    start, end = update.marks.get(_REACH), before and epoch_micros(before)
+    start = update.marks.get(_REACH)
+    end = None if before is None else (before - _EPOCH) // timedelta(microseconds=1)
     facts = update.table("fact_grades")
     if start is not None:
-        facts = facts.where(f"loaded_at >= timestamp_micros({start})")
+        facts = facts.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(start)))
     if end is not None:
-        facts = facts.where(f"loaded_at < timestamp_micros({end})")
+        facts = facts.where(F.col("loaded_at") < F.timestamp_micros(F.lit(end)))
 
-    fresh = facts.groupBy("school_sk", *named(exam_month=key_to_year_month("exam_date_sk"))).agg(
-        *named(**TOTALS, added_exams="count(*)", newest="max(loaded_at)")
-    )
-    merged = (
-        fresh.unionByName(update.table("school_summary").drop("added_exams"), allowMissingColumns=True)
-        .groupBy("school_sk", "exam_month")
-        .agg(*named(**MERGED_TOTALS, added_exams="coalesce(sum(added_exams), 0)", newest="max(newest)"))
-    )
     measured = update.replace(
-        "school_summary", merged, added="coalesce(sum(added_exams), 0)", reach="unix_micros(max(newest)) + 1"
+        "school_summary",
+        _merge(update.table("school_summary"), facts),
+        added=F.zeroifnull(F.sum("added_exams")),
+        reach=F.unix_micros(F.max("newest")) + 1,
     )
     update.marks[_REACH] = max((mark for mark in (start, end, measured["reach"]) if mark is not None), default=None)
     return measured["added"]
@@ -62,5 +61,17 @@ def rebuild_summary(update: Update) -> int:
 def summary_results(summary: DataFrame, schools: DataFrame) -> DataFrame:
     """The stored totals as means and pass rates; `added_exams` came with the last refresh."""
     return summary.join(schools, "school_sk").select(
-        "school_code", "exam_month", "exam_count", "added_exams", *named(**RESULTS)
+        "school_code", "exam_month", "exam_count", "added_exams", *headline_results()
+    )
+
+
+def _merge(summary: DataFrame, new_facts: DataFrame) -> DataFrame:
+    """The summary with the new facts added, and each group's `newest` load time among them."""
+    added = new_facts.groupBy("school_sk", key_to_year_month("exam_date_sk").alias("exam_month")).agg(
+        *fact_totals(), F.count("*").alias("added_exams"), F.max("loaded_at").alias("newest")
+    )
+    return (
+        added.unionByName(summary.withColumn("added_exams", F.lit(0)), allowMissingColumns=True)
+        .groupBy("school_sk", "exam_month")
+        .agg(*merged_totals(), F.sum("added_exams").alias("added_exams"), F.max("newest").alias("newest"))
     )

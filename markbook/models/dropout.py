@@ -1,71 +1,52 @@
 """The risk that a student leaves school early.
 
 Absence from a snapshot never closes a version, so the star does not know who left. The snapshots
-that came after it do: a student has left if no snapshot of their latest academic year lists them.
+that came after it do: a student has left if no snapshot of the latest academic year lists them.
 The model learns that outcome from what the star knew beforehand.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markbook.analytics.register import sightings
 from markbook.functions.dates import date_key, key_to_date, start_year
-from markbook.functions.expressions import named
 from markbook.functions.grades import PASS_MARK
-from markbook.functions.measures import MERGED_TOTALS, TOTALS, mean_grade
+from markbook.functions.measures import fact_totals, mean_grade, merged_totals
 from markbook.models.logistic import fit_probability
-from markbook.operators.intervals import NOT_EMPTY
-from markbook.operators.totals import with_student_code
+from markbook.operators.intervals import covers_any_day
+from markbook.operators.totals import with_first_year, with_student_code
 from markbook.scratch import materialize
+from markbook.session import concurrently
 
 # Leaving is early if the last academic year ends before the calendar year of this birthday.
 LEAVING_AGE = 18
 
-_FEATURES = (
-    f"coalesce(avg_grade, {PASS_MARK})",
-    "fail_share",
-    "grade_trend",
-    "ln(1 + exam_count)",
-    "int(exam_count = 0)",
-    "int(years_enrolled > 1)",
-    "least(days_idle, 120)",
-    "ln(1 + profile_changes)",
-    "int(has_moved)",
-    "least(hours_dropped, 10)",
-    f"least(greatest(age, {LEAVING_AGE - 3}), {LEAVING_AGE + 2})",
-    f"int(age < {LEAVING_AGE})",
-)
+# Beyond these values a sign says nothing more, and must not dominate the fit.
+_MOST_IDLE_DAYS = 120
+_MOST_DROPPED_HOURS = 10
+_AGE_RANGE = (LEAVING_AGE - 3, LEAVING_AGE + 2)
 
 
 def dropout_risks(facts: DataFrame, students: DataFrame, student_lines: DataFrame) -> DataFrame:
-    """Each current student with their warning signs, `leave_probability`, `dropout_risk` and `has_left`.
+    """Each current student with `dropout_risk`, `leave_probability`, their warning signs, and `has_left`.
 
     The risk is the probability of leaving for those below the leaving age, and 0 for the others.
     Students are split in two halves, each scored by a model of the other, so that nobody's score
     has seen their own outcome. `has_left` is that outcome; it is null if there are no snapshots.
     """
-    seen = sightings(student_lines).select("student_code", *named(year=start_year(date_key("snapshot_date"))))
-    last_seen = seen.groupBy("student_code").agg(*named(last_year="max(year)"))
-    cases = materialize(
-        warning_signs(facts, students)
-        .join(last_seen, "student_code", "left")
-        .withColumn("has_left", F.expr("coalesce(last_year, -1)") < seen.selectExpr("max(year)").scalar())
-        .drop("last_year"),
-        "dropout-cases",
-    )
-    first_half = "(xxhash64(student_code) < 0)"
-    for_first, for_second = (
-        fit_probability(cases.where(f"has_left IS NOT NULL AND {half}"), _FEATURES, "has_left")
-        for half in (f"NOT {first_half}", first_half)
-    )
-    scored = cases.withColumn("leave_probability", F.expr(f"if({first_half}, {for_first}, {for_second})"))
-    return scored.selectExpr(
-        "student_code",
-        f"if(age < {LEAVING_AGE}, leave_probability, 0) AS dropout_risk",
-        "leave_probability",
-        *cases.columns[1:],
+    cases = materialize(_with_outcome(warning_signs(facts, students), student_lines), "dropout-cases")
+    in_first_half = F.xxhash64("student_code") < 0
+    halves = [cases.where(F.isnotnull("has_left") & half) for half in (~in_first_half, in_first_half)]
+    fits = [partial(fit_probability, half, _features(), "has_left") for half in halves]
+    for_first_half, for_second_half = concurrently(cases.sparkSession, fits)
+    return (
+        cases.withColumn("leave_probability", F.when(in_first_half, for_first_half).otherwise(for_second_half))
+        .withColumn("dropout_risk", F.when(F.col("age") < LEAVING_AGE, F.col("leave_probability")).otherwise(0))
+        .select("student_code", "dropout_risk", "leave_probability", *cases.drop("student_code").columns)
     )
 
 
@@ -76,50 +57,83 @@ def warning_signs(facts: DataFrame, students: DataFrame) -> DataFrame:
     the student's last exam to anyone's. `hours_dropped` is the fall from their highest study hours.
     `age` is reached in the calendar year in which their latest academic year ends.
     """
-    per_version = facts.groupBy("student_sk", *named(first_year=start_year("exam_date_sk"))).agg(
-        *named(**TOTALS, last_day="max(exam_date_sk)")
+    today = facts.select(key_to_date(F.max("exam_date_sk"))).scalar()
+    last_year_end = start_year(F.coalesce("last_exam_day", "last_change_day")) + 1
+    return (
+        _profiles(students)
+        .join(_results(facts, students), "student_code", "left")
+        .select(
+            "student_code",
+            (last_year_end - F.col("birth_year")).alias("age"),
+            F.zeroifnull("years_enrolled").alias("years_enrolled"),
+            F.zeroifnull("exam_count").alias("exam_count"),
+            mean_grade().alias("avg_grade"),
+            F.zeroifnull(1 - F.col("passes") / F.col("exam_count")).alias("fail_share"),
+            F.zeroifnull(F.col("latest_mean") - mean_grade()).alias("grade_trend"),
+            F.zeroifnull(F.datediff(today, key_to_date("last_exam_day"))).alias("days_idle"),
+            "profile_changes",
+            "has_moved",
+            "hours_dropped",
+        )
     )
-    results = (
+
+
+def _results(facts: DataFrame, students: DataFrame) -> DataFrame:
+    last_exam_day = F.max("last_exam_day").alias("last_exam_day")
+    per_version = (
+        with_first_year(facts)
+        .groupBy("student_sk", "first_year")
+        .agg(*fact_totals(), F.max("exam_date_sk").alias("last_exam_day"))
+    )
+    return (
         with_student_code(per_version, students)
         .groupBy("student_code", "first_year")
-        .agg(*named(**MERGED_TOTALS, last_day="max(last_day)"))
+        .agg(*merged_totals(), last_exam_day)
         .groupBy("student_code")
         .agg(
-            *named(
-                latest_mean=f"max_by({mean_grade()}, first_year)",
-                years_enrolled="count(*)",
-                last_day="max(last_day)",
-                **MERGED_TOTALS,
-            )
+            *merged_totals(),
+            last_exam_day,
+            F.max_by(mean_grade(), "first_year").alias("latest_mean"),
+            F.count("*").alias("years_enrolled"),
         )
     )
-    profiles = (
-        students.where(f"is_current OR {NOT_EMPTY}")
+
+
+def _profiles(students: DataFrame) -> DataFrame:
+    hours = F.col("study_hours_per_week").cast("int")
+    return (
+        students.where(F.col("is_current") | covers_any_day())
         .groupBy("student_code")
         .agg(
-            *named(
-                profile_changes="count(*) - 1",
-                has_moved="min(city) != max(city)",
-                hours_dropped="int(max(study_hours_per_week)) - max_by(study_hours_per_week, is_current)",
-                birth_year="year(max_by(birth_date, is_current))",
-                changed_day=date_key("max(valid_from)"),
-            )
-        )
-    )
-    return (
-        profiles.join(results, "student_code", "left")
-        .withColumn("today", facts.selectExpr(key_to_date("max(exam_date_sk)")).scalar())
-        .selectExpr(
-            "student_code",
-            f"{start_year('coalesce(last_day, changed_day)')} + 1 - birth_year AS age",
-            "coalesce(years_enrolled, 0) AS years_enrolled",
-            "coalesce(exam_count, 0) AS exam_count",
-            f"{mean_grade()} AS avg_grade",
-            "coalesce(1 - passes / exam_count, 0) AS fail_share",
-            f"coalesce(latest_mean - {mean_grade()}, 0) AS grade_trend",
-            f"coalesce(datediff(today, {key_to_date('last_day')}), 0) AS days_idle",
-            "profile_changes",
-            "has_moved",
-            "hours_dropped",
+            (F.count("*") - 1).alias("profile_changes"),
+            (F.min("city") != F.max("city")).alias("has_moved"),
+            (F.max(hours) - F.max_by(hours, "is_current")).alias("hours_dropped"),
+            F.year(F.max_by("birth_date", "is_current")).alias("birth_year"),
+            date_key(F.max("valid_from")).alias("last_change_day"),
         )
     )
+
+
+def _with_outcome(signs: DataFrame, student_lines: DataFrame) -> DataFrame:
+    seen = sightings(student_lines).withColumn("year", start_year(date_key("snapshot_date")))
+    last_seen = seen.groupBy("student_code").agg(F.max("year").alias("last_year"))
+    has_left = F.coalesce("last_year", F.lit(-1)) < seen.select(F.max("year")).scalar()
+    return signs.join(last_seen, "student_code", "left").withColumn("has_left", has_left).drop("last_year")
+
+
+def _features() -> list[Column]:
+    youngest, oldest = _AGE_RANGE
+    return [
+        F.coalesce("avg_grade", F.lit(PASS_MARK)),
+        F.col("fail_share"),
+        F.col("grade_trend"),
+        F.log1p("exam_count"),
+        (F.col("exam_count") == 0).cast("int"),
+        (F.col("years_enrolled") > 1).cast("int"),
+        F.least("days_idle", F.lit(_MOST_IDLE_DAYS)),
+        F.log1p("profile_changes"),
+        F.col("has_moved").cast("int"),
+        F.least("hours_dropped", F.lit(_MOST_DROPPED_HOURS)),
+        F.least(F.greatest("age", F.lit(youngest)), F.lit(oldest)),
+        (F.col("age") < LEAVING_AGE).cast("int"),
+    ]

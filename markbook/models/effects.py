@@ -13,13 +13,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from markbook.functions.expressions import named
 from markbook.functions.grades import PASS_MARK
-from markbook.functions.measures import mean_grade
 from markbook.operators.co_moments import gram_matrix
 from markbook.operators.totals import student_totals
-from markbook.scratch import materialize, materialize_and_measure
+from markbook.scratch import materialize_and_measure
 
 PENALTY = 5.0
 # The system for this many courses takes 32 MB.
@@ -31,8 +30,11 @@ _TOLERANCE = 1e-5
 class Effects(NamedTuple):
     """A fitted model.
 
-    `students` (by `student_code`) and `courses` (by `course_sk`) have `exam_count` and `effect`.
-    `cells` has, per student and course, `exam_count` and the `excess` of the grades over the mean.
+    Attributes:
+        mean: The mean grade of all facts.
+        students: Per `student_code`, its `exam_count` and `effect`.
+        courses: Per `course_sk`, its `exam_count` and `effect`.
+        cells: Per student and course, the `exam_count` and the `excess` of the grades over the mean.
     """
 
     mean: float
@@ -48,63 +50,64 @@ def fit_effects(
     stored, overall = materialize_and_measure(
         student_totals(facts, students, "course_sk").select("student_code", "course_sk", "exam_count", "tenths"),
         "student-courses",
-        mean=f"coalesce({mean_grade('sum(tenths)', 'sum(exam_count)')}, {PASS_MARK})",
+        mean=F.sum("tenths") / F.sum("exam_count") / 10,
     )
-    cells = stored.select("*", *named(excess=f"tenths / 10 - exam_count * {overall['mean']!r}D")).drop("tenths")
+    mean = PASS_MARK if overall["mean"] is None else overall["mean"]
+    cells = stored.withColumn("excess", F.col("tenths") / 10 - F.col("exam_count") * mean).drop("tenths")
     courses = _solve_directly(cells, penalty, max_direct_courses)
     if courses is None:
         courses = _solve_alternately(cells, penalty)
-    return Effects(overall["mean"], _best_effects(cells, "student_code", courses, penalty), courses, cells)
+    return Effects(mean, _best_effects(cells, "student_code", courses, "course_sk", penalty), courses, cells)
 
 
 def adjusted_grades(facts: DataFrame, students: DataFrame, courses: DataFrame) -> DataFrame:
     """The grade expected of each student in an average course, and of an average student in each course."""
     effects = fit_effects(facts, students)
-    listed = effects.students.selectExpr("'student' AS kind", "student_code AS code", "exam_count", "effect").union(
-        effects.courses.join(courses, "course_sk").selectExpr("'course'", "course_code", "exam_count", "effect")
-    )
-    return listed.selectExpr("kind", "code", "exam_count", f"{effects.mean!r}D + effect AS adjusted_grade")
+    coded_courses = effects.courses.join(courses, "course_sk")
+    of_students = effects.students.selectExpr("'student' AS kind", "student_code AS code", "exam_count", "effect")
+    of_courses = coded_courses.selectExpr("'course' AS kind", "course_code AS code", "exam_count", "effect")
+    return of_students.union(of_courses).withColumn("adjusted_grade", F.col("effect") + effects.mean).drop("effect")
 
 
-def _best_effects(cells: DataFrame, key: str, other_side: DataFrame, penalty: float) -> DataFrame:
-    """The effects per `key` that fit best, given those of the other side."""
-    other_key = other_side.columns[0]
-    effect = f"sum(excess - exam_count * effect) / (sum(exam_count) + {penalty}D)"
+def _best_effects(cells: DataFrame, key: str, given: DataFrame, given_key: str, penalty: float) -> DataFrame:
+    """The effects per `key` that fit best, `given` those of the other side."""
+    unexplained = F.sum(F.col("excess") - F.col("exam_count") * F.col("effect"))
     return (
-        cells.join(other_side.select(other_key, "effect"), other_key)
+        cells.join(given.select(given_key, "effect"), given_key)
         .groupBy(key)
-        .agg(*named(exam_count="sum(exam_count)", effect=effect))
+        .agg(F.sum("exam_count").alias("exam_count"), (unexplained / (F.sum("exam_count") + penalty)).alias("effect"))
     )
 
 
 def _solve_directly(cells: DataFrame, penalty: float, max_courses: int) -> DataFrame | None:
     """Course effects from the reduced system, or None if there are more than `max_courses`."""
+    # A student's list is no longer than the catalogue of courses.
     by_student = cells.groupBy("student_code").agg(
-        *named(
-            sat="collect_list(struct(course_sk, exam_count, excess))",
-            weight=f"1 / (sum(exam_count) + {penalty}D)",
-            student_excess="sum(excess)",
-        )
+        F.collect_list(F.struct("course_sk", "exam_count", "excess")).alias("sat"),
+        (1 / (F.sum("exam_count") + penalty)).alias("weight"),
+        F.sum("excess").alias("student_excess"),
     )
     equations = (
         by_student.selectExpr("weight * student_excess AS plain_effect", "inline(sat)")
         .groupBy("course_sk")
-        .agg(*named(exam_count="sum(exam_count)", target="sum(excess - exam_count * plain_effect)"))
+        .agg(F.sum("exam_count"), F.sum(F.col("excess") - F.col("exam_count") * F.col("plain_effect")))
         .orderBy("course_sk")
         .limit(max_courses + 1)
         .toArrow()
     )
     if len(equations) > max_courses:
         return None
-
-    vectors = by_student.select(*named(items="sat.course_sk", values="transform(sat, c -> c.exam_count * sqrt(weight))"))
-    shared = gram_matrix(vectors).toArrow()
     keys, exam_counts, targets = (column.to_numpy() for column in equations.columns)
+
+    weighted_counts = F.transform("sat", lambda course: course["exam_count"] * F.sqrt("weight"))
+    shared = gram_matrix(by_student.withColumns({"items": F.col("sat.course_sk"), "values": weighted_counts})).toArrow()
     a, b = (np.searchsorted(keys, shared[item].to_numpy()) for item in ("item_a", "item_b"))
     coupling = np.zeros((len(keys), len(keys)))
     coupling[a, b] = coupling[b, a] = shared["sum_ab"].to_numpy()
+
     effects = np.linalg.solve(np.diag(exam_counts + penalty) - coupling, targets)
-    return cells.sparkSession.createDataFrame(pa.table({"course_sk": keys, "exam_count": exam_counts, "effect": effects}))
+    solution = pa.table({"course_sk": keys, "exam_count": exam_counts, "effect": effects})
+    return cells.sparkSession.createDataFrame(solution)
 
 
 def _solve_alternately(cells: DataFrame, penalty: float) -> DataFrame:
@@ -113,17 +116,16 @@ def _solve_alternately(cells: DataFrame, penalty: float) -> DataFrame:
     At the optimum the student effects and the course effects have equal sums. Restoring that after
     each sweep removes the slowest error, a constant moved from one side to the other.
     """
-    courses = cells.select("course_sk").distinct().selectExpr("*", "0D AS effect")
-    sums = {"total": "sum(effect)", "size": "count(*)"}
+    courses = cells.select("course_sk").distinct().withColumn("effect", F.lit(0.0))
+    sums = {"total": F.sum("effect"), "size": F.count("*")}
+    largest_change = F.max(F.abs(F.col("effect") - F.col("before")))
     while True:
-        students, left = materialize_and_measure(_best_effects(cells, "student_code", courses, penalty), "effects", **sums)
-        refitted, right = materialize_and_measure(
-            _best_effects(cells, "course_sk", students, penalty).join(courses.toDF("course_sk", "before"), "course_sk"),
-            "effects",
-            change="max(abs(effect - before))",
-            **sums,
-        )
-        if right["change"] < _TOLERANCE:
+        students = _best_effects(cells, "student_code", courses, "course_sk", penalty)
+        students, of_students = materialize_and_measure(students, "student-effects", **sums)
+        refitted = _best_effects(cells, "course_sk", students, "student_code", penalty)
+        compared = refitted.join(courses.withColumnRenamed("effect", "before"), "course_sk")
+        refitted, of_courses = materialize_and_measure(compared, "course-effects", change=largest_change, **sums)
+        if of_courses["change"] < _TOLERANCE:
             return refitted.drop("before")
-        shift = (left["total"] - right["total"]) / (left["size"] + right["size"])
-        courses = refitted.selectExpr("course_sk", f"effect + {shift!r}D AS effect")
+        shift = (of_students["total"] - of_courses["total"]) / (of_students["size"] + of_courses["size"])
+        courses = refitted.select("course_sk", (F.col("effect") + shift).alias("effect"))

@@ -4,23 +4,24 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from markbook.functions.expressions import EARLIER_ROWS, named, over
+from markbook.functions.dates import date_key
 from markbook.functions.grades import HIGHEST_GRADE, LOWEST_GRADE, PASS_MARK
-from markbook.functions.measures import TENTHS, mean_grade
+from markbook.functions.measures import TOTALS, fact_totals, mean_grade
 from markbook.models.effects import fit_effects
 from markbook.models.logistic import fit_probability
-from markbook.operators.totals import student_totals, with_student_code
+from markbook.operators.totals import student_totals, totals, with_student_code
 from markbook.scratch import materialize
 
 # Whose earlier exams inform the forecast of a final.
 _RECORDS = {
-    "own": ["student_code"],
-    "own_subject": ["student_code", "subject_area"],
-    "own_course": ["student_code", "course_sk"],
-    "course": ["course_sk"],
-    "school": ["school_sk"],
+    "own": ("student_code",),
+    "own_subject": ("student_code", "subject_area"),
+    "own_course": ("student_code", "course_sk"),
+    "course": ("course_sk",),
+    "school": ("school_sk",),
 }
 # A record counts as if it began with this many exams at the pass mark.
 _PRIOR_EXAMS = 1
@@ -34,25 +35,25 @@ def final_pass_chances(
     facts: DataFrame, students: DataFrame, courses: DataFrame, schools: DataFrame, cutoff: date
 ) -> DataFrame:
     """For each first attempt at a final from `cutoff` on, the chance of passing as known the day before."""
-    exams = with_student_code(facts, students).join(courses.select("course_sk", "subject_area"), "course_sk")
-    cases = (
-        exams.where("exam_type = 'final' AND attempt_number = 1")
-        .join(students.select("student_sk", "study_hours_per_week"), "student_sk")
-        .join(schools.select("school_sk", "school_type"), "school_sk")
-    )
-    features = {
-        "effort": f"ln(1 + least(greatest(study_hours_per_week, 0), {_MOST_CREDIBLE_HOURS}))",
-        "private_school": "int(school_type = 'private')",
-    }
-    for name, keys in _RECORDS.items():
-        cases = cases.join(_earlier_record(exams, keys, name), [*keys, "exam_date_sk"])
-        features |= {f"{name}_level": f"{name}_level", f"{name}_doubt": f"{name}_doubt"}
+    record_columns = [f"{record}_{aspect}" for record in _RECORDS for aspect in ("level", "doubt")]
     cases = materialize(
-        cases.select("grade_id", "student_code", "is_passing", "exam_date_sk", *named(**features)), "final-cases"
+        _finals_with_records(facts, students, courses)
+        .join(schools.select("school_sk", "school_type"), "school_sk")
+        .select(
+            "grade_id",
+            "student_code",
+            "is_passing",
+            "exam_date_sk",
+            F.log1p(_clamp(F.col("study_hours_per_week"), 0, _MOST_CREDIBLE_HOURS)).alias("effort"),
+            (F.col("school_type") == "private").cast("int").alias("private_school"),
+            *record_columns,
+        ),
+        "final-cases",
     )
-    probability = fit_probability(cases.where(_before(cutoff)), list(features), "is_passing")
-    return cases.where(f"NOT {_before(cutoff)}").select(
-        "grade_id", "student_code", "is_passing", *named(pass_probability=probability)
+    features = [F.col(name) for name in ("effort", "private_school", *record_columns)]
+    probability = fit_probability(cases.where(_before(cutoff)), features, "is_passing")
+    return cases.where(~_before(cutoff)).select(
+        "grade_id", "student_code", "is_passing", probability.alias("pass_probability")
     )
 
 
@@ -63,47 +64,69 @@ def course_grade_forecasts(facts: DataFrame, students: DataFrame, courses: DataF
     subject area, which is what those two leave unexplained in the area's other courses.
     """
     effects = fit_effects(facts.where(_before(cutoff)), students, _EFFECT_PENALTY)
-    subjects = courses.select("course_sk", "course_code", "subject_area")
     abilities = materialize(effects.students.selectExpr("student_code", "effect AS ability"), "abilities")
-    eases = effects.courses.selectExpr("course_sk", "effect AS ease")
-    unexplained = "sum(excess - exam_count * (ability + ease))"
+    eases = courses.join(effects.courses, "course_sk", "left").select(
+        "course_sk", "course_code", "subject_area", F.zeroifnull("effect").alias("ease")
+    )
+    explained = F.col("ability") + F.col("ease")
+    unexplained = F.sum(F.col("excess") - F.col("exam_count") * explained)
     aptitudes = (
-        effects.cells.join(subjects.join(eases, "course_sk"), "course_sk")
+        effects.cells.join(eases, "course_sk")
         .join(abilities, "student_code")
         .groupBy("student_code", "subject_area")
-        .agg(*named(aptitude=f"{unexplained} / (sum(exam_count) + {_APTITUDE_PENALTY}D)"))
+        .agg((unexplained / (F.sum("exam_count") + _APTITUDE_PENALTY)).alias("aptitude"))
     )
-    forecast = f"{effects.mean!r}D + ability + coalesce(ease, 0) + coalesce(aptitude, 0)"
+    forecast = _clamp(explained + F.zeroifnull("aptitude") + effects.mean, LOWEST_GRADE, HIGHEST_GRADE)
     return (
-        student_totals(facts.where(f"NOT {_before(cutoff)}"), students, "course_sk")
+        student_totals(facts.where(~_before(cutoff)), students, "course_sk")
         .join(effects.cells, ["student_code", "course_sk"], "left_anti")
-        .join(subjects.join(eases, "course_sk", "left"), "course_sk")
+        .join(eases, "course_sk")
         .join(abilities, "student_code")
         .join(aptitudes, ["student_code", "subject_area"], "left")
-        .select(
-            "student_code",
-            "course_code",
-            *named(
-                actual_grade=mean_grade(), predicted_grade=f"least(greatest({forecast}, {LOWEST_GRADE}), {HIGHEST_GRADE})"
-            ),
-        )
+        .select("student_code", "course_code", mean_grade().alias("actual_grade"), forecast.alias("predicted_grade"))
     )
 
 
-def _before(cutoff: date) -> str:
-    return f"(exam_date_sk < {cutoff:%Y%m%d})"
+def _finals_with_records(facts: DataFrame, students: DataFrame, courses: DataFrame) -> DataFrame:
+    """First attempts at finals, each with its student version and all `_RECORDS` as of its day.
+
+    The records run over daily totals, so a window sees at most one row per course and day.
+    """
+    is_case = F.expr("exam_type = 'final' AND attempt_number = 1")
+    own_day = ["student_code", "course_sk", "exam_date_sk"]
+    own_records = (
+        with_student_code(facts, students)
+        .groupBy(*own_day)
+        .agg(*fact_totals(), F.bool_or(is_case).alias("has_case"))
+        .join(courses.select("course_sk", "subject_area"), "course_sk")
+        .transform(_with_records, "own", "own_subject", "own_course")
+        .where("has_case")
+    )
+    cases = facts.where(is_case).join(students, "student_sk").join(own_records, own_day)
+    for record in ("course", "school"):
+        day = [*_RECORDS[record], "exam_date_sk"]
+        cases = cases.join(_with_records(totals(facts, *day), record), day)
+    return cases
 
 
-def _earlier_record(exams: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Per key and exam day: how far its strictly earlier exams lie above the pass mark, and how few they are.
+def _with_records(daily_totals: DataFrame, *records: str) -> DataFrame:
+    """Replace each day's totals by what strictly earlier days say.
 
-    The window runs over daily totals, so it sees one row per key and day at most.
+    A record's `level` is how far those exams lie above the pass mark, and its `doubt` how few they are.
     """
-    earlier = over(keys, ["exam_date_sk"], EARLIER_ROWS)
-    weight = f"(coalesce(sum(exams) {earlier}, 0) + {_PRIOR_EXAMS})"
-    record = {f"{name}_level": f"coalesce(sum(margin) {earlier}, 0) / (10 * {weight})", f"{name}_doubt": f"1 / {weight}"}
-    return (
-        exams.groupBy(*keys, "exam_date_sk")
-        .agg(*named(exams="count(*)", margin=f"sum({TENTHS} - {PASS_MARK * 10})"))
-        .select(*keys, "exam_date_sk", *named(**record))
-    )
+    margin = F.col("tenths") / 10 - F.col("exam_count") * PASS_MARK
+    for record in records:
+        by_day = Window.partitionBy(*_RECORDS[record]).orderBy("exam_date_sk")
+        earlier = by_day.rangeBetween(Window.unboundedPreceding, -1)
+        weight = F.zeroifnull(F.sum("exam_count").over(earlier)) + _PRIOR_EXAMS
+        level = F.zeroifnull(F.sum(margin).over(earlier)) / weight
+        daily_totals = daily_totals.withColumns({f"{record}_level": level, f"{record}_doubt": 1 / weight})
+    return daily_totals.drop(*TOTALS)
+
+
+def _before(cutoff: date) -> Column:
+    return F.col("exam_date_sk") < date_key(F.lit(cutoff))
+
+
+def _clamp(value: Column, lowest: int, highest: int) -> Column:
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))

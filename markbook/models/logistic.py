@@ -1,4 +1,4 @@
-"""Logistic regression, fitted by MLlib and applied as a plain SQL expression."""
+"""Logistic regression, fitted by MLlib and applied as a plain column expression."""
 
 from __future__ import annotations
 
@@ -6,23 +6,23 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The ridge penalty weighs as much as this many cases, so it matters only when there are few.
 _PRIOR_CASES = 2.0
 
 
-def fit_probability(cases: DataFrame, features: Sequence[str], outcome: str) -> str:
-    """An expression for the probability of the boolean `outcome`, given non-null numeric `features`.
+def fit_probability(cases: DataFrame, features: Sequence[Column], outcome: str) -> Column:
+    """The probability of the boolean `outcome`, given non-null numeric `features`.
 
     Cases that all have the same outcome, or no cases at all, give a smoothed constant.
     """
-    case_count, positives = cases.selectExpr("count(*)", f"count_if({outcome})").first()
+    case_count, positives = cases.select(F.count("*"), F.count_if(outcome)).first()
     if positives in (0, case_count):
-        return f"{(positives + 1) / (case_count + 2)!r}D"
-    vector = array_to_vector(F.expr(f"array({', '.join(f'double({feature})' for feature in features)})"))
-    training = cases.select(vector.alias("features"), F.expr(f"double({outcome}) AS label"))
+        return F.lit((positives + 1) / (case_count + 2))
+    vector = array_to_vector(F.array(*(feature.cast("double") for feature in features)))
+    training = cases.select(vector.alias("features"), F.col(outcome).cast("double").alias("label"))
     model = LogisticRegression(regParam=_PRIOR_CASES / case_count, tol=1e-5).fit(training)
-    terms = [f"{float(weight)!r}D * ({feature})" for weight, feature in zip(model.coefficients, features, strict=True)]
-    return f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)})))"
+    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients, strict=True))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

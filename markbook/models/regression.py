@@ -2,23 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from itertools import combinations_with_replacement
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from markbook.functions.expressions import named
+from markbook.functions.measures import wide_product
 from markbook.operators.kernels import exact_least_squares
 from markbook.operators.totals import merge_totals, totals
 
-TERMS = {
-    "intercept": "1",
-    "study_hours": "int(study_hours_per_week)",
-    "female": "int(gender = 'F')",
-    "private_school": "int(school_type = 'private')",
-    "retake": "int(is_retake)",
-}
+TERMS = ("intercept", "study_hours", "female", "private_school", "retake")
 
 
 def grade_factors(facts: DataFrame, students: DataFrame, courses: DataFrame, schools: DataFrame) -> DataFrame:
@@ -26,39 +17,44 @@ def grade_factors(facts: DataFrame, students: DataFrame, courses: DataFrame, sch
 
     Spark reduces each area to a 6 by 6 matrix of integers, which is all that the solver sees.
     """
-    profiles = merge_totals(
-        totals(facts, "student_sk", "course_sk", "school_sk", is_retake="attempt_number > 1")
-        .join(courses, "course_sk")
-        .join(schools, "school_sk")
-        .join(students, "student_sk")
-        .select("*", *named(**TERMS)),
-        "subject_area",
-        *TERMS,
-    )
-    products = {(a, b): _exact_sum("exam_count", f"{a} * {b}") for a, b in combinations_with_replacement(TERMS, 2)}
-    products |= {(term, "grade"): _exact_sum("tenths", term) for term in TERMS}
-    products["grade", "grade"] = _exact_sum("squares", "1")
-    columns = [*TERMS, "grade"]
-    matrix = _array(_array(products.get((a, b)) or products[b, a] for b in columns) for a in columns)
-
     solve = F.udf(exact_least_squares, "array<double>", useArrow=True)
+    fit = F.col("fit")
     return (
-        profiles.groupBy("subject_area")
-        .agg(*named(moments=matrix, exam_count="sum(exam_count)"))
+        _totals_per_profile(facts, students, courses, schools)
+        .groupBy("subject_area")
+        .agg(_moment_matrix().alias("moments"), F.sum("exam_count").alias("exam_count"))
         .withColumn("fit", solve("moments"))
-        .selectExpr("subject_area", "exam_count", "fit", f"posexplode({_array(map(repr, TERMS))}) AS (at, term)")
+        .select("*", F.posexplode(F.lit(list(TERMS))).alias("index", "term"))
         .select(
             "subject_area",
             "term",
             "exam_count",
-            *named(coefficient="fit[at] / 10", rmse=f"sqrt(fit[{len(TERMS)}] / exam_count) / 10"),
+            (fit[F.col("index")] / 10).alias("coefficient"),
+            (F.sqrt(fit[len(TERMS)] / F.col("exam_count")) / 10).alias("rmse"),
         )
     )
 
 
-def _exact_sum(total: str, factor: str) -> str:
-    return f"sum(CAST({total} AS DECIMAL(19, 0)) * CAST({factor} AS DECIMAL(10, 0)))"
+def _totals_per_profile(facts: DataFrame, students: DataFrame, courses: DataFrame, schools: DataFrame) -> DataFrame:
+    """Totals per subject area and combination of `TERMS`."""
+    retake = (F.col("attempt_number") > 1).cast("int").alias("retake")
+    terms = {
+        "intercept": F.lit(1),
+        "study_hours": F.col("study_hours_per_week"),
+        "female": (F.col("gender") == "F").cast("int"),
+        "private_school": (F.col("school_type") == "private").cast("int"),
+    }
+    exams = totals(facts.join(courses, "course_sk"), "student_sk", "school_sk", "subject_area", retake)
+    described = exams.join(schools, "school_sk").join(students, "student_sk").withColumns(terms)
+    return merge_totals(described, "subject_area", *TERMS)
+
+
+def _moment_matrix() -> Column:
+    """[X y]'[X y], where X holds the `TERMS` of each exam and y its grade in tenths."""
 
+    def of_terms(a: str, b: str) -> Column:
+        return F.sum(wide_product(*sorted((a, b))) * F.col("exam_count"))
 
-def _array(elements: Iterable[str]) -> str:
-    return f"array({', '.join(elements)})"
+    with_grade = [F.sum(wide_product(term, "tenths")) for term in TERMS]
+    rows = [F.array(*(of_terms(a, b) for b in TERMS), last) for a, last in zip(TERMS, with_grade, strict=True)]
+    return F.array(*rows, F.array(*with_grade, F.sum("squares")))

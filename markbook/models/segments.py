@@ -8,17 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markbook.analytics.standard_reports import MIN_RANKED_EXAMS
-from markbook.functions.expressions import named
-from markbook.functions.measures import MERGED_TOTALS, mean_grade, scatter
-from markbook.operators.totals import totals
+from markbook.functions.measures import fact_totals, mean_grade, merged_totals, scatter
 from markbook.scratch import materialize_and_measure
 
-FEATURES = {
-    "avg_grade": mean_grade(),
-    "grade_spread": f"sqrt(double({scatter()}) / (100D * exam_count * exam_count))",
-    "retake_share": "retakes / exam_count",
-    "avg_hours": "hours / exam_count",
-}
+FEATURES = ("avg_grade", "grade_spread", "retake_share", "avg_hours")
 
 _MAX_ITERATIONS = 50
 # In standard deviations: the fit ends when no centre moves further than this.
@@ -26,28 +19,38 @@ _TOLERANCE = 0.01
 
 
 def segment_students(facts: DataFrame, students: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
-    """Each student with enough exams, their four features, and a k-means `segment` of the scaled features."""
-    spreads = {name: f"if(min({name}) < max({name}), stddev_pop({name}), NULL)" for name in FEATURES}
+    """Each student with enough exams, their `FEATURES`, and a k-means `segment` of the scaled features."""
+    spreads = {name: F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in FEATURES}
     profiles, scales = materialize_and_measure(student_profiles(facts, students), "student-profiles", **spreads)
-    scaled = [f"{name} / {scale!r}D" for name, scale in scales.items() if scale]
+    scaled = [F.col(name) / scale for name, scale in scales.items() if scale]
     if not scaled:
         return profiles.withColumn("segment", F.lit(0))
-    points = profiles.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scaled)})")))
+
+    points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
     k_means = KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, predictionCol="segment")
-    return k_means.fit(points).transform(points).drop("features")
+    model = k_means.fit(points)
+    if len(model.clusterCenters()) < segments:
+        # Where few students differ, the default two sampling steps can find too few starting points.
+        model = k_means.setInitSteps(2 * segments).fit(points)
+    return model.transform(points).drop("features")
 
 
 def student_profiles(facts: DataFrame, students: DataFrame) -> DataFrame:
     """The unscaled `FEATURES` of each student with enough exams."""
+    exams = F.col("exam_count")
+    hours = exams * F.col("study_hours_per_week")
     return (
-        totals(facts, "student_sk", is_retake="attempt_number > 1")
+        facts.groupBy("student_sk")
+        .agg(*fact_totals(), F.count_if(F.col("attempt_number") > 1).alias("retakes"))
         .join(students, "student_sk")
         .groupBy("student_code")
-        .agg(
-            *named(
-                retakes="sum(if(is_retake, exam_count, 0))", hours="sum(exam_count * study_hours_per_week)", **MERGED_TOTALS
-            )
+        .agg(*merged_totals(), F.sum("retakes").alias("retakes"), F.sum(hours).alias("hours"))
+        .where(exams >= MIN_RANKED_EXAMS)
+        .select(
+            "student_code",
+            mean_grade().alias("avg_grade"),
+            F.sqrt(scatter() / (exams * 100.0 * exams)).alias("grade_spread"),
+            (F.col("retakes") / exams).alias("retake_share"),
+            (F.col("hours") / exams).alias("avg_hours"),
         )
-        .where(f"exam_count >= {MIN_RANKED_EXAMS}")
-        .select("student_code", *named(**FEATURES))
     )

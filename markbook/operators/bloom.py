@@ -1,17 +1,18 @@
 """A Bloom filter held as a table, so that it can summarise more keys than one machine could hold.
 
 It is a split-block filter (Putze, Sanders and Singler, 2007): a key selects one row of eight
-64-bit words and sets one bit in each. A lookup is therefore a single equi-join.
+64-bit words and sets one bit in each. A lookup is therefore a single equi-join, which Spark
+turns into a broadcast while the stored filter is small.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from markbook.functions.expressions import named
+from markbook.functions.conditions import all_of
 from markbook.scratch import materialize
 
 WORDS_PER_BLOCK = 8
@@ -30,27 +31,26 @@ class BloomTable:
     def build(cls, rows: DataFrame, key: str) -> BloomTable:
         """Summarise the values of a column and store the summary."""
         block_count = rows.count() // KEYS_PER_BLOCK + 1
-        words = {word: f"bit_or({mask})" for word, mask in _masks(key).items()}
-        blocks = rows.groupBy(*named(_block=_block(key, block_count))).agg(*named(**words))
+        words = [F.bit_or(mask).alias(word) for word, mask in _masks(key).items()]
+        blocks = rows.groupBy(_block(key, block_count).alias("_block")).agg(*words)
         return cls(materialize(blocks, "bloom-filter"), block_count)
 
     def screen(self, rows: DataFrame, key: str, name: str) -> DataFrame:
         """Add a flag that is true for every summarised key and rarely for others. Key types must match."""
-        all_set = " AND ".join(f"({word} & {mask}) != 0" for word, mask in _masks(key).items())
+        all_set = all_of(F.col(word).bitwiseAND(mask) != 0 for word, mask in _masks(key).items())
         return (
-            rows.withColumn("_block", F.expr(_block(key, self.block_count)))
+            rows.withColumn("_block", _block(key, self.block_count))
             .join(self.blocks, "_block", "left")
-            .selectExpr(*rows.columns, f"coalesce({all_set}, false) AS {name}")
+            .select(*rows.columns, F.coalesce(all_set, F.lit(False)).alias(name))
         )
 
 
-def _block(key: str, block_count: int) -> str:
-    return f"pmod(xxhash64({key}), {block_count})"
+def _block(key: str, block_count: int) -> Column:
+    return F.pmod(F.xxhash64(key), block_count)
 
 
-def _masks(key: str) -> dict[str, str]:
+def _masks(key: str) -> dict[str, Column]:
     """For each word, the key's bit in it, chosen by six bits of a second hash."""
-    return {
-        f"_word_{word}": f"shiftleft(1L, int(shiftrightunsigned(xxhash64({key}, 1), {6 * word}) & 63))"
-        for word in range(WORDS_PER_BLOCK)
-    }
+    second_hash, one = F.xxhash64(key, F.lit(1)), F.lit(1).cast("bigint")
+    bits = [F.shiftright(second_hash, 6 * word).bitwiseAND(63).cast("int") for word in range(WORDS_PER_BLOCK)]
+    return {f"_word_{word}": F.call_function("shiftleft", one, bit) for word, bit in enumerate(bits)}

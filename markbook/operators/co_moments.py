@@ -7,18 +7,32 @@ pair, so the shuffle grows with the catalogue of items and not with the number o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from markbook.functions.expressions import named
 from markbook.operators import kernels
+from markbook.schemas import ddl
 
-_MERGES = {"sum": "sum", "squares": "sum", "low": "min", "high": "max"}
+_PAIR = {"item_a": "bigint", "item_b": "bigint"}
+
+# The partial moments of an item pair, and how those of several blocks merge.
+_MOMENTS = {
+    "sum_ab": F.sum,
+    "sum_a": F.sum,
+    "sum_b": F.sum,
+    "squares_a": F.sum,
+    "squares_b": F.sum,
+    "low_a": F.min,
+    "low_b": F.min,
+    "high_a": F.max,
+    "high_b": F.max,
+}
 
 
 def gram_matrix(vectors: DataFrame) -> DataFrame:
     """The non-zero cells (`item_a` <= `item_b`, `sum_ab`) of X'X."""
-    cells = vectors.select("items", "values").mapInArrow(kernels.gram_cells, "item_a long, item_b long, sum_ab double")
-    return cells.groupBy("item_a", "item_b").agg(*named(sum_ab="sum(sum_ab)"))
+    cells = vectors.select("items", "values").mapInArrow(kernels.gram_cells, ddl({**_PAIR, "sum_ab": "double"}))
+    return cells.groupBy(*_PAIR).agg(F.sum("sum_ab").alias("sum_ab"))
 
 
 def pairwise_correlations(vectors: DataFrame) -> DataFrame:
@@ -27,23 +41,24 @@ def pairwise_correlations(vectors: DataFrame) -> DataFrame:
     The correlation is null where an item is constant. The extremes decide that, since rounding
     can leave a variance slightly off zero.
     """
-    merges = {"sum_ab": "sum"} | {f"{name}_{side}": merge for name, merge in _MERGES.items() for side in "ab"}
-    schema = "item_a long, item_b long, row_count long, " + ", ".join(f"{name} double" for name in merges)
-    spread_a, spread_b = (f"(squares_{side} - sum_{side} * sum_{side} / row_count)" for side in "ab")
-    pearson = f"try_divide(sum_ab - sum_a * sum_b / row_count, sqrt(greatest({spread_a} * {spread_b}, 0)))"
+    layout = {**_PAIR, "row_count": "bigint", **dict.fromkeys(_MOMENTS, "double")}
+    spreads = _centred("squares_a", "sum_a", "sum_a") * _centred("squares_b", "sum_b", "sum_b")
+    pearson = F.try_divide(_centred("sum_ab", "sum_a", "sum_b"), F.sqrt(F.abs(spreads)))
     return (
         vectors.select("items", "values")
-        .mapInArrow(kernels.moment_cells, schema)
-        .groupBy("item_a", "item_b")
-        .agg(*named(row_count="sum(row_count)", **{name: f"{merge}({name})" for name, merge in merges.items()}))
+        .mapInArrow(kernels.moment_cells, ddl(layout))
+        .groupBy(*_PAIR)
+        .agg(F.sum("row_count").alias("row_count"), *(merge(name).alias(name) for name, merge in _MOMENTS.items()))
         .select(
-            "item_a",
-            "item_b",
+            *_PAIR,
             "row_count",
-            *named(
-                mean_a="sum_a / row_count",
-                mean_b="sum_b / row_count",
-                correlation=f"if(low_a < high_a AND low_b < high_b, {pearson}, NULL)",
-            ),
+            (F.col("sum_a") / F.col("row_count")).alias("mean_a"),
+            (F.col("sum_b") / F.col("row_count")).alias("mean_b"),
+            F.when(F.expr("low_a < high_a AND low_b < high_b"), pearson).alias("correlation"),
         )
     )
+
+
+def _centred(products: str, sum_x: str, sum_y: str) -> Column:
+    """A sum of products, taken about the two means."""
+    return F.col(products) - F.col(sum_x) * F.col(sum_y) / F.col("row_count")

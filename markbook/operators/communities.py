@@ -2,7 +2,7 @@
 
 At each level every community chooses the neighbour to which it is linked most beyond chance.
 Two that choose each other merge, and take along all that chose either of them, so a hub gathers
-its satellites in one step. The graph is then contracted, and shrinks geometrically.
+its satellites in one step. The graph is then contracted for the next level.
 """
 
 from __future__ import annotations
@@ -10,25 +10,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from markbook.functions.expressions import named
 from markbook.operators.ordered import first_per_key
 from markbook.scratch import materialize, materialize_and_measure
 
 
 def communities(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Each `node` with its `community`, named after a member. `links` has `source`, `target` and `weight`."""
-    both_ways = links.selectExpr("stack(2, source, target, target, source) AS (source, target)", "weight")
-    graph, size = materialize_and_measure(_summed(both_ways), "community-graph", volume="coalesce(sum(weight), 1)")
+    both_ways = links.unionByName(links.selectExpr("target AS source", "source AS target", "weight"))
+    graph, measured = materialize_and_measure(_summed(both_ways), "community-graph", volume=F.sum("weight"))
     levels = []
-    while True:
-        choices, found = materialize_and_measure(_choices(graph, size["volume"]), "choices", row_count="count(*)")
-        if not found["row_count"]:
+    while measured["volume"]:
+        choices, found = materialize_and_measure(_choices(graph, measured["volume"]), "choices", count=F.count("*"))
+        if not found["count"]:
             break
-        levels.append(materialize(_merges(choices), "merges"))
-        contracted = _renamed(_renamed(graph, "source", levels[-1]), "target", levels[-1])
-        graph = materialize(_summed(contracted), "community-graph")
+        merges = materialize(_merges(choices), "merges")
+        graph = materialize(_summed(_renamed(_renamed(graph, "source", merges), "target", merges)), "community-graph")
+        levels.append(merges)
 
-    members = nodes.selectExpr("node", "node AS community")
+    members = nodes.select("node", F.col("node").alias("community"))
     for merges in levels:
         members = _renamed(members, "community", merges)
     return members
@@ -40,16 +39,18 @@ def _choices(graph: DataFrame, total_volume: int) -> DataFrame:
     The gain is scaled by its standard deviation under chance (Noack and Rotta, 2009), which keeps
     large communities from swallowing the rest. The ranking is symmetric, so some choice is mutual.
     """
-    volumes = graph.groupBy(*named(key="source")).agg(*named(node="min(source)", volume="double(sum(weight))")).drop("key")
-    scored = (
+    # The node is returned as an aggregate so that both sides of each join are shuffled and a hub can be split.
+    volumes = graph.groupBy("source").agg(F.min("source"), F.sum("weight").cast("double")).drop("source")
+    chance = F.col("source_volume") * F.col("target_volume") / total_volume
+    gain = F.col("weight") - chance
+    worthwhile = (
         graph.where("source != target")
         .join(volumes.toDF("source", "source_volume"), "source")
         .join(volumes.toDF("target", "target_volume"), "target")
-        .withColumn("chance", F.expr(f"source_volume * target_volume / {total_volume}"))
-        .where("weight > chance")
+        .where(gain > 0)
     )
-    ranking = ["(weight - chance) / sqrt(chance) DESC", "xxhash64(source) ^ xxhash64(target)", "target"]
-    return first_per_key(scored, ["source"], ranking).select("source", "target")
+    ranking = [(gain / F.sqrt(chance)).desc(), F.xxhash64("source").bitwiseXOR(F.xxhash64("target")), "target"]
+    return first_per_key(worthwhile, ["source"], ranking).select("source", "target")
 
 
 def _merges(choices: DataFrame) -> DataFrame:
@@ -58,14 +59,14 @@ def _merges(choices: DataFrame) -> DataFrame:
         choices.toDF("merged", "partner")
         .join(choices.toDF("partner", "other"), "partner")
         .join(choices.toDF("other", "partner"), ["other", "partner"], "left_semi")
-        .selectExpr("merged", "least(partner, other) AS survivor")
+        .select("merged", F.least("partner", "other").alias("survivor"))
     )
 
 
 def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    joined = rows.join(merges.toDF(column, "survivor"), column, "left")
-    return joined.withColumn(column, F.expr(f"coalesce(survivor, {column})")).select(*rows.columns)
+    joined = rows.join(merges.withColumnRenamed("merged", column), column, "left")
+    return joined.withColumn(column, F.coalesce("survivor", column)).select(*rows.columns)
 
 
 def _summed(links: DataFrame) -> DataFrame:
-    return links.groupBy("source", "target").agg(*named(weight="sum(weight)"))
+    return links.groupBy("source", "target").agg(F.sum("weight").alias("weight"))

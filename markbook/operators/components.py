@@ -1,13 +1,14 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
-The number of steps grows with the logarithm of a chain's length, and the number of links never grows.
+The number of steps grows with the logarithm of a chain's length, and the number of links never
+grows. Every link is kept as a `node` and its `lower` neighbour.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from markbook.functions.expressions import named
 from markbook.scratch import materialize, materialize_and_measure
 
 
@@ -16,37 +17,42 @@ def connected_components(pairs: DataFrame) -> DataFrame:
 
     Roots themselves have no row.
     """
-    a, b = pairs.columns
-    links = pairs.where(f"{a} != {b}").select(*named(node=f"greatest({a}, {b})", lower=f"least({a}, {b})"))
+    ends = pairs.columns
+    links = pairs.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("lower")).where("node != lower")
     links = materialize(links, "links")
     while True:
-        # Large star: a link to a node that has a smaller neighbour moves on to that neighbour.
-        onward = _smallest_neighbours(links).toDF("lower", "smallest")
-        lifted, measured = materialize_and_measure(
-            links.join(onward, "lower", "left").select(
-                "node", *named(lower="coalesce(smallest, lower)", moved="smallest IS NOT NULL")
-            ),
-            "links",
-            moved="count_if(moved)",
-        )
-        # Small star: a node keeps the link to its smallest neighbour and hands the others over to it.
-        handed_over = (
-            lifted.join(_smallest_neighbours(lifted), "node")
-            .groupBy(*named(source="if(lower = smallest, node, lower)", target="smallest"))
-            .agg(*named(moved="any(lower != smallest)"))
-        )
-        links, remeasured = materialize_and_measure(
-            handed_over.toDF("node", "lower", "moved"), "links", moved="count_if(moved)"
-        )
-        links = links.drop("moved")
-        if not measured["moved"] and not remeasured["moved"]:
-            return links.toDF("node", "root")
-
-
-def _smallest_neighbours(links: DataFrame) -> DataFrame:
-    """Each node's smallest neighbour below it.
+        moved = 0
+        for step in (_large_star, _small_star):
+            stepped, measured = materialize_and_measure(step(links), "links", moved=F.count_if("moved"))
+            links, moved = stepped.drop("moved"), moved + measured["moved"]
+        if not moved:
+            return links.withColumnRenamed("lower", "root")
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """A link to a node that has a lower neighbour moves on to the lowest of them."""
+    onward = _lowest_neighbours(links).withColumnRenamed("node", "lower")
+    return links.join(onward, "lower", "left").select(
+        "node", F.coalesce("lowest", "lower").alias("lower"), F.isnotnull("lowest").alias("moved")
+    )
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """A node keeps the link to its lowest neighbour and hands its other links over to that neighbour."""
+    moved = F.col("lower") != F.col("lowest")
+    return (
+        links.join(_lowest_neighbours(links), "node")
+        .groupBy(F.when(moved, F.col("lower")).otherwise(F.col("node")), "lowest")
+        .agg(F.bool_or(moved))
+        .toDF("node", "lower", "moved")
+    )
+
+
+def _lowest_neighbours(links: DataFrame) -> DataFrame:
+    """Each `node` with the `lowest` of its lower neighbours.
 
     The node is returned as an aggregate. That makes Spark shuffle this side of a join afresh, which
     adaptive execution needs in order to split the links of a hub.
     """
-    return links.groupBy(*named(key="node")).agg(*named(node="min(node)", smallest="min(lower)")).drop("key")
+    by_node = links.groupBy(F.col("node").alias("key"))
+    return by_node.agg(F.min("node").alias("node"), F.min("lower").alias("lowest")).drop("key")

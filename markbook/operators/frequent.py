@@ -1,32 +1,38 @@
-"""Heavy hitters without a shuffle of all distinct values."""
+"""Heavy hitters in one pass, without a shuffle of all distinct values."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from markbook.functions.expressions import named, over
+# The sketches of all tasks are merged in this many groups, so that no single task merges them all.
+_MERGE_GROUPS = 256
+# A group reports every value that has at least this fraction of the share that is asked for.
+_ERROR_FRACTION = 0.1
+_TRACKED_PER_REPORTED = 4
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
-    """The non-null values on more than `share` of the rows, per column, with exact counts.
+    """The non-null values on more than about `share` of the rows, per column.
 
-    A first pass merges per-partition summaries (Karp, Shenker and Papadimitriou, 2003) into at most
-    2 / `share` candidates per column, which include every frequent value. A second counts only those.
+    The result has `column_name`, `value`, `row_estimate` and the exact `total_rows`. Estimates come
+    from Spark's frequent-items sketch and are off by at most a fifth of `share` of all rows.
     """
-    candidates = rows.stat.freqItems(list(columns), share / 2).first()
-    shortlisted = rows.select(
-        *(
-            F.when(F.col(column).isin([value for value in values if value is not None]), F.col(column)).alias(column)
-            for column, values in zip(columns, candidates, strict=True)
-        )
-    )
+    reported = math.ceil(1 / (share * _ERROR_FRACTION))
+    sizes = F.lit(reported), F.lit(reported * _TRACKED_PER_REPORTED)
+    commonest = [F.call_function("approx_top_k", F.col(column), *sizes).alias(column) for column in columns]
     return (
-        shortlisted.unpivot([], list(columns), "column_name", "value")
-        .groupBy("column_name", "value")
-        .agg(*named(row_count="count(*)"))
-        .withColumn("total_rows", F.expr(f"sum(row_count) {over(['column_name'])}"))
-        .where(f"value IS NOT NULL AND row_count > total_rows * {share}D")
+        rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("_group")
+        .agg(F.count("*").alias("_rows"), *commonest)
+        .unpivot("_rows", list(columns), "column_name", "_commonest")
+        .withColumn("total_rows", F.sum("_rows").over(Window.partitionBy("column_name")))
+        .select("column_name", "total_rows", F.inline("_commonest"))
+        .groupBy("column_name", F.col("item").alias("value"), "total_rows")
+        .agg(F.sum("count").alias("row_estimate"))
+        .where(F.isnotnull("value") & (F.col("row_estimate") > F.col("total_rows") * share))
+        .select("column_name", "value", "row_estimate", "total_rows")
     )

@@ -8,73 +8,85 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from markbook.functions.expressions import EARLIER_ROWS, ROWS_SO_FAR, named, over
-
-NOT_EMPTY = "valid_from < valid_to"
+from markbook.functions.conditions import all_of
+from markbook.operators.ordered import earlier_rows
 
 _OVERLAP_SALTS = 4096
 
 
-def covers(day: str) -> str:
+def covers(day: Column) -> Column:
     """Whether a row's range holds the day."""
-    return f"(valid_from <= {day} AND {day} < valid_to)"
+    return (F.col("valid_from") <= day) & (day < F.col("valid_to"))
+
+
+def covers_any_day() -> Column:
+    """Whether a row's range is neither empty nor reversed; null if an end is missing."""
+    return F.col("valid_from") < F.col("valid_to")
 
 
 def as_of_join(
-    rows: DataFrame, versions: DataFrame, keys: Sequence[str], day: str, take: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    versions: DataFrame,
+    keys: Sequence[str],
+    day: Column,
+    take: Sequence[Column | str],
+    how: str = "inner",
 ) -> DataFrame:
-    """Add the expressions `take` from the version of each row's key that covers `day`.
+    """Add the columns `take` from the version of each row's key that covers `day`.
 
     The versions of a key must not overlap. This is an equi-join with the range as a residual
     condition: a row is tested against at most one version per day of history, and adaptive
     execution splits a key that dominates `rows`.
     """
-    aliases = {f"_version_{column}": column for column in (*keys, "valid_from", "valid_to")}
-    candidates = versions.where(NOT_EMPTY).selectExpr(*(f"{old} AS {new}" for new, old in aliases.items()), *take)
-    same_key = " AND ".join(f"{key} = _version_{key}" for key in keys)
-    condition = f"{same_key} AND _version_valid_from <= {day} AND {day} < _version_valid_to"
-    return rows.join(candidates, F.expr(condition), how).drop(*aliases)
+    renamed = {column: f"_version_{column}" for column in (*keys, "valid_from", "valid_to")}
+    join_columns = [F.col(column).alias(alias) for column, alias in renamed.items()]
+    candidates = versions.where(covers_any_day()).select(*join_columns, *take)
+    same_key = all_of(F.col(key) == F.col(renamed[key]) for key in keys)
+    in_range = (F.col(renamed["valid_from"]) <= day) & (day < F.col(renamed["valid_to"]))
+    return rows.join(candidates, same_key & in_range, how).drop(*renamed.values())
 
 
 def merge_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fuse the ranges of each key that overlap or touch; `merged_rows` counts the rows in each."""
-    opens = "int(_reached IS NULL OR _reached < valid_from)"
+    gaps_so_far = F.count_if(_follows_gap()).over(Window.partitionBy(*keys).orderBy("valid_from"))
     return (
         _starts(rows, keys)
-        .withColumn("_island", F.expr(f"sum({opens}) {over(keys, ['valid_from'], ROWS_SO_FAR)}"))
+        .withColumn("_island", gaps_so_far)
         .groupBy(*keys, "_island")
-        .agg(*named(valid_from="min(valid_from)", valid_to="max(valid_to)", merged_rows="sum(_rows)"))
+        .agg(
+            F.min("valid_from").alias("valid_from"),
+            F.max("valid_to").alias("valid_to"),
+            F.sum("_rows").alias("merged_rows"),
+        )
         .drop("_island")
     )
 
 
 def gaps(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The uncovered stretches [`gap_from`, `gap_to`) between the ranges of each key."""
-    return (
-        _starts(rows, keys)
-        .where("_reached < valid_from")
-        .select(*keys, *named(gap_from="_reached", gap_to="valid_from"))
-    )
+    """The uncovered stretches, from `gap_from` up to `gap_to`, between the ranges of each key."""
+    after_gaps = _starts(rows, keys).where(_follows_gap())
+    return after_gaps.select(*keys, F.col("_reached").alias("gap_from"), F.col("valid_from").alias("gap_to"))
 
 
-def overlapping(rows: DataFrame, keys: Sequence[str], tie_breakers: Sequence[str]) -> DataFrame:
+def overlapping(rows: DataFrame, keys: Sequence[str], tie_breakers: Sequence[Column | str]) -> DataFrame:
     """The rows that start before an earlier row of their key ends. Of copies, all but the first.
 
     Within a salt, a row that ends no later than an earlier one overlaps for certain and cannot
     affect any other row. Only the rest, at most one per salt and end day, are compared across salts.
     """
     order = ["valid_from", *tie_breakers]
-    within_salt = f"max(valid_to) {over([*keys, '_salt'], order, EARLIER_ROWS)}"
-    across_salts = f"max(valid_to) {over([*keys, 'if(_nested, _salt, NULL)'], order, EARLIER_ROWS)}"
+    nested = F.col("_nested")
+    reached_in_salt = F.max("valid_to").over(earlier_rows([*keys, "_salt"], order))
+    reached_overall = F.max("valid_to").over(earlier_rows([*keys, F.when(nested, F.col("_salt"))], order))
     return (
-        rows.where(NOT_EMPTY)
-        .withColumn("_salt", F.expr(f"spark_partition_id() % {_OVERLAP_SALTS}"))
-        .withColumn("_nested", F.expr(f"coalesce(valid_to <= {within_salt}, false)"))
-        .withColumn("_reached", F.expr(across_salts))
-        .where("_nested OR valid_from < _reached")
+        rows.where(covers_any_day())
+        .withColumn("_salt", F.spark_partition_id() % _OVERLAP_SALTS)
+        .withColumn("_nested", F.coalesce(F.col("valid_to") <= reached_in_salt, F.lit(False)))
+        .withColumn("_reached", reached_overall)
+        .where(nested | (F.col("valid_from") < F.col("_reached")))
         .drop("_salt", "_nested", "_reached")
     )
 
@@ -82,8 +94,12 @@ def overlapping(rows: DataFrame, keys: Sequence[str], tie_breakers: Sequence[str
 def _starts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key and start day, with the furthest end that earlier starts `_reached`."""
     return (
-        rows.where(NOT_EMPTY)
+        rows.where(covers_any_day())
         .groupBy(*keys, "valid_from")
-        .agg(*named(valid_to="max(valid_to)", _rows="count(*)"))
-        .withColumn("_reached", F.expr(f"max(valid_to) {over(keys, ['valid_from'], EARLIER_ROWS)}"))
+        .agg(F.max("valid_to").alias("valid_to"), F.count("*").alias("_rows"))
+        .withColumn("_reached", F.max("valid_to").over(earlier_rows(keys, ["valid_from"])))
     )
+
+
+def _follows_gap() -> Column:
+    return F.col("_reached") < F.col("valid_from")

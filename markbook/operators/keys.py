@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from markbook.functions.expressions import named, struct
 from markbook.operators.ordered import first_per_key, number_rows
 
 
@@ -16,8 +15,8 @@ def assign_keys(rows: DataFrame, stored: DataFrame, key: str, order: Sequence[st
 
     The keys depend on the data alone, so a retried task or a repeated run assigns the same ones.
     """
-    highest = stored.selectExpr(f"coalesce(max({key}), 0)").scalar()
-    return number_rows(rows, [], order, key).withColumn(key, F.expr(key) + highest)
+    highest = stored.select(F.zeroifnull(F.max(key))).scalar()
+    return number_rows(rows, [], order, "_number").withColumn(key, F.col("_number") + highest).drop("_number")
 
 
 def absent_rows(incoming: DataFrame, stored: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -31,6 +30,7 @@ def absent_rows(incoming: DataFrame, stored: DataFrame, key: str, order: Sequenc
 def apply_changes(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """`stored` with the columns of `changes`, which has one row per key, overwritten where keys match."""
     changed = [column for column in changes.columns if column != key]
-    joined = stored.join(changes.select(key, *named(_change=struct(changed))), key, "left")
-    values = {column: F.expr(f"if(_change IS NULL, {column}, _change.{column})") for column in changed}
+    change = F.col("_change")
+    values = {column: F.when(change.isNull(), F.col(column)).otherwise(change[column]) for column in changed}
+    joined = stored.join(changes.select(key, F.struct(*changed).alias("_change")), key, "left")
     return joined.withColumns(values).select(*stored.columns)

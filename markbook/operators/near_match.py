@@ -18,24 +18,23 @@ def one_edit_apart(texts: DataFrame, identifier: str, text: str, within: Sequenc
     insertion if one of them whole equals the other cut. So the join yields true pairs only, and
     the size of a group, such as everyone with a placeholder birth date, plays no part.
     """
-    rest = f"if(cut = 0, {text}, overlay({text}, '', cut, 1))"
+    cut, rest = F.col("cut"), F.col("rest")
     variants = (
-        texts.withColumn("cut", F.expr(f"explode(sequence(0, length({text})))"))
-        .withColumn("rest", F.expr(rest))
-        .selectExpr(
+        texts.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(text))))
+        .withColumn("rest", F.when(cut == 0, F.col(text)).otherwise(F.overlay(text, F.lit(""), cut, 1)))
+        .select(
             *within,
-            f"if(length(rest) < {_DIGEST_LENGTH}, rest, sha2(rest, 256)) AS variant",
-            f"{identifier} AS id",
-            "cut",
-            # Cutting any letter of a doubled one gives the same text; only the first counts as an insertion.
-            f"cut = 1 OR substring({text}, cut, 1) != substring({text}, cut - 1, 1) AS first_of_kind",
+            F.when(F.length(rest) < _DIGEST_LENGTH, rest).otherwise(F.sha2(rest, 256)).alias("variant"),
+            F.col(identifier).alias("id"),
+            cut,
+            # Cutting either letter of a doubled one gives the same text; only the first counts as an insertion.
+            ((cut == 1) | (F.substring(text, cut, 1) != F.substring(text, cut - 1, 1))).alias("first_of_kind"),
         )
     )
-    replacement = "a.cut = b.cut AND a.id < b.id"
-    insertion = "a.cut = 0 AND b.cut > 0 AND b.first_of_kind"
+    # The variants far outnumber what the size of `texts` suggests, so the hint rules out a broadcast.
     return (
         variants.alias("a")
         .join(variants.alias("b").hint("merge"), [*within, "variant"])
-        .where(f"({replacement}) OR ({insertion})")
+        .where("(a.cut = b.cut AND a.id < b.id) OR (a.cut = 0 AND b.cut > 0 AND b.first_of_kind)")
         .selectExpr("a.id AS id_a", "b.id AS id_b")
     )

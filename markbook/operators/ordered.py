@@ -4,129 +4,136 @@ A plain window sorts all rows of a key in one task, which stalls when a placehol
 huge file holds a third of the input. These operators cut each key's order into blocks, work
 inside the blocks in parallel, and bring together only one or two rows per block.
 
-`order` names non-null columns, the last of which is an integer id that is unique given the
-others. A block shares the leading columns and the high bits of that id, so it holds at most
-2 ** BLOCK_BITS rows of a key whatever the data looks like.
+Unless a function says otherwise, `order` names non-null columns, the last of which is an integer
+id that is unique given the others. A block shares the leading columns and the high bits of that
+id, so it holds at most 2 ** BLOCK_BITS rows of a key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-from markbook.functions.expressions import ROWS_SO_FAR, named, over
+from pyspark.sql.window import WindowSpec
 
 BLOCK_BITS = 18
 
 
-def block_of(identifier: str) -> str:
+def block_of(identifier: str) -> Column:
     """The number of the block that an integer id falls in; it rises with the id."""
-    return f"shiftright({identifier}, {BLOCK_BITS})"
+    return F.shiftright(identifier, BLOCK_BITS)
+
 
+def earlier_rows(keys: Sequence[Column | str], order: Sequence[Column | str]) -> WindowSpec:
+    """The window of the rows before the current one in its key."""
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int, name: str) -> DataFrame:
+
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, name: str
+) -> DataFrame:
     """The first `limit` rows of each key by any sort terms, numbered from 1 in the column `name`.
 
     Spark plans this shape as a group limit on both sides of the shuffle, so each input partition
     sends at most `limit` rows per key.
     """
-    numbered = rows.withColumn(name, F.expr(f"row_number() {over(keys, order)}"))
-    return numbered.where(f"{name} <= {limit}")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(name, place).where(F.col(name) <= limit)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The first row of each key."""
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The first row of each key by any sort terms."""
     return top_per_key(rows, keys, order, 1, "_place").drop("_place")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The last row of each key; nulls count as earliest."""
-    return first_per_key(rows, keys, [f"{column} DESC" for column in order])
+    """The last row of each key by any columns; nulls count as earliest."""
+    return first_per_key(rows, keys, [F.desc(column) for column in order])
 
 
-def mark_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def mark_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Keep all rows and flag exactly one per key, the first by any sort terms, even among copies.
 
     The input partition serves as the salt, because copies have no column that tells them apart.
-    The first rows of all salts then meet, while the other rows stay spread out.
+    The winners of all salts then meet in a final, while the other rows stay spread out.
     """
-    salted = rows.withColumn("_salt", F.spark_partition_id())
-    heats = salted.withColumn("_leads", F.expr(f"row_number() {over([*keys, '_salt'], order)} = 1"))
-    final = over([*keys, "if(_leads, NULL, _salt)"], order)
-    return heats.withColumn(name, F.expr(f"_leads AND row_number() {final} = 1")).drop("_salt", "_leads")
+    heat = Window.partitionBy(*keys, "_salt").orderBy(*order)
+    final = Window.partitionBy(*keys, F.when(~F.col(name), F.col("_salt"))).orderBy(*order)
+    return (
+        rows.withColumn("_salt", F.spark_partition_id())
+        .withColumn(name, F.row_number().over(heat) == 1)
+        .withColumn(name, F.col(name) & (F.row_number().over(final) == 1))
+        .drop("_salt")
+    )
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each non-null key from 1, as a bigint. With no keys, number all rows.
 
-    `rows` is read twice, once to size the blocks, so materialize it first if it is costly.
+    A row's number is its place in its block plus the sizes of the blocks before. `rows` is read
+    twice, once to size the blocks, so materialize it first if it is costly.
     """
-    block = [*order[:-1], "_block"]
-    blocked = rows.withColumn("_block", F.expr(block_of(order[-1])))
+    *leading, identifier = order
+    block = [*leading, "_block"]
+    blocked = rows.withColumn("_block", block_of(identifier))
     offsets = (
         blocked.groupBy(*keys, *block)
-        .agg(*named(_size="count(*)"))
-        .select(*keys, *block, *named(_offset=f"sum(_size) {over(keys, block, ROWS_SO_FAR)} - _size"))
+        .count()
+        .select(*keys, *block, F.zeroifnull(F.sum("count").over(earlier_rows(keys, block))).alias("_offset"))
     )
-    position = F.expr(f"_offset + row_number() {over([*keys, *block], order[-1:])}")
-    return blocked.join(offsets, [*keys, *block]).withColumn(name, position).drop("_block", "_offset")
+    place = F.row_number().over(Window.partitionBy(*keys, *block).orderBy(identifier))
+    return blocked.join(offsets, [*keys, *block]).withColumn(name, F.col("_offset") + place).drop("_block", "_offset")
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str, spans: Sequence[str] = ()
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str, spans: Sequence[Column] = ()
 ) -> DataFrame:
     """Add `value` as it is in the key's previous row, or null in its first: a `lag` that splits keys.
 
     Where a key may have very many small blocks, `spans` adds coarser levels between the blocks and
     the whole key. Each is an expression that never falls along `order`, such as the hour of a time.
     """
-    return _with_neighbour(rows, keys, order, "ASC", value, name, spans)
+    return _with_neighbour(rows, keys, order, [F.asc(column) for column in order], value, name, spans)
 
 
-def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
     """Add `value` as it is in the key's next row, or null in its last: a `lead` that splits keys."""
-    return _with_neighbour(rows, keys, order, "DESC", value, name, ())
+    return _with_neighbour(rows, keys, order, [F.desc(column) for column in order], value, name, ())
 
 
 def _with_neighbour(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    direction: str,
-    value: str,
+    sort_terms: Sequence[Column],
+    value: Column,
     name: str,
-    spans: Sequence[str],
+    spans: Sequence[Column],
 ) -> DataFrame:
-    """Look for each row's neighbour in ever wider stretches of its key.
+    """Look for each row's neighbour in ever wider stretches of its key: blocks, spans, the whole key.
 
     Only the two ends of a stretch move up a level: the first row, which still seeks its neighbour,
-    and the last, which the next stretch needs. Settled rows stay in their block.
+    and the last, which the next stretch needs. All other rows are settled and stay with their block.
     """
-    terms = [f"{column} {direction}" for column in order]
-    block = [*order[:-1], block_of(order[-1])]
-    own_block = f"if(_moves_up, NULL, xxhash64({', '.join(block)}))"
-    wider_levels = [[own_block, f"if(_moves_up, {span}, NULL)"] for span in spans]
-
-    window = over([*keys, *block], terms)
-    is_first, is_last = _ends(window)
-    rows = rows.select(
-        "*", *named(**{name: f"lag({value}) {window}"}, _seeks=is_first, _moves_up=f"{is_first} OR {is_last}")
-    )
-    for level in [*wider_levels, [own_block]]:
-        rows = rows.withColumn("_stretch", F.expr(f"struct({', '.join(level)})"))
-        window = over([*keys, "_stretch"], terms)
-        is_first, is_last = _ends(window)
+    block = F.xxhash64(*order[:-1], block_of(order[-1]))
+    seeks, moves_up = F.col("_seeks"), F.col("_moves_up")
+    resting_place = F.when(~moves_up, block)
+    stretches = [
+        [*order[:-1], block_of(order[-1])],
+        *([resting_place, F.when(moves_up, span)] for span in spans),
+        [resting_place],
+    ]
+    rows = rows.withColumns({name: F.lit(None), "_seeks": F.lit(True), "_moves_up": F.lit(True)})
+    for stretch in stretches:
+        window = Window.partitionBy(*keys, *stretch).orderBy(*sort_terms)
+        is_first = F.lag(F.lit(False), default=True).over(window)
+        is_last = F.lead(F.lit(False), default=True).over(window)
         rows = rows.withColumns(
             {
-                name: F.expr(f"if(_seeks, lag({value}) {window}, {name})"),
-                "_seeks": F.expr(f"_seeks AND {is_first}"),
-                "_moves_up": F.expr(f"_moves_up AND ({is_first} OR {is_last})"),
+                name: F.when(seeks, F.lag(value).over(window)).otherwise(F.col(name)),
+                "_seeks": seeks & is_first,
+                "_moves_up": moves_up & (is_first | is_last),
             }
         )
-    return rows.drop("_seeks", "_moves_up", "_stretch")
-
-
-def _ends(window: str) -> tuple[str, str]:
-    return f"lag(false, 1, true) {window}", f"lead(false, 1, true) {window}"
+    return rows.drop("_seeks", "_moves_up")

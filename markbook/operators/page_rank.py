@@ -13,9 +13,9 @@ from __future__ import annotations
 import math
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from markbook.functions.expressions import named
 from markbook.operators.kernels import settle_scores
 from markbook.scratch import materialize, materialize_and_measure
 
@@ -26,52 +26,44 @@ def page_rank(
     nodes: DataFrame,
     links: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-10,
+    tolerance: float = 1e-9,
     rows_per_block: int = ROWS_PER_BLOCK,
 ) -> DataFrame:
     """A `score` for each bigint `node`, averaging 1, from `links` (`source`, `target`, `weight`) among them."""
-    outgoing = materialize(links.groupBy("source").agg(*named(outgoing="sum(weight)")), "outgoing")
-    shares, link_size = materialize_and_measure(
-        links.join(outgoing, "source").selectExpr("source", "target", "weight / outgoing AS share"),
-        "shares",
-        row_count="count(*)",
-    )
-    block_count = max(1, math.ceil((nodes.count() + link_size["row_count"]) / rows_per_block))
+    outgoing = materialize(links.groupBy("source").agg(F.sum("weight").alias("outgoing")), "outgoing")
+    shares = links.join(outgoing, "source").selectExpr("source", "target", "weight / outgoing AS share")
+    shares, measured = materialize_and_measure(shares, "shares", links=F.count("*"))
+    block_count = max(1, math.ceil((nodes.count() + measured["links"]) / rows_per_block))
 
-    def block(node: str) -> str:
-        return f"pmod(xxhash64({node}), {block_count})"
+    def block(node: str) -> Column:
+        return F.pmod(F.xxhash64(node), block_count)
 
     def settle(block_nodes: pa.Table, block_links: pa.Table) -> pa.Table:
         return settle_scores(block_nodes, block_links, damping, tolerance / 100)
 
-    is_inner = f"{block('source')} = {block('target')}"
-    inner = shares.where(is_inner).select("*", *named(block=block("source"))).groupBy("block")
-    crossing = shares.where(f"NOT ({is_inner})")
-    state = nodes.selectExpr("node", "0D AS inflow")
+    is_inner = block("source") == block("target")
+    inner_links = shares.where(is_inner).withColumn("block", block("source")).groupBy("block")
+    inflows = nodes.select("node", F.lit(0.0).alias("inflow"))
     while True:
-        blocks = state.select("node", "inflow", *named(block=block("node"))).groupBy("block")
-        scores, level = materialize_and_measure(
-            blocks.cogroup(inner).applyInArrow(settle, "node long, inflow double, score double"),
-            "scores",
-            mean="coalesce(avg(score), 1)",
-        )
+        blocks = inflows.select("node", "inflow", block("node").alias("block")).groupBy("block")
+        settled = blocks.cogroup(inner_links).applyInArrow(settle, "node bigint, inflow double, score double")
+        scores, level = materialize_and_measure(settled, "scores", mean=F.avg("score"))
         if block_count == 1:
             break
-        state, change = materialize_and_measure(
-            _carry_across(scores, crossing), "inflows", largest="max(abs(inflow - previous) / score)"
-        )
+        carried = _carry_across(scores, shares.where(~is_inner))
+        inflows, change = materialize_and_measure(carried, "inflows", largest=F.max("change"))
         if change["largest"] <= tolerance:
             break
-    return scores.selectExpr("node", f"score / {level['mean']!r}D AS score")
+    return scores.select("node", (F.col("score") / level["mean"]).alias("score"))
 
 
-def _carry_across(scores: DataFrame, crossing: DataFrame) -> DataFrame:
-    """Each node's new `inflow` from other blocks, beside the `previous` one."""
+def _carry_across(scores: DataFrame, crossing_links: DataFrame) -> DataFrame:
+    """Each node's new `inflow` from other blocks, and its `change` relative to the node's score."""
     arriving = (
-        crossing.join(scores.selectExpr("node AS source", "score"), "source")
-        .groupBy(*named(node="target"))
-        .agg(*named(arriving="sum(share * score)"))
-    )
-    return scores.join(arriving, "node", "left").select(
-        "node", "score", *named(previous="inflow", inflow="coalesce(arriving, 0)")
+        crossing_links.join(scores.selectExpr("node AS source", "score"), "source")
+        .groupBy(F.col("target").alias("node"))
+        .agg(F.sum(F.col("share") * F.col("score")).alias("arriving"))
     )
+    inflow = F.zeroifnull("arriving")
+    change = F.abs(inflow - F.col("inflow")) / F.col("score")
+    return scores.join(arriving, "node", "left").select("node", inflow.alias("inflow"), change.alias("change"))

@@ -1,45 +1,42 @@
-"""Runs of consecutive rows that meet a condition, found block by block as in `ordered`."""
+"""Runs of consecutive rows, found block by block as in `ordered`."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from markbook.functions.expressions import ALL_ROWS, ROWS_SO_FAR, named, over, struct
-from markbook.operators.ordered import block_of
+from markbook.operators.ordered import block_of, earlier_rows
 
+# Together with the keys, these columns of `label_runs` identify a run.
+RUN = ("run_scope", "run_number")
 
-def run_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str], inside: str, grain: Sequence[str]) -> DataFrame:
-    """The rows that meet `inside`, counted in pieces that are labelled with their run.
 
-    Group the result by `keys`, `run_scope` and `run_start` to get whole runs. A piece has the
-    leading columns of `order`, the columns `grain`, its `row_count`, the lowest id as `first_id`,
-    and `reaches_end` if its run is still open at the key's last row.
+def label_runs(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], ends_run: str, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Cut each key's rows into runs, each of which closes with a row where the flag `ends_run` is true.
 
-    A run that lies within one block is complete there. Only each block's first and last run meet
-    those of the key's other blocks.
+    The key's last run may still be open. Rows of a run that agree on everything but the id come back
+    merged: with the keys, the leading columns of `order`, the flag and the columns `keep`, their
+    `row_count`, their lowest id as `first_id`, and the labels `RUN`.
+
+    A run that begins and ends inside one block is complete there, and keeps that block as its scope.
+    Only each block's first and last run meet those of the key's other blocks, in the null scope.
     """
     *leading, identifier = order
     block = [*leading, "_block"]
-    breaks = {
-        name: f"count_if(NOT ({inside})) {over([*keys, *block], [identifier], frame)}"
-        for name, frame in {"_breaks": ROWS_SO_FAR, "_block_breaks": ALL_ROWS}.items()
-    }
-    pieces = (
-        rows.withColumn("_block", F.expr(block_of(identifier)))
-        .select("*", *named(**breaks))
-        .groupBy(*keys, *block, "_breaks", "_block_breaks", *grain)
-        .agg(*named(row_count=f"count_if({inside})", first_id=f"min({identifier}) FILTER (WHERE {inside})"))
-        .withColumn("run_scope", F.expr(f"if(_breaks IN (0, _block_breaks), NULL, {struct(block)})"))
-    )
-    position = [*block, "_breaks"]
-    latest_break = f"last(if(_breaks > 0, {struct(position)}, NULL), true)"
-    so_far, overall = (over([*keys, "run_scope"], position, frame) for frame in (ROWS_SO_FAR, ALL_ROWS))
+    earlier_in_block = earlier_rows([*keys, *block], [identifier])
+    whole_block = earlier_in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ends = F.count_if(ends_run)
+    is_inner = F.col("_ends_before").between(1, F.col("_ends_in_block") - 1)
     return (
-        pieces.select("*", *named(run_start=f"{latest_break} {so_far}", _last_start=f"{latest_break} {overall}"))
-        .where("row_count > 0")
-        .withColumn("reaches_end", F.expr("run_scope IS NULL AND run_start <=> _last_start"))
-        .drop("_block", "_breaks", "_block_breaks", "_last_start")
+        rows.withColumn("_block", block_of(identifier))
+        .withColumns({"_ends_before": ends.over(earlier_in_block), "_ends_in_block": ends.over(whole_block)})
+        .groupBy(*keys, *block, "_ends_before", "_ends_in_block", ends_run, *keep)
+        .agg(F.count("*").alias("row_count"), F.min(identifier).alias("first_id"))
+        .withColumn("run_scope", F.when(is_inner, F.struct(*block)))
+        .withColumn("run_number", ends.over(earlier_rows([*keys, "run_scope"], [*leading, "first_id"])))
+        .drop("_block", "_ends_before", "_ends_in_block")
     )

@@ -1,27 +1,28 @@
-"""Cutting a table into consecutive ranges of about equal size."""
+"""Cutting a table into consecutive slices of about equal size."""
 
 from __future__ import annotations
 
-from itertools import pairwise
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 _QUANTILE_ACCURACY = 100
 
 
-def even_slices(rows: DataFrame, position: str, count: int) -> list[str]:
-    """At most `count` SQL conditions that split the rows, in order of a non-null integer `position`.
-
-    Every row meets exactly one condition, and rows with equal positions meet the same one.
-    """
+def even_cuts(rows: DataFrame, position: Column, count: int) -> list[int]:
+    """The values of a non-null integer `position` after which to cut the rows into at most `count` slices."""
     if count < 1:
         raise ValueError(f"Cannot cut a table into {count} slices")
     if count == 1:
-        return ["true"]
-    shares = ", ".join(f"{index / count}D" for index in range(1, count))
-    quantiles = rows.selectExpr(f"approx_percentile({position}, array({shares}), {_QUANTILE_ACCURACY * count})")
-    cuts = sorted(set(quantiles.first()[0] or []))
-    if not cuts:
-        return ["true"]
-    between = [f"{position} > {low} AND {position} <= {high}" for low, high in pairwise(cuts)]
-    return [f"{position} <= {cuts[0]}", *between, f"{position} > {cuts[-1]}"]
+        return []
+    shares = [index / count for index in range(1, count)]
+    quantiles = rows.select(F.percentile_approx(position, shares, _QUANTILE_ACCURACY * count)).first()[0]
+    return sorted(set(quantiles or []))
+
+
+def in_slice(position: Column, cuts: Sequence[int], number: int) -> Column:
+    """Whether a position falls in a slice, numbered from 0. It is a plain range, so Parquet scans prune by it."""
+    above = position > cuts[number - 1] if number > 0 else F.lit(True)
+    below = position <= cuts[number] if number < len(cuts) else F.lit(True)
+    return above & below

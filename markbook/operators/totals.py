@@ -1,4 +1,4 @@
-"""Facts reduced to additive totals.
+"""Facts reduced to the additive totals of `functions.measures`.
 
 Jobs call `totals` on surrogate keys before they join a dimension. Map-side aggregation then
 shrinks a dominant student or school to a few rows before anything is shuffled by that key.
@@ -6,20 +6,26 @@ shrinks a dominant student or school to a few rows before anything is shuffled b
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from markbook.functions.expressions import named
-from markbook.functions.measures import MERGED_TOTALS, TOTALS
+from markbook.functions.dates import start_year
+from markbook.functions.measures import fact_totals, merged_totals
 
 
-def totals(facts: DataFrame, *keys: str, **derived_keys: str) -> DataFrame:
+def totals(facts: DataFrame, *keys: Column | str) -> DataFrame:
     """Totals of facts per group. Spark prunes the totals that a plan does not use."""
-    return facts.groupBy(*keys, *named(**derived_keys)).agg(*named(**TOTALS))
+    return facts.groupBy(*keys).agg(*fact_totals())
 
 
-def merge_totals(partial: DataFrame, *keys: str) -> DataFrame:
+def merge_totals(partial: DataFrame, *keys: Column | str) -> DataFrame:
     """Totals rolled up to a coarser group."""
-    return partial.groupBy(*keys).agg(*named(**MERGED_TOTALS))
+    return partial.groupBy(*keys).agg(*merged_totals())
+
+
+def student_totals(facts: DataFrame, students: DataFrame, *keys: str) -> DataFrame:
+    """Totals per `student_code` and group, across all versions of the student."""
+    per_version = totals(facts, "student_sk", *keys)
+    return merge_totals(with_student_code(per_version, students), "student_code", *keys)
 
 
 def with_student_code(rows: DataFrame, students: DataFrame) -> DataFrame:
@@ -27,7 +33,6 @@ def with_student_code(rows: DataFrame, students: DataFrame) -> DataFrame:
     return rows.join(students.select("student_sk", "student_code"), "student_sk")
 
 
-def student_totals(facts: DataFrame, students: DataFrame, *keys: str, **derived_keys: str) -> DataFrame:
-    """Totals per `student_code` and group, across all versions of the student."""
-    per_version = totals(facts, "student_sk", *keys, **derived_keys)
-    return merge_totals(with_student_code(per_version, students), "student_code", *keys, *derived_keys)
+def with_first_year(facts: DataFrame) -> DataFrame:
+    """Add `first_year`, the calendar year in which each exam's academic year began."""
+    return facts.withColumn("first_year", start_year("exam_date_sk"))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from markbook.functions.expressions import named, struct
+from markbook.functions.conditions import first_true
 from markbook.operators.keys import assign_keys
 from markbook.scratch import materialize
 
@@ -16,24 +17,24 @@ def upsert(
 ) -> DataFrame:
     """The dimension after `incoming`, with `load_action` inserted, updated or untouched.
 
-    `incoming` has the columns `order` and all of the dimension's but the surrogate key. The last
-    row of a natural key wins. Stored keys stay, and new ones follow the order of first appearance.
+    `incoming` has the non-null columns `order` and all of the dimension's but the surrogate key. The
+    last row of a natural key wins; a stored row has no place in the order and so counts as the earliest.
+    Stored keys stay, and new ones follow the order of first appearance.
     """
     attributes = [column for column in stored.columns if column not in (natural_key, surrogate_key)]
-    latest = materialize(
-        incoming.groupBy(natural_key)
-        .agg(*named(latest=f"max_by({struct(attributes)}, {struct(order)})", first_seen=f"min({struct(order)})"))
-        .join(stored.select(natural_key, surrogate_key), natural_key, "left")
-        .select(surrogate_key, natural_key, "latest.*", "first_seen.*"),
+    position = F.struct(*order)
+    has_no_key = F.isnull(surrogate_key)
+    action = first_true({"inserted": has_no_key, "untouched": F.isnull("first_seen")}, "updated")
+    merged = materialize(
+        stored.unionByName(incoming, allowMissingColumns=True)
+        .groupBy(natural_key)
+        .agg(
+            F.max(surrogate_key).alias(surrogate_key),
+            F.max_by(F.struct(*attributes), position).alias("latest"),
+            F.min(F.when(has_no_key, position)).alias("first_seen"),
+        )
+        .select(surrogate_key, natural_key, "latest.*", "first_seen.*", action.alias("load_action")),
         "upsert",
     )
-    unkeyed = latest.where(f"{surrogate_key} IS NULL").drop(surrogate_key)
-
-    def labelled(rows: DataFrame, action: str) -> DataFrame:
-        return rows.selectExpr(*stored.columns, f"'{action}' AS load_action")
-
-    return (
-        labelled(stored.join(latest, natural_key, "left_anti"), "untouched")
-        .union(labelled(latest.where(f"{surrogate_key} IS NOT NULL"), "updated"))
-        .union(labelled(assign_keys(unkeyed, stored, surrogate_key, order), "inserted"))
-    )
+    newcomers = assign_keys(merged.where(has_no_key), stored, surrogate_key, order)
+    return merged.where(~has_no_key).unionByName(newcomers).select(*stored.columns, "load_action")

@@ -6,7 +6,8 @@ file is refused if it would close a version before it began or open one that is
 
 Whether a file is refused depends on which earlier files were. Instead of a job per file, each
 pass judges all files at once against the verdicts of the pass before. A verdict is final once
-all earlier ones are, so the passes reach the one sequential answer, usually in two or three.
+all earlier ones are, so the passes reach the one sequential answer: in one pass if all files are
+sound, and usually in two if some are not.
 
 A key's lines are cut into segments, one per file and block of line ids, and only a summary of
 each segment meets the key's other segments. That keeps a dominant key out of any one task.
@@ -17,44 +18,55 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from markbook.functions.conditions import first_true
 from markbook.functions.dates import OPEN_END
-from markbook.functions.expressions import ALL_ROWS, EARLIER_ROWS, first_true, named, over, struct
 from markbook.operators.keys import assign_keys
-from markbook.operators.ordered import block_of, with_next
+from markbook.operators.ordered import block_of, earlier_rows, with_next
 from markbook.schemas import LOAD_ORDER
-from markbook.scratch import materialize, materialize_and_measure
+from markbook.scratch import materialize_and_measure
 
 
 @dataclass(frozen=True)
 class Versioning:
-    """How a dimension keeps history. `may_open` is the condition a line must meet to open a version."""
+    """How a dimension keeps history.
+
+    Attributes:
+        natural_key: The column that all versions of an entity share.
+        surrogate_key: The column that identifies one version.
+        tracked: The columns in which a change opens a new version.
+        may_open: The condition that a line must meet in order to open one.
+    """
 
     natural_key: str
     surrogate_key: str
     tracked: Sequence[str]
-    may_open: str = "true"
+    may_open: Column
+
 
+def apply_snapshots(history: DataFrame, lines: DataFrame, versioning: Versioning) -> tuple[DataFrame, DataFrame]:
+    """Apply snapshot lines to a history.
 
-def apply_snapshots(
-    history: DataFrame, lines: DataFrame, files: DataFrame, versioning: Versioning
-) -> tuple[DataFrame, DataFrame]:
-    """Return the history after the snapshots, and `files` with the final verdicts.
+    Args:
+        history: The stored versions, with `valid_from`, `valid_to` and `is_current`.
+        lines: `file_id`, `line_id`, the dimension's attributes, and `valid_from`, the day on which they held.
+        versioning: The dimension's keys and rules.
 
-    `lines` has `file_id`, `line_id`, the dimension's attributes, and `valid_from`, the day on which
-    they held. `files` has a row per `file_id` with a `rejection` that is null unless the file is
-    already ruled out. The history comes back with the flags `was_opened` and `was_closed`.
+    Returns:
+        The new history, with the flags `was_opened` and `was_closed`, and the `file_id` and `fault`
+        of each refused file.
     """
-    candidates = _candidates(history, _without_refused(lines, files), versioning).persist()
+    candidates = _candidates(history, lines, versioning).persist()
     try:
-        opened, verdicts = _settle(candidates, lines.columns, files, versioning)
+        openings, refused = _settle(candidates, lines.columns, versioning)
     finally:
         candidates.unpersist()
     columns = [*history.columns, "was_opened", "was_closed"]
-    stored_versions = _close_superseded(history, opened, versioning).select(*columns)
-    return stored_versions.union(_as_versions(opened, history, versioning).select(*columns)), verdicts
+    old_versions = _close_superseded(history, openings, versioning).select(*columns)
+    new_versions = _as_versions(openings, history, versioning).select(*columns)
+    return old_versions.union(new_versions), refused
 
 
 def _candidates(history: DataFrame, lines: DataFrame, versioning: Versioning) -> DataFrame:
@@ -64,25 +76,24 @@ def _candidates(history: DataFrame, lines: DataFrame, versioning: Versioning) ->
     its file is accepted, so it can stay in the `_scope` of its segment. Heads carry the summary of
     their segment and meet in the null scope, behind the stored version, which has a null file.
     """
-    key = versioning.natural_key
-    in_order, whole = (over([key, "_segment"], ["line_id"], frame) for frame in ("", ALL_ROWS))
-    change_day = "if(_before IS NULL, NULL, valid_from)"
-    summary = {
-        "_closing_state": f"last(_state) {whole}",
-        "_first_change": f"min({change_day}) {whole}",
-        "_last_change": f"max({change_day}) {whole}",
-    }
+    key, state = versioning.natural_key, F.struct(*versioning.tracked)
+    in_segment = Window.partitionBy(key, "file_id", "_block").orderBy("line_id")
+    whole_segment = in_segment.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_head = F.isnull("_state_before")
+    change_day = F.when(~is_head, F.col("valid_from"))
     stored = history.where("is_current").select(
-        key, *named(_closing_state=struct(versioning.tracked), _last_change="valid_from")
+        key, state.alias("_closing_state"), F.col("valid_from").alias("_last_change")
     )
     return (
-        lines.select("*", *named(_segment=struct(["file_id", block_of("line_id")]), _state=struct(versioning.tracked)))
-        .withColumn("_before", F.expr(f"lag(_state) {in_order}"))
-        .where("NOT (_before <=> _state)")
+        lines.withColumn("_block", block_of("line_id"))
+        .withColumn("_state_before", F.lag(state).over(in_segment))
+        .where(~state.eqNullSafe(F.col("_state_before")))
         .select(
             *lines.columns,
-            *named(_scope="if(_before IS NULL, NULL, _segment)"),
-            *named(**{name: f"if(_before IS NULL, {value}, NULL)" for name, value in summary.items()}),
+            F.when(~is_head, F.struct("file_id", "_block")).alias("_scope"),
+            F.when(is_head, F.last(state).over(whole_segment)).alias("_closing_state"),
+            F.when(is_head, F.min(change_day).over(whole_segment)).alias("_first_change"),
+            F.when(is_head, F.max(change_day).over(whole_segment)).alias("_last_change"),
         )
         .unionByName(stored, allowMissingColumns=True)
         .repartition(key, "_scope")
@@ -90,81 +101,71 @@ def _candidates(history: DataFrame, lines: DataFrame, versioning: Versioning) ->
     )
 
 
-def _settle(
-    candidates: DataFrame, columns: Sequence[str], files: DataFrame, versioning: Versioning
-) -> tuple[DataFrame, DataFrame]:
-    """Judge all files until none changes sides; return the lines that then open versions, and the verdicts."""
-    fault = first_true(backdated_change="any(_backdated)", illegal_value=f"any(_opens AND NOT {versioning.may_open})")
-    verdicts = files.withColumn("_ruled_out", F.expr("rejection"))
+def _settle(candidates: DataFrame, columns: Sequence[str], versioning: Versioning) -> tuple[DataFrame, DataFrame]:
+    """Judge all files until none changes sides; return the lines that then open versions, and the refused files."""
+    opens, fault = _replay_rules(versioning)
+    refused, refused_count = candidates.select("file_id", F.lit("").alias("fault")).limit(0), 0
     while True:
-        replayed = _replay(candidates, verdicts, versioning).where("_opens OR _backdated")
-        events = materialize(replayed.select(*columns, "_opens", "_backdated"), "snapshot-events")
-        faults = events.groupBy("file_id").agg(*named(_fault=fault))
-        revised = verdicts.join(faults, "file_id", "left").withColumns(
-            {
-                "rejection": F.expr("coalesce(_ruled_out, _fault)"),
-                "_turned": F.expr("(coalesce(_ruled_out, _fault) IS NULL) != (rejection IS NULL)"),
-            }
-        )
-        verdicts, measured = materialize_and_measure(revised.drop("_fault"), "file-verdicts", turned="count_if(_turned)")
-        if not measured["turned"]:
-            return _without_refused(events.where("_opens"), verdicts).select(*columns), verdicts.select(*files.columns)
-
-
-def _replay(candidates: DataFrame, verdicts: DataFrame, versioning: Versioning) -> DataFrame:
-    """Tell for each candidate whether it `_opens` a version, and whether it or its segment is `_backdated`.
-
-    A line sees the earlier lines of its own file and of the files that `verdicts` accepts.
-    """
-    in_order, earlier = (over([versioning.natural_key, "_scope"], LOAD_ORDER, frame) for frame in ("", EARLIER_ROWS))
-    state_before = (
-        f"if(lag(file_id) {in_order} = file_id, lag(_closing_state) {in_order}, "
-        f"last(if(_refused, NULL, _closing_state), true) {earlier})"
-    )
-    start = "coalesce(_last_change, if(_opens, valid_from, NULL))"
-    in_last_file = f"(max(struct(file_id, {start} AS start)) {earlier})"
-    current_since = (
-        f"greatest(max(if(_refused, NULL, {start})) {earlier}, "
-        f"if({in_last_file}.file_id = file_id, {in_last_file}.start, NULL))"
-    )
-    refused = verdicts.where("rejection IS NOT NULL").selectExpr("file_id", "true AS _refused")
-    return (
-        candidates.join(refused, "file_id", "left")
-        .withColumn("_opens", F.expr(f"_scope IS NOT NULL OR NOT ({struct(versioning.tracked)} <=> {state_before})"))
-        .withColumn("_since", F.expr(current_since))
-        .where("file_id IS NOT NULL")
-        .withColumn(
-            "_backdated", F.expr("if(_opens, valid_from < _since OR _first_change < valid_from, _first_change < _since)")
+        replayed = (
+            candidates.join(refused, "file_id", "left")
+            .withColumn("_refused", F.isnotnull("fault"))
+            .withColumn("_opens", opens)
+            .withColumn("fault", fault)
+            .where("_opens OR fault IS NOT NULL")
+            .select(*columns, "_refused", "fault")
         )
-    )
-
-
-def _without_refused(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
-    return lines.join(verdicts.where("rejection IS NOT NULL"), "file_id", "left_anti")
-
-
-def _close_superseded(history: DataFrame, opened: DataFrame, versioning: Versioning) -> DataFrame:
+        events, found = materialize_and_measure(replayed, "snapshot-events", faults=F.count("fault"))
+        if found["faults"] == refused_count == 0:
+            break
+        faulty = events.where("fault IS NOT NULL").groupBy("file_id", "_refused").agg(F.min("fault").alias("fault"))
+        refused, files = materialize_and_measure(faulty, "refused", total=F.count("*"), again=F.count_if("_refused"))
+        if files["total"] == files["again"] == refused_count:
+            break
+        refused_count = files["total"]
+    return events.where("NOT _refused").select(*columns), refused.select("file_id", "fault")
+
+
+def _replay_rules(versioning: Versioning) -> tuple[Column, Column]:
+    """Whether a candidate opens a version, and, given that as `_opens`, the fault of it or its segment."""
+    earlier = earlier_rows([versioning.natural_key, "_scope"], LOAD_ORDER)
+
+    def left_behind(value: Column) -> Column:
+        """The last non-null `value` before a line: in its own file, or else in any that is not refused."""
+        nearest = F.last(F.when(value.isNotNull(), F.struct("file_id", value.alias("value"))), True).over(earlier)
+        accepted = F.last(F.when(~F.col("_refused"), value), True).over(earlier)
+        return F.when(nearest["file_id"] == F.col("file_id"), nearest["value"]).otherwise(accepted)
+
+    differs = ~F.struct(*versioning.tracked).eqNullSafe(left_behind(F.col("_closing_state")))
+    own_start = F.when(F.col("_opens"), F.col("valid_from"))
+    current_since = left_behind(F.coalesce("_last_change", own_start))
+    backdated = (own_start < current_since) | (F.col("_first_change") < F.coalesce(own_start, current_since))
+    faults = {"backdated_change": backdated, "illegal_value": F.col("_opens") & ~versioning.may_open}
+    return F.isnotnull("file_id") & differs, first_true(faults)
+
+
+def _close_superseded(history: DataFrame, openings: DataFrame, versioning: Versioning) -> DataFrame:
     """End current versions where their key's first new one starts. Accepted starts never fall."""
-    successors = opened.groupBy(versioning.natural_key).agg(*named(_superseded_on="min(valid_from)"))
-    closes = "(is_current AND _superseded_on IS NOT NULL)"
+    successors = openings.groupBy(versioning.natural_key).agg(F.min("valid_from").alias("_superseded_on"))
+    closes = F.col("is_current") & F.isnotnull("_superseded_on")
     return history.join(successors, versioning.natural_key, "left").withColumns(
         {
-            "valid_to": F.expr(f"if({closes}, _superseded_on, valid_to)"),
-            "is_current": F.expr("is_current AND _superseded_on IS NULL"),
+            "valid_to": F.when(closes, F.col("_superseded_on")).otherwise(F.col("valid_to")),
+            "is_current": F.col("is_current") & ~closes,
             "was_opened": F.lit(False),
-            "was_closed": F.expr(closes),
+            "was_closed": closes,
         }
     )
 
 
-def _as_versions(opened: DataFrame, history: DataFrame, versioning: Versioning) -> DataFrame:
-    keyed = assign_keys(opened, history, versioning.surrogate_key, LOAD_ORDER)
-    return with_next(keyed, [versioning.natural_key], LOAD_ORDER, "valid_from", "_next_start").select(
-        "*",
-        *named(
-            valid_to=f"coalesce(_next_start, {OPEN_END})",
-            is_current="_next_start IS NULL",
-            was_opened="true",
-            was_closed="_next_start IS NOT NULL",
-        ),
+def _as_versions(openings: DataFrame, history: DataFrame, versioning: Versioning) -> DataFrame:
+    """Key the new versions in load order, and end each where the next of its natural key starts."""
+    keyed = assign_keys(openings, history, versioning.surrogate_key, LOAD_ORDER)
+    chained = with_next(keyed, [versioning.natural_key], LOAD_ORDER, F.col("valid_from"), "_next_start")
+    return chained.withColumns(
+        {
+            "valid_to": F.coalesce("_next_start", F.lit(OPEN_END)),
+            "is_current": F.isnull("_next_start"),
+            "was_opened": F.lit(True),
+            "was_closed": F.isnotnull("_next_start"),
+        }
     )

@@ -8,26 +8,22 @@ from markbook.plans.sandbox import stored_dimensions
 from markbook.plans.shapes import as_double, as_text, labelled_union
 from markbook.quality import constraints
 from markbook.quality.audit import audit_star
-from markbook.schemas import EXAM_TYPES, GENDERS, SCHOOL_TYPES
 from markbook.sources.tables import read_table, read_tables
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of nulls in every column of the staged tables, all of which are required."""
     tables = ("staged_students", "staged_grades")
-    return labelled_union("table_name", {name: constraints.null_counts(read_table(spark, data_dir, name)) for name in tables})
+    counts = {name: constraints.null_counts(read_table(spark, data_dir, name)) for name in tables}
+    return labelled_union("table_name", counts)
 
 
 def check_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """School types, genders and exam types that are not on their lists."""
-    domains = {
-        "school_feed": ("school_type", SCHOOL_TYPES),
-        "staged_students": ("gender", GENDERS),
-        "staged_grades": ("exam_type", EXAM_TYPES),
-    }
+    columns = {"school_feed": "school_type", "staged_students": "gender", "staged_grades": "exam_type"}
     violations = {
-        name: constraints.domain_violations(read_table(spark, data_dir, name), column, allowed)
-        for name, (column, allowed) in domains.items()
+        name: constraints.domain_violations(read_table(spark, data_dir, name), column)
+        for name, column in columns.items()
     }
     return labelled_union("table_name", violations)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from markbook.loading.grades import REASONS, file_report
 from markbook.loading.loaders import log_verdicts
-from markbook.loading.verdicts import accepted_lines, screen_files
+from markbook.loading.verdicts import screen_files
 from markbook.maintenance.quarantine import quarantine_unresolved
 from markbook.operators.ordered import number_rows
 from markbook.plans.sandbox import copy_of, copy_of_star, csv_delivery, stored_dimensions
@@ -27,17 +27,17 @@ def read_grade_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_student_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed records from the student CSV files that have no bad line. A `load_log` names the others."""
     delivery = csv_delivery(spark, data_dir, STUDENT_FEED)
-    lines = typed(delivery.lines, STUDENT_FEED)
-    verdicts = screen_files(lines, delivery)
+    records, verdicts = screen_files(typed(delivery.lines, STUDENT_FEED), delivery)
     with copy_of(spark, data_dir).update() as update:
         log_verdicts(update, STUDENT_FEED, verdicts)
-    return accepted_lines(lines, verdicts).select("line_id", "file_id", *STUDENT_FEED.fields)
+    return records.select("line_id", "file_id", *STUDENT_FEED.fields)
 
 
 def csv_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every CSV file, whether it can be read and where it first fails."""
     feeds = (GRADE_FEED, STUDENT_FEED)
-    return labelled_union("feed", {feed.label: readability(csv_delivery(spark, data_dir, feed), feed) for feed in feeds})
+    verdicts = {feed.label: readability(csv_delivery(spark, data_dir, feed), feed) for feed in feeds}
+    return labelled_union("feed", verdicts)
 
 
 def feed_field_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,8 @@ def feed_field_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, stray spaces, distinct values and the commonest value of every field of the four feeds."""
-    return labelled_union("feed", {feed.table: profile(read_table(spark, data_dir, feed.table), feed) for feed in FEEDS})
+    profiles = {feed.table: profile(read_table(spark, data_dir, feed.table), feed) for feed in FEEDS}
+    return labelled_union("feed", profiles)
 
 
 def grade_bands(spark: SparkSession, data_dir: str) -> DataFrame:

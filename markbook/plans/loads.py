@@ -4,42 +4,44 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from contextlib import suppress
-from functools import partial, reduce
+from datetime import UTC, datetime
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markbook.analytics.standard_reports import SCHOOL_RANKING, run_report
-from markbook.functions.dates import key_to_year_month
-from markbook.functions.expressions import first_true, named
-from markbook.functions.measures import TENTHS
+from markbook.analytics.star import control_totals
+from markbook.functions.conditions import first_true
 from markbook.loading import loaders
 from markbook.loading.dimensions import merge_courses, merge_schools, merge_students
 from markbook.loading.full_load import LoadOptions, LoadStopped, bootstrap, load_all
-from markbook.loading.grades import Dimensions, new_facts
+from markbook.loading.grades import new_facts
+from markbook.loading.lookups import Dimensions
 from markbook.loading.verdicts import Outcome
-from markbook.plans.sandbox import STORED_TABLES, copy_of, copy_of_star, csv_delivery, registered
-from markbook.plans.shapes import as_double, fact_listing, version_listing
-from markbook.schemas import COURSE_FEED, GRADE_FEED, SCHOOL_FEED, STAR, STUDENT_FEED, Feed, ddl
+from markbook.plans.sandbox import STORED_TABLES, copy_of, copy_of_star, csv_delivery, feed_delivery, registered
+from markbook.plans.shapes import as_double, fact_listing, labelled_union, version_listing
+from markbook.quality.constraints import IntegrityError
+from markbook.schemas import COURSE_FEED, DIMENSION_FEEDS, GRADE_FEED, SCHOOL_FEED, STAR, STUDENT_FEED, Feed
 from markbook.scratch import materialize, new_folder
 from markbook.session import concurrently
 from markbook.sources.calendar import calendar
 from markbook.sources.feeds import Delivery
-from markbook.sources.tables import read_table, table_path
+from markbook.sources.tables import empty_table, table_path
 from markbook.warehouse.store import Warehouse
 
 
-def bootstrap_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the star from the feeds alone, and list each fact through the rows its keys point at."""
-    location = new_folder(spark, "warehouse")
+def bootstrap_warehouse(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Build the star from the feeds alone, Parquet or CSV, and list each fact through the rows it points at."""
+    location = location or new_folder(spark, "warehouse")
     bootstrap(spark, data_dir, location)
     days, schools, courses, students, facts = Warehouse(spark, location).tables(*STAR)
     return (
-        facts.join(days.withColumnRenamed("date_sk", "exam_date_sk"), "exam_date_sk")
-        .join(courses, "course_sk")
+        facts.join(students, "student_sk")
         .join(schools.drop("city"), "school_sk")
-        .join(students, "student_sk")
+        .join(courses, "course_sk")
+        .join(days.withColumnRenamed("date_sk", "exam_date_sk"), "exam_date_sk")
         .selectExpr(
             "grade_id",
             "student_code",
@@ -62,8 +64,8 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all feeds into the stored star, and report each step's counts beside the size of its table."""
     warehouse = copy_of(spark, data_dir, *STORED_TABLES)
     reports = loaders.reports_frame(spark, load_all(spark, data_dir, warehouse.root.location))
-    sizes = [warehouse.table(name).select(*named(step=repr(name), table_rows="count(*)")) for name in STAR]
-    return reports.join(reduce(DataFrame.union, sizes), "step")
+    sizes = {name: warehouse.table(name).select(F.count("*").alias("table_rows")) for name in STAR}
+    return reports.join(labelled_union("step", sizes), "step")
 
 
 def load_schools(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +91,10 @@ def load_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_grades_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the grades delivered as CSV text, and list the new facts with the lines they came from."""
+    """Append the grades delivered as CSV text, and list the new facts with the lines they came from.
+
+    `loaders.load_files` does the same for CSV files on disk.
+    """
     warehouse = copy_of_star(spark, data_dir)
     before = warehouse.snapshot()
     with warehouse.update() as update:
@@ -107,15 +112,13 @@ def reload_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = copy_of_star(spark, data_dir)
     first = _append_grades(warehouse, data_dir).withColumn("load_pass", F.lit(1))
     with warehouse.update() as update:
-        feeds = (SCHOOL_FEED, COURSE_FEED, STUDENT_FEED)
-        concurrently(spark, [partial(loaders.LOADERS[f.label], update, _delivery(spark, data_dir, f)) for f in feeds])
+        deliveries = {feed.label: feed_delivery(spark, data_dir, feed) for feed in DIMENSION_FEEDS}
+        concurrently(spark, [partial(loaders.LOADERS[label], update, files) for label, files in deliveries.items()])
     second = _append_grades(warehouse, data_dir).withColumn("load_pass", F.lit(2))
     if repeated := _load(warehouse, data_dir, GRADE_FEED).rows_inserted:
-        raise RuntimeError(f"Repeating the load inserted {repeated} facts")
-    added = first.union(second).join(warehouse.table("dim_student"), "student_sk")
-    return as_double(
-        added.select("grade_id", "load_pass", "student_code", "valid_from", "exam_date_sk", "grade_value"), "grade_value"
-    )
+        raise IntegrityError(f"Repeating the load inserted {repeated} facts")
+    added = as_double(first.union(second), "grade_value").join(warehouse.table("dim_student"), "student_sk")
+    return added.select("grade_id", "load_pass", "student_code", "valid_from", "exam_date_sk", "grade_value")
 
 
 def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,22 +136,7 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     with suppress(LoadStopped):
         load_all(spark, data_dir, location, LoadOptions(grade_batches=2, should_stop=at_second_grade_batch))
     load_all(spark, data_dir, location)
-
-    facts, schools, students = Warehouse(spark, location).tables("fact_grades", "dim_school", "dim_student")
-    months = (
-        facts.join(students.select("student_sk", "is_current"), "student_sk")
-        .groupBy("school_sk", *named(exam_month=key_to_year_month("exam_date_sk")))
-        .agg(
-            *named(
-                fact_count="count(*)",
-                distinct_grade_ids="count(DISTINCT grade_id)",
-                grade_sum=f"sum({TENTHS}) / 10",
-                student_versions="count(DISTINCT student_sk)",
-                on_current_version="count_if(is_current)",
-            )
-        )
-    )
-    return schools.select("school_sk", "school_code").join(months, "school_sk").drop("school_sk")
+    return control_totals(*Warehouse(spark, location).tables("fact_grades", "dim_student", "dim_school"))
 
 
 def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,33 +144,28 @@ def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     with registered(copy_of(spark, data_dir, *STORED_TABLES)) as warehouse:
         before = materialize(warehouse.catalog.describe(*STAR), "table-counts")
         warehouse.reset()
-        after = warehouse.catalog.describe(*STAR)
-    return before.selectExpr("table_name", "row_count AS rows_before").join(
-        after.withColumnRenamed("row_count", "rows_after"), "table_name"
-    )
+        after = warehouse.catalog.describe(*STAR).withColumnRenamed("row_count", "rows_after")
+    return before.selectExpr("table_name", "row_count AS rows_before").join(after, "table_name")
 
 
 def feeds_to_school_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the schools straight from the feeds, by the rules of a full load but without a warehouse."""
-    empty = {name: spark.createDataFrame([], ddl(columns)).limit(0) for name, columns in STAR.items()}
 
-    def build(table: str, merge: Callable[[DataFrame, Delivery], Outcome], feed: Feed) -> DataFrame:
-        return materialize(merge(empty[table], _delivery(spark, data_dir, feed)).rows, table)
+    def build(table: str, feed: Feed, merge: Callable[[DataFrame, Delivery], Outcome]) -> DataFrame:
+        return materialize(merge(empty_table(spark, STAR[table]), feed_delivery(spark, data_dir, feed)).rows, table)
 
+    now = datetime.now(UTC)
     builds = [
-        partial(build, "dim_school", merge_schools, SCHOOL_FEED),
-        partial(build, "dim_course", merge_courses, COURSE_FEED),
-        partial(build, "dim_student", merge_students, STUDENT_FEED),
+        partial(build, "dim_school", SCHOOL_FEED, partial(merge_schools, now=now)),
+        partial(build, "dim_course", COURSE_FEED, partial(merge_courses, now=now)),
+        partial(build, "dim_student", STUDENT_FEED, merge_students),
     ]
     dimensions = Dimensions(calendar(spark), *concurrently(spark, builds))
-    facts = new_facts(empty["fact_grades"], dimensions, _delivery(spark, data_dir, GRADE_FEED)).rows
+    grade_files = feed_delivery(spark, data_dir, GRADE_FEED)
+    facts = new_facts(empty_table(spark, STAR["fact_grades"]), dimensions, grade_files).rows
     return run_report(SCHOOL_RANKING, fact_grades=facts, dim_school=dimensions.dim_school)
 
 
-def _delivery(spark: SparkSession, data_dir: str, feed: Feed) -> Delivery:
-    return Delivery(read_table(spark, data_dir, feed.table))
-
-
 def _load(warehouse: Warehouse, data_dir: str, feed: Feed) -> loaders.StepReport:
     return loaders.load_files(warehouse, feed, table_path(data_dir, feed.table))
 
@@ -199,6 +182,6 @@ def _upserted(spark: SparkSession, data_dir: str, feed: Feed, table: str) -> Dat
     surrogate_key, code, *attributes, _ = STAR[table]
     before = warehouse.table(table).selectExpr(code, "updated_at AS stamp_before")
     _load(warehouse, data_dir, feed)
-    action = first_true("untouched", inserted="stamp_before IS NULL", updated="updated_at != stamp_before")
+    actions = {"inserted": F.isnull("stamp_before"), "updated": F.col("updated_at") != F.col("stamp_before")}
     compared = warehouse.table(table).join(before, code, "left")
-    return compared.select(code, surrogate_key, *attributes, *named(load_action=action))
+    return compared.select(code, surrogate_key, *attributes, first_true(actions, "untouched").alias("load_action"))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from markbook.analytics import standard_reports
 from markbook.loading.loaders import load_files
 from markbook.plans.sandbox import copy_of, copy_of_star, registered
+from markbook.plans.shapes import labelled_union
 from markbook.schemas import GRADE_FEED
 from markbook.scratch import materialize
 from markbook.sources.tables import read_table, table_path
@@ -77,9 +77,11 @@ def _report(spark: SparkSession, data_dir: str, report: str, *tables: str) -> Da
 
 
 def _view_totals(warehouse: Warehouse) -> DataFrame:
+    """Each published view's number of rows, and the exams or versions that they count."""
+
     def total(view: str) -> DataFrame:
         rows = query_view(warehouse, view)
         counted = "exam_count" if "exam_count" in rows.columns else "version_count"
-        return rows.selectExpr(f"'{view}' AS view_name", "count(*) AS rows", f"coalesce(sum({counted}), 0) AS total")
+        return rows.select(F.count("*").alias("rows"), F.zeroifnull(F.sum(counted)).alias("total"))
 
-    return reduce(DataFrame.union, map(total, standard_reports.VIEWS))
+    return labelled_union("view_name", {view: total(view) for view in standard_reports.VIEWS})

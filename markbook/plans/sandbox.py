@@ -6,10 +6,11 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from markbook.loading.grades import Dimensions
 from markbook.loading.loaders import load_calendar
+from markbook.loading.lookups import Dimensions
 from markbook.schemas import STAR, Feed
 from markbook.scratch import new_folder
 from markbook.sources.calendar import calendar
@@ -45,9 +46,14 @@ def stored_dimensions(spark: SparkSession, data_dir: str) -> Dimensions:
     return Dimensions(calendar(spark), *read_tables(spark, data_dir, "dim_school", "dim_course", "dim_student"))
 
 
+def feed_delivery(spark: SparkSession, data_dir: str, feed: Feed) -> Delivery:
+    """The files of one feed that the data folder holds as a table of fields."""
+    return Delivery(read_table(spark, data_dir, feed.table))
+
+
 def csv_delivery(spark: SparkSession, data_dir: str, feed: Feed) -> Delivery:
     """The files of one feed that the data folder holds as CSV text."""
-    return bind_fields(read_table(spark, data_dir, "csv_lines").where(f"feed = '{feed.label}'"), feed)
+    return bind_fields(read_table(spark, data_dir, "csv_lines").where(F.col("feed") == feed.label), feed)
 
 
 @contextmanager

@@ -18,17 +18,17 @@ from markbook.schemas import DIM_STUDENT
 
 def as_double(rows: DataFrame, *columns: str) -> DataFrame:
     """Turn decimal columns into doubles."""
-    return rows.withColumns({column: F.expr(f"double({column})") for column in columns})
+    return rows.withColumns({column: F.col(column).cast("double") for column in columns})
 
 
 def as_text(rows: DataFrame, *columns: str) -> DataFrame:
     """Turn date columns into yyyy-MM-dd text."""
-    return rows.withColumns({column: F.expr(f"string({column})") for column in columns})
+    return rows.withColumns({column: F.col(column).cast("string") for column in columns})
 
 
 def labelled_union(column: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     """Results with the same layout as one, with each part's label in a leading column."""
-    return reduce(DataFrame.union, (rows.selectExpr(f"'{label}' AS {column}", "*") for label, rows in parts.items()))
+    return reduce(DataFrame.union, (rows.select(F.lit(label).alias(column), "*") for label, rows in parts.items()))
 
 
 def fact_listing(facts: DataFrame) -> DataFrame:

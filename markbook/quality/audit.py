@@ -2,58 +2,41 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
-
-from markbook.functions.expressions import all_present, one_of
-from markbook.functions.grades import LETTERS, on_scale
-from markbook.loading.grades import Dimensions
-from markbook.quality.constraints import current_violations, dimension_keys, unmatched_keys, validity_violations
-from markbook.schemas import EXAM_TYPES, GENDERS, SCHOOL_TYPES
-
-UNIQUE_COLUMNS = {
-    "dim_date": ("date_sk", "full_date"),
-    "dim_school": ("school_sk", "school_code"),
-    "dim_course": ("course_sk", "course_code"),
-    "dim_student": ("student_sk",),
-    "fact_grades": ("grade_id",),
-}
-VALUE_RULES = {
-    "dim_school": {"school_type": one_of("school_type", SCHOOL_TYPES)},
-    "dim_student": {"gender": one_of("gender", GENDERS)},
-    "fact_grades": {
-        "exam_type": one_of("exam_type", EXAM_TYPES),
-        "grade_letter": one_of("grade_letter", LETTERS),
-        "grade_value": on_scale("grade_value"),
-        "attempt_number": "(attempt_number >= 1)",
-    },
-}
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from markbook.functions.conditions import all_present
+from markbook.loading.lookups import FOREIGN_KEYS, Dimensions
+from markbook.quality.constraints import current_violations, unmatched_keys, validity_violations
+from markbook.quality.rules import UNIQUE_COLUMNS, VALUE_RULES, is_legal
 
 
 def audit_star(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     """A row per table and rule, with the number of `violations` and whether it `passed`."""
     findings = []
     for table, rows in {**dimensions._asdict(), "fact_grades": facts}.items():
-        row_rules = {f"legal {column}": rule for column, rule in VALUE_RULES.get(table, {}).items()}
-        row_rules["no nulls"] = all_present(rows.columns)
-        findings.append(_measure(table, rows, {name: f"count_if(NOT {rule})" for name, rule in row_rules.items()}))
-        repeats = {f"unique {column}": f"count({column}) - count(DISTINCT {column})" for column in UNIQUE_COLUMNS[table]}
-        findings.append(_measure(table, rows, repeats))
+        illegal = {f"legal {name}": F.count_if(~is_legal(name)) for name in rows.columns if name in VALUE_RULES}
+        repeats = {f"unique {name}": F.count(name) - F.count_distinct(name) for name in UNIQUE_COLUMNS[table]}
+        findings.append(_count_violations(table, rows, {"no nulls": F.count_if(~all_present(rows.columns)), **illegal}))
+        findings.append(_count_violations(table, rows, repeats))
 
     students = dimensions.dim_student
-    orphans = {f"known {key}": f"sum(row_count) FILTER (WHERE column_name = '{key}')" for key in dimension_keys(dimensions)}
+    orphans = {f"known {key}": F.sum(F.when(F.col("column_name") == key, F.col("row_count"))) for key in FOREIGN_KEYS}
     findings += [
-        _measure("dim_student", validity_violations(students), {"no overlapping versions": "count(*)"}),
-        _measure("dim_student", current_violations(students), {"one current version": "count(*)"}),
-        _measure("fact_grades", unmatched_keys(facts, dimensions), orphans),
+        _count_violations("dim_student", validity_violations(students), {"no overlapping versions": F.count("*")}),
+        _count_violations("dim_student", current_violations(students), {"one current version": F.count("*")}),
+        _count_violations("fact_grades", unmatched_keys(facts, dimensions), orphans),
     ]
-    return reduce(DataFrame.union, findings).selectExpr("*", "violations = 0 AS passed")
+    return reduce(DataFrame.union, findings).withColumn("passed", F.col("violations") == 0)
 
 
-def _measure(table: str, rows: DataFrame, counts: dict[str, str]) -> DataFrame:
+def _count_violations(table: str, rows: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
     """Evaluate an aggregate per rule in one pass, and return a row for each."""
-    pairs = ", ".join(f"'{rule}', coalesce({count}, 0)" for rule, count in counts.items())
-    return rows.selectExpr(f"map({pairs}) AS counts").selectExpr(
-        f"'{table}' AS table_name", "explode(counts) AS (rule, violations)"
+    return (
+        rows.select(*(F.zeroifnull(count).alias(rule) for rule, count in counts.items()))
+        .unpivot([], list(counts), "rule", "violations")
+        .select(F.lit(table).alias("table_name"), "rule", "violations")
     )

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from markbook.functions.expressions import named, one_of
-from markbook.functions.grades import on_scale
-from markbook.loading.grades import Dimensions
+from markbook.loading.lookups import FOREIGN_KEYS, Dimensions
 from markbook.operators.intervals import gaps, overlapping
+from markbook.quality.rules import is_legal
 
 
 class IntegrityError(ValueError):
@@ -20,64 +18,59 @@ class IntegrityError(ValueError):
 
 def null_counts(rows: DataFrame) -> DataFrame:
     """A row per column with its number of nulls, from a single pass."""
-    counts = ", ".join(f"'{column}', count_if({column} IS NULL)" for column in rows.columns)
     return (
-        rows.select(*named(row_count="count(*)", nulls=f"map({counts})"))
-        .selectExpr("row_count", "explode(nulls) AS (column_name, null_count)")
-        .selectExpr("column_name", "row_count", "null_count", "null_count = 0 AS passed")
+        rows.select(F.count("*").alias("row_count"), *(F.count(column).alias(column) for column in rows.columns))
+        .unpivot("row_count", rows.columns, "column_name", "filled")
+        .selectExpr("column_name", "row_count", "row_count - filled AS null_count", "filled = row_count AS passed")
     )
 
 
-def domain_violations(rows: DataFrame, column: str, allowed: Iterable[str]) -> DataFrame:
-    """Each non-null value of the column that is not allowed, with its number of rows."""
+def domain_violations(rows: DataFrame, column: str) -> DataFrame:
+    """Each non-null value that the column does not allow, with its number of rows."""
     return (
-        rows.where(f"NOT {one_of(column, allowed)}")
-        .groupBy(*named(column_name=repr(column), bad_value=column))
-        .agg(*named(row_count="count(*)"))
+        rows.where(~is_legal(column))
+        .groupBy(F.lit(column).alias("column_name"), F.col(column).alias("bad_value"))
+        .agg(F.count("*").alias("row_count"))
     )
 
 
 def range_violations(facts: DataFrame) -> DataFrame:
     """Facts whose grade is off the scale or whose attempt number is not positive. Nulls pass."""
-    flags = named(
-        bad_grade=f"coalesce(NOT {on_scale('grade_value')}, false)", bad_attempt="coalesce(attempt_number < 1, false)"
-    )
-    return facts.where(f"NOT {on_scale('grade_value')} OR attempt_number < 1").select(
-        "grade_id", "grade_value", "attempt_number", *flags
+    bad_grade, bad_attempt = ~is_legal("grade_value"), ~is_legal("attempt_number")
+    return facts.where(bad_grade | bad_attempt).select(
+        "grade_id",
+        "grade_value",
+        "attempt_number",
+        F.coalesce(bad_grade, F.lit(False)).alias("bad_grade"),
+        F.coalesce(bad_attempt, F.lit(False)).alias("bad_attempt"),
     )
 
 
 def key_clashes(staged: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """Staged keys that repeat or are already stored. One `staged_variants` means plain copies."""
-    variants = staged.where(f"{key} IS NOT NULL").groupBy(*staged.columns).agg(*named(copies="count(*)"))
+    """Staged keys that repeat, or that `stored` has as a primary key. One `staged_variants` means plain copies."""
+    variants = staged.where(F.isnotnull(key)).groupBy(*staged.columns).agg(F.count("*").alias("copies"))
     return (
         variants.groupBy(key)
-        .agg(*named(staged_rows="sum(copies)", staged_variants="count(*)"))
-        .join(stored.groupBy(key).agg(*named(found="count(*)")), key, "left")
-        .selectExpr(f"{key} AS key_value", "staged_rows", "coalesce(found, 0) AS stored_rows", "staged_variants")
+        .agg(F.sum("copies").alias("staged_rows"), F.count("*").alias("staged_variants"))
+        .join(stored.select(key, F.lit(1).cast("bigint").alias("found")), key, "left")
+        .select(
+            F.col(key).alias("key_value"), "staged_rows", F.zeroifnull("found").alias("stored_rows"), "staged_variants"
+        )
         .where("staged_rows + stored_rows > 1")
     )
 
 
-def dimension_keys(dimensions: Dimensions) -> Mapping[str, DataFrame]:
-    """For each foreign key of a fact, the values it may take, under the fact's column name."""
-    return {
-        "exam_date_sk": dimensions.dim_date.selectExpr("date_sk AS exam_date_sk"),
-        "course_sk": dimensions.dim_course.select("course_sk"),
-        "school_sk": dimensions.dim_school.select("school_sk"),
-        "student_sk": dimensions.dim_student.select("student_sk"),
-    }
-
-
 def unmatched_keys(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Non-null foreign keys that their dimension lacks. All four are counted in one pass over the facts."""
-    targets = dimension_keys(dimensions)
-    known = [keys.select(*named(column_name=repr(name), key_value=f"bigint({name})")) for name, keys in targets.items()]
+    known = [
+        values.select(F.lit(key).alias("column_name"), F.col(key).cast("bigint").alias("key_value"))
+        for key, values in dimensions.key_values().items()
+    ]
     return (
-        facts.unpivot("grade_id", list(targets), "column_name", "key_value")
+        facts.unpivot("grade_id", list(FOREIGN_KEYS), "column_name", "key_value")
         .where("key_value IS NOT NULL")
         .groupBy("column_name", "key_value")
-        .agg(*named(row_count="count(*)", first_grade_id="min(grade_id)"))
+        .agg(F.count("*").alias("row_count"), F.min("grade_id").alias("first_grade_id"))
         .join(reduce(DataFrame.union, known), ["column_name", "key_value"], "left_anti")
     )
 
@@ -86,7 +79,7 @@ def validity_violations(versions: DataFrame) -> DataFrame:
     """Student versions whose range is `reversed` or has an `overlap` with an earlier one."""
     ranges = versions.where("student_code IS NOT NULL").select("student_code", "student_sk", "valid_from", "valid_to")
     reversed_ranges = ranges.where("valid_to < valid_from").withColumn("problem", F.lit("reversed"))
-    overlaps = overlapping(ranges, ["student_code"], ["student_sk NULLS LAST", "valid_to"])
+    overlaps = overlapping(ranges, ["student_code"], [F.asc_nulls_last("student_sk"), "valid_to"])
     return reversed_ranges.union(overlaps.withColumn("problem", F.lit("overlap")))
 
 
@@ -94,7 +87,7 @@ def current_violations(versions: DataFrame) -> DataFrame:
     """Students with no current version or with several. Null codes form one group."""
     return (
         versions.groupBy("student_code")
-        .agg(*named(version_count="count(*)", current_count="count_if(is_current)"))
+        .agg(F.count("*").alias("version_count"), F.count_if("is_current").alias("current_count"))
         .where("current_count != 1")
     )
 
@@ -102,7 +95,7 @@ def current_violations(versions: DataFrame) -> DataFrame:
 def history_gaps(versions: DataFrame) -> DataFrame:
     """Days inside a student's history that no version covers, on which a load would drop exams."""
     found = gaps(versions.where("student_code IS NOT NULL"), ["student_code"])
-    return found.withColumn("gap_days", F.expr("datediff(gap_to, gap_from)"))
+    return found.withColumn("gap_days", F.datediff("gap_to", "gap_from"))
 
 
 def require_sound_history(versions: DataFrame) -> None:

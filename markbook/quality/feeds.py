@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from markbook.functions.expressions import first_true, named, struct
-from markbook.functions.grades import on_scale
+from markbook.functions.conditions import all_of, first_true
+from markbook.functions.parsing import is_valid
+from markbook.quality.rules import is_legal
 from markbook.schemas import Feed
 from markbook.sources.feeds import Delivery, typed, typed_grades
 
 
 def field_errors(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Every field that is `missing` or has a `bad_format`, with its text as delivered."""
-    fields = ", ".join(f"'{name}', delivered.{name}, {name} IS NULL" for name in feed.fields)
+    """Every field that is `missing` or has a `bad_format`, with its text as delivered.
+
+    Only malformed lines are taken apart into fields.
+    """
+    valid = {name: is_valid(F.col(name), kind) for name, kind in feed.fields.items()}
+    fields = [
+        F.struct(F.lit(name).alias("field_name"), F.col(name).alias("raw_value"), passed.alias("passed"))
+        for name, passed in valid.items()
+    ]
+    problem = F.when(F.isnull("raw_value"), "missing").otherwise("bad_format")
     return (
-        typed(lines.select("*", *named(delivered=struct(feed.fields))), feed)
-        .where("NOT well_formed")
-        .selectExpr("line_id", "file_id", f"stack({len(feed.fields)}, {fields}) AS (field_name, raw_value, failed)")
-        .where("failed")
-        .selectExpr(
-            "line_id", "field_name", "file_id", "if(raw_value IS NULL, 'missing', 'bad_format') AS problem", "raw_value"
-        )
+        lines.where(~all_of(valid.values()))
+        .select("line_id", "file_id", F.inline(F.array(*fields)))
+        .where("NOT passed")
+        .select("line_id", "field_name", "file_id", problem.alias("problem"), "raw_value")
     )
 
 
@@ -29,59 +36,60 @@ def profile(lines: DataFrame, feed: Feed) -> DataFrame:
 
     All figures come from one count per field and value, so a dominant value costs a single row.
     """
-    counted = lines.unpivot([], list(feed.fields), "field_name", "value").groupBy("field_name", "value").count()
+    fields = list(feed.fields)
+    counted = lines.unpivot([], fields, "field_name", "value").groupBy("field_name", "value").count()
     # A row of weight 0 keeps each field in the result when the feed has no lines.
-    placeholders = lines.sparkSession.sql("VALUES " + ", ".join(f"('{name}', NULL, 0)" for name in feed.fields))
-    commonest = "min(struct(-count AS negated, value)) FILTER (WHERE value IS NOT NULL)"
+    placeholders = lines.sparkSession.tvf.explode(F.lit(fields)).select("col", F.lit(None), F.lit(0))
+    value, count = F.col("value"), F.col("count")
+    commonest = F.min(F.when(value.isNotNull(), F.struct((-count).alias("negated"), value)))
 
-    def lines_where(condition: str) -> str:
-        return f"sum(if({condition}, count, 0))"
+    def lines_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, count).otherwise(0))
 
     return (
         counted.union(placeholders)
         .groupBy("field_name")
         .agg(
-            *named(
-                row_count="sum(count)",
-                null_count=lines_where("value IS NULL"),
-                empty_count=lines_where("value = ''"),
-                padded_count=lines_where("startswith(value, ' ') OR endswith(value, ' ')"),
-                distinct_count="count(value)",
-                max_length="max(length(value))",
-                top_value=f"({commonest}).value",
-                top_count=f"coalesce(-({commonest}).negated, 0)",
-            )
+            F.sum(count).alias("row_count"),
+            lines_where(value.isNull()).alias("null_count"),
+            lines_where(value == "").alias("empty_count"),
+            lines_where(value.startswith(" ") | value.endswith(" ")).alias("padded_count"),
+            F.count(value).alias("distinct_count"),
+            F.max(F.length(value)).alias("max_length"),
+            commonest["value"].alias("top_value"),
+            F.zeroifnull(-commonest["negated"]).alias("top_count"),
         )
     )
 
 
 def readability(delivery: Delivery, feed: Feed) -> DataFrame:
-    """Per CSV file: the first fault that keeps it from being read, how many lines have it, and where."""
-    faults = {"broken_line": "is_broken", "bad_value": "NOT well_formed"}
+    """Per CSV file: the gravest fault that keeps it from being read, how many lines have it, and where."""
+
+    def lines_with(fault: Column) -> Column:
+        return F.struct(F.count_if(fault).alias("lines"), F.min(F.when(fault, F.col("line_id"))).alias("first_id"))
+
     tallies = (
         typed(delivery.lines, feed)
         .groupBy("file_id")
         .agg(
-            *named(
-                line_count="count(*)",
-                **{
-                    fault: f"struct(count_if({test}) AS lines, min(line_id) FILTER (WHERE {test}) AS first_id)"
-                    for fault, test in faults.items()
-                },
-            )
+            F.count("*").alias("data_lines"),
+            lines_with(F.col("is_broken")).alias("broken"),
+            lines_with(~F.col("well_formed")).alias("malformed"),
         )
     )
-    verdict = first_true("readable", bad_header="bad_header", **{fault: f"{fault}.lines > 0" for fault in faults})
-    culprit = "(CASE verdict " + " ".join(f"WHEN '{fault}' THEN {fault}" for fault in faults) + " END)"
-    return (
-        delivery.files.join(tallies, "file_id", "left")
-        .select("*", *named(data_lines="coalesce(line_count, 0)", verdict=verdict))
-        .select(
-            "file_id",
-            "data_lines",
-            "verdict",
-            *named(bad_lines=f"coalesce({culprit}.lines, 0)", first_bad_line_id=f"{culprit}.first_id"),
-        )
+    faults = {
+        "bad_header": F.col("bad_header"),
+        "broken_line": F.col("broken.lines") > 0,
+        "bad_value": F.col("malformed.lines") > 0,
+    }
+    bad_lines = F.when(faults["broken_line"], F.col("broken")).otherwise(F.col("malformed"))
+    culprits = F.when(~faults["bad_header"], bad_lines)
+    return delivery.files.join(tallies, "file_id", "left").select(
+        "file_id",
+        F.zeroifnull("data_lines").alias("data_lines"),
+        first_true(faults, "readable").alias("verdict"),
+        F.zeroifnull(culprits["lines"]).alias("bad_lines"),
+        culprits["first_id"].alias("first_bad_line_id"),
     )
 
 
@@ -90,12 +98,12 @@ def banded_grades(grade_lines: DataFrame) -> DataFrame:
     return (
         typed_grades(grade_lines, "grade_value")
         .where("well_formed")
-        .selectExpr(
+        .select(
             "line_id",
             "raw_grade",
-            "grade_value AS stored_grade",
+            F.col("grade_value").alias("stored_grade"),
             "grade_letter",
             "is_passing",
-            f"coalesce({on_scale('grade_value')}, false) AS in_range",
+            F.coalesce(is_legal("grade_value"), F.lit(False)).alias("in_range"),
         )
     )

@@ -136,7 +136,8 @@ GRADE_FEED = Feed(
         "attempt_number": "smallint",
     },
 )
-FEEDS = (SCHOOL_FEED, COURSE_FEED, STUDENT_FEED, GRADE_FEED)
+DIMENSION_FEEDS = (SCHOOL_FEED, COURSE_FEED, STUDENT_FEED)
+FEEDS = (*DIMENSION_FEEDS, GRADE_FEED)
 
 
 def ddl(columns: Columns) -> str:

@@ -10,20 +10,40 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from markbook.functions.expressions import named
 from markbook.schemas import Columns
+from markbook.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_temporary_root: ContextVar[str | None] = ContextVar("temporary_root", default=None)
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path that every executor can reach."""
-    return f"{_shared_root(spark).rstrip('/')}/markbook/{label}-{uuid.uuid4().hex}"
+    return f"{_temporary_root.get() or _shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's intermediate results in a new folder that goes when the block ends.
+
+    DataFrames made in the block must not be used after it, unless they read stored tables only.
+    """
+    with Folder(spark, _shared_root(spark)).temporary_subfolder() as location:
+        token = _temporary_root.set(location)
+        try:
+            yield
+        finally:
+            _temporary_root.reset(token)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -31,7 +51,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return materialize_and_measure(rows, label)[0]
 
 
-def materialize_and_measure(rows: DataFrame, label: str, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_and_measure(rows: DataFrame, label: str, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and also return the aggregates `metrics`, taken during the write."""
     spark = rows.sparkSession
     folder = new_folder(spark, label)
@@ -39,27 +59,27 @@ def materialize_and_measure(rows: DataFrame, label: str, **metrics: str) -> tupl
     return spark.read.schema(rows.schema).parquet(folder), measured
 
 
-def write_and_measure(rows: DataFrame, folder: str, layout: Columns | None, **metrics: str) -> dict[str, Any]:
+def write_and_measure(rows: DataFrame, folder: str, layout: Columns | None, **metrics: Column) -> dict[str, Any]:
     """Write Parquet to a new folder and evaluate the aggregates `metrics` in the same pass.
 
     With a `layout`, only its columns are written, in its types; the metrics may use the others too.
     """
     observation = Observation()
     if metrics:
-        rows = rows.observe(observation, *named(**metrics))
+        rows = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
     if layout:
-        rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in layout.items()))
+        rows = rows.select(*(F.col(name).cast(kind) for name, kind in layout.items()))
     rows.write.parquet(folder)
     return observation.get if metrics else {}
 
 
 def _shared_root(spark: SparkSession) -> str:
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-    return Path(_local_root().name).as_uri()
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
+        root = Path(_local_root().name).as_uri()
+    return f"{root.rstrip('/')}/markbook"
 
 
 @functools.cache

@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from markbook.functions.dates import academic_year, date_key, is_weekend, monday_week, start_year
-from markbook.functions.expressions import named
+from markbook.functions.dates import academic_year, date_key, is_weekend, iso_weekday, monday_week, start_year
+from markbook.schemas import DIM_DATE
 
 
 @dataclass(frozen=True)
@@ -18,31 +19,39 @@ class Years:
     first: int = 2024
     last: int = 2026
 
+    @property
+    def first_day(self) -> date:
+        """New Year's Day of the first year."""
+        return date(self.first, 1, 1)
+
     @property
     def day_count(self) -> int:
         """The number of days in the range; a reversed range has none."""
-        return max((date(self.last, 12, 31) - date(self.first, 1, 1)).days + 1, 0)
+        return max((date(self.last, 12, 31) - self.first_day).days + 1, 0)
 
 
 DEFAULT_YEARS = Years()
 
 
 def calendar(spark: SparkSession, years: Years = DEFAULT_YEARS) -> DataFrame:
-    """One `dim_date` row per day. Weekdays count from Monday as 1."""
-    days = spark.range(years.day_count, numPartitions=1)
-    return days.select(*named(full_date=f"date_add(make_date({years.first}, 1, 1), int(id))")).select(
-        *named(
-            date_sk=date_key("full_date"),
-            full_date="full_date",
-            year="smallint(year(full_date))",
-            quarter="smallint(quarter(full_date))",
-            month="smallint(month(full_date))",
-            month_name="date_format(full_date, 'MMMM')",
-            day_of_month="smallint(day(full_date))",
-            day_of_week="smallint(weekday(full_date) + 1)",
-            day_name="date_format(full_date, 'EEEE')",
-            week_of_year=f"smallint({monday_week('full_date')})",
-            is_weekend=is_weekend("full_date"),
-            academic_year=academic_year(start_year(date_key("full_date"))),
-        )
+    """One `dim_date` row per day."""
+    day = F.col("full_date")
+    attributes = {
+        "date_sk": date_key(day),
+        "full_date": day,
+        "year": F.year(day),
+        "quarter": F.quarter(day),
+        "month": F.month(day),
+        "month_name": F.date_format(day, "MMMM"),
+        "day_of_month": F.dayofmonth(day),
+        "day_of_week": iso_weekday(day),
+        "day_name": F.date_format(day, "EEEE"),
+        "week_of_year": monday_week(day),
+        "is_weekend": is_weekend(day),
+        "academic_year": academic_year(start_year(date_key(day))),
+    }
+    return (
+        spark.range(0, years.day_count, numPartitions=1)
+        .select(F.date_add(F.lit(years.first_day), F.col("id").cast("int")).alias("full_date"))
+        .select(*(attributes[name].cast(kind).alias(name) for name, kind in DIM_DATE.items()))
     )

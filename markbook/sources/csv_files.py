@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from markbook.functions.csv_text import split_fields, split_records, unquote
-from markbook.functions.expressions import ROWS_SO_FAR, named, over
 from markbook.schemas import Feed
 from markbook.scratch import materialize
 from markbook.sources.feeds import Delivery
 
+_LONGEST_NUMBER = 20
+
 
 def read_csv_delivery(spark: SparkSession, path: str, feed: Feed, multiline: bool = False) -> Delivery:
     """Read a headered CSV file, or a folder or glob of them, as files of one feed."""
@@ -26,29 +27,14 @@ def read_lines(spark: SparkSession, path: str, multiline: bool = False) -> DataF
     Large files are split between tasks. `multiline` allows line breaks inside quoted fields, at
     the price that each file must fit in the memory of one task.
     """
-    text = spark.read.text(path, wholetext=multiline).select(
-        *named(file_name="_metadata.file_path", split_start="_metadata.file_block_start", line="value")
+    text = spark.read.text(path, wholetext=multiline).selectExpr(
+        "_metadata.file_path AS file_name", "_metadata.file_block_start AS split_start", "value AS line"
     )
     if multiline:
-        text = text.withColumn("line", F.expr(f"explode({split_records('line')})"))
+        text = text.withColumn("line", F.explode(split_records(F.col("line"))))
+    # Scan ids count up without gaps inside a split, so one shift per split turns them into line numbers.
     landed = materialize(text.withColumn("scan_id", F.monotonically_increasing_id()), "csv-text")
-
-    lines_so_far = f"sum(line_count) {over(['file_name'], ['split_start'], ROWS_SO_FAR)}"
-    # One row per input split, which is no more than Spark lists in order to plan the scan.
-    splits = materialize(
-        landed.groupBy("file_name", "split_start")
-        .agg(*named(first_scan_id="min(scan_id)", line_count="count(*)"))
-        .select(
-            "file_name",
-            "split_start",
-            *named(
-                file_id=f"bigint(dense_rank() {over([], [_natural_order('file_name'), 'file_name'])})",
-                shift=f"{lines_so_far} - line_count + 1 - first_scan_id",
-            ),
-        ),
-        "csv-splits",
-    )
-    return landed.join(splits, ["file_name", "split_start"]).selectExpr(
+    return landed.join(materialize(_number_splits(landed), "csv-splits"), ["file_name", "split_start"]).selectExpr(
         "file_id", "file_name", "scan_id + shift AS line_id", "line"
     )
 
@@ -61,40 +47,62 @@ def bind_fields(text: DataFrame, feed: Feed) -> Delivery:
     as is any field that the header does not name.
     """
     headers = materialize(_headers(text, feed), "csv-headers")
-    fields = {name: unquote(f"get(cells, positions[{index}])") for index, name in enumerate(feed.fields)}
+    cells, positions = F.col("cells"), F.col("positions")
+    fields = [unquote(F.get(cells, positions[index])).alias(name) for index, name in enumerate(feed.fields)]
     lines = (
         text.where("line != ''")
         .join(headers.drop("file_name"), "file_id")
         .where("line_id > header_id")
-        .withColumn("cells", F.expr(split_fields("line")))
-        .withColumn("cells", F.expr("if(array_size(cells) = width, cells, NULL)"))
-        .select("line_id", "file_id", *named(is_broken="cells IS NULL", **fields))
+        .withColumn("cells", split_fields(F.col("line")))
+        .withColumn("cells", F.when(F.array_size(cells) == F.col("width"), cells))
+        .select("line_id", "file_id", cells.isNull().alias("is_broken"), *fields)
     )
     return Delivery(lines, headers.select("file_id", "file_name", "bad_header"))
 
 
+def _number_splits(landed: DataFrame) -> DataFrame:
+    """Per input split: its `file_id`, and the `shift` from its scan ids to line numbers.
+
+    There are no more rows here than Spark lists in order to plan the scan, so one task can rank them.
+    """
+    by_name = Window.orderBy(_natural_order(F.col("file_name")), "file_name")
+    lines_before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start")) - F.col("lines")
+    return (
+        landed.groupBy("file_name", "split_start")
+        .agg(F.min("scan_id").alias("first_scan_id"), F.count("*").alias("lines"))
+        .select(
+            "file_name",
+            "split_start",
+            F.dense_rank().over(by_name).cast("bigint").alias("file_id"),
+            (lines_before + 1 - F.col("first_scan_id")).alias("shift"),
+        )
+    )
+
+
+def _natural_order(name: Column) -> Column:
+    """A sort key in which every run of digits has the same length."""
+    padded = F.regexp_replace(name, "([0-9]+)", "0" * _LONGEST_NUMBER + "$1")
+    return F.regexp_replace(padded, f"0*([0-9]{{{_LONGEST_NUMBER},}})", "$1")
+
+
 def _headers(text: DataFrame, feed: Feed) -> DataFrame:
     """Per file: its header's id and `width`, and the `positions` of the feed's fields in it."""
-    filled_id = "if(line != '', line_id, NULL)"
-    wanted = f"array({', '.join(map(repr, feed.fields))})"
-    last_position = "int(array_size(names) - nullif(array_position(reverse(names), name), 0))"
+    file_name = F.first("file_name") if "file_name" in text.columns else F.lit(None).cast("string")
+    filled_id = F.when(F.col("line") != "", F.col("line_id"))
+    width = F.array_size("names")
+
+    def last_position(field: Column) -> Column:
+        return (width - F.nullifzero(F.array_position(F.reverse("names"), field))).cast("int")
+
     return (
         text.groupBy("file_id")
         .agg(
-            *named(
-                file_name="first(file_name)" if "file_name" in text.columns else "string(NULL)",
-                header_id=f"min({filled_id})",
-                header=f"min_by(line, {filled_id})",
-            )
+            file_name.alias("file_name"),
+            F.min(filled_id).alias("header_id"),
+            F.min_by("line", filled_id).alias("header"),
         )
-        .withColumn("names", F.expr(f"transform({split_fields('header')}, cell -> {unquote('cell')})"))
-        .select("*", *named(width="array_size(names)", positions=f"transform({wanted}, name -> {last_position})"))
-        .withColumn("bad_header", F.expr("exists(positions, at -> at IS NULL)"))
+        .withColumn("names", F.transform(split_fields(F.col("header")), unquote))
+        .withColumns({"width": width, "positions": F.transform(F.lit(list(feed.fields)), last_position)})
+        .withColumn("bad_header", F.exists("positions", F.isnull))
         .drop("header", "names")
     )
-
-
-def _natural_order(name: str) -> str:
-    """A sort key in which every run of digits is padded to 20."""
-    padded = f"regexp_replace({name}, '([0-9]+)', concat(repeat('0', 20), '$1'))"
-    return f"regexp_replace({padded}, '0*([0-9]{{20,}})', '$1')"

@@ -7,6 +7,7 @@ Each feed is either a Parquet table such as `grade_feed.parquet`, or headered CS
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from markbook.schemas import FEEDS, Feed, ddl
 from markbook.sources.csv_files import read_csv_delivery
@@ -38,4 +39,4 @@ def read_delivery(spark: SparkSession, path: str, feed: Feed, multiline: bool =
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A name for exactly these files, from their paths, sizes and times. No content is read."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    return listing.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]
+    return listing.select(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0] or "empty"

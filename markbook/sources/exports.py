@@ -11,7 +11,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from markbook.functions.expressions import named
 from markbook.schemas import Feed, ddl
 from markbook.sources.files import Folder
 
@@ -68,5 +67,4 @@ def read_exported_feed(spark: SparkSession, location: str, feed: Feed) -> DataFr
         **_CSV_DIALECT, multiLine=True, lineSep="\n", enforceSchema=False, mode="FAILFAST"
     )
     # Feeds hold no nulls, so a null here is the reader's rendering of empty text.
-    fields = {name: f"coalesce({name}, '')" if kind == "string" else name for name, kind in feed.fields.items()}
-    return reader.csv(current_edition(spark, location)).select(*named(**fields))
+    return reader.csv(current_edition(spark, location)).fillna("")

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from markbook.functions.expressions import all_present, struct
+from markbook.functions.conditions import all_of
 from markbook.functions.grades import letter, passes, stored_grade
-from markbook.functions.parsing import parse
+from markbook.functions.parsing import is_valid
 from markbook.schemas import GRADE_FEED, Feed
 
 
@@ -17,24 +17,35 @@ from markbook.schemas import GRADE_FEED, Feed
 class Delivery:
     """A set of whole files of one feed.
 
-    `lines` has `file_id`, `line_id` and the feed's fields as text. `files`, where the source knows
-    more than the lines tell, has a row per file with `file_id`, `file_name` and `bad_header`; it
-    also lists files without data lines.
+    Attributes:
+        lines: The data lines, with `file_id`, `line_id` and the feed's fields as text.
+        files: Where the source knows more than the lines tell, a row per file with `file_id`,
+            `file_name` and `bad_header`. It also lists the files that have no data lines.
     """
 
     lines: DataFrame
     files: DataFrame | None = None
 
-    def only_files(self, condition: str) -> Delivery:
-        """The files whose `file_id` meets a SQL condition."""
+    def only_files(self, condition: Column) -> Delivery:
+        """The files whose `file_id` meets a condition."""
         return Delivery(self.lines.where(condition), None if self.files is None else self.files.where(condition))
 
 
 def typed(lines: DataFrame, feed: Feed, *only: str) -> DataFrame:
-    """Parse the feed's fields, or `only` some, in place. `well_formed` tells whether none of them is null."""
+    """Convert the feed's fields, or `only` some, in place, and add `well_formed`: whether all of them are valid.
+
+    The values on a line that is not well-formed mean nothing. A plan that never reads the flag,
+    because its lines were vetted before, does not pay for the format checks.
+    """
     fields = {name: feed.fields[name] for name in only or feed.fields}
-    parsed = _evaluated_once(lines, {name: parse(name, kind) for name, kind in fields.items() if kind != "string"})
-    return parsed.withColumn("well_formed", F.expr(all_present(fields)))
+    well_formed = all_of(is_valid(F.col(name), kind) for name, kind in fields.items())
+    values = {name: F.col(name).try_cast(kind) for name, kind in fields.items() if kind != "string"}
+    return lines.withColumns({**values, "well_formed": well_formed})
+
+
+def well_formed_lines(lines: DataFrame, feed: Feed, *only: str) -> DataFrame:
+    """The typed lines on which the feed's fields, or `only` some, are valid."""
+    return typed(lines, feed, *only).where("well_formed").drop("well_formed")
 
 
 def typed_grades(lines: DataFrame, *only: str) -> DataFrame:
@@ -43,33 +54,12 @@ def typed_grades(lines: DataFrame, *only: str) -> DataFrame:
     `grade_value` is rounded to one decimal. `raw_grade` is the number as delivered, from which
     `grade_letter` and `is_passing` derive.
     """
-    return _graded(typed(lines.selectExpr("*", "grade_value AS grade_text"), GRADE_FEED, *only))
-
-
-def vetted_grades(lines: DataFrame) -> DataFrame:
-    """`typed_grades` for lines that are known to be well-formed, without the cost of checking again."""
-    casts = {name: F.expr(f"try_cast({name} AS {kind})") for name, kind in GRADE_FEED.fields.items()}
-    return _graded(lines.withColumns({"grade_text": F.expr("grade_value"), **casts}))
-
-
-def _graded(lines: DataFrame) -> DataFrame:
-    values = {
-        "raw_grade": "grade_value",
-        "grade_value": stored_grade("grade_text", "grade_value"),
-        "grade_letter": letter("grade_value"),
-        "is_passing": passes("grade_value"),
+    raw_grade = F.col("grade_value")
+    derived = {
+        "raw_grade": raw_grade,
+        "grade_value": stored_grade(F.col("grade_text"), raw_grade),
+        "grade_letter": letter(raw_grade),
+        "is_passing": passes(raw_grade),
     }
-    return lines.withColumns({name: F.expr(sql) for name, sql in values.items()}).drop("grade_text")
-
-
-def _evaluated_once(lines: DataFrame, replacements: dict[str, str]) -> DataFrame:
-    """Replace columns through a one-row generator.
-
-    Spark copies a projection's expressions into every filter that it pushes past them, which would
-    run each pattern two or three times per line. It pushes no such filter past a generator.
-    """
-    if not replacements:
-        return lines
-    names = {f"_new_{name}": name for name in replacements}
-    generator = f"inline(array({struct(replacements.values())})) AS ({', '.join(names)})"
-    return lines.selectExpr("*", generator).drop(*replacements).withColumnsRenamed(names)
+    with_text = lines.withColumn("grade_text", F.col("grade_value"))
+    return typed(with_text, GRADE_FEED, *only).withColumns(derived).drop("grade_text")

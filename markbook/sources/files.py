@@ -1,9 +1,14 @@
-"""Listings and small control files, on whichever file system the cluster uses. Nothing is ever deleted."""
+"""Listings and small control files, on whichever file system the cluster uses.
+
+PySpark has no API for these, so this is the one module that calls Hadoop's through the JVM gateway.
+"""
 
 from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -18,8 +23,7 @@ class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._jvm = spark.sparkContext._jvm
-        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._new_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         given = self._new_path(str(location))
         self._system = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.location: str = self._system.makeQualified(given).toString()
@@ -37,6 +41,16 @@ class Folder:
         self._system.mkdirs(self._resolve(name))
         return self.path(name)
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a subfolder under a random new name, yield its location, and remove it again."""
+        name = f"temporary-{uuid.uuid4().hex}"
+        location = self.make(name)
+        try:
+            yield location
+        finally:
+            self._system.delete(self._resolve(name), True)
+
     def last_match(self, pattern: str) -> str | None:
         """The relative name that sorts last among those matching a glob pattern, if any."""
         matches = self._system.globStatus(self._new_path(f"{escape_glob(self.location)}/{pattern}"))
@@ -54,20 +68,16 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all. Fails if the name is taken."""
-        draft = f"_drafts/{uuid.uuid4().hex}"
-        stream = self._system.create(self._resolve(draft), False)
+        draft = self._resolve(f"_drafts/{uuid.uuid4().hex}")
+        stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(draft, name)
-
-    def move(self, source: str, target: str) -> None:
-        """Rename a file or subfolder. Fails if the target is taken."""
-        destination = self._resolve(target)
-        self._system.mkdirs(destination.getParent())
-        if self._system.exists(destination) or not self._system.rename(self._resolve(source), destination):
-            raise FileExistsError(self.path(target))
+        target = self._resolve(name)
+        self._system.mkdirs(target.getParent())
+        if self._system.exists(target) or not self._system.rename(draft, target):
+            raise FileExistsError(self.path(name))
 
     def _resolve(self, name: str) -> Any:
         return self._new_path(self.path(name))

@@ -38,3 +38,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several tables, in the order given."""
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def empty_table(spark: SparkSession, columns: Columns) -> DataFrame:
+    """No rows in the given layout. The limit tells the optimizer so, and it drops joins against them."""
+    return spark.createDataFrame([], ddl(columns)).limit(0)

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from markbook.functions.expressions import named, struct
 from markbook.loading.dimensions import screen_schools
 from markbook.loading.loaders import load_grades, load_students, log_verdicts
 from markbook.operators.ordered import last_per_key
 from markbook.operators.type1 import upsert
 from markbook.schemas import LOAD_ORDER, SCHOOL_FEED, Columns
+from markbook.session import concurrently
 from markbook.sources.feeds import Delivery
 from markbook.streaming.sink import WarehouseSink
 from markbook.warehouse.store import Update
@@ -41,11 +42,14 @@ def start_school_load(sink: WarehouseSink, school_lines: DataFrame) -> Streaming
 
 def _upsert_newer_schools(update: Update, batch: DataFrame) -> None:
     lines, verdicts = screen_schools(Delivery(batch), update.now)
-    origins = update.table("school_origins")
-    newer = lines.join(origins.select("school_code", *named(origin=struct(LOAD_ORDER))), "school_code", "left").where(
-        f"origin IS NULL OR origin < {struct(LOAD_ORDER)}"
-    )
-    update.replace("dim_school", upsert(update.table("dim_school"), newer, "school_code", "school_sk", LOAD_ORDER))
-    all_origins = origins.union(lines.select(*SCHOOL_ORIGINS))
-    update.replace("school_origins", last_per_key(all_origins, ["school_code"], LOAD_ORDER))
-    log_verdicts(update, SCHOOL_FEED, verdicts)
+    schools, origins = update.tables("dim_school", "school_origins")
+    position, origin = F.struct(*LOAD_ORDER), F.col("origin")
+    compared = lines.join(origins.select("school_code", position.alias("origin")), "school_code", "left")
+    newer = compared.where(origin.isNull() | (origin < position))
+    new_origins = last_per_key(origins.union(lines.select(*SCHOOL_ORIGINS)), ["school_code"], LOAD_ORDER)
+    writes = [
+        lambda: update.replace("dim_school", upsert(schools, newer, "school_code", "school_sk", LOAD_ORDER)),
+        lambda: update.replace("school_origins", new_origins),
+        lambda: log_verdicts(update, SCHOOL_FEED, verdicts),
+    ]
+    concurrently(update.spark, writes)

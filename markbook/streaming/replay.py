@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from markbook.operators.slices import even_slices
+from markbook.operators.slices import even_cuts, in_slice
 from markbook.schemas import ddl
 from markbook.scratch import new_folder
+from markbook.session import concurrently
 from markbook.sources.files import Folder
 from markbook.sources.tables import LAYOUTS, read_table
 from markbook.streaming.sink import WarehouseSink
@@ -28,25 +29,27 @@ def read_arrivals(spark: SparkSession, inbox: str, table: str) -> DataFrame:
 
 
 class Backlog:
-    """All rows of a stored table, unchanged, waiting to arrive in batches ordered by an integer `position`."""
+    """All rows of a stored table, unchanged, waiting to arrive in batches ordered by an integer `position`.
+
+    Rows with equal positions arrive together.
+    """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, table: str, position: str, batches: int = REPLAY_BATCHES
+        self, spark: SparkSession, data_dir: str, table: str, position: Column, batches: int = REPLAY_BATCHES
     ) -> None:
         rows = read_table(spark, data_dir, table)
-        slices = even_slices(rows, position, batches)
-        batch = "CASE " + " ".join(f"WHEN {rule} THEN {number}" for number, rule in enumerate(slices)) + " END"
-        self._folder = Folder(spark, new_folder(spark, "backlog"))
-        rows.withColumn("batch", F.expr(batch)).write.partitionBy("batch").parquet(self._folder.path("waiting"))
-        self._waiting = [number for number in range(len(slices)) if self._folder.exists(f"waiting/batch={number}")]
-        self.batch_count = len(self._waiting)
-        self.stream = read_arrivals(spark, self._folder.make("inbox"), table)
+        cuts = even_cuts(rows, position, batches)
+        self._inbox = Folder(spark, new_folder(spark, "inbox"))
+        self._batches = [rows.where(in_slice(position, cuts, number)) for number in range(len(cuts) + 1)]
+        self.stream = read_arrivals(spark, self._inbox.make(), table)
+
+    def __len__(self) -> int:
+        return len(self._batches)
 
-    def release_batch(self) -> None:
-        """Let the next batch arrive, if one is left."""
-        if self._waiting:
-            number = self._waiting.pop(0)
-            self._folder.move(f"waiting/batch={number}", f"inbox/{number}")
+    def release(self, number: int) -> None:
+        """Let a batch arrive, if there are that many."""
+        if number < len(self):
+            self._batches[number].write.parquet(self._inbox.path(f"batch-{number}"))
 
 
 def replay(start: Callable[..., StreamingQuery], warehouse: Warehouse, *backlogs: Backlog) -> None:
@@ -54,7 +57,6 @@ def replay(start: Callable[..., StreamingQuery], warehouse: Warehouse, *backlogs
 
     The job stops after each batch and is started anew for the next, from its saved progress.
     """
-    for _ in range(max(1, *(backlog.batch_count for backlog in backlogs))):
-        for backlog in backlogs:
-            backlog.release_batch()
+    for number in range(max(map(len, backlogs))):
+        concurrently(warehouse.spark, [partial(backlog.release, number) for backlog in backlogs])
         start(WarehouseSink(warehouse), *(backlog.stream for backlog in backlogs)).awaitTermination()

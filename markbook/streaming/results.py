@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from markbook.functions.dates import key_to_date, key_to_month, key_to_year
-from markbook.functions.expressions import named
-from markbook.functions.measures import RESULTS, TENTHS, avg_grade
+from markbook.functions.measures import avg_grade, grade_tenths, headline_results, rounded_ratio
 from markbook.operators.ordered import top_per_key
 from markbook.operators.totals import totals, with_student_code
 from markbook.schemas import Columns
@@ -42,13 +42,10 @@ def start_subject_trend(sink: WarehouseSink, facts: DataFrame) -> StreamingQuery
     with sink.warehouse.update() as update:
         update.create("subject_trend", SUBJECT_TREND)
     subjects = sink.warehouse.table("dim_course").select("course_sk", "subject_area")
-    months = totals(
-        facts.join(subjects, "course_sk"),
-        "subject_area",
-        year=key_to_year("exam_date_sk"),
-        month=key_to_month("exam_date_sk"),
+    year, month = key_to_year("exam_date_sk").alias("year"), key_to_month("exam_date_sk").alias("month")
+    trend = totals(facts.join(subjects, "course_sk"), "subject_area", year, month).select(
+        "subject_area", "year", "month", "exam_count", *headline_results()
     )
-    trend = months.select("subject_area", "year", "month", "exam_count", *named(**RESULTS))
     return sink.start("subject_trend", trend, lambda update, rows: update.replace("subject_trend", rows), "complete")
 
 
@@ -61,29 +58,31 @@ def start_student_standing(sink: WarehouseSink, facts: DataFrame) -> StreamingQu
 
 def _merge_standing(update: Update, facts: DataFrame) -> None:
     """Merge a batch into the standing. At most ten exams per student meet: five stored and five new."""
-    students = update.table("dim_student")
-    latest = top_per_key(
-        with_student_code(facts, students), ["student_code"], ["exam_date_sk DESC", "grade_id DESC"], RECENT_EXAMS, "age"
-    )
-    exam = f"struct(exam_date_sk, grade_id, {TENTHS} AS tenths, is_passing)"
+    standing, students = update.tables("student_standing", "dim_student")
+    newest_first = [F.desc("exam_date_sk"), F.desc("grade_id")]
+    exam = F.struct("exam_date_sk", "grade_id", grade_tenths().alias("tenths"), "is_passing")
+    new_totals = with_student_code(totals(facts, "student_sk"), students)
+    new_exams = top_per_key(with_student_code(facts, students), ["student_code"], newest_first, RECENT_EXAMS, "age")
     merged = (
-        update.table("student_standing")
-        .select("student_code", "exam_count", "tenths", "recent")
-        .union(with_student_code(totals(facts, "student_sk"), students).selectExpr("student_code", "exam_count", "tenths", "NULL"))
-        .union(latest.selectExpr("student_code", "0", "0", f"array({exam})"))
+        standing.unionByName(new_totals.select("student_code", "exam_count", "tenths"), allowMissingColumns=True)
+        .unionByName(new_exams.select("student_code", F.array(exam).alias("recent")), allowMissingColumns=True)
         .groupBy("student_code")
         .agg(
-            *named(
-                exam_count="sum(exam_count)",
-                tenths="sum(tenths)",
-                recent=f"slice(sort_array(flatten(collect_list(recent)), false), 1, {RECENT_EXAMS})",
-            )
+            F.sum("exam_count").alias("exam_count"),
+            F.sum("tenths").alias("tenths"),
+            F.slice(F.sort_array(F.flatten(F.collect_list("recent")), asc=False), 1, RECENT_EXAMS).alias("recent"),
         )
     )
-    measures = named(
-        avg_grade=avg_grade(),
-        last_exam_date=key_to_date("recent[0].exam_date_sk"),
-        recent_avg=avg_grade("aggregate(recent.tenths, 0L, (a, b) -> a + b)", "array_size(recent)"),
-        recent_fails="array_size(array_remove(recent.is_passing, true))",
+    update.replace("student_standing", _with_measures(merged))
+
+
+def _with_measures(standing: DataFrame) -> DataFrame:
+    recent_tenths = F.aggregate("recent.tenths", F.lit(0).cast("bigint"), lambda total, tenths: total + tenths)
+    return standing.withColumns(
+        {
+            "avg_grade": avg_grade(),
+            "last_exam_date": key_to_date(F.col("recent.exam_date_sk")[0]),
+            "recent_avg": rounded_ratio(recent_tenths, F.array_size("recent") * 10, 2),
+            "recent_fails": F.array_size(F.array_remove("recent.is_passing", True)),
+        }
     )
-    update.replace("student_standing", merged.select("*", *measures))

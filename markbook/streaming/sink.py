@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from markbook.scratch import temporary_scratch
 from markbook.warehouse.store import Update, Warehouse
 
 
@@ -33,7 +34,7 @@ class WarehouseSink:
         mark = f"stream {name}"
 
         def store_once(batch: DataFrame, batch_id: int) -> None:
-            with self.warehouse.update() as update:
+            with temporary_scratch(self.warehouse.spark), self.warehouse.update() as update:
                 if batch_id > update.marks.get(mark, -1):
                     store(update, batch)
                     update.marks[mark] = batch_id

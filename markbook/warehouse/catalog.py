@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from markbook.schemas import ddl
 from markbook.sources.files import Folder, escape_glob
@@ -72,9 +73,9 @@ class Catalog:
 
         def describe_one(table: str) -> DataFrame:
             if not self.spark.catalog.tableExists(self.name_of(table)):
-                return self.spark.sql(f"VALUES ('{table}', bigint(NULL), string(NULL))")
+                return self.spark.sql("SELECT ?, bigint(NULL), string(NULL)", [table])
             rows = self.spark.table(self.name_of(table))
-            return rows.selectExpr(f"'{table}'", "count(*)", _quoted(",".join(rows.columns)))
+            return rows.select(F.lit(table), F.count("*"), F.lit(",".join(rows.columns)))
 
         return reduce(DataFrame.union, map(describe_one, tables)).toDF("table_name", "row_count", "column_names")
 

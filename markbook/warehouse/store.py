@@ -9,20 +9,20 @@ from __future__ import annotations
 
 import copy
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
-from functools import reduce
 from typing import Any
-from urllib.parse import urlsplit
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from markbook.functions.dates import timestamp_literal
 from markbook.operators.keys import apply_changes
 from markbook.schemas import STAR, Columns, ddl
 from markbook.scratch import write_and_measure
-from markbook.sources.files import Folder
+from markbook.sources.files import Folder, escape_glob
+from markbook.sources.tables import empty_table
 from markbook.warehouse.catalog import Catalog
 from markbook.warehouse.manifest import Manifest, StoredTable
 
@@ -56,7 +56,10 @@ class Snapshot:
         return self._read(name, folders[len(known) :])
 
     def _read(self, name: str, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(ddl(self._stored(name).columns)).parquet(*folders)
+        columns = self._stored(name).columns
+        if not folders:
+            return empty_table(self.spark, columns)
+        return self.spark.read.schema(ddl(columns)).parquet(*map(escape_glob, folders))
 
     def _stored(self, name: str) -> StoredTable:
         if name not in self.manifest.tables:
@@ -67,13 +70,13 @@ class Snapshot:
 class Update(Snapshot):
     """Changes that become visible together. Reads through the update already see them.
 
-    `now` is the SQL constant that stamps all rows of the update.
+    `now` is the one moment that stamps all rows of the update.
     """
 
-    def __init__(self, spark: SparkSession, manifest: Manifest, root: Folder, moment: datetime) -> None:
+    def __init__(self, spark: SparkSession, manifest: Manifest, root: Folder, now: datetime) -> None:
         super().__init__(spark, manifest)
         self._root = root
-        self.now = timestamp_literal(moment)
+        self.now = now
 
     def create(self, name: str, columns: Columns, staging: bool = False) -> None:
         """Add an empty table, unless it exists."""
@@ -83,16 +86,16 @@ class Update(Snapshot):
         """Add rows to a table and return their number."""
         return self.append_and_measure(name, rows)["row_count"]
 
-    def append_and_measure(self, name: str, rows: DataFrame, **metrics: str) -> dict[str, Any]:
+    def append_and_measure(self, name: str, rows: DataFrame, **metrics: Column) -> dict[str, Any]:
         """Add rows to a table; return `row_count` and the aggregates `metrics` of the written rows."""
         stored = self._stored(name)
         folder = self._root.path(f"tables/{name}/{uuid.uuid4().hex}")
-        measured = write_and_measure(rows, folder, stored.columns, row_count="count(*)", **metrics)
+        measured = write_and_measure(rows, folder, stored.columns, row_count=F.count("*"), **metrics)
         if measured["row_count"]:
             stored.folders.append(folder)
         return measured
 
-    def replace(self, name: str, rows: DataFrame, **metrics: str) -> dict[str, Any]:
+    def replace(self, name: str, rows: DataFrame, **metrics: Column) -> dict[str, Any]:
         """Make `rows`, which may read the table, its whole content. Returns what `append_and_measure` does."""
         self.truncate(name)
         return self.append_and_measure(name, rows, **metrics)
@@ -103,11 +106,17 @@ class Update(Snapshot):
         Only the folders that hold such a row are written again, so a few corrections to recent
         loads do not cost a rewrite of years of facts.
         """
-        stored = self._stored(name)
-        affected = self._folders_holding(name, changes, key) if len(stored.folders) > 1 else stored.folders
-        patched = apply_changes(self._read(name, affected), changes, key)
-        stored.folders = [folder for folder in stored.folders if folder not in affected]
-        self.append(name, patched)
+        affected = self._folders_holding(name, lambda rows: rows.join(changes, key, "left_semi"))
+        self._rewrite(name, affected, lambda rows: apply_changes(rows, changes, key))
+
+    def drop_rows(self, name: str, condition: Column) -> None:
+        """Take the rows that meet a non-null condition out of a table, again writing only the folders concerned."""
+        affected = self._folders_holding(name, lambda rows: rows.where(condition))
+        self._rewrite(name, affected, lambda rows: rows.where(~condition))
+
+    def compact(self, name: str) -> int:
+        """Rewrite a table that many small appends have fragmented as evenly sized files, and count its rows."""
+        return self.replace(name, self.table(name).hint("rebalance"))["row_count"]
 
     def truncate(self, name: str) -> None:
         """Empty a table. Its surrogate keys then start from 1 again."""
@@ -125,11 +134,22 @@ class Update(Snapshot):
         if urlsplit(source.location)[:2] != urlsplit(self._root.location)[:2]:
             self.replace(name, self.table(name))
 
-    def _folders_holding(self, name: str, keys: DataFrame, key: str) -> list[str]:
+    def _folders_holding(self, name: str, select: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """The folders in which `select` finds rows. A table's only folder is returned without a search."""
         folders = self._stored(name).folders
-        numbered = [self._read(name, [folder]).selectExpr(key, f"{at} AS folder") for at, folder in enumerate(folders)]
-        found = reduce(DataFrame.union, numbered).join(keys, key, "left_semi").select("folder").distinct()
-        return [folders[row.folder] for row in found.collect()]
+        if len(folders) < 2:
+            return folders
+        found = select(self.table(name).withColumn("_file", F.col("_metadata.file_path")))
+        # One row per folder, with one of its files, because a cloned table may be a single file.
+        places = found.groupBy(F.regexp_replace("_file", "/[^/]*$", "")).agg(F.min("_file")).collect()
+        locations = {Folder(self.spark, unquote(uri)).location for place in places for uri in place}
+        return [folder for folder in folders if folder in locations]
+
+    def _rewrite(self, name: str, folders: list[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        if folders:
+            stored = self._stored(name)
+            stored.folders = [folder for folder in stored.folders if folder not in folders]
+            self.append(name, change(self._read(name, folders)))
 
 
 class Warehouse:
@@ -163,11 +183,11 @@ class Warehouse:
         return Catalog(self.spark, self.root, namespace)
 
     @contextmanager
-    def update(self, moment: datetime | None = None) -> Iterator[Update]:
+    def update(self, now: datetime | None = None) -> Iterator[Update]:
         """Commit the block's changes when it ends, or none of them if it raises."""
         before = Manifest.latest(self.root)
         after = copy.deepcopy(before)
-        yield Update(self.spark, after, self.root, moment or datetime.now(UTC))
+        yield Update(self.spark, after, self.root, now or datetime.now(UTC))
         if after == before:
             return
         after.publish(self.root)
