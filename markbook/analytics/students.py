@@ -12,7 +12,9 @@ from markbook.operators.intervals import as_of_join, covers_any_day
 from markbook.operators.ordered import last_per_key
 from markbook.operators.runs import RUN, label_runs
 from markbook.operators.totals import student_totals, totals, with_first_year, with_student_code
+from markbook.scratch import materialize
 
+_ATTEMPT = ("grade_id", "grade_value", "is_passing", "exam_date_sk")
 _AFTER_ALL_DATE_KEYS = 100_000_000
 
 
@@ -37,19 +39,26 @@ def transcripts(facts: DataFrame, students: DataFrame, courses: DataFrame) -> Da
 def retakes(facts: DataFrame, students: DataFrame) -> DataFrame:
     """Each retake beside the latest attempt numbered one lower, in the same course and exam type.
 
-    An attempt is the latest of its series until the next one is sat, so this is an as-of join. Keeping
-    one attempt per day bounds the work for a code that many candidates share.
+    An attempt is the latest of its series until the next one is sat, so this is an as-of join. Only
+    the few series that have a retake are put in order, and keeping one attempt per day bounds the
+    work for a code that many candidates share.
     """
     exams = with_student_code(facts, students)
     series = ["student_code", "course_sk", "exam_type", "earlier_attempt"]
     resits = exams.where("attempt_number > 1").withColumn("earlier_attempt", F.col("attempt_number") - 1)
-    attempts = exams.withColumn("earlier_attempt", F.col("attempt_number").cast("int"))
+    resits = materialize(resits.select(*series, *_ATTEMPT, "attempt_number"), "retakes")
+    retaken = resits.select(*series).distinct().select(F.xxhash64(*series).alias("series_hash"))
+    attempts = (
+        exams.withColumn("earlier_attempt", F.col("attempt_number").cast("int"))
+        .withColumn("series_hash", F.xxhash64(*series))
+        .join(retaken, "series_hash", "left_semi")
+    )
 
     by_day = Window.partitionBy(*series).orderBy("exam_date_sk")
     latest = last_per_key(attempts, [*series, "exam_date_sk"], ["grade_id"]).withColumns(
         {"valid_from": F.col("exam_date_sk"), "valid_to": F.lead("exam_date_sk", 1, _AFTER_ALL_DATE_KEYS).over(by_day)}
     )
-    attempt = F.struct("grade_id", "grade_value", "is_passing", "exam_date_sk").alias("previous")
+    attempt = F.struct(*_ATTEMPT).alias("previous")
     previous = F.col("previous")
     return as_of_join(resits, latest, series, F.col("exam_date_sk"), [attempt], "left").select(
         "grade_id",
@@ -67,28 +76,21 @@ def retakes(facts: DataFrame, students: DataFrame) -> DataFrame:
 def streaks_of_fails(facts: DataFrame, students: DataFrame, min_length: int = 3) -> DataFrame:
     """Each unbroken run of failed exams, in order of date and id, and whether it still lasts."""
     exams = with_student_code(facts, students)
-    failed = ~F.col("is_passing")
+    exam_counts = student_totals(facts, students).selectExpr("student_code", "exam_count AS size")
     return (
-        label_runs(exams, ["student_code"], ["exam_date_sk", "grade_id"], ends_run="is_passing", keep=["course_sk"])
+        label_runs(exams, exam_counts, ["exam_date_sk", "grade_id"], breaks="is_passing", keep=["course_sk"])
         .groupBy("student_code", *RUN)
         .agg(
-            F.min(F.struct("exam_date_sk", "first_id")).alias("first"),
-            F.max(F.when(failed, F.col("exam_date_sk"))).alias("last_day"),
-            F.sum(F.when(failed, F.col("row_count"))).alias("exam_count"),
+            F.min_by("grade_id", F.struct("exam_date_sk", "grade_id")).alias("first_grade_id"),
+            key_to_date(F.min("exam_date_sk")).alias("first_date"),
+            key_to_date(F.max("exam_date_sk")).alias("last_date"),
+            F.sum("row_count").alias("exam_count"),
             # The set is no larger than the catalogue of courses.
-            F.array_size(F.collect_set(F.when(failed, F.col("course_sk")))).cast("bigint").alias("course_count"),
-            F.bool_and(failed).alias("is_ongoing"),
+            F.array_size(F.collect_set("course_sk")).cast("bigint").alias("course_count"),
+            F.bool_or("is_last").alias("is_ongoing"),
         )
         .where(F.col("exam_count") >= min_length)
-        .select(
-            "student_code",
-            F.col("first.first_id").alias("first_grade_id"),
-            key_to_date("first.exam_date_sk").alias("first_date"),
-            key_to_date("last_day").alias("last_date"),
-            "exam_count",
-            "course_count",
-            "is_ongoing",
-        )
+        .drop(*RUN)
     )
 
 

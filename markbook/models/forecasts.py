@@ -65,9 +65,8 @@ def course_grade_forecasts(facts: DataFrame, students: DataFrame, courses: DataF
     """
     effects = fit_effects(facts.where(_before(cutoff)), students, _EFFECT_PENALTY)
     abilities = materialize(effects.students.selectExpr("student_code", "effect AS ability"), "abilities")
-    eases = courses.join(effects.courses, "course_sk", "left").select(
-        "course_sk", "course_code", "subject_area", F.zeroifnull("effect").alias("ease")
-    )
+    eases = courses.join(effects.courses, "course_sk", "left").withColumn("ease", F.zeroifnull("effect"))
+    eases = materialize(eases.select("course_sk", "course_code", "subject_area", "ease"), "eases")
     explained = F.col("ability") + F.col("ease")
     unexplained = F.sum(F.col("excess") - F.col("exam_count") * explained)
     aptitudes = (

@@ -31,10 +31,13 @@ def one_edit_apart(texts: DataFrame, identifier: str, text: str, within: Sequenc
             ((cut == 1) | (F.substring(text, cut, 1) != F.substring(text, cut - 1, 1))).alias("first_of_kind"),
         )
     )
+    replacement = F.expr("a.cut = b.cut")
+    insertion = F.expr("(a.cut = 0 AND b.first_of_kind) OR (b.cut = 0 AND a.first_of_kind)")
     # The variants far outnumber what the size of `texts` suggests, so the hint rules out a broadcast.
+    # The condition is symmetric, so both sides read the same shuffle.
     return (
         variants.alias("a")
         .join(variants.alias("b").hint("merge"), [*within, "variant"])
-        .where("(a.cut = b.cut AND a.id < b.id) OR (a.cut = 0 AND b.cut > 0 AND b.first_of_kind)")
+        .where(F.expr("a.id < b.id") & (replacement | insertion))
         .selectExpr("a.id AS id_a", "b.id AS id_b")
     )

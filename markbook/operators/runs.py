@@ -1,4 +1,4 @@
-"""Runs of consecutive rows, found block by block as in `ordered`."""
+"""Runs of consecutive rows, without a dominant key in any one task."""
 
 from __future__ import annotations
 
@@ -8,35 +8,63 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from markbook.operators.ordered import block_of, earlier_rows
+from markbook.scratch import materialize_and_measure
 
 # Together with the keys, these columns of `label_runs` identify a run.
 RUN = ("run_scope", "run_number")
 
+# A key with more rows than this is condensed block by block before its rows are put in order.
+CROWDED_ROWS = 2_000
+
 
 def label_runs(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], ends_run: str, keep: Sequence[str] = ()
+    rows: DataFrame, key_sizes: DataFrame, order: Sequence[str], breaks: str, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Cut each key's rows into runs, each of which closes with a row where the flag `ends_run` is true.
+    """Label the runs into which the rows flagged `breaks` cut each key's other rows.
+
+    Args:
+        rows: The rows of all keys.
+        key_sizes: The key columns, with each key's number of rows as `size`.
+        order: As in `ordered`: non-null columns, the last of which is an integer id.
+        breaks: A non-null boolean column.
+        keep: Further columns to return. They should have few different values.
+
+    Returns:
+        The rows inside runs, with the keys, `order`, `keep`, the labels `RUN`, and `is_last` on a key's
+        final row. A row stands for `row_count` rows that differ only in the id, and has the lowest one.
+    """
+    keys = key_sizes.drop("size").columns
+    crowded = key_sizes.where(F.col("size") > CROWDED_ROWS)
+    crowded, found = materialize_and_measure(crowded, "crowded-keys", keys=F.count("*"))
+    pieces = rows.select(*keys, *order, breaks, *keep, F.lit(1).alias("row_count"), F.lit(None).alias("run_scope"))
+    if found["keys"]:
+        condensed = _condense(rows.join(crowded, keys, "left_semi"), keys, order, breaks, keep)
+        pieces = pieces.join(crowded, keys, "left_anti").unionByName(condensed)
 
-    The key's last run may still be open. Rows of a run that agree on everything but the id come back
-    merged: with the keys, the leading columns of `order`, the flag and the columns `keep`, their
-    `row_count`, their lowest id as `first_id`, and the labels `RUN`.
+    in_order = Window.partitionBy(*keys, "run_scope").orderBy(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    labels = {"run_number": F.count_if(breaks).over(so_far), "is_last": F.lead(breaks).over(in_order).isNull()}
+    return pieces.withColumns(labels).where(~F.col(breaks)).drop(breaks)
+
+
+def _condense(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], breaks: str, keep: Sequence[str]
+) -> DataFrame:
+    """Merge the rows of each block's runs.
 
-    A run that begins and ends inside one block is complete there, and keeps that block as its scope.
-    Only each block's first and last run meet those of the key's other blocks, in the null scope.
+    A run that begins and ends inside a block is complete there, and keeps that block as its scope.
+    Only each block's first and last run go on to meet those of the key's other blocks, in the null scope.
     """
     *leading, identifier = order
     block = [*leading, "_block"]
-    earlier_in_block = earlier_rows([*keys, *block], [identifier])
-    whole_block = earlier_in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ends = F.count_if(ends_run)
-    is_inner = F.col("_ends_before").between(1, F.col("_ends_in_block") - 1)
+    earlier = earlier_rows([*keys, *block], [identifier])
+    whole_block = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counts = {"_breaks_before": F.count_if(breaks).over(earlier), "_breaks": F.count_if(breaks).over(whole_block)}
     return (
         rows.withColumn("_block", block_of(identifier))
-        .withColumns({"_ends_before": ends.over(earlier_in_block), "_ends_in_block": ends.over(whole_block)})
-        .groupBy(*keys, *block, "_ends_before", "_ends_in_block", ends_run, *keep)
-        .agg(F.count("*").alias("row_count"), F.min(identifier).alias("first_id"))
-        .withColumn("run_scope", F.when(is_inner, F.struct(*block)))
-        .withColumn("run_number", ends.over(earlier_rows([*keys, "run_scope"], [*leading, "first_id"])))
-        .drop("_block", "_ends_before", "_ends_in_block")
+        .withColumns(counts)
+        .groupBy(*keys, *block, *counts, breaks, *keep)
+        .agg(F.count("*").alias("row_count"), F.min(identifier).alias(identifier))
+        .withColumn("run_scope", F.when(F.expr("_breaks_before BETWEEN 1 AND _breaks - 1"), F.struct(*block)))
+        .drop("_block", *counts)
     )

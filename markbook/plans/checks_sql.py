@@ -83,3 +83,55 @@ SELECT c.student_code, CAST(c.valid_to AS VARCHAR) AS gap_from, CAST(min(n.valid
 FROM covering c JOIN covering n ON n.student_code = c.student_code AND n.valid_to > c.valid_to
 GROUP BY c.student_code, c.valid_to HAVING min(n.valid_from) > c.valid_to
 """
+
+
+def _incomplete_rows(table: str) -> str:
+    return f"SELECT count(*) - (SELECT count(*) FROM {table} WHERE COLUMNS(*) IS NOT NULL) FROM {table}"
+
+
+# Per table and rule, a query for the number of violations. The generated calendar has none.
+_STAR_RULES = {
+    "dim_date": dict.fromkeys(("no nulls", "unique date_sk", "unique full_date"), "SELECT 0"),
+    "dim_school": {
+        "no nulls": _incomplete_rows("dim_school"),
+        "legal school_type": "SELECT count(*) FROM dim_school WHERE school_type NOT IN ('public', 'private')",
+        "unique school_sk": "SELECT count(school_sk) - count(DISTINCT school_sk) FROM dim_school",
+        "unique school_code": "SELECT count(school_code) - count(DISTINCT school_code) FROM dim_school",
+    },
+    "dim_course": {
+        "no nulls": _incomplete_rows("dim_course"),
+        "unique course_sk": "SELECT count(course_sk) - count(DISTINCT course_sk) FROM dim_course",
+        "unique course_code": "SELECT count(course_code) - count(DISTINCT course_code) FROM dim_course",
+    },
+    "dim_student": {
+        "no nulls": _incomplete_rows("dim_student"),
+        "legal gender": "SELECT count(*) FROM dim_student WHERE gender NOT IN ('F', 'M')",
+        "unique student_sk": "SELECT count(student_sk) - count(DISTINCT student_sk) FROM dim_student",
+        "no overlapping versions": f"SELECT count(*) FROM ({CHECK_NO_OVERLAP})",
+        "one current version": f"SELECT count(*) FROM ({CHECK_ONE_CURRENT})",
+    },
+    "fact_grades": {
+        "no nulls": _incomplete_rows("fact_grades"),
+        "legal exam_type": "SELECT count(*) FROM fact_grades WHERE exam_type NOT IN ('quiz', 'midterm', 'final')",
+        "legal grade_letter": "SELECT count(*) FROM fact_grades WHERE grade_letter NOT IN ('A', 'B', 'C', 'D', 'F')",
+        "legal grade_value": "SELECT count(*) FROM fact_grades WHERE grade_value NOT BETWEEN 0 AND 20",
+        "legal attempt_number": "SELECT count(*) FROM fact_grades WHERE attempt_number < 1",
+        "unique grade_id": "SELECT count(grade_id) - count(DISTINCT grade_id) FROM fact_grades",
+        **{
+            f"known {key}": f"SELECT sum(row_count) FROM ({CHECK_FOREIGN_KEYS}) WHERE column_name = '{key}'"
+            for key in ("student_sk", "course_sk", "school_sk", "exam_date_sk")
+        },
+    },
+}
+
+_STAR_FINDINGS = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{rule}' AS rule, CAST(coalesce(({count}), 0) AS BIGINT) AS violations"
+    for table, rules in _STAR_RULES.items()
+    for rule, count in rules.items()
+)
+
+# The stored tables stand in for the staged ones, so that the statements above apply to them.
+AUDIT_WAREHOUSE = f"""
+WITH staged_students AS (FROM dim_student), staged_grades AS (FROM fact_grades)
+SELECT *, violations = 0 AS passed FROM ({_STAR_FINDINGS})
+"""

@@ -8,7 +8,6 @@ from markbook.loading.grades import REASONS, file_report
 from markbook.loading.loaders import log_verdicts
 from markbook.loading.verdicts import screen_files
 from markbook.maintenance.quarantine import quarantine_unresolved
-from markbook.operators.ordered import number_rows
 from markbook.plans.sandbox import copy_of, copy_of_star, csv_delivery, stored_dimensions
 from markbook.plans.shapes import as_double, labelled_union
 from markbook.quality.feeds import banded_grades, field_errors, profile, readability
@@ -19,9 +18,8 @@ from markbook.sources.tables import read_table
 
 def read_grade_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data lines of the grade CSV files as text fields, numbered per file, with broken ones flagged."""
-    lines = csv_delivery(spark, data_dir, GRADE_FEED).lines
-    numbered = number_rows(lines, ["file_id"], ["line_id"], "row_no")
-    return numbered.select("line_id", "file_id", "row_no", "is_broken", *GRADE_FEED.fields)
+    lines = csv_delivery(spark, data_dir, GRADE_FEED, numbered=True).lines
+    return lines.select("line_id", "file_id", "row_no", "is_broken", *GRADE_FEED.fields)
 
 
 def read_student_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,9 +51,9 @@ def feed_delivery(spark: SparkSession, data_dir: str, feed: Feed) -> Delivery:
     return Delivery(read_table(spark, data_dir, feed.table))
 
 
-def csv_delivery(spark: SparkSession, data_dir: str, feed: Feed) -> Delivery:
+def csv_delivery(spark: SparkSession, data_dir: str, feed: Feed, numbered: bool = False) -> Delivery:
     """The files of one feed that the data folder holds as CSV text."""
-    return bind_fields(read_table(spark, data_dir, "csv_lines").where(F.col("feed") == feed.label), feed)
+    return bind_fields(read_table(spark, data_dir, "csv_lines").where(F.col("feed") == feed.label), feed, numbered)
 
 
 @contextmanager

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from markbook.functions.csv_text import split_fields, split_records, unquote
+from markbook.operators.ordered import number_rows
 from markbook.schemas import Feed
 from markbook.scratch import materialize
 from markbook.sources.feeds import Delivery
@@ -39,23 +40,28 @@ def read_lines(spark: SparkSession, path: str, multiline: bool = False) -> DataF
     )
 
 
-def bind_fields(text: DataFrame, feed: Feed) -> Delivery:
+def bind_fields(text: DataFrame, feed: Feed, numbered: bool = False) -> Delivery:
     """Split data lines into the feed's fields, by the names in their own file's header.
 
     Empty lines are skipped, and a file's first other line is its header. A line `is_broken` if it
     or its header is badly quoted, or if their field counts differ. All its fields are then null,
-    as is any field that the header does not name.
+    as is any field that the header does not name. With `numbered`, `row_no` counts each file's data lines.
     """
     headers = materialize(_headers(text, feed), "csv-headers")
     cells, positions = F.col("cells"), F.col("positions")
     fields = [unquote(F.get(cells, positions[index])).alias(name) for index, name in enumerate(feed.fields)]
+    filled = text.where("line != ''").select("line_id", "file_id", "line")
+    if numbered:
+        filled = number_rows(filled, ["file_id"], ["line_id"], "row_no").withColumn("row_no", F.col("row_no") - 1)
+    # The fields leave through a one-row generator. Otherwise Spark would copy the split into every
+    # later filter that it pushes down, and run it a dozen times per line.
+    bound = F.inline(F.array(F.struct(cells.isNull().alias("is_broken"), *fields)))
     lines = (
-        text.where("line != ''")
-        .join(headers.drop("file_name"), "file_id")
+        filled.join(headers, "file_id")
         .where("line_id > header_id")
         .withColumn("cells", split_fields(F.col("line")))
         .withColumn("cells", F.when(F.array_size(cells) == F.col("width"), cells))
-        .select("line_id", "file_id", cells.isNull().alias("is_broken"), *fields)
+        .select(*filled.drop("line").columns, bound)
     )
     return Delivery(lines, headers.select("file_id", "file_name", "bad_header"))
 

@@ -174,10 +174,15 @@ class Warehouse:
         """The committed rows of several tables, all from the same commit."""
         return self.snapshot().tables(*names)
 
+    @property
+    def namespace(self) -> str | None:
+        """The name under which the warehouse is registered in the SQL catalog, if it is."""
+        return Manifest.latest(self.root).namespace
+
     @property
     def catalog(self) -> Catalog:
         """The warehouse's names in the SQL catalog."""
-        namespace = Manifest.latest(self.root).namespace
+        namespace = self.namespace
         if namespace is None:
             raise LookupError(f"{self.root.location} is not registered in the catalog")
         return Catalog(self.spark, self.root, namespace)
@@ -213,7 +218,7 @@ class Warehouse:
 
         The warehouse is then registered as `namespace`, by default the name it had before, if any.
         """
-        namespace = namespace or Manifest.latest(self.root).namespace
+        namespace = namespace or self.namespace
         if namespace:
             Catalog(self.spark, self.root, namespace).check_available()
         self.unregister()
