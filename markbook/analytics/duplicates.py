@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from markbook.functions.students import comparable_name
 from markbook.operators.components import connected_components
+from markbook.operators.joins import splittable_join
 from markbook.operators.near_match import one_edit_apart
 from markbook.scratch import materialize
 
@@ -52,7 +53,7 @@ def matching_groups(students: DataFrame) -> DataFrame:
     grouped = spellings.join(roots, "spelling", "left").withColumn("master_code", F.coalesce("root", "spelling"))
     sizes = grouped.groupBy("master_code").agg(F.sum("codes").alias("group_size")).where("group_size > 1")
     return (
-        grouped.join(materialize(sizes, "group-sizes"), "master_code")
+        splittable_join(grouped, sizes, ["master_code"])
         .join(registrations, SPELLING)
         .select("student_code", "master_code", "group_size")
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from markbook.functions.dates import academic_year
 from markbook.functions.measures import percentage
 from markbook.operators.communities import communities
+from markbook.operators.joins import splittable_join
 from markbook.operators.page_rank import page_rank
 from markbook.operators.totals import student_totals, with_first_year
 from markbook.scratch import materialize
@@ -77,7 +78,7 @@ def catchment_areas(facts: DataFrame, students: DataFrame, schools: DataFrame) -
         )
         .withColumn("internal_pct", percentage(F.col("internal_transfers"), F.col("transfer_count")))
     )
-    return members.join(materialize(areas, "catchment-areas"), "community").drop("community", "node")
+    return splittable_join(members, areas, ["community"]).drop("community", "node")
 
 
 def _yearly_paths(facts: DataFrame, students: DataFrame, schools: DataFrame) -> DataFrame:

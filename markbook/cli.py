@@ -1,15 +1,17 @@
 """Load, check and query a warehouse of exam results.
 
-The exit status is 1 if a load rejected a file or an audit found a violation, so that a scheduler notices.
+The exit status is 3 if a load rejected a file or an audit found a violation, so that a scheduler notices.
 """
 
 from __future__ import annotations
 
 import inspect
 import logging
+import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from markbook.analytics.standard_reports import VIEWS
@@ -24,10 +26,12 @@ from markbook.sources.calendar import DEFAULT_YEARS, Years
 from markbook.streaming.directory import STREAMS
 from markbook.streaming.replay import read_arrivals
 from markbook.streaming.sink import WarehouseSink
+from markbook.warehouse.catalog import Catalog
+from markbook.warehouse.manifest import ConcurrentUpdateError
 from markbook.warehouse.store import Warehouse
 from markbook.warehouse.views import publish_views, query_view
 
-SUCCESS, FINDINGS = 0, 1
+SUCCESS, FAILURE, FINDINGS = 0, 1, 3
 
 DEFAULT_NAMESPACE = "warehouse"
 # The years for which a calendar can be made.
@@ -39,7 +43,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("markbook").setLevel(logging.INFO)
-    return options.handler(options) or SUCCESS
+    try:
+        return options.handler(options) or SUCCESS
+    except (FileNotFoundError, LookupError, ConcurrentUpdateError, AnalysisException) as error:
+        print(f"markbook: {error}", file=sys.stderr)
+        return FAILURE
 
 
 def build_parser() -> ArgumentParser:
@@ -78,6 +86,8 @@ def build_parser() -> ArgumentParser:
     command("report", "show a standard report", _report, stored, result).add_argument("view", choices=VIEWS)
     command("sql", "query the tables and reports", _sql, stored, result).add_argument("statement")
     command("compact", "rewrite a fragmented table", _compact, stored).add_argument("table")
+    publish = command("publish", "keep the tables and reports in the metastore, for dashboards", _publish, stored)
+    publish.add_argument("--namespace", default=DEFAULT_NAMESPACE, help="the SQL database to hold them")
 
     stream = command("stream", "run a streaming job on the Parquet files that arrive in a folder", _stream, stored)
     stream.add_argument("name", choices=STREAMS)
@@ -124,11 +134,11 @@ def _audit(options: Namespace) -> int:
 
 
 def _report(options: Namespace) -> None:
-    _deliver(query_view(_published(options), options.view), options)
+    _deliver(query_view(_attached(options), options.view), options)
 
 
 def _sql(options: Namespace) -> None:
-    _deliver(_published(options).spark.sql(options.statement), options)
+    _deliver(_attached(options).spark.sql(options.statement), options)
 
 
 def _compact(options: Namespace) -> None:
@@ -136,6 +146,10 @@ def _compact(options: Namespace) -> None:
         update.compact(options.table)
 
 
+def _publish(options: Namespace) -> None:
+    publish_views(_warehouse(options).register(options.namespace))
+
+
 def _stream(options: Namespace) -> None:
     warehouse = _warehouse(options)
     start, tables = STREAMS[options.name]
@@ -164,12 +178,12 @@ def _warehouse(options: Namespace) -> Warehouse:
     return Warehouse(build_session(), options.warehouse)
 
 
-def _published(options: Namespace) -> Warehouse:
-    """The warehouse with its tables and reports named in this session's catalog."""
+def _attached(options: Namespace) -> Catalog:
+    """The warehouse's tables and reports under their SQL names, for a command that only reads."""
     warehouse = _warehouse(options)
-    warehouse.register(warehouse.namespace or DEFAULT_NAMESPACE)
-    publish_views(warehouse)
-    return warehouse
+    catalog = warehouse.attach(warehouse.namespace or DEFAULT_NAMESPACE)
+    publish_views(catalog)
+    return catalog
 
 
 def _deliver(rows: DataFrame, options: Namespace) -> None:

@@ -19,19 +19,18 @@ _FIELD_IN_FILE = rf"(?:{_QUOTED})?+[^,\r\n]*+"
 
 
 def split_fields(record: Column) -> Column:
-    """The record's fields, still quoted; null if a quoted field is unclosed or followed by text."""
+    """The texts of the record's fields; null if a quoted field is unclosed or followed by text."""
     plain_fields = F.split(record, ",")
     quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
     well_quoted = matches(record, f"{_FIELD}(?:,{_FIELD})*+")
-    return F.when(~record.contains('"'), plain_fields).when(well_quoted, quoted_fields)
-
-
-def unquote(field: Column) -> Column:
-    """The text that a well-quoted field stands for."""
-    inside = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    return F.when(~record.contains('"'), plain_fields).when(well_quoted, F.transform(quoted_fields, _unquote))
 
 
 def split_records(content: Column) -> Column:
     """The records of a whole file, in which a quoted field may hold line breaks."""
     return F.regexp_extract_all(content, F.lit(rf"({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)(?:\r\n|\r|\n|\z)"))
+
+
+def _unquote(field: Column) -> Column:
+    inside = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -7,6 +7,7 @@ deliberate stop, therefore continues where it ended and repeats nothing.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cache, partial
@@ -24,6 +25,8 @@ from markbook.sources.deliveries import find_feeds, fingerprint, read_delivery
 from markbook.sources.feeds import Delivery
 from markbook.warehouse.store import Update, Warehouse
 
+logger = logging.getLogger(__name__)
+
 Step = Callable[[Update], StepReport]
 
 
@@ -132,4 +135,6 @@ class _Attempt:
                 if self._options.should_stop and self._options.should_stop(report):
                     raise LoadStopped(f"Stopped before committing {name}")
                 progress[name] = report._asdict()
+        for name in steps:
+            logger.info("%s %s: %s", "Committed" if name in pending else "Skipped finished", name, progress[name])
         return [StepReport(**progress[name]) for name in steps]

@@ -103,7 +103,9 @@ LOADERS: dict[str, Callable[[Update, Delivery], StepReport]] = {
 def load_files(warehouse: Warehouse, feed: Feed, path: str, multiline: bool = False) -> StepReport:
     """Load one feed from a headered CSV file, a folder or glob of them, or a Parquet table of lines."""
     with temporary_scratch(warehouse.spark), warehouse.update() as update:
-        return LOADERS[feed.label](update, read_delivery(warehouse.spark, path, feed, multiline))
+        report = LOADERS[feed.label](update, read_delivery(warehouse.spark, path, feed, multiline))
+    logger.info("Committed %s", report)
+    return report
 
 
 def dimensions_of(snapshot: Snapshot) -> Dimensions:

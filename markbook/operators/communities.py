@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from markbook.operators.joins import splittable_join
 from markbook.operators.ordered import first_per_key
 from markbook.scratch import materialize, materialize_and_measure
 
@@ -39,14 +40,13 @@ def _choices(graph: DataFrame, total_volume: int) -> DataFrame:
     The gain is scaled by its standard deviation under chance (Noack and Rotta, 2009), which keeps
     large communities from swallowing the rest. The ranking is symmetric, so some choice is mutual.
     """
-    # The node is returned as an aggregate so that both sides of each join are shuffled and a hub can be split.
-    volumes = graph.groupBy("source").agg(F.min("source"), F.sum("weight").cast("double")).drop("source")
+    volumes = graph.groupBy("source").agg(F.sum("weight").cast("double"))
     chance = F.col("source_volume") * F.col("target_volume") / total_volume
     gain = F.col("weight") - chance
     worthwhile = (
         graph.where("source != target")
-        .join(volumes.toDF("source", "source_volume"), "source")
-        .join(volumes.toDF("target", "target_volume"), "target")
+        .transform(splittable_join, volumes.toDF("source", "source_volume"), ["source"])
+        .transform(splittable_join, volumes.toDF("target", "target_volume"), ["target"])
         .where(gain > 0)
     )
     ranking = [(gain / F.sqrt(chance)).desc(), F.xxhash64("source").bitwiseXOR(F.xxhash64("target")), "target"]

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from markbook.operators.joins import splittable_join
 from markbook.scratch import materialize, materialize_and_measure
 
 
@@ -32,7 +33,7 @@ def connected_components(pairs: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """A link to a node that has a lower neighbour moves on to the lowest of them."""
     onward = _lowest_neighbours(links).withColumnRenamed("node", "lower")
-    return links.join(onward, "lower", "left").select(
+    return splittable_join(links, onward, ["lower"], "left").select(
         "node", F.coalesce("lowest", "lower").alias("lower"), F.isnotnull("lowest").alias("moved")
     )
 
@@ -41,7 +42,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """A node keeps the link to its lowest neighbour and hands its other links over to that neighbour."""
     moved = F.col("lower") != F.col("lowest")
     return (
-        links.join(_lowest_neighbours(links), "node")
+        splittable_join(links, _lowest_neighbours(links), ["node"])
         .groupBy(F.when(moved, F.col("lower")).otherwise(F.col("node")), "lowest")
         .agg(F.bool_or(moved))
         .toDF("node", "lower", "moved")
@@ -49,10 +50,4 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    """Each `node` with the `lowest` of its lower neighbours.
-
-    The node is returned as an aggregate. That makes Spark shuffle this side of a join afresh, which
-    adaptive execution needs in order to split the links of a hub.
-    """
-    by_node = links.groupBy(F.col("node").alias("key"))
-    return by_node.agg(F.min("node").alias("node"), F.min("lower").alias("lowest")).drop("key")
+    return links.groupBy("node").agg(F.min("lower").alias("lowest"))

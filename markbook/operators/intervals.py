@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from markbook.functions.conditions import all_of
+from markbook.operators.joins import splittable_join
 from markbook.operators.ordered import earlier_rows
 
 _OVERLAP_SALTS = 4096
@@ -41,12 +41,10 @@ def as_of_join(
     condition: a row is tested against at most one version per day of history, and adaptive
     execution splits a key that dominates `rows`.
     """
-    renamed = {column: f"_version_{column}" for column in (*keys, "valid_from", "valid_to")}
-    join_columns = [F.col(column).alias(alias) for column, alias in renamed.items()]
-    candidates = versions.where(covers_any_day()).select(*join_columns, *take)
-    same_key = all_of(F.col(key) == F.col(renamed[key]) for key in keys)
-    in_range = (F.col(renamed["valid_from"]) <= day) & (day < F.col(renamed["valid_to"]))
-    return rows.join(candidates, same_key & in_range, how).drop(*renamed.values())
+    ends = F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to")
+    candidates = versions.where(covers_any_day()).select(*keys, *ends, *take)
+    in_range = (F.col("_from") <= day) & (day < F.col("_to"))
+    return splittable_join(rows, candidates, keys, how, also=in_range).drop("_from", "_to")
 
 
 def merge_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -84,6 +82,7 @@ def overlapping(rows: DataFrame, keys: Sequence[str], tie_breakers: Sequence[Col
     return (
         rows.where(covers_any_day())
         .withColumn("_salt", F.spark_partition_id() % _OVERLAP_SALTS)
+        .repartition(*keys, "_salt")
         .withColumn("_nested", F.coalesce(F.col("valid_to") <= reached_in_salt, F.lit(False)))
         .withColumn("_reached", reached_overall)
         .where(nested | (F.col("valid_from") < F.col("_reached")))

@@ -2,11 +2,13 @@
 
 A plain window sorts all rows of a key in one task, which stalls when a placeholder code or one
 huge file holds a third of the input. These operators cut each key's order into blocks, work
-inside the blocks in parallel, and bring together only one or two rows per block.
+inside the blocks in parallel, and bring together only one or two rows per block. They repartition
+by block explicitly, because a window would settle for input that is partitioned by the key alone.
 
 Unless a function says otherwise, `order` names non-null columns, the last of which is an integer
 id that is unique given the others. A block shares the leading columns and the high bits of that
-id, so it holds at most 2 ** BLOCK_BITS rows of a key.
+id, so it holds at most 2 ** BLOCK_BITS rows of a key. Any ids give the right result; ids that
+are sequence numbers, like those of lines and versions, also fill their blocks and so give few.
 """
 
 from __future__ import annotations
@@ -17,12 +19,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-BLOCK_BITS = 18
+BLOCK_BITS = 14
 
 
-def block_of(identifier: str) -> Column:
+def block_of(identifier: str, bits: int = BLOCK_BITS) -> Column:
     """The number of the block that an integer id falls in; it rises with the id."""
-    return F.shiftright(identifier, BLOCK_BITS)
+    return F.shiftright(identifier, bits)
 
 
 def earlier_rows(keys: Sequence[Column | str], order: Sequence[Column | str]) -> WindowSpec:
@@ -62,6 +64,7 @@ def mark_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     final = Window.partitionBy(*keys, F.when(~F.col(name), F.col("_salt"))).orderBy(*order)
     return (
         rows.withColumn("_salt", F.spark_partition_id())
+        .repartition(*keys, "_salt")
         .withColumn(name, F.row_number().over(heat) == 1)
         .withColumn(name, F.col(name) & (F.row_number().over(final) == 1))
         .drop("_salt")
@@ -116,15 +119,14 @@ def _with_neighbour(
     Only the two ends of a stretch move up a level: the first row, which still seeks its neighbour,
     and the last, which the next stretch needs. All other rows are settled and stay with their block.
     """
-    block = F.xxhash64(*order[:-1], block_of(order[-1]))
+    *leading, identifier = order
+    block = [*leading, "_block"]
     seeks, moves_up = F.col("_seeks"), F.col("_moves_up")
-    resting_place = F.when(~moves_up, block)
-    stretches = [
-        [*order[:-1], block_of(order[-1])],
-        *([resting_place, F.when(moves_up, span)] for span in spans),
-        [resting_place],
-    ]
-    rows = rows.withColumns({name: F.lit(None), "_seeks": F.lit(True), "_moves_up": F.lit(True)})
+    resting_place = F.when(~moves_up, F.xxhash64(*block))
+    stretches = [block, *([resting_place, F.when(moves_up, span)] for span in spans), [resting_place]]
+
+    start = {"_block": block_of(identifier), name: F.lit(None), "_seeks": F.lit(True), "_moves_up": F.lit(True)}
+    rows = rows.withColumns(start).repartition(*keys, *block)
     for stretch in stretches:
         window = Window.partitionBy(*keys, *stretch).orderBy(*sort_terms)
         is_first = F.lag(F.lit(False), default=True).over(window)
@@ -136,4 +138,4 @@ def _with_neighbour(
                 "_moves_up": moves_up & (is_first | is_last),
             }
         )
-    return rows.drop("_seeks", "_moves_up")
+    return rows.drop("_block", "_seeks", "_moves_up")

@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from markbook.operators.joins import splittable_join
 from markbook.operators.kernels import settle_scores
-from markbook.scratch import materialize, materialize_and_measure
+from markbook.scratch import materialize_and_measure
 
 ROWS_PER_BLOCK = 1_000_000
 
@@ -30,8 +31,8 @@ def page_rank(
     rows_per_block: int = ROWS_PER_BLOCK,
 ) -> DataFrame:
     """A `score` for each bigint `node`, averaging 1, from `links` (`source`, `target`, `weight`) among them."""
-    outgoing = materialize(links.groupBy("source").agg(F.sum("weight").alias("outgoing")), "outgoing")
-    shares = links.join(outgoing, "source").selectExpr("source", "target", "weight / outgoing AS share")
+    outgoing = links.groupBy("source").agg(F.sum("weight").alias("outgoing"))
+    shares = splittable_join(links, outgoing, ["source"]).selectExpr("source", "target", "weight / outgoing AS share")
     shares, measured = materialize_and_measure(shares, "shares", links=F.count("*"))
     block_count = max(1, math.ceil((nodes.count() + measured["links"]) / rows_per_block))
 

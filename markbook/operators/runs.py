@@ -15,6 +15,8 @@ RUN = ("run_scope", "run_number")
 
 # A key with more rows than this is condensed block by block before its rows are put in order.
 CROWDED_ROWS = 2_000
+# These blocks are wide, because ids need not follow the leading columns, which split a key already.
+RUN_BLOCK_BITS = 20
 
 
 def label_runs(
@@ -61,7 +63,8 @@ def _condense(
     whole_block = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     counts = {"_breaks_before": F.count_if(breaks).over(earlier), "_breaks": F.count_if(breaks).over(whole_block)}
     return (
-        rows.withColumn("_block", block_of(identifier))
+        rows.withColumn("_block", block_of(identifier, RUN_BLOCK_BITS))
+        .repartition(*keys, *block)
         .withColumns(counts)
         .groupBy(*keys, *block, *counts, breaks, *keep)
         .agg(F.count("*").alias("row_count"), F.min(identifier).alias(identifier))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from markbook.functions.conditions import first_true
 from markbook.functions.dates import OPEN_END
+from markbook.operators.joins import splittable_join
 from markbook.operators.keys import assign_keys
 from markbook.operators.ordered import block_of, earlier_rows, with_next
 from markbook.schemas import LOAD_ORDER
@@ -86,6 +87,7 @@ def _candidates(history: DataFrame, lines: DataFrame, versioning: Versioning) ->
     )
     return (
         lines.withColumn("_block", block_of("line_id"))
+        .repartition(key, "file_id", "_block")
         .withColumn("_state_before", F.lag(state).over(in_segment))
         .where(~state.eqNullSafe(F.col("_state_before")))
         .select(
@@ -102,7 +104,11 @@ def _candidates(history: DataFrame, lines: DataFrame, versioning: Versioning) ->
 
 
 def _settle(candidates: DataFrame, columns: Sequence[str], versioning: Versioning) -> tuple[DataFrame, DataFrame]:
-    """Judge all files until none changes sides; return the lines that then open versions, and the refused files."""
+    """Judge all files until none changes sides; return the lines that then open versions, and the refused files.
+
+    A pass stores only its events: the lines that open a version or show a fault. The verdicts are
+    settled once the faulty files are exactly those that the pass took as refused.
+    """
     opens, fault = _replay_rules(versioning)
     refused, refused_count = candidates.select("file_id", F.lit("").alias("fault")).limit(0), 0
     while True:
@@ -147,7 +153,7 @@ def _close_superseded(history: DataFrame, openings: DataFrame, versioning: Versi
     """End current versions where their key's first new one starts. Accepted starts never fall."""
     successors = openings.groupBy(versioning.natural_key).agg(F.min("valid_from").alias("_superseded_on"))
     closes = F.col("is_current") & F.isnotnull("_superseded_on")
-    return history.join(successors, versioning.natural_key, "left").withColumns(
+    return splittable_join(history, successors, [versioning.natural_key], "left").withColumns(
         {
             "valid_to": F.when(closes, F.col("_superseded_on")).otherwise(F.col("valid_to")),
             "is_current": F.col("is_current") & ~closes,

@@ -37,7 +37,8 @@ means AS (
     FROM exams GROUP BY ALL
 ),
 ranked AS (
-    SELECT *, CAST(rank() OVER (PARTITION BY region, first_year ORDER BY avg_grade DESC) AS INT) AS region_rank FROM means
+    SELECT *, CAST(rank() OVER (PARTITION BY region, first_year ORDER BY avg_grade DESC) AS INT) AS region_rank
+    FROM means
 )
 SELECT y.* EXCLUDE (first_year), round(y.avg_grade - p.avg_grade, 2) AS grade_change,
        p.region_rank - y.region_rank AS places_gained
@@ -55,7 +56,8 @@ WHERE d.exam_date - e.exam_date BETWEEN 0 AND 29 GROUP BY school_code, d.exam_da
 AUDIT_SAMPLE = f"""
 WITH {EXAMS}
 SELECT grade_id, school_code,
-       CAST(row_number() OVER (PARTITION BY school_code ORDER BY sha256('audit:' || grade_id), grade_id) AS INT) AS draw_no,
+       CAST(row_number() OVER (PARTITION BY school_code ORDER BY sha256('audit:' || grade_id), grade_id) AS INT)
+           AS draw_no,
        exam_date_sk, grade AS grade_value, greatest(count(*) OVER (PARTITION BY school_code) / 25, 1) AS weight
 FROM exams QUALIFY draw_no <= 25
 """
@@ -71,14 +73,16 @@ WHERE a.school_code <> b.school_code GROUP BY ALL
 
 TERM_LETTER_DISTRIBUTION = f"""
 WITH {EXAMS}
-SELECT course_code, academic_year, [2, 2, 2, 3, 3, 3, 3, 3, 1, 1, 1, 1][month(exam_date)] AS term, count(*) AS exam_count,
+SELECT course_code, academic_year, [2, 2, 2, 3, 3, 3, 3, 3, 1, 1, 1, 1][month(exam_date)] AS term,
+       count(*) AS exam_count,
        {", ".join(f"count(*) FILTER (grade_letter = '{letter}') AS count_{letter.lower()}" for letter in "ABCDF")}
 FROM exams GROUP BY ALL
 """
 
 COURSE_GRADE_PERCENTILES = f"""
 WITH {EXAMS}
-SELECT course_code, exam_type, count(*) AS exam_count, min(grade) AS min_grade, quantile_cont(grade, 0.25) AS lower_quartile,
+SELECT course_code, exam_type, count(*) AS exam_count, min(grade) AS min_grade,
+       quantile_cont(grade, 0.25) AS lower_quartile,
        median(grade) AS median_grade, quantile_cont(grade, 0.75) AS upper_quartile, max(grade) AS max_grade
 FROM exams GROUP BY ALL
 """
@@ -86,7 +90,8 @@ FROM exams GROUP BY ALL
 STANDARDISED_GRADES = f"""
 WITH {EXAMS}
 SELECT grade_id, course_sk, academic_year, grade AS grade_value, count(*) OVER peers AS peer_count,
-       100 * (rank() OVER (peers ORDER BY grade) - 1 + count(*) OVER equals / 2) / count(*) OVER peers AS percentile_rank,
+       100 * (rank() OVER (peers ORDER BY grade) - 1 + count(*) OVER equals / 2) / count(*) OVER peers
+           AS percentile_rank,
        CASE WHEN min(grade) OVER peers < max(grade) OVER peers
             THEN 50 + 10 * (grade - avg(grade) OVER peers) / stddev_samp(grade) OVER peers END AS t_score
 FROM exams
@@ -114,7 +119,8 @@ FROM compared WHERE abs(z_score) > 3 + 1e-12
 COURSE_PAIR_CORRELATION = f"""
 WITH {EXAMS},
 marks AS (
-    SELECT student_code, course_code, CAST(sum(grade_value) * 10 AS BIGINT) / (10 * count(*)) AS mark FROM exams GROUP BY ALL
+    SELECT student_code, course_code, CAST(sum(grade_value) * 10 AS BIGINT) / (10 * count(*)) AS mark
+    FROM exams GROUP BY ALL
 )
 SELECT a.course_code AS course_a, b.course_code AS course_b, count(*) AS student_count, avg(a.mark) AS avg_a,
        avg(b.mark) AS avg_b,
@@ -126,7 +132,8 @@ GROUP BY ALL HAVING student_count >= 10
 STUDENT_TRANSCRIPTS = f"""
 WITH {EXAMS},
 marks AS (
-    SELECT student_code, academic_year, course_sk, greatest(credit_hours, 0) AS hours, count(*) AS sat, avg(grade) AS mark,
+    SELECT student_code, academic_year, course_sk, greatest(credit_hours, 0) AS hours,
+           count(*) AS sat, avg(grade) AS mark,
            sum(grade_value) >= 10 * count(*) AS passed
     FROM exams GROUP BY ALL
 )
@@ -185,7 +192,8 @@ EXAM_CALENDAR = f"""
 WITH {EXAMS},
 days AS (
     SELECT CAST(unnest(generate_series(make_date(coalesce(min(year(exam_date)), 2024), 1, 1),
-                                       make_date(coalesce(max(year(exam_date)), 2026), 12, 31), INTERVAL 1 DAY)) AS DATE) AS d
+                                       make_date(coalesce(max(year(exam_date)), 2026), 12, 31),
+                                       INTERVAL 1 DAY)) AS DATE) AS d
     FROM exams
 )
 SELECT CAST(strftime(d, '%Y%m%d') AS INT) AS date_sk, d AS full_date, CAST(year(d) AS SMALLINT) AS year,

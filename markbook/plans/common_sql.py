@@ -47,7 +47,8 @@ PASS_RATE = ratio("100 * count(*) FILTER (is_passing)", "count(*)", 1)
 # The remaining fragments are entries of a WITH clause.
 
 EXAMS = f"""
-dated AS (SELECT *, CAST(strptime(lpad(CAST(exam_date_sk AS VARCHAR), 8, '0'), '%Y%m%d') AS DATE) AS exam_date FROM fact_grades),
+dated AS (SELECT *, CAST(strptime(lpad(CAST(exam_date_sk AS VARCHAR), 8, '0'), '%Y%m%d') AS DATE) AS exam_date
+          FROM fact_grades),
 exams AS (
     SELECT f.*, s.* EXCLUDE (student_sk, city), s.city AS student_city,
            c.* EXCLUDE (course_sk, updated_at), h.* EXCLUDE (school_sk, updated_at),
@@ -150,7 +151,8 @@ def new_facts(stored: str = "fact_grades") -> str:
     """`new_facts`: what loading `resolved_lines` adds to the given facts."""
     return f"""
 new_facts AS (
-    SELECT grade_id, line_id, student_sk, course_sk, school_sk, CAST(strftime(exam_date, '%Y%m%d') AS INT) AS exam_date_sk,
+    SELECT grade_id, line_id, student_sk, course_sk, school_sk,
+           CAST(strftime(exam_date, '%Y%m%d') AS INT) AS exam_date_sk,
            exam_type, grade_value, grade_letter, is_passing, attempt_number
     FROM resolved_lines
     WHERE resolves AND grade_id NOT IN (SELECT grade_id FROM {stored})

@@ -13,7 +13,8 @@ people AS (
     FROM dim_student WHERE is_current
 ),
 matches AS (
-    SELECT a.student_code AS code_a, b.student_code AS code_b, birth_date, CAST(a.name <> b.name AS INT) AS name_distance
+    SELECT a.student_code AS code_a, b.student_code AS code_b, birth_date,
+           CAST(a.name <> b.name AS INT) AS name_distance
     FROM people a JOIN people b USING (birth_date, gender)
     WHERE a.student_code <> b.student_code AND list_bool_or([
         left(a.name, i) = left(b.name, i) AND (substr(a.name, i + 2) IN (substr(b.name, i + 1), substr(b.name, i + 2))
@@ -22,11 +23,13 @@ matches AS (
 )"""
 
 CURRENT_STUDENTS = """
-SELECT c.student_sk, c.student_code, concat_ws(' ', c.first_name, c.last_name) AS full_name, c.gender, c.birth_date, c.city,
+SELECT c.student_sk, c.student_code, concat_ws(' ', c.first_name, c.last_name) AS full_name,
+       c.gender, c.birth_date, c.city,
        c.study_hours_per_week, c.parent_education, c.valid_from, p.city AS previous_city,
        p.study_hours_per_week AS previous_hours, p.parent_education AS previous_education
 FROM dim_student c
-LEFT JOIN dim_student p ON p.student_code = c.student_code AND p.valid_from < c.valid_from AND c.valid_from <= p.valid_to
+LEFT JOIN dim_student p
+    ON p.student_code = c.student_code AND p.valid_from < c.valid_from AND c.valid_from <= p.valid_to
 WHERE c.is_current
 """
 
@@ -39,7 +42,8 @@ FROM grade_lines JOIN dim_student USING (student_code) WHERE valid_from <= exam_
 CLASSIFY_STUDENT_CHANGES = f"""
 WITH {STUDENT_LINES},
 compared AS (
-    SELECT *, lag(struct_pack({_TRACKED})) OVER (PARTITION BY student_code ORDER BY file_id NULLS FIRST, line_id) AS earlier
+    SELECT *, lag(struct_pack({_TRACKED})) OVER (PARTITION BY student_code ORDER BY file_id NULLS FIRST, line_id)
+                  AS earlier
     FROM (SELECT * FROM student_lines WHERE well_formed UNION ALL BY NAME SELECT * FROM dim_student WHERE is_current)
 )
 SELECT line_id, student_code,
@@ -53,7 +57,8 @@ FROM compared WHERE line_id IS NOT NULL
 
 ASSIGN_SURROGATE_KEYS = """
 SELECT student_code,
-       (SELECT coalesce(max(student_sk), 0) FROM dim_student) + row_number() OVER (ORDER BY file_id, line_id) AS student_sk,
+       (SELECT coalesce(max(student_sk), 0) FROM dim_student)
+       + row_number() OVER (ORDER BY file_id, line_id) AS student_sk,
        file_id, line_id
 FROM (SELECT * FROM student_feed ANTI JOIN dim_student USING (student_code) WHERE student_code IS NOT NULL
       QUALIFY row_number() OVER (PARTITION BY student_code ORDER BY file_id, line_id) = 1)
@@ -75,7 +80,8 @@ FROM ranges r ASOF JOIN starts s ON r.profile = s.profile AND r.valid_from >= s.
 """
 
 MONTHLY_HEADCOUNT = f"""
-SELECT CAST(range AS DATE) AS census_date, city, count(*) AS student_count, count(*) FILTER (gender = 'F') AS female_count,
+SELECT CAST(range AS DATE) AS census_date, city, count(*) AS student_count,
+       count(*) FILTER (gender = 'F') AS female_count,
        {ratio("sum(study_hours_per_week)", "count(*)", 2)} AS avg_study_hours
 FROM range(DATE '2024-01-01', DATE '2027-01-01', INTERVAL 1 MONTH)
 JOIN dim_student ON valid_from <= range AND range < valid_to GROUP BY ALL
@@ -83,11 +89,13 @@ JOIN dim_student ON valid_from <= range AND range < valid_to GROUP BY ALL
 
 SNAPSHOT_TURNOVER = f"""
 WITH {STUDENT_LINES},
-seen AS (SELECT DISTINCT student_code, snapshot_date FROM student_lines WHERE (student_code || snapshot_date) IS NOT NULL),
+seen AS (SELECT DISTINCT student_code, snapshot_date FROM student_lines
+         WHERE (student_code || snapshot_date) IS NOT NULL),
 days AS (SELECT snapshot_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS previous_date FROM seen GROUP BY 1),
 presence AS (
     SELECT d.snapshot_date, previous_date, bool_or(s.snapshot_date = d.snapshot_date) AS here,
-           bool_or(s.snapshot_date = previous_date) IS TRUE AS last_time, bool_or(s.snapshot_date < d.snapshot_date) AS known
+           bool_or(s.snapshot_date = previous_date) IS TRUE AS last_time,
+           bool_or(s.snapshot_date < d.snapshot_date) AS known
     FROM days d JOIN seen s ON s.snapshot_date <= d.snapshot_date GROUP BY 1, 2, student_code
 )
 SELECT snapshot_date, previous_date, count(*) FILTER (here) AS listed, count(*) FILTER (here AND last_time) AS stayed,

@@ -40,7 +40,8 @@ QUALIFY bool_and(well_formed) OVER (PARTITION BY file_id)
 CSV_FILE_VERDICTS = f"""
 WITH {CSV_FEEDS}, {STUDENT_LINES}, {GRADE_LINES},
 faults AS (
-    SELECT feed, file_id, line_id, CASE WHEN is_broken THEN 'broken_line' WHEN NOT well_formed THEN 'bad_value' END AS fault
+    SELECT feed, file_id, line_id,
+           CASE WHEN is_broken THEN 'broken_line' WHEN NOT well_formed THEN 'bad_value' END AS fault
     FROM (SELECT 'grades' AS feed, file_id, line_id, is_broken, well_formed FROM grade_lines
           UNION ALL SELECT 'students', file_id, line_id, is_broken, well_formed FROM student_lines)
 ),
@@ -60,14 +61,16 @@ FEED_FIELD_ERRORS = f"""
 SELECT feed, line_id, field_name, file_id, if(raw_value IS NULL, 'missing', 'bad_format') AS problem, raw_value
 FROM ({_FIELD_VALUES})
 WHERE CASE WHEN field_name = 'grade_id' THEN {integer("raw_value", "BIGINT")} IS NULL
-           WHEN field_name IN ('credit_hours', 'study_hours_per_week', 'attempt_number') THEN {integer("raw_value")} IS NULL
+           WHEN field_name IN ('credit_hours', 'study_hours_per_week', 'attempt_number')
+               THEN {integer("raw_value")} IS NULL
            WHEN field_name = 'grade_value' THEN {number("raw_value")} IS NULL
            WHEN field_name IN ('birth_date', 'snapshot_date', 'exam_date') THEN {day("raw_value")} IS NULL
            ELSE raw_value IS NULL END
 """
 
 FEED_PROFILE = f"""
-WITH counted AS (SELECT *, count(raw_value) OVER (PARTITION BY feed, field_name, raw_value) AS copies FROM ({_FIELD_VALUES}))
+WITH counted AS (SELECT *, count(raw_value) OVER (PARTITION BY feed, field_name, raw_value) AS copies
+                 FROM ({_FIELD_VALUES}))
 SELECT feed, field_name, count(line_id) AS row_count, count(line_id) - count(raw_value) AS null_count,
        count(*) FILTER (raw_value = '') AS empty_count,
        count(*) FILTER (raw_value LIKE ' %' OR raw_value LIKE '% ') AS padded_count,

@@ -141,10 +141,11 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset a copy of the stored star, and count its tables by name before and after."""
-    with registered(copy_of(spark, data_dir, *STORED_TABLES)) as warehouse:
-        before = materialize(warehouse.catalog.describe(*STAR), "table-counts")
+    warehouse = copy_of(spark, data_dir, *STORED_TABLES)
+    with registered(warehouse) as catalog:
+        before = materialize(catalog.describe(*STAR), "table-counts")
         warehouse.reset()
-        after = warehouse.catalog.describe(*STAR).withColumnRenamed("row_count", "rows_after")
+        after = catalog.describe(*STAR).withColumnRenamed("row_count", "rows_after")
     return before.selectExpr("table_name", "row_count AS rows_before").join(after, "table_name")
 
 

@@ -55,7 +55,8 @@ def _students(stored: str = "dim_student") -> str:
     """Files are tried one after the other; each trial replays the files accepted so far."""
     return f"""{STUDENT_LINES},
 formed_files AS (
-    SELECT file_id, row_number() OVER (ORDER BY file_id) AS turn FROM student_lines GROUP BY 1 HAVING bool_and(well_formed)
+    SELECT file_id, row_number() OVER (ORDER BY file_id) AS turn
+    FROM student_lines GROUP BY 1 HAVING bool_and(well_formed)
 ),
 observations AS MATERIALIZED (
     SELECT *, (city, study_hours_per_week, parent_education) AS tracked,
@@ -89,7 +90,8 @@ openings AS (
 students AS (
     SELECT * FROM {stored} WHERE NOT is_current
     UNION ALL
-    SELECT coalesce(student_sk, (SELECT coalesce(max(student_sk), 0) FROM {stored}) + count(file_id) OVER (ORDER BY position)),
+    SELECT coalesce(student_sk, (SELECT coalesce(max(student_sk), 0) FROM {stored})
+                                + count(file_id) OVER (ORDER BY position)),
            student_code, {_PROFILE}, valid_from, coalesce(lead(valid_from) OVER by_code, DATE '9999-12-31'),
            lead(valid_from) OVER by_code IS NULL
     FROM openings WINDOW by_code AS (PARTITION BY student_code ORDER BY position)
@@ -103,7 +105,8 @@ def _empty(table: str) -> str:
 def _step(table: str, files: str, table_rows: str, closed: str = "0") -> str:
     return f"""
 SELECT '{table}', count(*) FILTER (ok), count(*) FILTER (NOT ok), CAST(coalesce(sum(lines) FILTER (ok), 0) AS BIGINT),
-       (SELECT count(*) FROM {table_rows}) - (SELECT count(*) FROM {table}), {closed}, (SELECT count(*) FROM {table_rows})
+       (SELECT count(*) FROM {table_rows}) - (SELECT count(*) FROM {table}), {closed},
+       (SELECT count(*) FROM {table_rows})
 FROM {files}"""
 
 
@@ -115,7 +118,8 @@ facts AS (SELECT * FROM fact_grades UNION ALL BY NAME SELECT * FROM new_facts)""
 _FROM_NOTHING = f"""RECURSIVE {_schools(_empty("dim_school"))}, {_courses(_empty("dim_course"))},
 {_students(_empty("dim_student"))}, {_RESOLVED_AFTER_DIMENSIONS}, {new_facts(_empty("fact_grades"))}"""
 
-_NEWLY_CLOSED = "(SELECT count(*) FROM students WHERE NOT is_current) - (SELECT count(*) FROM dim_student WHERE NOT is_current)"
+_NEWLY_CLOSED = """
+(SELECT count(*) FROM students WHERE NOT is_current) - (SELECT count(*) FROM dim_student WHERE NOT is_current)"""
 
 BOOTSTRAP_WAREHOUSE = f"""
 WITH {_FROM_NOTHING}
@@ -129,7 +133,8 @@ JOIN grade_lines USING (line_id)
 LOAD_WAREHOUSE = f"""
 WITH {_FULL_LOAD},
 grade_files AS (
-    SELECT file_id, count(*) AS lines, bool_and(well_formed AND (legal OR NOT resolves)) AS ok FROM resolved_lines GROUP BY 1
+    SELECT file_id, count(*) AS lines, bool_and(well_formed AND (legal OR NOT resolves)) AS ok
+    FROM resolved_lines GROUP BY 1
 )
 SELECT 'dim_date' AS step, 0 AS files_loaded, 0 AS files_rejected, 1096 AS rows_offered, 1096 AS rows_inserted,
        0 AS rows_closed, 1096 AS table_rows
@@ -173,7 +178,8 @@ FROM added JOIN students USING (student_sk)
 
 RESUME_STOPPED_LOAD = f"""
 WITH {_FULL_LOAD}
-SELECT school_code, exam_date_sk // 100 AS exam_month, count(*) AS fact_count, count(DISTINCT grade_id) AS distinct_grade_ids,
+SELECT school_code, exam_date_sk // 100 AS exam_month, count(*) AS fact_count,
+       count(DISTINCT grade_id) AS distinct_grade_ids,
        CAST(sum(grade_value) AS DOUBLE) AS grade_sum, count(DISTINCT student_sk) AS student_versions,
        count(*) FILTER (is_current) AS on_current_version
 FROM facts JOIN students USING (student_sk) JOIN schools USING (school_sk) GROUP BY ALL
@@ -184,7 +190,8 @@ SELECT 'dim_date' AS table_name, CAST(NULL AS BIGINT) AS rows_before, CAST(0 AS
        'date_sk,full_date,year,quarter,month,month_name,day_of_month,day_of_week,day_name,week_of_year,'
        || 'is_weekend,academic_year' AS column_names
 """ + "".join(
-    f"UNION ALL SELECT '{table}', count(*), 0, (SELECT string_agg(column_name, ',') FROM (DESCRIBE {table})) FROM {table}\n"
+    f"UNION ALL SELECT '{table}', count(*), 0, (SELECT string_agg(column_name, ',') FROM (DESCRIBE {table})) "
+    f"FROM {table}\n"
     for table in ("dim_school", "dim_course", "dim_student", "fact_grades")
 )
 

@@ -12,7 +12,7 @@ from markbook.plans.shapes import labelled_union
 from markbook.schemas import GRADE_FEED
 from markbook.scratch import materialize
 from markbook.sources.tables import read_table, table_path
-from markbook.warehouse.store import Warehouse
+from markbook.warehouse.catalog import Catalog
 from markbook.warehouse.views import publish_views, query_view
 
 PREVIEW_ROWS = 10
@@ -55,11 +55,12 @@ def report_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the views, and show each one's size and total before and after the grade feed is loaded."""
-    with registered(copy_of_star(spark, data_dir)) as warehouse:
-        publish_views(warehouse)
-        before = materialize(_view_totals(warehouse), "view-totals").toDF("view_name", "rows_before", "total_before")
+    warehouse = copy_of_star(spark, data_dir)
+    with registered(warehouse) as catalog:
+        publish_views(catalog)
+        before = materialize(_view_totals(catalog), "view-totals").toDF("view_name", "rows_before", "total_before")
         load_files(warehouse, GRADE_FEED, table_path(data_dir, GRADE_FEED.table))
-        after = _view_totals(warehouse).toDF("view_name", "rows_after", "total_after")
+        after = _view_totals(catalog).toDF("view_name", "rows_after", "total_after")
     return before.join(after, "view_name").select(
         "view_name", "rows_before", "rows_after", "total_before", "total_after"
     )
@@ -67,20 +68,20 @@ def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten rows of the published top-students view, as a dashboard would ask for them."""
-    with registered(copy_of(spark, data_dir, "fact_grades", "dim_student")) as warehouse:
-        publish_views(warehouse, "v_top_students")
-        return query_view(warehouse, "v_top_students", PREVIEW_ROWS)
+    with registered(copy_of(spark, data_dir, "fact_grades", "dim_student")) as catalog:
+        publish_views(catalog, "v_top_students")
+        return query_view(catalog, "v_top_students", PREVIEW_ROWS)
 
 
 def _report(spark: SparkSession, data_dir: str, report: str, *tables: str) -> DataFrame:
     return standard_reports.run_report(report, **{name: read_table(spark, data_dir, name) for name in tables})
 
 
-def _view_totals(warehouse: Warehouse) -> DataFrame:
+def _view_totals(catalog: Catalog) -> DataFrame:
     """Each published view's number of rows, and the exams or versions that they count."""
 
     def total(view: str) -> DataFrame:
-        rows = query_view(warehouse, view)
+        rows = query_view(catalog, view)
         counted = "exam_count" if "exam_count" in rows.columns else "version_count"
         return rows.select(F.count("*").alias("rows"), F.zeroifnull(F.sum(counted)).alias("total"))
 

@@ -50,7 +50,8 @@ FROM dim_student WINDOW code AS (PARTITION BY student_code) QUALIFY version_coun
 PREVIEW_REPORT = f"SELECT * FROM ({REPORT_TOP_STUDENTS}) ORDER BY avg_grade DESC, student_code LIMIT 10"
 
 _VIEW_TOTALS = " UNION ALL ".join(
-    f"SELECT '{view}' AS view_name, count(*) AS size, CAST(coalesce(sum({counted}), 0) AS BIGINT) AS total FROM ({report})"
+    f"SELECT '{view}' AS view_name, count(*) AS size, CAST(coalesce(sum({counted}), 0) AS BIGINT) AS total "
+    f"FROM ({report})"
     for view, counted, report in (
         ("v_avg_grade_by_school", "exam_count", REPORT_SCHOOL_RANKING),
         ("v_grade_by_subject_area", "exam_count", REPORT_SUBJECT_SPREAD),

@@ -17,6 +17,7 @@ from markbook.sources.calendar import calendar
 from markbook.sources.csv_files import bind_fields
 from markbook.sources.feeds import Delivery
 from markbook.sources.tables import read_table, read_tables, table_path
+from markbook.warehouse.catalog import Catalog
 from markbook.warehouse.store import Warehouse
 
 # A data folder holds the star without its calendar.
@@ -57,10 +58,10 @@ def csv_delivery(spark: SparkSession, data_dir: str, feed: Feed, numbered: bool
 
 
 @contextmanager
-def registered(warehouse: Warehouse) -> Iterator[Warehouse]:
+def registered(warehouse: Warehouse) -> Iterator[Catalog]:
     """Give the warehouse SQL names of its own for the block. DataFrames made in it stay valid afterwards."""
-    warehouse.register(f"warehouse_{uuid.uuid4().hex}")
+    catalog = warehouse.register(f"warehouse_{uuid.uuid4().hex}")
     try:
-        yield warehouse
+        yield catalog
     finally:
         warehouse.unregister()

@@ -36,7 +36,7 @@ def stream_student_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_school_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert school files in whatever order they arrive, and list each school with the line it came from."""
     warehouse = copy_of(spark, data_dir, "dim_school")
-    replay(start_school_load, warehouse, Backlog(spark, data_dir, "school_feed", F.xxhash64("file_id")))
+    replay(start_school_load, warehouse, Backlog(spark, data_dir, "school_feed", F.hash("file_id")))
     schools, origins = warehouse.tables("dim_school", "school_origins")
     source_lines = origins.selectExpr("school_code", "line_id AS source_line_id")
     return schools.drop("updated_at").join(source_lines, "school_code", "left")

@@ -19,7 +19,8 @@ FROM exams GROUP BY ALL
 STREAM_STUDENT_STANDING = f"""
 WITH {EXAMS},
 aged AS (
-    SELECT *, row_number() OVER (PARTITION BY student_code ORDER BY exam_date DESC, grade_id DESC) <= 5 AS recent FROM exams
+    SELECT *, row_number() OVER (PARTITION BY student_code ORDER BY exam_date DESC, grade_id DESC) <= 5 AS recent
+    FROM exams
 )
 SELECT student_code, count(*) AS exam_count, {mean()} AS avg_grade, max(exam_date) AS last_exam_date,
        {mean("if(recent, grade_value, NULL)")} AS recent_avg,

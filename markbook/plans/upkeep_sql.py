@@ -16,7 +16,8 @@ WITH faults AS (
         WHEN ('' || grade_id || {_TIE_BREAKERS.replace(",", " ||")}) IS NULL THEN 'null_value'
         WHEN exam_type NOT IN ('quiz', 'midterm', 'final') OR grade_letter NOT IN ('A', 'B', 'C', 'D', 'F')
              OR grade_value NOT BETWEEN 0 AND 20 OR attempt_number < 1 THEN 'illegal_value'
-        WHEN student_sk NOT IN (SELECT student_sk FROM dim_student) OR course_sk NOT IN (SELECT course_sk FROM dim_course)
+        WHEN student_sk NOT IN (SELECT student_sk FROM dim_student)
+             OR course_sk NOT IN (SELECT course_sk FROM dim_course)
              OR school_sk NOT IN (SELECT school_sk FROM dim_school) OR exam_date_sk NOT BETWEEN 20240101 AND 20261231
              OR try_strptime(CAST(exam_date_sk AS VARCHAR), '%Y%m%d') IS NULL THEN 'unknown_key'
         WHEN grade_id IN (SELECT grade_id FROM fact_grades) THEN 'already_stored' END AS fault
@@ -39,7 +40,8 @@ daily AS (
     QUALIFY precedence = max(precedence) OVER (PARTITION BY student_code, valid_from)
 ),
 openings AS (
-    SELECT * FROM daily QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY student_code ORDER BY valid_from)
+    SELECT * FROM daily
+    QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY student_code ORDER BY valid_from)
 )
 SELECT student_code, valid_from, coalesce(CAST(lead(valid_from) OVER code AS VARCHAR), '9999-12-31') AS valid_to,
        lead(valid_from) OVER code IS NULL AS is_current, {_PROFILE}
@@ -61,7 +63,8 @@ remarks AS (
     QUALIFY row_number() OVER (PARTITION BY grade_id ORDER BY file_id DESC, line_id DESC) = 1
 )
 SELECT grade_id, line_id, CAST(f.grade_value AS DOUBLE) AS old_grade, CAST(r.grade_value AS DOUBLE) AS new_grade,
-       f.grade_letter AS old_letter, r.grade_letter AS new_letter, f.is_passing AS old_passing, r.is_passing AS new_passing
+       f.grade_letter AS old_letter, r.grade_letter AS new_letter,
+       f.is_passing AS old_passing, r.is_passing AS new_passing
 FROM fact_grades f JOIN remarks r USING (grade_id)
 WHERE (old_grade, old_letter, old_passing) <> (new_grade, new_letter, new_passing)
 """

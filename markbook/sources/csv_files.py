@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from markbook.functions.csv_text import split_fields, split_records, unquote
+from markbook.functions.csv_text import split_fields, split_records
+from markbook.operators.joins import splittable_join
 from markbook.operators.ordered import number_rows
 from markbook.schemas import Feed
 from markbook.scratch import materialize
@@ -49,19 +50,18 @@ def bind_fields(text: DataFrame, feed: Feed, numbered: bool = False) -> Delivery
     """
     headers = materialize(_headers(text, feed), "csv-headers")
     cells, positions = F.col("cells"), F.col("positions")
-    fields = [unquote(F.get(cells, positions[index])).alias(name) for index, name in enumerate(feed.fields)]
+    fields = [F.get(cells, positions[index]).alias(name) for index, name in enumerate(feed.fields)]
     filled = text.where("line != ''").select("line_id", "file_id", "line")
     if numbered:
         filled = number_rows(filled, ["file_id"], ["line_id"], "row_no").withColumn("row_no", F.col("row_no") - 1)
-    # The fields leave through a one-row generator. Otherwise Spark would copy the split into every
+    # The cells pass through a one-row generator. Otherwise Spark would copy the split into every
     # later filter that it pushes down, and run it a dozen times per line.
-    bound = F.inline(F.array(F.struct(cells.isNull().alias("is_broken"), *fields)))
     lines = (
-        filled.join(headers, "file_id")
+        splittable_join(filled, headers, ["file_id"])
         .where("line_id > header_id")
         .withColumn("cells", split_fields(F.col("line")))
-        .withColumn("cells", F.when(F.array_size(cells) == F.col("width"), cells))
-        .select(*filled.drop("line").columns, bound)
+        .withColumn("cells", F.explode(F.array(F.when(F.array_size(cells) == F.col("width"), cells))))
+        .select(*filled.drop("line").columns, cells.isNull().alias("is_broken"), *fields)
     )
     return Delivery(lines, headers.select("file_id", "file_name", "bad_header"))
 
@@ -107,7 +107,7 @@ def _headers(text: DataFrame, feed: Feed) -> DataFrame:
             F.min(filled_id).alias("header_id"),
             F.min_by("line", filled_id).alias("header"),
         )
-        .withColumn("names", F.transform(split_fields(F.col("header")), unquote))
+        .withColumn("names", split_fields(F.col("header")))
         .withColumns({"width": width, "positions": F.transform(F.lit(list(feed.fields)), last_position)})
         .withColumn("bad_header", F.exists("positions", F.isnull))
         .drop("header", "names")

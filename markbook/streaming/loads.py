@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from markbook.loading.dimensions import screen_schools
 from markbook.loading.loaders import load_grades, load_students, log_verdicts
+from markbook.operators.joins import splittable_join
 from markbook.operators.ordered import last_per_key
 from markbook.operators.type1 import upsert
 from markbook.schemas import LOAD_ORDER, SCHOOL_FEED, Columns
@@ -44,7 +45,7 @@ def _upsert_newer_schools(update: Update, batch: DataFrame) -> None:
     lines, verdicts = screen_schools(Delivery(batch), update.now)
     schools, origins = update.tables("dim_school", "school_origins")
     position, origin = F.struct(*LOAD_ORDER), F.col("origin")
-    compared = lines.join(origins.select("school_code", position.alias("origin")), "school_code", "left")
+    compared = splittable_join(lines, origins.select("school_code", position.alias("origin")), ["school_code"], "left")
     newer = compared.where(origin.isNull() | (origin < position))
     new_origins = last_per_key(origins.union(lines.select(*SCHOOL_ORIGINS)), ["school_code"], LOAD_ORDER)
     writes = [

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from markbook.operators.joins import splittable_join
 from markbook.schemas import GRADE_FEED, STUDENT_FEED, Columns
 from markbook.scratch import materialize
 from markbook.sources.feeds import well_formed_lines
@@ -38,7 +39,8 @@ def start_pending_grades(sink: WarehouseSink, grade_lines: DataFrame, student_li
 
 def _hold_and_release(update: Update, batch: DataFrame) -> None:
     """Note each unregistered student's earliest snapshot, then sort the held grades by it."""
-    unregistered = batch.join(update.table("dim_student").where("is_current"), "student_code", "left_anti")
+    registered = update.table("dim_student").where("is_current")
+    unregistered = splittable_join(batch, registered, ["student_code"], "left_anti")
     snapshots = well_formed_lines(unregistered.where("NOT is_grade"), STUDENT_FEED).select(*ANNOUNCED_STUDENTS)
     grades = well_formed_lines(unregistered.where("is_grade"), GRADE_FEED).select(*HELD_GRADES)
 

@@ -1,17 +1,18 @@
 """A watch for grade ids that are delivered again.
 
-Each id's last delivery is kept in a table and merged with DataFrame operations. A per-key state
-function would send every line of a dominant id through one task.
+Recent deliveries are kept in a table, to which each batch appends and from which old rows expire.
+A per-key state function would instead send every line of a dominant id through one task.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from markbook.operators.joins import splittable_join
 from markbook.operators.ordered import with_previous
 from markbook.schemas import GRADE_FEED, Columns
 from markbook.sources.feeds import well_formed_lines
@@ -20,13 +21,13 @@ from markbook.warehouse.store import Update
 
 RESEND_WINDOW = timedelta(hours=720)
 
-LATEST_DELIVERIES: Columns = {
+RECENT_DELIVERIES: Columns = {
     "grade_id": "bigint",
     "received_at": "timestamp",
     "line_id": "bigint",
     "file_id": "bigint",
     "grade_value": "double",
-    "deliveries": "bigint",
+    "noted_at": "timestamp",
 }
 RESENT_GRADES: Columns = {
     "line_id": "bigint",
@@ -36,49 +37,41 @@ RESENT_GRADES: Columns = {
     "grade_changed": "boolean",
 }
 
-_ARRIVAL_ORDER = ("received_at", "line_id")
-_DELIVERY = (*_ARRIVAL_ORDER, "file_id", "grade_value")
 _WINDOW_MICROS = RESEND_WINDOW // timedelta(microseconds=1)
-# The mark that holds the time of the newest delivery so far, in microseconds since 1970.
-_NEWEST = "newest delivery"
 
 
 def start_resend_watch(sink: WarehouseSink, grade_lines: DataFrame) -> StreamingQuery:
     """Append to `resent_grades` each line whose id was last delivered within `RESEND_WINDOW`.
 
-    Batches must come in order of `received_at`. Ids are forgotten once the window has passed.
+    Batches must come in order of `received_at`. Deliveries are forgotten once the window has passed.
     """
     with sink.warehouse.update() as update:
-        update.create("latest_deliveries", LATEST_DELIVERIES, staging=True)
+        update.create("recent_deliveries", RECENT_DELIVERIES, staging=True)
         update.create("resent_grades", RESENT_GRADES)
     return sink.start("resent_grades", grade_lines, _watch_batch)
 
 
 def _watch_batch(update: Update, batch: DataFrame) -> None:
-    """Remember each id's last delivery, and put in order only the few ids that have several."""
-    remembered = update.table("latest_deliveries").select("grade_id", *_DELIVERY)
-    if (newest := update.marks.get(_NEWEST)) is not None:
-        remembered = remembered.where(F.unix_micros("received_at") >= newest - _WINDOW_MICROS)
-    arrived = well_formed_lines(batch, GRADE_FEED, "grade_id", "grade_value")
-    deliveries = remembered.union(arrived.select("grade_id", *_DELIVERY))
-
-    latest = (
-        deliveries.groupBy("grade_id")
-        .agg(F.max(F.struct(*_DELIVERY)).alias("latest"), F.count("*").alias("deliveries"))
-        .select("grade_id", "latest.*", "deliveries")
+    now = F.lit(update.now)
+    arrived = well_formed_lines(batch, GRADE_FEED, "grade_id", "grade_value").withColumn("noted_at", now)
+    noted = update.append_and_measure("recent_deliveries", arrived, newest=F.unix_micros(F.max("received_at")))
+    if noted["row_count"]:
+        update.append("resent_grades", _resends(update.table("recent_deliveries"), is_new=F.col("noted_at") == now))
+        horizon = F.timestamp_micros(F.lit(noted["newest"] - _WINDOW_MICROS))
+        update.drop_rows("recent_deliveries", F.col("received_at") < horizon)
+
+
+def _resends(deliveries: DataFrame, is_new: Column) -> DataFrame:
+    """The new deliveries that closely follow another of their id. Only the few repeated ids are put in order."""
+    repeated_ids = (
+        deliveries.groupBy("grade_id").agg((F.bool_or(is_new) & (F.count("*") > 1)).alias("again")).where("again")
     )
-    measured = update.replace("latest_deliveries", latest, newest=F.unix_micros(F.max("received_at")))
-    update.marks[_NEWEST] = measured["newest"]
-
-    repeated_ids = update.table("latest_deliveries").where("deliveries > 1")
-    update.append("resent_grades", _resends(deliveries.join(repeated_ids, "grade_id", "left_semi")))
-
-
-def _resends(deliveries: DataFrame) -> DataFrame:
+    delivery = F.struct("received_at", "line_id", "file_id", "grade_value")
     minute = F.floor(F.unix_seconds("received_at") / 60)
     return (
-        with_previous(deliveries, ["grade_id"], _ARRIVAL_ORDER, F.struct(*_DELIVERY), "previous", spans=[minute])
-        .where(F.unix_micros("received_at") - F.unix_micros("previous.received_at") <= _WINDOW_MICROS)
+        splittable_join(deliveries, repeated_ids, ["grade_id"], "left_semi")
+        .transform(with_previous, ["grade_id"], ["received_at", "line_id"], delivery, "previous", spans=[minute])
+        .where(is_new & (F.unix_micros("received_at") - F.unix_micros("previous.received_at") <= _WINDOW_MICROS))
         .selectExpr(
             "line_id",
             "grade_id",

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from markbook.functions.dates import key_to_date, key_to_month, key_to_year
 from markbook.functions.measures import avg_grade, grade_tenths, headline_results, rounded_ratio
 from markbook.operators.ordered import top_per_key
-from markbook.operators.totals import totals, with_student_code
+from markbook.operators.totals import merge_totals, totals, with_student_code
 from markbook.schemas import Columns
 from markbook.streaming.sink import WarehouseSink
 from markbook.warehouse.store import Update
@@ -38,15 +38,11 @@ STUDENT_STANDING: Columns = {
 
 
 def start_subject_trend(sink: WarehouseSink, facts: DataFrame) -> StreamingQuery:
-    """Keep `subject_trend` current. Spark's state holds a few integers per subject area and month."""
+    """Keep `subject_trend` current. Spark's state holds a few integers per course and month."""
     with sink.warehouse.update() as update:
         update.create("subject_trend", SUBJECT_TREND)
-    subjects = sink.warehouse.table("dim_course").select("course_sk", "subject_area")
     year, month = key_to_year("exam_date_sk").alias("year"), key_to_month("exam_date_sk").alias("month")
-    trend = totals(facts.join(subjects, "course_sk"), "subject_area", year, month).select(
-        "subject_area", "year", "month", "exam_count", *headline_results()
-    )
-    return sink.start("subject_trend", trend, lambda update, rows: update.replace("subject_trend", rows), "complete")
+    return sink.start("subject_trend", totals(facts, "course_sk", year, month), _store_trend, "complete")
 
 
 def start_student_standing(sink: WarehouseSink, facts: DataFrame) -> StreamingQuery:
@@ -56,6 +52,12 @@ def start_student_standing(sink: WarehouseSink, facts: DataFrame) -> StreamingQu
     return sink.start("student_standing", facts, _merge_standing)
 
 
+def _store_trend(update: Update, course_months: DataFrame) -> None:
+    """Roll the running totals up by the courses' present subject areas."""
+    trend = merge_totals(course_months.join(update.table("dim_course"), "course_sk"), "subject_area", "year", "month")
+    update.replace("subject_trend", trend.select("*", *headline_results()))
+
+
 def _merge_standing(update: Update, facts: DataFrame) -> None:
     """Merge a batch into the standing. At most ten exams per student meet: five stored and five new."""
     standing, students = update.tables("student_standing", "dim_student")

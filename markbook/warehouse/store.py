@@ -70,7 +70,8 @@ class Snapshot:
 class Update(Snapshot):
     """Changes that become visible together. Reads through the update already see them.
 
-    `now` is the one moment that stamps all rows of the update.
+    `now` is the one moment that stamps all rows of the update. Several threads may append at once,
+    or change different tables.
     """
 
     def __init__(self, spark: SparkSession, manifest: Manifest, root: Folder, now: datetime) -> None:
@@ -139,9 +140,9 @@ class Update(Snapshot):
         folders = self._stored(name).folders
         if len(folders) < 2:
             return folders
-        found = select(self.table(name).withColumn("_file", F.col("_metadata.file_path")))
+        files = select(self.table(name).withColumn("_file", F.col("_metadata.file_path"))).select("_file").distinct()
         # One row per folder, with one of its files, because a cloned table may be a single file.
-        places = found.groupBy(F.regexp_replace("_file", "/[^/]*$", "")).agg(F.min("_file")).collect()
+        places = files.groupBy(F.regexp_replace("_file", "/[^/]*$", "")).agg(F.min("_file")).collect()
         locations = {Folder(self.spark, unquote(uri)).location for place in places for uri in place}
         return [folder for folder in folders if folder in locations]
 
@@ -179,14 +180,6 @@ class Warehouse:
         """The name under which the warehouse is registered in the SQL catalog, if it is."""
         return Manifest.latest(self.root).namespace
 
-    @property
-    def catalog(self) -> Catalog:
-        """The warehouse's names in the SQL catalog."""
-        namespace = self.namespace
-        if namespace is None:
-            raise LookupError(f"{self.root.location} is not registered in the catalog")
-        return Catalog(self.spark, self.root, namespace)
-
     @contextmanager
     def update(self, now: datetime | None = None) -> Iterator[Update]:
         """Commit the block's changes when it ends, or none of them if it raises."""
@@ -200,17 +193,27 @@ class Warehouse:
             changed = {name: table for name, table in after.tables.items() if table != before.tables.get(name)}
             Catalog(self.spark, self.root, after.namespace).point_at(changed)
 
-    def register(self, namespace: str) -> None:
-        """Name the tables `<namespace>.<table>` in SQL. From now on, every commit updates them there."""
-        Catalog(self.spark, self.root, namespace).point_at(Manifest.latest(self.root).tables)
+    def attach(self, namespace: str) -> Catalog:
+        """Name the tables, as they are now, `<namespace>.<table>` in SQL, without committing anything."""
+        tables = Manifest.latest(self.root).tables
+        if not tables:
+            raise LookupError(f"{self.root.location} holds no warehouse tables")
+        catalog = Catalog(self.spark, self.root, namespace)
+        catalog.point_at(tables)
+        return catalog
+
+    def register(self, namespace: str) -> Catalog:
+        """Like `attach`, and from now on every commit updates the tables under those names."""
+        catalog = self.attach(namespace)
         with self.update() as update:
             update.manifest.namespace = namespace
+        return catalog
 
     def unregister(self) -> None:
         """Drop the warehouse's namespaces, with their table names and views. The data stays."""
         with self.update() as update:
             if update.manifest.namespace:
-                self.catalog.drop()
+                Catalog(self.spark, self.root, update.manifest.namespace).drop()
                 update.manifest.namespace = None
 
     def reset(self, namespace: str | None = None) -> None:

@@ -1,4 +1,4 @@
-"""The standard reports as named SQL views over a registered warehouse."""
+"""The standard reports as named SQL views over a warehouse's tables."""
 
 from __future__ import annotations
 
@@ -6,24 +6,23 @@ from pyspark.sql import DataFrame
 
 from markbook.analytics.standard_reports import VIEWS
 from markbook.schemas import STAR
-from markbook.warehouse.store import Warehouse
+from markbook.warehouse.catalog import Catalog
 
 
-def publish_views(warehouse: Warehouse, *views: str) -> None:
+def publish_views(catalog: Catalog, *views: str) -> None:
     """Create or replace the named views, or all seven. They read the tables by name, so they follow loads."""
-    catalog = warehouse.catalog
     tables = {table: catalog.name_of(table) for table in STAR}
     for view in views or VIEWS:
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {_view_name(warehouse, view)} AS {VIEWS[view].format(**tables)}")
+        catalog.spark.sql(f"CREATE OR REPLACE VIEW {_view_name(catalog, view)} AS {VIEWS[view].format(**tables)}")
 
 
-def query_view(warehouse: Warehouse, view: str, limit: int | None = None) -> DataFrame:
+def query_view(catalog: Catalog, view: str, limit: int | None = None) -> DataFrame:
     """The rows of a published view in its own order: all of them, or the first `limit`."""
     rows = "ALL" if limit is None else int(limit)
-    return warehouse.spark.sql(f"SELECT * FROM {_view_name(warehouse, view)} LIMIT {rows}")
+    return catalog.spark.sql(f"SELECT * FROM {_view_name(catalog, view)} LIMIT {rows}")
 
 
-def _view_name(warehouse: Warehouse, view: str) -> str:
+def _view_name(catalog: Catalog, view: str) -> str:
     if view not in VIEWS:
         raise LookupError(f"There is no report {view}; choose from {list(VIEWS)}")
-    return warehouse.catalog.name_of(view)
+    return catalog.name_of(view)

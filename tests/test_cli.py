@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from markbook.cli import FINDINGS, SUCCESS, main
+from markbook.cli import FAILURE, FINDINGS, SUCCESS, main
 from markbook.plans.directory import JOBS
 from tests.support.deliveries import write_csv, write_delivery
-from tests.support.rows import fact, files, fill, school_line, values, write_tables
+from tests.support.rows import fact, files, fill, grade_line, school_line, values, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -16,6 +16,7 @@ def test_bootstrap_then_report_and_query(spark, warehouse, tmp_path, capsys):
     location = warehouse.root.location
     assert main(["bootstrap", location, write_delivery(tmp_path / "delivery")]) == SUCCESS
     assert capsys.readouterr().out.splitlines()[-1].split() == ["fact_grades", "4", "0", "8", "6", "0"]
+    loaded = warehouse.snapshot().manifest
 
     assert main(["report", location, "v_avg_grade_by_school", "--output", str(tmp_path / "ranking")]) == SUCCESS
     ranking = values(spark.read.parquet(str(tmp_path / "ranking")), "school_name", "avg_grade", "pass_rate_pct")
@@ -24,6 +25,17 @@ def test_bootstrap_then_report_and_query(spark, warehouse, tmp_path, capsys):
     main(["sql", location, "SELECT full_name, avg_grade FROM warehouse.v_top_students"])
     assert "|First Last|15.0" in capsys.readouterr().out
     assert main(["audit", location]) == SUCCESS
+    assert warehouse.snapshot().manifest == loaded
+
+    main(["publish", location])
+    main(["load-grades", location, write_csv(tmp_path / "more.csv", [grade_line(7, "19")])])
+    assert values(spark.table("warehouse.v_top_students"), "avg_grade") == [16]
+
+
+def test_a_mistyped_warehouse_is_reported_and_not_created(tmp_path, capsys):
+    assert main(["report", str(tmp_path / "mistyped"), "v_top_students"]) == FAILURE
+    assert "holds no warehouse" in capsys.readouterr().err
+    assert not (tmp_path / "mistyped").exists()
 
 
 def test_a_rejected_file_is_named_and_sets_the_exit_status(warehouse, tmp_path, capsys):

@@ -10,7 +10,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from markbook.functions.csv_text import split_fields, unquote
+from markbook.functions.csv_text import split_fields
 from markbook.functions.dates import key_to_date, term
 from markbook.functions.measures import rounded_ratio, sample_variance
 from markbook.functions.parsing import is_valid
@@ -86,9 +86,7 @@ def test_csv_fields_agree_with_a_strict_reader_on_every_short_line(spark):
 
     lines = ["".join(letters) for length in range(1, 8) for letters in product('a",', repeat=length)]
     lines.append('"' + 'long, "" text' * 9_000 + '",end')
-    fields = frame(spark, [(line,) for line in lines], line="string").select(
-        F.transform(split_fields(F.col("line")), unquote)
-    )
+    fields = frame(spark, [(line,) for line in lines], line="string").select(split_fields(F.col("line")))
     assert values(fields) == [strictly(line) for line in lines]
 
 

@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from markbook.operators.keys import assign_keys
-from markbook.operators.ordered import BLOCK_BITS, mark_first, number_rows, with_next, with_previous
-from markbook.operators.runs import CROWDED_ROWS, RUN, label_runs
+from markbook.operators.ordered import mark_first, number_rows, with_next, with_previous
+from markbook.operators.runs import CROWDED_ROWS, RUN, RUN_BLOCK_BITS, label_runs
 from markbook.operators.slices import even_cuts, in_slice
 from tests.support.compare import assert_same_rows
 from tests.support.rows import frame, values
@@ -25,7 +25,8 @@ def events():
     """(key, day, id, flag) in sort order. Ids span many blocks, and one day of the hot key has no flag at all."""
     random = Random(3)
     keys = ["hot"] * HOT_ROWS + [f"key {random.randrange(40)}" for _ in range(300)] + ["alone"]
-    ids = random.sample(range(-8 << BLOCK_BITS, 8 << BLOCK_BITS), len(keys))
+    block_edges = range(-8 << RUN_BLOCK_BITS, 8 << RUN_BLOCK_BITS, 2 << RUN_BLOCK_BITS)
+    ids = random.sample([edge + offset for edge in block_edges for offset in range(-400, 400)], len(keys))
     days = random.choices(range(4), k=len(keys))
     return sorted((*event, event[1] != 2 and random.random() < 0.1) for event in zip(keys, days, ids, strict=True))
 
@@ -98,9 +99,9 @@ def test_runs_continue_across_blocks_and_days(rows, events):
     ],
     ids=["previous", "numbers", "first", "runs"],
 )
-def test_no_task_gets_most_of_a_dominant_key(configure, rows, operator):
+def test_no_task_gets_most_of_a_dominant_key_even_if_one_held_it_before(configure, rows, operator):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    tasks = values(operator(rows).select("key", "result", F.spark_partition_id()))
+    tasks = values(operator(rows.repartition("key")).select("key", "result", F.spark_partition_id()))
     hot_tasks = [task for key, _, task in tasks if key == "hot"]
     assert max(map(hot_tasks.count, set(hot_tasks))) < len(hot_tasks) / 2
 

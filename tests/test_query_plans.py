@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from markbook.analytics.students import retakes
 from markbook.loading.grades import new_facts
+from markbook.operators.joins import splittable_join
 from markbook.plans.directory import JOBS
 from markbook.plans.sandbox import stored_dimensions
 from markbook.schemas import GRADE_FEED
 from markbook.sources.csv_files import bind_fields
 from markbook.sources.feeds import Delivery, typed_grades, well_formed_lines
 from markbook.sources.tables import read_table, read_tables
+from tests.support.compare import assert_same_rows
 from tests.support.rows import files, grade_line, table
 
 # With these, a few thousand rows behave like a table too large to broadcast, with a partition worth splitting.
@@ -75,6 +77,19 @@ def test_a_csv_line_is_split_once_whatever_filters_follow(spark, small_dir):
     assert plan_of(well_formed_lines(lines, GRADE_FEED)).count("regexp_extract_all") == 1
 
 
+def test_a_splittable_join_is_split_even_between_two_aggregates_on_its_key(spark, configure):
+    configure(AS_IF_HUGE)
+    rows = spark.range(0, 30_000, numPartitions=8).selectExpr("id", "nullif(if(id % 3 = 0, 0, id % 100), 1) AS key")
+    highest = rows.groupBy("key").agg(F.max("id").alias("highest"))
+    plain, splittable = (
+        joined.groupBy("key").agg(F.sum(F.col("highest") - F.col("id")))
+        for joined in (rows.join(highest, "key", "left"), splittable_join(rows, highest, ["key"], "left"))
+    )
+    assert "skew=true" not in final_plan_of(plain)
+    assert "skew=true" in final_plan_of(splittable)
+    assert_same_rows(splittable, plain.collect())
+
+
 def test_the_version_lookup_splits_a_dominant_student(spark, configure, medium_dir):
     configure(AS_IF_HUGE)
     lines = typed_grades(read_table(spark, medium_dir, "grade_feed").repartition(8))

@@ -121,7 +121,7 @@ def test_an_id_is_remembered_for_the_whole_window_and_then_forgotten(warehouse,
         deliver("resent_grades", grade_feed=files(lines, first_id=file_id))
     resent = sorted(values(warehouse.table("resent_grades")))
     assert resent == [(2000, 1, 1000, False, False), (3000, 2, 2001, False, True)]
-    assert sorted(values(warehouse.table("latest_deliveries"), "grade_id")) == [1, 2, 4]
+    assert sorted(values(warehouse.table("recent_deliveries"), "line_id")) == [1003, 2000, 2001, 3000]
 
 
 def test_a_held_grade_is_released_once_whichever_side_arrives_first(warehouse, deliver):

@@ -83,15 +83,15 @@ def test_dropped_rows_leave_the_other_folders_alone(warehouse):
 
 
 def test_published_views_follow_later_commits(spark, warehouse):
-    warehouse.register("school")
+    catalog = warehouse.register("school")
     for _ in range(2):
-        publish_views(warehouse)
+        publish_views(catalog)
     assert {entry.name for entry in spark.catalog.listTables("school")} >= {*STAR, *VIEWS}
     for exam_count in (1, 2, 3):
         fill(warehouse, fact_grades=[fact(exam_count)])
         assert values(spark.sql("SELECT exam_count FROM school.v_grade_trend_by_month")) == [exam_count]
     with pytest.raises(LookupError, match="no report"):
-        query_view(warehouse, "v_top_students; DROP TABLE school.fact_grades")
+        query_view(catalog, "v_top_students; DROP TABLE school.fact_grades")
 
 
 def test_reset_gives_empty_tables_with_the_declared_schemas(spark, warehouse):
