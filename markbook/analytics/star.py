@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markbook.functions.dates import academic_year, is_weekend, key_to_date, key_to_year, key_to_year_month, start_year
-from markbook.functions.measures import grade_tenths, headline_results
+from markbook.functions.measures import headline_results
 from markbook.functions.students import full_name
 from markbook.operators.totals import totals
 from markbook.schemas import DIM_DATE
@@ -65,15 +65,19 @@ def control_totals(facts: DataFrame, students: DataFrame, schools: DataFrame) ->
 
     They do not depend on the values of surrogate keys, and a doubled fact shows as a repeated id.
     """
-    months = (
-        facts.join(students.select("student_sk", "is_current"), "student_sk")
-        .groupBy("school_sk", key_to_year_month("exam_date_sk").alias("exam_month"))
+    month = ["school_sk", "exam_month"]
+    dated = facts.withColumn("exam_month", key_to_year_month("exam_date_sk"))
+    counts = dated.groupBy(month).agg(
+        F.count("*").alias("fact_count"), F.count_distinct("grade_id").alias("distinct_grade_ids")
+    )
+    sums = (
+        totals(dated, *month, "student_sk")
+        .join(students.select("student_sk", "is_current"), "student_sk")
+        .groupBy(month)
         .agg(
-            F.count("*").alias("fact_count"),
-            F.count_distinct("grade_id").alias("distinct_grade_ids"),
-            (F.sum(grade_tenths()) / 10).alias("grade_sum"),
-            F.count_distinct("student_sk").alias("student_versions"),
-            F.count_if("is_current").alias("on_current_version"),
+            (F.sum("tenths") / 10).alias("grade_sum"),
+            F.count("*").alias("student_versions"),
+            F.sum(F.when(F.col("is_current"), F.col("exam_count")).otherwise(0)).alias("on_current_version"),
         )
     )
-    return schools.select("school_sk", "school_code").join(months, "school_sk").drop("school_sk")
+    return schools.select("school_sk", "school_code").join(counts.join(sums, month), "school_sk").drop("school_sk")

@@ -24,6 +24,7 @@ from markbook.scratch import materialize, temporary_scratch
 from markbook.session import build_session
 from markbook.sources.calendar import DEFAULT_YEARS, Years
 from markbook.streaming.directory import STREAMS
+from markbook.streaming.loads import start_csv_load
 from markbook.streaming.replay import read_arrivals
 from markbook.streaming.sink import WarehouseSink
 from markbook.warehouse.catalog import Catalog
@@ -34,6 +35,7 @@ from markbook.warehouse.views import publish_views, query_view
 SUCCESS, FAILURE, FINDINGS = 0, 1, 3
 
 DEFAULT_NAMESPACE = "warehouse"
+FEEDS_BY_LABEL = {feed.label: feed for feed in FEEDS}
 # The years for which a calendar can be made.
 CALENDAR_YEARS = range(1900, 2101)
 
@@ -52,13 +54,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def build_parser() -> ArgumentParser:
     """The commands and their options."""
-    stored, years, csv, result = (ArgumentParser(add_help=False) for _ in range(4))
+    stored, years, csv, result, timed = (ArgumentParser(add_help=False) for _ in range(5))
     stored.add_argument("warehouse", help="the folder that holds the warehouse")
     years.add_argument("--first-year", type=_year, default=DEFAULT_YEARS.first, help="the calendar's first year")
     years.add_argument("--last-year", type=_year, default=DEFAULT_YEARS.last, help="the calendar's last year")
     csv.add_argument("--multiline", action="store_true", help="allow line breaks in quoted CSV fields")
     result.add_argument("--rows", type=int, default=20, help="how many rows to print")
     result.add_argument("--output", help="a new folder for the whole result as Parquet, instead of printing")
+    timed.add_argument("--interval", help="keep running at this interval, such as '5 minutes'")
 
     parser = ArgumentParser(prog="markbook", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -89,15 +92,17 @@ def build_parser() -> ArgumentParser:
     publish = command("publish", "keep the tables and reports in the metastore, for dashboards", _publish, stored)
     publish.add_argument("--namespace", default=DEFAULT_NAMESPACE, help="the SQL database to hold them")
 
-    stream = command("stream", "run a streaming job on the Parquet files that arrive in a folder", _stream, stored)
+    watch = command("watch", "load the CSV files that are new in a folder", _watch, stored, csv, timed)
+    watch.add_argument("feed", choices=FEEDS_BY_LABEL)
+    watch.add_argument("inbox", help="the folder in which the feed's files arrive")
+    stream = command("stream", "run a streaming job on the Parquet files that are new", _stream, stored, timed)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("inbox", help="the folder with a subfolder per input table, such as grade_feed")
-    stream.add_argument("--interval", help="keep running at this interval, such as '5 minutes'")
 
     command("jobs", "list the ready-to-run jobs", _list_jobs)
-    run = command("run", "run a job over a folder of Parquet tables, which it only reads", _run_job, result)
+    run = command("run", "run a job over a data folder, which it only reads", _run_job, result)
     run.add_argument("job", choices=JOBS, metavar="job")
-    run.add_argument("data_dir", help="the folder with one <table>.parquet per table")
+    run.add_argument("data_dir", help="a warehouse, or a folder with one <table>.parquet per table")
     return parser
 
 
@@ -150,6 +155,11 @@ def _publish(options: Namespace) -> None:
     publish_views(_warehouse(options).register(options.namespace))
 
 
+def _watch(options: Namespace) -> None:
+    sink = WarehouseSink(_warehouse(options), options.interval)
+    start_csv_load(sink, FEEDS_BY_LABEL[options.feed], options.inbox, options.multiline).awaitTermination()
+
+
 def _stream(options: Namespace) -> None:
     warehouse = _warehouse(options)
     start, tables = STREAMS[options.name]

@@ -11,6 +11,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -81,35 +82,45 @@ def _best_effects(cells: DataFrame, key: str, given: DataFrame, given_key: str,
 
 def _solve_directly(cells: DataFrame, penalty: float, max_courses: int) -> DataFrame | None:
     """Course effects from the reduced system, or None if there are more than `max_courses`."""
-    # A student's list is no longer than the catalogue of courses.
-    by_student = cells.groupBy("student_code").agg(
-        F.collect_list(F.struct("course_sk", "exam_count", "excess")).alias("sat"),
-        (1 / (F.sum("exam_count") + penalty)).alias("weight"),
-        F.sum("excess").alias("student_excess"),
-    )
-    equations = (
-        by_student.selectExpr("weight * student_excess AS plain_effect", "inline(sat)")
-        .groupBy("course_sk")
-        .agg(F.sum("exam_count"), F.sum(F.col("excess") - F.col("exam_count") * F.col("plain_effect")))
-        .orderBy("course_sk")
-        .limit(max_courses + 1)
-        .toArrow()
-    )
-    if len(equations) > max_courses:
+    per_course = cells.groupBy("course_sk").agg(F.sum("exam_count"), F.sum("excess"))
+    courses = per_course.orderBy("course_sk").limit(max_courses + 1).toArrow()
+    if len(courses) > max_courses:
         return None
-    keys, exam_counts, targets = (column.to_numpy() for column in equations.columns)
-
-    weighted_counts = F.transform("sat", lambda course: course["exam_count"] * F.sqrt("weight"))
-    shared = gram_matrix(by_student.withColumns({"items": F.col("sat.course_sk"), "values": weighted_counts})).toArrow()
-    a, b = (np.searchsorted(keys, shared[item].to_numpy()) for item in ("item_a", "item_b"))
-    coupling = np.zeros((len(keys), len(keys)))
-    coupling[a, b] = coupling[b, a] = shared["sum_ab"].to_numpy()
-
-    effects = np.linalg.solve(np.diag(exam_counts + penalty) - coupling, targets)
+    keys, exam_counts, excess = (column.to_numpy() for column in courses.columns)
+    coupling, explained = _student_terms(cells, keys, penalty)
+    effects = np.linalg.solve(np.diag(exam_counts + penalty) - coupling, excess - explained)
     solution = pa.table({"course_sk": keys, "exam_count": exam_counts, "effect": effects})
     return cells.sparkSession.createDataFrame(solution)
 
 
+def _student_terms(cells: DataFrame, course_keys: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+    """How strongly shared students couple each two courses, and how much of each course's excess they explain.
+
+    Both are read off one Gram matrix. Its input has a row per student: the exams per course, which
+    are no more than the catalogue, and then the student's excess as if it were one more course.
+    """
+    excess_key = min(set(range(len(course_keys) + 1)).difference(course_keys))
+    row = F.array_append("sat.exams", F.col("excess"))
+    vectors = (
+        cells.groupBy("student_code")
+        .agg(
+            F.collect_list(F.struct("course_sk", F.col("exam_count").cast("double").alias("exams"))).alias("sat"),
+            F.sum("excess").alias("excess"),
+            F.sqrt(F.sum("exam_count") + penalty).alias("scale"),
+        )
+        .select(
+            F.array_append("sat.course_sk", F.lit(excess_key).cast("bigint")).alias("items"),
+            F.transform(row, lambda value: value / F.col("scale")).alias("values"),
+        )
+    )
+    sums = gram_matrix(vectors).toArrow().to_pandas()
+    position = pd.Index([*course_keys, excess_key]).get_indexer
+    a, b = position(sums.item_a), position(sums.item_b)
+    gram = np.zeros((len(course_keys) + 1, len(course_keys) + 1))
+    gram[a, b] = gram[b, a] = sums.sum_ab
+    return gram[:-1, :-1], gram[:-1, -1]
+
+
 def _solve_alternately(cells: DataFrame, penalty: float) -> DataFrame:
     """Course effects by block coordinate descent, which needs nothing in one place.
 

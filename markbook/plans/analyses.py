@@ -5,98 +5,98 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from markbook.analytics import courses, schools, star, students, transfers
+from markbook.plans.inputs import input_table, input_tables
 from markbook.plans.shapes import as_double
-from markbook.sources.tables import read_table, read_tables
 
 
 def top_students_per_school(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each school's 20 best students, counting exams on all their versions."""
-    return schools.top_students(*read_tables(spark, data_dir, "fact_grades", "dim_student", "dim_school"))
+    return schools.top_students(*input_tables(spark, data_dir, "fact_grades", "dim_student", "dim_school"))
 
 
 def regional_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Results per school, with subtotals by city and region and a grand total."""
-    return schools.regional_results(*read_tables(spark, data_dir, "fact_grades", "dim_student", "dim_school"))
+    return schools.regional_results(*input_tables(spark, data_dir, "fact_grades", "dim_student", "dim_school"))
 
 
 def gender_gap_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gender gap and its standard error per region and subject area, over all exams."""
-    tables = read_tables(spark, data_dir, "fact_grades", "dim_student", "dim_course", "dim_school")
+    tables = input_tables(spark, data_dir, "fact_grades", "dim_student", "dim_course", "dim_school")
     return schools.regional_gender_gap(*tables)
 
 
 def school_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schools ranked within their region each academic year, with the change from the year before."""
-    return schools.year_over_year(*read_tables(spark, data_dir, "fact_grades", "dim_school"))
+    return schools.year_over_year(*input_tables(spark, data_dir, "fact_grades", "dim_school"))
 
 
 def rolling_school_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each school's mean grade and pass rate over a moving window of 30 days."""
-    return schools.rolling_results(*read_tables(spark, data_dir, "fact_grades", "dim_school"))
+    return schools.rolling_results(*input_tables(spark, data_dir, "fact_grades", "dim_school"))
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable draw of 25 exams per school for re-marking."""
-    sample = schools.remarking_sample(*read_tables(spark, data_dir, "fact_grades", "dim_school"))
+    sample = schools.remarking_sample(*input_tables(spark, data_dir, "fact_grades", "dim_school"))
     return as_double(sample, "grade_value")
 
 
 def school_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many students move from one school to another between academic years."""
-    return transfers.transfer_flows(*read_tables(spark, data_dir, "fact_grades", "dim_student", "dim_school"))
+    return transfers.transfer_flows(*input_tables(spark, data_dir, "fact_grades", "dim_student", "dim_school"))
 
 
 def term_letter_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Letter grades counted per course and academic term."""
-    return courses.letters_by_term(*read_tables(spark, data_dir, "fact_grades", "dim_course"))
+    return courses.letters_by_term(*input_tables(spark, data_dir, "fact_grades", "dim_course"))
 
 
 def course_grade_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles and extremes of the grades per course and exam type."""
-    return courses.grade_quartiles(*read_tables(spark, data_dir, "fact_grades", "dim_course"))
+    return courses.grade_quartiles(*input_tables(spark, data_dir, "fact_grades", "dim_course"))
 
 
 def standardised_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every grade as a percentile rank and a T-score within its course and academic year."""
-    return as_double(courses.standard_scores(read_table(spark, data_dir, "fact_grades")), "grade_value")
+    return as_double(courses.standard_scores(input_table(spark, data_dir, "fact_grades")), "grade_value")
 
 
 def unusual_sittings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sittings whose mean lies so far from the rest of the course that the marking deserves a second look."""
-    return courses.outlying_sittings(read_table(spark, data_dir, "fact_grades"))
+    return courses.outlying_sittings(input_table(spark, data_dir, "fact_grades"))
 
 
 def course_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly results in one course go with results in another, among students who sat both."""
-    return courses.course_correlations(*read_tables(spark, data_dir, "fact_grades", "dim_student", "dim_course"))
+    return courses.course_correlations(*input_tables(spark, data_dir, "fact_grades", "dim_student", "dim_course"))
 
 
 def student_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's credits and credit-weighted grade per academic year."""
-    return students.transcripts(*read_tables(spark, data_dir, "fact_grades", "dim_student", "dim_course"))
+    return students.transcripts(*input_tables(spark, data_dir, "fact_grades", "dim_student", "dim_course"))
 
 
 def retake_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each retake with the attempt before it and what it gained."""
-    retakes = students.retakes(*read_tables(spark, data_dir, "fact_grades", "dim_student"))
+    retakes = students.retakes(*input_tables(spark, data_dir, "fact_grades", "dim_student"))
     return as_double(retakes, "grade_value", "previous_grade", "gain")
 
 
 def failing_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of three or more failed exams in a row, and whether each still lasts."""
-    return students.streaks_of_fails(*read_tables(spark, data_dir, "fact_grades", "dim_student"))
+    return students.streaks_of_fails(*input_tables(spark, data_dir, "fact_grades", "dim_student"))
 
 
 def cohort_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry cohort through the academic years: how many still sit exams, and how well they do."""
-    return students.cohorts(*read_tables(spark, data_dir, "fact_grades", "dim_student"))
+    return students.cohorts(*input_tables(spark, data_dir, "fact_grades", "dim_student"))
 
 
 def profile_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students' grades before and after a move or a change in study hours."""
-    return students.change_effects(*read_tables(spark, data_dir, "fact_grades", "dim_student"))
+    return students.change_effects(*input_tables(spark, data_dir, "fact_grades", "dim_student"))
 
 
 def exam_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension for the years with exams, with each day's exam count, mean grade and pass rate."""
-    return star.daily_results(read_table(spark, data_dir, "fact_grades"))
+    return star.daily_results(input_table(spark, data_dir, "fact_grades"))

@@ -4,17 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from markbook.plans.sandbox import stored_dimensions
+from markbook.plans.inputs import input_dimensions, input_table, input_tables
 from markbook.plans.shapes import as_double, as_text, labelled_union
 from markbook.quality import constraints
 from markbook.quality.audit import audit_star
-from markbook.sources.tables import read_table, read_tables
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of nulls in every column of the staged tables, all of which are required."""
     tables = ("staged_students", "staged_grades")
-    counts = {name: constraints.null_counts(read_table(spark, data_dir, name)) for name in tables}
+    counts = {name: constraints.null_counts(input_table(spark, data_dir, name)) for name in tables}
     return labelled_union("table_name", counts)
 
 
@@ -22,7 +21,7 @@ def check_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """School types, genders and exam types that are not on their lists."""
     columns = {"school_feed": "school_type", "staged_students": "gender", "staged_grades": "exam_type"}
     violations = {
-        name: constraints.domain_violations(read_table(spark, data_dir, name), column)
+        name: constraints.domain_violations(input_table(spark, data_dir, name), column)
         for name, column in columns.items()
     }
     return labelled_union("table_name", violations)
@@ -30,14 +29,14 @@ def check_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged facts whose grade or attempt number is out of range."""
-    return as_double(constraints.range_violations(read_table(spark, data_dir, "staged_grades")), "grade_value")
+    return as_double(constraints.range_violations(input_table(spark, data_dir, "staged_grades")), "grade_value")
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged primary keys that repeat or clash with stored ones."""
     targets = {"staged_students": ("dim_student", "student_sk"), "staged_grades": ("fact_grades", "grade_id")}
     clashes = {
-        staged: constraints.key_clashes(*read_tables(spark, data_dir, staged, stored), key)
+        staged: constraints.key_clashes(*input_tables(spark, data_dir, staged, stored), key)
         for staged, (stored, key) in targets.items()
     }
     return labelled_union("table_name", clashes)
@@ -45,25 +44,25 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys in staged facts that match no dimension row or calendar day."""
-    return constraints.unmatched_keys(read_table(spark, data_dir, "staged_grades"), stored_dimensions(spark, data_dir))
+    return constraints.unmatched_keys(input_table(spark, data_dir, "staged_grades"), input_dimensions(spark, data_dir))
 
 
 def check_no_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged student versions that are reversed or overlap an earlier one."""
-    violations = constraints.validity_violations(read_table(spark, data_dir, "staged_students"))
+    violations = constraints.validity_violations(input_table(spark, data_dir, "staged_students"))
     return as_text(violations, "valid_from", "valid_to")
 
 
 def check_one_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged students with no current version or with several."""
-    return constraints.current_violations(read_table(spark, data_dir, "staged_students"))
+    return constraints.current_violations(input_table(spark, data_dir, "staged_students"))
 
 
 def check_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods inside a staged student's history that no version covers."""
-    return as_text(constraints.history_gaps(read_table(spark, data_dir, "staged_students")), "gap_from", "gap_to")
+    return as_text(constraints.history_gaps(input_table(spark, data_dir, "staged_students")), "gap_from", "gap_to")
 
 
 def audit_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every constraint of the stored star, with its number of violations."""
-    return audit_star(read_table(spark, data_dir, "fact_grades"), stored_dimensions(spark, data_dir))
+    return audit_star(input_table(spark, data_dir, "fact_grades"), input_dimensions(spark, data_dir))

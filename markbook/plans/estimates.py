@@ -12,7 +12,7 @@ from markbook.models.effects import adjusted_grades
 from markbook.models.forecasts import course_grade_forecasts, final_pass_chances
 from markbook.models.regression import grade_factors
 from markbook.models.segments import segment_students
-from markbook.sources.tables import read_table, read_tables
+from markbook.plans.inputs import input_table, input_tables
 
 TRAINING_CUTOFF = date(2025, 9, 1)
 
@@ -21,59 +21,59 @@ _WHOLE_STAR = ("fact_grades", "dim_student", "dim_course", "dim_school")
 
 def approx_distinct_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many students sat exams per academic year, region and subject area, with totals."""
-    return sketches.distinct_students(*read_tables(spark, data_dir, *_WHOLE_STAR))
+    return sketches.distinct_students(*input_tables(spark, data_dir, *_WHOLE_STAR))
 
 
 def approx_load_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tail of the delay between an exam and the loading of its grade, per region."""
-    return sketches.load_delays(*read_tables(spark, data_dir, "fact_grades", "dim_school"))
+    return sketches.load_delays(*input_tables(spark, data_dir, "fact_grades", "dim_school"))
 
 
 def approx_frequent_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that dominate the grade feed, such as shared placeholders."""
-    return sketches.dominant_codes(read_table(spark, data_dir, "grade_feed"))
+    return sketches.dominant_codes(input_table(spark, data_dir, "grade_feed"))
 
 
 def approx_known_grade_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered grade ids screened against a Bloom filter of the stored ones."""
-    return sketches.possibly_stored(*read_tables(spark, data_dir, "grade_feed", "fact_grades"))
+    return sketches.possibly_stored(*input_tables(spark, data_dir, "grade_feed", "fact_grades"))
 
 
 def school_transfer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each school draws students, following the whole network of transfers."""
-    return transfers.drawing_power(*read_tables(spark, data_dir, "fact_grades", "dim_student", "dim_school"))
+    return transfers.drawing_power(*input_tables(spark, data_dir, "fact_grades", "dim_student", "dim_school"))
 
 
 def school_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schools grouped into areas within which most transfers take place."""
-    return transfers.catchment_areas(*read_tables(spark, data_dir, "fact_grades", "dim_student", "dim_school"))
+    return transfers.catchment_areas(*input_tables(spark, data_dir, "fact_grades", "dim_student", "dim_school"))
 
 
 def ability_and_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Student ability separated from course difficulty, so that different timetables can be compared."""
-    return adjusted_grades(*read_tables(spark, data_dir, "fact_grades", "dim_student", "dim_course"))
+    return adjusted_grades(*input_tables(spark, data_dir, "fact_grades", "dim_student", "dim_course"))
 
 
 def grade_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """What an hour of weekly study is worth per subject area, given gender, school type and retakes."""
-    return grade_factors(*read_tables(spark, data_dir, *_WHOLE_STAR))
+    return grade_factors(*input_tables(spark, data_dir, *_WHOLE_STAR))
 
 
 def predict_final_pass(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """An early warning: the chance of passing each final, from what was known before it."""
-    return final_pass_chances(*read_tables(spark, data_dir, *_WHOLE_STAR), cutoff)
+    return final_pass_chances(*input_tables(spark, data_dir, *_WHOLE_STAR), cutoff)
 
 
 def predict_course_grades(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """The grade to expect of students in courses that they had not sat yet, beside the one they got."""
-    return course_grade_forecasts(*read_tables(spark, data_dir, "fact_grades", "dim_student", "dim_course"), cutoff)
+    return course_grade_forecasts(*input_tables(spark, data_dir, "fact_grades", "dim_student", "dim_course"), cutoff)
 
 
 def student_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students in five segments by level, steadiness, retakes and study effort."""
-    return segment_students(*read_tables(spark, data_dir, "fact_grades", "dim_student"))
+    return segment_students(*input_tables(spark, data_dir, "fact_grades", "dim_student"))
 
 
 def predict_dropout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current student's risk of leaving school early, with the signs that it rests on."""
-    return dropout_risks(*read_tables(spark, data_dir, "fact_grades", "dim_student", "student_feed"))
+    return dropout_risks(*input_tables(spark, data_dir, "fact_grades", "dim_student", "student_feed"))

@@ -6,52 +6,52 @@ from pyspark.sql import DataFrame, SparkSession
 
 from markbook.analytics import duplicates, register
 from markbook.operators.intervals import merge_ranges
+from markbook.plans.inputs import input_table, input_tables
 from markbook.plans.shapes import as_text
 from markbook.schemas import TRACKED
-from markbook.sources.tables import read_table, read_tables
 
 
 def current_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's open version, with the tracked values that it replaced."""
-    return register.current_register(read_table(spark, data_dir, "dim_student"))
+    return register.current_register(input_table(spark, data_dir, "dim_student"))
 
 
 def point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered grade with the student's profile as it was on the exam date."""
-    return register.profiles_on_exam_date(*read_tables(spark, data_dir, "grade_feed", "dim_student"))
+    return register.profiles_on_exam_date(*input_tables(spark, data_dir, "grade_feed", "dim_student"))
 
 
 def classify_student_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the snapshot load: each line as new, changed or unchanged, and what differs."""
-    return register.pending_changes(*read_tables(spark, data_dir, "student_feed", "dim_student"))
+    return register.pending_changes(*input_tables(spark, data_dir, "student_feed", "dim_student"))
 
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive keys above the stored ones for newly seen students, in order of arrival."""
-    return register.keys_for_newcomers(*read_tables(spark, data_dir, "student_feed", "dim_student"))
+    return register.keys_for_newcomers(*input_tables(spark, data_dir, "student_feed", "dim_student"))
 
 
 def compact_staged_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged history with touching or overlapping versions merged where their tracked values agree."""
-    versions = read_table(spark, data_dir, "staged_students").where("student_code IS NOT NULL")
+    versions = input_table(spark, data_dir, "staged_students").where("student_code IS NOT NULL")
     return as_text(merge_ranges(versions, ["student_code", *TRACKED]), "valid_from", "valid_to")
 
 
 def monthly_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registered students per home city on the first day of each month of the calendar."""
-    return register.headcounts(read_table(spark, data_dir, "dim_student"))
+    return register.headcounts(input_table(spark, data_dir, "dim_student"))
 
 
 def snapshot_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students who join, stay, return or vanish from one snapshot to the next."""
-    return register.turnover(read_table(spark, data_dir, "student_feed"))
+    return register.turnover(input_table(spark, data_dir, "student_feed"))
 
 
 def duplicate_student_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of codes with the same birth date and gender, and names at most one edit apart."""
-    return duplicates.matching_pairs(read_table(spark, data_dir, "dim_student"))
+    return duplicates.matching_pairs(input_table(spark, data_dir, "dim_student"))
 
 
 def duplicate_student_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chains of probable duplicate registrations as one group per person, with a master code."""
-    return duplicates.matching_groups(read_table(spark, data_dir, "dim_student"))
+    return duplicates.matching_groups(input_table(spark, data_dir, "dim_student"))

@@ -8,12 +8,12 @@ from markbook.loading.grades import REASONS, file_report
 from markbook.loading.loaders import log_verdicts
 from markbook.loading.verdicts import screen_files
 from markbook.maintenance.quarantine import quarantine_unresolved
-from markbook.plans.sandbox import copy_of, copy_of_star, csv_delivery, stored_dimensions
+from markbook.plans.inputs import csv_delivery, input_dimensions, input_table
+from markbook.plans.sandbox import copy_of, copy_of_star
 from markbook.plans.shapes import as_double, labelled_union
 from markbook.quality.feeds import banded_grades, field_errors, profile, readability
 from markbook.schemas import FEEDS, GRADE_FEED, STUDENT_FEED
 from markbook.sources.feeds import typed
-from markbook.sources.tables import read_table
 
 
 def read_grade_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,30 +40,30 @@ def csv_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_field_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every missing or unparsable field of the four feeds, for their senders to mend."""
-    errors = {feed.table: field_errors(read_table(spark, data_dir, feed.table), feed) for feed in FEEDS}
+    errors = {feed.table: field_errors(input_table(spark, data_dir, feed.table), feed) for feed in FEEDS}
     return labelled_union("feed", errors)
 
 
 def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, stray spaces, distinct values and the commonest value of every field of the four feeds."""
-    profiles = {feed.table: profile(read_table(spark, data_dir, feed.table), feed) for feed in FEEDS}
+    profiles = {feed.table: profile(input_table(spark, data_dir, feed.table), feed) for feed in FEEDS}
     return labelled_union("feed", profiles)
 
 
 def grade_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored grade, letter and pass flag that each delivered grade would get."""
-    return as_double(banded_grades(read_table(spark, data_dir, "grade_feed")), "stored_grade")
+    return as_double(banded_grades(input_table(spark, data_dir, "grade_feed")), "stored_grade")
 
 
 def grade_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every grade file, whether a load would accept it, with its counts of faulty lines."""
-    return file_report(read_table(spark, data_dir, "grade_feed"), stored_dimensions(spark, data_dir))
+    return file_report(input_table(spark, data_dir, "grade_feed"), input_dimensions(spark, data_dir))
 
 
 def unresolved_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the grades that a load would drop silently, and list them with every reason."""
     warehouse = copy_of_star(spark, data_dir)
     with warehouse.update() as update:
-        quarantine_unresolved(update, read_table(spark, data_dir, "grade_feed"))
+        quarantine_unresolved(update, input_table(spark, data_dir, "grade_feed"))
     quarantined = typed(warehouse.table("quarantined_lines"), GRADE_FEED, "grade_id")
     return quarantined.select("line_id", "file_id", "grade_id", *REASONS)

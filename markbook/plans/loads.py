@@ -20,7 +20,8 @@ from markbook.loading.full_load import LoadOptions, LoadStopped, bootstrap, load
 from markbook.loading.grades import new_facts
 from markbook.loading.lookups import Dimensions
 from markbook.loading.verdicts import Outcome
-from markbook.plans.sandbox import STORED_TABLES, copy_of, copy_of_star, csv_delivery, feed_delivery, registered
+from markbook.plans.inputs import csv_delivery, feed_delivery
+from markbook.plans.sandbox import STORED_TABLES, copy_of, copy_of_star, registered
 from markbook.plans.shapes import as_double, fact_listing, labelled_union, version_listing
 from markbook.quality.constraints import IntegrityError
 from markbook.schemas import COURSE_FEED, DIMENSION_FEEDS, GRADE_FEED, SCHOOL_FEED, STAR, STUDENT_FEED, Feed

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from markbook.analytics import standard_reports
 from markbook.loading.loaders import load_files
+from markbook.plans.inputs import input_tables
 from markbook.plans.sandbox import copy_of, copy_of_star, registered
 from markbook.plans.shapes import labelled_union
 from markbook.schemas import GRADE_FEED
 from markbook.scratch import materialize
-from markbook.sources.tables import read_table, table_path
+from markbook.sources.tables import table_path
 from markbook.warehouse.catalog import Catalog
 from markbook.warehouse.views import publish_views, query_view
 
@@ -73,8 +74,9 @@ def preview_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return query_view(catalog, "v_top_students", PREVIEW_ROWS)
 
 
-def _report(spark: SparkSession, data_dir: str, report: str, *tables: str) -> DataFrame:
-    return standard_reports.run_report(report, **{name: read_table(spark, data_dir, name) for name in tables})
+def _report(spark: SparkSession, data_dir: str, report: str, *names: str) -> DataFrame:
+    tables = dict(zip(names, input_tables(spark, data_dir, *names), strict=True))
+    return standard_reports.run_report(report, **tables)
 
 
 def _view_totals(catalog: Catalog) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What jobs take from a data folder. Those that write get a private warehouse, so the folder is only read."""
+"""Private warehouses for the jobs that write, so that their data folder is only read."""
 
 from __future__ import annotations
 
@@ -7,56 +7,39 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from markbook.loading.loaders import load_calendar
-from markbook.loading.lookups import Dimensions
-from markbook.schemas import STAR, Feed
+from markbook.schemas import STAR
 from markbook.scratch import new_folder
-from markbook.sources.calendar import calendar
-from markbook.sources.csv_files import bind_fields
-from markbook.sources.feeds import Delivery
-from markbook.sources.tables import read_table, read_tables, table_path
+from markbook.sources.tables import table_path
 from markbook.warehouse.catalog import Catalog
 from markbook.warehouse.store import Warehouse
 
-# A data folder holds the star without its calendar.
+# The star without its calendar, which a data folder need not hold.
 STORED_TABLES = ("dim_school", "dim_course", "dim_student", "fact_grades")
 
 
 def copy_of(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
     """A new warehouse in the shared checkpoint folder, holding copies of the named tables."""
+    original = Warehouse(spark, data_dir).snapshot()
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
     with warehouse.update() as update:
         for name in tables:
             update.create(name, STAR[name])
-            update.clone(name, table_path(data_dir, name))
+            update.clone(name, original.folders(name) if name in original else [table_path(data_dir, name)])
     return warehouse
 
 
 def copy_of_star(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A new warehouse with copies of all stored tables and the default calendar."""
+    """A new warehouse with copies of all five tables, or of four and the default calendar."""
+    if "dim_date" in Warehouse(spark, data_dir).snapshot():
+        return copy_of(spark, data_dir, *STAR)
     warehouse = copy_of(spark, data_dir, *STORED_TABLES)
     with warehouse.update() as update:
         load_calendar(update)
     return warehouse
 
 
-def stored_dimensions(spark: SparkSession, data_dir: str) -> Dimensions:
-    """The data folder's dimensions and the default calendar."""
-    return Dimensions(calendar(spark), *read_tables(spark, data_dir, "dim_school", "dim_course", "dim_student"))
-
-
-def feed_delivery(spark: SparkSession, data_dir: str, feed: Feed) -> Delivery:
-    """The files of one feed that the data folder holds as a table of fields."""
-    return Delivery(read_table(spark, data_dir, feed.table))
-
-
-def csv_delivery(spark: SparkSession, data_dir: str, feed: Feed, numbered: bool = False) -> Delivery:
-    """The files of one feed that the data folder holds as CSV text."""
-    return bind_fields(read_table(spark, data_dir, "csv_lines").where(F.col("feed") == feed.label), feed, numbered)
-
-
 @contextmanager
 def registered(warehouse: Warehouse) -> Iterator[Catalog]:
     """Give the warehouse SQL names of its own for the block. DataFrames made in it stay valid afterwards."""

@@ -5,9 +5,10 @@ Each replay arrives in several batches, with a stop and a restart from saved pro
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from markbook.plans.inputs import input_table
 from markbook.plans.sandbox import copy_of, copy_of_star
 from markbook.plans.shapes import fact_listing, labelled_union, version_listing
 from markbook.streaming.loads import start_grade_load, start_school_load, start_student_load
@@ -22,21 +23,21 @@ def stream_load_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load grade files as they arrive, exactly once across restarts, and list the new facts."""
     warehouse = copy_of_star(spark, data_dir)
     before = warehouse.snapshot()
-    replay(start_grade_load, warehouse, Backlog(spark, data_dir, "grade_feed", F.col("file_id")))
+    replay(start_grade_load, warehouse, _backlog(spark, data_dir, "grade_feed", F.col("file_id")))
     return fact_listing(warehouse.snapshot().appended_since(before, "fact_grades"))
 
 
 def stream_student_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply snapshot files as they arrive, and list the whole history."""
     warehouse = copy_of(spark, data_dir, "dim_student")
-    replay(start_student_load, warehouse, Backlog(spark, data_dir, "student_feed", F.col("file_id")))
+    replay(start_student_load, warehouse, _backlog(spark, data_dir, "student_feed", F.col("file_id")))
     return version_listing(warehouse.table("dim_student"))
 
 
 def stream_school_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert school files in whatever order they arrive, and list each school with the line it came from."""
     warehouse = copy_of(spark, data_dir, "dim_school")
-    replay(start_school_load, warehouse, Backlog(spark, data_dir, "school_feed", F.hash("file_id")))
+    replay(start_school_load, warehouse, _backlog(spark, data_dir, "school_feed", F.hash("file_id")))
     schools, origins = warehouse.tables("dim_school", "school_origins")
     source_lines = origins.selectExpr("school_code", "line_id AS source_line_id")
     return schools.drop("updated_at").join(source_lines, "school_code", "left")
@@ -45,36 +46,40 @@ def stream_school_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep results per subject area and month as facts arrive, and return the final table."""
     warehouse = copy_of(spark, data_dir, "dim_course")
-    replay(start_subject_trend, warehouse, Backlog(spark, data_dir, "fact_grades", F.col("grade_id")))
+    replay(start_subject_trend, warehouse, _backlog(spark, data_dir, "fact_grades", F.col("grade_id")))
     return warehouse.table("subject_trend")
 
 
 def stream_student_standing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each student's mean and recent form as facts arrive, and return the final standing."""
     warehouse = copy_of(spark, data_dir, "dim_student")
-    replay(start_student_standing, warehouse, Backlog(spark, data_dir, "fact_grades", F.col("grade_id")))
+    replay(start_student_standing, warehouse, _backlog(spark, data_dir, "fact_grades", F.col("grade_id")))
     return warehouse.table("student_standing").drop("tenths", "recent")
 
 
 def stream_delivery_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count arriving grade lines per day and school, and return all windows."""
     warehouse = copy_of(spark, data_dir)
-    replay(start_delivery_windows, warehouse, Backlog(spark, data_dir, "grade_feed", F.unix_micros("received_at")))
+    replay(start_delivery_windows, warehouse, _backlog(spark, data_dir, "grade_feed", F.unix_micros("received_at")))
     return warehouse.table("delivery_windows")
 
 
 def stream_resent_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch for grade ids that come again within 30 days, and return all findings."""
     warehouse = copy_of(spark, data_dir)
-    replay(start_resend_watch, warehouse, Backlog(spark, data_dir, "grade_feed", F.unix_micros("received_at")))
+    replay(start_resend_watch, warehouse, _backlog(spark, data_dir, "grade_feed", F.unix_micros("received_at")))
     return warehouse.table("resent_grades")
 
 
 def stream_pending_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold grades until their student's snapshot arrives, and list each held line as released or waiting."""
     warehouse = copy_of(spark, data_dir, "dim_student")
-    feeds = [Backlog(spark, data_dir, table, F.col("file_id")) for table in ("grade_feed", "student_feed")]
+    feeds = [_backlog(spark, data_dir, table, F.col("file_id")) for table in ("grade_feed", "student_feed")]
     replay(start_pending_grades, warehouse, *feeds)
     released, waiting = warehouse.tables("released_grades", "waiting_grades")
     held = labelled_union("status", {"released": released, "waiting": waiting})
     return held.select("line_id", "student_code", "exam_date", "status")
+
+
+def _backlog(spark: SparkSession, data_dir: str, table: str, position: Column) -> Backlog:
+    return Backlog(input_table(spark, data_dir, table), table, position)

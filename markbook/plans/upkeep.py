@@ -12,12 +12,12 @@ from markbook.maintenance.backfill import backfill_history
 from markbook.maintenance.quarantine import promote_staged
 from markbook.maintenance.repairs import merge_corrections, repoint_facts
 from markbook.maintenance.summary import refresh_summary, summary_results
+from markbook.plans.inputs import input_table, input_tables
 from markbook.plans.sandbox import copy_of, copy_of_star
 from markbook.plans.shapes import as_double, as_text
 from markbook.schemas import STUDENT_FEED
 from markbook.scratch import new_folder
 from markbook.sources.exports import export_feed, export_table, read_exported_feed
-from markbook.sources.tables import read_table, read_tables
 
 EXPORT_DAY = date(2025, 9, 1)
 FIRST_REFRESH = datetime(2025, 7, 1, tzinfo=UTC)
@@ -26,7 +26,7 @@ FIRST_REFRESH = datetime(2025, 7, 1, tzinfo=UTC)
 def promote_staged_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the valid, unseen staged facts, quarantine the rest, and list every row's outcome."""
     with copy_of_star(spark, data_dir).update() as update:
-        outcomes = promote_staged(update, read_table(spark, data_dir, "staged_grades"))
+        outcomes = promote_staged(update, input_table(spark, data_dir, "staged_grades"))
     return as_double(outcomes.select("grade_id", "student_sk", "exam_date_sk", "grade_value", "outcome"), "grade_value")
 
 
@@ -34,7 +34,7 @@ def backfill_student_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history rebuilt in date order as a new table, and list it."""
     warehouse = copy_of(spark, data_dir, "dim_student")
     with warehouse.update() as update:
-        backfill_history(update, read_table(spark, data_dir, "student_feed"))
+        backfill_history(update, input_table(spark, data_dir, "student_feed"))
     versions = as_text(warehouse.table("backfilled_students"), "valid_to")
     leading = ["student_code", "valid_from", "valid_to", "is_current"]
     return versions.select(*leading, *(column for column in versions.columns if column not in leading))
@@ -49,7 +49,7 @@ def repoint_stale_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_grade_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge re-marked grades into the facts, and list the old and new values."""
     with copy_of(spark, data_dir, "fact_grades").update() as update:
-        corrections = merge_corrections(update, read_table(spark, data_dir, "grade_feed"))
+        corrections = merge_corrections(update, input_table(spark, data_dir, "grade_feed"))
     return as_double(corrections, "old_grade", "new_grade")
 
 
@@ -67,11 +67,11 @@ def export_student_snapshot(
 ) -> DataFrame:
     """Export the register of a day as snapshot CSV files, replacing an earlier export, and read them back."""
     target = target or new_folder(spark, "student-snapshot")
-    export_feed(register_on(read_table(spark, data_dir, "dim_student"), day), target, STUDENT_FEED)
+    export_feed(register_on(input_table(spark, data_dir, "dim_student"), day), target, STUDENT_FEED)
     return read_exported_feed(spark, target, STUDENT_FEED)
 
 
 def export_star_join(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export one wide table for dashboards, a folder per academic year, replacing an earlier export."""
-    wide = wide_facts(*read_tables(spark, data_dir, "fact_grades", "dim_student", "dim_course", "dim_school"))
+    wide = wide_facts(*input_tables(spark, data_dir, "fact_grades", "dim_student", "dim_course", "dim_school"))
     return as_double(export_table(wide, target or new_folder(spark, "wide-facts"), "academic_year"), "grade_value")

@@ -22,6 +22,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike INT96, this type has Parquet statistics, so filters on loaded_at skip old files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # An export has few partitions, so a task can write to all of them at once instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Streams and iterative jobs repeat their plans, whose generated code outgrows the default cache.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -21,19 +21,28 @@ def read_csv_delivery(spark: SparkSession, path: str, feed: Feed, multiline: boo
 
 
 def read_lines(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """The text of the files as `file_id`, `file_name`, `line_id` and `line`.
-
-    Files are numbered in the order of their names, with `v2` before `v10`, and lines from 1 in
-    each file. The text is landed once, so that validation and loading see the same content.
+    """The text of the files as `number_lines` returns it.
 
     Large files are split between tasks. `multiline` allows line breaks inside quoted fields, at
     the price that each file must fit in the memory of one task.
     """
-    text = spark.read.text(path, wholetext=multiline).selectExpr(
+    return number_lines(locate_lines(spark.read.text(path, wholetext=multiline), multiline))
+
+
+def locate_lines(scan: DataFrame, multiline: bool) -> DataFrame:
+    """Each `line` of a batch or streaming text scan, with its `file_name` and the `split_start` of its part."""
+    text = scan.selectExpr(
         "_metadata.file_path AS file_name", "_metadata.file_block_start AS split_start", "value AS line"
     )
-    if multiline:
-        text = text.withColumn("line", F.explode(split_records(F.col("line"))))
+    return text.withColumn("line", F.explode(split_records(F.col("line")))) if multiline else text
+
+
+def number_lines(text: DataFrame) -> DataFrame:
+    """Located lines, still in the order of their scan, as `file_id`, `file_name`, `line_id` and `line`.
+
+    Files are numbered in the order of their names, with `v2` before `v10`, and lines from 1 in
+    each file. The text is landed once, so that validation and loading see the same content.
+    """
     # Scan ids count up without gaps inside a split, so one shift per split turns them into line numbers.
     landed = materialize(text.withColumn("scan_id", F.monotonically_increasing_id()), "csv-text")
     return landed.join(materialize(_number_splits(landed), "csv-splits"), ["file_name", "split_start"]).selectExpr(

@@ -19,6 +19,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
 
 
+def bare_path(location: str) -> str:
+    """A location without its scheme and host, which Spark and Hadoop do not always spell alike."""
+    return re.sub(r"^[\w+.-]+:(//[^/]*)?", "", location)
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 

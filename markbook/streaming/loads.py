@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from markbook.loading.dimensions import screen_schools
-from markbook.loading.loaders import load_grades, load_students, log_verdicts
+from markbook.loading.loaders import LOADERS, load_grades, load_students, log_verdicts
 from markbook.operators.joins import splittable_join
 from markbook.operators.ordered import last_per_key
 from markbook.operators.type1 import upsert
-from markbook.schemas import LOAD_ORDER, SCHOOL_FEED, Columns
+from markbook.schemas import LOAD_ORDER, SCHOOL_FEED, Columns, Feed
 from markbook.session import concurrently
+from markbook.sources.csv_files import bind_fields, locate_lines, number_lines
 from markbook.sources.feeds import Delivery
 from markbook.streaming.sink import WarehouseSink
 from markbook.warehouse.store import Update
@@ -20,6 +21,16 @@ from markbook.warehouse.store import Update
 SCHOOL_ORIGINS: Columns = {"school_code": "string", "file_id": "bigint", "line_id": "bigint"}
 
 
+def start_csv_load(sink: WarehouseSink, feed: Feed, inbox: str, multiline: bool = False) -> StreamingQuery:
+    """Load each CSV file that appears in a folder once. Files must be moved there complete."""
+
+    def load(update: Update, text: DataFrame) -> None:
+        LOADERS[feed.label](update, bind_fields(number_lines(text), feed))
+
+    scan = sink.warehouse.spark.readStream.text(inbox, wholetext=multiline)
+    return sink.start(f"{feed.label}_csv", locate_lines(scan, multiline), load)
+
+
 def start_grade_load(sink: WarehouseSink, grade_lines: DataFrame) -> StreamingQuery:
     """Append grade files to `fact_grades`. The table itself tells repeats, however late they come."""
     return sink.start("grades", grade_lines, lambda update, batch: load_grades(update, Delivery(batch)))

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from markbook.operators.joins import splittable_join
 from markbook.schemas import GRADE_FEED, STUDENT_FEED, Columns
 from markbook.scratch import materialize
+from markbook.session import concurrently
 from markbook.sources.feeds import well_formed_lines
 from markbook.streaming.sink import WarehouseSink
 from markbook.warehouse.store import Update
@@ -40,19 +40,17 @@ def start_pending_grades(sink: WarehouseSink, grade_lines: DataFrame, student_li
 def _hold_and_release(update: Update, batch: DataFrame) -> None:
     """Note each unregistered student's earliest snapshot, then sort the held grades by it."""
     registered = update.table("dim_student").where("is_current")
-    unregistered = splittable_join(batch, registered, ["student_code"], "left_anti")
+    unregistered = materialize(batch.join(registered, "student_code", "left_anti"), "unregistered")
     snapshots = well_formed_lines(unregistered.where("NOT is_grade"), STUDENT_FEED).select(*ANNOUNCED_STUDENTS)
     grades = well_formed_lines(unregistered.where("is_grade"), GRADE_FEED).select(*HELD_GRADES)
 
     by_student = update.table("announced_students").union(snapshots).groupBy("student_code")
     update.replace("announced_students", by_student.agg(F.min("snapshot_date").alias("snapshot_date")))
 
-    held = materialize(
-        update.table("waiting_grades")
-        .union(grades)
-        .join(update.table("announced_students"), "student_code", "left")
-        .withColumn("is_released", F.expr("coalesce(snapshot_date <= exam_date, false)")),
-        "held-grades",
-    )
-    update.append("released_grades", held.where("is_released"))
-    update.replace("waiting_grades", held.where("NOT is_released"))
+    waiting, announced = update.tables("waiting_grades", "announced_students")
+    held = waiting.union(grades).join(announced, "student_code", "left")
+    writes = [
+        lambda: update.append("released_grades", held.where("snapshot_date <= exam_date")),
+        lambda: update.replace("waiting_grades", held.where("snapshot_date IS NULL OR snapshot_date > exam_date")),
+    ]
+    concurrently(update.spark, writes)

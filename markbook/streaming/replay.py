@@ -13,7 +13,7 @@ from markbook.schemas import ddl
 from markbook.scratch import new_folder
 from markbook.session import concurrently
 from markbook.sources.files import Folder
-from markbook.sources.tables import LAYOUTS, read_table
+from markbook.sources.tables import LAYOUTS
 from markbook.streaming.sink import WarehouseSink
 from markbook.warehouse.store import Warehouse
 
@@ -34,10 +34,8 @@ class Backlog:
     Rows with equal positions arrive together.
     """
 
-    def __init__(
-        self, spark: SparkSession, data_dir: str, table: str, position: Column, batches: int = REPLAY_BATCHES
-    ) -> None:
-        rows = read_table(spark, data_dir, table)
+    def __init__(self, rows: DataFrame, table: str, position: Column, batches: int = REPLAY_BATCHES) -> None:
+        spark = rows.sparkSession
         cuts = even_cuts(rows, position, batches)
         self._inbox = Folder(spark, new_folder(spark, "inbox"))
         self._batches = [rows.where(in_slice(position, cuts, number)) for number in range(len(cuts) + 1)]

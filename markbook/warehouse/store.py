@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import copy
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import Any
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from markbook.operators.keys import apply_changes
 from markbook.schemas import STAR, Columns, ddl
 from markbook.scratch import write_and_measure
-from markbook.sources.files import Folder, escape_glob
+from markbook.sources.files import Folder, bare_path, escape_glob
 from markbook.sources.tables import empty_table
 from markbook.warehouse.catalog import Catalog
 from markbook.warehouse.manifest import Manifest, StoredTable
@@ -34,14 +34,21 @@ class Snapshot:
         self.spark = spark
         self.manifest = manifest
 
+    def __contains__(self, name: str) -> bool:
+        return name in self.manifest.tables
+
     @property
     def marks(self) -> dict[str, Any]:
         """Progress notes of loads and streams, as JSON values."""
         return self.manifest.marks
 
+    def folders(self, name: str) -> list[str]:
+        """Where a table's Parquet files lie."""
+        return list(self._stored(name).folders)
+
     def table(self, name: str) -> DataFrame:
         """The rows of a table."""
-        return self._read(name, self._stored(name).folders)
+        return self._read(name, self.folders(name))
 
     def tables(self, *names: str) -> list[DataFrame]:
         """The rows of several tables, in the order given."""
@@ -49,8 +56,8 @@ class Snapshot:
 
     def appended_since(self, earlier: Snapshot, name: str) -> DataFrame:
         """The rows appended to a table after an earlier snapshot, without reading the others."""
-        known = earlier.manifest.tables[name].folders if name in earlier.manifest.tables else []
-        folders = self._stored(name).folders
+        known = earlier.folders(name) if name in earlier else []
+        folders = self.folders(name)
         if folders[: len(known)] != known:
             raise ValueError(f"{name} was rewritten after version {earlier.manifest.version}")
         return self._read(name, folders[len(known) :])
@@ -62,7 +69,7 @@ class Snapshot:
         return self.spark.read.schema(ddl(columns)).parquet(*map(escape_glob, folders))
 
     def _stored(self, name: str) -> StoredTable:
-        if name not in self.manifest.tables:
+        if name not in self:
             raise LookupError(f"The warehouse has no table {name}; it has {sorted(self.manifest.tables)}")
         return self.manifest.tables[name]
 
@@ -123,28 +130,29 @@ class Update(Snapshot):
         """Empty a table. Its surrogate keys then start from 1 again."""
         self._stored(name).folders = []
 
-    def clone(self, name: str, path: str) -> None:
-        """Make a table a copy of the Parquet data at `path`, which is never written to.
+    def clone(self, name: str, paths: Sequence[str]) -> None:
+        """Make a table a copy of the Parquet files or folders at `paths`, which are never written to.
 
         On the warehouse's own file system the copy shares the files, which must then stay in place.
         """
-        source = Folder(self.spark, path)
-        if not source.exists():
-            raise FileNotFoundError(path)
-        self._stored(name).folders = [source.location]
-        if urlsplit(source.location)[:2] != urlsplit(self._root.location)[:2]:
+        sources = [Folder(self.spark, path) for path in paths]
+        if missing := [source.location for source in sources if not source.exists()]:
+            raise FileNotFoundError(f"Cannot copy {name}: {missing[0]} does not exist")
+        self._stored(name).folders = [source.location for source in sources]
+        if any(urlsplit(source.location)[:2] != urlsplit(self._root.location)[:2] for source in sources):
             self.replace(name, self.table(name))
 
     def _folders_holding(self, name: str, select: Callable[[DataFrame], DataFrame]) -> list[str]:
         """The folders in which `select` finds rows. A table's only folder is returned without a search."""
-        folders = self._stored(name).folders
+        folders = self.folders(name)
         if len(folders) < 2:
             return folders
-        files = select(self.table(name).withColumn("_file", F.col("_metadata.file_path"))).select("_file").distinct()
-        # One row per folder, with one of its files, because a cloned table may be a single file.
-        places = files.groupBy(F.regexp_replace("_file", "/[^/]*$", "")).agg(F.min("_file")).collect()
-        locations = {Folder(self.spark, unquote(uri)).location for place in places for uri in place}
-        return [folder for folder in folders if folder in locations]
+        found = select(self.table(name).withColumn("_file", F.col("_metadata.file_path")))
+        # These are no more names than Spark lists in order to plan the scan.
+        files = {bare_path(unquote(uri)) for (uri,) in found.select("_file").distinct().collect()}
+        # What a table has cloned may be a single file rather than a folder.
+        places = files | {file.rpartition("/")[0] for file in files}
+        return [folder for folder in folders if bare_path(folder) in places]
 
     def _rewrite(self, name: str, folders: list[str], change: Callable[[DataFrame], DataFrame]) -> None:
         if folders:

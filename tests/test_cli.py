@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
 from markbook.cli import FAILURE, FINDINGS, SUCCESS, main
 from markbook.plans.directory import JOBS
 from tests.support.deliveries import write_csv, write_delivery
-from tests.support.rows import fact, files, fill, grade_line, school_line, values, write_tables
+from tests.support.rows import fact, files, fill, grade_line, school_line, values, version, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -73,6 +75,24 @@ def test_stream_takes_what_has_arrived(warehouse, tmp_path):
     assert values(warehouse.table("dim_school"), "school_code") == ["E1"]
 
 
+@pytest.mark.parametrize("flags", [[], ["--multiline"]])
+def test_watch_loads_each_csv_file_once(warehouse, tmp_path, flags):
+    for name in ("first", "second"):
+        write_csv(tmp_path / "inbox" / f"{name}.csv", [school_line(city="overwritten"), school_line(city=name)])
+        assert main(["watch", warehouse.root.location, "schools", str(tmp_path / "inbox"), *flags]) == SUCCESS
+    assert values(warehouse.table("dim_school"), "city") == ["second"]
+    assert values(warehouse.table("load_log"), "line_count") == [2, 2]
+
+
+def test_a_job_on_a_warehouse_reads_it_and_changes_only_a_copy(warehouse, capsys):
+    moved = date(2025, 2, 1)
+    fill(warehouse, dim_student=[version(1, until=moved), version(2, moved, student_code="P1")], fact_grades=[fact(77)])
+    for job, expected in {"report_monthly_trend": "March", "repoint_stale_facts": "|77 "}.items():
+        assert main(["run", job, warehouse.root.location]) == SUCCESS
+        assert expected in capsys.readouterr().out
+    assert values(warehouse.table("fact_grades"), "student_sk") == [1]
+
+
 def test_jobs_are_listed_and_run_by_name(small_dir, capsys):
     main(["jobs"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)

@@ -13,7 +13,7 @@ from markbook.analytics.students import retakes
 from markbook.loading.grades import new_facts
 from markbook.operators.joins import splittable_join
 from markbook.plans.directory import JOBS
-from markbook.plans.sandbox import stored_dimensions
+from markbook.plans.inputs import input_dimensions
 from markbook.schemas import GRADE_FEED
 from markbook.sources.csv_files import bind_fields
 from markbook.sources.feeds import Delivery, typed_grades, well_formed_lines
@@ -66,7 +66,7 @@ def test_top_students_read_three_fact_columns_and_sort_no_table(spark, small_dir
 def test_a_grade_load_reads_only_its_range_of_stored_ids_and_checks_formats_once(spark, small_dir):
     delivery = Delivery(table(spark, "grade_feed", files([grade_line(5), grade_line(8)])).repartition(2))
     stored = read_table(spark, small_dir, "fact_grades")
-    plan = plan_of(new_facts(stored, stored_dimensions(spark, small_dir), delivery).rows)
+    plan = plan_of(new_facts(stored, input_dimensions(spark, small_dir), delivery).rows)
     assert "GreaterThanOrEqual(grade_id,5), LessThanOrEqual(grade_id,8)" in plan
     assert "ReadSchema: struct<grade_id:bigint>" in plan
     assert "RLIKE" not in plan
@@ -94,7 +94,7 @@ def test_the_version_lookup_splits_a_dominant_student(spark, configure, medium_d
     configure(AS_IF_HUGE)
     lines = typed_grades(read_table(spark, medium_dir, "grade_feed").repartition(8))
     shared_code = F.when(F.col("line_id") % 3 == 0, "shared").otherwise(F.col("student_code"))
-    resolved = stored_dimensions(spark, medium_dir).resolve(lines.withColumn("student_code", shared_code), "left")
+    resolved = input_dimensions(spark, medium_dir).resolve(lines.withColumn("student_code", shared_code), "left")
     last_join = re.search(r"SortMergeJoin\S*", final_plan_of(resolved)).group()
     assert last_join == "SortMergeJoin(skew=true)"
 

@@ -25,7 +25,7 @@ def grade_ids(source):
 
 
 def fact_folders(warehouse):
-    return warehouse.snapshot().manifest.tables["fact_grades"].folders
+    return warehouse.snapshot().folders("fact_grades")
 
 
 def test_a_failed_update_leaves_neither_rows_nor_marks(spark, warehouse):
@@ -59,7 +59,7 @@ def test_a_patch_rewrites_only_the_folder_concerned(spark, warehouse, tmp_path,
     original = table_path(write_tables(tmp_path / "100% data", fact_grades=[fact(1), fact(2)]), "fact_grades")
     content = Path(original).read_bytes()
     with warehouse.update() as update:
-        update.clone("fact_grades", original)
+        update.clone("fact_grades", [original])
     fill(warehouse, fact_grades=[fact(3), fact(4)])
     before = fact_folders(warehouse)
 
