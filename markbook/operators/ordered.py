@@ -99,30 +99,12 @@ def with_previous(
 ) -> DataFrame:
     """Add `value` as it is in the key's previous row, or null in its first: a `lag` that splits keys.
 
-    Where a key may have very many small blocks, `spans` adds coarser levels between the blocks and
-    the whole key. Each is an expression that never falls along `order`, such as the hour of a time.
-    """
-    return _with_neighbour(rows, keys, order, [F.asc(column) for column in order], value, name, spans)
-
-
-def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
-    """Add `value` as it is in the key's next row, or null in its last: a `lead` that splits keys."""
-    return _with_neighbour(rows, keys, order, [F.desc(column) for column in order], value, name, ())
-
-
-def _with_neighbour(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    sort_terms: Sequence[Column],
-    value: Column,
-    name: str,
-    spans: Sequence[Column],
-) -> DataFrame:
-    """Look for each row's neighbour in ever wider stretches of its key: blocks, spans, the whole key.
+    Each row looks back in ever wider stretches of its key: its block, then the whole key. Only the two
+    ends of a stretch move up a level: the first row, which still seeks its predecessor, and the last,
+    which the next stretch needs. All other rows are settled and stay with their block.
 
-    Only the two ends of a stretch move up a level: the first row, which still seeks its neighbour,
-    and the last, which the next stretch needs. All other rows are settled and stay with their block.
+    Where a key may have very many small blocks, `spans` adds levels in between. Each is an expression
+    that never falls along `order`, such as the hour of a time.
     """
     *leading, identifier = order
     block = [*leading, "_block"]
@@ -133,7 +115,7 @@ def _with_neighbour(
     start = {"_block": block_of(identifier), name: F.lit(None), "_seeks": F.lit(True), "_moves_up": F.lit(True)}
     rows = rows.withColumns(start).repartition(*keys, *block)
     for stretch in stretches:
-        window = Window.partitionBy(*keys, *stretch).orderBy(*sort_terms)
+        window = Window.partitionBy(*keys, *stretch).orderBy(*order)
         is_first = F.lag(F.lit(False), default=True).over(window)
         is_last = F.lead(F.lit(False), default=True).over(window)
         rows = rows.withColumns(

@@ -9,8 +9,8 @@ pass judges all files at once against the verdicts of the pass before. A verdict
 all earlier ones are, so the passes reach the one sequential answer: in one pass if all files are
 sound, and usually in two if some are not.
 
-A key's lines are cut into segments, one per file and block of line ids, and only a summary of
-each segment meets the key's other segments. That keeps a dominant key out of any one task.
+A key's lines are cut into segments, one per file and block of line ids, and only the ends of
+each segment meet the key's other segments. That keeps a dominant key out of any one task.
 """
 
 from __future__ import annotations
@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 
 from markbook.functions.conditions import first_true
 from markbook.functions.dates import OPEN_END
-from markbook.operators.joins import splittable_join
-from markbook.operators.keys import assign_keys
-from markbook.operators.ordered import block_of, earlier_rows, with_next
+from markbook.operators.keys import apply_changes, assign_keys
+from markbook.operators.ordered import block_of, earlier_rows
 from markbook.schemas import LOAD_ORDER
 from markbook.scratch import materialize_and_measure
 
@@ -59,44 +58,49 @@ def apply_snapshots(history: DataFrame, lines: DataFrame, versioning: Versioning
         The new history, with the flags `was_opened` and `was_closed`, and the `file_id` and `fault`
         of each refused file.
     """
+    key = versioning.surrogate_key
     candidates = _candidates(history, lines, versioning).persist()
     try:
-        openings, refused = _settle(candidates, lines.columns, versioning)
+        changes, refused = _settle(candidates, [key, *lines.columns], versioning)
     finally:
         candidates.unpersist()
-    columns = [*history.columns, "was_opened", "was_closed"]
-    old_versions = _close_superseded(history, openings, versioning).select(*columns)
-    new_versions = _as_versions(openings, history, versioning).select(*columns)
-    return old_versions.union(new_versions), refused
+
+    ending = {
+        "valid_to": F.coalesce("_next_start", F.lit(OPEN_END)),
+        "is_current": F.isnull("_next_start"),
+        "was_closed": F.isnotnull("_next_start"),
+    }
+    changes = changes.withColumns({**ending, "was_opened": F.isnull(key)})
+    stored = history.withColumns({"was_opened": F.lit(False), "was_closed": F.lit(False)})
+    old_versions = apply_changes(stored, changes.where("NOT was_opened").select(key, *ending), key)
+    new_versions = assign_keys(changes.where("was_opened"), history, key, LOAD_ORDER)
+    return old_versions.union(new_versions.select(*stored.columns)), refused
 
 
 def _candidates(history: DataFrame, lines: DataFrame, versioning: Versioning) -> DataFrame:
-    """The lines that may open a version, laid out so that a pass needs no shuffle.
+    """The stored current versions and the lines that may open one, laid out so that a pass needs no shuffle.
 
-    They are the head of each segment and the changes within it. A change opens a version whenever
-    its file is accepted, so it can stay in the `_scope` of its segment. Heads carry the summary of
-    their segment and meet in the null scope, behind the stored version, which has a null file.
+    Within a segment, a line that repeats the one before never opens a version, and one that differs
+    always does. So only the first two and the last of them bear on other segments. Those meet in the
+    null `_scope`, behind the stored version, which has a null file; the others stay with their segment.
     """
     key, state = versioning.natural_key, F.struct(*versioning.tracked)
-    in_segment = Window.partitionBy(key, "file_id", "_block").orderBy("line_id")
-    whole_segment = in_segment.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    is_head = F.isnull("_state_before")
-    change_day = F.when(~is_head, F.col("valid_from"))
-    stored = history.where("is_current").select(
-        key, state.alias("_closing_state"), F.col("valid_from").alias("_last_change")
-    )
+    segment = ["file_id", "_block"]
+    in_segment = Window.partitionBy(key, *segment).orderBy("line_id")
+    neighbours = {
+        "_place": F.row_number().over(in_segment),
+        "_previous_day": F.lag("valid_from").over(in_segment),
+        "_next_day": F.lead("valid_from").over(in_segment),
+    }
+    stored = history.where("is_current").select(key, versioning.surrogate_key, *versioning.tracked, "valid_from")
     return (
         lines.withColumn("_block", block_of("line_id"))
-        .repartition(key, "file_id", "_block")
-        .withColumn("_state_before", F.lag(state).over(in_segment))
-        .where(~state.eqNullSafe(F.col("_state_before")))
-        .select(
-            *lines.columns,
-            F.when(~is_head, F.struct("file_id", "_block")).alias("_scope"),
-            F.when(is_head, F.last(state).over(whole_segment)).alias("_closing_state"),
-            F.when(is_head, F.min(change_day).over(whole_segment)).alias("_first_change"),
-            F.when(is_head, F.max(change_day).over(whole_segment)).alias("_last_change"),
-        )
+        .repartition(key, *segment)
+        .withColumn("_repeats", state.eqNullSafe(F.lag(state).over(in_segment)))
+        .where("NOT _repeats")
+        .withColumns(neighbours)
+        .withColumn("_scope", F.when(F.expr("_place > 2 AND _next_day IS NOT NULL"), F.struct(*segment)))
+        .drop("_block", "_repeats")
         .unionByName(stored, allowMissingColumns=True)
         .repartition(key, "_scope")
         .sortWithinPartitions(key, "_scope", *LOAD_ORDER)
@@ -104,74 +108,45 @@ def _candidates(history: DataFrame, lines: DataFrame, versioning: Versioning) ->
 
 
 def _settle(candidates: DataFrame, columns: Sequence[str], versioning: Versioning) -> tuple[DataFrame, DataFrame]:
-    """Judge all files until none changes sides; return the lines that then open versions, and the refused files.
+    """Judge all files until the faulty ones are exactly those that the pass took as refused.
 
-    A pass stores only its events: the lines that open a version or show a fault. The verdicts are
-    settled once the faulty files are exactly those that the pass took as refused.
+    Returns the versions that are then opened or closed, each with its `_next_start`, and the refused files.
     """
-    opens, fault = _replay_rules(versioning)
     refused, refused_count = candidates.select("file_id", F.lit("").alias("fault")).limit(0), 0
     while True:
-        replayed = (
-            candidates.join(refused, "file_id", "left")
-            .withColumn("_refused", F.isnotnull("fault"))
-            .withColumn("_opens", opens)
-            .withColumn("fault", fault)
-            .where("_opens OR fault IS NOT NULL")
-            .select(*columns, "_refused", "fault")
-        )
-        events, found = materialize_and_measure(replayed, "snapshot-events", faults=F.count("fault"))
+        replayed = _replay(candidates, refused, versioning).select(*columns, "_next_start", "_refused", "fault")
+        changes, found = materialize_and_measure(replayed, "version-changes", faults=F.count("fault"))
         if found["faults"] == refused_count == 0:
             break
-        faulty = events.where("fault IS NOT NULL").groupBy("file_id", "_refused").agg(F.min("fault").alias("fault"))
+        faulty = changes.where("fault IS NOT NULL").groupBy("file_id", "_refused").agg(F.min("fault").alias("fault"))
         refused, files = materialize_and_measure(faulty, "refused", total=F.count("*"), again=F.count_if("_refused"))
         if files["total"] == files["again"] == refused_count:
             break
         refused_count = files["total"]
-    return events.where("NOT _refused").select(*columns), refused.select("file_id", "fault")
-
-
-def _replay_rules(versioning: Versioning) -> tuple[Column, Column]:
-    """Whether a candidate opens a version, and, given that as `_opens`, the fault of it or its segment."""
-    earlier = earlier_rows([versioning.natural_key, "_scope"], LOAD_ORDER)
-
-    def left_behind(value: Column) -> Column:
-        """The last non-null `value` before a line: in its own file, or else in any that is not refused."""
-        nearest = F.last(F.when(value.isNotNull(), F.struct("file_id", value.alias("value"))), True).over(earlier)
-        accepted = F.last(F.when(~F.col("_refused"), value), True).over(earlier)
-        return F.when(nearest["file_id"] == F.col("file_id"), nearest["value"]).otherwise(accepted)
-
-    differs = ~F.struct(*versioning.tracked).eqNullSafe(left_behind(F.col("_closing_state")))
-    own_start = F.when(F.col("_opens"), F.col("valid_from"))
-    current_since = left_behind(F.coalesce("_last_change", own_start))
-    backdated = (own_start < current_since) | (F.col("_first_change") < F.coalesce(own_start, current_since))
-    faults = {"backdated_change": backdated, "illegal_value": F.col("_opens") & ~versioning.may_open}
-    return F.isnotnull("file_id") & differs, first_true(faults)
-
-
-def _close_superseded(history: DataFrame, openings: DataFrame, versioning: Versioning) -> DataFrame:
-    """End current versions where their key's first new one starts. Accepted starts never fall."""
-    successors = openings.groupBy(versioning.natural_key).agg(F.min("valid_from").alias("_superseded_on"))
-    closes = F.col("is_current") & F.isnotnull("_superseded_on")
-    return splittable_join(history, successors, [versioning.natural_key], "left").withColumns(
-        {
-            "valid_to": F.when(closes, F.col("_superseded_on")).otherwise(F.col("valid_to")),
-            "is_current": F.col("is_current") & ~closes,
-            "was_opened": F.lit(False),
-            "was_closed": closes,
-        }
-    )
+    return changes.where("NOT _refused"), refused.select("file_id", "fault")
 
 
-def _as_versions(openings: DataFrame, history: DataFrame, versioning: Versioning) -> DataFrame:
-    """Key the new versions in load order, and end each where the next of its natural key starts."""
-    keyed = assign_keys(openings, history, versioning.surrogate_key, LOAD_ORDER)
-    chained = with_next(keyed, [versioning.natural_key], LOAD_ORDER, F.col("valid_from"), "_next_start")
-    return chained.withColumns(
-        {
-            "valid_to": F.coalesce("_next_start", F.lit(OPEN_END)),
-            "is_current": F.isnull("_next_start"),
-            "was_opened": F.lit(True),
-            "was_closed": F.isnotnull("_next_start"),
-        }
+def _replay(candidates: DataFrame, refused: DataFrame, versioning: Versioning) -> DataFrame:
+    """The versions that each file would open or close if the files before it were judged as in `refused`."""
+    scope = [versioning.natural_key, "_scope"]
+    in_order = Window.partitionBy(*scope).orderBy(*LOAD_ORDER)
+    same_file = F.lag("file_id").over(in_order) == F.col("file_id")
+
+    def preceding(value: Column) -> Column:
+        """The value in the row before, passing over other files that are refused."""
+        accepted = F.last(F.when(~F.col("_refused"), value), ignorenulls=True).over(earlier_rows(scope, LOAD_ORDER))
+        return F.when(same_file, F.lag(value).over(in_order)).otherwise(accepted)
+
+    state, day, place = F.struct(*versioning.tracked), F.col("valid_from"), F.col("_place")
+    current_since = F.when(place > 2, F.col("_previous_day")).otherwise(preceding(day))
+    faults = {"backdated_change": day < current_since, "illegal_value": place.isNotNull() & ~versioning.may_open}
+    next_accepted_day = F.lead(day).over(Window.partitionBy(*scope, "_refused").orderBy(*LOAD_ORDER))
+    return (
+        candidates.join(refused.select("file_id", "fault"), "file_id", "left")
+        .withColumn("_refused", F.isnotnull("fault"))
+        .withColumn("_is_version", (place > 1) | ~state.eqNullSafe(preceding(state)))
+        .where("_is_version")
+        .withColumn("fault", first_true(faults))
+        .withColumn("_next_start", F.coalesce("_next_day", next_accepted_day))
+        .where("file_id IS NOT NULL OR _next_start IS NOT NULL")
     )

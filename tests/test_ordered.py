@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 from random import Random
 
@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from markbook.operators.keys import assign_keys
-from markbook.operators.ordered import mark_first, number_rows, with_next, with_previous
+from markbook.operators.ordered import mark_first, number_rows, with_previous
 from markbook.operators.runs import CROWDED_ROWS, RUN, RUN_BLOCK_BITS, label_runs
 from markbook.operators.slices import even_cuts, in_slice
 from tests.support.compare import assert_same_rows
@@ -51,14 +51,14 @@ def test_previous_row_is_found_across_blocks(rows, events, with_spans):
     assert_same_rows(with_previous(rows, ["key"], ORDER, F.col("id"), "before", spans).select("id", "before"), expected)
 
 
-def test_next_row_is_found_even_if_its_value_is_null(rows, events):
+def test_previous_row_is_found_even_if_its_value_is_null(rows, events):
     expected = [
-        (row[2], after[2] if after and after[3] else None)
+        (row[2], before[2] if before and before[3] else None)
         for group in by_key(events)
-        for row, after in zip(group, [*group[1:], None], strict=True)
+        for before, row in pairwise([None, *group])
     ]
-    found = with_next(rows, ["key"], ORDER, F.when(F.col("flag"), F.col("id")), "after")
-    assert_same_rows(found.select("id", "after"), expected)
+    found = with_previous(rows, ["key"], ORDER, F.when(F.col("flag"), F.col("id")), "before")
+    assert_same_rows(found.select("id", "before"), expected)
 
 
 def test_rows_are_numbered_within_each_key(rows, events):

@@ -11,7 +11,7 @@ import pytest
 from markbook.functions.dates import OPEN_END
 from markbook.loading.loaders import load_students, rejected_files
 from markbook.operators.ordered import BLOCK_BITS
-from markbook.quality.constraints import require_sound_history
+from markbook.quality.constraints import history_gaps, require_sound_history
 from markbook.sources.feeds import Delivery
 from tests.support.rows import TERM_START, files, fill, student_line, table, values, version
 
@@ -121,3 +121,4 @@ def test_any_split_into_blocks_and_loads_equals_applying_line_by_line(warehouse,
     assert sorted(values(rejected_files(warehouse), "file_id")) == rejected
     assert histories(warehouse, "city", "valid_from") == history
     require_sound_history(warehouse.table("dim_student"))
+    assert history_gaps(warehouse.table("dim_student")).isEmpty()
