@@ -14,7 +14,6 @@ from markbook.operators.intervals import as_of_join, covers
 from markbook.operators.keys import absent_rows, assign_keys
 from markbook.operators.ordered import with_previous
 from markbook.schemas import GRADE_FEED, LOAD_ORDER, STUDENT_FEED, TRACKED
-from markbook.scratch import materialize
 from markbook.sources.calendar import DEFAULT_YEARS, Years
 from markbook.sources.feeds import well_formed_lines
 
@@ -64,7 +63,7 @@ def pending_changes(student_lines: DataFrame, students: DataFrame) -> DataFrame:
 def keys_for_newcomers(student_lines: DataFrame, students: DataFrame) -> DataFrame:
     """Consecutive surrogate keys for the codes that are not stored yet, in order of first appearance."""
     codes = student_lines.where("student_code IS NOT NULL").select("student_code", *LOAD_ORDER)
-    newcomers = materialize(absent_rows(codes, students.where("is_current"), "student_code", LOAD_ORDER), "newcomers")
+    newcomers = absent_rows(codes, students.where("is_current"), "student_code", LOAD_ORDER)
     return assign_keys(newcomers, students, "student_sk", LOAD_ORDER).select("student_code", "student_sk", *LOAD_ORDER)
 
 

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from markbook.operators.ordered import first_per_key, number_rows
+from markbook.operators.numbering import number_rows
+from markbook.operators.ordered import first_per_key
 
 
 def assign_keys(rows: DataFrame, stored: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -16,7 +17,7 @@ def assign_keys(rows: DataFrame, stored: DataFrame, key: str, order: Sequence[st
     The keys depend on the data alone, so a retried task or a repeated run assigns the same ones.
     """
     highest = stored.select(F.zeroifnull(F.max(key))).scalar()
-    return number_rows(rows, [], order, "_number").withColumn(key, F.col("_number") + highest).drop("_number")
+    return number_rows(rows, order, key).withColumn(key, F.col(key) + highest)
 
 
 def absent_rows(incoming: DataFrame, stored: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

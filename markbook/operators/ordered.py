@@ -71,29 +71,6 @@ def mark_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     )
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows of each non-null key from 1, as a bigint. With no keys, number all rows.
-
-    A row's number is its place in its block plus the sizes of the blocks before, so the running sum
-    sees one row per block. `rows` is read twice, once for those sizes; materialize it if it is costly.
-    """
-    *leading, identifier = order
-    block = [*leading, "_block"]
-    blocked = rows.withColumn("_block", block_of(identifier))
-    offsets = (
-        blocked.groupBy(*keys, *block)
-        .count()
-        .select(*keys, *block, F.zeroifnull(F.sum("count").over(earlier_rows(keys, block))).alias("_offset"))
-    )
-    place = F.row_number().over(Window.partitionBy(*keys, *block).orderBy(identifier))
-    return (
-        blocked.repartition(*keys, *block)
-        .join(offsets, [*keys, *block])
-        .withColumn(name, F.col("_offset") + place)
-        .drop("_block", "_offset")
-    )
-
-
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str, spans: Sequence[Column] = ()
 ) -> DataFrame:

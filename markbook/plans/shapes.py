@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from markbook.operators.ordered import number_rows
+from markbook.operators.numbering import number_rows_per_key
 from markbook.schemas import DIM_STUDENT
 
 
@@ -38,6 +38,6 @@ def fact_listing(facts: DataFrame) -> DataFrame:
 
 def version_listing(students: DataFrame) -> DataFrame:
     """Student versions, numbered from 1 within each code."""
-    numbered = number_rows(students, ["student_code"], ["student_sk"], "version_no")
+    numbered = number_rows_per_key(students, ["student_code"], ["student_sk"], "version_no")
     others = [column for column in DIM_STUDENT if column != "student_code"]
     return as_text(numbered.selectExpr("student_code", "int(version_no) AS version_no", *others), "valid_to")

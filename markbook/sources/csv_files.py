@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from markbook.functions.csv_text import split_fields, split_records
 from markbook.operators.joins import splittable_join
-from markbook.operators.ordered import number_rows
+from markbook.operators.numbering import number_rows, number_rows_per_key
 from markbook.schemas import Feed
 from markbook.scratch import materialize
 from markbook.sources.feeds import Delivery
@@ -62,7 +62,8 @@ def bind_fields(text: DataFrame, feed: Feed, numbered: bool = False) -> Delivery
     fields = [F.get(cells, positions[index]).alias(name) for index, name in enumerate(feed.fields)]
     filled = text.where("line != ''").select("line_id", "file_id", "line")
     if numbered:
-        filled = number_rows(filled, ["file_id"], ["line_id"], "row_no").withColumn("row_no", F.col("row_no") - 1)
+        header_included = number_rows_per_key(filled, ["file_id"], ["line_id"], "row_no")
+        filled = header_included.withColumn("row_no", F.col("row_no") - 1)
     # The cells pass through a one-row generator. Otherwise Spark would copy the split into every
     # later filter that it pushes down, and run it a dozen times per line.
     lines = (
@@ -76,22 +77,16 @@ def bind_fields(text: DataFrame, feed: Feed, numbered: bool = False) -> Delivery
 
 
 def _number_splits(landed: DataFrame) -> DataFrame:
-    """Per input split: its `file_id`, and the `shift` from its scan ids to line numbers.
-
-    There are no more rows here than Spark lists in order to plan the scan, so one task can rank them.
-    """
-    by_name = Window.orderBy(_natural_order(F.col("file_name")), "file_name")
-    lines_before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start")) - F.col("lines")
-    return (
+    """Per input split: its `file_id`, and the `shift` from its scan ids to line numbers."""
+    last_line = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
+    splits = materialize(
         landed.groupBy("file_name", "split_start")
-        .agg(F.min("scan_id").alias("first_scan_id"), F.count("*").alias("lines"))
-        .select(
-            "file_name",
-            "split_start",
-            F.dense_rank().over(by_name).cast("bigint").alias("file_id"),
-            (lines_before + 1 - F.col("first_scan_id")).alias("shift"),
-        )
+        .agg(F.max("scan_id").alias("last_scan_id"), F.count("*").alias("lines"))
+        .select("file_name", "split_start", (last_line - F.col("last_scan_id")).alias("shift")),
+        "csv-splits",
     )
+    by_name = [_natural_order(F.col("file_name")), "file_name"]
+    return splits.join(number_rows(splits.select("file_name").distinct(), by_name, "file_id"), "file_name")
 
 
 def _natural_order(name: Column) -> Column:

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from markbook.operators.keys import assign_keys
-from markbook.operators.ordered import mark_first, number_rows, with_previous
+from markbook.operators.numbering import number_rows_per_key
+from markbook.operators.ordered import mark_first, with_previous
 from markbook.operators.runs import CROWDED_ROWS, RUN, RUN_BLOCK_BITS, label_runs
 from markbook.operators.slices import even_cuts, in_slice
 from tests.support.compare import assert_same_rows
@@ -18,6 +19,7 @@ from tests.support.rows import frame, values
 
 ORDER = ["day", "id"]
 HOT_ROWS = 2 * CROWDED_ROWS
+MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @pytest.fixture(scope="module")
@@ -63,11 +65,12 @@ def test_previous_row_is_found_even_if_its_value_is_null(rows, events):
 
 def test_rows_are_numbered_within_each_key(rows, events):
     expected = [(row[2], number) for group in by_key(events) for number, row in enumerate(group, 1)]
-    assert_same_rows(number_rows(rows, ["key"], ORDER, "number").select("id", "number"), expected)
+    assert_same_rows(number_rows_per_key(rows, ["key"], ORDER, "number").select("id", "number"), expected)
 
 
 @pytest.mark.parametrize(("stored_keys", "first_key"), [([], 1), ([(3,), (90,)], 91)])
-def test_new_keys_count_up_from_the_highest_stored_one(spark, rows, events, stored_keys, first_key):
+def test_new_keys_count_up_from_the_highest_stored_one(spark, configure, rows, events, stored_keys, first_key):
+    configure(MANY_TASKS)
     in_order = sorted(events, key=itemgetter(1, 2))
     keyed = assign_keys(rows, frame(spark, stored_keys, sk="bigint"), "sk", ORDER)
     assert_same_rows(keyed.select("id", "sk"), [(row[2], key) for key, row in enumerate(in_order, first_key)])
@@ -93,14 +96,14 @@ def test_runs_continue_across_blocks_and_days(rows, events):
     "operator",
     [
         lambda rows: with_previous(rows, ["key"], ORDER, F.col("id"), "result"),
-        lambda rows: number_rows(rows, ["key"], ORDER, "result"),
+        lambda rows: number_rows_per_key(rows, ["key"], ORDER, "result"),
         lambda rows: mark_first(rows.repartition(32), ["key"], ORDER, "result"),
         lambda rows: runs_of(rows).withColumnRenamed("run_number", "result"),
     ],
     ids=["previous", "numbers", "first", "runs"],
 )
 def test_no_task_gets_most_of_a_dominant_key_even_if_one_held_it_before(configure, rows, operator):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure(MANY_TASKS)
     tasks = values(operator(rows.repartition("key")).select("key", "result", F.spark_partition_id()))
     hot_tasks = [task for key, _, task in tasks if key == "hot"]
     assert max(map(hot_tasks.count, set(hot_tasks))) < len(hot_tasks) / 2
