@@ -1 +1 @@
-"""Changes to a warehouse that the regular load never makes. Each is safe to run twice."""
+"""Changes to a warehouse that the regular load never makes. Running one again leaves the star as it is."""

@@ -1,4 +1,7 @@
-"""Setting rows aside with a reason, instead of dropping them silently."""
+"""Setting rows aside with a reason, instead of dropping them silently.
+
+The quarantine tables are logs: every run adds its own rows under its own `quarantined_at`.
+"""
 
 from __future__ import annotations
 

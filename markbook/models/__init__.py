@@ -1 +1 @@
-"""Statistical models of exam results. Spark reduces the facts; only coefficients ever leave the cluster."""
+"""Statistical models of exam results. Spark reduces the facts to sums whose size does not grow with them."""

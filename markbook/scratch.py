@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from markbook.schemas import Columns
-from markbook.sources.files import Folder
+from markbook.sources.files import Folder, escape_glob
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -56,7 +56,7 @@ def materialize_and_measure(rows: DataFrame, label: str, **metrics: Column) -> t
     spark = rows.sparkSession
     folder = new_folder(spark, label)
     measured = write_and_measure(rows, folder, None, **metrics)
-    return spark.read.schema(rows.schema).parquet(folder), measured
+    return spark.read.schema(rows.schema).parquet(escape_glob(folder)), measured
 
 
 def write_and_measure(rows: DataFrame, folder: str, layout: Columns | None, **metrics: Column) -> dict[str, Any]:

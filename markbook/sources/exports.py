@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from markbook.schemas import Feed, ddl
-from markbook.sources.files import Folder
+from markbook.sources.files import Folder, escape_glob
 
 _PREFIX = "edition-"
 _COMPLETE = "_COMPLETE"
@@ -52,7 +52,7 @@ def export_table(rows: DataFrame, location: str, partition_by: str) -> DataFrame
     spark = rows.sparkSession
     with new_edition(spark, location) as path:
         rows.write.partitionBy(partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(current_edition(spark, location)).select(*rows.columns)
+    return spark.read.schema(rows.schema).parquet(escape_glob(path)).select(*rows.columns)
 
 
 def export_feed(rows: DataFrame, location: str, feed: Feed) -> None:
@@ -67,4 +67,4 @@ def read_exported_feed(spark: SparkSession, location: str, feed: Feed) -> DataFr
         **_CSV_DIALECT, multiLine=True, lineSep="\n", enforceSchema=False, mode="FAILFAST"
     )
     # Feeds hold no nulls, so a null here is the reader's rendering of empty text.
-    return reader.csv(current_edition(spark, location)).fillna("")
+    return reader.csv(escape_glob(current_edition(spark, location))).fillna("")

@@ -123,8 +123,12 @@ class Update(Snapshot):
         self._rewrite(name, affected, lambda rows: rows.where(~condition))
 
     def compact(self, name: str) -> int:
-        """Rewrite a table that many small appends have fragmented as evenly sized files, and count its rows."""
-        return self.replace(name, self.table(name).hint("rebalance"))["row_count"]
+        """Rewrite a table that many small appends have fragmented, and count its rows.
+
+        The new files are sorted, so that a load can still skip the facts outside its range of ids.
+        """
+        rows = self.table(name)
+        return self.replace(name, rows.orderBy(*rows.columns))["row_count"]
 
     def truncate(self, name: str) -> None:
         """Empty a table. Its surrogate keys then start from 1 again."""
