@@ -26,7 +26,7 @@ from markbook.functions.dates import OPEN_END
 from markbook.operators.keys import apply_changes, assign_keys
 from markbook.operators.ordered import block_of, earlier_rows
 from markbook.schemas import LOAD_ORDER
-from markbook.scratch import materialize_and_measure
+from markbook.scratch import materialize, materialize_and_measure
 
 
 @dataclass(frozen=True)
@@ -59,11 +59,8 @@ def apply_snapshots(history: DataFrame, lines: DataFrame, versioning: Versioning
         of each refused file.
     """
     key = versioning.surrogate_key
-    candidates = _candidates(history, lines, versioning).persist()
-    try:
-        changes, refused = _settle(candidates, [key, *lines.columns], versioning)
-    finally:
-        candidates.unpersist()
+    candidates = materialize(_candidates(history, lines, versioning), "version-candidates")
+    changes, refused = _settle(candidates, [key, *lines.columns], versioning)
 
     ending = {
         "valid_to": F.coalesce("_next_start", F.lit(OPEN_END)),
@@ -78,7 +75,7 @@ def apply_snapshots(history: DataFrame, lines: DataFrame, versioning: Versioning
 
 
 def _candidates(history: DataFrame, lines: DataFrame, versioning: Versioning) -> DataFrame:
-    """The stored current versions and the lines that may open one, laid out so that a pass needs no shuffle.
+    """The stored current versions and the lines that may open one.
 
     Within a segment, a line that repeats the one before never opens a version, and one that differs
     always does. So only the first two and the last of them bear on other segments. Those meet in the
@@ -102,8 +99,6 @@ def _candidates(history: DataFrame, lines: DataFrame, versioning: Versioning) ->
         .withColumn("_scope", F.when(F.expr("_place > 2 AND _next_day IS NOT NULL"), F.struct(*segment)))
         .drop("_block", "_repeats")
         .unionByName(stored, allowMissingColumns=True)
-        .repartition(key, "_scope")
-        .sortWithinPartitions(key, "_scope", *LOAD_ORDER)
     )
 
 

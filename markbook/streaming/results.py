@@ -11,10 +11,13 @@ from markbook.functions.measures import avg_grade, grade_tenths, headline_result
 from markbook.operators.ordered import top_per_key
 from markbook.operators.totals import merge_totals, totals, with_student_code
 from markbook.schemas import Columns
+from markbook.session import at_most_partitions
 from markbook.streaming.sink import WarehouseSink
 from markbook.warehouse.store import Update
 
 RECENT_EXAMS = 5
+# The trend's state is small on any cluster, and every state store costs each batch a task and a file.
+TREND_STATE_STORES = 8
 
 SUBJECT_TREND: Columns = {
     "subject_area": "string",
@@ -42,7 +45,8 @@ def start_subject_trend(sink: WarehouseSink, facts: DataFrame) -> StreamingQuery
     with sink.warehouse.update() as update:
         update.create("subject_trend", SUBJECT_TREND)
     year, month = key_to_year("exam_date_sk").alias("year"), key_to_month("exam_date_sk").alias("month")
-    return sink.start("subject_trend", totals(facts, "course_sk", year, month), _store_trend, "complete")
+    with at_most_partitions(facts.sparkSession, TREND_STATE_STORES):
+        return sink.start("subject_trend", totals(facts, "course_sk", year, month), _store_trend, "complete")
 
 
 def start_student_standing(sink: WarehouseSink, facts: DataFrame) -> StreamingQuery:
