@@ -22,13 +22,17 @@ from markbook.sources.feeds import Delivery, typed_grades, well_formed_lines
 # The flags that tell why a well-formed line does not resolve.
 REASONS = ("unknown_student", "no_valid_version", "unknown_course", "unknown_school", "outside_calendar")
 
+# The ids of a delivery with at most this many lines are broadcast: 8 MB of values.
+MAX_BROADCAST_IDS = 1_000_000
+
 
 def new_facts(stored: DataFrame, dimensions: Dimensions, delivery: Delivery) -> Outcome:
     """The facts to append, each with the `file_id` and `line_id` it came from but no `loaded_at`.
 
     Per grade id that is not stored, the first line that resolves wins. The delivery is read twice:
     once to judge its files, which shuffles next to nothing, and once to load the accepted ones. Of
-    the stored ids, only those within the delivery's range are read.
+    the stored ids, only those within the delivery's range are read, and for a small delivery only
+    those that it repeats are shuffled.
     """
     lines = typed_grades(delivery.lines)
     verdicts, ids = materialize_and_measure(
@@ -36,10 +40,13 @@ def new_facts(stored: DataFrame, dimensions: Dimensions, delivery: Delivery) ->
         "file-verdicts",
         lowest=F.min("lowest_id"),
         highest=F.max("highest_id"),
+        count=F.zeroifnull(F.sum("line_count")),
     )
     columns = [column for column in FACT_GRADES if column != "loaded_at"]
     resolved = dimensions.resolve(accepted_lines(lines, verdicts), "inner").select(*columns, *LOAD_ORDER)
     rivals = stored.where(F.col("grade_id").between(ids["lowest"], ids["highest"]))
+    if ids["count"] <= MAX_BROADCAST_IDS:
+        rivals = rivals.join(F.broadcast(lines.select("grade_id")), "grade_id", "left_semi")
     return Outcome(absent_rows(resolved, rivals, "grade_id", LOAD_ORDER), verdicts)
 
 

@@ -12,6 +12,8 @@ from markbook.functions.conditions import all_present, first_true
 from markbook.loading.grades import REASONS, unresolved_lines
 from markbook.loading.loaders import dimensions_of
 from markbook.loading.lookups import FOREIGN_KEYS, Dimensions
+from markbook.operators.joins import splittable_join
+from markbook.operators.keys import stored_keys
 from markbook.operators.ordered import mark_first
 from markbook.quality.rules import is_legal
 from markbook.schemas import FACT_GRADES, GRADE_FEED, Columns
@@ -51,8 +53,8 @@ def staged_outcomes(staged: DataFrame, stored: DataFrame, dimensions: Dimensions
     Among the faultless rows of one id, the earliest loaded is inserted; ties go by the other columns.
     """
     rows = staged
-    for key, values in {**dimensions.key_values(), "grade_id": stored.select("grade_id")}.items():
-        rows = rows.join(values.withColumn(f"found_{key}", F.lit(True)), key, "left")
+    for key, values in {**dimensions.key_values(), "grade_id": stored_keys(staged, stored, "grade_id")}.items():
+        rows = splittable_join(rows, values.withColumn(f"found_{key}", F.lit(True)), [key], "left")
     faults = {
         "null_value": ~all_present(FACT_GRADES),
         "illegal_value": ~is_legal(*FACT_GRADES),

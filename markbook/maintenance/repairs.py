@@ -45,10 +45,11 @@ def grade_corrections(facts: DataFrame, grade_lines: DataFrame) -> DataFrame:
     remarks = (
         typed_grades(grade_lines)
         .where((F.col("grade_id") <= highest_stored) & F.col("well_formed") & is_legal("grade_value"))
+        .select("grade_id", *LOAD_ORDER, "grade_value", "grade_letter", "is_passing")
         .withColumnsRenamed({"grade_value": "new_grade", "grade_letter": "new_letter", "is_passing": "new_passing"})
     )
     return (
-        last_per_key(remarks, ["grade_id"], LOAD_ORDER)
+        materialize(last_per_key(remarks, ["grade_id"], LOAD_ORDER), "remarks")
         .join(facts, "grade_id")
         .where("grade_value != new_grade OR grade_letter != new_letter OR is_passing != new_passing")
         .selectExpr(

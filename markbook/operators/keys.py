@@ -23,9 +23,15 @@ def assign_keys(rows: DataFrame, stored: DataFrame, key: str, order: Sequence[st
 def absent_rows(incoming: DataFrame, stored: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """What insert-if-absent would add: the first incoming row of each key that is not stored.
 
-    Repeats are removed first, so the anti-join sees no hot key and reuses their partitioning.
+    Repeats are removed first, so the anti-join sees no hot key and reuses their partitioning and order.
+    Stored keys compress so well that Spark underrates their size, so the hint rules out a broadcast.
     """
-    return first_per_key(incoming, [key], order).join(stored.select(key), key, "left_anti")
+    return first_per_key(incoming, [key], order).join(stored.select(key).hint("merge"), key, "left_anti")
+
+
+def stored_keys(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The keys of `stored` that `incoming` also has. While `incoming` is small, `stored` is not shuffled."""
+    return stored.select(key).join(incoming.select(key).distinct(), key, "left_semi")
 
 
 def apply_changes(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:

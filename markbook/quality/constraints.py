@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from markbook.loading.lookups import FOREIGN_KEYS, Dimensions
 from markbook.operators.intervals import gaps, overlapping
+from markbook.operators.keys import stored_keys
 from markbook.quality.rules import is_legal
 
 
@@ -52,7 +53,7 @@ def key_clashes(staged: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return (
         variants.groupBy(key)
         .agg(F.sum("copies").alias("staged_rows"), F.count("*").alias("staged_variants"))
-        .join(stored.select(key, F.lit(1).cast("bigint").alias("found")), key, "left")
+        .join(stored_keys(staged, stored, key).withColumn("found", F.lit(1).cast("bigint")), key, "left")
         .select(
             F.col(key).alias("key_value"), "staged_rows", F.zeroifnull("found").alias("stored_rows"), "staged_variants"
         )

@@ -71,7 +71,9 @@ def test_the_first_line_that_resolves_in_an_accepted_file_wins(spark, star):
     assert values(star.table("grade_origins"), "grade_id", "file_id", "line_id") == [(7, 2, lines[3]["line_id"])]
 
 
-def test_a_reload_brings_in_dropped_grades_and_leaves_stored_ones_alone(spark, star):
+@pytest.mark.parametrize("max_broadcast_ids", [1, 2], ids=["large delivery", "small delivery"])
+def test_a_reload_brings_in_dropped_grades_and_leaves_stored_ones_alone(spark, star, monkeypatch, max_broadcast_ids):
+    monkeypatch.setattr("markbook.loading.grades.MAX_BROADCAST_IDS", max_broadcast_ids)
     lines = files([grade_line(1), grade_line(2, student_code="P9")])
     assert load(star, lines).rows_inserted == 1
     before = star.table("fact_grades").collect()

@@ -43,6 +43,12 @@ def final_plan_of(rows):
     return plan_of(rows).split("== Initial Plan ==")[0]
 
 
+def plan_of_loading_ids_5_and_8(spark, data_dir):
+    delivery = Delivery(table(spark, "grade_feed", files([grade_line(5), grade_line(8)])).repartition(2))
+    stored = read_table(spark, data_dir, "fact_grades")
+    return plan_of(new_facts(stored, input_dimensions(spark, data_dir), delivery).rows)
+
+
 @pytest.mark.parametrize(
     "name",
     ["point_in_time_join", "current_students", "grade_file_verdicts", "check_no_overlap", "duplicate_student_pairs"],
@@ -64,14 +70,20 @@ def test_top_students_read_three_fact_columns_and_sort_no_table(spark, small_dir
 
 
 def test_a_grade_load_reads_only_its_range_of_stored_ids_and_checks_formats_once(spark, small_dir):
-    delivery = Delivery(table(spark, "grade_feed", files([grade_line(5), grade_line(8)])).repartition(2))
-    stored = read_table(spark, small_dir, "fact_grades")
-    plan = plan_of(new_facts(stored, input_dimensions(spark, small_dir), delivery).rows)
+    plan = plan_of_loading_ids_5_and_8(spark, small_dir)
     assert "GreaterThanOrEqual(grade_id,5), LessThanOrEqual(grade_id,8)" in plan
     assert "ReadSchema: struct<grade_id:bigint>" in plan
     assert "RLIKE" not in plan
 
 
+@pytest.mark.parametrize(("max_broadcast_ids", "is_broadcast"), [(1, False), (2, True)])
+def test_delivered_ids_are_broadcast_only_up_to_a_size(spark, small_dir, monkeypatch, max_broadcast_ids, is_broadcast):
+    monkeypatch.setattr("markbook.loading.grades.MAX_BROADCAST_IDS", max_broadcast_ids)
+    plan = plan_of_loading_ids_5_and_8(spark, small_dir)
+    assert ("BroadcastHashJoin LeftSemi" in plan) == is_broadcast
+    assert "SortMergeJoin LeftAnti" in plan
+
+
 def test_a_csv_line_is_split_once_whatever_filters_follow(spark, small_dir):
     lines = bind_fields(read_table(spark, small_dir, "csv_lines"), GRADE_FEED).lines
     assert plan_of(well_formed_lines(lines, GRADE_FEED)).count("regexp_extract_all") == 1
