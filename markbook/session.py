@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
@@ -32,11 +32,16 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session, or return the running one. Without `master`, spark-submit decides."""
-    conf = SparkConf().setAppName("markbook").setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
+    """Start a session, or return the running one with only `settings` changed.
+
+    Without `master`, spark-submit decides.
+    """
+    builder = SparkSession.builder
+    if not SparkSession.getActiveSession():
+        builder = builder.appName("markbook").config(map=DEFAULT_SETTINGS)
     if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+        builder = builder.master(master)
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 @contextmanager

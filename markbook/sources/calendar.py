@@ -5,12 +5,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markbook.functions.dates import academic_year, date_key, is_weekend, iso_weekday, monday_week, start_year
 from markbook.schemas import DIM_DATE
 
+# The English names. `date_format` would go through the session's time zone, in which a day may not exist.
+MONTH_NAMES = "January February March April May June July August September October November December"
+DAY_NAMES = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday"
+
 
 @dataclass(frozen=True)
 class Years:
@@ -42,10 +46,10 @@ def calendar(spark: SparkSession, years: Years = DEFAULT_YEARS) -> DataFrame:
         "year": F.year(day),
         "quarter": F.quarter(day),
         "month": F.month(day),
-        "month_name": F.date_format(day, "MMMM"),
+        "month_name": _nth_word(MONTH_NAMES, F.month(day)),
         "day_of_month": F.dayofmonth(day),
         "day_of_week": iso_weekday(day),
-        "day_name": F.date_format(day, "EEEE"),
+        "day_name": _nth_word(DAY_NAMES, iso_weekday(day)),
         "week_of_year": monday_week(day),
         "is_weekend": is_weekend(day),
         "academic_year": academic_year(start_year(date_key(day))),
@@ -55,3 +59,7 @@ def calendar(spark: SparkSession, years: Years = DEFAULT_YEARS) -> DataFrame:
         .select(F.date_add(F.lit(years.first_day), F.col("id").cast("int")).alias("full_date"))
         .select(*(attributes[name].cast(kind).alias(name) for name, kind in DIM_DATE.items()))
     )
+
+
+def _nth_word(words: str, number: Column) -> Column:
+    return F.element_at(F.split(F.lit(words), " "), number)

@@ -63,6 +63,12 @@ def test_calendar_compact_and_reset(warehouse):
     assert warehouse.table("dim_date").isEmpty()
 
 
+def test_a_command_leaves_the_settings_of_a_running_session_alone(spark, configure, warehouse):
+    configure({"spark.sql.session.timeZone": "Asia/Kathmandu"})
+    main(["reset", warehouse.root.location])
+    assert spark.conf.get("spark.sql.session.timeZone") == "Asia/Kathmandu"
+
+
 def test_a_year_out_of_range_is_refused(tmp_path, capsys):
     with pytest.raises(SystemExit):
         main(["calendar", str(tmp_path), "--first-year", "1899"])
