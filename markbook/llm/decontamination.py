@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import chain, combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,12 +57,7 @@ def find_benchmark_passages(
     keyed = docs.select(
         F.col(id_col).alias("doc_id"), row_key(id_col, text_col).alias("row_key"), F.col(text_col).alias("text")
     )
-    candidates = stored_lookup(_candidates(keyed, items, options), "benchmark-candidates")
-    first_word = F.greatest("begin", F.lit(0))
-    passage = F.slice(_words("text"), first_word + 1, F.col("begin") + F.col("length") - first_word)
-    passages = keyed.join(candidates, "row_key").select(
-        "doc_id", "row_key", "item_key", first_word.alias("first_word"), passage.alias("passage")
-    )
+    passages = _passages(keyed, _candidates(keyed, items, options))
     scored = (
         passages.join(items.select("item_key", "item_id", "weights"), "item_key")
         .withColumn("shingles", _shingles(F.col("passage"), options.shingle_words))
@@ -106,21 +101,22 @@ def drop_contaminated(
     return _judged(docs, benchmark, options, id_col, text_col).where(F.isnull("similarity")).select("row.*")
 
 
-def window_fingerprints(windows: DataFrame) -> DataFrame:
+def window_fingerprints(windows: DataFrame, widest: int = WIDTHS[-1]) -> DataFrame:
     """Replace `hashes` by `fingerprint`: the bits set in over half of the `width` hashes from position `start`.
 
-    All 64 bits are counted at once by a tree of binary adders, in which a counter is a list of
-    bigints, one per binary digit. The tree takes 63 votes, so the top digit of its sum is the majority.
-    A narrower window is filled up with votes that cancel out. Unlike a loop over the array, this
-    compiles to straight-line code.
+    All 64 bits are counted at once by a tree of binary adders, in which a counter is a list of bigints,
+    one per binary digit. The tree takes 63 votes, so the top digit of its sum is the majority. A narrower
+    window is filled up with votes that cancel out, and those beyond `widest` are constants. Unlike a loop
+    over the array, this compiles to straight-line code.
     """
     kept = [name for name in windows.columns if name != "hashes"]
-    votes = (f"coalesce(get(hashes, if({at} < width, start + {at}, -1)), {-(at % 2)}L)" for at in range(WIDTHS[-1]))
-    counters = [[next(votes)] for _ in range((WIDTHS[-1] + 1) // 2)]
-    while len(counters) > 1:
-        sums = [_add(left, right, next(votes)) for left, right in zip(counters[::2], counters[1::2], strict=True)]
+    votes = [f"{-(at % 2)}L" for at in range(WIDTHS[-1])]
+    votes[:widest] = [f"coalesce(get(hashes, if({at} < width, start + {at}, -1)), {votes[at]})" for at in range(widest)]
+    counters, votes = [[vote] for vote in votes[::2]], votes[1::2]
+    while votes:
+        sums, votes = list(map(_add, counters[::2], counters[1::2], votes[::2])), votes[1::2]
         counters = [[f"counter{n}_digit{place}" for place in range(len(digits))] for n, digits in enumerate(sums)]
-        named = (pair for digits, names in zip(sums, counters, strict=True) for pair in zip(digits, names, strict=True))
+        named = zip(chain(*sums), chain(*counters), strict=True)
         windows = windows.selectExpr(*kept, "hashes", *(f"{digit} AS {name}" for digit, name in named))
     return windows.select(*kept, F.col(counters[0][-1]).alias("fingerprint"))
 
@@ -161,7 +157,7 @@ def _judged(docs: DataFrame, benchmark: DataFrame, options: MatchOptions, id_col
         .groupBy(F.col("doc_id").alias("found_id"), "row_key")
         .agg(F.sort_array(F.collect_list("item_id")).alias("item_ids"), F.max("similarity").alias("similarity"))
     )
-    findings = stored_lookup(findings, "benchmark-findings", entries=F.size("item_ids") + 1)
+    findings = stored_lookup(findings, "benchmark-findings", entries=F.size("item_ids"))
     keyed = docs.select(
         F.struct("*").alias("row"), F.col(id_col).alias("doc_id"), row_key(id_col, text_col).alias("key")
     )
@@ -170,15 +166,27 @@ def _judged(docs: DataFrame, benchmark: DataFrame, options: MatchOptions, id_col
 
 
 def _candidates(docs: DataFrame, items: DataFrame, options: MatchOptions) -> DataFrame:
-    """Where an item of `length` words may `begin` in a document; before its start, if the copy is cut off."""
+    """Per document, the `places` where an item of `length` words may `begin`; below 0 if the copy is cut off."""
     widths = sorted(row.width for row in items.select("width").distinct().collect()) or WIDTHS[-1:]
     ladder = F.array([F.struct(F.lit(width).alias("width"), F.lit(_stride(width)).alias("stride")) for width in widths])
     hashed_docs = docs.select("row_key", _hashes(_words("text"))).select("*", F.inline(ladder))
     hashed_items = items.select("item_key", F.size("words").alias("length"), "width", _hashes(F.col("words")))
-    probes = window_fingerprints(_slide(hashed_docs))
-    indexed = window_fingerprints(_slide(hashed_items.withColumn("stride", F.lit(1))))
+    probes = window_fingerprints(_slide(hashed_docs), widths[-1])
+    indexed = window_fingerprints(_slide(hashed_items.withColumn("stride", F.lit(1))), widths[-1])
     hits = join_within_radius(probes, indexed.withColumnRenamed("start", "offset"), options)
-    return hits.select("row_key", "item_key", "length", (F.col("start") - F.col("offset")).alias("begin")).distinct()
+    place = F.struct("item_key", "length", (F.col("start") - F.col("offset")).alias("begin"))
+    return hits.groupBy("row_key").agg(F.collect_set(place).alias("places"))
+
+
+def _passages(docs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The words at each candidate place. A document is split into words once, however many places it has."""
+    candidates = stored_lookup(candidates, "benchmark-candidates", entries=F.size("places"))
+    suspects = docs.join(candidates, "row_key").select("doc_id", "row_key", "places", _words("text").alias("words"))
+    first_word = F.greatest("begin", F.lit(0))
+    passage = F.slice("words", first_word + 1, F.col("begin") + F.col("length") - first_word)
+    return suspects.select("*", F.inline("places")).select(
+        "doc_id", "row_key", "item_key", first_word.alias("first_word"), passage.alias("passage")
+    )
 
 
 def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:

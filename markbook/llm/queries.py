@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from markbook.llm import bpe
 from markbook.llm.decontamination import flag_contamination
 from markbook.llm.language import identify_language, learn_profiles
+from markbook.llm.main_text import extract_main_text
+from markbook.llm.pii import BASE_KINDS, describe_spans, find_personal_data
+from markbook.llm.quality import MIN_SCORE, score_quality, train_quality_model
 from markbook.llm.rows import or_empty, read_corpus_table
 from markbook.llm.sharding import assign_shards, even_layout, shard_of
 from markbook.llm.simhash import near_duplicate_groups
@@ -33,6 +36,20 @@ def shard_documents(spark: SparkSession, data_dir: str, shard_count: int = 40) -
     return sharded.withColumn("grown_shard", shard_of(F.col("doc_id"), even_layout(shard_count + 1)))
 
 
+def report_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the counts and a digest of its base spans of personal data, and a list of all spans."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    return find_personal_data(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(describe_spans(of_kind(*BASE_KINDS)), 256).alias("base_sha256"),
+        describe_spans(F.col("spans")).alias("spans"),
+    )
+
+
 def tokenize_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes that they decode to."""
     vocabulary = standard_vocabulary(tokenizer_dir)
@@ -66,6 +83,19 @@ def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_language(unlabelled, profiles).drop("text")
 
 
+def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, and its length."""
+    articles = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, by a model learned from the texts alone, and whether to keep it."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scored = score_quality(docs, train_quality_model(docs))
+    return scored.select("doc_id", "score", (F.col("score") >= MIN_SCORE).alias("keep"))
+
+
 def standard_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     """The 50k byte-level vocabulary in a folder, by default the one that TOKENIZER_DIR names."""
     return bpe.Vocabulary.from_rank_file(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / RANK_FILE)
