@@ -2,30 +2,24 @@
 
 The effects minimise the squared errors plus a ridge penalty. Given the course effects, each
 student's follows from their own row, so the students can be eliminated from the normal equations.
-What remains is one equation per course, built in a single pass however many students there are.
-A catalogue too large for that is fitted by alternating between students and courses instead.
+What remains is one equation per course, which conjugate gradients solve. The matrix is never formed:
+each step multiplies by it with two joins, and only four sums leave the executors.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markbook.functions.grades import PASS_MARK
-from markbook.operators.co_moments import gram_matrix
 from markbook.operators.totals import student_totals
-from markbook.scratch import materialize_and_measure
+from markbook.scratch import materialize, materialize_and_measure
 
 PENALTY = 5.0
-# The system for this many courses takes 32 MB.
-MAX_DIRECT_COURSES = 2_000
-
-_TOLERANCE = 1e-5
+# No effect is further than this from the exact solution, in grade points.
+TOLERANCE = 1e-4
 
 
 class Effects(NamedTuple):
@@ -45,7 +39,7 @@ class Effects(NamedTuple):
 
 
 def fit_effects(
-    facts: DataFrame, students: DataFrame, penalty: float = PENALTY, max_direct_courses: int = MAX_DIRECT_COURSES
+    facts: DataFrame, students: DataFrame, penalty: float = PENALTY, tolerance: float = TOLERANCE
 ) -> Effects:
     """Fit the model to the facts. Without any, the mean is the pass mark."""
     stored, overall = materialize_and_measure(
@@ -55,10 +49,8 @@ def fit_effects(
     )
     mean = PASS_MARK if overall["mean"] is None else overall["mean"]
     cells = stored.withColumn("excess", F.col("tenths") / 10 - F.col("exam_count") * mean).drop("tenths")
-    courses = _solve_directly(cells, penalty, max_direct_courses)
-    if courses is None:
-        courses = _solve_alternately(cells, penalty)
-    return Effects(mean, _best_effects(cells, "student_code", courses, "course_sk", penalty), courses, cells)
+    courses = _course_effects(cells, penalty, tolerance)
+    return Effects(mean, _student_effects(cells, courses, penalty), courses, cells)
 
 
 def adjusted_grades(facts: DataFrame, students: DataFrame, courses: DataFrame) -> DataFrame:
@@ -70,73 +62,71 @@ def adjusted_grades(facts: DataFrame, students: DataFrame, courses: DataFrame) -
     return of_students.union(of_courses).withColumn("adjusted_grade", F.col("effect") + effects.mean).drop("effect")
 
 
-def _best_effects(cells: DataFrame, key: str, given: DataFrame, given_key: str, penalty: float) -> DataFrame:
-    """The effects per `key` that fit best, `given` those of the other side."""
+def _student_effects(cells: DataFrame, courses: DataFrame, penalty: float) -> DataFrame:
+    """The student effects that fit best, given those of the courses."""
     unexplained = F.sum(F.col("excess") - F.col("exam_count") * F.col("effect"))
     return (
-        cells.join(given.select(given_key, "effect"), given_key)
-        .groupBy(key)
+        cells.join(courses.select("course_sk", "effect"), "course_sk")
+        .groupBy("student_code")
         .agg(F.sum("exam_count").alias("exam_count"), (unexplained / (F.sum("exam_count") + penalty)).alias("effect"))
     )
 
 
-def _solve_directly(cells: DataFrame, penalty: float, max_courses: int) -> DataFrame | None:
-    """Course effects from the reduced system, or None if there are more than `max_courses`."""
-    per_course = cells.groupBy("course_sk").agg(F.sum("exam_count"), F.sum("excess"))
-    courses = per_course.orderBy("course_sk").limit(max_courses + 1).toArrow()
-    if len(courses) > max_courses:
-        return None
-    keys, exam_counts, excess = (column.to_numpy() for column in courses.columns)
-    coupling, explained = _student_terms(cells, keys, penalty)
-    effects = np.linalg.solve(np.diag(exam_counts + penalty) - coupling, excess - explained)
-    solution = pa.table({"course_sk": keys, "exam_count": exam_counts, "effect": effects})
-    return cells.sparkSession.createDataFrame(solution)
-
+def _course_effects(cells: DataFrame, penalty: float, tolerance: float) -> DataFrame:
+    """Solve the reduced system by conjugate gradients, preconditioned with each course's `weight`.
 
-def _student_terms(cells: DataFrame, course_keys: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
-    """How strongly shared students couple each two courses, and how much of each course's excess they explain.
-
-    Both are read off one Gram matrix. Its input has a row per student: the exams per course, which
-    are no more than the catalogue, and then the student's excess as if it were one more course.
+    The matrix is diagonally dominant, each row by its `margin`, so the greatest residual per margin
+    bounds the error of every effect.
     """
-    excess_key = min(set(range(len(course_keys) + 1)).difference(course_keys))
-    row = F.array_append("sat.exams", F.col("excess"))
-    vectors = (
-        cells.groupBy("student_code")
-        .agg(
-            F.collect_list(F.struct("course_sk", F.col("exam_count").cast("double").alias("exams"))).alias("sat"),
-            F.sum("excess").alias("excess"),
-            F.sqrt(F.sum("exam_count") + penalty).alias("scale"),
+    courses = materialize(_initial_state(cells, penalty), "course-effects")
+    while True:
+        directions = cells.join(courses.select("course_sk", "direction"), "course_sk")
+        echoes = _through_students(cells, directions, penalty, echo="exam_count * direction")
+        courses, sums = materialize_and_measure(
+            courses.join(echoes, "course_sk").withColumn("image", F.expr("weight * direction - echo")).drop("echo"),
+            "course-effects",
+            error=F.expr("zeroifnull(max(abs(residual) / margin))"),
+            size=F.expr("sum(residual * residual / weight)"),
+            curvature=F.expr("sum(direction * image)"),
+            image_size=F.expr("sum(image * image / weight)"),
         )
-        .select(
-            F.array_append("sat.course_sk", F.lit(excess_key).cast("bigint")).alias("items"),
-            F.transform(row, lambda value: value / F.col("scale")).alias("values"),
+        if sums["error"] <= tolerance:
+            return courses.select("course_sk", "exam_count", "effect")
+        step = sums["size"] / sums["curvature"]
+        # Successive residuals are orthogonal, which gives the size of the next without a pass of its own.
+        momentum = max(step * step * sums["image_size"] / sums["size"] - 1, 0.0)
+        residual = F.col("residual") - step * F.col("image")
+        courses = courses.withColumns(
+            {
+                "effect": F.col("effect") + step * F.col("direction"),
+                "residual": residual,
+                "direction": residual / F.col("weight") + momentum * F.col("direction"),
+            }
         )
-    )
-    sums = gram_matrix(vectors).toArrow().to_pandas()
-    position = pd.Index([*course_keys, excess_key]).get_indexer
-    a, b = position(sums.item_a), position(sums.item_b)
-    gram = np.zeros((len(course_keys) + 1, len(course_keys) + 1))
-    gram[a, b] = gram[b, a] = sums.sum_ab
-    return gram[:-1, :-1], gram[:-1, -1]
 
 
-def _solve_alternately(cells: DataFrame, penalty: float) -> DataFrame:
-    """Course effects by block coordinate descent, which needs nothing in one place.
+def _initial_state(cells: DataFrame, penalty: float) -> DataFrame:
+    totals = cells.groupBy("course_sk").agg(F.sum("exam_count").alias("exam_count"), F.sum("excess").alias("excess"))
+    return (
+        totals.join(_through_students(cells, cells, penalty, explained="excess", coupling="exam_count"), "course_sk")
+        .withColumns({"weight": F.col("exam_count") + penalty, "residual": F.col("excess") - F.col("explained")})
+        .selectExpr(
+            "course_sk",
+            "exam_count",
+            "weight",
+            "weight - coupling AS margin",
+            "0D AS effect",
+            "residual",
+            "residual / weight AS direction",
+        )
+    )
 
-    At the optimum the student effects and the course effects have equal sums. Restoring that after
-    each sweep removes the slowest error, a constant moved from one side to the other.
-    """
-    courses = cells.select("course_sk").distinct().withColumn("effect", F.lit(0.0))
-    sums = {"total": F.sum("effect"), "size": F.count("*")}
-    largest_change = F.max(F.abs(F.col("effect") - F.col("before")))
-    while True:
-        students = _best_effects(cells, "student_code", courses, "course_sk", penalty)
-        students, of_students = materialize_and_measure(students, "student-effects", **sums)
-        refitted = _best_effects(cells, "course_sk", students, "student_code", penalty)
-        compared = refitted.join(courses.withColumnRenamed("effect", "before"), "course_sk")
-        refitted, of_courses = materialize_and_measure(compared, "course-effects", change=largest_change, **sums)
-        if of_courses["change"] < _TOLERANCE:
-            return refitted.drop("before")
-        shift = (of_students["total"] - of_courses["total"]) / (of_students["size"] + of_courses["size"])
-        courses = refitted.select("course_sk", (F.col("effect") + shift).alias("effect"))
+
+def _through_students(cells: DataFrame, given: DataFrame, penalty: float, **amounts: str) -> DataFrame:
+    """Per course, the sum over its exams of the effects that students would take from `amounts` of cells."""
+    effects = [(F.sum(F.expr(amount)) / (F.sum("exam_count") + penalty)).alias(name) for name, amount in amounts.items()]
+    return (
+        cells.join(given.groupBy("student_code").agg(*effects), "student_code")
+        .groupBy("course_sk")
+        .agg(*(F.sum(F.col("exam_count") * F.col(name)).alias(name) for name in amounts))
+    )

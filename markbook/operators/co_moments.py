@@ -29,12 +29,6 @@ _MOMENTS = {
 }
 
 
-def gram_matrix(vectors: DataFrame) -> DataFrame:
-    """The non-zero cells (`item_a` <= `item_b`, `sum_ab`) of X'X."""
-    cells = vectors.select("items", "values").mapInArrow(kernels.gram_cells, ddl({**_PAIR, "sum_ab": "double"}))
-    return cells.groupBy(*_PAIR).agg(F.sum("sum_ab").alias("sum_ab"))
-
-
 def pairwise_correlations(vectors: DataFrame) -> DataFrame:
     """For `item_a` < `item_b`, over the rows that hold both: `row_count`, `mean_a`, `mean_b`, `correlation`.
 

@@ -18,14 +18,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_DENSE_ITEMS = 1024
 
 
-def gram_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The upper triangle of X'X for sparse rows (`items`, `values`), one partial sum per block."""
-    for items, values, _ in _dense_blocks(batches):
-        products = values.T @ values
-        a, b = np.nonzero(np.triu(products))
-        yield pa.record_batch({"item_a": items[a], "item_b": items[b], "sum_ab": products[a, b]})
-
-
 def moment_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each two items, partial moments and extremes over the sparse rows that hold both."""
     for items, values, present in _dense_blocks(batches):
@@ -47,19 +39,6 @@ def moment_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(cells)
 
 
-def settle_scores(nodes: pa.Table, links: pa.Table, damping: float, tolerance: float) -> pa.Table:
-    """Solve score = 1 + damping * (inflow + flow along `links`) for one block of a graph."""
-    nodes = nodes.sort_by("node")
-    ids, inflow = nodes["node"].to_numpy(), nodes["inflow"].to_numpy()
-    source, target = (np.searchsorted(ids, links[end].to_numpy()) for end in ("source", "target"))
-    share = links["share"].to_numpy()
-    score, previous = 1 + damping * inflow, np.zeros(len(ids))
-    while np.any(np.abs(score - previous) > tolerance * score):
-        flow = np.bincount(target, share * score[source], len(ids))
-        score, previous = 1 + damping * (inflow + flow), score
-    return pa.table({"node": ids, "inflow": inflow, "score": score})
-
-
 def exact_least_squares(moments: list[list[int]]) -> list[float] | None:
     """The coefficients and the residual sum of squares, from the integer matrix [X y]'[X y].
 

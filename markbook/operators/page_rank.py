@@ -1,70 +1,47 @@
-"""Weighted PageRank by block iteration.
+"""Weighted PageRank by power iteration, with a join and an aggregate per step.
 
-Nodes are hashed into blocks of bounded size. In each sweep, tasks settle the flow inside their
-blocks, and a join carries the flow between blocks. The links of a hub spread over all blocks, and
-its inflow is summed map-side.
+Several steps form one plan, in which Spark partitions the links once and reuses them. The scores are
+then stored, which cuts the lineage. The inflow of a hub is summed map-side, and adaptive execution splits
+its outgoing links between tasks.
 
 Nodes without outgoing links spread their score evenly. That only scales the solution, so it is
-left out of the sweeps and restored by normalising at the end.
+left out of the steps and restored by normalising at the end.
 """
 
 from __future__ import annotations
 
-import math
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markbook.operators.joins import splittable_join
-from markbook.operators.kernels import settle_scores
-from markbook.scratch import materialize_and_measure
+from markbook.scratch import materialize, materialize_and_measure
+
+STEPS_PER_WRITE = 8
 
-ROWS_PER_BLOCK = 1_000_000
 
+def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+    """A `score` for each `node`, averaging 1, from `links` (`source`, `target`, `weight`) among them.
 
-def page_rank(
-    nodes: DataFrame,
-    links: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-9,
-    rows_per_block: int = ROWS_PER_BLOCK,
-) -> DataFrame:
-    """A `score` for each bigint `node`, averaging 1, from `links` (`source`, `target`, `weight`) among them."""
+    The iteration ends when a step changes no score by more than `tolerance` of itself.
+    """
     outgoing = links.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     shares = splittable_join(links, outgoing, ["source"]).selectExpr("source", "target", "weight / outgoing AS share")
-    shares, measured = materialize_and_measure(shares, "shares", links=F.count("*"))
-    block_count = max(1, math.ceil((nodes.count() + measured["links"]) / rows_per_block))
-
-    def block(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), block_count)
-
-    def settle(block_nodes: pa.Table, block_links: pa.Table) -> pa.Table:
-        return settle_scores(block_nodes, block_links, damping, tolerance / 100)
-
-    is_inner = block("source") == block("target")
-    inner_links = shares.where(is_inner).withColumn("block", block("source")).groupBy("block")
-    inflows = nodes.select("node", F.lit(0.0).alias("inflow"))
+    # A link to itself that carries nothing keeps each node in every step, and brings along its score before.
+    shares = materialize(shares.union(nodes.selectExpr("node", "node", "double(NULL)")), "shares")
+    scores = nodes.select("node", F.lit(1 / (1 - damping)).alias("score"))
+    change = F.zeroifnull(F.max(F.abs(1 - F.col("before") / F.col("score"))))
     while True:
-        blocks = inflows.select("node", "inflow", block("node").alias("block")).groupBy("block")
-        settled = blocks.cogroup(inner_links).applyInArrow(settle, "node bigint, inflow double, score double")
-        scores, level = materialize_and_measure(settled, "scores", mean=F.avg("score"))
-        if block_count == 1:
-            break
-        carried = _carry_across(scores, shares.where(~is_inner))
-        inflows, change = materialize_and_measure(carried, "inflows", largest=F.max("change"))
-        if change["largest"] <= tolerance:
-            break
-    return scores.select("node", (F.col("score") / level["mean"]).alias("score"))
+        for _ in range(STEPS_PER_WRITE):
+            scores = _step(scores, shares, damping)
+        scores, measured = materialize_and_measure(scores, "scores", change=change, mean=F.avg("score"))
+        if measured["change"] <= tolerance:
+            return scores.select("node", (F.col("score") / measured["mean"]).alias("score"))
 
 
-def _carry_across(scores: DataFrame, crossing_links: DataFrame) -> DataFrame:
-    """Each node's new `inflow` from other blocks, and its `change` relative to the node's score."""
-    arriving = (
-        crossing_links.join(scores.selectExpr("node AS source", "score"), "source")
+def _step(scores: DataFrame, shares: DataFrame, damping: float) -> DataFrame:
+    inflow = F.zeroifnull(F.sum(F.col("share") * F.col("score")))
+    return (
+        splittable_join(shares, scores.selectExpr("node AS source", "score"), ["source"])
         .groupBy(F.col("target").alias("node"))
-        .agg(F.sum(F.col("share") * F.col("score")).alias("arriving"))
+        .agg((1 + damping * inflow).alias("score"), F.max(F.when(F.isnull("share"), F.col("score"))).alias("before"))
     )
-    inflow = F.zeroifnull("arriving")
-    change = F.abs(inflow - F.col("inflow")) / F.col("score")
-    return scores.join(arriving, "node", "left").select("node", inflow.alias("inflow"), change.alias("change"))

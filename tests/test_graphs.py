@@ -63,11 +63,12 @@ def test_long_chains_and_hubs_become_one_component_each(spark):
     assert_same_rows(connected_components(frame(spark, links, a="int", b="int")), expected)
 
 
-def test_page_rank_in_several_blocks_solves_the_linear_system(spark):
+def test_page_rank_solves_the_linear_system_without_broadcasts(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     random, nodes = Random(2), list(range(12))
-    links = [(*pair, random.randint(1, 5)) for pair in random.sample([*permutations(range(9), 2)], 14)]
-    scores = page_rank(*graph(spark, nodes, links), damping=0.3, tolerance=1e-4, rows_per_block=10)
-    assert_same_rows(scores, zip(nodes, exact_scores(nodes, links, 0.3), strict=True), tolerance=1e-3)
+    links = [(*pair, random.randint(1, 5)) for pair in random.sample([*permutations(range(9), 2)], 14)] + [(3, 3, 2)]
+    scores = page_rank(*graph(spark, nodes, links), tolerance=1e-5)
+    assert_same_rows(scores, zip(nodes, exact_scores(nodes, links, 0.85), strict=True), tolerance=1e-4)
 
 
 @pytest.mark.parametrize("folder", ["odd_dir", "medium_dir"])
