@@ -1,12 +1,14 @@
 """The risk that a student leaves school early.
 
 Absence from a snapshot never closes a version, so the star does not know who left. The snapshots
-that came after it do: a student has left if no snapshot of the latest academic year lists them.
-The model learns that outcome from what the star knew beforehand.
+that came after it do: a student has left if no snapshot of the latest well-covered academic year
+lists them. The model learns that outcome from what the star knew beforehand. Most who leave are simply
+of age, so those who could leave early get a model of their own.
 """
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -24,28 +26,38 @@ from markbook.session import concurrently
 
 # Leaving is early if the last academic year ends before the calendar year of this birthday.
 LEAVING_AGE = 18
-
-# Beyond these values a sign says nothing more, and must not dominate the fit.
-_MOST_IDLE_DAYS = 120
+# What the register holds where a birth date is not known.
+PLACEHOLDER_BIRTH_DATE = date(2000, 1, 1)
+# An academic year counts only if its snapshots list this share of the students of the fullest year.
+MIN_COVERAGE = 0.25
+
+# Timetables leave gaps between exams, so only an absence of a whole term is a sign.
+_ABSENT_DAYS = 120
+# Beyond this value the sign says nothing more, and must not dominate the fit.
 _MOST_DROPPED_HOURS = 10
-_AGE_RANGE = (LEAVING_AGE - 3, LEAVING_AGE + 2)
 
 
 def dropout_risks(facts: DataFrame, students: DataFrame, student_lines: DataFrame) -> DataFrame:
     """Each current student with `dropout_risk`, `leave_probability`, their warning signs, and `has_left`.
 
-    The risk is the probability of leaving for those below the leaving age, and 0 for the others.
+    The risk is the probability of leaving for those below the leaving age or of unknown age, and else 0.
     Students are split in two halves, each scored by a model of the other, so that nobody's score
     has seen their own outcome. `has_left` is that outcome; it is null if there are no snapshots.
     """
     cases = materialize(_with_outcome(warning_signs(facts, students), student_lines), "dropout-cases")
     in_first_half = F.xxhash64("student_code") < 0
-    halves = [cases.where(F.isnotnull("has_left") & half) for half in (~in_first_half, in_first_half)]
-    fits = [partial(fit_probability, half, _features(), "has_left") for half in halves]
-    for_first_half, for_second_half = concurrently(cases.sparkSession, fits)
+    of_age = F.col("age") >= LEAVING_AGE
+    fits = [
+        partial(fit_probability, cases.where(F.isnotnull("has_left") & group & half), _features(), "has_left")
+        for group in (~of_age, of_age)
+        for half in (~in_first_half, in_first_half)
+    ]
+    young_first, young_second, adult_first, adult_second = concurrently(cases.sparkSession, fits)
+    if_young = F.when(in_first_half, young_first).otherwise(young_second)
+    if_adult = F.when(in_first_half, adult_first).otherwise(adult_second)
     return (
-        cases.withColumn("leave_probability", F.when(in_first_half, for_first_half).otherwise(for_second_half))
-        .withColumn("dropout_risk", F.when(F.col("age") < LEAVING_AGE, F.col("leave_probability")).otherwise(0))
+        cases.withColumn("leave_probability", F.when(of_age, if_adult).otherwise(if_young))
+        .withColumn("dropout_risk", F.when(of_age, 0).otherwise(F.col("leave_probability")))
         .select("student_code", "dropout_risk", "leave_probability", *cases.drop("student_code").columns)
     )
 
@@ -55,7 +67,8 @@ def warning_signs(facts: DataFrame, students: DataFrame) -> DataFrame:
 
     `grade_trend` is the latest academic year's mean less the overall one, and `days_idle` runs from
     the student's last exam to anyone's. `hours_dropped` is the fall from their highest study hours.
-    `age` is reached in the calendar year in which their latest academic year ends.
+    `age` is reached in the calendar year in which their latest academic year ends, and is null for a
+    placeholder birth date.
     """
     today = facts.select(key_to_date(F.max("exam_date_sk"))).scalar()
     last_year_end = start_year(F.coalesce("last_exam_day", "last_change_day")) + 1
@@ -108,32 +121,31 @@ def _profiles(students: DataFrame) -> DataFrame:
             (F.count("*") - 1).alias("profile_changes"),
             (F.min("city") != F.max("city")).alias("has_moved"),
             (F.max(hours) - F.max_by(hours, "is_current")).alias("hours_dropped"),
-            F.year(F.max_by("birth_date", "is_current")).alias("birth_year"),
+            F.year(F.nullif(F.max_by("birth_date", "is_current"), F.lit(PLACEHOLDER_BIRTH_DATE))).alias("birth_year"),
             date_key(F.max("valid_from")).alias("last_change_day"),
         )
     )
 
 
 def _with_outcome(signs: DataFrame, student_lines: DataFrame) -> DataFrame:
-    seen = sightings(student_lines).withColumn("year", start_year(date_key("snapshot_date")))
-    last_seen = seen.groupBy("student_code").agg(F.max("year").alias("last_year"))
-    has_left = F.coalesce("last_year", F.lit(-1)) < seen.select(F.max("year")).scalar()
-    return signs.join(last_seen, "student_code", "left").withColumn("has_left", has_left).drop("last_year")
+    year = start_year(date_key("snapshot_date")).alias("year")
+    listed = materialize(sightings(student_lines).select("student_code", year).distinct(), "yearly-listings")
+    coverage = listed.groupBy("year").count()
+    covered = coverage.where(F.col("count") >= coverage.select(F.max("count")).scalar() * MIN_COVERAGE)
+    latest_year = covered.select(F.max("year")).first()[0]
+    stayed = listed.where(F.col("year") == latest_year)
+    has_left = F.when(F.lit(latest_year is not None), F.isnull("year"))
+    return signs.join(stayed, "student_code", "left").withColumn("has_left", has_left).drop("year")
 
 
 def _features() -> list[Column]:
-    youngest, oldest = _AGE_RANGE
     return [
         F.coalesce("avg_grade", F.lit(PASS_MARK)),
         F.col("fail_share"),
         F.col("grade_trend"),
-        F.log1p("exam_count"),
-        (F.col("exam_count") == 0).cast("int"),
-        (F.col("years_enrolled") > 1).cast("int"),
-        F.least("days_idle", F.lit(_MOST_IDLE_DAYS)),
+        (F.col("days_idle") > _ABSENT_DAYS).cast("int"),
         F.log1p("profile_changes"),
         F.col("has_moved").cast("int"),
         F.least("hours_dropped", F.lit(_MOST_DROPPED_HOURS)),
-        F.least(F.greatest("age", F.lit(youngest)), F.lit(oldest)),
-        (F.col("age") < LEAVING_AGE).cast("int"),
+        F.when(F.col("age") > LEAVING_AGE, 1).otherwise(0),
     ]

@@ -7,8 +7,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from markbook.models.dropout import LEAVING_AGE
-from markbook.models.effects import PENALTY, fit_effects
+from markbook.models.dropout import LEAVING_AGE, PLACEHOLDER_BIRTH_DATE, dropout_risks
+from markbook.models.effects import PENALTY, TOLERANCE, fit_effects
 from markbook.models.forecasts import course_grade_forecasts, final_pass_chances
 from markbook.models.regression import TERMS
 from markbook.models.segments import FEATURES, segment_students
@@ -16,7 +16,7 @@ from markbook.plans import estimates
 from markbook.plans.common_sql import EXAMS
 from markbook.sources.tables import read_tables
 from tests.support.compare import assert_same_rows, duck
-from tests.support.rows import fact, table, values, version
+from tests.support.rows import fact, files, student_line, table, values, version
 
 CUTOFF = estimates.TRAINING_CUTOFF
 
@@ -53,13 +53,13 @@ def with_results_changed(facts, condition):
 @pytest.mark.parametrize("folder", ["odd_dir", "small_dir"])
 def test_ability_and_difficulty_solve_the_ridge_problem(request, spark, folder):
     data_dir = request.getfixturevalue(folder)
-    assert_same_rows(estimates.ability_and_difficulty(spark, data_dir), exact_adjusted_grades(data_dir))
+    assert_same_rows(estimates.ability_and_difficulty(spark, data_dir), exact_adjusted_grades(data_dir), TOLERANCE)
 
 
-def test_a_large_catalogue_is_fitted_to_the_same_effects(spark, odd_dir):
-    effects = fit_effects(*read_tables(spark, odd_dir, "fact_grades", "dim_student"), max_direct_courses=2)
+def test_the_effects_get_as_close_to_the_exact_ones_as_asked(spark, odd_dir):
+    effects = fit_effects(*read_tables(spark, odd_dir, "fact_grades", "dim_student"), tolerance=1e-10)
     expected = [(code, grade) for kind, code, _, grade in exact_adjusted_grades(odd_dir) if kind == "student"]
-    assert_same_rows(effects.students.select("student_code", F.col("effect") + effects.mean), expected, tolerance=1e-4)
+    assert_same_rows(effects.students.select("student_code", F.col("effect") + effects.mean), expected)
 
 
 @pytest.mark.parametrize("folder", ["odd_dir", "medium_dir"])
@@ -159,7 +159,25 @@ def test_dropout_scores_rank_those_who_left_higher(spark, medium_dir):
     assert [(len(scored),)] == duck(medium_dir, "SELECT count(*) FROM dim_student WHERE is_current")
     assert area_under_curve(scored.leave_probability, scored.has_left) > 0.75
     young = scored[scored.age < LEAVING_AGE]
-    assert area_under_curve(young.dropout_risk, young.has_left) > 0.6
+    assert area_under_curve(young.dropout_risk, young.has_left) > 0.75
+
+
+def test_the_risk_of_the_young_beats_each_of_its_signs_alone(spark, large_dir):
+    scored = estimates.predict_dropout(spark, large_dir).toPandas()
+    young = scored[scored.age < LEAVING_AGE].fillna(0)
+    signs = young.drop(columns=["student_code", "dropout_risk", "leave_probability", "has_left"])
+    alone = [area_under_curve(young[sign], young.has_left) for sign in signs]
+    assert area_under_curve(young.dropout_risk, young.has_left) > max(*alone, 1 - min(alone))
+
+
+def test_a_stray_date_changes_no_outcome_and_an_unknown_age_is_at_risk(spark):
+    students = [*map(version, range(1, 9)), version(9, birth_date=PLACEHOLDER_BIRTH_DATE)]
+    lines = [student_line(f"P{key}", "2026-09-01") for key in range(1, 7)] + [student_line("P7", "2062-09-01")]
+    tables = {"fact_grades": [fact(1)], "dim_student": students, "student_feed": files(lines)}
+    scored = sorted(dropout_risks(*(table(spark, name, rows) for name, rows in tables.items())).collect())
+    assert [student.has_left for student in scored] == [False] * 6 + [True] * 3
+    assert scored[-1].age is None
+    assert scored[-1].dropout_risk > 0
 
 
 def test_every_student_gets_a_dropout_risk_whatever_their_values(spark, odd_dir):
