@@ -7,9 +7,10 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +25,17 @@ def bare_path(location: str) -> str:
     return re.sub(r"^[\w+.-]+:(//[^/]*)?", "", location)
 
 
+def file_sizes(spark: SparkSession, patterns: Sequence[str]) -> dict[str, int]:
+    """The size of each data file that Spark would read for the glob patterns, by bare path. No content is read.
+
+    The result is as large as the listing that Spark keeps in order to plan a scan of those files.
+    """
+    if not patterns:
+        return {}
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(patterns))
+    return {bare_path(unquote(uri)): size for uri, size in listing.select("_metadata.file_path", "length").collect()}
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
@@ -32,6 +44,7 @@ class Folder:
         given = self._new_path(str(location))
         self._system = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.location: str = self._system.makeQualified(given).toString()
+        self._own: set[str] = set()
 
     def path(self, name: str) -> str:
         """The full location of something in the folder."""
@@ -46,15 +59,32 @@ class Folder:
         self._system.mkdirs(self._resolve(name))
         return self.path(name)
 
+    def claim(self, prefix: str) -> str:
+        """A random new name for a subfolder. Only what lies under such a name can be passed to `remove`."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        self._own.add(name)
+        return name
+
+    def remove(self, name: str) -> bool:
+        """Remove a subfolder that this object claimed, or a file in one. Anything else stays, and gives False."""
+        is_own = name in self._own or name.rpartition("/")[0] in self._own
+        return is_own and self._system.delete(self._resolve(name), name in self._own)
+
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
         """Make a subfolder under a random new name, yield its location, and remove it again."""
-        name = f"temporary-{uuid.uuid4().hex}"
-        location = self.make(name)
+        name = self.claim("temporary-")
         try:
-            yield location
+            yield self.make(name)
         finally:
-            self._system.delete(self._resolve(name), True)
+            self.remove(name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give something in the folder another name. Fails if that is taken."""
+        target = self._resolve(new_name)
+        self._system.mkdirs(target.getParent())
+        if self._system.exists(target) or not self._system.rename(self._resolve(name), target):
+            raise FileExistsError(self.path(new_name))
 
     def last_match(self, pattern: str) -> str | None:
         """The relative name that sorts last among those matching a glob pattern, if any."""
@@ -73,16 +103,13 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all. Fails if the name is taken."""
-        draft = self._resolve(f"_drafts/{uuid.uuid4().hex}")
-        stream = self._system.create(draft, False)
+        draft = f"_drafts/{uuid.uuid4().hex}"
+        stream = self._system.create(self._resolve(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        target = self._resolve(name)
-        self._system.mkdirs(target.getParent())
-        if self._system.exists(target) or not self._system.rename(draft, target):
-            raise FileExistsError(self.path(name))
+        self.rename(draft, name)
 
     def _resolve(self, name: str) -> Any:
         return self._new_path(self.path(name))

@@ -2,10 +2,14 @@
 
 The tables are external, so dropping them or their namespace removes no data. With a metastore,
 the names outlast the session and dashboards can query them.
+
+A table's location is a glob of its folders. Metastores limit its length, so a table of very many folders
+becomes a view over several tables in the staging namespace, until it is compacted.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os.path
 import re
 from collections.abc import Mapping
@@ -18,6 +22,9 @@ from markbook.schemas import ddl
 from markbook.sources.files import Folder, escape_glob
 from markbook.warehouse.manifest import StoredTable
 
+# Half of the 4,000 characters that a metastore usually allows, which leaves room for URI escapes.
+MAX_LOCATION_CHARS = 2_000
+
 
 class Catalog:
     """The two namespaces of a warehouse: `namespace` for results, `<namespace>_staging` for the rest."""
@@ -53,11 +60,19 @@ class Catalog:
             self.spark.sql(f"CREATE NAMESPACE {namespace} COMMENT {_quoted(self._owner)} LOCATION {home}")
         for table, stored in tables.items():
             name = self.name_of(table, stored.staging)
-            location = _quoted(_any_of(stored.folders or [self._root.make(f"tables/{table}/empty")]))
-            if self.spark.catalog.tableExists(name):
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+            locations = _short_locations(stored.folders or [self._root.make(f"tables/{table}/empty")])
+            parts = {self._part_name(table, stored, location): location for location in locations if locations[1:]}
+            known_parts = self._known_parts(table)
+            for part in parts.keys() - known_parts:
+                self._direct_table(part, stored, parts[part])
+            if parts:
+                if self._kind_of(name) == "TABLE":
+                    self.spark.sql(f"DROP TABLE {name}")
+                self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS TABLE {' UNION ALL TABLE '.join(parts)}")
             else:
-                self.spark.sql(f"CREATE TABLE {name} ({ddl(stored.columns)}) USING parquet LOCATION {location}")
+                self._direct_table(name, stored, locations[0])
+            for part in known_parts - parts.keys():
+                self.spark.sql(f"DROP TABLE {part}")
 
     def drop(self) -> None:
         """Drop both namespaces. Refuses if someone keeps a managed table there, as its data would go too."""
@@ -83,6 +98,44 @@ class Catalog:
     def _owner(self) -> str:
         return f"markbook warehouse at {self._root.location}"
 
+    def _direct_table(self, name: str, stored: StoredTable, location: str) -> None:
+        kind = self._kind_of(name)
+        columns = self.spark.sql(f"SHOW COLUMNS IN {name}").collect() if kind == "TABLE" else []
+        if [column.col_name for column in columns] == list(stored.columns):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
+            return
+        if kind:
+            self.spark.sql(f"DROP {kind} {name}")
+        self.spark.sql(f"CREATE TABLE {name} ({ddl(stored.columns)}) USING parquet LOCATION {_quoted(location)}")
+
+    def _kind_of(self, name: str) -> str | None:
+        """TABLE, VIEW or None. A managed table is not the warehouse's, and dropping it would remove data."""
+        if not self.spark.catalog.tableExists(name):
+            return None
+        kind = self.spark.catalog.getTable(name).tableType
+        if kind not in ("EXTERNAL", "VIEW"):
+            raise ValueError(f"{name} holds other data than {self._root.location}")
+        return "VIEW" if kind == "VIEW" else "TABLE"
+
+    def _part_name(self, table: str, stored: StoredTable, location: str) -> str:
+        """Parts are named by their content and never change, so replacing the view switches all at once."""
+        digest = hashlib.sha256(f"{ddl(stored.columns)} {location}".encode()).hexdigest()[:16]
+        return self.name_of(f"{table}_part_{digest}", staging=True)
+
+    def _known_parts(self, table: str) -> set[str]:
+        found = self.spark.sql(f"SHOW TABLES IN {self.staging_namespace} LIKE '{table}_part_*'").collect()
+        return {self.name_of(part.tableName, staging=True) for part in found}
+
+
+def _short_locations(folders: list[str]) -> list[str]:
+    """Globs for runs of the folders. An append changes only the last one."""
+    runs = [folders[:1]]
+    for folder in folders[1:]:
+        if len(_any_of([*runs[-1], folder])) > MAX_LOCATION_CHARS:
+            runs.append([])
+        runs[-1].append(folder)
+    return [_any_of(run) for run in runs]
+
 
 def _any_of(folders: list[str]) -> str:
     """One location for several folders on the same file system."""

@@ -15,7 +15,10 @@ class ConcurrentUpdateError(RuntimeError):
 
 @dataclass
 class StoredTable:
-    """A table's layout and data. `staging` tables hold bookkeeping and set-aside rows, not results."""
+    """A table's layout and data. `staging` tables hold bookkeeping and set-aside rows, not results.
+
+    Where only some files of a folder are still in use, `folders` names those files instead.
+    """
 
     columns: dict[str, str]
     folders: list[str] = field(default_factory=list)
@@ -38,11 +41,19 @@ class Manifest:
 
     @classmethod
     def latest(cls, root: Folder) -> Manifest:
-        """The newest manifest under `root`, or an empty one."""
-        name = root.last_match("manifests/*.json")
-        if name is None:
+        """The newest manifest under `root`, or an empty one.
+
+        Versions have no gaps, so a few probes find the last one without listing them all.
+        """
+        version, stride = 0, 1
+        while root.exists(_name_of(version + stride)):
+            version, stride = version + stride, 2 * stride
+        while stride := stride // 2:
+            if root.exists(_name_of(version + stride)):
+                version += stride
+        if not version:
             return cls()
-        content = json.loads(root.read_text(name))
+        content = json.loads(root.read_text(_name_of(version)))
         tables = {table: StoredTable(**entry) for table, entry in content.pop("tables").items()}
         return cls(tables=tables, **content)
 
@@ -50,6 +61,10 @@ class Manifest:
         """Store this state as the next version."""
         self.version += 1
         try:
-            root.publish_text(f"manifests/{self.version:012d}.json", json.dumps(asdict(self)))
+            root.publish_text(_name_of(self.version), json.dumps(asdict(self)))
         except FileExistsError as error:
             raise ConcurrentUpdateError(f"{root.location} changed during this update") from error
+
+
+def _name_of(version: int) -> str:
+    return f"manifests/{version:012d}.json"

@@ -3,12 +3,15 @@
 Spark writes every change to a new folder. A small manifest then names the folders of each table,
 together with the progress of the job that wrote them. So an unfinished write never shows, a table
 can be rebuilt from itself, and data and progress cannot disagree after a crash.
+
+Files are never changed. A change to some rows writes anew only the files that hold them.
 """
 
 from __future__ import annotations
 
 import copy
-import uuid
+import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -21,11 +24,15 @@ from pyspark.sql import functions as F
 from markbook.operators.keys import apply_changes
 from markbook.schemas import STAR, Columns, ddl
 from markbook.scratch import write_and_measure
-from markbook.sources.files import Folder, bare_path, escape_glob
+from markbook.sources.files import Folder, bare_path, escape_glob, file_sizes
 from markbook.sources.tables import empty_table
 from markbook.warehouse.catalog import Catalog
 from markbook.warehouse.manifest import Manifest, StoredTable
 
+COMPACTED_FILE_BYTES = 128 << 20
+
+Change = Callable[[DataFrame], DataFrame]
+
 
 class Snapshot:
     """The tables and marks of one state of a warehouse. Later commits do not change it."""
@@ -46,9 +53,13 @@ class Snapshot:
         """Where a table's Parquet files lie."""
         return list(self._stored(name).folders)
 
+    def files(self, name: str) -> dict[str, int]:
+        """The size of each data file that a table reads, by bare path."""
+        return file_sizes(self.spark, [escape_glob(folder) for folder in self.folders(name)])
+
     def table(self, name: str) -> DataFrame:
         """The rows of a table."""
-        return self._read(name, self.folders(name))
+        return self.read_folders(name, self.folders(name))
 
     def tables(self, *names: str) -> list[DataFrame]:
         """The rows of several tables, in the order given."""
@@ -60,9 +71,10 @@ class Snapshot:
         folders = self.folders(name)
         if folders[: len(known)] != known:
             raise ValueError(f"{name} was rewritten after version {earlier.manifest.version}")
-        return self._read(name, folders[len(known) :])
+        return self.read_folders(name, folders[len(known) :])
 
-    def _read(self, name: str, folders: list[str]) -> DataFrame:
+    def read_folders(self, name: str, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of a table's folders or files."""
         columns = self._stored(name).columns
         if not folders:
             return empty_table(self.spark, columns)
@@ -87,8 +99,10 @@ class Update(Snapshot):
         self.now = now
 
     def create(self, name: str, columns: Columns, staging: bool = False) -> None:
-        """Add an empty table, unless it exists."""
-        self.manifest.tables.setdefault(name, StoredTable(dict(columns), staging=staging))
+        """Add an empty table, unless it exists. An older log gains the columns that it lacks, null in its rows."""
+        stored = self.manifest.tables.setdefault(name, StoredTable(dict(columns), staging=staging))
+        if staging:
+            stored.columns = {**columns, **stored.columns}
 
     def append(self, name: str, rows: DataFrame) -> int:
         """Add rows to a table and return their number."""
@@ -97,7 +111,7 @@ class Update(Snapshot):
     def append_and_measure(self, name: str, rows: DataFrame, **metrics: Column) -> dict[str, Any]:
         """Add rows to a table; return `row_count` and the aggregates `metrics` of the written rows."""
         stored = self._stored(name)
-        folder = self._root.path(f"tables/{name}/{uuid.uuid4().hex}")
+        folder = self._root.path(self._root.claim(f"tables/{name}/"))
         measured = write_and_measure(rows, folder, stored.columns, row_count=F.count("*"), **metrics)
         if measured["row_count"]:
             stored.folders.append(folder)
@@ -109,26 +123,49 @@ class Update(Snapshot):
         return self.append_and_measure(name, rows, **metrics)
 
     def patch(self, name: str, changes: DataFrame, key: str) -> None:
-        """Overwrite the columns of `changes` in the rows with its keys.
+        """Overwrite the columns of `changes` in the rows with its keys. Without such rows, nothing is written."""
+        affected = self._take_out(name, self._files_holding(name, lambda rows: rows.join(changes, key, "left_semi")))
+        if affected:
+            self.append(name, apply_changes(self.read_folders(name, affected), changes, key))
 
-        Only the folders that hold such a row are written again, so a few corrections to recent
-        loads do not cost a rewrite of years of facts.
+    def upsert(self, name: str, rows: DataFrame, key: str, arrange: Change = lambda rows: rows) -> None:
+        """Store `rows`, which are read more than once, in place of any with their keys.
+
+        `arrange` partitions what is written, and so decides which rows will be rewritten together.
         """
-        affected = self._folders_holding(name, lambda rows: rows.join(changes, key, "left_semi"))
-        self._rewrite(name, affected, lambda rows: apply_changes(rows, changes, key))
+        keys = rows.select(key)
+        affected = self._take_out(name, self._files_holding(name, lambda stored: stored.join(keys, key, "left_semi")))
+        neighbours = self.read_folders(name, affected).join(keys, key, "left_anti")
+        self.append(name, arrange(neighbours.union(rows.select(*neighbours.columns))))
 
     def drop_rows(self, name: str, condition: Column) -> None:
-        """Take the rows that meet a non-null condition out of a table, again writing only the folders concerned."""
-        affected = self._folders_holding(name, lambda rows: rows.where(condition))
-        self._rewrite(name, affected, lambda rows: rows.where(~condition))
-
-    def compact(self, name: str) -> int:
-        """Rewrite a table that many small appends have fragmented, and count its rows.
-
-        The new files are sorted, so that a load can still skip the facts outside its range of ids.
+        """Take the rows that meet a non-null condition out of a table."""
+        if affected := self._take_out(name, self._files_holding(name, lambda rows: rows.where(condition))):
+            self.append(name, self.read_folders(name, affected).where(~condition))
+
+    def drop_keys(self, name: str, keys: DataFrame, key: str) -> None:
+        """Take the rows whose `key` is among those of `keys` out of a table. Null matches nothing."""
+        if affected := self._take_out(name, self._files_holding(name, lambda rows: rows.join(keys, key, "left_semi"))):
+            self.append(name, self.read_folders(name, affected).join(keys, key, "left_anti"))
+
+    def add_column(self, name: str, column: str, kind: str, value: Column) -> None:
+        """Give a table a last column, filled from the others. All rows are written again."""
+        rows = self.table(name).withColumn(column, value)
+        self._stored(name).columns[column] = kind
+        self.replace(name, rows)
+
+    def compact(self, name: str, file_bytes: int = COMPACTED_FILE_BYTES) -> int:
+        """Merge a table's files of under half of `file_bytes`, if that gives fewer, and count the rows moved.
+
+        Each new file holds a range of the first column, sorted, so that a load can skip the facts outside
+        its range of ids and a correction touches one file.
         """
-        rows = self.table(name)
-        return self.replace(name, rows.orderBy(*rows.columns))["row_count"]
+        small = {file: size for file, size in self.files(name).items() if 2 * size < file_bytes}
+        file_count = math.ceil(sum(small.values()) / file_bytes)
+        if file_count >= len(small):
+            return 0
+        rows = self.read_folders(name, self._take_out(name, set(small)))
+        return self.append(name, rows.repartitionByRange(file_count, *rows.columns).sortWithinPartitions(*rows.columns))
 
     def truncate(self, name: str) -> None:
         """Empty a table. Its surrogate keys then start from 1 again."""
@@ -146,27 +183,33 @@ class Update(Snapshot):
         if any(urlsplit(source.location)[:2] != urlsplit(self._root.location)[:2] for source in sources):
             self.replace(name, self.table(name))
 
-    def _folders_holding(self, name: str, select: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """The folders in which `select` finds rows. A table's only folder is returned without a search."""
-        folders = self.folders(name)
-        if len(folders) < 2:
-            return folders
+    def _files_holding(self, name: str, select: Change) -> set[str]:
+        """The files in which `select` finds rows: no more names than Spark lists in order to plan the scan."""
+        if not self.folders(name):
+            return set()
         found = select(self.table(name).withColumn("_file", F.col("_metadata.file_path")))
-        # These are no more names than Spark lists in order to plan the scan.
-        files = {bare_path(unquote(uri)) for (uri,) in found.select("_file").distinct().collect()}
-        # What a table has cloned may be a single file rather than a folder.
-        places = files | {file.rpartition("/")[0] for file in files}
-        return [folder for folder in folders if bare_path(folder) in places]
-
-    def _rewrite(self, name: str, folders: list[str], change: Callable[[DataFrame], DataFrame]) -> None:
-        if folders:
-            stored = self._stored(name)
-            stored.folders = [folder for folder in stored.folders if folder not in folders]
-            self.append(name, change(self._read(name, folders)))
+        return {bare_path(unquote(uri)) for (uri,) in found.select("_file").distinct().collect()}
+
+    def _take_out(self, name: str, files: set[str]) -> list[str]:
+        """Stop using some files of a table, given by bare path, and return their locations."""
+        if not files:
+            return []
+        names_in = defaultdict(list)
+        for uri in sorted(self.table(name).inputFiles()):
+            parent, _, file_name = bare_path(unquote(uri)).rpartition("/")
+            names_in[parent].append(file_name)
+        kept, taken = [], []
+        for folder in self.folders(name):
+            members = [f"{folder}/{file_name}" for file_name in names_in[bare_path(folder)]] or [folder]
+            others = [member for member in members if bare_path(member) not in files]
+            kept += [folder] if others == members else others
+            taken += [member for member in members if bare_path(member) in files]
+        self._stored(name).folders = kept
+        return taken
 
 
 class Warehouse:
-    """The warehouse at a location. The object holds no state: every call reads from storage.
+    """The warehouse at a location. Every call reads the tables' state from storage.
 
     Any number of jobs may read, but only one should write at a time.
     """
@@ -205,6 +248,27 @@ class Warehouse:
             changed = {name: table for name, table in after.tables.items() if table != before.tables.get(name)}
             Catalog(self.spark, self.root, after.namespace).point_at(changed)
 
+    def superseded_files(self, name: str = "*") -> list[str]:
+        """The data files in the warehouse's own folder of a table, or of any, that no table reads any more.
+
+        Names are relative to the warehouse. The files of an update that is still under way are listed too.
+        """
+        pattern = f"tables/{name}"
+        if not self.root.last_match(pattern):
+            return []
+        snapshot = self.snapshot()
+        stored = file_sizes(self.spark, [f"{escape_glob(self.root.location)}/{pattern}"])
+        live = (snapshot.files(table) for table in snapshot.manifest.tables if name in ("*", table))
+        return sorted(file.removeprefix(f"{bare_path(self.root.location)}/") for file in set(stored).difference(*live))
+
+    def retire(self, name: str = "*") -> list[str]:
+        """Remove, and return, the superseded files that were written through this very object.
+
+        Those of earlier runs, and cloned sources, are never removed. No update may be under way, and
+        snapshots from before the files were superseded can no longer be read.
+        """
+        return [file for file in self.superseded_files(name) if self.root.remove(file)]
+
     def attach(self, namespace: str) -> Catalog:
         """Name the tables, as they are now, `<namespace>.<table>` in SQL, without committing anything."""
         tables = Manifest.latest(self.root).tables

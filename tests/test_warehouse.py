@@ -73,6 +73,58 @@ def test_a_patch_rewrites_only_the_folder_concerned(spark, warehouse, tmp_path,
     assert Path(original).read_bytes() == content
 
 
+def test_a_patch_rewrites_one_file_of_a_folder_and_no_change_rewrites_nothing(spark, warehouse):
+    with warehouse.update() as update:
+        update.append("fact_grades", table(spark, "fact_grades", map(fact, range(40))).repartitionByRange(4, "grade_id"))
+    for changed_id, kept_files in ((99, 4), (15, 3), (35, 3)):
+        before = warehouse.snapshot().files("fact_grades")
+        with warehouse.update() as update:
+            changes = frame(spark, [(changed_id, "final")], grade_id="bigint", exam_type="string")
+            update.patch("fact_grades", changes, "grade_id")
+        assert len(before.keys() & warehouse.snapshot().files("fact_grades").keys()) == kept_files
+    assert sorted(values(warehouse.table("fact_grades").where("exam_type = 'final'"), "grade_id")) == [15, 35]
+    assert (grade_ids(warehouse), len(warehouse.superseded_files())) == (list(range(40)), 2)
+
+
+def test_compaction_happens_once_and_only_files_of_this_run_are_retired(spark, warehouse, tmp_path):
+    original = table_path(write_tables(tmp_path, fact_grades=[fact(1)]), "fact_grades")
+    with warehouse.update() as update:
+        update.clone("fact_grades", [original])
+    fill(Warehouse(spark, warehouse.root.location), fact_grades=[fact(2)])
+    fill(warehouse, fact_grades=[fact(3)])
+    for moved in (3, 0):
+        with warehouse.update() as update:
+            assert update.compact("fact_grades") == moved
+    superseded, retired = warehouse.superseded_files(), warehouse.retire()
+    assert (len(superseded), len(retired)) == (2, 1)
+    assert sorted(warehouse.superseded_files() + retired) == superseded
+    assert (grade_ids(warehouse), Path(original).exists()) == ([1, 2, 3], True)
+
+
+def test_many_small_commits_need_no_listing_and_no_long_location(spark, warehouse, tmp_path, monkeypatch):
+    warehouse.register("school")
+    for number in range(200):
+        folder = write_tables(tmp_path / f"{number:032}", fact_grades=[fact(number)])
+        with warehouse.update() as update:
+            update.manifest.namespace = "school" if number % 50 == 49 else None
+            update.manifest.tables["fact_grades"].folders.append(Folder(spark, folder).location)
+    parts = [entry.name for entry in spark.catalog.listTables("school_staging")]
+    described = [dict(values(spark.sql(f"DESCRIBE EXTENDED school_staging.{part}").drop("comment"))) for part in parts]
+    assert 0 < max(len(description["Location"]) for description in described) < 2_500
+    assert sorted(values(spark.table("school.fact_grades"), "grade_id")) == list(range(200))
+
+    with monkeypatch.context() as patched:
+        exists, probes = Folder.exists, []
+        patched.delattr(Folder, "last_match")
+        patched.setattr(Folder, "exists", lambda folder, name: probes.append(name) or exists(folder, name))
+        assert len(fact_folders(warehouse)) == 200
+    assert len(probes) <= 16
+
+    with warehouse.update() as update:
+        update.compact("fact_grades")
+    assert (spark.table("school.fact_grades").count(), spark.catalog.listTables("school_staging")) == (200, [])
+
+
 def test_dropped_rows_leave_the_other_folders_alone(warehouse):
     fill(warehouse, fact_grades=[fact(1)])
     fill(warehouse, fact_grades=[fact(2), fact(3)])
