@@ -1,21 +1,23 @@
 """Files written for other systems.
 
-An export folder holds numbered editions. A new edition replaces the one before only when it is
-complete, so readers never see half an export and a mistyped folder loses nothing.
+The subfolder `current` of an export folder holds exactly the last complete export. A new edition is
+written out of sight and then takes its place. The one before is kept in `_archive`, which readers of the
+folder skip, so a mistyped folder or a bad export loses nothing.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from markbook.schemas import Feed, ddl
 from markbook.sources.files import Folder, escape_glob
 
-_PREFIX = "edition-"
-_COMPLETE = "_COMPLETE"
+CURRENT = "current"
 
 # Spark's defaults would trim spaces and escape with backslashes.
 _CSV_DIALECT = {
@@ -32,27 +34,27 @@ _CSV_DIALECT = {
 def new_edition(spark: SparkSession, location: str) -> Iterator[str]:
     """Yield the path to write to, and make it the current edition if the block succeeds."""
     folder = Folder(spark, location)
-    last = folder.last_match(f"{_PREFIX}[0-9]*")
-    name = f"{_PREFIX}{int(last.removeprefix(_PREFIX)) + 1 if last else 1:06d}"
-    yield folder.path(name)
-    folder.publish_text(f"{name}/{_COMPLETE}", "")
+    edition = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+    yield folder.path(f"_drafts/{edition}")
+    if folder.exists(CURRENT):
+        folder.rename(CURRENT, f"_archive/before-{edition}")
+    folder.rename(f"_drafts/{edition}", CURRENT)
 
 
 def current_edition(spark: SparkSession, location: str) -> str:
-    """The path of the newest complete edition."""
+    """The fixed path of the last complete export."""
     folder = Folder(spark, location)
-    marker = folder.last_match(f"{_PREFIX}[0-9]*/{_COMPLETE}")
-    if marker is None:
+    if not folder.exists(CURRENT):
         raise FileNotFoundError(f"{location} holds no complete export")
-    return folder.path(marker.removesuffix(f"/{_COMPLETE}"))
+    return folder.path(CURRENT)
 
 
-def export_table(rows: DataFrame, location: str, partition_by: str) -> DataFrame:
+def export_table(rows: DataFrame, location: str, *partition_by: str) -> DataFrame:
     """Export Parquet with a subfolder per value of `partition_by`, and return it as written."""
     spark = rows.sparkSession
     with new_edition(spark, location) as path:
-        rows.write.partitionBy(partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(escape_glob(path)).select(*rows.columns)
+        rows.write.partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(rows.schema).parquet(escape_glob(current_edition(spark, location))).select(*rows.columns)
 
 
 def export_feed(rows: DataFrame, location: str, feed: Feed) -> None:
