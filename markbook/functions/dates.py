@@ -62,6 +62,11 @@ def term(key: Column | str) -> Column:
     return F.when(month >= FIRST_ACADEMIC_MONTH, 1).when(month <= LAST_WINTER_TERM_MONTH, 2).otherwise(3)
 
 
+def term_key(key: Column | str) -> Column:
+    """The key of a day's term: the first year of its academic year, followed by the term's digit."""
+    return start_year(key) * 10 + term(key)
+
+
 def iso_weekday(day: Column | str) -> Column:
     """1 for Monday to 7 for Sunday."""
     return F.weekday(day) + 1

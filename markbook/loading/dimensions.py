@@ -12,13 +12,13 @@ from markbook.operators.type1 import upsert
 from markbook.operators.type2 import Versioning, apply_snapshots
 from markbook.quality.rules import is_legal
 from markbook.schemas import COURSE_FEED, LOAD_ORDER, SCHOOL_FEED, STUDENT_FEED, TRACKED
-from markbook.sources.feeds import Delivery, typed
+from markbook.sources.feeds import Delivery
 
 
 def screen_schools(delivery: Delivery, now: datetime) -> Outcome:
     """The lines of the accepted school files, with `now` as their `updated_at`."""
-    lines = typed(delivery.lines, SCHOOL_FEED).withColumn("updated_at", F.lit(now))
-    return screen_files(lines, delivery, is_legal("school_type"))
+    lines, verdicts = screen_files(delivery, SCHOOL_FEED, is_legal("school_type"))
+    return Outcome(lines.withColumn("updated_at", F.lit(now)), verdicts)
 
 
 def merge_schools(stored: DataFrame, delivery: Delivery, now: datetime) -> Outcome:
@@ -29,19 +29,25 @@ def merge_schools(stored: DataFrame, delivery: Delivery, now: datetime) -> Outco
 
 def merge_courses(stored: DataFrame, delivery: Delivery, now: datetime) -> Outcome:
     """`dim_course` after the delivery, with each row's `load_action`. Touched rows are stamped `now`."""
-    lines, verdicts = screen_files(typed(delivery.lines, COURSE_FEED).withColumn("updated_at", F.lit(now)), delivery)
-    return Outcome(upsert(stored, lines, "course_code", "course_sk", LOAD_ORDER), verdicts)
+    lines, verdicts = screen_files(delivery, COURSE_FEED)
+    stamped = lines.withColumn("updated_at", F.lit(now))
+    return Outcome(upsert(stored, stamped, "course_code", "course_sk", LOAD_ORDER), verdicts)
 
 
 def merge_students(stored: DataFrame, delivery: Delivery) -> Outcome:
-    """`dim_student` after the snapshots, with the flags `was_opened` and `was_closed`.
+    """The versions that the snapshots open or close, and verdicts that also count them per file.
 
     Names, gender and birth date never open a version, but a new version takes them from its line.
     A student who is missing from a snapshot stays current.
     """
-    lines, screened = screen_files(typed(delivery.lines, STUDENT_FEED), delivery)
+    lines, screened = screen_files(delivery, STUDENT_FEED)
     snapshots = lines.select(*LOAD_ORDER, *STUDENT_FEED.fields).withColumnRenamed("snapshot_date", "valid_from")
-    versioning = Versioning("student_code", "student_sk", TRACKED, may_open=is_legal("gender"))
-    history, refused = apply_snapshots(stored, snapshots, versioning)
-    verdicts = screened.join(refused, "file_id", "left").withColumn("rejection", F.coalesce("rejection", "fault"))
-    return Outcome(history, verdicts)
+    versioning = Versioning("student_code", "student_sk", TRACKED, {"illegal_gender": ~is_legal("gender")})
+    versions, files = apply_snapshots(stored, snapshots, versioning)
+    settled = {
+        "rejection": F.coalesce("rejection", "fault"),
+        "bad_line_id": F.coalesce("bad_line_id", "fault_line_id"),
+        "versions_inserted": F.zeroifnull("versions_inserted"),
+        "versions_closed": F.zeroifnull("versions_closed"),
+    }
+    return Outcome(versions, screened.join(files, "file_id", "left").withColumns(settled))

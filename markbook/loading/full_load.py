@@ -1,34 +1,39 @@
 """The whole load in one call: calendar, schools, courses and students, then grades.
 
-The dimensions do not depend on each other, so they load side by side. Each step's rows are
-committed together with a note that it is done. Running the same load again, after a crash or a
-deliberate stop, therefore continues where it ended and repeats nothing.
+The dimensions do not depend on each other, so they load side by side. Each step's rows are committed
+together with the entries of its files in `load_log`, and with a mark that the load is under way. After
+a crash or a deliberate stop, the same call passes over the files logged since the load began and
+goes on with the rest, whether or not files were touched or added in between.
+
+The last commit removes the mark. A later call is a new load: it extends the calendar, offers the
+schools, courses and grades again, which is harmless, and reports only what it did itself. Replaying a
+snapshot is not harmless, so one that was ever logged under the same name and content is passed over.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import cache, partial
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from markbook.loading.loaders import LOADERS, StepReport, load_calendar, load_grades
+from markbook.loading.loaders import LOADERS, StepReport, load_calendar, load_grades, unlogged_files
 from markbook.operators.slices import even_cuts, in_slice
-from markbook.schemas import DIMENSION_FEEDS, GRADE_FEED, STAR, Feed
+from markbook.schemas import DIMENSION_FEEDS, GRADE_FEED, STAR, STUDENT_FEED, Feed
 from markbook.scratch import temporary_scratch
 from markbook.session import concurrently
 from markbook.sources.calendar import DEFAULT_YEARS, Years
-from markbook.sources.deliveries import find_feeds, fingerprint, read_delivery
+from markbook.sources.deliveries import find_feeds, read_delivery
 from markbook.sources.feeds import Delivery
-from markbook.warehouse.store import Update, Warehouse
+from markbook.sources.files import Folder
+from markbook.warehouse.store import Snapshot, Update, Warehouse
 
 logger = logging.getLogger(__name__)
 
-Step = Callable[[Update], StepReport]
-
 
 class LoadStopped(Exception):
     """The load was told to stop. Finished steps are stored; the step under way is not."""
@@ -42,15 +47,12 @@ class LoadOptions:
         years: The calendar to make. Grades dated outside the stored calendar are dropped.
         grade_batches: In how many commits to store the grade files; a restart loses at most one.
         multiline: Whether quoted CSV fields may hold line breaks.
-        load_id: The name under which progress is kept. By default it derives from the source's
-            files, so unchanged input loads once. A new name loads the same input again.
         should_stop: Asked before each commit, with the report of the step just written.
     """
 
     years: Years = DEFAULT_YEARS
     grade_batches: int = 1
     multiline: bool = False
-    load_id: str | None = None
     should_stop: Callable[[StepReport], bool] | None = None
 
 
@@ -63,8 +65,9 @@ def load_all(
     """Load the feeds found in the folder `source`, Parquet or CSV, into the warehouse at `location`.
 
     Returns a report per table, which covers the whole load even if it took several attempts.
+    Raises `IncompleteDeliveryError`, before anything is written, if a feed is absent or ambiguous.
     """
-    return _Attempt(Warehouse(spark, location), find_feeds(spark, source), options).run()
+    return _Attempt(Warehouse(spark, location), source, options).run()
 
 
 def bootstrap(
@@ -72,69 +75,82 @@ def bootstrap(
 ) -> list[StepReport]:
     """Like `load_all`, but from empty tables, whatever the warehouse held."""
     warehouse = Warehouse(spark, location)
-    # The feeds are found first, so that a mistyped source does not empty the warehouse.
-    attempt = _Attempt(warehouse, find_feeds(spark, source), options)
+    # The feeds are found first, so that an incomplete delivery does not empty the warehouse.
+    attempt = _Attempt(warehouse, source, options)
     warehouse.reset()
     return attempt.run()
 
 
 class _Attempt:
-    """One attempt at a load."""
+    """One attempt at a load. Its mark holds the `reports` so far, and per feed `since` when files count as done."""
 
-    def __init__(self, warehouse: Warehouse, paths: Mapping[str, str], options: LoadOptions) -> None:
+    def __init__(self, warehouse: Warehouse, source: str, options: LoadOptions) -> None:
         self._warehouse = warehouse
-        self._paths = paths
+        self._paths = find_feeds(warehouse.spark, source)
         self._options = options
-        self._mark = f"load {options.load_id or fingerprint(warehouse.spark, list(paths.values()))}"
+        self._mark = f"load from {Folder(warehouse.spark, source).location}"
 
     def run(self) -> list[StepReport]:
-        with self._warehouse.update() as update:
-            for name, columns in STAR.items():
-                update.create(name, columns)
         with temporary_scratch(self._warehouse.spark):
-            reports = self._load_dimensions()
-            if GRADE_FEED.label in self._paths:
-                reports.append(self._load_grades())
-        return reports
-
-    def _load_dimensions(self) -> list[StepReport]:
-        def load(feed: Feed, update: Update) -> StepReport:
-            return LOADERS[feed.label](update, self._delivery(feed))
-
-        steps = {feed.label: partial(load, feed) for feed in DIMENSION_FEEDS if feed.label in self._paths}
-        return self._commit_once({"calendar": partial(load_calendar, years=self._options.years), **steps})
-
-    def _load_grades(self) -> StepReport:
-        """Load the files in ranges of `file_id`. The cuts are stored, so a restart makes the same batches."""
-        delivery = cache(partial(self._delivery, GRADE_FEED))
+            self._load_dimensions()
+            self._load_grades()
         with self._warehouse.update() as update:
-            progress = update.marks[self._mark]
-            if "grade cuts" not in progress:
-                progress["grade cuts"] = even_cuts(delivery().lines, F.col("file_id"), self._options.grade_batches)
-        cuts = progress["grade cuts"]
-
-        def load(batch: int, update: Update) -> StepReport:
-            return load_grades(update, delivery().only_files(in_slice(F.col("file_id"), cuts, batch)))
-
-        reports = []
-        for batch in range(len(cuts) + 1):
-            reports += self._commit_once({f"grade batch {batch}": partial(load, batch)})
-        steps, *counts = zip(*reports, strict=True)
-        return StepReport(steps[0], *map(sum, counts))
+            return [StepReport(*report) for report in update.marks.pop(self._mark)["reports"].values()]
 
-    def _delivery(self, feed: Feed) -> Delivery:
-        return read_delivery(self._warehouse.spark, self._paths[feed.label], feed, self._options.multiline)
-
-    def _commit_once(self, steps: Mapping[str, Step]) -> list[StepReport]:
-        """Run side by side the steps that storage does not list as done, and return the reports of all."""
+    def _load_dimensions(self) -> None:
         with self._warehouse.update() as update:
-            progress = update.marks.setdefault(self._mark, {})
-            pending = [name for name in steps if name not in progress]
-            reports = concurrently(update.spark, [partial(steps[name], update) for name in pending])
-            for name, report in zip(pending, reports, strict=True):
-                if self._options.should_stop and self._options.should_stop(report):
-                    raise LoadStopped(f"Stopped before committing {name}")
-                progress[name] = report._asdict()
-        for name in steps:
-            logger.info("%s %s: %s", "Committed" if name in pending else "Skipped finished", name, progress[name])
-        return [StepReport(**progress[name]) for name in steps]
+            for name, columns in STAR.items():
+                update.create(name, columns)
+            fresh = {
+                "since": dict.fromkeys(LOADERS, update.now.isoformat()),
+                "reports": {name: list(StepReport(name)) for name in STAR},
+            }
+            progress = update.marks.setdefault(self._mark, fresh)
+            before = self._warehouse.snapshot()
+
+            def load(feed: Feed) -> StepReport | None:
+                files = self._remaining_files(before, feed, progress)
+                return files and LOADERS[feed.label](update, files)
+
+            steps = [partial(load, feed) for feed in DIMENSION_FEEDS if feed.label in self._paths]
+            reports = concurrently(update.spark, [partial(load_calendar, update, self._options.years), *steps])
+            _count_offers_anew(progress, "dim_date")
+            self._record(update, filter(None, reports))
+            if any(report and report.rows_inserted for report in reports):
+                # Grades that an earlier attempt dropped may resolve now, so all their files are offered again.
+                _count_offers_anew(progress, "fact_grades")
+                progress["since"][GRADE_FEED.label] = update.now.isoformat()
+
+    def _load_grades(self) -> None:
+        """Load the remaining files in ranges of `file_id`, with a commit for each."""
+        snapshot = self._warehouse.snapshot()
+        if files := self._remaining_files(snapshot, GRADE_FEED, snapshot.marks[self._mark]):
+            cuts = even_cuts(files.lines, F.col("file_id"), self._options.grade_batches)
+            for batch in range(len(cuts) + 1):
+                with self._warehouse.update() as update:
+                    batch_files = files.only_files(in_slice(F.col("file_id"), cuts, batch))
+                    self._record(update, [load_grades(update, batch_files)])
+
+    def _remaining_files(self, snapshot: Snapshot, feed: Feed, progress: dict) -> Delivery | None:
+        delivery = read_delivery(snapshot.spark, self._paths[feed.label], feed, self._options.multiline)
+        if "load_log" not in snapshot:
+            return delivery
+        log = snapshot.table("load_log")
+        if feed is not STUDENT_FEED:
+            log = log.where(F.col("logged_at") >= datetime.fromisoformat(progress["since"][feed.label]))
+        return unlogged_files(log, delivery, feed)
+
+    def _record(self, update: Update, reports: Iterable[StepReport]) -> None:
+        """Add reports to those of the load so far, unless the load is to stop before they are committed."""
+        totals = update.marks[self._mark]["reports"]
+        for report in reports:
+            if self._options.should_stop and self._options.should_stop(report):
+                raise LoadStopped(f"Stopped before committing {report}")
+            totals[report.step] = [report.step, *map(sum, zip(totals[report.step][1:], report[1:], strict=True))]
+            logger.info("Committing %s", report)
+
+
+def _count_offers_anew(progress: dict, table: str) -> None:
+    """Keep only the inserted rows of a table's report, because all its input is about to be offered again."""
+    inserted = StepReport(*progress["reports"][table]).rows_inserted
+    progress["reports"][table] = list(StepReport(table, rows_inserted=inserted))

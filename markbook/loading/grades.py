@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from markbook.functions.conditions import all_present
 from markbook.loading.lookups import FOREIGN_KEYS, NATURAL_KEYS, Dimensions
-from markbook.loading.verdicts import Outcome, accepted_lines, judge_files
+from markbook.loading.verdicts import Outcome, accepted_lines, judge_files, line_tallies, with_line_hash
 from markbook.operators.keys import absent_rows
+from markbook.operators.ordered import block_of
 from markbook.quality.rules import is_legal
 from markbook.schemas import FACT_GRADES, GRADE_FEED, LOAD_ORDER
 from markbook.scratch import materialize_and_measure
@@ -22,7 +23,7 @@ from markbook.sources.feeds import Delivery, typed_grades, well_formed_lines
 # The flags that tell why a well-formed line does not resolve.
 REASONS = ("unknown_student", "no_valid_version", "unknown_course", "unknown_school", "outside_calendar")
 
-# The ids of a delivery with at most this many lines are broadcast: 8 MB of values.
+# About this many of a delivery's ids, or blocks of ids, are broadcast at most: 8 MB of values.
 MAX_BROADCAST_IDS = 1_000_000
 
 
@@ -31,22 +32,23 @@ def new_facts(stored: DataFrame, dimensions: Dimensions, delivery: Delivery) ->
 
     Per grade id that is not stored, the first line that resolves wins. The delivery is read twice:
     once to judge its files, which shuffles next to nothing, and once to load the accepted ones. Of
-    the stored ids, only those within the delivery's range are read, and for a small delivery only
-    those that it repeats are shuffled.
+    the stored ids, only those within the delivery's range are read, and only those in the blocks of
+    ids that it touches are shuffled.
     """
-    lines = typed_grades(delivery.lines)
+    lines = typed_grades(with_line_hash(delivery.lines, GRADE_FEED))
+    is_accepted = F.isnull("rejection")
     verdicts, ids = materialize_and_measure(
         judge_files(_tally_files(lines, dimensions), delivery),
         "file-verdicts",
-        lowest=F.min("lowest_id"),
-        highest=F.max("highest_id"),
-        count=F.zeroifnull(F.sum("line_count")),
+        lowest=F.min(F.when(is_accepted, F.col("lowest_id"))),
+        highest=F.max(F.when(is_accepted, F.col("highest_id"))),
+        count=F.zeroifnull(F.sum(F.when(is_accepted, F.col("line_count")))),
     )
     columns = [column for column in FACT_GRADES if column != "loaded_at"]
-    resolved = dimensions.resolve(accepted_lines(lines, verdicts), "inner").select(*columns, *LOAD_ORDER)
+    accepted = accepted_lines(lines, verdicts)
+    resolved = dimensions.resolve(accepted, "inner").select(*columns, *LOAD_ORDER)
     rivals = stored.where(F.col("grade_id").between(ids["lowest"], ids["highest"]))
-    if ids["count"] <= MAX_BROADCAST_IDS:
-        rivals = rivals.join(F.broadcast(lines.select("grade_id")), "grade_id", "left_semi")
+    rivals = _in_touched_blocks(rivals, accepted, **ids)
     return Outcome(absent_rows(resolved, rivals, "grade_id", LOAD_ORDER), verdicts)
 
 
@@ -89,6 +91,18 @@ def unresolved_lines(grade_lines: DataFrame, dimensions: Dimensions) -> DataFram
     )
 
 
+def _in_touched_blocks(stored: DataFrame, lines: DataFrame, lowest: int, highest: int, count: int) -> DataFrame:
+    """The stored facts in a block of ids that one of `count` lines falls in.
+
+    Blocks are single ids if there are few lines, and else just wide enough for the range to hold few blocks.
+    """
+    bits = 0 if count <= MAX_BROADCAST_IDS else ((highest - lowest) // MAX_BROADCAST_IDS).bit_length()
+    touched = lines.select(block_of("grade_id", bits).alias("block"))
+    if count > MAX_BROADCAST_IDS:
+        touched = touched.distinct()
+    return stored.join(F.broadcast(touched), block_of("grade_id", bits) == F.col("block"), "left_semi")
+
+
 def _is_illegal() -> Column:
     """Whether a line breaks a rule of the fact table. So does a grade too large to be stored, which is null."""
     return ~F.coalesce(is_legal(*GRADE_FEED.fields), F.lit(False))
@@ -98,17 +112,15 @@ def _tally_files(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Each file's faults and range of ids. Only the few lines with illegal values are resolved for that."""
     suspect = F.when(F.col("well_formed") & _is_illegal(), F.struct(*NATURAL_KEYS))
     groups = lines.groupBy("file_id", suspect.alias("suspect")).agg(
-        F.count("*").alias("line_count"),
-        F.count_if(~F.col("well_formed")).alias("malformed_lines"),
-        F.min("grade_id").alias("lowest_id"),
-        F.max("grade_id").alias("highest_id"),
+        *line_tallies(), F.min("grade_id").alias("lowest_id"), F.max("grade_id").alias("highest_id")
     )
     return (
         dimensions.resolve(groups.select("*", "suspect.*"), "left")
         .groupBy("file_id")
         .agg(
             F.sum("line_count").alias("line_count"),
-            F.sum("malformed_lines").alias("malformed_lines"),
+            F.bit_xor("digest").alias("digest"),
+            F.min("bad_line_id").alias("bad_line_id"),
             F.sum(F.when(all_present(FOREIGN_KEYS), F.col("line_count"))).alias("illegal_lines"),
             F.min("lowest_id").alias("lowest_id"),
             F.max("highest_id").alias("highest_id"),

@@ -11,17 +11,18 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from markbook.functions.dates import term_key
 from markbook.loading.dimensions import merge_courses, merge_schools, merge_students
 from markbook.loading.grades import new_facts
 from markbook.loading.lookups import Dimensions
-from markbook.loading.verdicts import Outcome
+from markbook.loading.verdicts import Outcome, with_line_hash
 from markbook.schemas import COURSE_FEED, DIM_DATE, GRADE_FEED, SCHOOL_FEED, STUDENT_FEED, Columns, Feed
-from markbook.scratch import materialize, temporary_scratch
+from markbook.scratch import materialize, materialize_and_measure, temporary_scratch
 from markbook.session import concurrently
-from markbook.sources.calendar import DEFAULT_YEARS, Years, calendar
+from markbook.sources.calendar import DEFAULT_YEARS, Years, calendar, terms_of
 from markbook.sources.deliveries import read_delivery
 from markbook.sources.feeds import Delivery
 from markbook.warehouse.store import Snapshot, Update, Warehouse
@@ -34,6 +35,10 @@ LOAD_LOG: Columns = {
     "file_name": "string",
     "line_count": "bigint",
     "rejection": "string",
+    "bad_line_id": "bigint",
+    "versions_inserted": "bigint",
+    "versions_closed": "bigint",
+    "digest": "bigint",
     "logged_at": "timestamp",
 }
 GRADE_ORIGINS: Columns = {"grade_id": "bigint", "file_id": "bigint", "line_id": "bigint", "loaded_at": "timestamp"}
@@ -51,37 +56,50 @@ class StepReport(NamedTuple):
 
 
 def load_calendar(update: Update, years: Years = DEFAULT_YEARS) -> StepReport:
-    """Add the days of the given years that `dim_date` does not hold yet."""
+    """Add the days of the given years that `dim_date` does not hold yet, and their terms if there is a `dim_term`."""
     update.create("dim_date", DIM_DATE)
     missing = calendar(update.spark, years).join(update.table("dim_date"), "date_sk", "left_anti")
+    if "dim_term" in update:
+        update.append("dim_term", terms_of(missing).join(update.table("dim_term"), "term_sk", "left_anti"))
     return StepReport("dim_date", rows_offered=years.day_count, rows_inserted=update.append("dim_date", missing))
 
 
 def load_schools(update: Update, delivery: Delivery) -> StepReport:
     """Upsert school files into `dim_school`."""
     outcome = merge_schools(update.table("dim_school"), delivery, update.now)
-    return _store_dimension(update, "dim_school", SCHOOL_FEED, outcome, inserted=F.col("load_action") == "inserted")
+    return _store_dimension(update, "dim_school", SCHOOL_FEED, outcome)
 
 
 def load_courses(update: Update, delivery: Delivery) -> StepReport:
     """Upsert course files into `dim_course`."""
     outcome = merge_courses(update.table("dim_course"), delivery, update.now)
-    return _store_dimension(update, "dim_course", COURSE_FEED, outcome, inserted=F.col("load_action") == "inserted")
+    return _store_dimension(update, "dim_course", COURSE_FEED, outcome)
 
 
 def load_students(update: Update, delivery: Delivery) -> StepReport:
-    """Apply snapshot files to the history in `dim_student`."""
-    outcome = merge_students(update.table("dim_student"), delivery)
-    return _store_dimension(update, "dim_student", STUDENT_FEED, outcome, F.col("was_opened"), F.col("was_closed"))
+    """Apply snapshot files to the history in `dim_student`, and log the versions that each opens and closes.
+
+    Closed versions go to files of their own, which later loads never write again.
+    """
+    versions, verdicts = merge_students(update.table("dim_student"), delivery)
+    counts, _ = concurrently(
+        update.spark,
+        [
+            lambda: log_verdicts(update, STUDENT_FEED, verdicts),
+            lambda: update.upsert("dim_student", versions, "student_sk", _closed_apart),
+        ],
+    )
+    return StepReport("dim_student", **counts)
 
 
 def load_grades(update: Update, delivery: Delivery, keep_origins: bool = False) -> StepReport:
     """Append unseen grades to `fact_grades`. Stored facts never change, so a second run adds nothing.
 
-    With `keep_origins`, the table `grade_origins` records the file and line of each new fact.
+    With `keep_origins`, the table `grade_origins` records the file and line of each new fact. `term_sk`
+    is stored if a migration has given the table that column.
     """
     facts, verdicts = new_facts(update.table("fact_grades"), dimensions_of(update), delivery)
-    facts = facts.withColumn("loaded_at", F.lit(update.now))
+    facts = facts.withColumns({"loaded_at": F.lit(update.now), "term_sk": term_key("exam_date_sk")})
     if keep_origins:
         facts = materialize(facts, "new-facts")
         update.create("grade_origins", GRADE_ORIGINS, staging=True)
@@ -114,12 +132,15 @@ def dimensions_of(snapshot: Snapshot) -> Dimensions:
 
 
 def log_verdicts(update: Update, feed: Feed, verdicts: DataFrame) -> dict[str, int]:
-    """Name every file and its verdict in `load_log`, and return the file counts of a `StepReport`."""
+    """Name every file and its verdict in `load_log`, and return the counts of a `StepReport` that they give."""
     update.create("load_log", LOAD_LOG, staging=True)
     accepted = F.isnull("rejection")
+    absent = {column: F.lit(None) for column in LOAD_LOG if column not in verdicts.columns}
+    versions = {"rows_inserted": "versions_inserted", "rows_closed": "versions_closed"}
     counts = update.append_and_measure(
         "load_log",
-        verdicts.withColumns({"feed": F.lit(feed.label), "logged_at": F.lit(update.now)}),
+        verdicts.withColumns({**absent, "feed": F.lit(feed.label), "logged_at": F.lit(update.now)}),
+        **{count: F.zeroifnull(F.sum(column)) for count, column in versions.items() if column not in absent},
         files_loaded=F.count_if(accepted),
         files_rejected=F.count("rejection"),
         rows_offered=F.zeroifnull(F.sum(F.when(accepted, F.col("line_count")))),
@@ -130,6 +151,22 @@ def log_verdicts(update: Update, feed: Feed, verdicts: DataFrame) -> dict[str, i
     return counts
 
 
+def unlogged_files(log: DataFrame, delivery: Delivery, feed: Feed) -> Delivery | None:
+    """The files that no entry of a load log has by name and content, or None if it has them all.
+
+    Neither a file's time nor its place among the others counts, so touching or adding files repeats none.
+    """
+    logged = log.where(F.col("feed") == feed.label).select(F.struct("file_name", "digest").alias("logged"))
+    if logged.isEmpty():
+        return delivery
+    digests = with_line_hash(delivery.lines, feed).groupBy("file_id").agg(F.bit_xor("line_hash").alias("digest"))
+    compared = delivery.describe_files(digests).join(
+        logged.distinct(), F.struct("file_name", "digest") == F.col("logged"), "left"
+    )
+    files, counts = materialize_and_measure(compared, "logged-files", new=F.count_if(F.isnull("logged")))
+    return delivery.without_files(files.where("logged IS NOT NULL")) if counts["new"] else None
+
+
 def rejected_files(warehouse: Warehouse) -> DataFrame:
     """Every rejection that a load has logged, with the file and the reason."""
     return warehouse.table("load_log").where("rejection IS NOT NULL")
@@ -140,13 +177,16 @@ def reports_frame(spark: SparkSession, reports: Sequence[StepReport]) -> DataFra
     return spark.createDataFrame(pa.Table.from_pylist([report._asdict() for report in reports]))
 
 
-def _store_dimension(
-    update: Update, table: str, feed: Feed, outcome: Outcome, inserted: Column, closed: Column | None = None
-) -> StepReport:
-    """Replace a dimension and log the verdicts, counting the rows that are flagged `inserted` and `closed`."""
-    counts = {"inserted": F.count_if(inserted), "closed": F.count_if(F.lit(False) if closed is None else closed)}
-    rows, file_counts = concurrently(
-        update.spark,
-        [lambda: update.replace(table, outcome.rows, **counts), lambda: log_verdicts(update, feed, outcome.verdicts)],
-    )
-    return StepReport(table, rows_inserted=rows["inserted"], rows_closed=rows["closed"], **file_counts)
+def _store_dimension(update: Update, table: str, feed: Feed, outcome: Outcome) -> StepReport:
+    """Replace a Type 1 dimension and log the verdicts."""
+    inserted = F.count_if(F.col("load_action") == "inserted")
+    writes = [
+        lambda: update.replace(table, outcome.rows, inserted=inserted),
+        lambda: log_verdicts(update, feed, outcome.verdicts),
+    ]
+    rows, file_counts = concurrently(update.spark, writes)
+    return StepReport(table, rows_inserted=rows["inserted"], **file_counts)
+
+
+def _closed_apart(versions: DataFrame) -> DataFrame:
+    return versions.where("is_current").union(versions.where("NOT is_current"))

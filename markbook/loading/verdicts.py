@@ -1,4 +1,8 @@
-"""Verdicts on whole files: `file_id`, `file_name`, `line_count`, and a `rejection` that is null if accepted."""
+"""Verdicts on whole files.
+
+A verdict has `file_id`, `file_name`, a `digest` of the content, `line_count`, a `rejection` that is null
+if the file is accepted, and the `bad_line_id` of its first malformed line.
+"""
 
 from __future__ import annotations
 
@@ -8,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markbook.functions.conditions import first_true
+from markbook.schemas import Feed
 from markbook.scratch import materialize
-from markbook.sources.feeds import Delivery
+from markbook.sources.feeds import Delivery, typed
 
 
 class Outcome(NamedTuple):
@@ -19,29 +24,41 @@ class Outcome(NamedTuple):
     verdicts: DataFrame
 
 
-def screen_files(typed_lines: DataFrame, delivery: Delivery, legal: Column | None = None) -> Outcome:
-    """Reject each file with a malformed line or a line that is not `legal`, and keep the lines of the others."""
-    tallies = typed_lines.groupBy("file_id").agg(
-        F.count("*").alias("line_count"),
-        F.count_if(~F.col("well_formed")).alias("malformed_lines"),
-        F.count_if(F.lit(False) if legal is None else ~legal).alias("illegal_lines"),
+def screen_files(delivery: Delivery, feed: Feed, legal: Column | None = None) -> Outcome:
+    """Reject each file with a malformed line or a line that is not `legal`, and keep the typed lines of the others."""
+    illegal = F.lit(False) if legal is None else ~legal
+    tallies = (
+        typed(with_line_hash(delivery.lines, feed), feed)
+        .groupBy("file_id")
+        .agg(*line_tallies(), F.count_if(illegal).alias("illegal_lines"))
     )
     verdicts = materialize(judge_files(tallies, delivery), "file-verdicts")
-    return Outcome(accepted_lines(typed_lines, verdicts), verdicts)
+    return Outcome(accepted_lines(typed(delivery.lines, feed), verdicts), verdicts)
+
+
+def with_line_hash(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Add `line_hash` to lines as they were delivered. A file's `digest` is the XOR of those of its lines."""
+    return lines.withColumn("line_hash", F.xxhash64("line_id", *feed.fields))
+
+
+def line_tallies() -> list[Column]:
+    """The aggregates of typed and hashed lines that every verdict needs."""
+    return [
+        F.count("*").alias("line_count"),
+        F.bit_xor("line_hash").alias("digest"),
+        F.min(F.when(~F.col("well_formed"), F.col("line_id"))).alias("bad_line_id"),
+    ]
 
 
 def judge_files(tallies: DataFrame, delivery: Delivery) -> DataFrame:
-    """Add the verdict to each file's `line_count`, `malformed_lines` and `illegal_lines`."""
-    if delivery.files is None:
-        files = tallies.withColumns({"file_name": F.lit(None).cast("string"), "bad_header": F.lit(False)})
-    else:
-        files = delivery.files.join(tallies, "file_id", "left")
+    """Add the verdict to each file's `line_tallies` and `illegal_lines`."""
     reasons = {
         "bad_header": F.col("bad_header"),
-        "malformed_line": F.col("malformed_lines") > 0,
+        "malformed_line": F.isnotnull("bad_line_id"),
         "illegal_value": F.col("illegal_lines") > 0,
     }
-    return files.withColumns({"line_count": F.zeroifnull("line_count"), "rejection": first_true(reasons)})
+    verdict = {"line_count": F.zeroifnull("line_count"), "rejection": first_true(reasons)}
+    return delivery.describe_files(tallies).withColumns(verdict)
 
 
 def accepted_lines(lines: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,19 +16,18 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     """Number all rows from 1, as a bigint, by sort terms that leave no ties.
 
     A range sort spreads the rows evenly, and each task counts through its own range. The result is
-    stored, so it cannot change afterwards. Only one row per task is then collected and broadcast, to
-    shift each range behind the ones before it.
+    stored, so it cannot change afterwards. Only one row per task is then collected, to shift each
+    range behind the ones before it.
     """
     counters = {"_range": F.spark_partition_id(), "_counter": F.monotonically_increasing_id()}
     counted = materialize(rows.orderBy(*order).withColumns(counters), "numbered")
-    summary = counted.groupBy("_range").agg(F.max("_counter"), F.count("*")).toArrow().sort_by("_range")
-    ranges, last_counters, sizes = (column.to_numpy() for column in summary.columns)
-    shifts = pa.table({"_range": ranges, "_shift": sizes.cumsum() - last_counters})
-    return (
-        counted.join(F.broadcast(rows.sparkSession.createDataFrame(shifts)), "_range")
-        .withColumn(name, F.col("_counter") + F.col("_shift"))
-        .drop(*counters, "_shift")
-    )
+    shifts, numbered = {}, 0
+    for task, last, size in sorted(counted.groupBy("_range").agg(F.max("_counter"), F.count("*")).collect()):
+        numbered += size
+        shifts[task] = numbered - last
+    by_task = json.dumps([shifts.get(task, 0) for task in range(max(shifts, default=0) + 1)])
+    shift = F.from_json(F.lit(by_task), "array<bigint>")[F.col("_range")]
+    return counted.withColumn(name, F.col("_counter") + shift).drop(*counters)
 
 
 def number_rows_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

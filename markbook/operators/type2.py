@@ -7,7 +7,8 @@ file is refused if it would close a version before it began or open one that is
 Whether a file is refused depends on which earlier files were. Instead of a job per file, each
 pass judges all files at once against the verdicts of the pass before. A verdict is final once
 all earlier ones are, so the passes reach the one sequential answer: in one pass if all files are
-sound, and usually in two if some are not.
+sound, and usually in two if some are not. A later pass replays only the keys of the files whose
+verdict has just changed, and no pass sees a stored key that the delivery does not name.
 
 A key's lines are cut into segments, one per file and block of line ids, and only the ends of
 each segment meet the key's other segments. That keeps a dominant key out of any one task.
@@ -15,15 +16,16 @@ each segment meet the key's other segments. That keeps a dominant key out of any
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from markbook.functions.conditions import first_true
 from markbook.functions.dates import OPEN_END
-from markbook.operators.keys import apply_changes, assign_keys
+from markbook.operators.keys import assign_keys
 from markbook.operators.ordered import block_of, earlier_rows
 from markbook.schemas import LOAD_ORDER
 from markbook.scratch import materialize, materialize_and_measure
@@ -37,45 +39,60 @@ class Versioning:
         natural_key: The column that all versions of an entity share.
         surrogate_key: The column that identifies one version.
         tracked: The columns in which a change opens a new version.
-        may_open: The condition that a line must meet in order to open one.
+        faults: By name, the conditions under which a line may not open one.
     """
 
     natural_key: str
     surrogate_key: str
     tracked: Sequence[str]
-    may_open: Column
+    faults: Mapping[str, Column]
 
 
-def apply_snapshots(history: DataFrame, lines: DataFrame, versioning: Versioning) -> tuple[DataFrame, DataFrame]:
-    """Apply snapshot lines to a history.
+class Revision(NamedTuple):
+    """What snapshot files do to a history.
+
+    Attributes:
+        versions: The whole rows of the versions that are opened or closed, in the history's layout.
+        files: For each file that changes anything or is refused: `file_id`, `versions_inserted`,
+            `versions_closed`, and the `fault` and `fault_line_id` of its first offending line.
+    """
+
+    versions: DataFrame
+    files: DataFrame
+
+
+def apply_snapshots(history: DataFrame, lines: DataFrame, versioning: Versioning) -> Revision:
+    """Work out what snapshot lines change in a history.
 
     Args:
         history: The stored versions, with `valid_from`, `valid_to` and `is_current`.
         lines: `file_id`, `line_id`, the dimension's attributes, and `valid_from`, the day on which they held.
         versioning: The dimension's keys and rules.
-
-    Returns:
-        The new history, with the flags `was_opened` and `was_closed`, and the `file_id` and `fault`
-        of each refused file.
     """
     key = versioning.surrogate_key
     candidates = materialize(_candidates(history, lines, versioning), "version-candidates")
-    changes, refused = _settle(candidates, [key, *lines.columns], versioning)
-
-    ending = {
-        "valid_to": F.coalesce("_next_start", F.lit(OPEN_END)),
-        "is_current": F.isnull("_next_start"),
-        "was_closed": F.isnotnull("_next_start"),
-    }
-    changes = changes.withColumns({**ending, "was_opened": F.isnull(key)})
-    stored = history.withColumns({"was_opened": F.lit(False), "was_closed": F.lit(False)})
-    old_versions = apply_changes(stored, changes.where("NOT was_opened").select(key, *ending), key)
-    new_versions = assign_keys(changes.where("was_opened"), history, key, LOAD_ORDER)
-    return old_versions.union(new_versions.select(*stored.columns)), refused
+    changes, faults = _settle(candidates, [key, *lines.columns], versioning)
+    ending = {"valid_to": F.coalesce("_next_start", F.lit(OPEN_END)), "is_current": F.isnull("_next_start")}
+    # New versions have no stored key and so sort first, which gives them the next free keys.
+    numbered = assign_keys(changes.withColumnRenamed(key, "_stored"), history, key, ["_stored", *LOAD_ORDER])
+    versions = numbered.withColumns({key: F.coalesce("_stored", key), **ending})
+    files = (
+        numbered.where("_stored IS NULL")
+        .select("file_id", "_closes")
+        .unionByName(faults.select(*LOAD_ORDER, "fault"), allowMissingColumns=True)
+        .groupBy("file_id")
+        .agg(
+            F.count("_closes").alias("versions_inserted"),
+            F.count_if("_closes").alias("versions_closed"),
+            F.min_by("fault", "line_id").alias("fault"),
+            F.min("line_id").alias("fault_line_id"),
+        )
+    )
+    return Revision(versions.select(*history.columns), files)
 
 
 def _candidates(history: DataFrame, lines: DataFrame, versioning: Versioning) -> DataFrame:
-    """The stored current versions and the lines that may open one.
+    """The lines that may open a version, and the stored current versions of their keys.
 
     Within a segment, a line that repeats the one before never opens a version, and one that differs
     always does. So only the first two and the last of them bear on other segments. Those meet in the
@@ -89,7 +106,8 @@ def _candidates(history: DataFrame, lines: DataFrame, versioning: Versioning) ->
         "_previous_day": F.lag("valid_from").over(in_segment),
         "_next_day": F.lead("valid_from").over(in_segment),
     }
-    stored = history.where("is_current").select(key, versioning.surrogate_key, *versioning.tracked, "valid_from")
+    current = history.where("is_current").drop("valid_to", "is_current")
+    stored = current.join(lines.select(key).distinct(), key, "left_semi")
     return (
         lines.withColumn("_block", block_of("line_id"))
         .repartition(key, *segment)
@@ -103,25 +121,32 @@ def _candidates(history: DataFrame, lines: DataFrame, versioning: Versioning) ->
 
 
 def _settle(candidates: DataFrame, columns: Sequence[str], versioning: Versioning) -> tuple[DataFrame, DataFrame]:
-    """Judge all files until the faulty ones are exactly those that the pass took as refused.
+    """Judge the files until the faulty ones are exactly those that the pass took as refused.
 
-    Returns the versions that are then opened or closed, each with its `_next_start`, and the refused files.
+    Returns the versions that are then opened or closed, each with its `_next_start` and whether it
+    `_closes` one, and the offending lines. The ids of the faulty files are all that leaves the executors.
     """
-    refused, refused_count = candidates.select("file_id", F.lit("").alias("fault")).limit(0), 0
-    while True:
-        replayed = _replay(candidates, refused, versioning).select(*columns, "_next_start", "_refused", "fault")
-        changes, found = materialize_and_measure(replayed, "version-changes", faults=F.count("fault"))
-        if found["faults"] == refused_count == 0:
-            break
-        faulty = changes.where("fault IS NOT NULL").groupBy("file_id", "_refused").agg(F.min("fault").alias("fault"))
-        refused, files = materialize_and_measure(faulty, "refused", total=F.count("*"), again=F.count_if("_refused"))
-        if files["total"] == files["again"] == refused_count:
-            break
-        refused_count = files["total"]
-    return changes.where("NOT _refused"), refused.select("file_id", "fault")
-
-
-def _replay(candidates: DataFrame, refused: DataFrame, versioning: Versioning) -> DataFrame:
+    key = versioning.natural_key
+    faulty_files = F.collect_set(F.when(F.isnotnull("fault"), F.col("file_id")))
+
+    def replay(rows: DataFrame, refused: set[int]) -> DataFrame:
+        replayed = _replay(rows, refused, versioning).where("NOT _refused OR fault IS NOT NULL")
+        return replayed.select(*columns, "_next_start", "_closes", "fault")
+
+    refused: set[int] = set()
+    judged, found = materialize_and_measure(replay(candidates, refused), "version-changes", faulty=faulty_files)
+    changes = judged.where("fault IS NULL")
+    while overturned := refused.symmetric_difference(found["faulty"]):
+        refused = set(found["faulty"])
+        affected = candidates.where(F.col("file_id").isin(overturned)).select(key).distinct()
+        standing_faults = judged.where("fault IS NOT NULL").join(affected, key, "left_anti")
+        replayed = replay(candidates.join(affected, key, "left_semi"), refused).unionByName(standing_faults)
+        judged, found = materialize_and_measure(replayed, "version-changes", faulty=faulty_files)
+        changes = changes.join(affected, key, "left_anti").unionByName(judged.where("fault IS NULL"))
+    return changes.drop("fault"), judged.where("fault IS NOT NULL")
+
+
+def _replay(candidates: DataFrame, refused: set[int], versioning: Versioning) -> DataFrame:
     """The versions that each file would open or close if the files before it were judged as in `refused`."""
     scope = [versioning.natural_key, "_scope"]
     in_order = Window.partitionBy(*scope).orderBy(*LOAD_ORDER)
@@ -134,14 +159,13 @@ def _replay(candidates: DataFrame, refused: DataFrame, versioning: Versioning) -
 
     state, day, place = F.struct(*versioning.tracked), F.col("valid_from"), F.col("_place")
     current_since = F.when(place > 2, F.col("_previous_day")).otherwise(preceding(day))
-    faults = {"backdated_change": day < current_since, "illegal_value": place.isNotNull() & ~versioning.may_open}
+    fault = F.when(place.isNotNull(), first_true({"backdated_change": day < current_since, **versioning.faults}))
     next_accepted_day = F.lead(day).over(Window.partitionBy(*scope, "_refused").orderBy(*LOAD_ORDER))
     return (
-        candidates.join(refused.select("file_id", "fault"), "file_id", "left")
-        .withColumn("_refused", F.isnotnull("fault"))
+        candidates.withColumn("_refused", F.coalesce(F.col("file_id").isin(refused), F.lit(False)))
         .withColumn("_is_version", (place > 1) | ~state.eqNullSafe(preceding(state)))
         .where("_is_version")
-        .withColumn("fault", first_true(faults))
+        .withColumns({"fault": fault, "_closes": current_since.isNotNull()})
         .withColumn("_next_start", F.coalesce("_next_day", next_accepted_day))
         .where("file_id IS NOT NULL OR _next_start IS NOT NULL")
     )

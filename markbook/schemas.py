@@ -22,6 +22,13 @@ DIM_DATE: Columns = {
     "is_weekend": "boolean",
     "academic_year": "string",
 }
+DIM_TERM: Columns = {
+    "term_sk": "int",
+    "academic_year": "string",
+    "term": "int",
+    "start_date": "date",
+    "end_date": "date",
+}
 DIM_SCHOOL: Columns = {
     "school_sk": "bigint",
     "school_code": "string",

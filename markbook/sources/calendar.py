@@ -1,4 +1,4 @@
-"""The generated date dimension."""
+"""The generated dimensions of days and terms."""
 
 from __future__ import annotations
 
@@ -8,7 +8,18 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from markbook.functions.dates import academic_year, date_key, is_weekend, iso_weekday, monday_week, start_year
+from markbook.functions.dates import (
+    FIRST_ACADEMIC_MONTH,
+    LAST_WINTER_TERM_MONTH,
+    academic_year,
+    date_key,
+    is_weekend,
+    iso_weekday,
+    monday_week,
+    start_year,
+    term,
+    term_key,
+)
 from markbook.schemas import DIM_DATE
 
 # The English names. `date_format` would go through the session's time zone, in which a day may not exist.
@@ -61,5 +72,20 @@ def calendar(spark: SparkSession, years: Years = DEFAULT_YEARS) -> DataFrame:
     )
 
 
+def terms_of(days: DataFrame) -> DataFrame:
+    """One `dim_term` row for each term that holds a `date_sk`."""
+    # The months from the start of the academic year to that of each term, and to the year's end.
+    offsets = F.lit([0, 13 - FIRST_ACADEMIC_MONTH, 13 - FIRST_ACADEMIC_MONTH + LAST_WINTER_TERM_MONTH, 12])
+    year_start = F.make_date("first_year", F.lit(FIRST_ACADEMIC_MONTH), F.lit(1))
+    terms = days.select(term_key("date_sk"), start_year("date_sk"), term("date_sk")).distinct()
+    return terms.toDF("term_sk", "first_year", "term").select(
+        "term_sk",
+        academic_year(F.col("first_year")).alias("academic_year"),
+        "term",
+        F.add_months(year_start, offsets[F.col("term") - 1]).alias("start_date"),
+        F.date_sub(F.add_months(year_start, offsets[F.col("term")]), 1).alias("end_date"),
+    )
+
+
 def _nth_word(words: str, number: Column) -> Column:
     return F.element_at(F.split(F.lit(words), " "), number)

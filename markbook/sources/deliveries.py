@@ -7,25 +7,37 @@ Each feed is either a Parquet table such as `grade_feed.parquet`, or headered CS
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from markbook.schemas import FEEDS, Feed, ddl
+from markbook.schemas import FEEDS, STUDENT_FEED, Feed, ddl
 from markbook.sources.csv_files import read_csv_delivery
 from markbook.sources.feeds import Delivery
 from markbook.sources.files import Folder, escape_glob
 from markbook.sources.tables import LAYOUTS
 
 
+class IncompleteDeliveryError(LookupError):
+    """A source folder lacks the required `feed`, or holds it in two forms."""
+
+    def __init__(self, feed: Feed, problem: str) -> None:
+        super().__init__(f"{feed.table} {problem}")
+        self.feed = feed
+
+
 def find_feeds(spark: SparkSession, source: str) -> dict[str, str]:
-    """The path or glob of each feed present in the folder, by the feed's label."""
+    """The path or glob of each feed in the folder, by the feed's label. Only student snapshots may be absent."""
     folder = Folder(spark, source)
+    if not folder.exists():
+        raise FileNotFoundError(f"{source} does not exist")
     found = {}
     for feed in FEEDS:
-        patterns = (f"{feed.table}.parquet", f"{{{feed.label}*.csv,{feed.label}/*.csv}}")
-        if pattern := next(filter(folder.last_match, patterns), None):
-            found[feed.label] = f"{escape_glob(folder.location)}/{pattern}"
-    if not found:
-        raise FileNotFoundError(f"{source} holds none of the feeds {[feed.label for feed in FEEDS]}")
+        forms = (f"{feed.table}.parquet", f"{{{feed.label}*.csv,{feed.label}/*.csv}}")
+        present = list(filter(folder.last_match, forms))
+        if len(present) > 1:
+            raise IncompleteDeliveryError(feed, f"is ambiguous: {source} holds both {' and '.join(forms)}")
+        if present:
+            found[feed.label] = f"{escape_glob(folder.location)}/{present[0]}"
+        elif feed is not STUDENT_FEED:
+            raise IncompleteDeliveryError(feed, f"is absent: {source} holds neither {' nor '.join(forms)}")
     return found
 
 
@@ -34,9 +46,3 @@ def read_delivery(spark: SparkSession, path: str, feed: Feed, multiline: bool =
     if path.rstrip("/").endswith(".parquet"):
         return Delivery(spark.read.schema(ddl(LAYOUTS[feed.table])).parquet(path))
     return read_csv_delivery(spark, path, feed, multiline)
-
-
-def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A name for exactly these files, from their paths, sizes and times. No content is read."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    return listing.select(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0] or "empty"

@@ -30,6 +30,17 @@ class Delivery:
         """The files whose `file_id` meets a condition."""
         return Delivery(self.lines.where(condition), None if self.files is None else self.files.where(condition))
 
+    def without_files(self, file_ids: DataFrame) -> Delivery:
+        """The files whose `file_id` is not among the given ones."""
+        files = None if self.files is None else self.files.join(file_ids, "file_id", "left_anti")
+        return Delivery(self.lines.join(file_ids, "file_id", "left_anti"), files)
+
+    def describe_files(self, per_file: DataFrame) -> DataFrame:
+        """Add `file_name` and `bad_header` to aggregates per `file_id`, and a row for each file without lines."""
+        if self.files is None:
+            return per_file.withColumns({"file_name": F.lit(None).cast("string"), "bad_header": F.lit(False)})
+        return self.files.join(per_file, "file_id", "left")
+
 
 def typed(lines: DataFrame, feed: Feed, *only: str) -> DataFrame:
     """Convert the feed's fields, or `only` some, in place, and add `well_formed`: whether all of them are valid.

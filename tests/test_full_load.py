@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import os
 from itertools import count
+from pathlib import Path
 
 import pytest
 
 from markbook.loading.full_load import LoadOptions, LoadStopped, bootstrap, load_all
 from markbook.loading.loaders import StepReport
-from tests.support.deliveries import write_delivery
-from tests.support.rows import fact, fill, school, values
+from markbook.sources.calendar import Years
+from markbook.sources.deliveries import IncompleteDeliveryError
+from tests.support.deliveries import write_csv, write_delivery
+from tests.support.rows import fact, fill, grade_line, school, student_line, values, write_tables
 
 REPORTS = [
     StepReport("dim_date", rows_offered=1096, rows_inserted=1096),
@@ -36,16 +40,22 @@ def test_bootstrap_starts_from_nothing_and_a_repeated_load_stores_nothing(spark,
     assert stored_facts(warehouse) == FACTS
     assert sorted(values(warehouse.table("dim_school"), "school_sk")) == [1, 2]
 
-    loaded = warehouse.snapshot().manifest
-    load_all(spark, source, warehouse.root.location)
-    assert warehouse.snapshot().manifest == loaded
+    stored = {name: warehouse.snapshot().folders(name) for name in ("dim_date", "dim_student", "fact_grades")}
+    again = load_all(spark, source, warehouse.root.location)
+    assert [(report.rows_inserted, report.rows_closed) for report in again] == [(0, 0)] * 5
+    assert {name: warehouse.snapshot().folders(name) for name in stored} == stored
+    assert warehouse.snapshot().marks == {}
 
 
-def test_a_stopped_load_shows_no_unfinished_write_and_resumes(spark, warehouse, source):
+def stop_at_second_grade_batch(spark, warehouse, source):
     batch = count(1)
     options = LoadOptions(grade_batches=2, should_stop=lambda report: report.step == "fact_grades" and next(batch) == 2)
     with pytest.raises(LoadStopped):
         load_all(spark, source, warehouse.root.location, options)
+
+
+def test_a_stopped_load_shows_no_unfinished_write_and_resumes(spark, warehouse, source):
+    stop_at_second_grade_batch(spark, warehouse, source)
     assert stored_facts(warehouse) == FACTS[:3]
 
     assert load_all(spark, source, warehouse.root.location) == REPORTS
@@ -53,6 +63,41 @@ def test_a_stopped_load_shows_no_unfinished_write_and_resumes(spark, warehouse,
     assert values(warehouse.table("load_log"), "rejection") == [None] * 8
 
 
+def test_a_restart_replays_no_snapshot_after_files_were_touched_or_added(spark, warehouse, source):
+    write_csv(Path(source, "students_v3.csv"), [student_line("P2", "2025-06-01", city=city) for city in "BC"])
+    write_csv(Path(source, "grades", "week0.csv"), [grade_line(7, student_code="P3")])
+    stop_at_second_grade_batch(spark, warehouse, source)
+    for path in Path(source).rglob("*.csv"):
+        os.utime(path, (1, 1))
+    write_csv(Path(source, "students_v0.csv"), [student_line("P3")])
+
+    *_, students, facts = load_all(spark, source, warehouse.root.location)
+    assert students == StepReport("dim_student", files_loaded=4, rows_offered=7, rows_inserted=6, rows_closed=3)
+    assert facts == StepReport("fact_grades", files_loaded=5, rows_offered=9, rows_inserted=7)
+    assert [table.count() for table in warehouse.tables("dim_student", "fact_grades")] == [6, 7]
+
+
+def test_a_wider_calendar_brings_in_the_grades_that_were_dropped(spark, warehouse, source):
+    write_csv(Path(source, "grades", "week5.csv"), [grade_line(7, exam_date="2027-01-05")])
+    assert load_all(spark, source, warehouse.root.location)[-1].rows_inserted == 6
+    reports = load_all(spark, source, warehouse.root.location, LoadOptions(Years(2024, 2027)))
+    assert [report.rows_inserted for report in reports] == [365, 0, 0, 0, 1]
+    assert [table.count() for table in warehouse.tables("dim_date", "fact_grades")] == [1461, 7]
+
+
+@pytest.mark.parametrize("feed", ["school_feed", "course_feed", "grade_feed", "student_feed"])
+def test_an_absent_or_ambiguous_feed_fails_before_the_reset(spark, warehouse, source, feed):
+    misnamed = {"school_feed": "schools.csv", "course_feed": "courses.csv", "grade_feed": "grades"}
+    if feed in misnamed:
+        Path(source, misnamed[feed]).rename(Path(source, "misnamed"))
+    else:
+        write_tables(Path(source), student_feed=[])
+    before = warehouse.snapshot().manifest
+    with pytest.raises(IncompleteDeliveryError, match=feed):
+        bootstrap(spark, source, warehouse.root.location)
+    assert warehouse.snapshot().manifest == before
+
+
 def test_bootstrap_from_a_wrong_folder_keeps_the_warehouse(spark, warehouse, tmp_path):
     fill(warehouse, fact_grades=[fact(1)])
     with pytest.raises(FileNotFoundError):

@@ -76,11 +76,14 @@ def test_a_grade_load_reads_only_its_range_of_stored_ids_and_checks_formats_once
     assert "RLIKE" not in plan
 
 
-@pytest.mark.parametrize(("max_broadcast_ids", "is_broadcast"), [(1, False), (2, True)])
-def test_delivered_ids_are_broadcast_only_up_to_a_size(spark, small_dir, monkeypatch, max_broadcast_ids, is_broadcast):
+@pytest.mark.parametrize(("max_broadcast_ids", "block_bits"), [(1, "2"), (2, "0")])
+def test_delivered_ids_are_broadcast_in_blocks_beyond_a_size(
+    spark, small_dir, monkeypatch, max_broadcast_ids, block_bits
+):
     monkeypatch.setattr("markbook.loading.grades.MAX_BROADCAST_IDS", max_broadcast_ids)
     plan = plan_of_loading_ids_5_and_8(spark, small_dir)
-    assert ("BroadcastHashJoin LeftSemi" in plan) == is_broadcast
+    assert "BroadcastHashJoin LeftSemi" in plan
+    assert re.search(r"Left keys \[1\]: \[shiftright\(grade_id#\w+, (\d+)", plan)[1] == block_bits
     assert "SortMergeJoin LeftAnti" in plan
 
 

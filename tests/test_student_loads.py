@@ -10,6 +10,7 @@ import pytest
 
 from markbook.functions.dates import OPEN_END
 from markbook.loading.loaders import load_students, rejected_files
+from markbook.operators import type2
 from markbook.operators.ordered import BLOCK_BITS
 from markbook.quality.constraints import history_gaps, require_sound_history
 from markbook.sources.feeds import Delivery
@@ -69,15 +70,58 @@ def test_a_verdict_depends_on_which_earlier_files_were_accepted(warehouse):
         [student_line(day="2025-07-01", city="E", study_hours_per_week="5.0")],
     )
     load(warehouse, lines)
-    assert dict(values(rejected_files(warehouse), "file_id", "rejection")) == {
-        1: "illegal_value",
-        3: "backdated_change",
-        4: "backdated_change",
-        6: "malformed_line",
-    }
+    verdict = ("rejection", "bad_line_id", "versions_inserted", "versions_closed")
+    assert values(warehouse.table("load_log").orderBy("file_id"), *verdict) == [
+        ("illegal_gender", 1001, 0, 0),
+        (None, None, 1, 1),
+        ("backdated_change", 1003, 0, 0),
+        ("backdated_change", 1004, 0, 0),
+        (None, None, 0, 0),
+        ("malformed_line", 1006, 0, 0),
+    ]
     assert histories(warehouse, "city", "valid_from") == {"P1": [("A", TERM_START), ("C", MARCH)]}
 
 
+def test_a_file_is_judged_by_its_first_offence_and_counts_the_versions_it_closes(warehouse):
+    fill(warehouse, dim_student=[version(1)])
+    backdated, illegal = student_line(day="2024-01-01", city="B"), student_line("P2", gender="X")
+    accepted = [student_line(city="B"), student_line(city="C"), student_line("P2"), student_line("P2")]
+    load(warehouse, files([illegal, backdated], [backdated | {"gender": "X"}], [illegal, student_line(None)], accepted))
+    verdict = ("line_count", "rejection", "bad_line_id", "versions_inserted", "versions_closed")
+    assert values(warehouse.table("load_log").orderBy("file_id"), *verdict) == [
+        (2, "illegal_gender", 1000, 0, 0),
+        (1, "backdated_change", 1002, 0, 0),
+        (2, "malformed_line", 1004, 0, 0),
+        (4, None, None, 3, 2),
+    ]
+
+
+def test_closed_versions_are_written_once_and_no_change_writes_nothing(spark, warehouse):
+    def files_with(condition):
+        return set(values(warehouse.table("dim_student").where(condition), "_metadata.file_path"))
+
+    load(warehouse, files([student_line(city="A"), student_line("P2"), student_line(city="B")]))
+    closed = files_with("NOT is_current")
+    load(warehouse, files([student_line(city="C")]))
+    assert closed < files_with("NOT is_current")
+    everything = files_with("true")
+    load(warehouse, files([student_line(city="C")]))
+    assert files_with("true") == everything
+
+
+def test_passes_see_only_the_codes_that_are_delivered_or_affected(warehouse, monkeypatch):
+    replay, seen = type2._replay, []
+
+    def recording(candidates, *arguments):
+        seen.append(set(values(candidates, "student_code")))
+        return replay(candidates, *arguments)
+
+    monkeypatch.setattr(type2, "_replay", recording)
+    fill(warehouse, dim_student=map(version, range(1, 6)))
+    load(warehouse, files([student_line("P1", city="B")], [student_line("P2", "2020-01-01", city="B")]))
+    assert seen == [{"P1", "P2"}, {"P2"}]
+
+
 def random_files(seed):
     """Files in which one student has many lines, some of them dated too early."""
     random = Random(seed)
