@@ -11,30 +11,36 @@ from pyspark.sql import SparkSession
 from markbook.loading.loaders import load_calendar
 from markbook.schemas import STAR
 from markbook.scratch import new_folder
-from markbook.sources.tables import table_path
+from markbook.sources.tables import LAYOUTS, table_path
 from markbook.warehouse.catalog import Catalog
+from markbook.warehouse.manifest import StoredTable
 from markbook.warehouse.store import Warehouse
 
 # The star without its calendar, which a data folder need not hold.
 STORED_TABLES = ("dim_school", "dim_course", "dim_student", "fact_grades")
 
 
-def copy_of(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
-    """A new warehouse in the shared checkpoint folder, holding copies of the named tables."""
-    original = Warehouse(spark, data_dir).snapshot()
-    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
+def copy_of(spark: SparkSession, data_dir: str, *tables: str, location: str | None = None) -> Warehouse:
+    """A new warehouse, by default in the shared checkpoint folder, holding copies of the named tables."""
+    original = Warehouse(spark, data_dir).snapshot().manifest.tables
+    warehouse = Warehouse(spark, location or new_folder(spark, "warehouse"))
     with warehouse.update() as update:
+        if update.manifest.version:
+            raise FileExistsError(f"{location} already holds a warehouse")
         for name in tables:
-            update.create(name, STAR[name])
-            update.clone(name, original.folders(name) if name in original else [table_path(data_dir, name)])
+            source = original.get(name) or StoredTable(LAYOUTS[name], [table_path(data_dir, name)])
+            update.create(name, source.columns)
+            update.clone(name, source.folders)
     return warehouse
 
 
-def copy_of_star(spark: SparkSession, data_dir: str) -> Warehouse:
+def copy_of_star(spark: SparkSession, data_dir: str, location: str | None = None) -> Warehouse:
     """A new warehouse with copies of all five tables, or of four and the default calendar."""
-    if "dim_date" in Warehouse(spark, data_dir).snapshot():
-        return copy_of(spark, data_dir, *STAR)
-    warehouse = copy_of(spark, data_dir, *STORED_TABLES)
+    original = Warehouse(spark, data_dir).snapshot()
+    if "dim_date" in original:
+        migrated = [name for name in ("dim_term", "schema_history") if name in original]
+        return copy_of(spark, data_dir, *STAR, *migrated, location=location)
+    warehouse = copy_of(spark, data_dir, *STORED_TABLES, location=location)
     with warehouse.update() as update:
         load_calendar(update)
     return warehouse

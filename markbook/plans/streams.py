@@ -1,6 +1,7 @@
 """The streaming jobs, run over a replay of the data folder into a private warehouse.
 
-Each replay arrives in several batches, with a stop and a restart from saved progress between them.
+Each replay arrives in several batches, with a stop and a restart from saved progress between them. The
+loads take a new `location` for that warehouse, whose `load_log` then names the rejected files.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from markbook.plans.inputs import input_table
 from markbook.plans.sandbox import copy_of, copy_of_star
 from markbook.plans.shapes import fact_listing, labelled_union, version_listing
+from markbook.session import side_session
 from markbook.streaming.loads import start_grade_load, start_school_load, start_student_load
 from markbook.streaming.pending import start_pending_grades
 from markbook.streaming.replay import Backlog, replay
@@ -18,25 +20,28 @@ from markbook.streaming.resends import start_resend_watch
 from markbook.streaming.results import start_student_standing, start_subject_trend
 from markbook.streaming.windows import start_delivery_windows
 
+# The trend's state is small on any cluster, and every state store costs each batch a task and a file.
+TREND_STATE_STORES = 8
 
-def stream_load_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def stream_load_grades(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load grade files as they arrive, exactly once across restarts, and list the new facts."""
-    warehouse = copy_of_star(spark, data_dir)
+    warehouse = copy_of_star(spark, data_dir, location)
     before = warehouse.snapshot()
     replay(start_grade_load, warehouse, _backlog(spark, data_dir, "grade_feed", F.col("file_id")))
     return fact_listing(warehouse.snapshot().appended_since(before, "fact_grades"))
 
 
-def stream_student_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_student_history(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Apply snapshot files as they arrive, and list the whole history."""
-    warehouse = copy_of(spark, data_dir, "dim_student")
+    warehouse = copy_of(spark, data_dir, "dim_student", location=location)
     replay(start_student_load, warehouse, _backlog(spark, data_dir, "student_feed", F.col("file_id")))
     return version_listing(warehouse.table("dim_student"))
 
 
-def stream_school_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_school_upsert(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Upsert school files in whatever order they arrive, and list each school with the line it came from."""
-    warehouse = copy_of(spark, data_dir, "dim_school")
+    warehouse = copy_of(spark, data_dir, "dim_school", location=location)
     replay(start_school_load, warehouse, _backlog(spark, data_dir, "school_feed", F.hash("file_id")))
     schools, origins = warehouse.tables("dim_school", "school_origins")
     source_lines = origins.selectExpr("school_code", "line_id AS source_line_id")
@@ -46,7 +51,8 @@ def stream_school_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep results per subject area and month as facts arrive, and return the final table."""
     warehouse = copy_of(spark, data_dir, "dim_course")
-    replay(start_subject_trend, warehouse, _backlog(spark, data_dir, "fact_grades", F.col("grade_id")))
+    stream_session = side_session(spark, {"spark.sql.shuffle.partitions": str(TREND_STATE_STORES)})
+    replay(start_subject_trend, warehouse, _backlog(stream_session, data_dir, "fact_grades", F.col("grade_id")))
     return warehouse.table("subject_trend")
 
 

@@ -38,19 +38,28 @@ def start_pending_grades(sink: WarehouseSink, grade_lines: DataFrame, student_li
 
 
 def _hold_and_release(update: Update, batch: DataFrame) -> None:
-    """Note each unregistered student's earliest snapshot, then sort the held grades by it."""
+    """Note each unregistered student's earliest snapshot, then sort the held grades by it.
+
+    Only the files that hold an announcement which moved forward, or a released grade, are written again.
+    """
     registered = update.table("dim_student").where("is_current")
     unregistered = materialize(batch.join(registered, "student_code", "left_anti"), "unregistered")
     snapshots = well_formed_lines(unregistered.where("NOT is_grade"), STUDENT_FEED).select(*ANNOUNCED_STUDENTS)
     grades = well_formed_lines(unregistered.where("is_grade"), GRADE_FEED).select(*HELD_GRADES)
 
-    by_student = update.table("announced_students").union(snapshots).groupBy("student_code")
-    update.replace("announced_students", by_student.agg(F.min("snapshot_date").alias("snapshot_date")))
+    announced = update.table("announced_students").withColumnRenamed("snapshot_date", "announced")
+    earliest = snapshots.groupBy("student_code").agg(F.min("snapshot_date").alias("snapshot_date"))
+    earlier = earliest.join(announced, "student_code", "left").where("announced IS NULL OR snapshot_date < announced")
+    earlier = materialize(earlier.drop("announced"), "announcements")
+    update.upsert("announced_students", earlier, "student_code")
 
     waiting, announced = update.tables("waiting_grades", "announced_students")
-    held = waiting.union(grades).join(announced, "student_code", "left")
-    writes = [
-        lambda: update.append("released_grades", held.where("snapshot_date <= exam_date")),
-        lambda: update.replace("waiting_grades", held.where("snapshot_date IS NULL OR snapshot_date > exam_date")),
-    ]
-    concurrently(update.spark, writes)
+    is_due = F.coalesce(F.col("snapshot_date") <= F.col("exam_date"), F.lit(False))
+    overdue = waiting.join(earlier, "student_code").where(is_due)
+    arrived = grades.join(announced, "student_code", "left")
+
+    def hold() -> None:
+        update.drop_keys("waiting_grades", overdue, "line_id")
+        update.append("waiting_grades", arrived.where(~is_due))
+
+    concurrently(update.spark, [hold, lambda: update.append("released_grades", overdue.union(arrived.where(is_due)))])

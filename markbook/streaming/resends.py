@@ -6,6 +6,7 @@ A per-key state function would instead send every line of a dominant id through
 
 from __future__ import annotations
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,8 @@ from markbook.sources.feeds import well_formed_lines
 from markbook.streaming.sink import WarehouseSink
 from markbook.warehouse.store import Update
 
+logger = logging.getLogger(__name__)
+
 RESEND_WINDOW = timedelta(hours=720)
 
 RECENT_DELIVERIES: Columns = {
@@ -37,16 +40,22 @@ RESENT_GRADES: Columns = {
     "grade_changed": "boolean",
 }
 
+# The mark with the latest time of delivery so far, in microseconds, leaving out times that lie in the future.
+_CLOCK = "resent_grades clock"
 _WINDOW_MICROS = RESEND_WINDOW // timedelta(microseconds=1)
 
 
 def start_resend_watch(sink: WarehouseSink, grade_lines: DataFrame) -> StreamingQuery:
     """Append to `resent_grades` each line whose id was last delivered within `RESEND_WINDOW`.
 
-    Batches must come in order of `received_at`. Deliveries are forgotten once the window has passed.
+    Batches should come in order of `received_at`. A delivery is forgotten once a whole batch lies beyond
+    its window, so one stray time, or any that lies in the future, makes the watch forget nothing. A line
+    from before an earlier batch is compared with what is still remembered, and is also listed in
+    `late_deliveries`, because findings about its id may be incomplete.
     """
     with sink.warehouse.update() as update:
         update.create("recent_deliveries", RECENT_DELIVERIES, staging=True)
+        update.create("late_deliveries", RECENT_DELIVERIES, staging=True)
         update.create("resent_grades", RESENT_GRADES)
     return sink.start("resent_grades", grade_lines, _watch_batch)
 
@@ -54,11 +63,21 @@ def start_resend_watch(sink: WarehouseSink, grade_lines: DataFrame) -> Streaming
 def _watch_batch(update: Update, batch: DataFrame) -> None:
     now = F.lit(update.now)
     arrived = well_formed_lines(batch, GRADE_FEED, "grade_id", "grade_value").withColumn("noted_at", now)
-    noted = update.append_and_measure("recent_deliveries", arrived, newest=F.unix_micros(F.max("received_at")))
-    if noted["row_count"]:
-        update.append("resent_grades", _resends(update.table("recent_deliveries"), is_new=F.col("noted_at") == now))
-        horizon = F.timestamp_micros(F.lit(noted["newest"] - _WINDOW_MICROS))
-        update.drop_rows("recent_deliveries", F.col("received_at") < horizon)
+    received = F.unix_micros(F.when(F.col("received_at") <= now, F.col("received_at")))
+    noted = update.append_and_measure("recent_deliveries", arrived, oldest=F.min(received), newest=F.max(received))
+    if not noted["row_count"]:
+        return
+    recent, is_new = update.table("recent_deliveries"), F.col("noted_at") == now
+    update.append("resent_grades", _resends(recent, is_new))
+    if noted["oldest"] is None:
+        return
+    clock = update.marks.get(_CLOCK, noted["oldest"])
+    if noted["oldest"] < clock:
+        late = update.append("late_deliveries", recent.where(is_new & (received < clock)))
+        logger.warning("%d grade lines came out of order; late_deliveries lists them", late)
+    update.marks[_CLOCK] = max(clock, noted["newest"])
+    horizon = F.timestamp_micros(F.lit(noted["oldest"] - _WINDOW_MICROS))
+    update.drop_rows("recent_deliveries", F.col("received_at") < horizon)
 
 
 def _resends(deliveries: DataFrame, is_new: Column) -> DataFrame:

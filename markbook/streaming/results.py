@@ -11,13 +11,11 @@ from markbook.functions.measures import avg_grade, grade_tenths, headline_result
 from markbook.operators.ordered import top_per_key
 from markbook.operators.totals import merge_totals, totals, with_student_code
 from markbook.schemas import Columns
-from markbook.session import at_most_partitions
+from markbook.scratch import materialize
 from markbook.streaming.sink import WarehouseSink
 from markbook.warehouse.store import Update
 
 RECENT_EXAMS = 5
-# The trend's state is small on any cluster, and every state store costs each batch a task and a file.
-TREND_STATE_STORES = 8
 
 SUBJECT_TREND: Columns = {
     "subject_area": "string",
@@ -41,12 +39,15 @@ STUDENT_STANDING: Columns = {
 
 
 def start_subject_trend(sink: WarehouseSink, facts: DataFrame) -> StreamingQuery:
-    """Keep `subject_trend` current. Spark's state holds a few integers per course and month."""
+    """Keep `subject_trend` current.
+
+    Spark's state holds a few integers per course and month, in one store per shuffle partition of the
+    session of `facts`. A `side_session` with few partitions makes each batch cheaper.
+    """
     with sink.warehouse.update() as update:
         update.create("subject_trend", SUBJECT_TREND)
     year, month = key_to_year("exam_date_sk").alias("year"), key_to_month("exam_date_sk").alias("month")
-    with at_most_partitions(facts.sparkSession, TREND_STATE_STORES):
-        return sink.start("subject_trend", totals(facts, "course_sk", year, month), _store_trend, "complete")
+    return sink.start("subject_trend", totals(facts, "course_sk", year, month), _store_trend, "complete")
 
 
 def start_student_standing(sink: WarehouseSink, facts: DataFrame) -> StreamingQuery:
@@ -63,14 +64,15 @@ def _store_trend(update: Update, course_months: DataFrame) -> None:
 
 
 def _merge_standing(update: Update, facts: DataFrame) -> None:
-    """Merge a batch into the standing. At most ten exams per student meet: five stored and five new."""
+    """Merge a batch into the standing of its own students. At most ten exams of each meet: five stored, five new."""
     standing, students = update.tables("student_standing", "dim_student")
     newest_first = [F.desc("exam_date_sk"), F.desc("grade_id")]
     exam = F.struct("exam_date_sk", "grade_id", grade_tenths().alias("tenths"), "is_passing")
     new_totals = with_student_code(totals(facts, "student_sk"), students)
     new_exams = top_per_key(with_student_code(facts, students), ["student_code"], newest_first, RECENT_EXAMS, "age")
     merged = (
-        standing.unionByName(new_totals.select("student_code", "exam_count", "tenths"), allowMissingColumns=True)
+        standing.join(new_totals, "student_code", "left_semi")
+        .unionByName(new_totals.select("student_code", "exam_count", "tenths"), allowMissingColumns=True)
         .unionByName(new_exams.select("student_code", F.array(exam).alias("recent")), allowMissingColumns=True)
         .groupBy("student_code")
         .agg(
@@ -79,7 +81,8 @@ def _merge_standing(update: Update, facts: DataFrame) -> None:
             F.slice(F.sort_array(F.flatten(F.collect_list("recent")), asc=False), 1, RECENT_EXAMS).alias("recent"),
         )
     )
-    update.replace("student_standing", _with_measures(merged))
+    changed = materialize(_with_measures(merged), "standing-changes")
+    update.upsert("student_standing", changed, "student_code", lambda rows: rows.repartition("student_code"))
 
 
 def _with_measures(standing: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from markbook.plans.loads_sql import LOAD_SCHOOLS
 from markbook.plans.streams import stream_school_upsert
+from markbook.session import side_session
 from markbook.streaming.directory import STREAMS
 from markbook.streaming.replay import read_arrivals
 from markbook.streaming.resends import RESEND_WINDOW
@@ -124,6 +125,36 @@ def test_an_id_is_remembered_for_the_whole_window_and_then_forgotten(warehouse,
     assert sorted(values(warehouse.table("recent_deliveries"), "line_id")) == [1003, 2000, 2001, 3000]
 
 
+def test_a_stray_time_evicts_nothing_and_a_late_batch_is_named(warehouse, deliver):
+    batches = [
+        [grade_line(1), grade_line(2, received_at=LONG_AGO + timedelta(2))],
+        [grade_line(3, received_at=LONG_AGO.replace(year=2262))],
+        [grade_line(1, received_at=LONG_AGO + timedelta(1)), grade_line(2, received_at=LONG_AGO + timedelta(3))],
+    ]
+    for file_id, lines in enumerate(batches, 1):
+        deliver("resent_grades", grade_feed=files(lines, first_id=file_id))
+    assert sorted(values(warehouse.table("resent_grades"), "line_id", "previous_line_id")) == [(3000, 1000), (3001, 1001)]
+    assert values(warehouse.table("late_deliveries"), "line_id") == [3000]
+
+
+def test_a_batch_of_one_student_leaves_the_other_files_of_the_standing_in_place(warehouse, deliver, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    fill(warehouse, dim_student=map(version, range(40)))
+    deliver("student_standing", fact_grades=[fact(key, 10, student_sk=key) for key in range(40)])
+    before = warehouse.snapshot().files("student_standing").keys()
+    deliver("student_standing", fact_grades=[fact(99, 20, student_sk=7)])
+    assert len(before - warehouse.snapshot().files("student_standing").keys()) == 1 < len(before)
+    means = dict(values(warehouse.table("student_standing"), "student_code", "avg_grade"))
+    assert means == {f"P{key}": 15 if key == 7 else 10 for key in range(40)}
+
+
+def test_a_side_session_leaves_the_shared_one_alone(spark, configure):
+    configure({"spark.sql.session.timeZone": "Asia/Kathmandu"})
+    side = side_session(spark, {"spark.sql.shuffle.partitions": "3"})
+    assert [session.conf.get("spark.sql.shuffle.partitions") for session in (spark, side)] == ["8", "3"]
+    assert side.conf.get("spark.sql.session.timeZone") == "Asia/Kathmandu"
+
+
 def test_a_held_grade_is_released_once_whichever_side_arrives_first(warehouse, deliver):
     fill(warehouse, dim_student=[version(1)])
     grades = [grade_line(number, student_code=code) for number, code in enumerate(["P1", "later", "too late"], 1)]
