@@ -18,11 +18,11 @@ _AVG_GRADE = "(20 * sum(tenths) + sum(exams)) DIV (2 * sum(exams)) / 100 AS avg_
 _PASS_RATE = "(2000 * sum(passes) + sum(exams)) DIV (2 * sum(exams)) / 10 AS pass_rate_pct"
 
 
-def _totals_by(keys: str) -> str:
+def _totals_by(keys: str, exams: str = "{fact_grades}") -> str:
     return f"""(
     SELECT {keys}, count(*) AS exams, sum(grade) AS tenths, sum(grade * grade) AS squares,
            count_if(is_passing) AS passes
-    FROM (SELECT *, bigint(rint(double(grade_value) * 10)) AS grade FROM {{fact_grades}})
+    FROM (SELECT *, bigint(rint(double(grade_value) * 10)) AS grade FROM {exams})
     GROUP BY {keys}
 )"""
 
@@ -65,12 +65,13 @@ ORDER BY avg_grade DESC, student_code
 LIMIT {TOP_STUDENT_COUNT}
 """
 
+# A student has few exams in a course, so summing before this join would shuffle nearly all facts twice.
+_CURRENT_EXAMS = "{fact_grades} JOIN {dim_student} USING (student_sk) WHERE is_current"
+
 GENDER_GAP = f"""
 SELECT subject_area, gender, sum(exams) AS exam_count, {_AVG_GRADE}
-FROM {_totals_by("student_sk, course_sk")}
-JOIN {{dim_student}} USING (student_sk)
+FROM {_totals_by("gender, course_sk", _CURRENT_EXAMS)}
 JOIN {{dim_course}} USING (course_sk)
-WHERE is_current
 GROUP BY subject_area, gender
 ORDER BY subject_area, gender
 """

@@ -16,23 +16,29 @@ def one_edit_apart(texts: DataFrame, identifier: str, text: str, within: Sequenc
     Texts must be distinct within a group. Each is listed whole and with each one code point cut
     out. Two texts differ by a replacement if cutting the same place makes them equal, and by an
     insertion if one of them whole equals the other cut. So the join yields true pairs only, and
-    the size of a group, such as everyone with a placeholder birth date, plays no part.
+    the size of a group, such as everyone with a placeholder birth date, plays no part. All cuts
+    in a run of equal letters give the same text, which is listed once with its range of places.
     """
-    cut, rest = F.col("cut"), F.col("rest")
+    letters, rest = F.col("letters"), F.col("rest")
+    run_ends = F.transform(letters, lambda letter, at: F.when(~letter.eqNullSafe(F.get(letters, at + 1)), at + 1))
+    # The whole text counts as a run that lies at place 0.
+    ends = F.array_prepend(F.array_compact(run_ends), 0)
+    runs = F.transform("ends", lambda end, at: F.struct(F.zeroifnull(F.get("ends", at - 1) + 1), end))
     variants = (
-        texts.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(text))))
-        .withColumn("rest", F.when(cut == 0, F.col(text)).otherwise(F.overlay(text, F.lit(""), cut, 1)))
+        texts.withColumn("letters", F.regexp_extract_all(text, F.lit("(?s)."), 0))
+        .withColumn("ends", ends)
+        .select(*within, identifier, text, F.inline(runs).alias("first", "last"))
+        .withColumn("rest", F.when(F.col("last") == 0, F.col(text)).otherwise(F.overlay(text, F.lit(""), "last", 1)))
         .select(
             *within,
             F.when(F.length(rest) < _DIGEST_LENGTH, rest).otherwise(F.sha2(rest, 256)).alias("variant"),
             F.col(identifier).alias("id"),
-            cut,
-            # Cutting either letter of a doubled one gives the same text; only the first counts as an insertion.
-            ((cut == 1) | (F.substring(text, cut, 1) != F.substring(text, cut - 1, 1))).alias("first_of_kind"),
+            "first",
+            "last",
         )
     )
-    replacement = F.expr("a.cut = b.cut")
-    insertion = F.expr("(a.cut = 0 AND b.first_of_kind) OR (b.cut = 0 AND a.first_of_kind)")
+    replacement = F.expr("a.first <= b.last AND b.first <= a.last")
+    insertion = F.expr("a.last = 0 OR b.last = 0")
     # The variants far outnumber what the size of `texts` suggests, so the hint rules out a broadcast.
     # The condition is symmetric, so both sides read the same shuffle.
     return (
