@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,41 +22,49 @@ SCHOOL_SUMMARY: Columns = {
     "added_exams": "bigint",
 }
 
-# The mark that holds the first load time, in microseconds since 1970, that the summary does not cover.
-_REACH = "school_summary reaches"
+# The mark tells how far the summary reaches into the list of fact folders, which appends only lengthen.
+# It has a digest of the folders seen, and cuts them into runs: the place after a run's last folder, and
+# the load time in microseconds from which its facts are not merged yet, or null if they all are.
+_REACH = "school_summary covers"
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 def refresh_summary(update: Update, before: datetime | None = None) -> int:
-    """Merge the facts loaded since the last refresh, or only those `before` a moment, and count them.
+    """Merge the facts stored since the last refresh, or only those loaded `before` a moment, and count them.
 
-    The summary holds additive totals and is committed with the load time that it reaches, so no
-    fact counts twice. Facts that are stored later under an earlier `loaded_at`, and corrections,
-    need `rebuild_summary`.
+    The summary holds additive totals and is committed with a note of the files that it covers. So every
+    fact counts once, whatever its `loaded_at`, and files that are fully merged are not read again. If a
+    correction or a compaction has replaced some of them, the summary is made anew.
     """
     update.create("school_summary", SCHOOL_SUMMARY)
-    start = update.marks.get(_REACH)
-    end = None if before is None else (before - _EPOCH) // timedelta(microseconds=1)
-    facts = update.table("fact_grades")
-    if start is not None:
-        facts = facts.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(start)))
-    if end is not None:
-        facts = facts.where(F.col("loaded_at") < F.timestamp_micros(F.lit(end)))
-
-    measured = update.replace(
-        "school_summary",
-        _merge(update.table("school_summary"), facts),
-        added=F.zeroifnull(F.sum("added_exams")),
-        reach=F.unix_micros(F.max("newest")) + 1,
-    )
-    update.marks[_REACH] = max((mark for mark in (start, end, measured["reach"]) if mark is not None), default=None)
-    return measured["added"]
+    folders = update.folders("fact_grades")
+    runs = update.marks.get(_REACH, {}).get("runs")
+    if not runs or update.marks[_REACH]["digest"] != _digest(folders[: runs[-1][0]]):
+        update.truncate("school_summary")
+        runs = []
+    limit = None if before is None else (before - _EPOCH) // timedelta(microseconds=1)
+    loaded_at = F.col("loaded_at")
+
+    pending, start = [], 0
+    for end, reach in runs:
+        if reach is not None:
+            run = update.read_folders("fact_grades", folders[start:end])
+            pending.append(run.where(loaded_at >= F.timestamp_micros(F.lit(reach))))
+        start = end
+    facts = reduce(DataFrame.union, pending, update.read_folders("fact_grades", folders[start:]))
+    if limit is not None:
+        facts = facts.where(loaded_at < F.timestamp_micros(F.lit(limit)))
+
+    merged = _merge(update.table("school_summary"), facts)
+    added = update.replace("school_summary", merged, added=F.zeroifnull(F.sum("added_exams")))["added"]
+    # Earlier runs reach at least as far as later ones, so runs with the same reach are neighbours and fuse.
+    ends = {None if None in (reach, limit) else max(reach, limit): end for end, reach in [*runs, (len(folders), limit)]}
+    update.marks[_REACH] = {"digest": _digest(folders), "runs": [[end, reach] for reach, end in ends.items()]}
+    return added
 
 
 def rebuild_summary(update: Update) -> int:
     """Summarise all facts anew, and count them."""
-    update.create("school_summary", SCHOOL_SUMMARY)
-    update.truncate("school_summary")
     update.marks.pop(_REACH, None)
     return refresh_summary(update)
 
@@ -66,12 +77,15 @@ def summary_results(summary: DataFrame, schools: DataFrame) -> DataFrame:
 
 
 def _merge(summary: DataFrame, new_facts: DataFrame) -> DataFrame:
-    """The summary with the new facts added, and each group's `newest` load time among them."""
     added = new_facts.groupBy("school_sk", key_to_year_month("exam_date_sk").alias("exam_month")).agg(
-        *fact_totals(), F.count("*").alias("added_exams"), F.max("loaded_at").alias("newest")
+        *fact_totals(), F.count("*").alias("added_exams")
     )
     return (
-        added.unionByName(summary.withColumn("added_exams", F.lit(0)), allowMissingColumns=True)
+        added.unionByName(summary.withColumn("added_exams", F.lit(0)))
         .groupBy("school_sk", "exam_month")
-        .agg(*merged_totals(), F.sum("added_exams").alias("added_exams"), F.max("newest").alias("newest"))
+        .agg(*merged_totals(), F.sum("added_exams").alias("added_exams"))
     )
+
+
+def _digest(folders: Sequence[str]) -> str:
+    return hashlib.sha256("\n".join(folders).encode()).hexdigest()
