@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from markbook.analytics.standard_reports import VIEWS
 from markbook.loading.full_load import LoadOptions, bootstrap, load_all
 from markbook.loading.loaders import StepReport, dimensions_of, load_calendar, load_files, rejected_files
+from markbook.maintenance.migrations import migrate
 from markbook.plans.directory import JOBS
 from markbook.quality.audit import audit_star
 from markbook.schemas import FEEDS
@@ -79,7 +80,6 @@ def build_parser() -> ArgumentParser:
     ):
         full_load.add_argument("source", help="the folder with schools*.csv, courses*.csv, students*.csv, grades*.csv")
         full_load.add_argument("--grade-batches", type=int, default=1, help="in how many commits to store the grades")
-        full_load.add_argument("--load-id", help="a new name makes a finished load run again")
     for feed in FEEDS:
         one_feed = command(f"load-{feed.label}", f"load files of {feed.label}", _load_feed, stored, csv, feed=feed)
         one_feed.add_argument("path", help="a CSV file, a folder or glob of them, or a Parquet table of lines")
@@ -88,7 +88,9 @@ def build_parser() -> ArgumentParser:
     command("audit", "check every constraint of the star", _audit, stored)
     command("report", "show a standard report", _report, stored, result).add_argument("view", choices=VIEWS)
     command("sql", "query the tables and reports", _sql, stored, result).add_argument("statement")
-    command("compact", "rewrite a fragmented table", _compact, stored).add_argument("table")
+    command("compact", "merge the small files of a table", _compact, stored).add_argument("table")
+    command("superseded", "list the data files that no table reads any more", _superseded, stored)
+    command("migrate", "apply the pending schema migrations", _migrate, stored)
     publish = command("publish", "keep the tables and reports in the metastore, for dashboards", _publish, stored)
     publish.add_argument("--namespace", default=DEFAULT_NAMESPACE, help="the SQL database to hold them")
 
@@ -118,7 +120,7 @@ def _calendar(options: Namespace) -> int:
 
 def _load_all(options: Namespace) -> int:
     years = Years(options.first_year, options.last_year)
-    choices = LoadOptions(years, options.grade_batches, options.multiline, options.load_id)
+    choices = LoadOptions(years, options.grade_batches, options.multiline)
     return _print_reports(options.load(build_session(), options.source, options.warehouse, choices))
 
 
@@ -151,6 +153,17 @@ def _compact(options: Namespace) -> None:
         update.compact(options.table)
 
 
+def _superseded(options: Namespace) -> None:
+    warehouse = _warehouse(options)
+    for name in warehouse.superseded_files():
+        print(warehouse.root.path(name))
+
+
+def _migrate(options: Namespace) -> None:
+    for description in migrate(_warehouse(options)):
+        print(description)
+
+
 def _publish(options: Namespace) -> None:
     publish_views(_warehouse(options).register(options.namespace))
 

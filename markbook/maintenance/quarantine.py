@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markbook.functions.conditions import all_present, first_true
+from markbook.functions.dates import term_key
 from markbook.loading.grades import REASONS, unresolved_lines
 from markbook.loading.loaders import dimensions_of
 from markbook.loading.lookups import FOREIGN_KEYS, Dimensions
@@ -41,7 +42,7 @@ def promote_staged(update: Update, staged: DataFrame) -> DataFrame:
     """Append the valid, unseen staged facts, add the rest to `quarantined_facts`, and return all outcomes."""
     judged = materialize(staged_outcomes(staged, update.table("fact_grades"), dimensions_of(update)), "staged-outcomes")
     inserted = F.col("outcome") == "inserted"
-    update.append("fact_grades", judged.where(inserted))
+    update.append("fact_grades", judged.where(inserted).withColumn("term_sk", term_key("exam_date_sk")))
     update.create("quarantined_facts", QUARANTINED_FACTS, staging=True)
     update.append("quarantined_facts", judged.where(~inserted).withColumn("quarantined_at", F.lit(update.now)))
     return judged

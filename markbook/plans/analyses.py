@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from markbook.analytics import courses, schools, star, students, transfers
+from markbook.models.value_added import value_added
 from markbook.plans.inputs import input_table, input_tables
 from markbook.plans.shapes import as_double
 
@@ -30,6 +31,11 @@ def school_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return schools.year_over_year(*input_tables(spark, data_dir, "fact_grades", "dim_school"))
 
 
+def school_value_added(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each school's students do better or worse than their previous year predicts."""
+    return value_added(*input_tables(spark, data_dir, "fact_grades", "dim_student", "dim_school"))
+
+
 def rolling_school_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each school's mean grade and pass rate over a moving window of 30 days."""
     return schools.rolling_results(*input_tables(spark, data_dir, "fact_grades", "dim_school"))

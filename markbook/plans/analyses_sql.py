@@ -204,3 +204,21 @@ SELECT CAST(strftime(d, '%Y%m%d') AS INT) AS date_sk, d AS full_date, CAST(year(
        if(exam_count > 0, {PASS_RATE}, NULL) AS pass_rate_pct
 FROM days LEFT JOIN exams ON exam_date = d GROUP BY d
 """
+
+SCHOOL_VALUE_ADDED = f"""
+WITH {EXAMS}, {MAIN_SCHOOLS},
+marks AS (
+    SELECT student_code, first_year, CAST(sum(grade_value) * 10 AS BIGINT) / (count(*) * 10) AS mark
+    FROM exams GROUP BY ALL
+),
+gains AS (
+    SELECT m.student_code, m.first_year,
+           m.mark - if(min(p.mark) OVER year = max(p.mark) OVER year, avg(m.mark) OVER year,
+                       regr_intercept(m.mark, p.mark) OVER year + regr_slope(m.mark, p.mark) OVER year * p.mark) AS gain
+    FROM marks m JOIN marks p ON p.student_code = m.student_code AND p.first_year = m.first_year - 1
+    WINDOW year AS (PARTITION BY m.first_year)
+)
+SELECT school_code, {year_label("first_year")} AS academic_year, count(*) AS student_count, avg(gain) AS value_added,
+       stddev_samp(gain) / sqrt(count(*)) AS std_error
+FROM gains JOIN main_schools USING (student_code, first_year) GROUP BY ALL
+"""

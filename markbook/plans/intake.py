@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from markbook.loading.dimensions import merge_students
 from markbook.loading.grades import REASONS, file_report
 from markbook.loading.loaders import log_verdicts
 from markbook.loading.verdicts import screen_files
 from markbook.maintenance.quarantine import quarantine_unresolved
-from markbook.plans.inputs import csv_delivery, input_dimensions, input_table
-from markbook.plans.sandbox import copy_of, copy_of_star
+from markbook.plans.inputs import csv_delivery, feed_delivery, input_dimensions, input_table
+from markbook.plans.sandbox import copy_of_star
 from markbook.plans.shapes import as_double, labelled_union
 from markbook.quality.feeds import banded_grades, field_errors, profile, readability
 from markbook.schemas import FEEDS, GRADE_FEED, STUDENT_FEED
 from markbook.sources.feeds import typed
+from markbook.warehouse.store import Warehouse
+
+logger = logging.getLogger(__name__)
 
 
 def read_grade_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,12 +28,19 @@ def read_grade_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("line_id", "file_id", "row_no", "is_broken", *GRADE_FEED.fields)
 
 
-def read_student_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed records from the student CSV files that have no bad line. A `load_log` names the others."""
-    delivery = csv_delivery(spark, data_dir, STUDENT_FEED)
-    records, verdicts = screen_files(typed(delivery.lines, STUDENT_FEED), delivery)
-    with copy_of(spark, data_dir).update() as update:
-        log_verdicts(update, STUDENT_FEED, verdicts)
+def read_student_csv(spark: SparkSession, data_dir: str, log_location: str | None = None) -> DataFrame:
+    """Typed records from the student CSV files that have no bad line.
+
+    The `load_log` of the warehouse at `log_location` names the others; `loaders.rejected_files` lists them.
+    Without a location, each is named in a warning instead.
+    """
+    records, verdicts = screen_files(csv_delivery(spark, data_dir, STUDENT_FEED), STUDENT_FEED)
+    if log_location:
+        with Warehouse(spark, log_location).update() as update:
+            log_verdicts(update, STUDENT_FEED, verdicts)
+    else:
+        for failed in verdicts.where("rejection IS NOT NULL").select("file_id", "rejection").toLocalIterator():
+            logger.warning("Student file %d failed: %s", *failed)
     return records.select("line_id", "file_id", *STUDENT_FEED.fields)
 
 
@@ -60,6 +73,19 @@ def grade_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_report(input_table(spark, data_dir, "grade_feed"), input_dimensions(spark, data_dir))
 
 
+def student_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every snapshot file, the versions that a load would open and close, or the line that rejects it."""
+    outcome = merge_students(input_table(spark, data_dir, "dim_student"), feed_delivery(spark, data_dir, STUDENT_FEED))
+    return outcome.verdicts.selectExpr(
+        "file_id",
+        "line_count",
+        "coalesce(rejection, 'accepted') AS verdict",
+        "bad_line_id",
+        "versions_inserted",
+        "versions_closed",
+    )
+
+
 def unresolved_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the grades that a load would drop silently, and list them with every reason."""
     warehouse = copy_of_star(spark, data_dir)

@@ -13,6 +13,7 @@ from markbook.plans.common_sql import (
     number,
     resolved_lines,
 )
+from markbook.plans.loads_sql import loaded_students
 
 _FIELDS = [
     (feed, field)
@@ -102,3 +103,23 @@ SELECT line_id, file_id, grade_id, student_code NOT IN (SELECT student_code FROM
        course_sk IS NULL AS unknown_course, school_sk IS NULL AS unknown_school, NOT in_calendar AS outside_calendar
 FROM resolved_lines WHERE well_formed AND NOT resolves
 """
+
+STUDENT_FILE_VERDICTS = f"""
+WITH RECURSIVE {loaded_students()},
+tried AS (
+    SELECT t.file_id AS trial, o.* FROM formed_files t, observations o LEFT JOIN student_files f USING (file_id)
+    WHERE o.file_id IS NULL OR o.file_id = t.file_id OR o.file_id < t.file_id AND f.ok
+    QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY t.file_id, student_code ORDER BY position)
+),
+opened AS (
+    SELECT file_id, line_id, lag(valid_from) OVER (PARTITION BY trial, student_code ORDER BY position) AS closes,
+           CASE WHEN valid_from < closes THEN 'backdated_change'
+                WHEN gender NOT IN ('F', 'M') THEN 'illegal_gender' END AS offence
+    FROM tried QUALIFY file_id = trial
+    UNION ALL SELECT file_id, line_id, NULL, 'malformed_line' FROM student_lines WHERE NOT well_formed
+)
+SELECT file_id, lines AS line_count, coalesce(arg_min(offence, line_id), 'accepted') AS verdict,
+       min(line_id) FILTER (offence IS NOT NULL) AS bad_line_id,
+       count(line_id) FILTER (ok) AS versions_inserted, count(closes) FILTER (ok) AS versions_closed
+FROM student_files LEFT JOIN opened USING (file_id) GROUP BY file_id, lines
+"""

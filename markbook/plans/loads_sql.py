@@ -40,18 +40,18 @@ def _upserted(entity: str, stored: str, lines: str, valid: str, attributes: str)
 )"""
 
 
-def _schools(stored: str = "dim_school") -> str:
+def loaded_schools(stored: str = "dim_school") -> str:
     valid = "(school_code || school_name || city || region) IS NOT NULL AND school_type IN ('public', 'private')"
     return _upserted("school", stored, "school_feed", valid, "school_name, school_type, city, region")
 
 
-def _courses(stored: str = "dim_course") -> str:
+def loaded_courses(stored: str = "dim_course") -> str:
     lines = f"(SELECT * REPLACE ({integer('credit_hours')} AS credit_hours) FROM course_feed)"
     valid = "(course_code || course_name || subject_area || credit_hours) IS NOT NULL"
     return _upserted("course", stored, lines, valid, "course_name, subject_area, credit_hours")
 
 
-def _students(stored: str = "dim_student") -> str:
+def loaded_students(stored: str = "dim_student") -> str:
     """Files are tried one after the other; each trial replays the files accepted so far."""
     return f"""{STUDENT_LINES},
 formed_files AS (
@@ -112,11 +112,12 @@ FROM {files}"""
 
 _RESOLVED_AFTER_DIMENSIONS = resolved_lines("schools", "courses", "students")
 
-_FULL_LOAD = f"""RECURSIVE {_schools()}, {_courses()}, {_students()}, {_RESOLVED_AFTER_DIMENSIONS}, {new_facts()},
+_FULL_LOAD = f"""RECURSIVE {loaded_schools()}, {loaded_courses()}, {loaded_students()},
+{_RESOLVED_AFTER_DIMENSIONS}, {new_facts()},
 facts AS (SELECT * FROM fact_grades UNION ALL BY NAME SELECT * FROM new_facts)"""
 
-_FROM_NOTHING = f"""RECURSIVE {_schools(_empty("dim_school"))}, {_courses(_empty("dim_course"))},
-{_students(_empty("dim_student"))}, {_RESOLVED_AFTER_DIMENSIONS}, {new_facts(_empty("fact_grades"))}"""
+_FROM_NOTHING = f"""RECURSIVE {loaded_schools(_empty("dim_school"))}, {loaded_courses(_empty("dim_course"))},
+{loaded_students(_empty("dim_student"))}, {_RESOLVED_AFTER_DIMENSIONS}, {new_facts(_empty("fact_grades"))}"""
 
 _NEWLY_CLOSED = """
 (SELECT count(*) FROM students WHERE NOT is_current) - (SELECT count(*) FROM dim_student WHERE NOT is_current)"""
@@ -144,12 +145,12 @@ UNION ALL {_step("dim_student", "student_files", "students", _NEWLY_CLOSED)}
 UNION ALL {_step("fact_grades", "grade_files", "facts")}
 """
 
-LOAD_SCHOOLS = f"WITH {_schools()} SELECT * FROM schools"
+LOAD_SCHOOLS = f"WITH {loaded_schools()} SELECT * FROM schools"
 
-LOAD_COURSES = f"WITH {_courses()} SELECT * FROM courses"
+LOAD_COURSES = f"WITH {loaded_courses()} SELECT * FROM courses"
 
 LOAD_STUDENTS = f"""
-WITH RECURSIVE {_students()}
+WITH RECURSIVE {loaded_students()}
 SELECT student_code, CAST(row_number() OVER (PARTITION BY student_code ORDER BY student_sk) AS INT) AS version_no,
        student_sk, {_PROFILE}, valid_from, CAST(valid_to AS VARCHAR) AS valid_to, is_current
 FROM students

@@ -2,23 +2,34 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from markbook.analytics.register import register_on
+from markbook.analytics.research import anonymous_records
 from markbook.analytics.star import wide_facts
+from markbook.loading.loaders import load_files
 from markbook.maintenance.backfill import backfill_history
+from markbook.maintenance.merging import merge_duplicates
+from markbook.maintenance.migrations import migrate
 from markbook.maintenance.quarantine import promote_staged
 from markbook.maintenance.repairs import merge_corrections, repoint_facts
+from markbook.maintenance.retention import PURGED_TABLES, purge_expired
 from markbook.maintenance.summary import refresh_summary, summary_results
 from markbook.plans.inputs import input_table, input_tables
 from markbook.plans.sandbox import copy_of, copy_of_star
 from markbook.plans.shapes import as_double, as_text
-from markbook.schemas import STUDENT_FEED
-from markbook.scratch import new_folder
+from markbook.schemas import GRADE_FEED, STUDENT_FEED
+from markbook.scratch import materialize_and_measure, new_folder
 from markbook.sources.exports import export_feed, export_table, read_exported_feed
+from markbook.sources.tables import table_path
 
+logger = logging.getLogger(__name__)
+
+RETENTION_DATE = date(2024, 9, 1)
 EXPORT_DAY = date(2025, 9, 1)
 FIRST_REFRESH = datetime(2025, 7, 1, tzinfo=UTC)
 
@@ -53,6 +64,38 @@ def merge_grade_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_double(corrections, "old_grade", "new_grade")
 
 
+def merge_duplicate_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge duplicate registrations into their master records, and list each fact that moved."""
+    warehouse = copy_of(spark, data_dir, "fact_grades", "dim_student")
+    with warehouse.update() as update:
+        moves = merge_duplicates(update)
+    stored = warehouse.table("fact_grades").selectExpr("grade_id", "student_sk AS new_student_sk")
+    return moves.drop("new_student_sk").join(stored, "grade_id").select(*moves.columns)
+
+
+def purge_expired_students(spark: SparkSession, data_dir: str, keep_from: date = RETENTION_DATE) -> DataFrame:
+    """Erase students who were last active before a retention date, and account for the rows that went."""
+    with copy_of(spark, data_dir, *PURGED_TABLES).update() as update:
+        return purge_expired(update, input_table(spark, data_dir, "student_feed"), keep_from)
+
+
+def migrate_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the pending schema migrations, load the grade feed, and count old and new facts per term."""
+    warehouse = copy_of_star(spark, data_dir)
+    migrate(warehouse)
+    migrated = warehouse.snapshot()
+    load_files(warehouse, GRADE_FEED, table_path(data_dir, GRADE_FEED.table))
+    loaded = warehouse.snapshot()
+    counts = {
+        "migrated_facts": migrated.table("fact_grades"),
+        "loaded_facts": loaded.appended_since(migrated, "fact_grades"),
+    }
+    terms = loaded.table("dim_term")
+    for name, facts in counts.items():
+        terms = terms.join(facts.groupBy("term_sk").agg(F.count("*").alias(name)), "term_sk", "left")
+    return terms.fillna(0, list(counts))
+
+
 def refresh_school_summary(spark: SparkSession, data_dir: str, first_refresh: datetime = FIRST_REFRESH) -> DataFrame:
     """Summarise the facts loaded before a moment, merge in the later ones, and list the summary."""
     warehouse = copy_of(spark, data_dir, "fact_grades", "dim_school")
@@ -75,3 +118,17 @@ def export_star_join(spark: SparkSession, data_dir: str, target: str | None = No
     """Export one wide table for dashboards, a folder per academic year, replacing an earlier export."""
     wide = wide_facts(*input_tables(spark, data_dir, "fact_grades", "dim_student", "dim_course", "dim_school"))
     return as_double(export_table(wide, target or new_folder(spark, "wide-facts"), "academic_year"), "grade_value")
+
+
+def export_research_extract(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Export students' results for researchers, hiding traits until five records share them.
+
+    The extract replaces an earlier one. The numbers of released and withheld students are logged.
+    """
+    records = anonymous_records(*input_tables(spark, data_dir, "fact_grades", "dim_student"))
+    records, counts = materialize_and_measure(
+        records, "judged-records", released=F.count("hidden_traits"), withheld=F.count_if(F.isnull("hidden_traits"))
+    )
+    extract = export_table(records.where("hidden_traits IS NOT NULL"), target or new_folder(spark, "research-extract"))
+    logger.info("Released %(released)d students and withheld %(withheld)d", counts)
+    return extract

@@ -2,7 +2,17 @@
 
 from __future__ import annotations
 
-from markbook.plans.common_sql import EXAMS, GRADE_LINES, PASS_RATE, STUDENT_LINES, mean
+from markbook.plans.common_sql import (
+    EXAMS,
+    GRADE_LINES,
+    PASS_RATE,
+    STUDENT_LINES,
+    mean,
+    new_facts,
+    resolved_lines,
+    year_label,
+)
+from markbook.plans.history_sql import DUPLICATE_STUDENT_GROUPS
 
 _PROFILE = "first_name, last_name, gender, birth_date, city, study_hours_per_week, parent_education"
 _TIE_BREAKERS = (
@@ -90,3 +100,62 @@ SELECT grade_id, exam_date, academic_year, isodow(exam_date) > 5 AS is_weekend,
        grade AS grade_value, grade_letter, is_passing, attempt_number
 FROM exams
 """
+
+MERGE_DUPLICATE_STUDENTS = f"""
+WITH {EXAMS}
+SELECT grade_id, e.student_code AS old_code, e.student_sk AS old_student_sk, master_code,
+       coalesce(m.student_sk, (SELECT min(student_sk) FROM dim_student WHERE student_code = master_code))
+           AS new_student_sk,
+       m.student_sk IS NOT NULL AS covers_exam
+FROM exams e JOIN ({DUPLICATE_STUDENT_GROUPS}) g ON g.student_code = e.student_code AND master_code <> e.student_code
+LEFT JOIN dim_student m ON m.student_code = master_code AND m.valid_from <= exam_date AND exam_date < m.valid_to
+"""
+
+PURGE_EXPIRED_STUDENTS = f"""
+WITH {EXAMS},
+activity AS (
+    SELECT student_code AS code, max(valid_from) AS last_activity
+    FROM (SELECT student_code, valid_from FROM dim_student UNION ALL SELECT student_code, exam_date FROM exams)
+    GROUP BY ALL
+)
+SELECT code AS student_code, last_activity,
+       (SELECT count(*) FROM dim_student WHERE student_code = code) AS versions_deleted,
+       (SELECT count(*) FROM exams WHERE student_code = code) AS facts_deleted,
+       (SELECT count(*) FROM staged_grades JOIN dim_student USING (student_sk) WHERE student_code = code)
+           AS staged_deleted,
+       (SELECT count(*) FROM grade_feed WHERE student_code = code) AS lines_deleted
+FROM activity
+WHERE last_activity < DATE '2024-09-01' AND NOT EXISTS (FROM student_feed WHERE student_code = code)
+"""
+
+MIGRATE_WAREHOUSE = f"""
+WITH {resolved_lines()}, {new_facts()},
+terms AS (
+    SELECT CAST(y * 10 + term AS INT) AS term_sk, {year_label("y")} AS academic_year, term,
+           make_date(y + later, first_month, 1) AS start_date, make_date(y + later, last_month, 31) AS end_date,
+           CAST(strftime(start_date, '%Y%m%d') AS INT) AS low, CAST(strftime(end_date, '%Y%m%d') AS INT) AS high
+    FROM range(1900, 2100) years(y), (VALUES (1, 0, 9, 12), (2, 1, 1, 3), (3, 1, 4, 8))
+         months(term, later, first_month, last_month)
+)
+SELECT * FROM (
+    SELECT * EXCLUDE (low, high),
+           (SELECT count(*) FROM fact_grades WHERE exam_date_sk BETWEEN low AND high) AS migrated_facts,
+           (SELECT count(*) FROM new_facts WHERE exam_date_sk BETWEEN low AND high) AS loaded_facts
+    FROM terms
+) WHERE year(start_date) BETWEEN 2024 AND 2026 OR migrated_facts > 0
+"""
+
+EXPORT_RESEARCH_EXTRACT = f"""
+WITH {EXAMS},
+records AS (
+    SELECT gender, CAST(year(birth_date) AS INT) AS birth_year, parent_education, city, exam_count, avg_grade
+    FROM (SELECT student_code, count(*) AS exam_count, {mean()} AS avg_grade FROM exams GROUP BY ALL)
+    JOIN dim_student USING (student_code) WHERE is_current
+),
+round0 AS (SELECT *, count(*) OVER (PARTITION BY gender, birth_year, parent_education, city) AS n0 FROM records),
+round1 AS (SELECT *, count(*) OVER (PARTITION BY gender, birth_year, parent_education) AS n1 FROM round0 WHERE n0 < 5),
+round2 AS (SELECT *, count(*) OVER (PARTITION BY gender, birth_year) AS n2 FROM round1 WHERE n1 < 5)
+SELECT gender, birth_year, parent_education, city, 0 AS hidden_traits, exam_count, avg_grade FROM round0 WHERE n0 >= 5
+UNION ALL SELECT gender, birth_year, parent_education, NULL, 1, exam_count, avg_grade FROM round1 WHERE n1 >= 5
+UNION ALL SELECT gender, birth_year, NULL, NULL, 2, exam_count, avg_grade FROM round2 WHERE n2 >= 5
+"""

@@ -50,7 +50,7 @@ def odd_tables(seed: int) -> dict[str, list[Row]]:
     course_files = [[_course_line(random) for _ in range(4)] for _ in range(5)]
     csv_files = [_csv_file(random, GRADE_FEED, lines) for lines in grade_files[:30]]
     csv_files += [_csv_file(random, STUDENT_FEED, lines) for lines in student_files]
-    return {
+    tables = {
         "dim_school": _schools(random),
         "dim_course": _courses(random),
         "dim_student": students,
@@ -63,6 +63,11 @@ def odd_tables(seed: int) -> dict[str, list[Row]]:
         "staged_students": _staged(random, [_staged_version(random) for _ in range(150)]),
         "staged_grades": _staged(random, [_staged_fact(random, row) for row in facts[:150]]),
     }
+    # One student left long ago and is in no snapshot.
+    tables["dim_student"].append(version(1, DAYS[0], student_code="gone", first_name="Long", last_name="Gone"))
+    tables["fact_grades"].append(fact(2_000_001, exam_date_sk=20240831, course_sk=0, school_sk=0))
+    tables["staged_grades"] += [fact(None), fact(None)]
+    return tables
 
 
 def _skewed(random: Random, choices: Sequence) -> object:

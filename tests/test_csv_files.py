@@ -5,10 +5,12 @@ from __future__ import annotations
 import gzip
 from datetime import date
 from pathlib import Path
-from urllib.parse import urlsplit
 
 import pytest
 
+from markbook.loading.loaders import rejected_files
+from markbook.plans.intake import read_student_csv
+from markbook.plans.intake_sql import READ_STUDENT_CSV
 from markbook.plans.upkeep import export_star_join, export_student_snapshot
 from markbook.schemas import COURSE_FEED, STUDENT_FEED
 from markbook.sources.csv_files import read_csv_delivery, read_lines
@@ -66,18 +68,26 @@ def test_a_new_snapshot_export_replaces_the_one_before(spark, odd_dir, tmp_path)
 
 
 def test_wide_export_is_not_doubled_and_has_a_folder_per_year(spark, odd_dir, tmp_path):
-    counts = [(export_star_join(spark, odd_dir, str(tmp_path)).count(),) for _ in range(2)]
-    assert counts == 2 * duck(odd_dir, "SELECT count(*) FROM fact_grades")
-    edition = Path(urlsplit(current_edition(spark, str(tmp_path))).path)
-    assert sorted(folder.name for folder in edition.glob("academic_year=*")) == [
-        f"academic_year={year}-{year + 1}" for year in (2023, 2024, 2025)
-    ]
+    counts = [export_star_join(spark, odd_dir, str(tmp_path)).count() for _ in range(2)]
+    counts += [spark.read.parquet(str(path)).count() for path in (tmp_path, tmp_path / "current")]
+    counts += [spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path)).count()]
+    assert [(count,) for count in counts] == 5 * duck(odd_dir, "SELECT count(*) FROM fact_grades")
+    years = sorted(tmp_path.glob("current/academic_year=*"))
+    assert [folder.name for folder in years] == [f"academic_year={year}-{year + 1}" for year in (2023, 2024, 2025)]
+    assert sum(spark.read.parquet(str(folder)).count() for folder in years) == counts[0]
+
+
+def test_the_caller_can_list_the_student_files_that_failed(spark, odd_dir, warehouse):
+    read_student_csv(spark, odd_dir, warehouse.root.location)
+    statement = f"SELECT DISTINCT file_id FROM csv_lines ANTI JOIN ({READ_STUDENT_CSV}) USING (file_id)"
+    without_records = {file_id for (file_id,) in duck(odd_dir, f"{statement} WHERE feed = 'students'")}
+    assert set() < set(values(rejected_files(warehouse), "file_id")) <= without_records
 
 
 def test_a_failed_export_leaves_the_earlier_one_current(spark, tmp_path):
     with new_edition(spark, str(tmp_path)) as first:
         spark.range(1).write.parquet(first)
     with pytest.raises(OSError, match="disk full"), new_edition(spark, str(tmp_path)) as second:
-        spark.range(1).write.parquet(second)
+        spark.range(2).write.parquet(second)
         raise OSError("disk full")
-    assert current_edition(spark, str(tmp_path)) == first
+    assert values(spark.read.parquet(current_edition(spark, str(tmp_path)))) == [0]

@@ -3,12 +3,21 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from pathlib import Path
 
-from markbook.loading.loaders import load_calendar
+import pytest
+
+from markbook.loading.loaders import load_calendar, load_grades
 from markbook.maintenance.backfill import backfill_history
+from markbook.maintenance.merging import merge_duplicates
+from markbook.maintenance.migrations import MIGRATIONS, Migration, migrate
 from markbook.maintenance.quarantine import promote_staged, quarantine_unresolved
 from markbook.maintenance.repairs import merge_corrections, repoint_facts
+from markbook.maintenance.retention import purge_expired
 from markbook.maintenance.summary import rebuild_summary, refresh_summary
+from markbook.sources.calendar import Years
+from markbook.sources.feeds import Delivery
+from markbook.sources.tables import LAYOUTS
 from tests.support.compare import assert_same_rows
 from tests.support.rows import (
     LONG_AGO,
@@ -102,3 +111,74 @@ def test_summary_counts_each_fact_once_however_often_it_is_refreshed(warehouse):
     with warehouse.update() as update:
         assert rebuild_summary(update) == 3
     assert values(warehouse.table("school_summary"), "exam_count", "tenths") == [(3, 330)]
+
+
+def test_the_summary_follows_backdated_appends_and_corrections(spark, warehouse):
+    def refreshed():
+        with warehouse.update() as update:
+            return refresh_summary(update), *values(update.table("school_summary"), "exam_count", "tenths")
+
+    fill(warehouse, fact_grades=[fact(1, 10, loaded_at=LONG_AGO + timedelta(9))])
+    assert refreshed() == (1, (1, 100))
+    fill(warehouse, fact_grades=[fact(2, 11)])
+    assert refreshed() == (1, (2, 210))
+    with warehouse.update() as update:
+        merge_corrections(update, table(spark, "grade_feed", files([grade_line(1, "18")])))
+    assert refreshed() == (2, (2, 290))
+
+
+def test_a_refresh_after_an_append_reads_no_old_fact(warehouse):
+    fill(warehouse, fact_grades=[fact(1)])
+    with warehouse.update() as update:
+        refresh_summary(update)
+    (old_file,) = warehouse.snapshot().files("fact_grades")
+    # Deliberately corrupted for the test: reading this file would now fail.
+    Path(old_file).write_text("unreadable")
+    fill(warehouse, fact_grades=[fact(2)])
+    with warehouse.update() as update:
+        assert refresh_summary(update) == 1
+
+
+def test_duplicates_are_merged_once_and_their_facts_follow(warehouse):
+    others = [version(3, first_name="Firs"), version(4, first_name=" FIRST"), version(5, first_name="Other")]
+    facts = [fact(1, student_sk=3), fact(2, student_sk=3, exam_date_sk=20240101), fact(3), fact(4, student_sk=5)]
+    fill(warehouse, dim_student=MOVED_STUDENT + others, fact_grades=facts)
+    for moves in ([(1, "P3", 3, "P1", 2, True), (2, "P3", 3, "P1", 1, False)], []):
+        with warehouse.update() as update:
+            assert sorted(values(merge_duplicates(update))) == moves
+    assert dict(values(warehouse.table("fact_grades"), "grade_id", "student_sk")) == {1: 2, 2: 1, 3: 1, 4: 5}
+    assert sorted(values(warehouse.table("dim_student"), "student_sk")) == [1, 2, 5]
+    assert dict(values(warehouse.table("retired_codes"), "student_code", "master_code")) == {"P3": "P1", "P4": "P1"}
+
+
+def test_only_inactive_unlisted_students_are_purged(spark, warehouse):
+    old = date(2023, 1, 1)
+    with warehouse.update() as update:
+        update.create("grade_feed", LAYOUTS["grade_feed"])
+    fill(
+        warehouse,
+        dim_student=[version(1, old, old), version(2, old, student_code="P1"), *(version(n, old) for n in (3, 4))],
+        fact_grades=[fact(1, exam_date_sk=20240831), fact(2, student_sk=3, exam_date_sk=20240901)],
+        grade_feed=files([grade_line(5, student_code=code) for code in ("P1", "P1", "p1", None)]),
+    )
+    malformed_listing = table(spark, "student_feed", files([student_line("P4", day=None), student_line(None)]))
+    for account in ([("P1", date(2024, 8, 31), 2, 1, 0, 2)], []):
+        with warehouse.update() as update:
+            assert values(purge_expired(update, malformed_listing, TERM_START)) == account
+    assert [rows.count() for rows in warehouse.tables("dim_student", "fact_grades", "grade_feed")] == [2, 1, 2]
+
+
+def test_migrations_go_on_after_a_failure_and_later_loads_follow_them(spark, warehouse):
+    fill(warehouse, dim_school=[school()], dim_course=[course()], dim_student=[version()], fact_grades=[fact(1)])
+    warehouse.register("school")
+    with pytest.raises(ZeroDivisionError):
+        migrate(warehouse, [MIGRATIONS[0], Migration("fails", lambda update: 1 / 0)])
+    assert [migrate(warehouse), migrate(warehouse)] == [[MIGRATIONS[1].description], []]
+    assert sorted(values(warehouse.table("schema_history"), "version")) == [1, 2]
+    assert values(warehouse.table("dim_term")) == [(20242, "2024-2025", 2, date(2025, 1, 1), date(2025, 3, 31))]
+
+    with warehouse.update() as update:
+        load_calendar(update, Years(2025, 2025))
+        load_grades(update, Delivery(table(spark, "grade_feed", files([grade_line(2, exam_date="2025-09-01")]))))
+    assert dict(values(spark.table("school.fact_grades"), "grade_id", "term_sk")) == {1: 20242, 2: 20251}
+    assert sorted(values(warehouse.table("dim_term"), "term_sk")) == [20242, 20243, 20251]
