@@ -68,7 +68,8 @@ def mask_personal_data(docs: DataFrame, model: SemiCrf | None = None, text_col:
 
 def describe_spans(spans: Column) -> Column:
     """Spans as `kind:start:end`, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(entries, ",")
 
 
 def train_model(labelled: DataFrame, max_examples: int = 20_000) -> SemiCrf:
@@ -107,7 +108,7 @@ def model_spans(text: str, model: SemiCrf, base: Iterable[Span] = ()) -> list[Sp
     for found in re.finditer(".+", text):
         if trigger.search(found[0]):
             line = Line(text, *found.span())
-            spans += line.spans(model.best_segments(line.lattice(taken)))
+            spans += line.spans(model.best_segments(line.candidates(taken)))
     return sorted(spans, key=lambda span: (span[2], span[0]))
 
 

@@ -17,6 +17,8 @@ _TITLES = [f"{title.title()}{stop} " for title in CUE_WORDS["title"].split() for
 _SECRET_NAMES = [f"{name}{sign}" for name in CUE_WORDS["secret"].split() for sign in (' = "', ": ", "=", " is ", " ")]
 _DATES = ["19##-0#-1#", "1#/0#/19##", "2#.0#.20##", "# & 19##", "1# & 19##"]
 _PHONES = ["(###) ###-####", "###-###-####", "###.###.####", "(###) ### ####"]
+_SPELLED = ["~ [at] ~ [dot] com", "~.~ (at) ~ (dot) org", "~## [at] ~ [dot] ~ [dot] net"]
+_ORDER_NUMBERS = ["#" * 6, "#" * 9, "#" * 10, "#" * 16, "978-#-##-######-#", "AB-####"]
 
 # Each kind of entity with the words that may lead up to it and the patterns of its values.
 ENTITY_PHRASES = [
@@ -31,12 +33,12 @@ ENTITY_PHRASES = [
     ("iban", ["", "IBAN ", "account "], ["DE?? #### #### #### #### ##", "ES??" + "#" * 20, "GB?? TEST #### #### ####"]),
     ("ipv6", ["", "from ", "host "], ["2001:db8:%%%%:%%:%%%%:%%%:%%%%:%%%%", "2001:db8::%%%", "fe80::%%%%:%%%%:%%"]),
     ("secret", _SECRET_NAMES, ["#" + "%" * 39, "%" * 31 + "#", "sk_#" + "*" * 24, "*" * 19 + "#", "^##*~", "~#"]),
-    ("spelled_email", ["", "write to "], ["~ [at] ~ [dot] com", "~.~ (at) ~ (dot) org", "~## [at] ~ [dot] ~ [dot] net"]),
+    ("spelled_email", ["", "write to "], _SPELLED),
 ]
 DECOY_PHRASES = [
     (["", "on ", "since ", "published "], [*_DATES, "19##", "& 20##", "##:##", "##:##:##", "20##-20##"]),
     (["", "version ", "Version ", "CC BY-NC ", "section "], ["#", "#.#", "#.#.#", "v#.##", "###.###.#.###"]),
-    (["", "order ", "number ", "ISBN ", "id: "], ["#" * 6, "#" * 9, "#" * 10, "#" * 16, "978-#-##-######-#", "AB-####"]),
+    (["", "order ", "number ", "ISBN ", "id: "], _ORDER_NUMBERS),
     (["", "", "pages ", "total "], ["#### #### #### ####", "####-####-####-####", "###-###", "###-####", "#,###.##"]),
     (["", "commit ", "checksum ", "sha256 = "], ["#" + "%" * 39, "%" * 31 + "#", "%%%%%%#", "~#", "~.##", "^#"]),
     (["", "about ", "+", "in "], ["## ^", "### ^ ^", "# ~ way", "## ~ st", "(19##)", "(#) ###", "# # ## ###", "##"]),

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import ipaddress
 import re
-from collections.abc import Iterable
+from array import array
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-from markbook.llm.semi_crf import Lattice, Segment, feature_slots
+from markbook.llm.semi_crf import Candidates, Lattice, Segment, feature_slots
 
 MAX_ENTITY_TOKENS = 10
 
@@ -42,70 +43,74 @@ class Line:
 
     def __init__(self, text: str, start: int = 0, end: int | None = None) -> None:
         self._text = text
-        self._bounds = [token.span() for token in _TOKEN.finditer(text, start, len(text) if end is None else end)]
-        self._tokens = [text[first:last] for first, last in self._bounds]
+        self._starts, self._ends = array("i"), array("i")
+        for token in _TOKEN.finditer(text, start, len(text) if end is None else end):
+            self._starts.append(token.start())
+            self._ends.append(token.end())
 
-    def lattice(self, taken: bytes | bytearray = b"") -> Lattice:
+    def candidates(self, taken: bytearray) -> Iterator[tuple[int, Candidates]]:
         """All spans of bounded length from a token that may open an entity to one that may close it.
 
         No span touches a code point at which `taken` is not zero.
         """
-        candidates = {}
-        for start in filter(self._may_open, range(len(self._tokens))):
-            ends = []
-            for last in range(start, min(start + MAX_ENTITY_TOKENS, len(self._tokens))):
-                if any(taken[slice(*self._bounds[last])]):
-                    break
-                if self._tokens[last][-1].isalnum():
-                    ends.append(last + 1)
-            if ends:
-                slots = [feature_slots(self._features(start, end)) for end in ends]
-                candidates[start] = np.array(ends), np.array(slots, np.uint16)
-        return Lattice(len(self._tokens), candidates)
+        for start in filter(self._may_open, range(len(self._starts))):
+            if spans := dict(self._spans_from(start, taken)):
+                yield start, (np.array(list(spans)), np.array(list(map(feature_slots, spans.values())), np.uint16))
+
+    def lattice(self, taken: bytearray) -> Lattice:
+        """All `candidates` at once, for training."""
+        return Lattice(len(self._starts), dict(self.candidates(taken)))
 
     def spans(self, segments: Iterable[Segment]) -> list[Span]:
         """Where segments lie in the text."""
-        return [(self._bounds[start][0], self._bounds[end - 1][1], kind) for start, end, kind in segments]
+        return [(self._starts[start], self._ends[end - 1], kind) for start, end, kind in segments]
 
     def segments(self, spans: Iterable[Span]) -> list[Segment]:
         """The segments of spans, with -1 for a bound that is not that of a token."""
-        starts = {first: place for place, (first, _) in enumerate(self._bounds)}
-        ends = {last: place for place, (_, last) in enumerate(self._bounds, 1)}
+        starts = {first: place for place, first in enumerate(self._starts)}
+        ends = {last: place for place, last in enumerate(self._ends, 1)}
         return [(starts.get(start, -1), ends.get(end, -1), kind) for start, end, kind in spans]
 
     def _may_open(self, place: int) -> bool:
-        token = self._tokens[place]
+        token = self._token(place)
         if _DIGIT.search(token) or self._token(place + 1).lower() in ("[at]", "(at)"):
             return True
         if token == "(":
             return bool(_DIGIT.match(self._token(place + 1)))
         return token[0].isupper() and self._cue_before(place)[0] in ("title", "name")
 
-    def _features(self, start: int, end: int) -> list[object]:
-        tokens = self._tokens[start:end]
-        text = self._text[self._bounds[start][0] : self._bounds[end - 1][1]]
-        shape = _shape(text)
-        classes = [_token_class(token) for token in tokens]
-        before, after = self._token(start - 1), self._token(end)
-        cue, distance = self._cue_before(start)
-        digits = min(shape.count("9"), 24)
-        return [
-            "bias",
-            shape if len(shape) <= 24 else "long",
-            classes,
-            (classes[0], classes[-1]),
-            (classes[-2:], _token_class(after)),
-            (digits, "a" in shape.lower()),
-            (len(tokens), cue),
-            (cue, distance, before.lower() if cue else "", classes[0]),
-            (cue, classes),
-            (cue, digits, "a" in shape.lower()),
-            (before.lower(), classes[0]),
-            (_is_iban(text), _is_ipv6(text), "spelled" in classes and classes[-1] == "domain"),
-        ]
+    def _spans_from(self, start: int, taken: bytearray) -> Iterator[tuple[int, list[object]]]:
+        """The end and the features of each span from a token."""
+        before, (cue, distance) = self._token(start - 1).lower(), self._cue_before(start)
+        classes, shape, reached = [], "", self._starts[start]
+        following = _token_class(self._token(start))
+        for last in range(start, min(start + MAX_ENTITY_TOKENS, len(self._starts))):
+            if any(taken[self._starts[last] : self._ends[last]]):
+                return
+            shape, reached = shape + _shape(self._text[reached : self._ends[last]]), self._ends[last]
+            classes, following = [*classes, following], _token_class(self._token(last + 1))
+            text = self._text[self._starts[start] : reached]
+            if not text[-1].isalnum():
+                continue
+            digits, has_letters = min(shape.count("9"), 24), "a" in shape.lower()
+            features = [
+                "bias",
+                shape if len(shape) <= 24 else "long",
+                classes,
+                (classes[0], classes[-1]),
+                (classes[-2:], following),
+                (digits, has_letters),
+                (len(classes), cue),
+                (cue, distance, before if cue else "", classes[0]),
+                (cue, classes),
+                (cue, digits, has_letters),
+                (before, classes[0]),
+                (_is_iban(text), _is_ipv6(text), "spelled" in classes and classes[-1] == "domain"),
+            ]
+            yield last + 1, features
 
     def _token(self, place: int) -> str:
-        return self._tokens[place] if 0 <= place < len(self._tokens) else ""
+        return self._text[self._starts[place] : self._ends[place]] if 0 <= place < len(self._starts) else ""
 
     def _cue_before(self, place: int) -> tuple[str, int]:
         """The nearest cue among the three tokens before, and how far back it is."""

@@ -8,6 +8,8 @@ chooses all boundaries and kinds together.
 
 from __future__ import annotations
 
+import heapq
+import math
 import zlib
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -18,14 +20,16 @@ FEATURE_SLOTS = 1 << 16
 
 # The first token, the token after the last, and the kind.
 Segment = tuple[int, int, str]
+# The ends of the candidate spans from one token, and a row of feature slots for each.
+Candidates = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class Lattice:
-    """The candidate spans of a line: for each first token, their ends and a row of feature slots for each."""
+    """All candidate spans of a line, by first token."""
 
     token_count: int
-    candidates: Mapping[int, tuple[np.ndarray, np.ndarray]]
+    candidates: Mapping[int, Candidates]
 
     def holds(self, segment: Segment) -> bool:
         """Whether the segment is among the candidates."""
@@ -65,29 +69,31 @@ class SemiCrf:
                 model.transitions[:] += rate * transition_slope / np.sqrt(transition_squares)
         return model
 
-    def best_segments(self, lattice: Lattice) -> list[Segment]:
-        """The entities of the best segmentation, in order. A tie leaves tokens outside."""
-        if not lattice.candidates or not self.kinds:
-            return []
-        best = self._start_table(lattice)
-        began, followed = np.full(best.shape, -1), np.zeros(best.shape, int)
-        for start in range(lattice.token_count):
-            if start in lattice.candidates:
-                ends, slots = lattice.candidates[start]
-                entering = best[start, :, None] + self.transitions
-                totals = entering.max(axis=0) + self.weights[slots].sum(axis=1)
-                spans, kinds = np.nonzero(totals > best[ends, :-1])
-                cells = ends[spans], kinds
-                best[cells], began[cells], followed[cells] = totals[spans, kinds], start, entering.argmax(axis=0)[kinds]
-            outside = best[start] >= best[start + 1]
-            best[start + 1, outside], began[start + 1, outside] = best[start, outside], -1
-        segments, end, kind = [], lattice.token_count, len(self.kinds) - best[-1, ::-1].argmax()
-        while end:
-            if (start := int(began[end, kind])) < 0:
-                end -= 1
-            else:
-                segments.append((start, end, self.kinds[kind]))
-                end, kind = start, followed[end, kind]
+    def best_segments(self, candidates: Iterable[tuple[int, Candidates]]) -> list[Segment]:
+        """The entities of the best segmentation, from candidates by ascending first token. Ties favour no entity.
+
+        Only the best path per kind and the spans that are still open are kept, so a line may be of any length.
+        """
+        best, paths = self._start_table(0)[0], [None] * (len(self.kinds) + 1)
+        open_spans: list[tuple] = []
+
+        def close_spans(position: float) -> None:
+            while open_spans and open_spans[0][0] <= position:
+                end, start, totals, paths_before = heapq.heappop(open_spans)
+                for kind in np.flatnonzero(totals > best[:-1]):
+                    best[kind], paths[kind] = totals[kind], (paths_before[kind], (start, end, self.kinds[kind]))
+
+        for start, (ends, slots) in candidates:
+            close_spans(start)
+            entering = best[:, None] + self.transitions
+            paths_before = [paths[kind] for kind in entering.argmax(axis=0)]
+            for end, totals in zip(ends.tolist(), entering.max(axis=0) + self.weights[slots].sum(axis=1), strict=True):
+                heapq.heappush(open_spans, (end, start, totals, paths_before))
+        close_spans(math.inf)
+        segments, path = [], paths[len(self.kinds) - best[::-1].argmax()]
+        while path:
+            path, segment = path
+            segments.append(segment)
         return segments[::-1]
 
     def gradient(self, lattice: Lattice, truth: Sequence[Segment]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -97,7 +103,7 @@ class SemiCrf:
         """
         log_sum = np.logaddexp.reduce
         scores = {start: self.weights[slots].sum(axis=1) for start, (_, slots) in lattice.candidates.items()}
-        forward, entering = self._start_table(lattice), {}
+        forward, entering = self._start_table(lattice.token_count), {}
         for start in range(lattice.token_count):
             if start in scores:
                 ends = lattice.candidates[start][0]
@@ -128,8 +134,8 @@ class SemiCrf:
         np.add.at(weight_slope, places.reshape(slots.shape), np.concatenate([*span_slopes.values()])[:, None])
         return used, weight_slope, transition_slope
 
-    def _start_table(self, lattice: Lattice) -> np.ndarray:
+    def _start_table(self, token_count: int) -> np.ndarray:
         """Scores by token position and kind of the latest entity; at first there is none."""
-        table = np.full((lattice.token_count + 1, len(self.kinds) + 1), -np.inf)
+        table = np.full((token_count + 1, len(self.kinds) + 1), -np.inf)
         table[0, -1] = 0.0
         return table

@@ -31,7 +31,9 @@ def plain_base_spans(text):
         "card": (r"[0-9]([ -]?[0-9])+", is_card),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
     }
-    return [(*hit.span(), kind) for kind, (form, fits) in rules.items() for hit in re.finditer(form, text) if fits(hit[0])]
+    return [
+        (*hit.span(), kind) for kind, (form, fits) in rules.items() for hit in re.finditer(form, text) if fits(hit[0])
+    ]
 
 
 def segmentations(lattice, kinds, start=0):
@@ -64,7 +66,7 @@ def random_problem(seed):
 def test_decoding_finds_the_best_of_all_segmentations(seed):
     model, lattice = random_problem(seed)
     best = max(plain_score(model, lattice, segments) for segments in segmentations(lattice, model.kinds))
-    assert plain_score(model, lattice, model.best_segments(lattice)) == pytest.approx(best)
+    assert plain_score(model, lattice, model.best_segments(lattice.candidates.items())) == pytest.approx(best)
 
 
 def test_the_gradient_is_that_of_the_log_likelihood():
@@ -114,6 +116,7 @@ UNTOUCHED = [
     "Version 2.0 of 2019-05-12 has 300 pages and costs 1,200.50 at the shop.",
     "Order 4111111111111112 left 300.1.1.1 in March 2021. The name of Rome is old.",
     "7" * 200_000,
+    " ".join(map(str, range(3_000))),
     "a" * 200_000 + "@",
 ]
 
@@ -129,7 +132,8 @@ def test_personal_data_is_masked_and_the_rest_left_alone(spark):
 
 def test_a_model_learns_a_new_kind_from_annotated_rows(spark):
     lines = [(f"patient P-{n:04} in bed {n}", [(8, 14, "patient")]) for n in range(40)] + [(None, []), ("x", None)]
-    model = train_model(spark.createDataFrame(lines, "text string, spans array<struct<start int, end int, kind string>>"))
+    schema = "text string, spans array<struct<start int, end int, kind string>>"
+    model = train_model(spark.createDataFrame(lines, schema))
     rows = find_personal_data(frame(spark, [(1, "bed 12 has patient P-7312 now"), (2, None)]), model).orderBy("doc_id")
     assert [row.spans for row in rows.collect()] == [[(19, 25, "patient")], []]
 
