@@ -29,6 +29,7 @@ MIN_SCORE = 0.4
 # An n-gram is packed into one integer, 21 bits for each code point.
 _POINT_BITS = 21
 _SPACE = ord(" ")
+_STRETCH_CHARS = 1 << 17
 
 Profiles = Mapping[str, Sequence[str]]
 
@@ -138,12 +139,21 @@ def _letter_table() -> np.ndarray:
 
 def _count_grams(text: str, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted n-grams of the words of a text, each word padded with spaces, and how often they occur."""
-    points = letters.take(np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4")).astype(np.int64)
-    is_letter = points != _SPACE
-    pairs = points[:-1] << _POINT_BITS | points[1:]
-    triples = pairs[:-1] << _POINT_BITS | points[2:]
-    grams = [points[is_letter], pairs[is_letter[:-1] | is_letter[1:]], triples[is_letter[1:-1]]]
-    return np.unique(np.concatenate(grams), return_counts=True)
+    padded, parts = f" {text.lower()} ", []
+    for start in range(0, len(padded) - 2, _STRETCH_CHARS):
+        # Each letter that is not at the stretch's rim brings the n-grams around it, so stretches overlap by two.
+        stretch = padded[start : start + _STRETCH_CHARS + 2].encode("utf-32-le")
+        points = letters.take(np.frombuffer(stretch, "<u4")).astype(np.int64)
+        is_letter = points[1:-1] != _SPACE
+        before, letter, after = points[:-2][is_letter], points[1:-1][is_letter], points[2:][is_letter]
+        pairs, word_ends = before << _POINT_BITS | letter, letter[after == _SPACE] << _POINT_BITS | _SPACE
+        grams = np.concatenate([letter, pairs, word_ends, pairs << _POINT_BITS | after])
+        parts.append(np.unique(grams, return_counts=True))
+    if len(parts) == 1:
+        return parts[0]
+    repeated, counts = np.concatenate([np.empty((2, 0), np.int64), *parts], axis=1)
+    grams, places = np.unique(repeated, return_inverse=True)
+    return grams, np.bincount(places, counts).astype(np.int64)
 
 
 def _pack(gram: str) -> int:

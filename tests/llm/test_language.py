@@ -26,7 +26,7 @@ def plain_profile(text, size):
 
 @pytest.fixture(scope="module")
 def samples():
-    return [(lang, prose(300, seed, letters).title() + ". 42") for lang, letters in ALPHABETS.items() for seed in (1, 2)]
+    return [(lang, prose(300, seed, ALPHABETS[lang]).title() + ". 42") for lang in ALPHABETS for seed in (1, 2)]
 
 
 @pytest.fixture(scope="module")
