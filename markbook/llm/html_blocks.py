@@ -12,9 +12,6 @@ from collections import Counter
 from dataclasses import dataclass
 from typing import NamedTuple
 
-# Where a block lies: in no marked part, in a declared article, or in the page's furniture.
-UNMARKED, ARTICLE, FURNITURE = range(3)
-
 # HTML elements by what they mean for the text.
 UNRENDERED_TAGS = frozenset("script style title template noscript textarea iframe".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -45,13 +42,29 @@ _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class Block(NamedTuple):
-    """`container` numbers the element around the block's paragraph. `is_link` means that it is mostly link text."""
+    """A block and its place among the page's elements, which are numbered in the order of their start tags.
+
+    Attributes:
+        text: The text, on one line.
+        tag: The nearest element around it that is not inline.
+        is_furniture: Whether the markup calls it a menu, advert, comment or the like.
+        is_link: Whether it is mostly link text.
+        element: The element in which it starts.
+        article: The innermost declared article around it, or 0.
+        container: The nearest division around it that holds further blocks.
+        scope_start: The first element of that container and of its siblings with the same tag and class.
+        scope_end: The last element in them.
+    """
 
     text: str
     tag: str
-    zone: int
-    container: int
+    is_furniture: bool
     is_link: bool
+    element: int
+    article: int
+    container: int
+    scope_start: int
+    scope_end: int
 
 
 def text_blocks(page: str) -> list[Block]:
@@ -77,31 +90,43 @@ def text_blocks(page: str) -> list[Block]:
 
 @dataclass(slots=True)
 class _Element:
+    number: int
     tag: str
     parent: int
-    container: int
-    mark: int = UNMARKED
+    classes: str = ""
+    is_furniture: bool = False
+    article: int = 0
+    container: int = 0
+    last: int = 0
     chars: int = 0
+    block_count: int = 0
     holds_heading: bool = False
-    zone: int = UNMARKED
+
+
+class _Run(NamedTuple):
+    element: _Element
+    text: str
+    is_link: bool
 
 
 class _Reader:
     """Follows the open elements, and gathers text until the next edge of a block."""
 
     def __init__(self) -> None:
-        self._elements = [_Element("", 0, 0)]
+        self._elements = [_Element(0, "", 0)]
         self._path = [0]
         self._open: Counter[str] = Counter()
-        self._runs: list[tuple[int, str, bool]] = []
-        self._blocks: list[list[tuple[int, str, bool]]] = []
+        self._runs: list[_Run] = []
+        self._blocks: list[list[_Run]] = []
 
     def add_text(self, text: str) -> None:
-        if text:
-            if "&" in text:
-                text = html.unescape(_LONG_NUMBER.sub(r"&#\1", text))
-            self._elements[self._path[-1]].chars += len(text)
-            self._runs.append((self._path[-1], text, self._open["a"] > 0))
+        if "&" in text:
+            text = html.unescape(_LONG_NUMBER.sub(r"&#\1", text))
+        if text and (self._runs or not text.isspace()):
+            element = self._elements[self._path[-1]]
+            element.chars += len(text)
+            element.block_count += not self._runs
+            self._runs.append(_Run(element, text, self._open["a"] > 0))
 
     def open(self, tag: str, attributes: str) -> None:
         if tag not in INLINE_TAGS:
@@ -110,9 +135,13 @@ class _Reader:
             self.close(tag)
         if tag in VOID_TAGS or attributes.endswith((" /", '"/')) or attributes == "/":
             return
-        number, parent = len(self._elements), self._path[-1]
-        container = self._elements[parent].container if tag in TEXT_TAGS or tag in INLINE_TAGS else number
-        self._elements.append(_Element(tag, parent, container, _mark(tag, attributes), 0, tag in ("h1", "main")))
+        values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
+        number = len(self._elements)
+        element = _Element(number, tag, self._path[-1], values.get("class", ""), _is_furniture(tag, values))
+        element.holds_heading = tag in ("h1", "main")
+        if "article" in (tag, values.get("role")):
+            element.article = number
+        self._elements.append(element)
         self._path.append(number)
         self._open[tag] += 1
 
@@ -128,47 +157,58 @@ class _Reader:
 
     def finish(self) -> list[Block]:
         self.close("html")
-        self._settle_zones()
-        return [block for runs in self._blocks if (block := self._block(runs))]
-
-    def _settle_zones(self) -> None:
-        """A division or form that holds the main heading and most of the text is a wrapper, whatever it is called."""
-        page, *elements = self._elements
-        for element in reversed(elements):
+        self._sum_upwards()
+        self._inherit_downwards()
+        scopes: dict[tuple, tuple[int, int]] = {}
+        for element in self._elements:
+            family = element.parent, element.tag, element.classes
+            scopes[family] = scopes.get(family, (element.number,))[0], max(element.number, element.last)
+        return [self._block(runs, scopes) for runs in self._blocks]
+
+    def _sum_upwards(self) -> None:
+        for element in self._elements[:0:-1]:
             parent = self._elements[element.parent]
             parent.chars += element.chars
+            parent.block_count += element.block_count
             parent.holds_heading |= element.holds_heading
+            parent.last = max(parent.last, element.last, element.number)
+
+    def _inherit_downwards(self) -> None:
+        """A division or form with the main heading and most of the text is a wrapper, whatever it is called."""
+        page, *elements = self._elements
         for element in elements:
             parent = self._elements[element.parent]
             is_wrapper = element.tag in WRAPPER_TAGS and element.holds_heading and 2 * element.chars > page.chars
-            element.zone = parent.zone if is_wrapper and element.mark == FURNITURE else max(parent.zone, element.mark)
-            if element.tag == "h1" and self._elements[parent.parent].zone == ARTICLE and parent.tag == "header":
-                element.zone = ARTICLE
-
-    def _block(self, runs: list[tuple[int, str, bool]]) -> Block | None:
+            element.is_furniture = parent.is_furniture or element.is_furniture and not is_wrapper
+            if element.tag == "h1" and parent.article and "header" in f"{parent.tag} {parent.classes}":
+                element.is_furniture = self._elements[parent.parent].is_furniture
+            element.article = element.article or parent.article
+            divides = element.block_count > 1 and element.tag not in TEXT_TAGS and element.tag not in INLINE_TAGS
+            element.container = element.number if divides else parent.container
+            if element.tag in INLINE_TAGS:
+                element.tag = parent.tag
+
+    def _block(self, runs: list[_Run], scopes: dict[tuple, tuple[int, int]]) -> Block:
         """Inline furniture is cut out of a block that also has other text."""
-        content = [run for run in runs if self._elements[run[0]].zone != FURNITURE]
-        for chosen in (content, runs):
-            raw = "".join([text for _, text, _ in chosen])
-            if words := raw.split():
-                element = self._elements[max(chosen, key=lambda run: len(run[1].strip()))[0]]
-                is_link = 2 * sum(len(text) for _, text, linked in chosen if linked) > len(raw.strip())
-                return Block(" ".join(words), element.tag, element.zone, element.container, is_link)
-        return None
-
-
-def _mark(tag: str, attributes: str) -> int:
-    """The zone that an element declares by its tag, class, id or role."""
-    if tag in FURNITURE_TAGS:
-        return FURNITURE
-    if attributes and tag not in ("html", "body", "main"):
-        values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-        if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-            return FURNITURE
-        for label in " ".join(values.get(name, "") for name in ("class", "id", "role")).split():
-            words = re.findall("[a-z]+", label)
-            if LAYOUT_WORDS.isdisjoint(words) and not FURNITURE_WORDS.isdisjoint(words):
-                return FURNITURE
-        if values.get("role") in ("main", "article") or values.get("itemprop") == "articlebody":
-            return ARTICLE
-    return ARTICLE if tag in ("article", "main") else UNMARKED
+        content = [run for run in runs if not run.element.is_furniture]
+        if any(not run.text.isspace() for run in content):
+            runs = content
+        text = " ".join("".join([run.text for run in runs]).split())
+        is_link = 2 * sum(len(run.text.strip()) for run in runs if run.is_link) > len(text)
+        element = runs[0].element
+        container = self._elements[element.container]
+        scope = scopes[container.parent, container.tag, container.classes]
+        place = element.number, element.article, element.container, *scope
+        return Block(text, element.tag, element.is_furniture, is_link, *place)
+
+
+def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
+    if not attributes or tag in FURNITURE_TAGS or tag in ("html", "body", "main"):
+        return tag in FURNITURE_TAGS
+    if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
+        return True
+    labels = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
+    return any(
+        LAYOUT_WORDS.isdisjoint(words) and not FURNITURE_WORDS.isdisjoint(words)
+        for words in (re.findall("[a-z]+", label) for label in labels)
+    )

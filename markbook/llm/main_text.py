@@ -7,10 +7,11 @@ repeats cover are boilerplate, and unique runs are kept.
 
 Repetition alone would lose a reprinted article and keep every reader's comment, so the layout has a say:
 
-- A page's *body* is its declared article, or else the element with the most text that is the page's own.
-  Repeats in the body go only if nearly all of the host's pages have them, as they do a template.
-- Blocks that the markup calls furniture go, as do link lists outside the body, and all that lies beside
-  a declared article.
+- A page's *core* is the division with the most text that is the page's own, each block counting by its
+  length over its spread. A declared article around the core is the page's *body*; without one, the
+  core's own paragraphs are. Repeats in the body go only if nearly all pages have them, as a template.
+- Without a declared article, the unique runs in and beside the core stay too, up to the heading before it.
+- Blocks that the markup calls furniture go, and so do link lists outside the body.
 
 A large host is dealt by page content into slices of bounded size, each with its own suffix array. Every
 page is in a slice, and every slice sees the host's templates. A passage that only a handful of a large
@@ -21,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,16 +31,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markbook.llm.batches import pieces
-from markbook.llm.html_blocks import ARTICLE, FURNITURE, text_blocks
+from markbook.llm.html_blocks import TEXT_TAGS, Block, text_blocks
 from markbook.llm.rows import or_empty, stored_lookup
 
 # What a page costs beside its markup, so that a host of empty pages is sliced too.
 PAGE_OVERHEAD_BYTES = 512
 
-_BLOCKS = pa.list_(
-    pa.struct({"text": pa.string(), "tag": pa.string(), "zone": pa.int8(), "container": pa.int32(), "link": pa.bool_()})
-)
-_PARSED = "text string, tag string, zone array<tinyint>, container array<int>, link array<boolean>"
+# In the search for the core, text weighs this much more in a declared article, and right after the main heading.
+ARTICLE_WEIGHT = 8
+OPENING_WEIGHT = 4
+
+# What is shuffled of a block beside its text and tag.
+_LAYOUT = np.dtype({"names": Block._fields[2:], "formats": ["?"] * 2 + ["<i4"] * 5})
 
 
 @dataclass(frozen=True)
@@ -71,7 +75,7 @@ def extract_main_text(pages: DataFrame, options: ExtractionOptions = ExtractionO
         return parsed.select(["page_id", "url"]).append_column("text", _main_texts(parsed, options))
 
     identity = sliced.select("page_id", "url").schema.toDDL()
-    parsed = sliced.mapInArrow(_parse, f"{identity}, slice long, {_PARSED}")
+    parsed = sliced.mapInArrow(_parse, f"{identity}, slice long, text string, tags string, layout binary")
     return parsed.groupBy("slice").applyInArrow(extract, f"{identity}, text string")
 
 
@@ -113,26 +117,27 @@ def _host(url: Column) -> Column:
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the markup by its blocks before the shuffle. Texts and tags are joined, which is more compact."""
+    """Replace the markup by its blocks before the shuffle: their texts and tags as lines, and their packed layout."""
     for pages in pieces(batches):
-        blocks = pa.array([text_blocks(page) for page in pages["html"].to_pylist()], _BLOCKS)
-        pages = pages.drop_columns("html")
-        for field, values in zip(_BLOCKS.value_type, blocks.values.flatten(), strict=True):
-            lists = pa.ListArray.from_arrays(blocks.offsets, values)
-            pages = pages.append_column(field.name, pc.binary_join(lists, "\n") if field.type == pa.string() else lists)
-        yield pages
+        parsed = [text_blocks(page) for page in pages["html"].to_pylist()]
+        yield (
+            pages.drop_columns("html")
+            .append_column("text", pa.array(["\n".join(block.text for block in page) for page in parsed]))
+            .append_column("tags", pa.array(["\n".join(block.tag for block in page) for page in parsed]))
+            .append_column("layout", pa.array([np.array([b[2:] for b in page], _LAYOUT).tobytes() for page in parsed]))
+        )
 
 
 def _main_texts(parsed: pa.Table, options: ExtractionOptions) -> pa.Array:
-    pages = parsed.sort_by("tag").select(["text", "tag"]).to_pydict()
-    spreads = _block_spreads(dict(zip(pages["text"], pages["tag"], strict=True)), options.repeat_tokens)
+    pages = list(zip(*(parsed[name].to_pylist() for name in ("text", "tags", "layout")), strict=True))
+    spreads = _block_spreads({text: tags for text, tags, _ in sorted(pages)}, options.repeat_tokens)
     template_spread = max(options.template_pages, options.template_share * len(spreads))
-    texts = []
-    for page in parsed.select(["text", "zone", "container", "link"]).to_pylist():
-        blocks = page["text"].split("\n")
-        kept = _kept_blocks(page, blocks, spreads[page["text"]], template_spread) if page["text"] else ()
-        texts.append("\n".join([blocks[place] for place in kept]))
-    return pa.array(texts, pa.string())
+
+    def main_text(text: str, tags: str, layout: bytes) -> str:
+        page = _Page(text.split("\n"), tags.split("\n"), np.frombuffer(layout, _LAYOUT), spreads[text])
+        return "\n".join(compress(page.blocks, page.kept(template_spread)))
+
+    return pa.array([main_text(*page) if page[0] else "" for page in pages], pa.string())
 
 
 def _block_spreads(tags_by_text: dict[str, str], repeat_tokens: int) -> dict[str, np.ndarray]:
@@ -153,17 +158,48 @@ def _block_spreads(tags_by_text: dict[str, str], repeat_tokens: int) -> dict[str
     return dict(zip(texts, np.split(by_block[tag_places + sizes // 2], block_counts.cumsum()[:-1]), strict=True))
 
 
-def _kept_blocks(page: dict, blocks: list[str], spread: np.ndarray, template_spread: float) -> np.ndarray:
-    zone, container, is_link = (np.array(page[name]) for name in ("zone", "container", "link"))
-    sizes = np.array([len(block) for block in blocks])
-    body, unique_runs = zone == ARTICLE, False
-    if not body.any():
-        prose = (zone != FURNITURE) & ~is_link
-        own_text = np.bincount(container, prose * sizes / spread)
-        body = (container == own_text.argmax()) & (zone != FURNITURE) & own_text.any()
-        unique_runs = prose & (spread == 1)
-    template = body & (spread >= template_spread)
-    # If most of a body is on every page, the host repeats an article and not a template.
-    if 2 * sizes[template].sum() < sizes[body].sum():
-        body &= ~template
-    return np.flatnonzero(body | unique_runs)
+class _Page:
+    """Decides which blocks of a page stay. Its methods return a flag per block."""
+
+    def __init__(self, blocks: list[str], tags: list[str], layout: np.ndarray, spread: np.ndarray) -> None:
+        self.blocks, self._tags, self._layout, self._spread = blocks, tags, layout, spread
+        self._sizes = np.array([len(block) for block in blocks])
+        self._content = ~layout["is_furniture"]
+        self._prose = self._content & ~layout["is_link"]
+
+    def kept(self, template_spread: float) -> np.ndarray:
+        """The body without the host's template, and the unique runs around it."""
+        if not self._prose.any():
+            return self._content & (self._layout["article"] > 0)
+        centre = self._centre()
+        core = self._layout[centre]
+        if core["article"]:
+            body, unique_runs = self._layout["article"] == core["article"], False
+        else:
+            is_paragraph = np.array([tag in TEXT_TAGS for tag in self._tags]) & self._prose
+            body, unique_runs = is_paragraph & (self._layout["container"] == core["container"]), self._unique(centre)
+        # If the centre is on every page too, the host repeats an article and not a template.
+        template = (self._spread >= template_spread) & (self._spread[centre] < template_spread)
+        return body & self._content & ~template | unique_runs
+
+    def _centre(self) -> int:
+        """The block of the core that has the most own text."""
+        containers = self._layout["container"]
+        own_text = self._prose * self._sizes / self._spread * np.where(self._layout["article"], ARTICLE_WEIGHT, 1)
+        totals = np.bincount(containers, own_text)
+        prose = np.flatnonzero(self._prose)
+        openings = [after for place, after in pairwise(prose) if self._tags[place] == "h1"]
+        totals[containers[openings[:1]]] *= OPENING_WEIGHT
+        return int(np.argmax(own_text * (containers == totals.argmax())))
+
+    def _unique(self, centre: int) -> np.ndarray:
+        """The prose in the core's scope that no more pages have than the centre, and the run back to its heading."""
+        elements, core = self._layout["element"], self._layout[centre]
+        unique = self._prose & (self._spread <= self._spread[centre])
+        kept = unique & (core["scope_start"] <= elements) & (elements <= core["scope_end"])
+        first = int(kept.argmax())
+        headings = [place for place in np.flatnonzero(unique[: first + 1]) if self._tags[place] in ("h1", "h2")]
+        if headings:
+            top = min(headings, key=lambda place: (self._tags[place], -place))
+            kept[top:first] = unique[top:first]
+        return kept

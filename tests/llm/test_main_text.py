@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from markbook.llm import queries
-from markbook.llm.html_blocks import FURNITURE, text_blocks
+from markbook.llm.html_blocks import text_blocks
 from markbook.llm.main_text import ExtractionOptions, extract_main_text, suffix_array, token_spread
 from tests.llm.corpus import frame, prose, stored, with_clashing_columns
 
@@ -36,9 +36,9 @@ def test_suffixes_are_sorted_to_the_given_depth(depth):
 def test_spread_counts_different_pages_and_ignores_matches_across_their_ends():
     draw = random.Random(8)
     pages = [draw.choices(range(3), k=draw.randrange(1, 30)) for _ in range(12)]
-    runs = [{tuple(page[at : at + 4]) for at in range(len(page) - 3)} for page in pages]
+    holders = Counter(run for page in pages for run in {tuple(page[at : at + 4]) for at in range(len(page) - 3)})
     expected = [
-        max([1, *(sum(tuple(page[at : at + 4]) in held for held in runs) for at in range(max(place - 3, 0), place + 1))])
+        max(1, *(holders[tuple(page[at : at + 4])] for at in range(max(place - 3, 0), place + 1)))
         for page in pages
         for place in range(len(page))
     ]
@@ -59,7 +59,7 @@ def test_spread_counts_different_pages_and_ignores_matches_across_their_ends():
     ],
 )
 def test_markup_is_cut_into_blocks(markup, blocks):
-    assert [block.text for block in text_blocks(markup) if block.zone != FURNITURE] == blocks
+    assert [block.text for block in text_blocks(markup) if not block.is_furniture] == blocks
 
 
 @pytest.mark.parametrize("slice_bytes", [1 << 20, 20_000])
@@ -91,6 +91,26 @@ def test_an_article_loses_the_hosts_template_but_not_what_a_few_pages_share(spar
     assert extracted(spark, pages + mirror) == texts + [reprint] * 12
 
 
+LAYOUTS = [
+    "<div class=a>{menu}</div><div class=b><h1>{title}</h1><p>{one}<p>{two}</div><div class=c>{remarks}</div>",
+    "<h1>{title}</h1><div class=b><div>{one}</div><div>{two}</div></div><div class=c>{remarks}</div><p>{teaser}",
+    "<table><tr><td class=a>{menu}<td class=b><h1>{title}</h1>{one}<br><br>{two}<td class=c>{teaser}<br>more</table>",
+    "<main><article><h1>{title}</h1><div><p>{one}</div><p>{two}</article><article>{teaser}</article>{remarks}</main>",
+    "<div class=b><section><h1>{title}</h1><p>{one}</section><section><p>{two}</section></div>{menu}{remarks}",
+]
+
+
+def test_unlabelled_comments_and_teasers_go_even_on_a_hosts_only_page(spark):
+    article = {"title": prose(6, seed=1), "one": prose(50, seed=2), "two": prose(30, seed=3)}
+    around = {
+        "menu": "".join(f"<li><a href=/>{prose(2, seed)}</a>" for seed in range(10, 15)),
+        "remarks": "".join(f"<div class=d><b>{prose(1, seed)}</b><p>{prose(40, seed)}</div>" for seed in range(20, 26)),
+        "teaser": prose(25, seed=4),
+    }
+    pages = [(n, f"http://{n}.example.org/", layout.format(**article, **around)) for n, layout in enumerate(LAYOUTS)]
+    assert extracted(spark, pages) == ["\n".join(article.values())] * len(LAYOUTS)
+
+
 def test_odd_rows_each_keep_their_row(spark):
     text, long_text = prose(30, seed=1), prose(100_000, seed=2)
     cases = [
