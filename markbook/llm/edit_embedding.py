@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from markbook.llm.batches import apply_kernel, pieces
 from markbook.llm.buckets import Forest, label_groups, link_within_buckets, tile_mates
-from markbook.llm.rows import or_empty, row_key
+from markbook.llm.rows import or_empty, row_key, stored_lookup
 from markbook.scratch import materialize
 
 WALKS = 8
@@ -69,7 +69,9 @@ def bands(fingerprint: Column) -> Column:
     )
 
 
-def is_near_copy(left: Column, right: Column, left_text: Column, right_text: Column, max_edits: int = MAX_EDITS) -> Column:
+def is_near_copy(
+    left: Column, right: Column, left_text: Column, right_text: Column, max_edits: int = MAX_EDITS
+) -> Column:
     """Whether two fingerprints share a band, and their texts then prove to be within `max_edits`."""
     distance = F.levenshtein(or_empty(left_text), or_empty(right_text), max_edits)
     return F.when(F.arrays_overlap(bands(left), bands(right)), distance >= 0).otherwise(False)
@@ -99,7 +101,8 @@ def near_copy_groups(
     banded = distinct.select("node", F.explode(bands(F.col("fingerprint"))).alias("bucket"))
     shared = banded.join(banded.groupBy("bucket").count().where("count > 1"), "bucket", "left_semi")
     candidates = shared.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
-    texts = materialize(keyed.select("node", "text").distinct().join(candidates, "node"), "candidate-texts")
+    candidates = stored_lookup(candidates, "banded-texts", entries=F.size("buckets"))
+    texts = materialize(keyed.select("node", "text").join(candidates, "node").distinct(), "candidate-texts")
     members = texts.select(F.explode("buckets").alias("bucket"), "node", "text")
     compare = partial(_unite_near_copies, max_edits=max_edits)
     links = link_within_buckets(members, compare, chunk_bytes, F.greatest(F.octet_length("text"), F.lit(4096)))
@@ -195,11 +198,15 @@ def _common_run(left: str, left_start: int, right: str, right_start: int) -> int
 
 
 def _unite_near_copies(rows: pa.Table, forest: Forest, max_edits: int) -> None:
-    """Verify only those pairs that earlier links have not connected already."""
+    """Verify the pairs that are not connected yet, unless their counts of characters already differ too much."""
     texts = rows["text"].to_pylist()
+    counts = np.array([np.bincount(symbols_of([text]), minlength=_SYMBOLS) for text in texts], np.int32)
+    counts = counts[:, counts.any(axis=0)]
     for left, right in tile_mates(rows):
-        apart = forest.roots(left) != forest.roots(right)
-        left, right = left[apart], right[apart]
+        surplus = counts[left] - counts[right]
+        least_edits = (np.abs(surplus).sum(axis=1) + np.abs(surplus.sum(axis=1))) // 2
+        undecided = (least_edits <= max_edits) & (forest.roots(left) != forest.roots(right))
+        left, right = left[undecided], right[undecided]
         near = [within_edits(texts[one], texts[other], max_edits) for one, other in zip(left, right, strict=True)]
         forest.unite(left[near], right[near])
 

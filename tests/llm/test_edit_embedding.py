@@ -80,7 +80,8 @@ def test_likeness_follows_the_edited_share_of_the_whole_text(spark):
 
 @pytest.mark.parametrize("chunk_bytes", [4 << 20, 10_000])
 def test_near_copies_are_grouped_as_by_a_comparison_of_all_pairs(spark, chunk_bytes):
-    texts = [edited(prose(400, family), edits, seed) for family in range(8) for seed, edits in enumerate([0, 0, 1, 2, 3, 40])]
+    edit_counts = list(enumerate([0, 0, 1, 2, 3, 40]))
+    texts = [edited(prose(400, family), edits, seed) for family in range(8) for seed, edits in edit_counts]
     texts += [texts[0] + "#" * 30]
     near = [(a, b) for a, b in combinations(range(len(texts)), 2) if embedding.within_edits(texts[a], texts[b], 16)]
     rows = embedding.near_copy_groups(frame(spark, enumerate(texts)), chunk_bytes=chunk_bytes).collect()
@@ -88,8 +89,8 @@ def test_near_copies_are_grouped_as_by_a_comparison_of_all_pairs(spark, chunk_by
 
 
 def test_odd_rows_each_get_a_group(spark):
-    docs = with_clashing_columns(frame(spark, [(2, None), (1, ""), (3, "same"), (3, "same"), (None, "same"), (None, "x")]))
-    rows = embedding.near_copy_groups(docs).collect()
+    docs = frame(spark, [(2, None), (1, ""), (3, "same"), (3, "same"), (None, "same"), (None, "x")])
+    rows = embedding.near_copy_groups(with_clashing_columns(docs)).collect()
     assert Counter((row.doc_id, row.component_id) for row in rows) == {
         (2, 1): 1,
         (1, 1): 1,
