@@ -14,7 +14,7 @@ from markbook.llm.decontamination import drop_contaminated
 from markbook.llm.language import drop_unidentified, learn_profiles
 from markbook.llm.pii import mask_personal_data
 from markbook.llm.queries import standard_vocabulary
-from markbook.llm.rows import read_corpus_table
+from markbook.llm.rows import or_empty, read_corpus_table
 from markbook.llm.simhash import SimHashOptions, drop_near_duplicates
 from markbook.scratch import materialize
 
@@ -43,8 +43,17 @@ def mask_private_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its `token_ids` and `n_tokens`. A null text has none."""
-    return bpe.encode(docs, standard_vocabulary()).withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
+    """Replace each text by its `token_ids` and `n_tokens`, with `round_trips`: whether they decode to it again.
+
+    A null text counts as empty.
+    """
+    vocabulary = standard_vocabulary()
+    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary, output="round_trips")
+    checks = {
+        "n_tokens": F.size("token_ids").cast("long"),
+        "round_trips": F.col("round_trips") == or_empty("text").cast("binary"),
+    }
+    return decoded.withColumns(checks).drop("text")
 
 
 STAGES = [
