@@ -92,7 +92,8 @@ def assign_shards(
     if len(layout) * blocks_per_shard <= MAX_BROADCAST_ROWS:
         offsets = F.broadcast(offsets)
     place = F.row_number().over(Window.partitionBy("shard", "block").orderBy("order"))
-    return placed.join(offsets, ["shard", "block"]).select("row.*", "shard", (F.col("offset") + place - 1).alias("slot"))
+    slot = F.col("offset") + place - 1
+    return placed.join(offsets, ["shard", "block"]).select("row.*", "shard", slot.alias("slot"))
 
 
 def write_shards(sharded: DataFrame, target: str, slots_per_file: int = 100_000) -> None:

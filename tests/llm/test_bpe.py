@@ -34,7 +34,8 @@ def vocabulary():
 
 def library_encoder(vocabulary):
     ranks = {token: rank for rank, token in enumerate(vocabulary.tokens) if token}
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 @pytest.mark.parametrize("rank_file", [queries.RANK_FILE, "byte_bpe_multi_50k.tiktoken"])
@@ -44,7 +45,8 @@ def test_awkward_and_random_texts_get_the_librarys_ids_and_decode_again(spark, r
     assigned = [chr(point) for point in range(0x20000) if unicodedata.category(chr(point)) not in ("Cs", "Cn")]
     texts = [*AWKWARD_TEXTS, *AWKWARD_TEXTS[:3], "".join(f"e{char}s  {char}1" for char in assigned[:13_000])]
     texts += ["".join(draw.choices(assigned, k=50)) for _ in range(100)]
-    texts += [b"".join(draw.choices(vocabulary.tokens, k=40)).decode(errors="ignore").replace(" ", "") for _ in range(400)]
+    glued = (b"".join(draw.choices(vocabulary.tokens, k=40)) for _ in range(400))
+    texts += [tokens.decode(errors="ignore").replace(" ", "") for tokens in glued]
     docs = with_clashing_columns(frame(spark, enumerate(texts)))
     rows = bpe.decode(bpe.encode(docs, vocabulary), vocabulary).orderBy("doc_id").collect()
     expected = library_encoder(vocabulary)

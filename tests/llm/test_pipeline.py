@@ -25,7 +25,7 @@ def folder(spark, tmp_path):
 def test_each_stage_acts_on_its_own_cases_and_leaves_clean_documents_alone(spark, folder):
     planted = [(10, f"{CLEAN[1][:90]} {ITEM}"), (11, f"{PRIVATE} ada@example.org"), (12, CLEAN[0] + " sat")]
     planted += [(13, CLEAN[2]), (3, CLEAN[3]), (14, None), (15, ""), (16, "Совсем другой язык")]
-    rows = [(n, text, "xx" if n < 5 else None, None, text and len(text) or None) for n, text in [*CLEAN.items(), *planted]]
+    rows = [(n, text, "xx" if n < 5 else None, None, len(text or "")) for n, text in [*CLEAN.items(), *planted]]
     docs = with_clashing_columns(frame(spark, rows, DOCUMENTS))
     columns, survivors = docs.dtypes, []
     for name, stage in corpus_pipeline.STAGES:
@@ -36,6 +36,7 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_clean_documents_alone(spark
     decoded = bpe.decode(docs, queries.standard_vocabulary()).collect()
     assert {row.doc_id: row.decoded.decode() for row in decoded} == {**CLEAN, 11: f"{PRIVATE} <EMAIL>"}
     assert all((row.n_chars, row.n_tokens) == (len(row.decoded), len(row.token_ids)) for row in decoded)
+    assert all(row.round_trips for row in decoded)
     assert keeps_clashing_columns(decoded)
 
 
