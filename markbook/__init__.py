@@ -7,4 +7,4 @@ from markbook.warehouse.store import Warehouse
 from markbook.warehouse.views import publish_views
 
 __all__ = ["LoadOptions", "Warehouse", "bootstrap", "build_session", "load_all", "load_files", "publish_views"]
-__version__ = "0.1.0"
+__version__ = "0.2.0"

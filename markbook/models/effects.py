@@ -124,7 +124,8 @@ def _initial_state(cells: DataFrame, penalty: float) -> DataFrame:
 
 def _through_students(cells: DataFrame, given: DataFrame, penalty: float, **amounts: str) -> DataFrame:
     """Per course, the sum over its exams of the effects that students would take from `amounts` of cells."""
-    effects = [(F.sum(F.expr(amount)) / (F.sum("exam_count") + penalty)).alias(name) for name, amount in amounts.items()]
+    weight = F.sum("exam_count") + penalty
+    effects = [(F.sum(F.expr(amount)) / weight).alias(name) for name, amount in amounts.items()]
     return (
         cells.join(given.groupBy("student_code").agg(*effects), "student_code")
         .groupBy("course_sk")

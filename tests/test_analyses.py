@@ -78,7 +78,8 @@ def test_a_school_adds_what_its_students_gain_over_the_line(run):
     facts += [
         fact(-key, after, student_sk=key, school_sk=at, exam_date_sk=20251001) for key, (_, after, at) in marks.items()
     ]
-    found = run("school_value_added", fact_grades=facts, dim_student=map(version, marks), dim_school=map(school, (1, 2)))
+    dimensions = {"dim_student": map(version, marks), "dim_school": map(school, (1, 2))}
+    found = run("school_value_added", fact_grades=facts, **dimensions)
     assert_same_rows(found, [("E1", "2025-2026", 2, 1.0, 0.5), ("E2", "2025-2026", 2, -1.0, 0.5)])
 
 

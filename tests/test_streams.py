@@ -133,7 +133,8 @@ def test_a_stray_time_evicts_nothing_and_a_late_batch_is_named(warehouse, delive
     ]
     for file_id, lines in enumerate(batches, 1):
         deliver("resent_grades", grade_feed=files(lines, first_id=file_id))
-    assert sorted(values(warehouse.table("resent_grades"), "line_id", "previous_line_id")) == [(3000, 1000), (3001, 1001)]
+    resent = values(warehouse.table("resent_grades"), "line_id", "previous_line_id")
+    assert sorted(resent) == [(3000, 1000), (3001, 1001)]
     assert values(warehouse.table("late_deliveries"), "line_id") == [3000]
 
 

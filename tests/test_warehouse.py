@@ -74,8 +74,9 @@ def test_a_patch_rewrites_only_the_folder_concerned(spark, warehouse, tmp_path,
 
 
 def test_a_patch_rewrites_one_file_of_a_folder_and_no_change_rewrites_nothing(spark, warehouse):
+    facts = table(spark, "fact_grades", map(fact, range(40)))
     with warehouse.update() as update:
-        update.append("fact_grades", table(spark, "fact_grades", map(fact, range(40))).repartitionByRange(4, "grade_id"))
+        update.append("fact_grades", facts.repartitionByRange(4, "grade_id"))
     for changed_id, kept_files in ((99, 4), (15, 3), (35, 3)):
         before = warehouse.snapshot().files("fact_grades")
         with warehouse.update() as update:
