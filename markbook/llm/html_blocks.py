@@ -16,8 +16,8 @@ from typing import NamedTuple
 UNRENDERED_TAGS = frozenset("script style title template noscript textarea iframe".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE_TAGS = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup "
-    "time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp "
+    "small span strike strong sub sup time tt u var wbr".split()
 )
 TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd ul ol dl pre blockquote figure figcaption".split())
 SELF_ENDING_TAGS = frozenset("p li dt dd td th tr option a".split())
@@ -130,7 +130,7 @@ class _Reader:
 
     def open(self, tag: str, attributes: str) -> None:
         if tag not in INLINE_TAGS:
-            self.close("p")
+            self.close("br" if tag == "br" else "p")
         if tag in SELF_ENDING_TAGS and self._elements[self._path[-1]].tag == tag:
             self.close(tag)
         if tag in VOID_TAGS or attributes.endswith((" /", '"/')) or attributes == "/":

@@ -53,6 +53,7 @@ def test_spread_counts_different_pages_and_ignores_matches_across_their_ends():
         ("<title>t</title><SCRIPT>x = '</p>'</script ><style>p {}</style>a<!-- <p> -->b<script>open", ["ab"]),
         ("<p title='a > b'>c</i></div>d</p><p hidden>e</p><ul><li>f<li>g</ul>", ["c", "d", "f", "g"]),
         ('<nav><a>m</nav><p>a <span class="ad-slot">buy</span>b</p><div id="comments"><p>c</div>', ["a b"]),
+        ('<p class="notice">a<br>b</p><p>c</p>', ["c"]),
         ("<article><header><h1>Title</h1>by X</header><p>a</p><form>b</form></article>", ["Title", "a"]),
         ('<form><div class="has-sidebar"><h1>Title</h1><p>a</p><aside>b</aside></div></form>', ["Title", "a"]),
         pytest.param("<div>" * 50_000 + "a&#" + "9" * 9_000 + ";" + '<a b="' * 50_000, ["a�"], id="hostile"),
