@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from markbook.llm.batches import apply_kernel, pieces
 from markbook.llm.buckets import Forest, label_groups, link_within_buckets, tile_mates
-from markbook.llm.rows import or_empty, row_key, stored_lookup
+from markbook.llm.rows import readable, row_key, stored_lookup
 from markbook.scratch import materialize
 
 WALKS = 8
@@ -48,7 +48,7 @@ def edit_fingerprint(text: Column, seed: int = 0) -> Column:
     def kernel(texts: pa.Array) -> pa.Array:
         return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * WALKS, fingerprint_texts(texts, seed).ravel())
 
-    return apply_kernel(or_empty(text), lambda: kernel, "array<long>", _PIECE_BYTES)
+    return apply_kernel(readable(text), lambda: kernel, "array<long>", _PIECE_BYTES)
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -73,7 +73,7 @@ def is_near_copy(
     left: Column, right: Column, left_text: Column, right_text: Column, max_edits: int = MAX_EDITS
 ) -> Column:
     """Whether two fingerprints share a band, and their texts then prove to be within `max_edits`."""
-    distance = F.levenshtein(or_empty(left_text), or_empty(right_text), max_edits)
+    distance = F.levenshtein(readable(left_text), readable(right_text), max_edits)
     return F.when(F.arrays_overlap(bands(left), bands(right)), distance >= 0).otherwise(False)
 
 
@@ -93,7 +93,7 @@ def near_copy_groups(
     Null and empty texts are equal. Repeated rows and ids each keep their row. A null id names a group
     only if it has no other. Further columns are not read, and no rows give no rows.
     """
-    text = or_empty(text_col)
+    text = readable(text_col)
     keyed = docs.select(F.col(id_col).alias("doc_id"), row_key(id_col, text_col).alias("row_key"), text.alias("text"))
     keyed = keyed.withColumn("node", F.xxhash64("text"))
     printed = materialize(keyed.withColumn("fingerprint", edit_fingerprint(F.col("text"))).drop("text"), "fingerprints")

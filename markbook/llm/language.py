@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from markbook.llm.batches import Kernel, apply_kernel, pieces
-from markbook.llm.rows import or_empty
+from markbook.llm.rows import readable
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2_000
@@ -44,7 +44,7 @@ def learn_profiles(
     bounds what is collected.
     """
     counts = (
-        labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
+        labelled.select(F.col(lang_col).cast("string").alias("lang"), readable(text_col).alias("text"))
         .dropna()
         .mapInArrow(_partial_counts, "lang string, gram long, count long")
         .groupBy("lang", "gram")
@@ -89,7 +89,7 @@ def _guessed(docs: DataFrame, profiles: Profiles, size: int, text_col: str) -> D
         kind = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
         return lambda texts: pa.array([guess(text) for text in texts.to_pylist()], kind)
 
-    guesses = apply_kernel(or_empty(text_col), make_kernel, "struct<lang_pred: string, score: double>")
+    guesses = apply_kernel(readable(text_col), make_kernel, "struct<lang_pred: string, score: double>")
     return docs.select(F.struct("*").alias("row"), guesses.alias("guess"))
 
 

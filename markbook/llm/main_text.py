@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from markbook.llm.batches import pieces
 from markbook.llm.html_blocks import TEXT_TAGS, Block, text_blocks
-from markbook.llm.rows import or_empty, stored_lookup
+from markbook.llm.rows import readable, stored_lookup
 
 # What a page costs beside its markup, so that a host of empty pages is sliced too.
 PAGE_OVERHEAD_BYTES = 512
@@ -63,7 +63,7 @@ def extract_main_text(pages: DataFrame, options: ExtractionOptions = ExtractionO
     as one, so that copies do not erase each other. Of two equally good bodies the first counts. Further
     columns are not read, and no rows give no rows.
     """
-    hosted = pages.select("page_id", "url", _host(F.col("url")).alias("host"), or_empty("html").alias("html"))
+    hosted = pages.select("page_id", "url", _host(F.col("url")).alias("host"), readable("html").alias("html"))
     host_bytes = F.sum(F.octet_length("html") + PAGE_OVERHEAD_BYTES)
     slice_counts = hosted.groupBy("host").agg(F.ceil(host_bytes / options.slice_bytes).alias("slices"))
     part = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("slices", F.lit(1)))
@@ -112,7 +112,7 @@ def token_spread(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndarr
 
 
 def _host(url: Column) -> Column:
-    name = F.regexp_extract(F.lower(or_empty(url)), r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)
+    name = F.regexp_extract(F.lower(readable(url)), r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)
     return F.xxhash64(name)
 
 

@@ -49,8 +49,8 @@ def find_personal_data(
     def kernel(texts: pa.Array) -> pa.Array:
         return pa.array([spans for _, spans in _scan(texts, model)], _SPANS)
 
-    spans = apply_kernel(F.col(text_col), lambda: kernel, "array<struct<start: int, end: int, kind: string>>")
-    return docs.withColumn(output, spans)
+    returns = "array<struct<start: int, end: int, kind: string>>"
+    return docs.withColumn(output, apply_kernel(F.make_valid_utf8(text_col), lambda: kernel, returns))
 
 
 def mask_personal_data(docs: DataFrame, model: SemiCrf | None = None, text_col: str = "text") -> DataFrame:
@@ -63,7 +63,7 @@ def mask_personal_data(docs: DataFrame, model: SemiCrf | None = None, text_col:
     def kernel(texts: pa.Array) -> pa.Array:
         return pa.array([_masked(text, spans) if spans else text for text, spans in _scan(texts, model)], pa.string())
 
-    return docs.withColumn(text_col, apply_kernel(F.col(text_col), lambda: kernel, "string"))
+    return docs.withColumn(text_col, apply_kernel(F.make_valid_utf8(text_col), lambda: kernel, "string"))
 
 
 def describe_spans(spans: Column) -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markbook.llm.batches import apply_kernel
-from markbook.llm.rows import or_empty
+from markbook.llm.rows import readable
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
 FEATURE_SLOTS = 1 << 16
@@ -120,7 +120,7 @@ def train_quality_model(
     The sample holds the distinct texts of lowest hash, so it depends neither on partitioning nor on how
     often a text is copied. Null and empty texts get no votes. Without any text, every score will be 0.5.
     """
-    texts = docs.select(or_empty(text_col).alias("text"))
+    texts = docs.select(readable(text_col).alias("text"))
     voted = texts.select(apply_kernel(F.col("text"), lambda: _vote_kernel, "binary").alias("votes"))
     patterns = voted.groupBy("votes").count().toArrow().sort_by("votes")
     counts = patterns["count"].to_numpy()
@@ -147,7 +147,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
         scores = _sigmoid(np.bincount(owners, weights[slots] * values, len(texts)))
         return pa.array(np.where(words.counts > 0, scores, 0.0))
 
-    return docs.withColumn(output, apply_kernel(or_empty(text_col), lambda: kernel, "double"))
+    return docs.withColumn(output, apply_kernel(readable(text_col), lambda: kernel, "double"))
 
 
 class _Words:

@@ -21,6 +21,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def readable(text: Column | str) -> Column:
+    """Like `or_empty`, and with bytes that are not UTF-8 replaced by U+FFFD, so that Python can decode it."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def row_key(id_col: str, text_col: str) -> Column:
     """A non-null join key that tells apart rows which share an id, and spreads copies of a text evenly."""
     return F.xxhash64(id_col, text_col)
