@@ -15,6 +15,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from pathlib import PurePosixPath
 from typing import Any
 from urllib.parse import unquote, urlsplit
 
@@ -191,19 +192,23 @@ class Update(Snapshot):
         return {bare_path(unquote(uri)) for (uri,) in found.select("_file").distinct().collect()}
 
     def _take_out(self, name: str, files: set[str]) -> list[str]:
-        """Stop using some files of a table, given by bare path, and return their locations."""
+        """Stop using some files of a table, given by bare path, and return the locations to read them from.
+
+        A cloned folder with subfolders goes whole, because their names may hold the values of columns.
+        """
         if not files:
             return []
         names_in = defaultdict(list)
         for uri in sorted(self.table(name).inputFiles()):
             parent, _, file_name = bare_path(unquote(uri)).rpartition("/")
             names_in[parent].append(file_name)
+        leaving = files | {str(above) for file in files for above in PurePosixPath(file).parent.parents}
         kept, taken = [], []
         for folder in self.folders(name):
             members = [f"{folder}/{file_name}" for file_name in names_in[bare_path(folder)]] or [folder]
-            others = [member for member in members if bare_path(member) not in files]
+            others = [member for member in members if bare_path(member) not in leaving]
             kept += [folder] if others == members else others
-            taken += [member for member in members if bare_path(member) in files]
+            taken += [member for member in members if bare_path(member) in leaving]
         self._stored(name).folders = kept
         return taken
 

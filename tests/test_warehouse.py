@@ -87,6 +87,15 @@ def test_a_patch_rewrites_one_file_of_a_folder_and_no_change_rewrites_nothing(sp
     assert (grade_ids(warehouse), len(warehouse.superseded_files())) == (list(range(40)), 2)
 
 
+def test_a_patch_of_a_partitioned_source_keeps_the_values_in_its_folder_names(spark, warehouse, tmp_path):
+    source = str(tmp_path / "by-course")
+    table(spark, "fact_grades", [fact(1), fact(2, course_sk=2)]).write.partitionBy("course_sk").parquet(source)
+    with warehouse.update() as update:
+        update.clone("fact_grades", [source])
+        update.patch("fact_grades", frame(spark, [(2, "final")], grade_id="bigint", exam_type="string"), "grade_id")
+    assert sorted(values(warehouse.table("fact_grades"), "course_sk", "exam_type")) == [(1, "quiz"), (2, "final")]
+
+
 def test_compaction_happens_once_and_only_files_of_this_run_are_retired(spark, warehouse, tmp_path):
     original = table_path(write_tables(tmp_path, fact_grades=[fact(1)]), "fact_grades")
     with warehouse.update() as update:
