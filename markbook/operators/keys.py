@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markbook.operators.numbering import number_rows
 from markbook.operators.ordered import first_per_key
+from markbook.session import concurrently
 
 
 def assign_keys(rows: DataFrame, stored: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -16,8 +18,16 @@ def assign_keys(rows: DataFrame, stored: DataFrame, key: str, order: Sequence[st
 
     The keys depend on the data alone, so a retried task or a repeated run assigns the same ones.
     """
-    highest = stored.select(F.zeroifnull(F.max(key))).scalar()
-    return number_rows(rows, order, key).withColumn(key, F.col(key) + highest)
+    jobs = [partial(number_rows, rows, order, key), stored.select(F.zeroifnull(F.max(key))).first]
+    numbered, (highest,) = concurrently(rows.sparkSession, jobs)
+    return numbered.withColumn(key, F.col(key) + highest)
+
+
+def complete_keys(rows: DataFrame, stored: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Like `assign_keys` for the rows whose `key` is null, which get the flag `is_new`. All rows are stored once."""
+    # Nulls sort first, so the new rows take the next free keys.
+    numbered = assign_keys(rows.withColumnRenamed(key, "_known"), stored, key, ["_known", *order])
+    return numbered.withColumns({key: F.coalesce("_known", key), "is_new": F.isnull("_known")}).drop("_known")
 
 
 def absent_rows(incoming: DataFrame, stored: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

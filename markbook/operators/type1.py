@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markbook.functions.conditions import first_true
-from markbook.operators.keys import assign_keys
-from markbook.scratch import materialize
+from markbook.operators.keys import complete_keys
 
 
 def upsert(
@@ -25,7 +24,7 @@ def upsert(
     position = F.struct(*order)
     has_no_key = F.isnull(surrogate_key)
     action = first_true({"inserted": has_no_key, "untouched": F.isnull("first_seen")}, "updated")
-    merged = materialize(
+    merged = (
         stored.unionByName(incoming, allowMissingColumns=True)
         .groupBy(natural_key)
         .agg(
@@ -33,8 +32,6 @@ def upsert(
             F.max_by(F.struct(*attributes), position).alias("latest"),
             F.min(F.when(has_no_key, position)).alias("first_seen"),
         )
-        .select(surrogate_key, natural_key, "latest.*", "first_seen.*", action.alias("load_action")),
-        "upsert",
+        .select(surrogate_key, natural_key, "latest.*", "first_seen.*", action.alias("load_action"))
     )
-    newcomers = assign_keys(merged.where(has_no_key), stored, surrogate_key, order)
-    return merged.where(~has_no_key).unionByName(newcomers).select(*stored.columns, "load_action")
+    return complete_keys(merged, stored, surrogate_key, order).select(*stored.columns, "load_action")

@@ -7,8 +7,8 @@ file is refused if it would close a version before it began or open one that is
 Whether a file is refused depends on which earlier files were. Instead of a job per file, each
 pass judges all files at once against the verdicts of the pass before. A verdict is final once
 all earlier ones are, so the passes reach the one sequential answer: in one pass if all files are
-sound, and usually in two if some are not. A later pass replays only the keys of the files whose
-verdict has just changed, and no pass sees a stored key that the delivery does not name.
+sound, and usually in two if some are not. A later pass replays only the keys for which a file
+with a changed verdict opens a version, and no pass sees a stored key that the delivery does not name.
 
 A key's lines are cut into segments, one per file and block of line ids, and only the ends of
 each segment meet the key's other segments. That keeps a dominant key out of any one task.
@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 
 from markbook.functions.conditions import first_true
 from markbook.functions.dates import OPEN_END
-from markbook.operators.keys import assign_keys
+from markbook.operators.keys import complete_keys
 from markbook.operators.ordered import block_of, earlier_rows
 from markbook.schemas import LOAD_ORDER
-from markbook.scratch import materialize, materialize_and_measure
+from markbook.scratch import materialize_and_measure
 
 
 @dataclass(frozen=True)
@@ -70,14 +70,11 @@ def apply_snapshots(history: DataFrame, lines: DataFrame, versioning: Versioning
         versioning: The dimension's keys and rules.
     """
     key = versioning.surrogate_key
-    candidates = materialize(_candidates(history, lines, versioning), "version-candidates")
-    changes, faults = _settle(candidates, [key, *lines.columns], versioning)
+    changes, faults = _settle(_candidates(history, lines, versioning), versioning)
+    changes = complete_keys(changes.select(key, *lines.columns, "_next_start", "_closes"), history, key, LOAD_ORDER)
     ending = {"valid_to": F.coalesce("_next_start", F.lit(OPEN_END)), "is_current": F.isnull("_next_start")}
-    # New versions have no stored key and so sort first, which gives them the next free keys.
-    numbered = assign_keys(changes.withColumnRenamed(key, "_stored"), history, key, ["_stored", *LOAD_ORDER])
-    versions = numbered.withColumns({key: F.coalesce("_stored", key), **ending})
     files = (
-        numbered.where("_stored IS NULL")
+        changes.where("is_new")
         .select("file_id", "_closes")
         .unionByName(faults.select(*LOAD_ORDER, "fault"), allowMissingColumns=True)
         .groupBy("file_id")
@@ -88,7 +85,7 @@ def apply_snapshots(history: DataFrame, lines: DataFrame, versioning: Versioning
             F.min("line_id").alias("fault_line_id"),
         )
     )
-    return Revision(versions.select(*history.columns), files)
+    return Revision(changes.withColumns(ending).select(*history.columns), files)
 
 
 def _candidates(history: DataFrame, lines: DataFrame, versioning: Versioning) -> DataFrame:
@@ -120,7 +117,7 @@ def _candidates(history: DataFrame, lines: DataFrame, versioning: Versioning) ->
     )
 
 
-def _settle(candidates: DataFrame, columns: Sequence[str], versioning: Versioning) -> tuple[DataFrame, DataFrame]:
+def _settle(candidates: DataFrame, versioning: Versioning) -> tuple[DataFrame, DataFrame]:
     """Judge the files until the faulty ones are exactly those that the pass took as refused.
 
     Returns the versions that are then opened or closed, each with its `_next_start` and whether it
@@ -128,22 +125,23 @@ def _settle(candidates: DataFrame, columns: Sequence[str], versioning: Versionin
     """
     key = versioning.natural_key
     faulty_files = F.collect_set(F.when(F.isnotnull("fault"), F.col("file_id")))
-
-    def replay(rows: DataFrame, refused: set[int]) -> DataFrame:
-        replayed = _replay(rows, refused, versioning).where("NOT _refused OR fault IS NOT NULL")
-        return replayed.select(*columns, "_next_start", "_closes", "fault")
-
     refused: set[int] = set()
-    judged, found = materialize_and_measure(replay(candidates, refused), "version-changes", faulty=faulty_files)
-    changes = judged.where("fault IS NULL")
+    # The first pass also stores the candidates for later ones. They are the rows with a null `_refused`.
+    first = _replay(candidates, refused, versioning).unionByName(candidates, allowMissingColumns=True)
+    judged, found = materialize_and_measure(first, "judged-versions", faulty=faulty_files)
+    candidates = judged.where("_refused IS NULL").select(*candidates.columns)
+    ever_opened, changes = judged.where("_refused IS NOT NULL"), judged.where("NOT _refused AND fault IS NULL")
     while overturned := refused.symmetric_difference(found["faulty"]):
         refused = set(found["faulty"])
-        affected = candidates.where(F.col("file_id").isin(overturned)).select(key).distinct()
+        affected = ever_opened.where(F.col("file_id").isin(overturned) & F.isnull("_scope")).select(key)
         standing_faults = judged.where("fault IS NOT NULL").join(affected, key, "left_anti")
-        replayed = replay(candidates.join(affected, key, "left_semi"), refused).unionByName(standing_faults)
-        judged, found = materialize_and_measure(replayed, "version-changes", faulty=faulty_files)
-        changes = changes.join(affected, key, "left_anti").unionByName(judged.where("fault IS NULL"))
-    return changes.drop("fault"), judged.where("fault IS NOT NULL")
+        replayed = _replay(candidates.join(affected, key, "left_semi"), refused, versioning)
+        judged, found = materialize_and_measure(
+            replayed.unionByName(standing_faults), "judged-versions", faulty=faulty_files
+        )
+        ever_opened = ever_opened.unionByName(judged)
+        changes = changes.join(affected, key, "left_anti").unionByName(judged.where("NOT _refused AND fault IS NULL"))
+    return changes, judged.where("fault IS NOT NULL")
 
 
 def _replay(candidates: DataFrame, refused: set[int], versioning: Versioning) -> DataFrame:

@@ -69,7 +69,8 @@ def write_and_measure(rows: DataFrame, folder: str, layout: Columns | None, **me
         rows = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
     if layout:
         rows = rows.select(*(F.col(name).cast(kind) for name, kind in layout.items()))
-    rows.write.parquet(folder)
+    # Nothing reads a folder before this call returns, so it needs no marker of success.
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
     return observation.get if metrics else {}
 
 
