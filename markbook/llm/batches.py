@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 20
 
 Kernel = Callable[[pa.Array], pa.Array]
 Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)

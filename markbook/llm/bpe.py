@@ -21,16 +21,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markbook.llm.batches import Kernel, apply_kernel
-from markbook.llm.rows import or_empty
+from markbook.llm.rows import readable
 
 # The pre-tokenisation of the public 50k byte-level vocabularies: no token spans two matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 250_000
 LONGEST_MEMO_KEY = 64
 
 Pair = tuple[int, int]
@@ -79,19 +80,9 @@ def encode(
     A null or empty text has no tokens. Every row stays, repeated ones too, and no rows give no rows.
     A column named like `output` is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary.tokens, vocabulary.halves))
-
-    def make_kernel() -> Kernel:
-        split = regex.compile(pattern).findall
-        packed_ids = _Memo(BacktrackingEncoder(Vocabulary(*shared.value)).packed_ids).__getitem__
-
-        def kernel(texts: pa.Array) -> pa.Array:
-            packed = [b"".join(map(packed_ids, split(text))) for text in texts.to_pylist()]
-            return pa.array([np.frombuffer(ids, np.int32) for ids in packed], pa.list_(pa.int32()))
-
-        return kernel
-
-    return docs.withColumn(output, apply_kernel(or_empty(text_col), make_kernel, "array<int>"))
+    shared = _shared(docs, vocabulary)
+    ids = apply_kernel(readable(text_col), lambda: _encoder(Vocabulary(*shared.value), pattern), "array<int>")
+    return docs.withColumn(output, ids)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids", output: str = "decoded") -> DataFrame:
@@ -100,20 +91,28 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids",
     The result is null for a null list, and for one with a null or unknown id. Rows and columns are
     treated as by `encode`.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary.tokens)
+    shared = _shared(rows, vocabulary)
+    return rows.withColumn(output, apply_kernel(F.col(ids_col), lambda: _decoder(Vocabulary(*shared.value)), "binary"))
+
+
+def encode_and_decode(
+    docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", pattern: str = SPLIT_PATTERN
+) -> DataFrame:
+    """Add `token_ids` and `decoded` as `encode` and then `decode` do, but with one Python worker per task."""
+    shared = _shared(docs, vocabulary)
 
     def make_kernel() -> Kernel:
-        tokens = pa.array([token or None for token in shared.value], pa.binary())
+        to_ids, to_bytes = _encoder(Vocabulary(*shared.value), pattern), _decoder(Vocabulary(*shared.value))
 
-        def kernel(lists: pa.Array) -> pa.Array:
-            ids = lists.flatten()
-            known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
-            offsets = np.append(0, lists.value_lengths().fill_null(0).to_numpy().cumsum())
-            return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.take(known), mask=lists.is_null()), b"")
+        def kernel(texts: pa.Array) -> pa.Array:
+            ids = to_ids(texts)
+            return pa.StructArray.from_arrays([ids, to_bytes(ids)], ["ids", "bytes"])
 
         return kernel
 
-    return rows.withColumn(output, apply_kernel(F.col(ids_col), make_kernel, "binary"))
+    both = apply_kernel(readable(text_col), make_kernel, "struct<ids: array<int>, bytes: binary>")
+    fields = {"token_ids": F.col("token_ids.ids"), "decoded": F.col("token_ids.bytes")}
+    return docs.withColumn("token_ids", both).withColumns(fields)
 
 
 class BacktrackingEncoder:
@@ -170,6 +169,34 @@ class BacktrackingEncoder:
         return None
 
 
+def _shared(rows: DataFrame, vocabulary: Vocabulary) -> Broadcast:
+    """The vocabulary's fields as plain values, which executors can unpickle without this package."""
+    return rows.sparkSession.sparkContext.broadcast((vocabulary.tokens, vocabulary.halves))
+
+
+def _encoder(vocabulary: Vocabulary, pattern: str) -> Kernel:
+    split = regex.compile(pattern).findall
+    packed_ids = _Memo(BacktrackingEncoder(vocabulary).packed_ids).__getitem__
+
+    def kernel(texts: pa.Array) -> pa.Array:
+        packed = [b"".join(map(packed_ids, split(text))) for text in texts.to_pylist()]
+        return pa.array([np.frombuffer(ids, np.int32) for ids in packed], pa.list_(pa.int32()))
+
+    return kernel
+
+
+def _decoder(vocabulary: Vocabulary) -> Kernel:
+    tokens = pa.array([token or None for token in vocabulary.tokens], pa.binary())
+
+    def kernel(lists: pa.Array) -> pa.Array:
+        ids = lists.flatten()
+        known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
+        offsets = np.append(0, lists.value_lengths().fill_null(0).to_numpy().cumsum())
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.take(known), mask=lists.is_null()), b"")
+
+    return kernel
+
+
 def _compatible(pair: Pair, halves: dict[int, Pair], merges: dict[Pair, int]) -> bool:
     """Whether two tokens survive side by side: undo their merges, latest first, and watch the seam.
 

@@ -52,9 +52,8 @@ def report_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes that they decode to."""
-    vocabulary = standard_vocabulary(tokenizer_dir)
-    encoded = bpe.encode(read_corpus_table(spark, data_dir, "documents"), vocabulary).select("doc_id", "token_ids")
-    return bpe.decode(encoded, vocabulary).select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return bpe.encode_and_decode(docs, standard_vocabulary(tokenizer_dir)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
