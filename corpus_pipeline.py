@@ -47,13 +47,11 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null text counts as empty.
     """
-    vocabulary = standard_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary, output="round_trips")
     checks = {
         "n_tokens": F.size("token_ids").cast("long"),
-        "round_trips": F.col("round_trips") == or_empty("text").cast("binary"),
+        "round_trips": F.col("decoded") == or_empty("text").cast("binary"),
     }
-    return decoded.withColumns(checks).drop("text")
+    return bpe.encode_and_decode(docs, standard_vocabulary()).withColumns(checks).drop("text", "decoded")
 
 
 STAGES = [
