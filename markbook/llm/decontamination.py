@@ -11,19 +11,24 @@
 
 Words are runs of letters and digits, in lower case. A copy that differs only in case, punctuation and
 spacing is always found. An edited copy is found if one of its windows stays within the radius.
+
+No text and no window is shuffled: the index is broadcast, and passages are cut out during the scan. An
+index too large for one broadcast is dealt into parts, and the documents are scanned once for each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import chain, combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from markbook.llm.rows import or_empty, row_key, stored_lookup
-from markbook.scratch import materialize
+from markbook.llm.rows import MAX_BROADCAST_ROWS, or_empty, row_key, stored_lookup
+from markbook.scratch import materialize, materialize_and_measure
 
 # Window widths in words, each about a quarter more than the one before. Longer items use the last.
 WIDTHS = (1, 2, 3, 4, 5, 6, 8, 10, 12, 16, 20, 25, 31, 39, 49, 63)
@@ -31,12 +36,17 @@ WIDTHS = (1, 2, 3, 4, 5, 6, 8, 10, 12, 16, 20, 25, 31, 39, 49, 63)
 
 @dataclass(frozen=True)
 class MatchOptions:
-    """What counts as a copy, and how far the search reaches. Fewer `blocks` suit a larger benchmark."""
+    """What counts as a copy, and how far the search reaches.
+
+    By default an item takes about 750 index rows of 80 bytes; a `radius` below `blocks` needs only 45.
+    `index_rows` is how many are broadcast at once. It changes no result.
+    """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
     radius: int = 7
     blocks: int = 4
+    index_rows: int = MAX_BROADCAST_ROWS
 
 
 def find_benchmark_passages(
@@ -54,21 +64,11 @@ def find_benchmark_passages(
     further columns are not read, and an empty table on either side gives no rows.
     """
     items = materialize(_weighted_items(benchmark, options.shingle_words), "benchmark-items")
-    keyed = docs.select(
-        F.col(id_col).alias("doc_id"), row_key(id_col, text_col).alias("row_key"), F.col(text_col).alias("text")
-    )
-    passages = _passages(keyed, _candidates(keyed, items, options))
-    scored = (
-        passages.join(items.select("item_key", "item_id", "weights"), "item_key")
-        .withColumn("shingles", _shingles(F.col("passage"), options.shingle_words))
-        .withColumn("similarity", _weighted_jaccard(F.col("shingles"), F.col("weights")))
-    )
-    best = F.min_by("first_word", F.struct(-F.col("similarity"), "first_word"))
-    return (
-        scored.groupBy("doc_id", "row_key", "item_id")
-        .agg(best.alias("first_word"), F.max("similarity").alias("similarity"))
-        .where(F.col("similarity") >= options.min_similarity)
+    worded = docs.select(
+        F.col(id_col).alias("doc_id"), row_key(id_col, text_col).alias("row_key"), _words(text_col).alias("words")
     )
+    verified = [materialize(_verified(hits, items, options), "passages") for hits in _hits(worded, items, options)]
+    return _best_passages(reduce(DataFrame.union, verified))
 
 
 def flag_contamination(
@@ -121,8 +121,11 @@ def window_fingerprints(windows: DataFrame, widest: int = WIDTHS[-1]) -> DataFra
     return windows.select(*kept, F.col(counters[0][-1]).alias("fingerprint"))
 
 
-def join_within_radius(probes: DataFrame, indexed: DataFrame, options: MatchOptions) -> DataFrame:
-    """Join rows of equal `width` whose `fingerprint`s lie within the radius, once for each block that finds them."""
+def joins_within_radius(probes: DataFrame, indexed: DataFrame, options: MatchOptions) -> Iterator[DataFrame]:
+    """For each part of the index, the rows of equal `width` whose `fingerprint`s lie within the radius.
+
+    A pair appears once for each block that finds it.
+    """
     if not 2 <= options.blocks <= 64:
         raise ValueError("A fingerprint is cut into 2 to 64 blocks.")
     block_bits = 64 // options.blocks
@@ -142,12 +145,13 @@ def join_within_radius(probes: DataFrame, indexed: DataFrame, options: MatchOpti
         .withColumns({"block": F.col("block").bitwiseXOR(F.col("flip")), "indexed": F.col("fingerprint")})
         .drop("flip", "width", "fingerprint")
     )
-    return (
-        probes.withColumn("block", F.explode(F.array(keys)))
-        .join(stored_lookup(index, "hamming-index"), "block")
-        .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("indexed"))) <= options.radius)
-        .drop("block", "indexed")
-    )
+    index, measured = materialize_and_measure(index, "hamming-index", size=F.count("*"))
+    part_count = max(math.ceil(measured["size"] / options.index_rows), 1)
+    blocks = probes.withColumn("block", F.explode(F.array(keys)))
+    is_close = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("indexed"))) <= options.radius
+    for number in range(part_count):
+        part = index.where(F.pmod(F.xxhash64(*index.columns), F.lit(part_count)) == number)
+        yield blocks.join(F.broadcast(part), "block").where(is_close).drop("block", "indexed")
 
 
 def _judged(docs: DataFrame, benchmark: DataFrame, options: MatchOptions, id_col: str, text_col: str) -> DataFrame:
@@ -165,28 +169,34 @@ def _judged(docs: DataFrame, benchmark: DataFrame, options: MatchOptions, id_col
     return keyed.join(findings, same_row, "left")
 
 
-def _candidates(docs: DataFrame, items: DataFrame, options: MatchOptions) -> DataFrame:
-    """Per document, the `places` where an item of `length` words may `begin`; below 0 if the copy is cut off."""
+def _hits(docs: DataFrame, items: DataFrame, options: MatchOptions) -> Iterator[DataFrame]:
+    """The windows from word `start` of a document that resemble the one from word `offset` of an item."""
     widths = sorted(row.width for row in items.select("width").distinct().collect()) or WIDTHS[-1:]
     ladder = F.array([F.struct(F.lit(width).alias("width"), F.lit(_stride(width)).alias("stride")) for width in widths])
-    hashed_docs = docs.select("row_key", _hashes(_words("text"))).select("*", F.inline(ladder))
+    hashed_docs = docs.select("*", _hashes(F.col("words"))).select("*", F.inline(ladder))
     hashed_items = items.select("item_key", F.size("words").alias("length"), "width", _hashes(F.col("words")))
     probes = window_fingerprints(_slide(hashed_docs), widths[-1])
     indexed = window_fingerprints(_slide(hashed_items.withColumn("stride", F.lit(1))), widths[-1])
-    hits = join_within_radius(probes, indexed.withColumnRenamed("start", "offset"), options)
-    place = F.struct("item_key", "length", (F.col("start") - F.col("offset")).alias("begin"))
-    return hits.groupBy("row_key").agg(F.collect_set(place).alias("places"))
-
-
-def _passages(docs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The words at each candidate place. A document is split into words once, however many places it has."""
-    candidates = stored_lookup(candidates, "benchmark-candidates", entries=F.size("places"))
-    suspects = docs.join(candidates, "row_key").select("doc_id", "row_key", "places", _words("text").alias("words"))
-    first_word = F.greatest("begin", F.lit(0))
-    passage = F.slice("words", first_word + 1, F.col("begin") + F.col("length") - first_word)
-    return suspects.select("*", F.inline("places")).select(
-        "doc_id", "row_key", "item_key", first_word.alias("first_word"), passage.alias("passage")
+    return joins_within_radius(probes, indexed.withColumnRenamed("start", "offset"), options)
+
+
+def _verified(hits: DataFrame, items: DataFrame, options: MatchOptions) -> DataFrame:
+    """The passages that are similar enough. One is cut short where the item would overhang the document."""
+    begin = F.col("start") - F.col("offset")
+    first_word = F.greatest(begin, F.lit(0))
+    passage = F.slice("words", first_word + 1, begin + F.col("length") - first_word)
+    scored = (
+        hits.select("doc_id", "row_key", "item_key", first_word.alias("first_word"), passage.alias("passage"))
+        .join(items.select("item_key", "item_id", "weights"), "item_key")
+        .withColumn("shingles", _shingles(F.col("passage"), options.shingle_words))
+        .withColumn("similarity", _weighted_jaccard(F.col("shingles"), F.col("weights")))
     )
+    return _best_passages(scored).where(F.col("similarity") >= options.min_similarity)
+
+
+def _best_passages(scored: DataFrame) -> DataFrame:
+    first_word = F.min_by("first_word", F.struct(-F.col("similarity"), "first_word")).alias("first_word")
+    return scored.groupBy("doc_id", "row_key", "item_id").agg(first_word, F.max("similarity").alias("similarity"))
 
 
 def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:

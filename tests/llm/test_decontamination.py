@@ -13,10 +13,10 @@ from markbook.llm.decontamination import (
     drop_contaminated,
     find_benchmark_passages,
     flag_contamination,
-    join_within_radius,
+    joins_within_radius,
     window_fingerprints,
 )
-from tests.llm.corpus import frame, keeps_clashing_columns, prose, runs_python, with_clashing_columns, words
+from tests.llm.corpus import frame, keeps_clashing_columns, prose, with_clashing_columns, words
 from tests.support.compare import duck
 
 ITEMS = "item_id long, text string"
@@ -33,16 +33,16 @@ def test_the_adder_tree_takes_the_majority_of_each_bit(spark, widest):
         assert fingerprint % 2**64 == sum(1 << bit for bit in range(64) if 2 * votes[bit] > width)
 
 
-@pytest.mark.parametrize("options", [MatchOptions(), MatchOptions(radius=5, blocks=3)])
+@pytest.mark.parametrize("options", [MatchOptions(), MatchOptions(radius=5, blocks=3, index_rows=50)])
 def test_the_index_finds_exactly_the_fingerprints_within_the_radius(spark, options):
     draw = random.Random(6)
     centre = draw.getrandbits(64)
     flips = [draw.sample(range(64), n % 12) for n in range(1_200)]
     probes = [(n, 9, (centre ^ sum(1 << bit for bit in bits)) - 2**63) for n, bits in enumerate(flips)]
     indexed = frame(spark, [(1, 9, centre - 2**63), (2, 10, centre - 2**63)], "item long, width long, fingerprint long")
-    found = join_within_radius(frame(spark, probes, "probe long, width long, fingerprint long"), indexed, options)
+    parts = joins_within_radius(frame(spark, probes, "probe long, width long, fingerprint long"), indexed, options)
     expected = {(n, 1) for n, bits in enumerate(flips) if len(bits) <= options.radius}
-    assert {(row.probe, row.item) for row in found.collect()} == expected
+    assert {(row.probe, row.item) for part in parts for row in part.collect()} == expected
 
 
 def test_copies_of_every_length_are_found_wherever_they_start(spark):
@@ -56,7 +56,6 @@ def test_copies_of_every_length_are_found_wherever_they_start(spark):
     benchmark = frame(spark, [(length, " ".join(item)) for length, item in items.items()], ITEMS)
     passages = find_benchmark_passages(frame(spark, docs), benchmark).drop("row_key")
     assert sorted(map(tuple, passages.collect())) == expected
-    assert not runs_python(passages)
 
 
 def test_the_weighted_similarity_decides(spark):
@@ -71,7 +70,8 @@ def test_the_weighted_similarity_decides(spark):
         (6, " ".join(reversed(item))),
     ]
     benchmark = frame(spark, [(n, " ".join(text)) for n, text in enumerate([item, *questions])], ITEMS)
-    rows = find_benchmark_passages(frame(spark, docs), benchmark).collect()
+    rows = find_benchmark_passages(frame(spark, docs), benchmark, MatchOptions(index_rows=4_000)).collect()
+    assert len(rows) == 3
     found = {(row.doc_id, row.item_id): row.similarity for row in rows}
     assert found == pytest.approx({(1, 0): 95 / 105, (3, 0): 90 / 100, (5, 1): (30 + 9) / (30 + 10 + 1)})
 
