@@ -88,7 +88,8 @@ def near_copy_groups(
 
     Links are those of `is_near_copy`, so none is false. The chance of finding one falls as the edits become
     a larger share of the text. Equal texts are compared once, and only texts that share a band with another
-    are dealt to tiles, of about twice `chunk_bytes`.
+    are dealt to tiles, of about twice `chunk_bytes`. A crowd of texts that share a band without being near
+    copies still costs a comparison per pair, spread over many tasks.
 
     Null and empty texts are equal. Repeated rows and ids each keep their row. A null id names a group
     only if it has no other. Further columns are not read, and no rows give no rows.

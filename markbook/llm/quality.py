@@ -118,7 +118,9 @@ def train_quality_model(
     """Fit the label model to the votes on all documents, and the scorer to at most `max_training_docs` of them.
 
     The sample holds the distinct texts of lowest hash, so it depends neither on partitioning nor on how
-    often a text is copied. Null and empty texts get no votes. Without any text, every score will be 0.5.
+    often a text is copied. Beside it, only one count per pattern of votes is collected.
+
+    Null and empty texts get no votes. Without any text, every score will be 0.5.
     """
     texts = docs.select(readable(text_col).alias("text"))
     voted = texts.select(apply_kernel(F.col("text"), lambda: _vote_kernel, "binary").alias("votes"))
