@@ -13,9 +13,8 @@ Repetition alone would lose a reprinted article and keep every reader's comment,
 - Without a declared article, the unique runs in and beside the core stay too, up to the heading before it.
 - Blocks that the markup calls furniture go, and so do link lists outside the body.
 
-A large host is dealt by page content into slices of bounded size, each with its own suffix array. Every
-page is in a slice, and every slice sees the host's templates. A passage that only a handful of a large
-host's pages share may count as unique.
+A large host is dealt into slices of bounded size, whose suffix arrays `host_suffixes` merges. So a spread
+counts all the pages of the host, and no result depends on how it was sliced.
 """
 
 from __future__ import annotations
@@ -26,11 +25,11 @@ from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markbook.llm.batches import pieces
+from markbook.llm.host_suffixes import SliceIndex, host_totals, pack_stream, unpack_stream
 from markbook.llm.html_blocks import TEXT_TAGS, Block, text_blocks
 from markbook.llm.rows import readable, stored_lookup
 
@@ -47,7 +46,10 @@ _LAYOUT = np.dtype({"names": Block._fields[2:], "formats": ["?"] * 2 + ["<i4"] *
 
 @dataclass(frozen=True)
 class ExtractionOptions:
-    """A repeat has `repeat_tokens` or more. A template is on `template_share` of at least `template_pages` pages."""
+    """A repeat has `repeat_tokens` or more. A template is on `template_share` of at least `template_pages` pages.
+
+    `slice_bytes` is how much markup a task works on at once. It changes no result.
+    """
 
     repeat_tokens: int = 6
     template_share: float = 0.9
@@ -59,56 +61,28 @@ def extract_main_text(pages: DataFrame, options: ExtractionOptions = ExtractionO
     """For each row of `page_id`, `url` and `html`: the first two and `text`, its kept blocks, one per line.
 
     Null or empty markup, and a page of nothing but furniture, give the empty text. Pages with a null or
-    hostless URL count as one host. Repeated rows each keep their row, but pages with the same text count
+    hostless URL count as one host. Repeated rows each keep their row, but pages with the same blocks count
     as one, so that copies do not erase each other. Of two equally good bodies the first counts. Further
     columns are not read, and no rows give no rows.
     """
     hosted = pages.select("page_id", "url", _host(F.col("url")).alias("host"), readable("html").alias("html"))
     host_bytes = F.sum(F.octet_length("html") + PAGE_OVERHEAD_BYTES)
     slice_counts = hosted.groupBy("host").agg(F.ceil(host_bytes / options.slice_bytes).alias("slices"))
-    part = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("slices", F.lit(1)))
-    sliced = hosted.join(stored_lookup(slice_counts.where("slices > 1"), "large-hosts"), "host", "left").select(
-        "page_id", "url", F.xxhash64("host", part).alias("slice"), "html"
+    slices = F.coalesce("slices", F.lit(1))
+    part = F.pmod(F.xxhash64("page_id", "url", "html"), slices)
+    dealt = hosted.join(stored_lookup(slice_counts.where("slices > 1"), "large-hosts"), "host", "left").select(
+        F.xxhash64("host", part).alias("slice"), "host", slices.alias("slices"), "page_id", "url", "html"
     )
 
-    def extract(parsed: pa.Table) -> pa.Table:
-        return parsed.select(["page_id", "url"]).append_column("text", _main_texts(parsed, options))
-
-    identity = sliced.select("page_id", "url").schema.toDDL()
-    parsed = sliced.mapInArrow(_parse, f"{identity}, slice long, text string, tags string, layout binary")
-    return parsed.groupBy("slice").applyInArrow(extract, f"{identity}, text string")
+    def extract(parsed: pa.Table, totals: pa.Table) -> pa.Table:
+        return parsed.select(["page_id", "url"]).append_column("text", _main_texts(parsed, totals, options))
 
-
-def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The suffixes sorted by their first `depth` tokens, and whether each shares those with the one before.
-
-    Prefix doubling sorts by twice as many tokens in each round. Suffixes that agree that far stay in the
-    order of their positions; a longer repeat is just a chain of such agreements.
-    """
-    ranks, sorted_by = tokens.astype(np.int64) + 1, 1
-    while True:
-        reach = min(sorted_by, depth - sorted_by)
-        keys = ranks * (ranks.max(initial=0) + 1)
-        keys[: max(len(keys) - reach, 0)] += ranks[reach:]
-        order = np.argsort(keys, kind="stable")
-        agrees = np.diff(keys[order], prepend=-1) == 0
-        ranks[order] = np.cumsum(~agrees)
-        sorted_by += reach
-        if sorted_by >= depth:
-            return order, agrees
-
-
-def token_spread(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndarray:
-    """For each token, the most pages that share a substring of `length` tokens around it. `pages` ascends."""
-    order, agrees = suffix_array(tokens, length)
-    whole = (np.searchsorted(pages, pages, side="right") - np.arange(len(pages)) >= length)[order]
-    runs, starts = np.cumsum(~agrees)[whole], order[whole]
-    new_page = (np.diff(runs, prepend=0) > 0) | (np.diff(pages[starts], prepend=-1) != 0)
-    sharing = np.bincount(runs[new_page])[runs]
-    spread = np.ones(len(tokens), np.int64)
-    for offset in range(length):
-        spread[starts + offset] = np.maximum(spread[starts + offset], sharing)
-    return spread
+    parsed = dealt.mapInArrow(_parse, f"{dealt.drop('html').schema.toDDL()}, stream binary, layout binary")
+    # Every pass takes all columns from this one shuffle, so Spark reuses it and parses a page once.
+    sliced = parsed.repartition("slice").groupBy("slice")
+    totals = host_totals(sliced, options.repeat_tokens).groupBy("slice")
+    identity = dealt.select("page_id", "url").schema.toDDL()
+    return sliced.cogroup(totals).applyInArrow(extract, f"{identity}, text string")
 
 
 def _host(url: Column) -> Column:
@@ -117,45 +91,29 @@ def _host(url: Column) -> Column:
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the markup by its blocks before the shuffle: their texts and tags as lines, and their packed layout."""
+    """Replace the markup by its blocks before the shuffle: their packed stream and their packed layout."""
     for pages in pieces(batches):
         parsed = [text_blocks(page) for page in pages["html"].to_pylist()]
         yield (
             pages.drop_columns("html")
-            .append_column("text", pa.array(["\n".join(block.text for block in page) for page in parsed]))
-            .append_column("tags", pa.array(["\n".join(block.tag for block in page) for page in parsed]))
+            .append_column("stream", pa.array([pack_stream((b.tag, b.text) for b in page) for page in parsed]))
             .append_column("layout", pa.array([np.array([b[2:] for b in page], _LAYOUT).tobytes() for page in parsed]))
         )
 
 
-def _main_texts(parsed: pa.Table, options: ExtractionOptions) -> pa.Array:
-    pages = list(zip(*(parsed[name].to_pylist() for name in ("text", "tags", "layout")), strict=True))
-    spreads = _block_spreads({text: tags for text, tags, _ in sorted(pages)}, options.repeat_tokens)
-    template_spread = max(options.template_pages, options.template_share * len(spreads))
+def _main_texts(parsed: pa.Table, totals: pa.Table, options: ExtractionOptions) -> pa.Array:
+    streams, layouts = parsed["stream"].to_pylist(), parsed["layout"].to_pylist()
+    spreads, host_pages = SliceIndex(streams, options.repeat_tokens).block_spreads(totals["tallies"].to_pylist())
+    template_spread = max(options.template_pages, options.template_share * host_pages)
 
-    def main_text(text: str, tags: str, layout: bytes) -> str:
-        page = _Page(text.split("\n"), tags.split("\n"), np.frombuffer(layout, _LAYOUT), spreads[text])
+    def main_text(stream: bytes, layout: bytes) -> str:
+        if not stream:
+            return ""
+        tags, blocks = unpack_stream(stream)
+        page = _Page(blocks, tags, np.frombuffer(layout, _LAYOUT), spreads[stream])
         return "\n".join(compress(page.blocks, page.kept(template_spread)))
 
-    return pa.array([main_text(*page) if page[0] else "" for page in pages], pa.string())
-
-
-def _block_spreads(tags_by_text: dict[str, str], repeat_tokens: int) -> dict[str, np.ndarray]:
-    """For each non-empty page text, the spread that more than half of each block's words reach."""
-    texts = [text for text in tags_by_text if text]
-    if not texts:
-        return {}
-    block_counts = np.array([text.count("\n") + 1 for text in texts])
-    tagged = zip("\n".join(map(tags_by_text.get, texts)).split("\n"), "\n".join(texts).split("\n"), strict=True)
-    streams = pc.split_pattern(pa.array([f"<{tag}> {block}" for tag, block in tagged]), " ")
-    sizes = streams.value_lengths().to_numpy()
-    block_of = np.repeat(np.arange(len(sizes)), sizes)
-    page_of = np.repeat(np.arange(len(texts)), block_counts)[block_of]
-    spread = token_spread(streams.values.dictionary_encode().indices.to_numpy(), page_of, repeat_tokens)
-    tag_places = sizes.cumsum() - sizes
-    spread[tag_places] = 0
-    by_block = np.sort(block_of * (len(texts) + 1) + spread) % (len(texts) + 1)
-    return dict(zip(texts, np.split(by_block[tag_places + sizes // 2], block_counts.cumsum()[:-1]), strict=True))
+    return pa.array(map(main_text, streams, layouts), pa.string())
 
 
 class _Page:

@@ -12,8 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from markbook.llm import queries
+from markbook.llm.host_suffixes import Runs, anchors, suffix_array
 from markbook.llm.html_blocks import text_blocks
-from markbook.llm.main_text import ExtractionOptions, extract_main_text, suffix_array, token_spread
+from markbook.llm.main_text import ExtractionOptions, extract_main_text
 from tests.llm.corpus import frame, prose, stored, with_clashing_columns
 
 PAGES = "page_id long, url string, html string"
@@ -43,7 +44,18 @@ def test_spread_counts_different_pages_and_ignores_matches_across_their_ends():
         for place in range(len(page))
     ]
     page_of = np.repeat(np.arange(len(pages)), [len(page) for page in pages])
-    assert token_spread(np.concatenate(pages), page_of, 4).tolist() == expected
+    runs = Runs(np.concatenate(pages), page_of, 4, chosen=np.ones(len(page_of), bool))
+    assert runs.token_spread(runs.page_counts(np.ones(len(pages), bool))).tolist() == expected
+
+
+@pytest.mark.parametrize("length", [2, 3, 6])
+@pytest.mark.parametrize("alphabet", [2, 10_000])
+def test_anchors_depend_on_their_own_tokens_and_leave_no_gap(length, alphabet):
+    marks = random.Random(length).choices(range(alphabet), k=2_000)
+    substrings = [marks[at : at + length] for at in range(len(marks) - length + 1)]
+    chosen = anchors(np.array(marks), length)[: len(substrings)]
+    assert chosen.tolist() == [min(substring) in (substring[0], substring[-1]) for substring in substrings]
+    assert np.diff(np.flatnonzero(chosen), prepend=-1, append=len(chosen)).max() < length
 
 
 @pytest.mark.parametrize(
@@ -92,6 +104,27 @@ def test_an_article_loses_the_hosts_template_but_not_what_a_few_pages_share(spar
     assert extracted(spark, pages + mirror) == texts + [reprint] * 12
 
 
+@pytest.mark.parametrize("slice_bytes", [1 << 20, 10_000, 300])
+def test_a_notice_on_two_pages_goes_and_copies_count_once_however_the_host_is_sliced(spark, slice_bytes):
+    articles = [prose(80, n) for n in range(40)]
+    endings = [prose(15, 1_000 + n // 2) if n < 20 else prose(15, 2_000 + n) for n in range(40)]
+    markups = [f"<div>{article}</div><div>{ending}</div>" for article, ending in zip(articles, endings, strict=True)]
+    expected = [articles[n] if n < 20 else f"{articles[n]}\n{endings[n]}" for n in range(40)]
+    template, copied = prose(10, seed=3_000), prose(30, seed=3_001)
+    # If the copies counted apart, the template would be on only a third of its host's pages, and stay.
+    mirrored = [f"<article><p>{article}<p>{template}</article>" for article in articles[:20]] + [copied] * 40 + [None]
+    pages = [(n, "http://example.org/", markup) for n, markup in enumerate(markups)]
+    pages += [(n, "http://mirror.example.org/", markup) for n, markup in enumerate(mirrored, 40)]
+    assert extracted(spark, pages, slice_bytes=slice_bytes) == expected + articles[:20] + [copied] * 40 + [""]
+
+
+def test_pages_are_parsed_and_shuffled_once(spark, small_dir):
+    articles = queries.extract_articles(spark, small_dir)
+    assert articles.count() == len(articles.collect())
+    final_plan = articles._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final_plan.count("MapInArrow") == 1
+
+
 LAYOUTS = [
     "<div class=a>{menu}</div><div class=b><h1>{title}</h1><p>{one}<p>{two}</div><div class=c>{remarks}</div>",
     "<h1>{title}</h1><div class=b><div>{one}</div><div>{two}</div></div><div class=c>{remarks}</div><p>{teaser}",
