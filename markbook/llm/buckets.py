@@ -1,8 +1,12 @@
 """From candidate buckets to groups of linked documents, without listing the pairs of a bucket.
 
 Buckets are cut into tiles of bounded size. A task compares the members of a tile and reports only a
-spanning forest of the links that it finds, so a crowd of near copies costs rows in proportion to its
-members. Connected components then join the forests.
+spanning forest of the links that it finds. Connected components then join the forests.
+
+A crowded bucket takes two passes. The first puts each member into two random tiles, which connects the
+bulk of a crowd of near copies. Those members need not meet again, so the second pass only brings the
+bucket's other members together with all. No link between groups is lost, and the work grows with the
+crowd times the members left over, not with the square of the crowd.
 """
 
 from __future__ import annotations
@@ -50,29 +54,26 @@ def link_within_buckets(
 ) -> DataFrame:
     """Links between the `node`s that `compare` unites, from rows with a bigint `bucket` and `node`.
 
-    A bucket whose `size` adds up to more than `chunk_size` is dealt into chunks, and each two chunks meet
-    in a `tile`, so every pair of the bucket meets somewhere. `compare` gets whole tiles, sorted, with
-    the other columns of `members`, which is read twice.
+    They connect the same nodes as a comparison of all pairs of each bucket would. A bucket is crowded if its
+    `size` adds up to more than `chunk_size`, and a tile holds about two chunks at most. `compare` gets
+    whole `tile`s, sorted, with the other columns of `members`, which is read several times.
     """
     chunk_counts = members.groupBy("bucket").agg(F.ceil(F.sum(size) / chunk_size).alias("chunks"))
     crowded = stored_lookup(chunk_counts.where("chunks > 1"), "crowded-buckets")
-    chunks = F.coalesce("chunks", F.lit(1))
-    own = F.pmod(F.xxhash64("node"), chunks)
+    chunk = F.pmod(F.xxhash64("bucket", "deal", "node"), F.col("chunks"))
     tiles = (
         members.join(crowded, "bucket", "left")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
-        .withColumn("tile", F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other")))
-        .drop("bucket", "chunks", "other")
+        .withColumn("deal", F.explode_outer(F.when(F.isnotnull("chunks"), F.lit([0, 1]))))
+        .withColumn("tile", F.xxhash64("bucket", "deal", chunk))
     )
-
-    def spanning_forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_tiles(batches):
-            forest = Forest(rows["node"].to_numpy())
-            compare(rows, forest)
-            yield forest.links()
-
-    ordered = tiles.repartition("tile").sortWithinPartitions("tile", "node")
-    return ordered.mapInArrow(spanning_forests, "node long, lower long").distinct()
+    compared = ["tile", *members.drop("bucket").columns]
+    links = _spanning_links(tiles.select(*compared), compare)
+    if crowded.isEmpty():
+        return links
+    roots = connected_components(links)
+    crowds = members.withColumn("size", size).join(crowded, "bucket", "left_semi").join(roots, "node", "left")
+    left_over = _tiles_across_groups(crowds.withColumn("root", F.coalesce("root", "node")), chunk_size)
+    return _spanning_links(left_over.select(*compared), compare).union(roots.select("node", "root"))
 
 
 def tile_mates(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -97,6 +98,44 @@ def label_groups(docs: DataFrame, links: DataFrame) -> DataFrame:
     return splittable_join(rooted, firsts, ["root"]).drop("root")
 
 
+def _tiles_across_groups(crowds: DataFrame, chunk_size: int) -> DataFrame:
+    """Tiles in which every two members of a bucket meet, unless both have the `root` of its largest group.
+
+    That group, the bulk, and the rest are dealt into chunks apart, those of the rest numbered first.
+    """
+    bulk = F.max(F.struct("size", "root"))
+    splits = (
+        crowds.groupBy("bucket", "root")
+        .agg(F.sum("size").alias("size"))
+        .groupBy("bucket")
+        .agg(
+            bulk["root"].alias("bulk_root"),
+            F.ceil(bulk["size"] / chunk_size).alias("bulk_chunks"),
+            F.ceil((F.sum("size") - bulk["size"]) / chunk_size).alias("rest_chunks"),
+        )
+    )
+    in_bulk, draw = F.col("root") == F.col("bulk_root"), F.xxhash64("node")
+    bulk_chunks, rest_chunks = F.col("bulk_chunks"), F.col("rest_chunks")
+    own = F.when(in_bulk, rest_chunks + F.pmod(draw, bulk_chunks)).otherwise(F.pmod(draw, rest_chunks))
+    partners = F.when(in_bulk, rest_chunks).otherwise(rest_chunks + bulk_chunks)
+    return (
+        crowds.join(stored_lookup(splits.where("rest_chunks > 0"), "unsettled-buckets"), "bucket")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .withColumn("tile", F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other")))
+    )
+
+
+def _spanning_links(tiles: DataFrame, compare: Callable[[pa.Table, Forest], None]) -> DataFrame:
+    def spanning_forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_tiles(batches):
+            forest = Forest(rows["node"].to_numpy())
+            compare(rows, forest)
+            yield forest.links()
+
+    ordered = tiles.repartition("tile").sortWithinPartitions("tile", "node")
+    return ordered.mapInArrow(spanning_forests, "node long, lower long").distinct()
+
+
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Regroup sorted batches so that none ends inside a tile."""
     unfinished: list[pa.RecordBatch] = []
