@@ -75,7 +75,12 @@ def identify_language(
 def drop_unidentified(
     docs: DataFrame, profiles: Profiles, min_score: float = MIN_SCORE, text_col: str = "text"
 ) -> DataFrame:
-    """The rows, unchanged, for which `identify_language` names a language with at least `min_score`."""
+    """The rows, unchanged, for which `identify_language` names a language with at least `min_score`.
+
+    Without profiles no language can be ruled out, so only null texts and those without letters go.
+    """
+    if not profiles:
+        return docs.where(readable(text_col).rlike(r"\p{L}"))
     guessed = _guessed(docs, profiles, DOCUMENT_PROFILE_SIZE, text_col)
     accepted = (F.col("guess.lang_pred") != UNDETERMINED) & (F.col("guess.score") >= min_score)
     return guessed.where(accepted).select("row.*")

@@ -66,6 +66,11 @@ def test_texts_of_no_known_language_are_dropped(spark, profiles):
     assert keeps_clashing_columns(kept)
 
 
+def test_a_corpus_without_labels_loses_only_its_texts_without_letters(spark):
+    docs = frame(spark, [(None, text) for text in ("word", "язык", None, "12 34")], LABELLED)
+    assert sorted(row.text for row in drop_unidentified(docs, learn_profiles(docs)).collect()) == ["word", "язык"]
+
+
 def test_nothing_is_learned_from_no_rows(spark):
     assert learn_profiles(frame(spark, [], LABELLED)) == {}
     assert identify_language(frame(spark, [(1, "word")]), {}).collect() == [(1, "word", "und", 0.0)]
