@@ -22,7 +22,8 @@ from markbook.scratch import materialize
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letters, or resemble none of the languages that `docs` is labelled with.
 
-    A document without a label is judged by its text like any other.
+    A document without a label is judged by its text like any other. If none has a label, all texts with
+    letters stay.
     """
     return drop_unidentified(docs, learn_profiles(docs))
 
