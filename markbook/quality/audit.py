@@ -10,29 +10,57 @@ from pyspark.sql import functions as F
 
 from markbook.functions.conditions import all_present
 from markbook.loading.lookups import FOREIGN_KEYS, Dimensions
-from markbook.quality.constraints import current_violations, unmatched_keys, validity_violations
+from markbook.quality.constraints import current_violations, validity_violations
 from markbook.quality.rules import UNIQUE_COLUMNS, VALUE_RULES, is_legal
 
 
 def audit_star(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """A row per table and rule, with the number of `violations` and whether it `passed`."""
-    findings = []
-    for table, rows in {**dimensions._asdict(), "fact_grades": facts}.items():
-        illegal = {f"legal {name}": F.count_if(~is_legal(name)) for name in rows.columns if name in VALUE_RULES}
-        repeats = {f"unique {name}": F.count(name) - F.count_distinct(name) for name in UNIQUE_COLUMNS[table]}
-        findings.append(_count_violations(table, rows, {"no nulls": F.count_if(~all_present(rows.columns)), **illegal}))
-        findings.append(_count_violations(table, rows, repeats))
+    """A row per table and rule, with the number of `violations` and whether it `passed`.
 
+    One pass over the facts checks their values and foreign keys. Only their ids are read again, because
+    counting those together with the keys would leave nothing to add up before the shuffle.
+    """
     students = dimensions.dim_student
-    orphans = {f"known {key}": F.sum(F.when(F.col("column_name") == key, F.col("row_count"))) for key in FOREIGN_KEYS}
-    findings += [
+    findings = [
+        _count_fact_violations(facts, dimensions),
         _count_violations("dim_student", validity_violations(students), {"no overlapping versions": F.count("*")}),
         _count_violations("dim_student", current_violations(students), {"one current version": F.count("*")}),
-        _count_violations("fact_grades", unmatched_keys(facts, dimensions), orphans),
     ]
+    for table, rows in dimensions._asdict().items():
+        breaches = {rule: F.count_if(broken) for rule, broken in _row_breaches(rows).items()}
+        findings.append(_count_violations(table, rows, breaches))
+    for table, rows in {**dimensions._asdict(), "fact_grades": facts}.items():
+        repeats = {f"unique {name}": F.count(name) - F.count_distinct(name) for name in UNIQUE_COLUMNS[table]}
+        findings.append(_count_violations(table, rows, repeats))
     return reduce(DataFrame.union, findings).withColumn("passed", F.col("violations") == 0)
 
 
+def _row_breaches(rows: DataFrame) -> dict[str, Column]:
+    """For each rule that a row can break by itself, whether it does."""
+    illegal = {f"legal {name}": ~is_legal(name) for name in rows.columns if name in VALUE_RULES}
+    return {"no nulls": ~all_present(rows.columns), **illegal}
+
+
+def _count_fact_violations(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Tally the facts by rule and key, and count the keys that are not known. No key of a row's breach is."""
+    keys = {rule: F.when(broken, 0) for rule, broken in _row_breaches(facts).items()}
+    keys |= {f"known {key}": F.col(key) for key in FOREIGN_KEYS}
+    known = [
+        values.select(F.lit(f"known {key}").alias("rule"), F.col(key).cast("bigint").alias("key"))
+        for key, values in dimensions.key_values().items()
+    ]
+    unknown = (
+        facts.select(*(key.cast("bigint").alias(rule) for rule, key in keys.items()))
+        .unpivot([], list(keys), "rule", "key")
+        .where("key IS NOT NULL")
+        .groupBy("rule", "key")
+        .count()
+        .join(reduce(DataFrame.union, known), ["rule", "key"], "left_anti")
+    )
+    counts = {rule: F.sum(F.when(F.col("rule") == rule, F.col("count"))) for rule in keys}
+    return _count_violations("fact_grades", unknown, counts)
+
+
 def _count_violations(table: str, rows: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
     """Evaluate an aggregate per rule in one pass, and return a row for each."""
     return (

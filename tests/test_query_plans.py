@@ -121,3 +121,10 @@ def test_the_search_for_earlier_attempts_splits_a_dominant_series(spark, configu
     shared = {name: F.when(F.col("grade_id") % 3 == 0, value).otherwise(F.col(name)) for name, value in series.items()}
     plan = final_plan_of(retakes(facts.repartition(8).withColumns(shared), students))
     assert "SortMergeJoin(skew=true) LeftSemi" in plan
+
+
+def test_the_audit_reads_only_the_ids_of_the_facts_twice(spark, small_dir):
+    plan = plan_of(JOBS["audit_warehouse"](spark, small_dir))
+    scans = re.findall(r"fact_grades\.parquet.*?ReadSchema: (\S+)", plan, re.DOTALL)
+    assert len(scans) == 2
+    assert "struct<grade_id:bigint>" in scans
