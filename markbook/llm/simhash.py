@@ -8,6 +8,8 @@ No link is lost, and equal fingerprints are compared only once.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations, islice, repeat
@@ -24,7 +26,10 @@ from markbook.llm.rows import or_empty, row_key, stored_lookup
 from markbook.scratch import materialize
 
 HASH_SEED = 42
-SHINGLES_AT_ONCE = 1 << 15
+# A stretch of this size has few enough words for 16-bit counts of their votes.
+STRETCH_BYTES = 1 << 16
+
+_GAP = re.compile(rb"\s|\Z")
 
 
 @dataclass(frozen=True)
@@ -51,11 +56,21 @@ def simhash(text: Column, shingle_words: int) -> Column:
     """
 
     def kernel(texts: pa.Array) -> pa.Array:
-        return pa.array([_fingerprint(text, shingle_words) for text in texts.to_pylist()], pa.int64())
+        return pa.array([fingerprint_of(text, shingle_words) for text in texts.to_pylist()], pa.int64())
 
     return apply_kernel(or_empty(text).cast("binary"), lambda: kernel, "long")
 
 
+def fingerprint_of(text: bytes, shingle_words: int) -> int:
+    """The `simhash` of one text. However long it is, only a stretch of it is split into words at a time."""
+    votes, count = np.zeros(64, np.int64), 0
+    for shingles in _shingles_by_stretch(text, shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        count += len(hashes)
+    return int(np.packbits(2 * votes > count).view(np.int64)[0])
+
+
 def near_duplicate_groups(
     docs: DataFrame, options: SimHashOptions = SimHashOptions(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -120,12 +135,15 @@ def _unite_close(rows: pa.Table, forest: Forest, max_distance: int) -> None:
         forest.unite(left[close], right[close])
 
 
-def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    columns = [islice(words, skip, None) for skip in range(min(shingle_words, len(words)))]
-    hashes = map(xxhash.xxh64_intdigest, map(b" ".join, zip(*columns, strict=False)), repeat(HASH_SEED))
-    votes, shingles = np.zeros(64, np.int64), 0
-    while len(some := np.fromiter(islice(hashes, SHINGLES_AT_ONCE), np.uint64)):
-        votes += np.unpackbits(some.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-        shingles += len(some)
-    return int(np.packbits(2 * votes > shingles).view(np.int64)[0])
+def _shingles_by_stretch(text: bytes, length: int) -> Iterator[Iterator[bytes]]:
+    """Stretches end between words, and each hands its last words on to the shingles of the next."""
+    words, start, any_whole = [], 0, False
+    while start < len(text):
+        end = _GAP.search(text, start + STRETCH_BYTES).end()
+        words += text[start:end].lower().split()
+        start = end
+        if len(words) >= length:
+            yield map(b" ".join, zip(*(islice(words, skip, None) for skip in range(length)), strict=False))
+            words, any_whole = words[len(words) - length + 1 :], True
+    if words and not any_whole:
+        yield iter([b" ".join(words)])

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import string
-from collections.abc import Iterable
+import tracemalloc
+from collections.abc import Callable, Iterable
 from pathlib import Path
+from typing import Any
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -52,6 +54,15 @@ def runs_python(rows: DataFrame) -> bool:
     return any(node in plan for node in ("EvalPython", "InArrow", "InPandas", "ExistingRDD"))
 
 
+def with_peak_bytes(function: Callable[..., Any], *arguments: Any) -> tuple[Any, int]:
+    """The result of a call, and the most memory that Python held for it at once."""
+    tracemalloc.start()
+    try:
+        return function(*arguments), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def components(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
     """The smallest node that each node is connected with."""
     groups = {node: {node} for node in nodes}

@@ -9,9 +9,17 @@ from collections import Counter
 import pytest
 import xxhash
 
-from markbook.llm import queries
+from markbook.llm import queries, simhash
 from markbook.llm.simhash import SimHashOptions, drop_near_duplicates, hamming_links, near_duplicate_groups
-from tests.llm.corpus import components, frame, keeps_clashing_columns, prose, stored, with_clashing_columns
+from tests.llm.corpus import (
+    components,
+    frame,
+    keeps_clashing_columns,
+    prose,
+    stored,
+    with_clashing_columns,
+    with_peak_bytes,
+)
 
 
 def plain_simhash(text):
@@ -26,6 +34,21 @@ def close_pairs(fingerprints):
     return [(a, b) for a, left in items for b, right in items if a < b and ((left ^ right) % 2**64).bit_count() <= 4]
 
 
+@pytest.mark.parametrize("stretch_bytes", [1, 7, 50])
+def test_a_fingerprint_does_not_depend_on_where_stretches_end(monkeypatch, stretch_bytes):
+    monkeypatch.setattr(simhash, "STRETCH_BYTES", stretch_bytes)
+    draw = random.Random(8)
+    for size in range(120):
+        text = "".join(draw.choices("abCÉé \t\n\x0b\x1c\xa0", k=size))
+        assert simhash.fingerprint_of(text.encode(), 4) % 2**64 == plain_simhash(text)
+
+
+def test_a_very_long_text_is_fingerprinted_in_less_memory_than_it_takes_itself():
+    text = f"{prose(1_000, seed=1)} " * 300
+    _, peak = with_peak_bytes(simhash.fingerprint_of, text.encode(), 4)
+    assert peak < len(text)
+
+
 def test_the_job_equals_the_comparison_of_all_pairs(spark, medium_dir):
     fingerprints = {doc["doc_id"]: plain_simhash(doc["text"]) for doc in stored(medium_dir, "documents")}
     groups = components(fingerprints, close_pairs(fingerprints))
