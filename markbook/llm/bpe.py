@@ -13,6 +13,8 @@ import base64
 from array import array
 from collections.abc import Callable, Hashable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import iadd, itemgetter
 from pathlib import Path
 from typing import Any
 
@@ -33,6 +35,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 MEMO_ENTRIES = 250_000
 LONGEST_MEMO_KEY = 64
+# Listing a text's matches is quicker than taking them one by one, but needs some 25 times its size.
+LONGEST_LISTED_TEXT = 1 << 16
 
 Pair = tuple[int, int]
 
@@ -81,7 +85,7 @@ def encode(
     A column named like `output` is replaced.
     """
     shared = _shared(docs, vocabulary)
-    ids = apply_kernel(readable(text_col), lambda: _encoder(Vocabulary(*shared.value), pattern), "array<int>")
+    ids = apply_kernel(readable(text_col), lambda: encoder(Vocabulary(*shared.value), pattern), "array<int>")
     return docs.withColumn(output, ids)
 
 
@@ -102,7 +106,7 @@ def encode_and_decode(
     shared = _shared(docs, vocabulary)
 
     def make_kernel() -> Kernel:
-        to_ids, to_bytes = _encoder(Vocabulary(*shared.value), pattern), _decoder(Vocabulary(*shared.value))
+        to_ids, to_bytes = encoder(Vocabulary(*shared.value), pattern), _decoder(Vocabulary(*shared.value))
 
         def kernel(texts: pa.Array) -> pa.Array:
             ids = to_ids(texts)
@@ -115,6 +119,23 @@ def encode_and_decode(
     return docs.withColumn("token_ids", both).withColumns(fields)
 
 
+def encoder(vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> Kernel:
+    """What a task of `encode` applies to its texts. A long text needs little memory beyond its own and its ids'."""
+    splitter = regex.compile(pattern)
+    packed_ids = _Memo(BacktrackingEncoder(vocabulary).packed_ids).__getitem__
+
+    def packed_text(text: str) -> bytes | bytearray:
+        if len(text) <= LONGEST_LISTED_TEXT:
+            return b"".join(map(packed_ids, splitter.findall(text)))
+        return reduce(iadd, map(packed_ids, map(itemgetter(0), splitter.finditer(text))), bytearray())
+
+    def kernel(texts: pa.Array) -> pa.Array:
+        ids = [np.frombuffer(packed_text(text), np.int32) for text in texts.to_pylist()]
+        return pa.array(ids, pa.list_(pa.int32()))
+
+    return kernel
+
+
 class BacktrackingEncoder:
     """Encodes one match of the split pattern at a time."""
 
@@ -174,17 +195,6 @@ def _shared(rows: DataFrame, vocabulary: Vocabulary) -> Broadcast:
     return rows.sparkSession.sparkContext.broadcast((vocabulary.tokens, vocabulary.halves))
 
 
-def _encoder(vocabulary: Vocabulary, pattern: str) -> Kernel:
-    split = regex.compile(pattern).findall
-    packed_ids = _Memo(BacktrackingEncoder(vocabulary).packed_ids).__getitem__
-
-    def kernel(texts: pa.Array) -> pa.Array:
-        packed = [b"".join(map(packed_ids, split(text))) for text in texts.to_pylist()]
-        return pa.array([np.frombuffer(ids, np.int32) for ids in packed], pa.list_(pa.int32()))
-
-    return kernel
-
-
 def _decoder(vocabulary: Vocabulary) -> Kernel:
     tokens = pa.array([token or None for token in vocabulary.tokens], pa.binary())
 

@@ -8,11 +8,12 @@ import random
 import unicodedata
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
 from markbook.llm import bpe, queries
-from tests.llm.corpus import frame, keeps_clashing_columns, prose, stored, with_clashing_columns
+from tests.llm.corpus import frame, keeps_clashing_columns, prose, stored, with_clashing_columns, with_peak_bytes
 
 AWKWARD_TEXTS = [
     None,
@@ -60,6 +61,13 @@ def test_a_very_long_word_takes_linear_time(spark, vocabulary):
     assert bpe.decode(bpe.encode(frame(spark, [(1, word)]), vocabulary), vocabulary).first().decoded.decode() == word
 
 
+def test_a_very_long_text_is_encoded_in_a_few_times_its_size(vocabulary):
+    text = f"{prose(500, seed=1)} it's  12%\n\n" * 200
+    ids, peak = with_peak_bytes(bpe.encoder(vocabulary), pa.array([text]))
+    assert ids.to_pylist() == [library_encoder(vocabulary)(text)]
+    assert peak < 5 * len(text)
+
+
 def test_a_token_that_no_merge_reaches_serves_only_a_whole_match(spark):
     vocabulary = bpe.Vocabulary.from_tokens([*(bytes([byte]) for byte in range(256)), b"bc", b"ab", b"cd", b"abcd"])
     rows = bpe.encode(frame(spark, [(1, "abcd"), (2, "abcdd")]), vocabulary).orderBy("doc_id").collect()
