@@ -105,7 +105,10 @@ def drop_near_duplicates(
 def hamming_links(fingerprints: DataFrame, options: SimHashOptions = SimHashOptions()) -> DataFrame:
     """Links that connect the same values of the bigint column `node` as all pairs within the distance do."""
     keys = [F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(mask)) for mask in _key_masks(options)]
-    members = fingerprints.select("node").distinct().withColumn("bucket", F.explode(F.array(keys)))
+    # Adaptive execution would size the tasks by the fingerprints, each of which is about to become many rows.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = fingerprints.select("node").distinct().repartition(tasks, F.xxhash64("node"))
+    members = spread.withColumn("bucket", F.explode(F.array(keys)))
     compare = partial(_unite_close, max_distance=options.max_distance)
     return link_within_buckets(members, compare, options.chunk_size, F.lit(1))
 
