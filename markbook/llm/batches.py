@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from typing import TypeVar
 
@@ -25,11 +27,23 @@ def pieces(batches: Iterable[Batch], limit: int = PIECE_BYTES) -> Iterator[Batch
             yield batch
 
 
+def release_memory() -> None:
+    """Hand the memory that this process has freed back to the system.
+
+    Spark keeps its Python workers between tasks. Arrow and the C library would each hold on to the most
+    that any task took from them, so a worker would grow from one kind of task to the next.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def apply_kernel(values: Column, make_kernel: Callable[[], Kernel], returns: str, limit: int = PIECE_BYTES) -> Column:
     """The results of a kernel that each task sets up once and then calls piece by piece."""
 
     def run_kernel(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(make_kernel(), pieces(batches, limit))
+        yield from map(make_kernel(), pieces(batches, limit))
+        release_memory()
 
     # Kernels are deterministic. The mark stops the optimizer from running one again for each use of its result.
     return F.arrow_udf(run_kernel, returns).asNondeterministic()(values)

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from markbook.llm.batches import release_memory
 from markbook.llm.rows import stored_lookup
 from markbook.operators.components import connected_components
 from markbook.operators.joins import splittable_join
@@ -131,6 +132,7 @@ def _spanning_links(tiles: DataFrame, compare: Callable[[pa.Table, Forest], None
             forest = Forest(rows["node"].to_numpy())
             compare(rows, forest)
             yield forest.links()
+        release_memory()
 
     ordered = tiles.repartition("tile").sortWithinPartitions("tile", "node")
     return ordered.mapInArrow(spanning_forests, "node long, lower long").distinct()

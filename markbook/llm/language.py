@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from markbook.llm.batches import Kernel, apply_kernel, pieces
+from markbook.llm.batches import Kernel, apply_kernel, pieces, release_memory
 from markbook.llm.rows import readable
 
 UNDETERMINED = "und"
@@ -134,6 +134,7 @@ def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             texts = piece["text"].filter(pc.equal(piece["lang"], lang)).to_pylist()
             grams, counts = _count_grams(" ".join(texts), letters)
             yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "count": counts})
+    release_memory()
 
 
 def _letter_table() -> np.ndarray:
