@@ -4,13 +4,21 @@ Several steps form one plan, in which Spark partitions the links once and reuses
 then stored, which cuts the lineage. The inflow of a hub is summed map-side, and adaptive execution splits
 its outgoing links between tasks.
 
+The next plan starts from that mix of the stored steps whose changes cancel best (reduced-rank
+extrapolation; Sidi, 2008). Its weights come from a few sums taken during the write, so it costs no
+further pass and saves many.
+
 Nodes without outgoing links spread their score evenly. That only scales the solution, so it is
 left out of the steps and restored by normalising at the end.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from itertools import pairwise, product
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markbook.operators.joins import splittable_join
@@ -18,6 +26,9 @@ from markbook.scratch import materialize, materialize_and_measure
 
 STEPS_PER_WRITE = 8
 
+# A node's score at the start of a plan and after each of its steps.
+_TRAIL = [f"score{step}" for step in range(STEPS_PER_WRITE + 1)]
+
 
 def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """A `score` for each `node`, averaging 1, from `links` (`source`, `target`, `weight`) among them.
@@ -26,22 +37,47 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     """
     outgoing = links.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     shares = splittable_join(links, outgoing, ["source"]).selectExpr("source", "target", "weight / outgoing AS share")
-    # A link to itself that carries nothing keeps each node in every step, and brings along its score before.
+    # A link to itself that carries nothing keeps each node in every step, and brings along its scores before.
     shares = materialize(shares.union(nodes.selectExpr("node", "node", "double(NULL)")), "shares")
-    scores = nodes.select("node", F.lit(1 / (1 - damping)).alias("score"))
-    change = F.zeroifnull(F.max(F.abs(1 - F.col("before") / F.col("score"))))
+    trails, start, record = nodes, F.lit(1 / (1 - damping)), math.inf
     while True:
-        for _ in range(STEPS_PER_WRITE):
-            scores = _step(scores, shares, damping)
-        scores, measured = materialize_and_measure(scores, "scores", change=change, mean=F.avg("score"))
+        trails = trails.select("node", start.alias(_TRAIL[0]))
+        for step in range(1, len(_TRAIL)):
+            trails = _step(trails, shares, damping, step)
+        trails, measured = materialize_and_measure(trails, "scores", **_progress())
+        start = F.col(_TRAIL[-1])
         if measured["change"] <= tolerance:
-            return scores.select("node", (F.col("score") / measured["mean"]).alias("score"))
+            return trails.select("node", (start / measured["mean"]).alias("score"))
+        # Plain steps always converge, so extrapolating only when the change has halved cannot stall.
+        if measured["change"] < record / 2:
+            start, record = _extrapolated(measured["products"]), measured["change"]
 
 
-def _step(scores: DataFrame, shares: DataFrame, damping: float) -> DataFrame:
-    inflow = F.zeroifnull(F.sum(F.col("share") * F.col("score")))
+def _step(trails: DataFrame, shares: DataFrame, damping: float, step: int) -> DataFrame:
+    earlier = [F.expr(f"max(if(share IS NULL, {score}, NULL)) AS {score}") for score in _TRAIL[:step]]
+    inflow = F.zeroifnull(F.sum(F.col("share") * F.col(_TRAIL[step - 1])))
     return (
-        splittable_join(shares, scores.selectExpr("node AS source", "score"), ["source"])
+        splittable_join(shares, trails.withColumnRenamed("node", "source"), ["source"])
         .groupBy(F.col("target").alias("node"))
-        .agg((1 + damping * inflow).alias("score"), F.max(F.when(F.isnull("share"), F.col("score"))).alias("before"))
+        .agg(*earlier, (1 + damping * inflow).alias(_TRAIL[step]))
     )
+
+
+def _progress() -> dict[str, Column]:
+    """The last step's greatest relative `change` and `mean` score, and the inner `products` of all steps' changes."""
+    changes = [f"({after} - {before}) / greatest({_TRAIL[-1]}, 1D)" for before, after in pairwise(_TRAIL)]
+    products = [f"sum(({min(pair)}) * ({max(pair)}))" for pair in product(changes, changes)]
+    return {
+        "change": F.zeroifnull(F.max(F.abs(F.expr(changes[-1])))),
+        "mean": F.avg(_TRAIL[-1]),
+        "products": F.expr(f"array({', '.join(products)})"),
+    }
+
+
+def _extrapolated(products: list[float]) -> Column:
+    """The mix of the steps' scores, with weights that add up to 1, whose mixed change is least."""
+    gram = np.reshape(products, (STEPS_PER_WRITE, STEPS_PER_WRITE))
+    ridge = 1e-12 * gram.trace() * np.eye(STEPS_PER_WRITE)
+    weights = np.linalg.solve(gram + ridge, np.ones(STEPS_PER_WRITE))
+    weights /= weights.sum()
+    return sum(F.col(score) * weight for score, weight in zip(_TRAIL[1:], weights.tolist(), strict=True))

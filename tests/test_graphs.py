@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from itertools import pairwise, permutations
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
+from markbook.operators import page_rank as ranking
 from markbook.operators.communities import communities
 from markbook.operators.components import connected_components
 from markbook.operators.page_rank import page_rank
@@ -71,6 +73,17 @@ def test_page_rank_solves_the_linear_system_without_broadcasts(spark, configure)
     assert_same_rows(scores, zip(nodes, exact_scores(nodes, links, 0.85), strict=True), tolerance=1e-4)
 
 
+def test_page_rank_settles_a_hub_that_swings_with_its_leaves_in_few_passes(spark, monkeypatch):
+    writes = Mock(wraps=ranking.materialize_and_measure)
+    monkeypatch.setattr(ranking, "materialize_and_measure", writes)
+    nodes = list(range(200))
+    links = [link for leaf in nodes[1:-1] for link in ((0, leaf, leaf), (leaf, 0, 1))]
+    scores = page_rank(*graph(spark, nodes, links))
+    assert_same_rows(scores, zip(nodes, exact_scores(nodes, links, 0.85), strict=True), tolerance=1e-7)
+    # Plain steps shrink the swing only by the damping, and would need 16 writes.
+    assert writes.call_count <= 3
+
+
 @pytest.mark.parametrize("folder", ["odd_dir", "medium_dir"])
 def test_transfer_rank_solves_the_linear_system(request, spark, folder):
     data_dir = request.getfixturevalue(folder)
