@@ -11,12 +11,11 @@ from __future__ import annotations
 
 import base64
 from array import array
-from collections.abc import Callable, Hashable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import iadd, itemgetter
 from pathlib import Path
-from typing import Any
 
 import ahocorasick
 import numpy as np
@@ -35,6 +34,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 MEMO_ENTRIES = 250_000
 LONGEST_MEMO_KEY = 64
+# A prime, so that the pairs of tokens spread evenly.
+PAIR_MEMO_SLOTS = 524_287
 # Listing a text's matches is quicker than taking them one by one, but needs some 25 times its size.
 LONGEST_LISTED_TEXT = 1 << 16
 
@@ -141,8 +142,7 @@ class BacktrackingEncoder:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         halves = vocabulary.halves
-        merges = {pair: token for token, pair in halves.items()}
-        self._compatible = _Memo(lambda pair: _compatible(pair, halves, merges))
+        self._compatible = _memoised_compatibility(vocabulary)
         self._lengths = [len(token) for token in vocabulary.tokens]
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         # No merge leads to these tokens, so they are used only for a match that is exactly one of them.
@@ -172,7 +172,7 @@ class BacktrackingEncoder:
         ids, position, token = [], 0, longest[0]
         while position < size:
             end = position + lengths[token]
-            if not dead_end[end] and (not ids or compatible[ids[-1], token]):
+            if not dead_end[end] and (not ids or compatible(ids[-1], token)):
                 ids.append(token)
                 position, token = end, longest[end]
             elif shorter[token] is not None:
@@ -226,14 +226,30 @@ def _compatible(pair: Pair, halves: dict[int, Pair], merges: dict[Pair, int]) ->
     return True
 
 
+def _memoised_compatibility(vocabulary: Vocabulary) -> Callable[[int, int], int]:
+    """`_compatible` behind a table of fixed size. A slot holds the latest pair that fell into it, and its verdict."""
+    halves, token_count = vocabulary.halves, len(vocabulary.tokens)
+    merges = {pair: token for token, pair in halves.items()}
+    slots = array("q", [-1]) * PAIR_MEMO_SLOTS
+
+    def compatible(left: int, right: int) -> int:
+        pair = left * token_count + right
+        slot = pair % PAIR_MEMO_SLOTS
+        if (known := slots[slot]) >> 1 != pair:
+            known = slots[slot] = pair << 1 | _compatible((left, right), halves, merges)
+        return known & 1
+
+    return compatible
+
+
 class _Memo(dict):
-    """The results of a function for short keys. It starts afresh when it is full."""
+    """The results of a function for short strings. It starts afresh when it is full."""
 
-    def __init__(self, compute: Callable[[Any], Any]) -> None:
+    def __init__(self, compute: Callable[[str], bytes]) -> None:
         super().__init__()
         self._compute = compute
 
-    def __missing__(self, key: Hashable) -> Any:
+    def __missing__(self, key: str) -> bytes:
         result = self._compute(key)
         if len(key) <= LONGEST_MEMO_KEY:
             if len(self) >= MEMO_ENTRIES:

@@ -68,6 +68,12 @@ def test_a_very_long_text_is_encoded_in_a_few_times_its_size(vocabulary):
     assert peak < 5 * len(text)
 
 
+def test_pairs_that_share_a_slot_of_the_memo_keep_their_own_verdicts(monkeypatch, vocabulary):
+    monkeypatch.setattr(bpe, "PAIR_MEMO_SLOTS", 3)
+    text = prose(2_000, seed=2)
+    assert bpe.encoder(vocabulary)(pa.array([text])).to_pylist() == [library_encoder(vocabulary)(text)]
+
+
 def test_a_token_that_no_merge_reaches_serves_only_a_whole_match(spark):
     vocabulary = bpe.Vocabulary.from_tokens([*(bytes([byte]) for byte in range(256)), b"bc", b"ab", b"cd", b"abcd"])
     rows = bpe.encode(frame(spark, [(1, "abcd"), (2, "abcdd")]), vocabulary).orderBy("doc_id").collect()
