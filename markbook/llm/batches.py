@@ -8,10 +8,11 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 PIECE_BYTES = 1 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Kernel = Callable[[pa.Array], pa.Array]
 Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
@@ -27,6 +28,16 @@ def pieces(batches: Iterable[Batch], limit: int = PIECE_BYTES) -> Iterator[Batch
             yield batch
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python about a piece at a time from now on, unless it already names a batch size.
+
+    Spark's default suits narrow rows. A batch of texts is tens of megabytes, which a task holds three times:
+    as queued rows, as Arrow buffers outside the heap, and in its worker. No result depends on the size.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, PIECE_BYTES)
+
+
 def release_memory() -> None:
     """Hand the memory that this process has freed back to the system.
 

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from markbook.llm import bpe, queries
-from markbook.llm.batches import pieces
+from markbook.llm.batches import BATCH_BYTES_SETTING, PIECE_BYTES, pieces, prefer_small_batches
 from markbook.llm.edit_embedding import edit_fingerprint
 from markbook.llm.language import identify_language, learn_profiles
 from markbook.llm.main_text import extract_main_text
@@ -29,3 +29,16 @@ def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
     assert mask_personal_data(docs).first().text == repaired
     assert extract_main_text(docs.selectExpr("1L AS page_id", "'' AS url", "text AS html")).first().text == repaired
     assert docs.select(edit_fingerprint(F.col("text")) == edit_fingerprint(F.lit(repaired))).first()[0]
+
+
+def test_small_batches_reach_python_unless_the_session_names_its_own_size(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    session = spark.newSession()
+    prefer_small_batches(session)
+    texts = session.range(0, 4_000, 1, 1).selectExpr("repeat(string(id), 500) AS text")
+    assert max(row.size for row in texts.mapInArrow(sizes, "size long").collect()) < 2 * PIECE_BYTES
+    session.conf.set(BATCH_BYTES_SETTING, "9m")
+    prefer_small_batches(session)
+    assert session.conf.get(BATCH_BYTES_SETTING) == "9m"
