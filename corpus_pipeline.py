@@ -2,6 +2,8 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder, and works on all that the
 stage before it kept. All but the last return the columns that they were given. No rows give no rows.
+
+The stages that run Python ask the session for small Arrow batches, unless it names a size of its own.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markbook.llm import bpe
+from markbook.llm.batches import prefer_small_batches
 from markbook.llm.decontamination import drop_contaminated
 from markbook.llm.language import drop_unidentified, learn_profiles
 from markbook.llm.pii import mask_personal_data
@@ -25,11 +28,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A document without a label is judged by its text like any other. If none has a label, all texts with
     letters stay.
     """
+    prefer_small_batches(spark)
     return drop_unidentified(docs, learn_profiles(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of copies, near copies and repeated rows, keep the one row with the smallest id."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs, SimHashOptions(shingle_words=4, max_distance=4))
 
 
@@ -40,6 +45,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_private_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks such as `<EMAIL>`, and count `n_chars` anew. Null texts stay null."""
+    prefer_small_batches(spark)
     return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -48,6 +54,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null text counts as empty.
     """
+    prefer_small_batches(spark)
     checks = {
         "n_tokens": F.size("token_ids").cast("long"),
         "round_trips": F.col("decoded") == or_empty("text").cast("binary"),
