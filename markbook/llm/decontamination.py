@@ -1,19 +1,20 @@
-"""Finding benchmark items in documents by the SimHash of item-sized windows, in Spark SQL functions alone.
+"""Finding benchmark items in documents by the SimHash of sliding windows, in Spark SQL functions alone.
 
-1. Every document is cut into overlapping windows, in each width that some item needs, and each window
-   gets the SimHash of its words. An item is indexed by all its own windows of the greatest width of
-   which any copy must hold a whole one, wherever the copy starts.
+1. A window starts at every word of a document, in each width that some item needs, and each window gets
+   the SimHash of its words. An item is indexed by all its own windows of a width of which any passage
+   that is similar enough must hold an unedited one.
 2. Fingerprints are cut into blocks. Two within the radius differ in at most `radius // blocks` bits of
    some block, and the index lists all such variants of the items' blocks, so an equi-join finds every
-   fingerprint within the radius (multi-index hashing; Norouzi et al., 2012).
-3. A hit tells where the item would begin. The passage of exactly the item's length from there is
-   verified by the weighted Jaccard similarity of its word shingles to the item's.
+   fingerprint within the radius (multi-index hashing; Norouzi et al., 2012). A hit must also have the
+   same first and last word, as an unedited window does, because common words make narrow windows look alike.
+3. Every passage of the item's length that holds a hit is verified by the weighted Jaccard similarity of
+   its word shingles to the item's.
 
-Words are runs of letters and digits, in lower case. A copy that differs only in case, punctuation and
-spacing is always found. An edited copy is found if one of its windows stays within the radius.
+Words are runs of letters and digits, in lower case. The result is that of verifying every passage of every
+document: an edited or truncated copy that is similar enough is found wherever it starts.
 
-No text and no window is shuffled: the index is broadcast, and passages are cut out during the scan. An
-index too large for one broadcast is dealt into parts, and the documents are scanned once for each.
+No window is shuffled: the index is broadcast, the places of the hits are stored, and a second scan cuts out
+their passages. An index too large for one broadcast is dealt into parts, each with a scan of its own.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ WIDTHS = (1, 2, 3, 4, 5, 6, 8, 10, 12, 16, 20, 25, 31, 39, 49, 63)
 class MatchOptions:
     """What counts as a copy, and how far the search reaches.
 
-    By default an item takes about 750 index rows of 80 bytes; a `radius` below `blocks` needs only 45.
+    By default an item takes up to 68 index rows of 80 bytes a word; a `radius` below `blocks` needs only 4.
     `index_rows` is how many are broadcast at once. It changes no result.
     """
 
@@ -63,12 +64,12 @@ def find_benchmark_passages(
     and empty texts, and items of fewer words than a shingle, match nothing. Repeated rows count once,
     further columns are not read, and an empty table on either side gives no rows.
     """
-    items = materialize(_weighted_items(benchmark, options.shingle_words), "benchmark-items")
-    worded = docs.select(
-        F.col(id_col).alias("doc_id"), row_key(id_col, text_col).alias("row_key"), _words(text_col).alias("words")
+    items = materialize(_weighted_items(benchmark, options), "benchmark-items")
+    keyed = docs.select(
+        F.col(id_col).alias("doc_id"), row_key(id_col, text_col).alias("row_key"), F.col(text_col).alias("text")
     )
-    verified = [materialize(_verified(hits, items, options), "passages") for hits in _hits(worded, items, options)]
-    return _best_passages(reduce(DataFrame.union, verified))
+    places = [materialize(_places(hits), "hit-places") for hits in _hits(keyed, items, options)]
+    return materialize(_verified(_stretches(keyed, reduce(DataFrame.union, places)), items, options), "passages")
 
 
 def flag_contamination(
@@ -121,10 +122,12 @@ def window_fingerprints(windows: DataFrame, widest: int = WIDTHS[-1]) -> DataFra
     return windows.select(*kept, F.col(counters[0][-1]).alias("fingerprint"))
 
 
-def joins_within_radius(probes: DataFrame, indexed: DataFrame, options: MatchOptions) -> Iterator[DataFrame]:
+def joins_within_radius(
+    probes: DataFrame, indexed: DataFrame, options: MatchOptions, also_equal: Sequence[str] = ()
+) -> Iterator[DataFrame]:
     """For each part of the index, the rows of equal `width` whose `fingerprint`s lie within the radius.
 
-    A pair appears once for each block that finds it.
+    A pair agrees on the columns `also_equal` too, and appears once for each block that finds it.
     """
     if not 2 <= options.blocks <= 64:
         raise ValueError("A fingerprint is cut into 2 to 64 blocks.")
@@ -151,7 +154,7 @@ def joins_within_radius(probes: DataFrame, indexed: DataFrame, options: MatchOpt
     is_close = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("indexed"))) <= options.radius
     for number in range(part_count):
         part = index.where(F.pmod(F.xxhash64(*index.columns), F.lit(part_count)) == number)
-        yield blocks.join(F.broadcast(part), "block").where(is_close).drop("block", "indexed")
+        yield blocks.join(F.broadcast(part), ["block", *also_equal]).where(is_close).drop("block", "indexed")
 
 
 def _judged(docs: DataFrame, benchmark: DataFrame, options: MatchOptions, id_col: str, text_col: str) -> DataFrame:
@@ -170,25 +173,62 @@ def _judged(docs: DataFrame, benchmark: DataFrame, options: MatchOptions, id_col
 
 
 def _hits(docs: DataFrame, items: DataFrame, options: MatchOptions) -> Iterator[DataFrame]:
-    """The windows from word `start` of a document that resemble the one from word `offset` of an item."""
+    """The windows from word `start` of a document that resemble one of an item of `length` words."""
     widths = sorted(row.width for row in items.select("width").distinct().collect()) or WIDTHS[-1:]
-    ladder = F.array([F.struct(F.lit(width).alias("width"), F.lit(_stride(width)).alias("stride")) for width in widths])
-    hashed_docs = docs.select("*", _hashes(F.col("words"))).select("*", F.inline(ladder))
+    hashed_docs = docs.select("row_key", _hashes(_words("text"))).withColumn("width", F.explode(F.lit(list(widths))))
     hashed_items = items.select("item_key", F.size("words").alias("length"), "width", _hashes(F.col("words")))
-    probes = window_fingerprints(_slide(hashed_docs), widths[-1])
-    indexed = window_fingerprints(_slide(hashed_items.withColumn("stride", F.lit(1))), widths[-1])
-    return joins_within_radius(probes, indexed.withColumnRenamed("start", "offset"), options)
+    # Most windows end unlike any item's and need no fingerprint. Folding the ends bounds the size of this sieve.
+    slot = F.pmod("ends", F.lit(MAX_BROADCAST_ROWS))
+    sieve = F.broadcast(_slide(hashed_items).select(slot.alias("slot")).distinct())
+    probes = window_fingerprints(_slide(hashed_docs).join(sieve, slot == F.col("slot"), "left_semi"), widths[-1])
+    indexed = window_fingerprints(_slide(hashed_items), widths[-1])
+    return joins_within_radius(probes, indexed.drop("start"), options, also_equal=["ends"])
+
+
+def _places(hits: DataFrame) -> DataFrame:
+    """The groups of `length` passages, from word `origin` on, that may hold a hit.
+
+    Origins are the multiples of `length`. Passages from a negative one overhang the document's beginning.
+    """
+    own = F.col("start") - F.col("start") % F.col("length")
+    origins = F.explode(F.array(own - F.col("length"), own)).alias("origin")
+    return hits.select("row_key", "item_key", "length", origins).distinct()
+
+
+def _stretches(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """Each place with the `words` that its passages cover."""
+    listed = places.groupBy("row_key").agg(F.collect_set(F.struct("item_key", "length", "origin")).alias("places"))
+    first_word = F.greatest("origin", F.lit(0))
+    return (
+        docs.join(stored_lookup(listed, "places-by-row", entries=F.size("places")), "row_key")
+        .withColumn("words", _words("text"))
+        .select("doc_id", "row_key", "words", F.inline("places"))
+        .withColumn("words", F.slice("words", first_word + 1, F.col("origin") + 2 * F.col("length") - 1 - first_word))
+    )
+
+
+def _verified(stretches: DataFrame, items: DataFrame, options: MatchOptions) -> DataFrame:
+    """The passages that are similar enough. One is cut short where it would overhang the document."""
+    length, origin = F.col("length"), F.col("origin")
 
+    def of_passage(per_run: str, begin: Column) -> Column:
+        first_word = F.greatest(begin, F.lit(0))
+        run_count = F.greatest(begin + length - first_word - options.shingle_words + 1, F.lit(0))
+        return F.slice(per_run, first_word - F.greatest(origin, F.lit(0)) + 1, run_count)
 
-def _verified(hits: DataFrame, items: DataFrame, options: MatchOptions) -> DataFrame:
-    """The passages that are similar enough. One is cut short where the item would overhang the document."""
-    begin = F.col("start") - F.col("offset")
-    first_word = F.greatest(begin, F.lit(0))
-    passage = F.slice("words", first_word + 1, begin + F.col("length") - first_word)
+    def may_pass(begin: Column) -> Column:
+        """No shingle weighs more than 1, so the count of shared ones bounds the similarity."""
+        return F.size(F.array_remove(of_passage("shared", begin), False)) / F.col("weight") >= options.min_similarity
+
+    shares_enough = F.size(F.array_intersect("runs", F.map_keys("weights"))) / F.col("weight") >= options.min_similarity
+    shared = F.transform("runs", lambda run: F.isnotnull(F.col("weights")[run]))
     scored = (
-        hits.select("doc_id", "row_key", "item_key", first_word.alias("first_word"), passage.alias("passage"))
-        .join(items.select("item_key", "item_id", "weights"), "item_key")
-        .withColumn("shingles", _shingles(F.col("passage"), options.shingle_words))
+        stretches.join(items.select("item_key", "item_id", "weights", "weight"), "item_key")
+        .withColumn("runs", _runs(F.col("words"), options.shingle_words))
+        .withColumn("shared", F.explode(F.when(shares_enough, F.array(shared))))
+        .withColumn("begin", F.explode(F.filter(F.sequence(origin, origin + length - 1), may_pass)))
+        .withColumn("first_word", F.greatest("begin", F.lit(0)))
+        .withColumn("shingles", F.array_distinct(of_passage("runs", F.col("begin"))))
         .withColumn("similarity", _weighted_jaccard(F.col("shingles"), F.col("weights")))
     )
     return _best_passages(scored).where(F.col("similarity") >= options.min_similarity)
@@ -199,28 +239,43 @@ def _best_passages(scored: DataFrame) -> DataFrame:
     return scored.groupBy("doc_id", "row_key", "item_id").agg(first_word, F.max("similarity").alias("similarity"))
 
 
-def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
+def _weighted_items(benchmark: DataFrame, options: MatchOptions) -> DataFrame:
     """Each distinct item with its `words`, the `width` of its windows and the `weights` of its shingles."""
     items = (
         benchmark.groupBy(_words("text").alias("words"))
         .agg(F.min("item_id").alias("item_id"))
         .withColumn("item_key", F.xxhash64("words"))
     )
-    held = items.select("item_key", F.explode(_shingles(F.col("words"), shingle_words)).alias("shingle"))
+    held = items.select("item_key", F.explode(_shingles(F.col("words"), options.shingle_words)).alias("shingle"))
     rarity = held.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
     entries = F.sort_array(F.collect_list(F.struct("shingle", "weight")))
     weights = held.join(rarity, "shingle").groupBy("item_key").agg(F.map_from_entries(entries).alias("weights"))
-    fitting = [F.when(F.size("words") >= width + _stride(width) - 1, width) for width in reversed(WIDTHS)]
-    return items.join(weights, "item_key").withColumn("width", F.coalesce(*fitting))
+    return (
+        items.join(weights, "item_key")
+        .withColumn("weight", _total(F.map_values("weights")))
+        .withColumn("unedited", _unedited_words(options))
+        .withColumn("width", F.coalesce(*(F.when(F.col("unedited") >= width, width) for width in reversed(WIDTHS))))
+    )
 
 
-def _stride(width: int) -> int:
-    return max(1, width // 4)
+def _unedited_words(options: MatchOptions) -> Column:
+    """How many of an item's words in a row any passage that is similar enough must hold.
+
+    With f foreign shingles, a passage of similarity s shares at least s * (weight + f) of the item's, in at most
+    f + 1 unbroken series. The longest is shortest at the greatest possible f, weight * (1 - s) / s. Only a single
+    shingle is certain if the item repeats the overlap of two, since a passage can skip between the repeats.
+    """
+    least, overlap, weight = options.min_similarity, options.shingle_words - 1, F.col("weight")
+    series = F.ceil(F.round(F.try_divide(least * weight, (1 - least) * weight + least), 6))
+    never_repeats = F.size(_shingles(F.col("words"), overlap)) == F.size("words") - overlap + 1
+    return F.greatest(F.when(never_repeats, series), F.lit(1)) + overlap
 
 
 def _slide(rows: DataFrame) -> DataFrame:
-    last = F.size("hashes") - F.col("width")
-    return rows.withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last, "stride")))).drop("stride")
+    """Every window of a text by its `start`, with a hash of its two `ends`."""
+    last, start = F.size("hashes") - F.col("width"), F.col("start")
+    windows = rows.withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+    return windows.withColumn("ends", F.xxhash64(F.get("hashes", start), F.get("hashes", start + F.col("width") - 1)))
 
 
 def _add(left: Sequence[str], right: Sequence[str], carry: str) -> list[str]:
@@ -240,16 +295,20 @@ def _hashes(words: Column) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word)).alias("hashes")
 
 
-def _shingles(words: Column, length: int) -> Column:
+def _runs(words: Column, length: int) -> Column:
     runs = F.transform(words, lambda _, at: F.array_join(F.slice(words, at + 1, length), " "))
-    return F.array_distinct(F.slice(runs, 1, F.greatest(F.size(words) - length + 1, F.lit(0))))
+    return F.slice(runs, 1, F.greatest(F.size(words) - length + 1, F.lit(0)))
 
 
-def _weighted_jaccard(shingles: Column, weights: Column) -> Column:
-    """The weight that a passage shares with an item over the weight of both. Shingles not in the item weigh 1."""
+def _shingles(words: Column, length: int) -> Column:
+    return F.array_distinct(_runs(words, length))
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
-    def total(values: Column) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
-    shared = total(F.transform(F.array_intersect(F.map_keys(weights), shingles), lambda shingle: weights[shingle]))
-    return shared / (total(F.map_values(weights)) + F.size(F.array_except(shingles, F.map_keys(weights))))
+def _weighted_jaccard(shingles: Column, weights: Column) -> Column:
+    """The weight that a passage shares with an item over the weight of both. Shingles not in the item weigh 1."""
+    shared = _total(F.transform(F.array_intersect(F.map_keys(weights), shingles), lambda shingle: weights[shingle]))
+    return shared / (_total(F.map_values(weights)) + F.size(F.array_except(shingles, F.map_keys(weights))))

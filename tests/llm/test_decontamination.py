@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -22,6 +23,23 @@ from tests.support.compare import duck
 ITEMS = "item_id long, text string"
 
 
+def plain_similarities(docs, items):
+    def shingles(text):
+        return {tuple(text[at : at + 5]) for at in range(len(text) - 4)}
+
+    holders, best = Counter(shingle for item in items for shingle in shingles(item)), {}
+    for item_id, item in enumerate(items):
+        weights = {shingle: 1 / holders[shingle] for shingle in shingles(item)}
+        for doc_id, doc in enumerate(docs):
+            for begin in range(1 - len(item), len(doc)) if shingles(doc) & weights.keys() else ():
+                held = shingles(doc[max(begin, 0) : begin + len(item)])
+                shared = sum(weights.get(shingle, 0) for shingle in held)
+                similarity = shared / (sum(weights.values()) + len(held - weights.keys()))
+                if similarity >= best.get((doc_id, item_id), 0.8):
+                    best[doc_id, item_id] = similarity
+    return best
+
+
 @pytest.mark.parametrize("widest", [12, 63])
 def test_the_adder_tree_takes_the_majority_of_each_bit(spark, widest):
     draw = random.Random(5)
@@ -58,6 +76,25 @@ def test_copies_of_every_length_are_found_wherever_they_start(spark):
     assert sorted(map(tuple, passages.collect())) == expected
 
 
+def test_edited_and_truncated_copies_are_found_as_by_verifying_every_passage(spark):
+    items = [words(length, seed=length) for length in (24, 9, 15, 49, 59, 104)]
+    items += [words(30, seed=1) + words(8, seed) for seed in (2, 3)] + [words(7, seed=4) * 4]
+    docs = []
+    for item in items:
+        # The damage to these copies is made up for the test.
+        middle, cut = len(item) // 2, len(item) // 8
+        copies = [item[:-cut], item[cut:], [word if at % 35 < 34 else "changed" for at, word in enumerate(item)]]
+        copies += [item[:middle] + put + item[middle + 1 :] for put in ([], ["changed"], ["added", item[middle]])]
+        for copy, before, after in product(copies, range(36), (0, 6)):
+            docs.append(words(before, seed=1000) + copy + words(after, seed=1001))
+    benchmark = frame(spark, enumerate(map(" ".join, items)), ITEMS)
+    rows = find_benchmark_passages(frame(spark, enumerate(map(" ".join, docs))), benchmark).collect()
+    expected = plain_similarities(docs, items)
+    assert expected[docs.index(words(33, seed=1000) + items[0][:21]), 0] == 17 / 20
+    assert len(rows) == len(expected)
+    assert {(row.doc_id, row.item_id): row.similarity for row in rows} == pytest.approx(expected)
+
+
 def test_the_weighted_similarity_decides(spark):
     item, instruction = words(104, seed=1), words(64, seed=2)
     questions = [instruction + words(10, seed) for seed in (3, 4)]
