@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import functools
 import re
+import warnings
 from collections.abc import Iterable, Iterator
+from dataclasses import replace
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from markbook.llm.batches import apply_kernel
 from markbook.llm.pii_examples import made_up_lines
-from markbook.llm.pii_features import TRIGGER, Line, Span
+from markbook.llm.pii_features import MAX_ENTITY_TOKENS, TRIGGER, Line, Span
 from markbook.llm.semi_crf import SemiCrf
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -76,7 +78,9 @@ def train_model(labelled: DataFrame, max_examples: int = 20_000) -> SemiCrf:
     """Fit a CRF to annotated lines with `text` and `spans`, in the form that `find_personal_data` gives.
 
     The sample is the `max_examples` distinct lines of lowest hash among those of at most `MAX_EXAMPLE_CHARS`.
-    Rows with a null in them are skipped.
+    Rows with a null in them are skipped. If a span starts away from all digits and cue words, the model scores
+    spans from every token of every line, which is much slower. A warning counts the sampled lines that still
+    cannot be learned.
     """
     complete = F.forall("spans", lambda span: F.isnotnull(span["kind"]) & (span["start"] < span["end"]))
     lines = labelled.select("text", "spans").where(complete & (F.length("text") <= MAX_EXAMPLE_CHARS)).distinct()
@@ -106,9 +110,9 @@ def model_spans(text: str, model: SemiCrf, base: Iterable[Span] = ()) -> list[Sp
     taken, spans = _coverage(text, base), []
     trigger = re.compile(TRIGGER)
     for found in re.finditer(".+", text):
-        if trigger.search(found[0]):
+        if model.starts_anywhere or trigger.search(found[0]):
             line = Line(text, *found.span())
-            spans += line.spans(model.best_segments(line.candidates(taken)))
+            spans += line.spans(model.best_segments(line.candidates(taken, model.starts_anywhere)))
     return sorted(spans, key=lambda span: (span[2], span[0]))
 
 
@@ -117,19 +121,25 @@ def _scan(texts: pa.Array, model: SemiCrf) -> Iterator[tuple[str | None, list[Sp
     suspects = pc.match_substring_regex(texts, f"{TRIGGER}|@").to_pylist()
     for text, suspect in zip(texts.to_pylist(), suspects, strict=True):
         base = base_spans(text) if suspect else []
-        yield text, base + model_spans(text, model, base) if suspect else []
+        yield text, base + model_spans(text, model, base) if suspect or (text and model.starts_anywhere) else []
 
 
 def _fit(lines: Iterable[tuple[str, list[Span]]]) -> SemiCrf:
     """Fit to the lines whose spans are all candidates. Spans of a base kind are blocked, as they are in use."""
-    examples = []
+    annotated = []
     for text, spans in lines:
-        line = Line(text)
-        lattice = line.lattice(_coverage(text, [span for span in spans if span[2] in BASE_KINDS]))
-        segments = line.segments(span for span in spans if span[2] not in BASE_KINDS)
-        if all(map(lattice.holds, segments)):
-            examples.append((lattice, segments))
-    return SemiCrf.fit(examples)
+        line, taken = Line(text), _coverage(text, [span for span in spans if span[2] in BASE_KINDS])
+        annotated.append((line, taken, line.segments(span for span in spans if span[2] not in BASE_KINDS)))
+    anywhere = not all(line.opens_all(segments) for line, _, segments in annotated)
+    examples = [(line.lattice(taken, anywhere), segments) for line, taken, segments in annotated]
+    examples = [(lattice, segments) for lattice, segments in examples if all(map(lattice.holds, segments))]
+    if lost := len(annotated) - len(examples):
+        warnings.warn(
+            f"{lost} of {len(annotated)} annotated lines were left out: a span splits a token, ends in punctuation, "
+            f"overlaps a base span or has over {MAX_ENTITY_TOKENS} tokens.",
+            stacklevel=3,
+        )
+    return replace(SemiCrf.fit(examples), starts_anywhere=anywhere)
 
 
 def _coverage(text: str, spans: Iterable[Span]) -> bytearray:

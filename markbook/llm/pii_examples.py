@@ -15,7 +15,9 @@ from markbook.llm.pii_features import CUE_WORDS, Span
 
 _TITLES = [f"{title.title()}{stop} " for title in CUE_WORDS["title"].split() for stop in ("", ".")]
 _SECRET_NAMES = [f"{name}{sign}" for name in CUE_WORDS["secret"].split() for sign in (' = "', ": ", "=", " is ", " ")]
-_DATES = ["19##-0#-1#", "1#/0#/19##", "2#.0#.20##", "# & 19##", "1# & 19##"]
+_PASSWORD_NAMES = [f"{name}{sign}" for name in ("password", "passwd", "secret") for sign in (' = "', ": ", "=")]
+_CUES_IN_PROSE = [f"{word} " for words in CUE_WORDS.values() for word in words.split()]
+_DATES = ["19##-0#-1#", "1#/0#/19##", "2#.0#.20##", "# & 19##", "1# & 19##", "& #, 19##", "& 1#, 19##"]
 _PHONES = ["(###) ###-####", "###-###-####", "###.###.####", "(###) ### ####"]
 _SPELLED = ["~ [at] ~ [dot] com", "~.~ (at) ~ (dot) org", "~## [at] ~ [dot] ~ [dot] net"]
 _ORDER_NUMBERS = ["#" * 6, "#" * 9, "#" * 10, "#" * 16, "978-#-##-######-#", "AB-####"]
@@ -25,6 +27,7 @@ ENTITY_PHRASES = [
     ("person", _TITLES, ["^", "^ ^", "^ ^", "^ ^ ^"]),
     ("person", ["my name is ", "My name is ", "Name: ", "full name: "], ["^", "^ ^", "^ ^"]),
     ("address", ["", "at ", "to ", "Address: "], ["## ^ $", "### ^ $", "#### ^ ^ $", "# ^ $"]),
+    ("address", ["", "at ", "to ", "Address: "], ["^ $ #", "^ $ ##", "^ $ ###", "^ ^ $ ##"]),
     ("birth_date", ["born on ", "born ", "date of birth: ", "DOB: ", "birthday is "], _DATES),
     ("local_phone", ["", "", "call ", "Phone: "], _PHONES),
     ("local_phone", ["call ", "call me at ", "Tel. ", "mobile: ", "fax "], ["0## #### ####", "###-####", "#" * 10]),
@@ -33,6 +36,7 @@ ENTITY_PHRASES = [
     ("iban", ["", "IBAN ", "account "], ["DE?? #### #### #### #### ##", "ES??" + "#" * 20, "GB?? TEST #### #### ####"]),
     ("ipv6", ["", "from ", "host "], ["2001:db8:%%%%:%%:%%%%:%%%:%%%%:%%%%", "2001:db8::%%%", "fe80::%%%%:%%%%:%%"]),
     ("secret", _SECRET_NAMES, ["#" + "%" * 39, "%" * 31 + "#", "sk_#" + "*" * 24, "*" * 19 + "#", "^##*~", "~#"]),
+    ("secret", _PASSWORD_NAMES, ["~", "~~", "~~~", "^^", "~-~-~"]),
     ("spelled_email", ["", "write to "], _SPELLED),
 ]
 DECOY_PHRASES = [
@@ -44,6 +48,7 @@ DECOY_PHRASES = [
     (["", "about ", "+", "in "], ["## ^", "### ^ ^", "# ~ way", "## ~ st", "(19##)", "(#) ###", "# # ## ###", "##"]),
     (["the name of ", "a name. ", "name ", "name, ", "NAME ", "miss ", "# ms. "], ["^", "^ ~", "~ ^"]),
     (["the key ", "token ", "call ", "born ", "security ", "secret "], ["#", "## ~", "in 19##", "~ ###"]),
+    (_CUES_IN_PROSE, ["~", "~ ~", "~, ~", "~. ^"]),
 ]
 
 

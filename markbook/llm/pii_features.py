@@ -28,8 +28,8 @@ CUE_WORDS = {
 }
 _CUES = {word: cue for cue, words in CUE_WORDS.items() for word in words.split()}
 
-# Only a line that matches this can have a candidate. The syntax suits both Python and Arrow.
-TRIGGER = rf"(?i)[0-9]|[\[(]at[\])]|\b(?:name|{CUE_WORDS['title'].replace(' ', '|')})\b"
+# Only a line that matches this has a digit or a cue to open a span. The syntax suits both Python and Arrow.
+TRIGGER = rf"(?i)[0-9]|\b(?:{'|'.join(_CUES)})\b"
 
 _TOKEN = re.compile(r"[\[(](?i:at|dot)[\])]|\w++(?:(?:::|[-.:/+@])\w++)*+|\S")
 _DIGIT = re.compile("[0-9]")
@@ -48,18 +48,18 @@ class Line:
             self._starts.append(token.start())
             self._ends.append(token.end())
 
-    def candidates(self, taken: bytearray) -> Iterator[tuple[int, Candidates]]:
+    def candidates(self, taken: bytearray, anywhere: bool = False) -> Iterator[tuple[int, Candidates]]:
         """All spans of bounded length from a token that may open an entity to one that may close it.
 
-        No span touches a code point at which `taken` is not zero.
+        No span touches a code point at which `taken` is not zero. With `anywhere`, every token may open one.
         """
-        for start in filter(self._may_open, range(len(self._starts))):
+        for start in range(len(self._starts)) if anywhere else self._openers():
             if spans := dict(self._spans_from(start, taken)):
                 yield start, (np.array(list(spans)), np.array(list(map(feature_slots, spans.values())), np.uint16))
 
-    def lattice(self, taken: bytearray) -> Lattice:
+    def lattice(self, taken: bytearray, anywhere: bool = False) -> Lattice:
         """All `candidates` at once, for training."""
-        return Lattice(len(self._starts), dict(self.candidates(taken)))
+        return Lattice(len(self._starts), dict(self.candidates(taken, anywhere)))
 
     def spans(self, segments: Iterable[Segment]) -> list[Span]:
         """Where segments lie in the text."""
@@ -71,13 +71,19 @@ class Line:
         ends = {last: place for place, last in enumerate(self._ends, 1)}
         return [(starts.get(start, -1), ends.get(end, -1), kind) for start, end, kind in spans]
 
-    def _may_open(self, place: int) -> bool:
-        token = self._token(place)
-        if _DIGIT.search(token) or self._token(place + 1).lower() in ("[at]", "(at)"):
-            return True
-        if token == "(":
-            return bool(_DIGIT.match(self._token(place + 1)))
-        return token[0].isupper() and self._cue_before(place)[0] in ("title", "name")
+    def opens_all(self, segments: Iterable[Segment]) -> bool:
+        """Whether digits and cues suffice to open those of the segments that start at a token."""
+        return {start for start, _, _ in segments if start >= 0} <= set(self._openers())
+
+    def _openers(self) -> Iterator[int]:
+        """The tokens with a digit, a bracket before one, and all within three tokens of a cue of any class."""
+        cued = bytearray(self._token(place).lower().strip("[]()") in _CUES for place in range(len(self._starts)))
+        for place in range(len(cued)):
+            token = self._token(place)
+            if _DIGIT.search(self._token(place + 1)[:1] if token == "(" else token):
+                yield place
+            elif 1 in cued[max(place - 3, 0) : place + 4]:
+                yield place
 
     def _spans_from(self, start: int, taken: bytearray) -> Iterator[tuple[int, list[object]]]:
         """The end and the features of each span from a token."""

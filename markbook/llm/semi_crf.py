@@ -44,11 +44,15 @@ def feature_slots(features: Iterable[object]) -> list[int]:
 
 @dataclass(frozen=True)
 class SemiCrf:
-    """`weights[slot, kind]` and `transitions[kind before, kind]`, whose last row is for the first entity."""
+    """`weights[slot, kind]` and `transitions[kind before, kind]`, whose last row is for the first entity.
+
+    `starts_anywhere` says that the model was fitted to candidates from every token, and expects those.
+    """
 
     kinds: tuple[str, ...]
     weights: np.ndarray
     transitions: np.ndarray
+    starts_anywhere: bool = False
 
     @classmethod
     def fit(

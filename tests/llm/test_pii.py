@@ -138,6 +138,28 @@ def test_a_model_learns_a_new_kind_from_annotated_rows(spark):
     assert [row.spans for row in rows.collect()] == [[(19, 25, "patient")], []]
 
 
+@pytest.mark.parametrize(
+    ("text", "value", "kind"),
+    [
+        ("password: correcthorsebattery", "correcthorsebattery", "secret"),
+        ("born March 3, 1980", "March 3, 1980", "birth_date"),
+        ("Baker Street 221", "Baker Street 221", "address"),
+    ],
+)
+def test_a_span_near_any_cue_may_start_without_a_digit(spark, text, value, kind):
+    assert find_personal_data(frame(spark, [(1, text)])).first().spans == [(text.index(value), len(text), kind)]
+
+
+def test_spans_far_from_cues_are_learned_and_unusable_lines_reported(spark):
+    lines = [(f"alias {prose(1, n)} wrote", [(6, 6 + len(prose(1, n)), "alias")]) for n in range(40)]
+    lines += [("alias halfword wrote", [(6, 10, "alias")])]
+    schema = "text string, spans array<struct<start int, end int, kind string>>"
+    with pytest.warns(UserWarning, match="1 of 41 annotated lines"):
+        model = train_model(spark.createDataFrame(lines, schema))
+    rows = mask_personal_data(frame(spark, [(1, "alias quill wrote"), (2, None)]), model).orderBy("doc_id")
+    assert [row.text for row in rows.collect()] == ["alias <ALIAS> wrote", None]
+
+
 def test_no_rows_give_no_rows(spark):
     assert find_personal_data(frame(spark, [])).collect() == []
 
