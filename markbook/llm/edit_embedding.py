@@ -9,7 +9,7 @@ it is overwritten with a hash bit of the character just written. It so ends up a
 whole walk, at the same step for texts of about the same length, and no text is padded or cut.
 
 Near copies are found by banding: texts that agree on 32 sampled bits are candidates, and their exact edit
-distance is verified.
+distance is verified against a budget that grows with their length.
 """
 
 from __future__ import annotations
@@ -30,7 +30,9 @@ from markbook.scratch import materialize
 WALKS = 8
 SAMPLES_PER_WALK = 64
 BAND_BITS = 32
+# Near copies differ by at most `MAX_EDITS`, or by `EDIT_SHARE` of the longer text's characters if that is more.
 MAX_EDITS = 16
+EDIT_SHARE = 0.05
 
 # All texts of a piece step together, so larger pieces are cheaper.
 _PIECE_BYTES = 64 << 20
@@ -70,11 +72,19 @@ def bands(fingerprint: Column) -> Column:
 
 
 def is_near_copy(
-    left: Column, right: Column, left_text: Column, right_text: Column, max_edits: int = MAX_EDITS
+    left: Column,
+    right: Column,
+    left_text: Column,
+    right_text: Column,
+    max_edits: int = MAX_EDITS,
+    edit_share: float = EDIT_SHARE,
 ) -> Column:
-    """Whether two fingerprints share a band, and their texts then prove to be within `max_edits`."""
-    distance = F.levenshtein(readable(left_text), readable(right_text), max_edits)
-    return F.when(F.arrays_overlap(bands(left), bands(right)), distance >= 0).otherwise(False)
+    """Whether two fingerprints share a band, and their texts are within `max_edits` or `edit_share` of the longer."""
+    texts = readable(left_text), readable(right_text)
+    budget = F.floor(F.greatest(*map(F.length, texts)) * edit_share).cast("int")
+    # The cost grows with the budget, so the fixed one is tried first.
+    is_near = (F.levenshtein(*texts, max_edits) >= 0) | (F.call_function("levenshtein", *texts, budget) >= 0)
+    return F.when(F.arrays_overlap(bands(left), bands(right)), is_near).otherwise(False)
 
 
 def near_copy_groups(
@@ -83,6 +93,7 @@ def near_copy_groups(
     chunk_bytes: int = 4 << 20,
     id_col: str = "doc_id",
     text_col: str = "text",
+    edit_share: float = EDIT_SHARE,
 ) -> DataFrame:
     """For each row: `doc_id`, `fingerprint` and `component_id`, the smallest id that a chain of near copies leads to.
 
@@ -105,7 +116,7 @@ def near_copy_groups(
     candidates = stored_lookup(candidates, "banded-texts", entries=F.size("buckets"))
     texts = materialize(keyed.select("node", "text").join(candidates, "node").distinct(), "candidate-texts")
     members = texts.select(F.explode("buckets").alias("bucket"), "node", "text")
-    compare = partial(_unite_near_copies, max_edits=max_edits)
+    compare = partial(_unite_near_copies, max_edits=max_edits, edit_share=edit_share)
     links = link_within_buckets(members, compare, chunk_bytes, F.greatest(F.octet_length("text"), F.lit(4096)))
     return label_groups(printed, links).select("doc_id", "fingerprint", "component_id")
 
@@ -198,17 +209,20 @@ def _common_run(left: str, left_start: int, right: str, right_start: int) -> int
     return run
 
 
-def _unite_near_copies(rows: pa.Table, forest: Forest, max_edits: int) -> None:
+def _unite_near_copies(rows: pa.Table, forest: Forest, max_edits: int, edit_share: float) -> None:
     """Verify the pairs that are not connected yet, unless their counts of characters already differ too much."""
     texts = rows["text"].to_pylist()
     counts = np.array([np.bincount(symbols_of([text]), minlength=_SYMBOLS) for text in texts], np.int32)
     counts = counts[:, counts.any(axis=0)]
+    budgets = np.array([max(max_edits, int(len(text) * edit_share)) for text in texts])
     for left, right in tile_mates(rows):
+        budget = np.maximum(budgets[left], budgets[right])
         surplus = counts[left] - counts[right]
         least_edits = (np.abs(surplus).sum(axis=1) + np.abs(surplus.sum(axis=1))) // 2
-        undecided = (least_edits <= max_edits) & (forest.roots(left) != forest.roots(right))
+        undecided = (least_edits <= budget) & (forest.roots(left) != forest.roots(right))
         left, right = left[undecided], right[undecided]
-        near = [within_edits(texts[one], texts[other], max_edits) for one, other in zip(left, right, strict=True)]
+        pairs = zip(left, right, budget[undecided].tolist(), strict=True)
+        near = [within_edits(texts[one], texts[other], edits) for one, other, edits in pairs]
         forest.unite(left[near], right[near])
 
 

@@ -64,7 +64,8 @@ def test_likeness_follows_the_edited_share_of_the_whole_text(spark):
         (None, "", 1.0, True),
         (text, text, 1.0, True),
         (text, "#" + text, 1.0, True),
-        (text, text + "#" * 17, 1.0, False),
+        (text, text + "#" * 17, 1.0, True),
+        (text, text + "#" * (len(text) // 18), 0.95, False),
         (text, text[:1_600] + prose(500, seed=3)[1_600:], 0.5, False),
         (long_text, long_text[:52_000] + prose(12_000, seed=4)[52_000:], 0.67, False),
         (text, prose(500, seed=5), 0.0, False),
@@ -84,10 +85,24 @@ def test_near_copies_are_grouped_as_by_a_comparison_of_all_pairs(spark, chunk_by
     texts = [edited(prose(400, family), edits, seed) for family in range(8) for seed, edits in edit_counts]
     texts += [texts[0] + "#" * 30]
     near = [(a, b) for a, b in combinations(range(len(texts)), 2) if embedding.within_edits(texts[a], texts[b], 16)]
-    rows = embedding.near_copy_groups(frame(spark, enumerate(texts)), chunk_bytes=chunk_bytes).collect()
+    rows = embedding.near_copy_groups(frame(spark, enumerate(texts)), chunk_bytes=chunk_bytes, edit_share=0).collect()
     assert {row.doc_id: row.component_id for row in rows} == components(range(len(texts)), near)
 
 
+def test_the_edit_budget_grows_with_the_length_of_the_text(spark):
+    texts = []
+    for seed, (length, edits) in enumerate([(4_000, 200), (4_000, 201), (300, 16), (300, 17)]):
+        # The overwritten endings are made up for the test.
+        text = prose(length, seed)[:length]
+        texts += [text, text[:-edits] + "#" * edits]
+    rows = embedding.near_copy_groups(frame(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.component_id for row in rows] == [0, 0, 2, 3, 4, 4, 6, 7]
+    pairs = frame(spark, zip(texts[::2], texts[1::2], strict=True), "a string, b string")
+    printed = pairs.withColumns({f"of_{name}": embedding.edit_fingerprint(F.col(name)) for name in "ab"})
+    verdicts = printed.select(embedding.is_near_copy(*map(F.col, ("of_a", "of_b", "a", "b"))))
+    assert [row[0] for row in verdicts.collect()] == [True, False, True, False]
+
+
 def test_odd_rows_each_get_a_group(spark):
     docs = frame(spark, [(2, None), (1, ""), (3, "same"), (3, "same"), (None, "same"), (None, "x")])
     rows = embedding.near_copy_groups(with_clashing_columns(docs)).collect()
