@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from markbook.loading.loaders import StepReport, load_calendar, load_grades, load_students, rejected_files
+from markbook.loading.grades import new_facts
+from markbook.loading.loaders import (
+    StepReport,
+    dimensions_of,
+    load_calendar,
+    load_grades,
+    load_students,
+    rejected_files,
+)
+from markbook.loading.lookups import Dimensions
 from markbook.sources.feeds import Delivery
 from tests.support.rows import course, fact, files, fill, grade_line, school, student_line, table, values, version
 
@@ -82,3 +93,28 @@ def test_a_reload_brings_in_dropped_grades_and_leaves_stored_ones_alone(spark, s
         load_students(update, Delivery(table(spark, "student_feed", snapshot)))
     assert [load(star, lines).rows_inserted for _ in range(2)] == [1, 0]
     assert star.table("fact_grades").where("grade_id = 1").collect() == before
+
+
+def test_a_large_delivery_does_not_look_up_the_lines_that_are_stored(star, monkeypatch):
+    monkeypatch.setattr("markbook.loading.grades.MAX_BROADCAST_IDS", 10)
+    fill(star, fact_grades=[fact(number) for number in range(-100, 100)])
+    with patch.object(Dimensions, "resolve", autospec=True, side_effect=Dimensions.resolve) as resolve:
+        report = load(star, files([grade_line(number) for number in range(-100, 103)]))
+    looked_up = [lines for (_, lines, how), _ in resolve.call_args_list if how == "inner"]
+    assert sorted(number for lines in looked_up for number in values(lines, "grade_id")) == [100, 101, 102]
+    assert report.rows_inserted == 3
+
+
+@pytest.mark.parametrize("max_blocks", [1, 100])
+def test_screening_ids_changes_no_fact(star, monkeypatch, max_blocks):
+    draw = random.Random(5)
+    ids = [*range(-1500, 1500), -(2**63), 2**63 - 1, 2**63 - 2, *(draw.getrandbits(60) for _ in range(50))]
+    fill(star, fact_grades=[fact(number) for number in draw.sample(ids, 800)])
+    offered = [*draw.sample(ids, 2000), *draw.choices(ids, k=300), *ids[3000:3003], *[7] * 5]
+    lines = [grade_line(number, str(draw.randrange(20)), student_code=draw.choice(["P1", "?"])) for number in offered]
+    delivery = Delivery(table(star.spark, "grade_feed", files(lines[::2], [*lines[:99], grade_line("x")], lines[1::2])))
+    arguments = star.table("fact_grades"), dimensions_of(star.snapshot()), delivery
+    expected = sorted(new_facts(*arguments).rows.collect())
+    monkeypatch.setattr("markbook.loading.grades.MAX_BROADCAST_IDS", 10)
+    monkeypatch.setattr("markbook.operators.id_screen.MAX_BLOCKS", max_blocks)
+    assert sorted(new_facts(*arguments).rows.collect()) == expected != []
