@@ -24,7 +24,13 @@ from markbook.plans.sandbox import copy_of, copy_of_star
 from markbook.plans.shapes import as_double, as_text
 from markbook.schemas import GRADE_FEED, STUDENT_FEED
 from markbook.scratch import materialize_and_measure, new_folder
-from markbook.sources.exports import export_feed, export_table, read_exported_feed
+from markbook.sources.exports import (
+    export_feed,
+    export_table,
+    read_exported_feed,
+    read_exported_table,
+    wide_export_session,
+)
 from markbook.sources.tables import table_path
 
 logger = logging.getLogger(__name__)
@@ -116,8 +122,11 @@ def export_student_snapshot(
 
 def export_star_join(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export one wide table for dashboards, a folder per academic year, replacing an earlier export."""
-    wide = wide_facts(*input_tables(spark, data_dir, "fact_grades", "dim_student", "dim_course", "dim_school"))
-    return as_double(export_table(wide, target or new_folder(spark, "wide-facts"), "academic_year"), "grade_value")
+    target = target or new_folder(spark, "wide-facts")
+    session = wide_export_session(spark)
+    wide = wide_facts(*input_tables(session, data_dir, "fact_grades", "dim_student", "dim_course", "dim_school"))
+    export_table(wide, target, "academic_year")
+    return as_double(read_exported_table(spark, target, wide.schema), "grade_value")
 
 
 def export_research_extract(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -13,12 +13,22 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from markbook.schemas import Feed, ddl
+from markbook.session import side_session
 from markbook.sources.files import Folder, escape_glob
 
 CURRENT = "current"
 
+# Spark sizes a task by the compressed bytes that it reads, and by default sorts all its rows before it writes
+# subfolders. Rows that joins widen on their way out need smaller tasks, which write each row as it comes.
+_WIDE_EXPORT_SETTINGS = {
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.files.maxPartitionBytes": "16m",
+}
+
 # Spark's defaults would trim spaces and escape with backslashes.
 _CSV_DIALECT = {
     "header": True,
@@ -49,12 +59,22 @@ def current_edition(spark: SparkSession, location: str) -> str:
     return folder.path(CURRENT)
 
 
+def wide_export_session(spark: SparkSession) -> SparkSession:
+    """A session for exports whose rows are far wider than those they are made from. `spark` keeps its settings."""
+    return side_session(spark, _WIDE_EXPORT_SETTINGS)
+
+
 def export_table(rows: DataFrame, location: str, *partition_by: str) -> DataFrame:
     """Export Parquet with a subfolder per value of `partition_by`, and return it as written."""
     spark = rows.sparkSession
     with new_edition(spark, location) as path:
         rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(escape_glob(current_edition(spark, location))).select(*rows.columns)
+    return read_exported_table(spark, location, rows.schema)
+
+
+def read_exported_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """Read the current edition of `export_table`."""
+    return spark.read.schema(schema).parquet(escape_glob(current_edition(spark, location))).select(*schema.names)
 
 
 def export_feed(rows: DataFrame, location: str, feed: Feed) -> None:

@@ -18,7 +18,7 @@ from markbook.sources.exports import current_edition, export_feed, new_edition,
 from markbook.sources.feeds import well_formed_lines
 from tests.support.compare import assert_same_rows, duck
 from tests.support.odd_tables import TEXTS
-from tests.support.rows import frame, values
+from tests.support.rows import course, fact, frame, school, values, version, write_tables
 
 
 def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
@@ -77,6 +77,20 @@ def test_wide_export_is_not_doubled_and_has_a_folder_per_year(spark, odd_dir, tm
     assert sum(spark.read.parquet(str(folder)).count() for folder in years) == counts[0]
 
 
+def test_wide_rows_are_written_as_they_come_whatever_the_session(spark, configure, tmp_path):
+    configure({"spark.sql.maxConcurrentOutputFileWriters": "0"})
+    facts = [fact(number, exam_date_sk=20240301 + number % 3 * 10_000) for number in range(9)]
+    data_dir = write_tables(
+        tmp_path / "data", fact_grades=facts, dim_student=[version(1)], dim_course=[course()], dim_school=[school()]
+    )
+    exported = export_star_join(spark, data_dir, str(tmp_path / "wide"))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort (" not in plan
+    assert sorted(values(exported, "grade_id")) == list(range(9))
+    assert exported.sparkSession is spark and spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_the_caller_can_list_the_student_files_that_failed(spark, odd_dir, warehouse):
     read_student_csv(spark, odd_dir, warehouse.root.location)
     statement = f"SELECT DISTINCT file_id FROM csv_lines ANTI JOIN ({READ_STUDENT_CSV}) USING (file_id)"
