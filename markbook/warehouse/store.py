@@ -15,6 +15,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from functools import partial
 from pathlib import PurePosixPath
 from typing import Any
 from urllib.parse import unquote, urlsplit
@@ -23,8 +24,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markbook.operators.keys import apply_changes
+from markbook.operators.sorting import sorted_ranges
 from markbook.schemas import STAR, Columns, ddl
-from markbook.scratch import write_and_measure
+from markbook.scratch import temporary_scratch, write_and_measure
+from markbook.session import concurrently
 from markbook.sources.files import Folder, bare_path, escape_glob, file_sizes
 from markbook.sources.tables import empty_table
 from markbook.warehouse.catalog import Catalog
@@ -159,14 +162,16 @@ class Update(Snapshot):
         """Merge a table's files of under half of `file_bytes`, if that gives fewer, and count the rows moved.
 
         Each new file holds a range of the first column, sorted, so that a load can skip the facts outside
-        its range of ids and a correction touches one file.
+        its range of ids and a correction touches one file. No task has to hold a whole file's rows.
         """
         small = {file: size for file, size in self.files(name).items() if 2 * size < file_bytes}
         file_count = math.ceil(sum(small.values()) / file_bytes)
         if file_count >= len(small):
             return 0
         rows = self.read_folders(name, self._take_out(name, set(small)))
-        return self.append(name, rows.repartitionByRange(file_count, *rows.columns).sortWithinPartitions(*rows.columns))
+        with temporary_scratch(self.spark):
+            writes = [partial(self.append, name, part) for part in sorted_ranges(rows, file_count)]
+            return sum(concurrently(self.spark, writes))
 
     def truncate(self, name: str) -> None:
         """Empty a table. Its surrogate keys then start from 1 again."""

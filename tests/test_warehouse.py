@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -111,6 +112,25 @@ def test_compaction_happens_once_and_only_files_of_this_run_are_retired(spark, w
     assert (grade_ids(warehouse), Path(original).exists()) == ([1, 2, 3], True)
 
 
+def test_compacted_files_are_sorted_ranges_made_of_short_runs(warehouse, monkeypatch):
+    for first in range(6):
+        fill(warehouse, fact_grades=[fact(number) for number in range(599 - first, -1, -6)])
+    run_sizes = []
+
+    def store_runs(runs, label):
+        stored = materialize(runs, label)
+        run_sizes.extend(values(stored.groupBy("_metadata.file_path").count(), "count"))
+        return stored
+
+    monkeypatch.setattr("markbook.operators.sorting.ROWS_PER_TASK", 50)
+    monkeypatch.setattr("markbook.operators.sorting.materialize", store_runs)
+    with warehouse.update() as update:
+        assert update.compact("fact_grades", sum(update.files("fact_grades").values()) // 2 + 1) == 600
+    low, high = sorted(pq.read_table(file)["grade_id"].to_pylist() for file in update.files("fact_grades"))
+    assert low + high == list(range(600))
+    assert len(run_sizes) == 12 and max(run_sizes) < 100
+
+
 def test_many_small_commits_need_no_listing_and_no_long_location(spark, warehouse, tmp_path, monkeypatch):
     warehouse.register("school")
     for number in range(200):
