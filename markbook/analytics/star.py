@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from markbook.functions.dates import academic_year, is_weekend, key_to_date, key_to_year, key_to_year_month, start_year
 from markbook.functions.measures import headline_results
 from markbook.functions.students import full_name
+from markbook.operators.id_screen import bit_of, word_of
 from markbook.operators.totals import totals
 from markbook.schemas import DIM_DATE
 from markbook.sources.calendar import DEFAULT_YEARS, Years, calendar
@@ -67,8 +68,12 @@ def control_totals(facts: DataFrame, students: DataFrame, schools: DataFrame) ->
     """
     month = ["school_sk", "exam_month"]
     dated = facts.withColumn("exam_month", key_to_year_month("exam_date_sk"))
-    counts = dated.groupBy(month).agg(
-        F.count("*").alias("fact_count"), F.count_distinct("grade_id").alias("distinct_grade_ids")
+    # Ids are told apart as bits of words, so the neighbouring ids of a school's month are shuffled as one row.
+    counts = (
+        dated.groupBy(*month, word_of(F.col("grade_id")))
+        .agg(F.count("*").alias("facts"), F.bit_count(F.bit_or(bit_of(F.col("grade_id")))).alias("ids"))
+        .groupBy(month)
+        .agg(F.zeroifnull(F.sum("facts")).alias("fact_count"), F.zeroifnull(F.sum("ids")).alias("distinct_grade_ids"))
     )
     sums = (
         totals(dated, *month, "student_sk")

@@ -19,6 +19,7 @@ from markbook.loading.dimensions import merge_courses, merge_schools, merge_stud
 from markbook.loading.grades import new_facts
 from markbook.loading.lookups import Dimensions
 from markbook.loading.verdicts import Outcome, with_line_hash
+from markbook.operators.joins import broadcast_if_few
 from markbook.schemas import COURSE_FEED, DIM_DATE, GRADE_FEED, SCHOOL_FEED, STUDENT_FEED, Columns, Feed
 from markbook.scratch import materialize, materialize_and_measure, temporary_scratch
 from markbook.session import concurrently
@@ -163,8 +164,16 @@ def unlogged_files(log: DataFrame, delivery: Delivery, feed: Feed) -> Delivery |
     compared = delivery.describe_files(digests).join(
         logged.distinct(), F.struct("file_name", "digest") == F.col("logged"), "left"
     )
-    files, counts = materialize_and_measure(compared, "logged-files", new=F.count_if(F.isnull("logged")))
-    return delivery.without_files(files.where("logged IS NOT NULL")) if counts["new"] else None
+    file_id, is_new = F.col("file_id"), F.isnull("logged")
+    files, found = materialize_and_measure(
+        compared, "logged-files", new=F.count_if(is_new), first=F.min(F.when(is_new, file_id))
+    )
+    if not found["new"]:
+        return None
+    # Files load in order, so most logged ones lie before the first new one, where a scan can skip them.
+    from_first = file_id.isNull() | (file_id >= found["first"])
+    done = files.where(from_first & ~is_new)
+    return delivery.only_files(from_first).without_files(broadcast_if_few(done, done.count()))
 
 
 def rejected_files(warehouse: Warehouse) -> DataFrame:

@@ -25,24 +25,35 @@ MAX_BLOCKS = 500_000
 
 @dataclass(frozen=True)
 class IdScreen:
-    """Per `_block`, the words of the incoming ids that are `_settled`, because they are stored already."""
+    """Per `_block`, two bitmaps of incoming ids.
+
+    An id is `_fresh` if it comes once and is not stored, and `_settled` if it is fresh or stored.
+    """
 
     blocks: DataFrame
 
     @classmethod
     def build(cls, incoming: DataFrame, stored: DataFrame, key: str) -> IdScreen | None:
         """Compare the bigint ids of two tables, of which only words are shuffled. None if that settles nothing."""
-        word, bit = F.shiftright(key, WORD_BITS).alias("word"), _bit(F.col(key))
+        word, bit = word_of(F.col(key)).alias("word"), bit_of(F.col(key))
         words = (
             incoming.select(word, bit.alias("offered"))
             .unionByName(stored.select(word, bit.alias("stored")), allowMissingColumns=True)
             .groupBy("word")
-            .agg(F.bit_or("offered").bitwiseAND(F.bit_or("stored")).alias("_settled"))
+            .agg(
+                F.count("offered").alias("row_count"),
+                F.bit_or("offered").alias("offered"),
+                F.bit_xor("offered").alias("odd"),
+                F.zeroifnull(F.bit_or("stored")).alias("stored"),
+            )
+            # The count is this low only if no id comes more than twice. Then the odd ones come once.
+            .withColumn("_fresh", F.expr("if(row_count = 2 * bit_count(offered) - bit_count(odd), odd & ~stored, 0)"))
+            .withColumn("_settled", F.expr("_fresh | (offered & stored)"))
         )
         blocks = (
             words.where(F.bit_count("_settled") >= MIN_IDS_PER_WORD)
             .groupBy(F.shiftright("word", PLACE_BITS).alias("_block"))
-            .agg(_gathered("_settled"), F.sum(F.bit_count("_settled")).alias("_id_count"))
+            .agg(_gathered("_fresh"), _gathered("_settled"), F.sum(F.bit_count("_settled")).alias("_id_count"))
         )
         blocks, measured = materialize_and_measure(blocks, "id-screen", count=F.count("*"))
         if measured["count"] > MAX_BLOCKS:
@@ -50,19 +61,29 @@ class IdScreen:
             blocks = blocks.join(ranked.limit(MAX_BLOCKS), "_block", "left_semi")
         return cls(blocks) if measured["count"] else None
 
+    def fresh(self, rows: DataFrame, identifier: Column) -> DataFrame:
+        """The incoming rows that are known to have no rival, incoming or stored."""
+        return self._flagged(rows, identifier, "_fresh").where("_fresh").drop("_fresh")
+
     def unsettled(self, rows: DataFrame, identifier: Column) -> DataFrame:
         """The rows whose id still has to be compared with others, those with a null id included."""
         return self._flagged(rows, identifier, "_settled").where("NOT _settled").drop("_settled")
 
     def _flagged(self, rows: DataFrame, identifier: Column, bitmap: str) -> DataFrame:
         bitmaps = F.broadcast(self.blocks.select("_block", bitmap))
-        word = F.col(bitmap)[_place(F.shiftright(identifier, WORD_BITS))]
-        is_set = F.coalesce(word.bitwiseAND(_bit(identifier)) != 0, F.lit(False))
+        word = F.col(bitmap)[_place(word_of(identifier))]
+        is_set = F.coalesce(word.bitwiseAND(bit_of(identifier)) != 0, F.lit(False))
         joined = rows.join(bitmaps, F.shiftright(identifier, WORD_BITS + PLACE_BITS) == F.col("_block"), "left")
         return joined.select(*rows.columns, is_set.alias(bitmap))
 
 
-def _bit(identifier: Column) -> Column:
+def word_of(identifier: Column) -> Column:
+    """The number of the word that an id falls in."""
+    return F.shiftright(identifier, WORD_BITS)
+
+
+def bit_of(identifier: Column) -> Column:
+    """A word in which only the bit of an id is set."""
     position = identifier.bitwiseAND((1 << WORD_BITS) - 1).cast("int")
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
 

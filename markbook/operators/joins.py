@@ -1,4 +1,4 @@
-"""A join in which a dominant key can always be split between tasks."""
+"""Joins that hold up at scale: a dominant key can be split, and a few ids never cause a shuffle."""
 
 from __future__ import annotations
 
@@ -9,6 +9,16 @@ from pyspark.sql import functions as F
 
 from markbook.functions.conditions import all_of, all_present
 
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def broadcast_if_few(rows: DataFrame, key_count: int) -> DataFrame:
+    """Have a join that takes only `key_count` integer keys from `rows` broadcast them, if they are few enough.
+
+    Spark goes by the size of the whole table, and starts to shuffle the other side before it knows better.
+    """
+    return F.broadcast(rows) if key_count <= MAX_BROADCAST_KEYS else rows
+
 
 def splittable_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", also: Column | None = None

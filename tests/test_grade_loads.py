@@ -10,6 +10,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from markbook.analytics.star import control_totals
 from markbook.loading.grades import new_facts
 from markbook.loading.loaders import (
     StepReport,
@@ -18,8 +19,11 @@ from markbook.loading.loaders import (
     load_grades,
     load_students,
     rejected_files,
+    unlogged_files,
 )
 from markbook.loading.lookups import Dimensions
+from markbook.operators.keys import absent_rows
+from markbook.schemas import GRADE_FEED
 from markbook.sources.feeds import Delivery
 from tests.support.rows import course, fact, files, fill, grade_line, school, student_line, table, values, version
 
@@ -118,3 +122,28 @@ def test_screening_ids_changes_no_fact(star, monkeypatch, max_blocks):
     monkeypatch.setattr("markbook.loading.grades.MAX_BROADCAST_IDS", 10)
     monkeypatch.setattr("markbook.operators.id_screen.MAX_BLOCKS", max_blocks)
     assert sorted(new_facts(*arguments).rows.collect()) == expected != []
+
+
+def test_only_the_repeated_ids_of_a_large_delivery_are_sorted(star, monkeypatch):
+    monkeypatch.setattr("markbook.loading.grades.MAX_BROADCAST_IDS", 2)
+    with patch("markbook.loading.grades.absent_rows", wraps=absent_rows) as contest:
+        report = load(star, files([grade_line(number, "8") for number in range(200)], [grade_line(70, "9")]))
+    assert values(contest.call_args.args[0], "grade_id") == [70, 70]
+    assert (report.rows_inserted, set(values(star.table("fact_grades"), "grade_value"))) == (200, {8})
+
+
+def test_a_restart_passes_over_logged_files_without_shuffling_lines(star, configure, capsys):
+    lines = files(*([grade_line(number)] for number in range(1, 5)))
+    load(star, [lines[0], lines[2]])
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    remaining = unlogged_files(star.table("load_log"), Delivery(table(star.spark, "grade_feed", lines)), GRADE_FEED)
+    remaining.lines.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert sorted(values(remaining.lines, "grade_id")) == ["2", "4"]
+
+
+def test_control_totals_tell_neighbouring_and_doubled_ids_apart(star):
+    ids = [-65, -1, 0, 0, 63, 63, 63, 64, 2**63 - 1]
+    fill(star, fact_grades=[fact(number) for number in ids])
+    found = control_totals(*star.tables("fact_grades", "dim_student", "dim_school"))
+    assert values(found, "fact_count", "distinct_grade_ids") == [(len(ids), len(set(ids)))]
