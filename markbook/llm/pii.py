@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from markbook.llm.batches import apply_kernel
 from markbook.llm.pii_examples import made_up_lines
-from markbook.llm.pii_features import MAX_ENTITY_TOKENS, TRIGGER, Line, Span
+from markbook.llm.pii_features import MAX_ENTITY_TOKENS, TRIGGER, Line, Span, is_triggered
 from markbook.llm.semi_crf import SemiCrf
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -108,9 +108,8 @@ def base_spans(text: str) -> list[Span]:
 def model_spans(text: str, model: SemiCrf, base: Iterable[Span] = ()) -> list[Span]:
     """The best segmentation of each line around the base spans."""
     taken, spans = _coverage(text, base), []
-    trigger = re.compile(TRIGGER)
     for found in re.finditer(".+", text):
-        if model.starts_anywhere or trigger.search(found[0]):
+        if model.starts_anywhere or is_triggered(found[0]):
             line = Line(text, *found.span())
             spans += line.spans(model.best_segments(line.candidates(taken, model.starts_anywhere)))
     return sorted(spans, key=lambda span: (span[2], span[0]))

@@ -5,13 +5,15 @@ from __future__ import annotations
 import ipaddress
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import compress, groupby, pairwise
 
 import numpy as np
 
-from markbook.llm.semi_crf import Candidates, Lattice, Segment, feature_slots
+from markbook.llm.semi_crf import Candidates, Lattice, Segment, feature_slot
 
 MAX_ENTITY_TOKENS = 10
+MEMO_ENTRIES = 10_000
 
 # Words that announce personal data or belong to it, by what they point to.
 CUE_WORDS = {
@@ -33,9 +35,21 @@ TRIGGER = rf"(?i)[0-9]|\b(?:{'|'.join(_CUES)})\b"
 
 _TOKEN = re.compile(r"[\[(](?i:at|dot)[\])]|\w++(?:(?:::|[-.:/+@])\w++)*+|\S")
 _DIGIT = re.compile("[0-9]")
+# Python tries alternatives one by one, so the cues are grouped by their first letter.
+_CUE_GROUPS = [
+    f"{first}(?:{'|'.join(cue[1:] for cue in cues)})" for first, cues in groupby(sorted(_CUES), lambda cue: cue[0])
+]
+_CUE = re.compile(rf"(?i)(?<!\w)(?:{'|'.join(_CUE_GROUPS)})\b")
 
 # The first code point, the code point after the last, and the kind.
 Span = tuple[int, int, str]
+# A token's class, its shape, and whether any of it is taken.
+_Traits = tuple[str, str, bool]
+
+
+def is_triggered(line: str) -> bool:
+    """Whether a line matches `TRIGGER`."""
+    return bool(_DIGIT.search(line) or _CUE.search(line))
 
 
 class Line:
@@ -53,9 +67,14 @@ class Line:
 
         No span touches a code point at which `taken` is not zero. With `anywhere`, every token may open one.
         """
+        # The traits of the tokens from `start` on. Neighbouring spans overlap, so each is worked out only once.
+        window, previous = [], 0
         for start in range(len(self._starts)) if anywhere else self._openers():
-            if spans := dict(self._spans_from(start, taken)):
-                yield start, (np.array(list(spans)), np.array(list(map(feature_slots, spans.values())), np.uint16))
+            window, previous = window[start - previous :], start
+            unseen = range(start + len(window), min(start + MAX_ENTITY_TOKENS, len(self._starts)) + 1)
+            window += [self._traits(place, taken) for place in unseen]
+            if spans := dict(self._spans_from(start, window)):
+                yield start, (np.array(list(spans)), np.array(list(spans.values()), np.uint16))
 
     def lattice(self, taken: bytearray, anywhere: bool = False) -> Lattice:
         """All `candidates` at once, for training."""
@@ -77,43 +96,42 @@ class Line:
 
     def _openers(self) -> Iterator[int]:
         """The tokens with a digit, a bracket before one, and all within three tokens of a cue of any class."""
-        cued = bytearray(self._token(place).lower().strip("[]()") in _CUES for place in range(len(self._starts)))
-        for place in range(len(cued)):
-            token = self._token(place)
-            if _DIGIT.search(self._token(place + 1)[:1] if token == "(" else token):
-                yield place
-            elif 1 in cued[max(place - 3, 0) : place + 4]:
-                yield place
-
-    def _spans_from(self, start: int, taken: bytearray) -> Iterator[tuple[int, list[object]]]:
-        """The end and the features of each span from a token."""
+        opens = bytearray(len(self._starts))
+        for place, (start, end) in enumerate(zip(self._starts, self._ends, strict=True)):
+            token = self._text[start:end]
+            if token.lower().strip("[]()") in _CUES:
+                near = slice(max(place - 3, 0), place + 4)
+                opens[near] = b"\1" * len(opens[near])
+            elif not token.isalpha() and _DIGIT.search(self._token(place + 1)[:1] if token == "(" else token):
+                opens[place] = 1
+        return compress(range(len(opens)), opens)
+
+    def _spans_from(self, start: int, window: list[_Traits]) -> Iterator[tuple[int, tuple[int, ...]]]:
+        """The end and the feature slots of each span from a token, given the traits from there on."""
         before, (cue, distance) = self._token(start - 1).lower(), self._cue_before(start)
-        classes, shape, reached = [], "", self._starts[start]
-        following = _token_class(self._token(start))
-        for last in range(start, min(start + MAX_ENTITY_TOKENS, len(self._starts))):
-            if any(taken[self._starts[last] : self._ends[last]]):
+        lead = feature_slot(7, (cue, distance, before if cue else "", window[0][0]))
+        onset = feature_slot(10, (before, window[0][0]))
+        classes, shape, reached = (), "", self._starts[start]
+        for last, ((token_class, token_shape, is_taken), (following, _, _)) in enumerate(pairwise(window), start):
+            if is_taken:
                 return
-            shape, reached = shape + _shape(self._text[reached : self._ends[last]]), self._ends[last]
-            classes, following = [*classes, following], _token_class(self._token(last + 1))
+            shape += self._text[reached : self._starts[last]] + token_shape
+            classes, reached = (*classes, token_class), self._ends[last]
             text = self._text[self._starts[start] : reached]
             if not text[-1].isalnum():
                 continue
             digits, has_letters = min(shape.count("9"), 24), "a" in shape.lower()
-            features = [
-                "bias",
-                shape if len(shape) <= 24 else "long",
-                classes,
-                (classes[0], classes[-1]),
-                (classes[-2:], following),
-                (digits, has_letters),
-                (len(classes), cue),
-                (cue, distance, before if cue else "", classes[0]),
-                (cue, classes),
-                (cue, digits, has_letters),
-                (before, classes[0]),
-                (_is_iban(text), _is_ipv6(text), "spelled" in classes and classes[-1] == "domain"),
+            is_iban, is_ipv6 = digits > 1 and _is_iban(text), text.count(":") > 1 and _is_ipv6(text)
+            is_spelled = token_class == "domain" and "spelled" in classes
+            bias, form, mix, cued_mix, checks = _SHAPE_SLOTS[
+                shape if len(shape) <= 24 else "long", digits, has_letters, cue, (is_iban, is_ipv6, is_spelled)
             ]
-            yield last + 1, features
+            sequence, edges, ending, length, cued = _CLASS_SLOTS[classes, following, cue]
+            yield last + 1, (bias, form, sequence, edges, ending, mix, length, lead, cued, cued_mix, onset, checks)
+
+    def _traits(self, place: int, taken: bytearray) -> _Traits:
+        token = self._token(place)
+        return _token_class(token), _shape(token), bool(token) and any(taken[self._starts[place] : self._ends[place]])
 
     def _token(self, place: int) -> str:
         return self._text[self._starts[place] : self._ends[place]] if 0 <= place < len(self._starts) else ""
@@ -127,8 +145,41 @@ class Line:
         return "", 0
 
 
+class _Memo(dict):
+    """A function's results by its arguments. It starts afresh when it is full."""
+
+    def __init__(self, function: Callable[..., tuple[int, ...]]) -> None:
+        self._function = function
+
+    def __missing__(self, arguments: tuple) -> tuple[int, ...]:
+        if len(self) >= MEMO_ENTRIES:
+            self.clear()
+        result = self[arguments] = self._function(*arguments)
+        return result
+
+    def __reduce__(self) -> tuple:
+        return type(self), (self._function,)
+
+
+def _shape_slots(shape: str, digits: int, has_letters: bool, cue: str, checks: tuple[bool, ...]) -> tuple[int, ...]:
+    features = {0: "bias", 1: shape, 5: (digits, has_letters), 9: (cue, digits, has_letters), 11: checks}
+    return tuple(map(feature_slot, features, features.values()))
+
+
+def _class_slots(sequence: tuple[str, ...], following: str, cue: str) -> tuple[int, ...]:
+    classes, edges = list(sequence), (sequence[0], sequence[-1])
+    features = {2: classes, 3: edges, 4: (classes[-2:], following), 6: (len(classes), cue), 8: (cue, classes)}
+    return tuple(map(feature_slot, features, features.values()))
+
+
+# Words differ endlessly, but their shapes and classes recur.
+_SHAPE_SLOTS, _CLASS_SLOTS = _Memo(_shape_slots), _Memo(_class_slots)
+
+
 def _shape(text: str) -> str:
     """Digits as 9, and runs of capital and of other letters as one A or a."""
+    if text.isalpha() and text.islower():
+        return "a"
     marks = ("9" if char.isdigit() else "A" if char.isupper() else "a" if char.isalpha() else char for char in text)
     return re.sub(r"(?<=a)a+|(?<=A)A+", "", "".join(marks))
 

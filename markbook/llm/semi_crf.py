@@ -37,9 +37,9 @@ class Lattice:
         return start in self.candidates and end in self.candidates[start][0]
 
 
-def feature_slots(features: Iterable[object]) -> list[int]:
-    """Hash the values of a fixed list of features to rows of the weight table."""
-    return [zlib.crc32(f"{index}={value}".encode()) % FEATURE_SLOTS for index, value in enumerate(features)]
+def feature_slot(number: int, value: object) -> int:
+    """Hash the value of a numbered feature to a row of the weight table."""
+    return zlib.crc32(f"{number}={value}".encode()) % FEATURE_SLOTS
 
 
 @dataclass(frozen=True)
@@ -84,15 +84,18 @@ class SemiCrf:
         def close_spans(position: float) -> None:
             while open_spans and open_spans[0][0] <= position:
                 end, start, totals, paths_before = heapq.heappop(open_spans)
-                for kind in np.flatnonzero(totals > best[:-1]):
+                for kind in (totals > best[:-1]).nonzero()[0].tolist():
                     best[kind], paths[kind] = totals[kind], (paths_before[kind], (start, end, self.kinds[kind]))
 
         for start, (ends, slots) in candidates:
             close_spans(start)
             entering = best[:, None] + self.transitions
-            paths_before = [paths[kind] for kind in entering.argmax(axis=0)]
-            for end, totals in zip(ends.tolist(), entering.max(axis=0) + self.weights[slots].sum(axis=1), strict=True):
-                heapq.heappush(open_spans, (end, start, totals, paths_before))
+            totals = entering.max(axis=0) + self.weights.take(slots, axis=0).sum(axis=1)
+            # The best scores only rise, so a span that beats none of them now cannot do so when it closes.
+            if contenders := (totals > best[:-1]).any(axis=1).nonzero()[0].tolist():
+                paths_before = [paths[kind] for kind in entering.argmax(axis=0).tolist()]
+                for span in contenders:
+                    heapq.heappush(open_spans, (int(ends[span]), start, totals[span], paths_before))
         close_spans(math.inf)
         segments, path = [], paths[len(self.kinds) - best[::-1].argmax()]
         while path:

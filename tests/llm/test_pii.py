@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import zlib
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -13,6 +15,7 @@ import pytest
 from markbook.llm import queries
 from markbook.llm.pii import base_spans, default_model, find_personal_data, mask_personal_data, model_spans, train_model
 from markbook.llm.pii_examples import made_up_lines
+from markbook.llm.pii_features import CUE_WORDS, TRIGGER, Line, is_triggered
 from markbook.llm.semi_crf import Lattice, SemiCrf
 from tests.llm.corpus import frame, keeps_clashing_columns, prose, stored, with_clashing_columns
 
@@ -101,6 +104,21 @@ def test_lines_that_the_model_has_not_seen_are_segmented_well():
     assert len(found & truth) / len(truth) > 0.95
 
 
+def test_overlapping_spans_share_the_hashing_of_their_features(monkeypatch):
+    text = " at ".join(prose(5, seed) for seed in range(300))
+    monkeypatch.setattr(zlib, "crc32", hashing := Mock(wraps=zlib.crc32))
+    span_count = sum(len(ends) for _, (ends, _) in Line(text).candidates(bytearray(len(text))))
+    assert span_count > 10_000
+    assert 0 < hashing.call_count < span_count
+
+
+def test_lines_are_triggered_as_by_the_plain_pattern():
+    draw = random.Random(3)
+    bits = [*" ".join(CUE_WORDS.values()).split(), *"    ..__éé7٣x" * 5, "AT", "Señor", "ſt"]
+    lines = ["".join(draw.choices(bits, k=draw.randrange(5))) for _ in range(5_000)]
+    assert [is_triggered(line) for line in lines] == [bool(re.search(TRIGGER, line)) for line in lines]
+
+
 MASKED = {
     "Ask Dr. Ada Quill about it, at 12 Larch Road today.": "Ask Dr. <PERSON> about it, at <ADDRESS> today.",
     "😀 my name is Tom Ferro\nborn on 1984-03-17": "😀 my name is <PERSON>\nborn on <BIRTH_DATE>",
