@@ -54,6 +54,8 @@ class IdScreen:
             words.where(F.bit_count("_settled") >= MIN_IDS_PER_WORD)
             .groupBy(F.shiftright("word", PLACE_BITS).alias("_block"))
             .agg(_gathered("_fresh"), _gathered("_settled"), F.sum(F.bit_count("_settled")).alias("_id_count"))
+            # With fewer ids, a block's bitmap would be larger than the ids themselves.
+            .where(F.col("_id_count") >= WORDS_PER_BLOCK)
         )
         blocks, measured = materialize_and_measure(blocks, "id-screen", count=F.count("*"))
         if measured["count"] > MAX_BLOCKS:
